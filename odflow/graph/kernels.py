@@ -1,0 +1,74 @@
+"""What a single task does with its block of edges or its batch of origins."""
+
+from __future__ import annotations
+
+import sys
+
+import numpy as np
+from pyspark import cloudpickle
+
+# These functions travel with their tasks, so executors need not have the package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+
+def _finish_order(start: int, neighbours: list[list[int]], seen: list[bool]) -> list[int]:
+    """The unseen nodes reachable from `start`, in the order a depth-first search leaves them."""
+    order, stack = [], [(None, iter([start]))]
+    while stack:
+        node, remaining = stack[-1]
+        following = next((other for other in remaining if not seen[other]), None)
+        if following is None:
+            stack.pop()
+            order.append(node)
+        else:
+            seen[following] = True
+            stack.append((following, iter(neighbours[following])))
+    return order[:-1]
+
+
+def component_roots(n: int, sources: np.ndarray, targets: np.ndarray, strong: bool) -> np.ndarray:
+    """For nodes 0 to n - 1, the least node of their component (Kosaraju's two searches)."""
+    forward = [[] for _ in range(n)]
+    backward = [[] for _ in range(n)] if strong else forward
+    for source, target in zip(sources.tolist(), targets.tolist()):
+        forward[source].append(target)
+        backward[target].append(source)
+    seen = [False] * n
+    order = [node for start in range(n) for node in _finish_order(start, forward, seen)]
+    roots, seen = np.arange(n), [False] * n
+    for start in reversed(order):
+        if members := _finish_order(start, backward, seen):
+            roots[members] = min(members)
+    return roots
+
+
+def fastest_from(times: np.ndarray, origin: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Per node: least time from `origin`, fewest hops at that time, and number of such routes.
+
+    `times` holds the positive length of each link, and infinity where there is none.
+    """
+    seconds, hops, routes = np.full(len(times), np.inf), np.zeros(len(times)), np.zeros(len(times))
+    seconds[origin], routes[origin] = 0, 1
+    waiting = seconds.copy()
+    while np.isfinite(waiting[node := waiting.argmin()]):
+        waiting[node] = np.inf
+        via = seconds[node] + times[node]
+        tied = np.flatnonzero((via == seconds) & np.isfinite(via))
+        if len(tied):
+            hops[tied] = np.minimum(hops[tied], hops[node] + 1)
+            routes[tied] += routes[node]
+        faster = np.flatnonzero(via < seconds)
+        seconds[faster] = waiting[faster] = via[faster]
+        hops[faster], routes[faster] = hops[node] + 1, routes[node]
+    return seconds, hops, routes
+
+
+def dependencies_of(times: np.ndarray, origin: int) -> np.ndarray:
+    """Per node, the summed share of the fastest routes from `origin` that pass it (Brandes)."""
+    seconds, _, routes = fastest_from(times, origin)
+    passing, per_route = np.zeros(len(times)), np.zeros(len(times))
+    for node in np.argsort(-seconds):
+        if routes[node] and node != origin:
+            passing[node] = routes[node] * per_route[seconds[node] + times[node] == seconds].sum()
+            per_route[node] = (1 + passing[node]) / routes[node]
+    return passing

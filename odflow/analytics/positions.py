@@ -2,18 +2,13 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from odflow.functions.clock import HOUR, week_start
+from odflow.functions.clock import HOUR, MINUTE, floor_time, week_start
 from odflow.functions.geo import great_circle_km, has_position
 from odflow.operators.pings import drop_anonymous
-from odflow.operators.skew import (
-    DeviceLoad,
-    broadcast_if_small,
-    join_by_device,
-    measure_load,
-)
+from odflow.operators.skew import DeviceLoad, broadcast_if_small, measure_load
 from odflow.operators.trajectories import with_next
 from odflow.workspace import checkpoint
 
@@ -60,20 +55,27 @@ def remove_position_spikes(pings: DataFrame, table: str, **limits) -> DataFrame:
 
 def radius_of_gyration(pings: DataFrame, load: DeviceLoad | None = None) -> DataFrame:
     """Per device and week, the root mean squared distance of its distinct fixes from their mean."""
-    week = ["caid", "week_start"]
+    load, week = load or measure_load(pings), ["caid", "week_start"]
+    part = F.when(load.is_heavy(), floor_time(F.col("utc_timestamp"), MINUTE)).otherwise(0)
     fixes = (
         drop_anonymous(pings)
         .where(has_position())
-        .select(*FIX, week_start().alias("week_start"))
-        .distinct()
+        .select(*FIX, week_start().alias("week_start"), part.alias("part"))
     )
-    centres = fixes.groupBy(*week).agg(
-        F.avg("latitude").alias("centre_lat"), F.avg("longitude").alias("centre_lon")
+    # One shuffle by device and week, and by minute for a heavy device, serves all steps below.
+    fixes = (fixes.distinct() if load.has_bursts else fixes).repartition(*week, "part").distinct()
+
+    def mean(column: str) -> Column:
+        parts = Window.partitionBy(*week)
+        return F.sum(F.sum(column)).over(parts) / F.sum(F.count("*")).over(parts)
+
+    centres = fixes.groupBy(*week, "part").agg(
+        mean("latitude").alias("centre_lat"), mean("longitude").alias("centre_lon")
     )
     km = great_circle_km("latitude", "longitude", "centre_lat", "centre_lon")
     radius = F.sqrt(F.avg(F.pow(km, 2)))
     return (
-        join_by_device(fixes, centres, load or measure_load(pings), week)
+        fixes.join(centres.hint("shuffle_hash"), [*week, "part"])
         .groupBy(*week)
         .agg(
             F.count("*").alias("n_fixes"),

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from odflow.functions.clock import HOUR, calendar_date, ceil_time
-from odflow.operators.endpoints import sighting
+from odflow.operators.endpoints import sighted_in, sighting
 from odflow.operators.pings import drop_anonymous, located_device_tracks, zone_tracks
 from odflow.operators.skew import DeviceLoad, measure_load
 from odflow.operators.trajectories import with_next, zone_runs
@@ -68,7 +68,7 @@ def hourly_occupancy(pings: DataFrame, valid_hours: int = 4) -> DataFrame:
     latest = (
         located_device_tracks(pings)
         .groupBy("caid", ceil_time(F.col("utc_timestamp"), HOUR).alias("known_from"))
-        .agg(F.max(sighting())["zone"].alias("municipality"))
+        .agg(sighted_in(F.max(sighting())).alias("municipality"))
     )
     replaced = F.lead("known_from").over(Window.partitionBy("caid").orderBy("known_from"))
     expired = F.col("known_from") + valid_hours * HOUR

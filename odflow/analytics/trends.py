@@ -8,8 +8,9 @@ from pyspark.sql import functions as F
 from odflow.functions.arrays import lower_median, zero_filled
 from odflow.functions.clock import is_weekend
 from odflow.functions.keys import state_of
+from odflow.functions.weights import per_million_weight
 from odflow.operators.gram import column_products
-from odflow.operators.tally import Tally, daily_devices
+from odflow.operators.tally import Tally, attach_device_total, daily_devices
 from odflow.operators.transitions import DWELL_SECONDS, count_transitions, municipal_moves
 from odflow.workspace import checkpoint
 
@@ -19,15 +20,16 @@ def typical_day_network(counts: Tally) -> DataFrame:
 
     The mean runs over all days that have devices, so a day without the edge counts as zero.
     """
-    day_type = F.when(is_weekend(), "weekend").otherwise("weekday").alias("day_type")
-    active = counts.totals().groupBy(day_type).agg(F.count("*").alias("n_active"))
+    days = (
+        counts.totals()
+        .withColumn("day_type", F.when(is_weekend(), "weekend").otherwise("weekday"))
+        .withColumn("n_days", F.count("*").over(Window.partitionBy("day_type")))
+    )
+    weight = per_million_weight(F.col("n_moves"), F.col("total_caid"))
     return (
-        counts.network()
-        .groupBy(day_type, "band_no", "source", "target")
-        .agg(F.count("*").alias("n_dates"), F.sum("w").alias("w"))
-        .join(F.broadcast(active), "day_type")
-        .withColumn("mean_w", F.col("w") / F.col("n_active"))
-        .drop("w", "n_active")
+        attach_device_total(counts.counts(), days)
+        .groupBy("day_type", "band_no", "source", "target")
+        .agg(F.count("*").alias("n_dates"), (F.sum(weight) / F.max("n_days")).alias("mean_w"))
     )
 
 

@@ -9,22 +9,35 @@ STATE_DIGITS = 2
 MUNICIPALITY_DIGITS = 3
 
 
-def _text(code: Column | str) -> Column:
-    return (F.col(code) if isinstance(code, str) else code).cast("string")
+def code_number(code: Column | str) -> Column:
+    """A state or municipality code as a number. Text that is not one counts as a missing code."""
+    return (F.col(code) if isinstance(code, str) else code).try_cast("int")
+
+
+def _padded(code: Column | str, digits: int) -> Column:
+    return F.lpad(code_number(code).cast("string"), digits, "0")
 
 
 def municipality_key(state: Column | str = "cve_ent", code: Column | str = "cve_mun") -> Column:
     """The five-character key: (2, 4) gives `02004`. Null if either code is."""
-    return F.concat(
-        F.lpad(_text(state), STATE_DIGITS, "0"), F.lpad(_text(code), MUNICIPALITY_DIGITS, "0")
-    )
+    return F.concat(_padded(state, STATE_DIGITS), _padded(code, MUNICIPALITY_DIGITS))
 
 
 def municipality_key_unpadded(
     state: Column | str = "cve_ent", code: Column | str = "cve_mun"
 ) -> Column:
     """The key of older matrix files, whose state is not padded: (2, 4) gives `2004`."""
-    return F.concat(_text(state), F.lpad(_text(code), MUNICIPALITY_DIGITS, "0"))
+    return unpadded_key(municipality_key(state, code))
+
+
+def unpadded_key(key: Column | str) -> Column:
+    """A five-character municipality key as older matrix files spell it."""
+    return F.regexp_replace(key, "^0", "")
+
+
+def padded_key(key: Column | str) -> Column:
+    """The five-character form of a municipality key given as a number or without its padding."""
+    return _padded(key, STATE_DIGITS + MUNICIPALITY_DIGITS)
 
 
 def municipality_of(zone: Column | str) -> Column:

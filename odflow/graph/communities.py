@@ -1,29 +1,34 @@
 """Communities of zones by modularity, in the manner of the Louvain method (Blondel et al., 2008).
 
 Two phases alternate: single zones move to the neighbouring community that suits them best, then
-whole communities do. In a sweep a random share of the nodes decides at once, which is one join
-and two aggregations. Simultaneous decisions can work against each other, so a phase is kept only
-if it raised the modularity, and fewer nodes decide at once after one that did not.
+whole communities do. For a phase, the nodes are dealt into blocks by municipality, and each task
+moves its own nodes while taking the others' communities as given. Blocks can work against each
+other, so a phase is kept only if it raised the modularity.
 """
 
 from __future__ import annotations
 
 import itertools
-from collections.abc import Callable, Iterator
+import math
 
+import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from odflow.functions.draws import uniform_draw
-from odflow.graph.edges import both_ways
-from odflow.operators.skew import broadcast_if_small
+from odflow.functions.keys import municipality_of
+from odflow.graph.edges import BLOCK_EDGES, both_ways
+from odflow.graph.kernels import move_nodes
+from odflow.operators.skew import spread
 from odflow.workspace import checkpoint, step_tables
 
-SWEEPS_PER_PHASE = 6
-DECIDING_SHARE = 0.5
+# Blocks smaller than this are not worth a task of their own.
+FEWEST_BLOCK_LINKS = 2000
 
 
-def mobility_communities(moves: DataFrame, least_gain: float = 0.005) -> DataFrame:
+def mobility_communities(
+    moves: DataFrame, least_gain: float = 0.005, block_edges: int = BLOCK_EDGES
+) -> DataFrame:
     """Each zone's `strength` and `community`, named after its smallest key.
 
     The search ends when two phases in a row change the modularity by under `least_gain` in all.
@@ -31,16 +36,30 @@ def mobility_communities(moves: DataFrame, least_gain: float = 0.005) -> DataFra
     """
     with step_tables(moves.sparkSession) as store:
         ends = both_ways(moves.select("source", "target")).withColumn("weight", F.lit(1))
-        links = store(_as_graph(ends))
-        n_zones, volume = links.agg(F.count_if(F.expr("source = target")), F.sum("weight")).first()
-        labels = _singletons(links)
-        if n_zones:
-            labels = _search(links, labels, n_zones, volume, least_gain, store)
-        name = F.min("node").over(Window.partitionBy("community"))
-        return checkpoint(labels.select("node", "strength", name).toDF(*_RESULT))
-
-
-_RESULT = ("cvegeo", "strength", "community")
+        zones = groups = store(_as_graph(ends))
+        labels = _singletons(zones)
+        n_links, volume, modularity = _measure(zones)
+        n_group_links, changes, moving = n_links, [math.inf], 1.0
+        for phase in itertools.count() if n_links else ():
+            settings = {"volume": volume, "moving": moving, "seed": phase, "limit": block_edges}
+            if phase % 2 == 0:
+                proposal = _local_moves(zones, labels, n_links, **settings)
+            else:
+                merged = _local_moves(groups, _singletons(groups), n_group_links, **settings)
+                proposal = _follow(labels, merged)
+            proposal = store(proposal)
+            contracted = store(_contract(zones, proposal))
+            n_contracted, _, reached = _measure(contracted)
+            changes.append(abs(reached - modularity))
+            if reached > modularity:
+                labels, modularity = proposal, reached
+                groups, n_group_links = contracted, n_contracted
+            elif reached < modularity:
+                moving /= 2
+            if sum(changes[-2:]) < least_gain:
+                break
+        name = F.min("node").over(Window.partitionBy("community")).alias("community")
+        return checkpoint(labels.select(F.col("node").alias("cvegeo"), "strength", name))
 
 
 def _as_graph(ends: DataFrame) -> DataFrame:
@@ -55,43 +74,24 @@ def _as_graph(ends: DataFrame) -> DataFrame:
     )
 
 
-def _singletons(links: DataFrame) -> DataFrame:
-    nodes = links.where("source = target").select("source", "strength", "target")
+def _singletons(graph: DataFrame) -> DataFrame:
+    nodes = graph.where("source = target").select("source", "strength", "target")
     return nodes.toDF("node", "strength", "community")
 
 
-def _contract(links: DataFrame, labels: DataFrame) -> DataFrame:
+def _contract(graph: DataFrame, labels: DataFrame) -> DataFrame:
     """The graph whose nodes are the communities."""
     for end in ("source", "target"):
-        links = links.join(labels.select(F.col("node").alias(end), "community"), end)
-        links = links.drop(end).withColumnRenamed("community", end)
-    return _as_graph(links)
+        graph = graph.join(labels.select(F.col("node").alias(end), "community"), end)
+        graph = graph.drop(end).withColumnRenamed("community", end)
+    return _as_graph(graph)
 
 
-def _search(
-    links: DataFrame,
-    labels: DataFrame,
-    n_zones: int,
-    volume: int,
-    least_gain: float,
-    store: Callable[[DataFrame], DataFrame],
-) -> DataFrame:
-    seeds, modularity = itertools.count(), -1.0
-    deciding = {"zones": DECIDING_SHARE, "communities": DECIDING_SHARE}
-    change = dict.fromkeys(deciding, 1.0)
-    for phase in itertools.cycle(deciding):
-        graph = links if phase == "zones" else store(_contract(links, labels))
-        start = labels if phase == "zones" else _singletons(graph)
-        proposal = store(_sweeps(graph, start, n_zones, volume, deciding[phase], seeds))
-        gain = proposal.agg(F.sum("modularity")).first()[0] - modularity
-        if gain > 0:
-            modularity += gain
-            labels = proposal if phase == "zones" else store(_follow(labels, proposal))
-        elif gain < -least_gain / 2:
-            deciding[phase] /= 2
-        change[phase] = abs(gain)
-        if sum(change.values()) < least_gain:
-            return labels
+def _measure(graph: DataFrame) -> tuple[int, int, float]:
+    """The links, their total weight, and the modularity with each node as a community."""
+    inside = "sum(if(source = target, weight, 0)) / sum(weight)"
+    by_chance = "sum(pow(strength, 2)) / pow(sum(weight), 2)"
+    return graph.selectExpr("count(*)", "sum(weight)", f"round({inside} - {by_chance}, 12)").first()
 
 
 def _follow(labels: DataFrame, merged: DataFrame) -> DataFrame:
@@ -101,46 +101,46 @@ def _follow(labels: DataFrame, merged: DataFrame) -> DataFrame:
     return followed.select("node", "strength", F.col("merged").alias("community"))
 
 
-def _sweeps(
-    links: DataFrame,
+def _local_moves(
+    graph: DataFrame,
     labels: DataFrame,
-    n_nodes: int,
+    n_links: int,
+    *,
     volume: int,
-    deciding: float,
-    seeds: Iterator[int],
+    moving: float,
+    seed: int,
+    limit: int,
 ) -> DataFrame:
-    """`labels` after a phase of sweeps, with each node's part of the resulting `modularity`."""
-    links = links.repartition("source")
-    is_home, strength = F.col("is_home"), F.col("strength")
-    others = F.col("size") - F.when(is_home, strength).otherwise(0)
-    fit = F.col("weight") - F.col("own_weight") - strength * (others / volume)
-    for seed in itertools.islice(seeds, SWEEPS_PER_PHASE):
-        decides = uniform_draw(F.lit(seed), F.col("node")) < deciding
-        preference = F.struct(fit, is_home, F.xxhash64(F.lit(seed), "community"), "community")
-        labels = (
-            _options(links, labels, n_nodes)
-            .where(is_home | decides)
-            .withColumn("strength", F.max("strength").over(Window.partitionBy("node")))
-            .groupBy("node")
-            .agg(F.max(strength).alias("strength"), F.max(preference).community.alias("community"))
-        )
-    modularity = (F.col("weight") - strength * (F.col("size") / volume)) / volume
-    homes = _options(links, labels, n_nodes).where(is_home)
-    return homes.select("node", "strength", "community", modularity.alias("modularity"))
-
-
-def _options(links: DataFrame, labels: DataFrame, n_nodes: int) -> DataFrame:
-    """Each node's `weight` of links into every community it touches, and that one's `size`."""
-    size = F.sum("strength").over(Window.partitionBy("community"))
-    neighbours = labels.select(F.col("node").alias("target"), "community", size.alias("size"))
-    to_itself = F.col("source") == F.col("target")
-    return (
-        links.join(broadcast_if_small(neighbours, n_nodes), "target")
-        .groupBy(F.col("source").alias("node"), "community", "size")
-        .agg(
-            F.sum("weight").alias("weight"),
-            F.sum(F.when(to_itself, F.col("weight")).otherwise(0)).alias("own_weight"),
-            F.sum("strength").alias("strength"),
-            F.max(to_itself).alias("is_home"),
-        )
+    """New `labels` after a `moving` share of the nodes has looked for better communities."""
+    cores = graph.sparkSession.sparkContext.defaultParallelism
+    n_blocks = max(math.ceil(n_links / limit), min(cores, n_links // FEWEST_BLOCK_LINKS))
+
+    def move(block: pd.DataFrame) -> pd.DataFrame:
+        block = block.sort_values(["source", "target"])
+        own = block[block["source"] == block["target"]]
+        links = block[(block["source"] != block["target"]) & block["moves"]]
+        neighbours = {}
+        for source, *link in zip(links["source"], links["target"], links["weight"]):
+            neighbours.setdefault(source, []).append(link)
+        community = dict(zip(block["target"], block["community"]))
+        size = dict(zip(block["community"], block["size"]))
+        move_nodes(neighbours, dict(zip(own["source"], own["strength"])), community, size, volume)
+        chosen = own["source"].map(community)
+        return pd.DataFrame({"node": own["source"], "strength": own["strength"], "community": chosen})
+
+    size = F.sum("strength").over(Window.partitionBy("community")).alias("size")
+    links = (
+        graph.join(labels.select(F.col("node").alias("target"), "community", size), "target")
+        .join(_blocks(graph, n_blocks, limit, seed), "source")
+        .withColumn("moves", uniform_draw(F.lit(seed), F.col("source")) < moving)
     )
+    schema = "node string, strength bigint, community string"
+    return spread(links, "block").groupBy("block").applyInPandas(move, schema)
+
+
+def _blocks(graph: DataFrame, n_blocks: int, limit: int, seed: int) -> DataFrame:
+    """A `block` for each source. A municipality's nodes stay together up to `limit` links."""
+    municipality = municipality_of("source")
+    piece = F.floor(F.sum("count").over(Window.partitionBy(municipality).orderBy("source")) / limit)
+    block = F.pmod(F.xxhash64(F.lit(seed), municipality, piece), F.lit(n_blocks))
+    return graph.groupBy("source").count().select("source", block.alias("block"))

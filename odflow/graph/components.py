@@ -15,12 +15,11 @@ import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from odflow.graph.edges import both_ways, nodes_of, reversed_edges
+from odflow.graph.edges import BLOCK_EDGES, both_ways, largest_graph, nodes_of, reversed_edges
 from odflow.graph.kernels import component_roots
 from odflow.graph.propagation import settle
 from odflow.workspace import checkpoint, step_tables
 
-BLOCK_EDGES = 250_000
 # Blocks are worth another pass while they leave less than this share of the edges.
 USEFUL_SHRINKAGE = 0.75
 
@@ -34,7 +33,7 @@ def components(
     any chain of edges joins them.
     """
     edges = checkpoint(edges.select(*keys, "source", "target").distinct())
-    size = _largest_graph(edges, keys)
+    size = largest_graph(edges, keys)
     if size <= block_edges:
         groups = _merge_in_blocks(edges, keys, strong, n_blocks=1)
     else:
@@ -48,10 +47,6 @@ def components(
     )
 
 
-def _largest_graph(edges: DataFrame, keys: Sequence[str]) -> int:
-    return edges.groupBy(*keys).count().agg(F.max("count")).first()[0] or 0
-
-
 def _merge_in_passes(
     edges: DataFrame, keys: Sequence[str], strong: bool, size: int, block_edges: int
 ) -> DataFrame:
@@ -69,7 +64,7 @@ def _merge_in_passes(
             groups = groups.join(renamed, [*keys, "group"], "left")
             groups = store(groups.select(*keys, "node", F.coalesce("merged", "group").alias("group")))
             edges = store(_contract(edges, merged, keys))
-            size_before, size = size, _largest_graph(edges, keys)
+            size_before, size = size, largest_graph(edges, keys)
         return checkpoint(groups)
 
 

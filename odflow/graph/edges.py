@@ -2,11 +2,24 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+# The most edges that one task holds in memory as a block.
+BLOCK_EDGES = 250_000
+
+
+def largest_graph(edges: DataFrame, keys: Sequence[str]) -> int:
+    """The most edges that any one value of `keys` has."""
+    return edges.groupBy(*keys).count().agg(F.max("count")).first()[0] or 0
+
+
+def blocks_needed(edges: DataFrame, keys: Sequence[str], block_edges: int) -> int:
+    return max(1, math.ceil(largest_graph(edges, keys) / block_edges))
+
 
 def nodes_of(edges: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
     """Each `node` at either end of an edge, once per `keys`."""

@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import sys
+from collections import Counter
+from collections.abc import Iterable
 
 import numpy as np
 from pyspark import cloudpickle
@@ -72,3 +74,33 @@ def dependencies_of(times: np.ndarray, origin: int) -> np.ndarray:
             passing[node] = routes[node] * per_route[seconds[node] + times[node] == seconds].sum()
             per_route[node] = (1 + passing[node]) / routes[node]
     return passing
+
+
+def earliest_arrivals(origin: str, moves: Iterable[tuple[str, str, int, int]]) -> dict[str, int]:
+    """Scan (source, target, leaves, arrives) in order of leaving (Dibbelt et al., 2013)."""
+    reached = {origin: -np.inf}
+    for source, target, leaves, arrives in moves:
+        if reached.get(source, np.inf) <= leaves and arrives < reached.get(target, np.inf):
+            reached[target] = arrives
+    del reached[origin]
+    return reached
+
+
+def move_nodes(
+    neighbours: dict, strength: dict, community: dict, size: dict, volume: int, sweeps: int = 10
+) -> None:
+    """Move each node of `neighbours` in turn to the community that gains the most modularity.
+
+    `community` and the communities' total strengths in `size` are updated in place.
+    """
+    for _ in range(sweeps):
+        before = dict(community)
+        for node in sorted(neighbours, key=lambda node: (strength[node], node)):
+            pull = Counter({community[node]: 0})
+            for other, weight in neighbours[node]:
+                pull[community[other]] += weight
+            size[community[node]] -= strength[node]
+            community[node] = max(pull, key=lambda c: pull[c] * volume - strength[node] * size[c])
+            size[community[node]] += strength[node]
+        if community == before:
+            return

@@ -16,12 +16,12 @@ from pyspark.sql import functions as F
 
 from odflow.graph.edges import nodes_of
 from odflow.operators.skew import broadcast_if_small
-from odflow.workspace import checkpoint
+from odflow.workspace import checkpoint, static_plans
 
 STEPS_PER_BATCH = 8
 
 
-def pagerank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-10) -> DataFrame:
+def pagerank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-9) -> DataFrame:
     """The `score` of every `node` of `edges` (source, target, n_moves).
 
     Each score is within a relative error of about `tolerance`.
@@ -34,20 +34,22 @@ def pagerank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-10)
     n_nodes = scores.count()
     # A link without a share from each node to itself carries its earlier iterates along.
     links = edges.union(scores.select("node", "node", F.lit(None))).repartition("target")
+    if n_nodes == 0:
+        return scores.toDF("node", "score")
 
     last, least_change = F.col(f"x{STEPS_PER_BATCH}"), math.inf
-    while n_nodes:
-        for step in range(STEPS_PER_BATCH):
-            scores = _step(links, broadcast_if_small(scores, n_nodes), step)
-        scores = checkpoint(scores)
-        products, total_change, worst_change, total = _measure(scores)
-        if worst_change <= tolerance:
-            return scores.select("node", (last / total).alias("score"))
-        # Plain steps always converge, so they take over whenever extrapolating has not helped.
-        guess = _extrapolate(products) if total_change < damping * least_change else last
-        least_change = min(least_change, total_change)
-        scores = scores.select("node", guess.alias("x0"))
-    return scores.toDF("node", "score")
+    with static_plans(edges.sparkSession, edges.count()):
+        while True:
+            for step in range(STEPS_PER_BATCH):
+                scores = _step(links, broadcast_if_small(scores, n_nodes), step)
+            scores = checkpoint(scores)
+            products, total_change, worst_change, total = _measure(scores)
+            if worst_change <= tolerance:
+                return scores.select("node", (last / total).alias("score"))
+            # Plain steps always converge, so they take over when extrapolating has not helped.
+            guess = _extrapolate(products) if total_change < damping * least_change else last
+            least_change = min(least_change, total_change)
+            scores = scores.select("node", guess.alias("x0"))
 
 
 def _step(links: DataFrame, scores: DataFrame, step: int) -> DataFrame:

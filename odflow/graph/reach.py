@@ -1,35 +1,50 @@
-"""How far something could spread in a day along moves taken in time order."""
+"""How far something could spread in a day along moves taken in time order.
+
+Each day's moves are dealt into blocks of bounded size, and a task follows the chains that stay
+within its block. Chains across blocks are then found by joining the zones reached to the moves
+that leave them, until no arrival gets any earlier.
+"""
 
 from __future__ import annotations
 
+import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from odflow.graph.edges import BLOCK_EDGES, blocks_needed
+from odflow.graph.kernels import earliest_arrivals
 from odflow.graph.propagation import settle
 from odflow.workspace import checkpoint
 
+_MOVE = ["source", "target", "utc_timestamp", "target_time"]
+_ARRIVALS = "date date, cvegeo string, origin string, arrival_time bigint"
+
 
-def temporal_reach(moves: DataFrame) -> DataFrame:
+def temporal_reach(moves: DataFrame, block_edges: int = BLOCK_EDGES) -> DataFrame:
     """The earliest `arrival_time` in each zone from the day's busiest source, its `origin`.
 
     A chain may change devices in a zone, but cannot leave before it has arrived.
     """
-    moves = checkpoint(moves.drop("caid"))
+    moves = checkpoint(moves.select("date", *_MOVE))
     busiest = F.min(F.struct(-F.col("count"), "source"))["source"]
-    departures = moves.groupBy("date", "source").count()
-    # One row per day.
-    origins = F.broadcast(checkpoint(departures.groupBy("date").agg(busiest.alias("origin"))))
+    origins = moves.groupBy("date", "source").count().groupBy("date").agg(busiest.alias("origin"))
+    n_blocks = blocks_needed(moves, ["date"], block_edges)
+    # There is one origin per day.
+    moves = moves.join(F.broadcast(checkpoint(origins)), "date")
 
-    def arrivals(taken: DataFrame) -> DataFrame:
-        onward = taken.where(F.col("target") != F.col("origin"))
-        return onward.select(
-            "date", F.col("target").alias("cvegeo"), "origin", F.col("target_time").alias("time")
-        )
+    def scan(key: tuple, block: pd.DataFrame) -> pd.DataFrame:
+        date, origin, _ = key
+        in_order = block.sort_values("utc_timestamp")[_MOVE].itertuples(index=False)
+        reached = earliest_arrivals(origin, in_order)
+        return pd.DataFrame([(date, zone, origin, time) for zone, time in reached.items()])
 
     def travel_on(reached: DataFrame) -> DataFrame:
-        leaving = moves.join(reached.withColumnRenamed("cvegeo", "source"), ["date", "source"])
-        return arrivals(leaving.where(F.col("utc_timestamp") >= F.col("time")))
-
-    first_legs = arrivals(moves.join(origins, "date").where(F.col("source") == F.col("origin")))
-    earliest = settle(first_legs, ["date", "cvegeo", "origin"], "time", travel_on)
-    return earliest.withColumnRenamed("time", "arrival_time")
+        leaving = moves.join(reached.drop("origin").toDF("date", "source", "ready"), ["date", "source"])
+        taken = leaving.where("utc_timestamp >= ready and target != origin")
+        return taken.withColumnsRenamed({"target": "cvegeo", "target_time": "arrival_time"})
+
+    blocks = moves.withColumn("block", F.pmod(F.xxhash64(*_MOVE), F.lit(n_blocks)))
+    reached = blocks.groupBy("date", "origin", "block").applyInPandas(scan, _ARRIVALS)
+    if n_blocks == 1:
+        return reached
+    return settle(reached, ["date", "cvegeo", "origin"], "arrival_time", travel_on)

@@ -145,14 +145,9 @@ def _publish_networks(
     reports = {day: DayReport(day, MISSING) for day in days}
     if found := available_days(spark, dataset, days):
         counts = count(scan_days(spark, dataset, found)).computed()
-        slices = counts.rows.groupBy(*SLICE).agg(
-            F.count("source"), F.sum("n_moves"), F.sum("total_caid")
-        )
-        sizes, totals = {}, {}
-        for day, band, edges, moves, devices in slices.collect():
-            sizes[day, band] = (edges, moves)
-            if devices:
-                totals[day] = devices
+        slices = counts.band_summary(bands).collect()
+        sizes = {(row.date, row.band_no): (row.n_edges, row.n_moves) for row in slices}
+        totals = {row.date: row.total_caid for row in slices}
         manifest = write_band_csv(counts.network(), totals, output, kind, tag, bands)
         for day, files in _files_by_day(manifest, sizes).items():
             reports[day] = DayReport(day, OK, files, totals[day])

@@ -2,11 +2,9 @@
 
 from __future__ import annotations
 
-import logging
+import itertools
 
-from pyspark.errors import IllegalArgumentException
-from pyspark.ml.functions import array_to_vector
-from pyspark.ml.regression import GeneralizedLinearRegression
+import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -18,13 +16,13 @@ from odflow.operators.transitions import count_transitions
 from odflow.sources.tables import small_table
 from odflow.workspace import checkpoint
 
-log = logging.getLogger(__name__)
-
 TERMS = ("intercept", "source_population", "target_population", "distance")
+MOST_PASSES = 60
+TOLERANCE = 1e-7
 
 
 def gravity_observations(moves: DataFrame, municipalities: DataFrame) -> DataFrame:
-    """The full matrix of moves between inhabited municipalities, as `label` and `features`.
+    """The full matrix of moves between inhabited municipalities, as `y` and x0 to x3.
 
     Pairs without a move are observations too. Leaving them out would flatten the effect of
     distance. The matrix has the size of the catalogue squared, whatever the number of pings.
@@ -42,24 +40,52 @@ def gravity_observations(moves: DataFrame, municipalities: DataFrame) -> DataFra
     for end in ("source", "target"):
         cells = cells.join(places.toDF(end, f"{end}_mass", f"{end}_lat", f"{end}_lon"), end)
     km = great_circle_km("source_lat", "source_lon", "target_lat", "target_lon")
-    features = array_to_vector(F.array("source_mass", "target_mass", F.ln(km)))
-    return cells.where(km > 0).select(F.col("peso").alias("label"), features.alias("features"))
+    features = [F.lit(1.0), "source_mass", "target_mass", F.ln(km)]
+    return cells.where(km > 0).select("peso", *features).toDF("y", "x0", "x1", "x2", "x3")
 
 
 def gravity_model(moves: DataFrame, municipalities: DataFrame) -> DataFrame:
-    """The Poisson maximum-likelihood `estimate` of each `term`; null if there is no finite fit.
+    """The Poisson maximum-likelihood `estimate` of each `term`; null if there is no unique fit.
 
     Expected moves are exp(a) * source population^b * target population^c * km^d.
     """
     observations = checkpoint(gravity_observations(moves, municipalities))
-    n_pairs, n_moves = observations.agg(F.count("*"), F.sum("label")).first()
-    estimates = [None] * len(TERMS)
-    if n_moves and n_pairs >= len(TERMS):
-        try:
-            regression = GeneralizedLinearRegression(family="poisson", maxIter=100, tol=1e-7)
-            model = regression.fit(observations)
-            estimates = [model.intercept, *model.coefficients.toArray().tolist()]
-        except IllegalArgumentException as error:
-            log.warning("the gravity model has no finite fit: %s", error)
+    fit, n_pairs = _fit_poisson(observations), observations.count()
+    estimates = [None] * len(TERMS) if fit is None else fit.tolist()
     rows = [(term, estimate, n_pairs) for term, estimate in zip(TERMS, estimates)]
     return small_table(moves.sparkSession, rows, "term string, estimate double, n_pairs bigint")
+
+
+def _fit_poisson(observations: DataFrame) -> np.ndarray | None:
+    """Newton's method, one aggregation per pass, halving any step that lowers the likelihood.
+
+    MLlib's solver takes full steps only and diverges when a few flows dwarf the rest.
+    """
+    guess, _ = _weighted_fit(observations.withColumn("eta", F.expr("ln(y + 0.1)")), "mu * eta")
+    accepted, best = guess, -np.inf
+    for _ in range(0 if guess is None else MOST_PASSES):
+        eta = sum(value * F.col(f"x{i}") for i, value in enumerate(guess.tolist()))
+        step, likelihood = _weighted_fit(observations.withColumn("eta", eta), "y - mu")
+        if not likelihood >= best - 1e-12 * abs(best):
+            guess = (accepted + guess) / 2
+        elif step is None:
+            return None
+        elif np.abs(step).max() < TOLERANCE:
+            return guess + step
+        else:
+            accepted, best, guess = guess, likelihood, guess + step
+    return None
+
+
+def _weighted_fit(observations: DataFrame, response: str) -> tuple[np.ndarray | None, float]:
+    """Solve (Xᵀ mu X) b = Xᵀ response, with mu = exp(eta); also the log-likelihood at eta."""
+    terms = range(len(TERMS))
+    sums = observations.withColumn("mu", F.exp("eta")).selectExpr(
+        "sum(y * eta - mu)",
+        *(f"sum(({response}) * x{i})" for i in terms),
+        *(f"sum(mu * x{i} * x{j})" for i, j in itertools.product(terms, terms)),
+    )
+    likelihood, moments, products = np.split(np.array(sums.first(), float), [1, 1 + len(TERMS)])
+    products = products.reshape(len(TERMS), -1)
+    solvable = np.isfinite(products).all() and np.linalg.cond(products) < 1e13
+    return np.linalg.solve(products, moments) if solvable else None, likelihood[0]

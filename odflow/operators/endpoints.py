@@ -1,65 +1,73 @@
-"""Where each device was first and last seen in a slice.
+"""The municipality in which each device was first and last seen in a slice.
 
-Pings are ordered by time, then zone. The ends are found by aggregation instead of ranking, so a
-busy device is reduced to one row per input task before anything is shuffled.
+Pings are ordered by time, then municipality. The ends are found by aggregation instead of ranking,
+so a busy device is reduced to one row per input task before anything is shuffled.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from odflow.functions.keys import padded_key
 from odflow.operators.pings import SLICE, assign_band, drop_anonymous, located_device_tracks
 
+# A sighting has 17 bits for the five-digit key and 45, a million years either way, for the time.
+_KEY_RANGE = 2**17
+_TIME_RANGE = 2**45
+_UNLOCATED = _KEY_RANGE - 1
+
 
 def sighting(time: str = "utc_timestamp", zone: str = "zone") -> Column:
-    """A ping as a value that sorts in trajectory order."""
-    return F.struct(F.col(time).alias("utc_timestamp"), F.col(zone).alias("zone"))
+    """A time and a municipality as one number that sorts in trajectory order, unlocated last.
+
+    Spark finds the least number of a group in a hash table, but sorts all rows to find the least
+    struct, which takes twice as long.
+    """
+    key = F.coalesce(F.col(zone).cast("int"), F.lit(_UNLOCATED))
+    return F.col(time).cast("long") % _TIME_RANGE * _KEY_RANGE + key
+
 
+def sighted_in(chosen: Column) -> Column:
+    """The municipality of a `sighting`."""
+    key = F.pmod(chosen, F.lit(_KEY_RANGE))
+    return F.when(key != _UNLOCATED, padded_key(key))
 
-def _one_ping(banded: DataFrame, chosen: Column) -> DataFrame:
-    devices = banded.groupBy("caid", *SLICE).agg(chosen.alias("ping"))
-    return devices.select(*SLICE, "caid", "ping.*")
+
+def _one_ping(banded: DataFrame, pick: Callable[..., Column]) -> DataFrame:
+    return banded.groupBy(*SLICE, "caid").agg(
+        pick("utc_timestamp").alias("utc_timestamp"), sighted_in(pick(sighting())).alias("zone")
+    )
 
 
 def first_ping(banded: DataFrame) -> DataFrame:
     """The earliest ping of each device and slice. Pings without an id count as one device."""
-    return _one_ping(banded, F.min(sighting()))
+    return _one_ping(banded, F.min)
 
 
 def last_ping(banded: DataFrame) -> DataFrame:
     """The latest ping of each device and slice. Pings without an id count as one device."""
-    return _one_ping(banded, F.max(sighting()))
-
-
-def _spans(
-    rows: DataFrame, keys: Sequence[str], first: Column, last: Column, pings: Column
-) -> DataFrame:
-    spans = rows.groupBy("caid", *keys).agg(
-        F.min(first).alias("first"), F.max(last).alias("last"), pings.alias("n_pings")
-    )
-    return spans.select(
-        *keys,
-        "caid",
-        F.col("first.zone").alias("source"),
-        F.col("last.zone").alias("target"),
-        F.col("first.utc_timestamp").alias("first_time"),
-        F.col("last.utc_timestamp").alias("last_time"),
-        "n_pings",
-    )
+    return _one_ping(banded, F.max)
 
 
 def device_endpoints(tracks: DataFrame, keys: Sequence[str] = SLICE) -> DataFrame:
     """Per `keys` and identified device: source, target, first_time, last_time and n_pings."""
-    return _spans(drop_anonymous(tracks), keys, sighting(), sighting(), F.count("*"))
+    zone, time = F.col("zone"), F.col("utc_timestamp")
+    alone = {"source": zone, "target": zone, "first_time": time, "last_time": time}
+    return merge_endpoints(drop_anonymous(tracks).withColumns({**alone, "n_pings": F.lit(1)}), keys)
 
 
 def merge_endpoints(endpoints: DataFrame, keys: Sequence[str] = SLICE) -> DataFrame:
     """Combine endpoints taken from parts of a trajectory into those of the whole."""
-    first, last = sighting("first_time", "source"), sighting("last_time", "target")
-    return _spans(endpoints, keys, first, last, F.sum("n_pings"))
+    return endpoints.groupBy(*keys, "caid").agg(
+        sighted_in(F.min(sighting("first_time", "source"))).alias("source"),
+        sighted_in(F.max(sighting("last_time", "target"))).alias("target"),
+        F.min("first_time").alias("first_time"),
+        F.max("last_time").alias("last_time"),
+        F.sum("n_pings").alias("n_pings"),
+    )
 
 
 def count_endpoint_flows(endpoints: DataFrame, keys: Sequence[str] = SLICE) -> DataFrame:

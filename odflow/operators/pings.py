@@ -12,6 +12,7 @@ from zoneinfo import ZoneInfo
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegralType
 
 from odflow.functions.clock import (
     BANDS,
@@ -22,7 +23,7 @@ from odflow.functions.clock import (
     band_number,
     second_of_day,
 )
-from odflow.functions.keys import municipality_key
+from odflow.functions.keys import code_number, municipality_key
 from odflow.operators.skew import broadcast_if_small
 from odflow.sources.zone_list import area_zones, filled_entries
 
@@ -36,7 +37,7 @@ def project_pings(pings: DataFrame, zone: Column, keys: Sequence[str] = ("date",
 
 def drop_unlocated(pings: DataFrame) -> DataFrame:
     """Drop the pings that lack a state or a municipality code."""
-    return pings.where(F.col("cve_ent").isNotNull() & F.col("cve_mun").isNotNull())
+    return pings.where(code_number("cve_ent").isNotNull() & code_number("cve_mun").isNotNull())
 
 
 def drop_anonymous(rows: DataFrame) -> DataFrame:
@@ -97,6 +98,11 @@ def with_band(rows: DataFrame, bands: Bands = BANDS, tz: str = UTC) -> DataFrame
 
 def assign_band(rows: DataFrame, bands: Bands = BANDS, tz: str = UTC) -> DataFrame:
     """Add `band_no` and keep the rows that have one."""
+    first, last = min(b.first_second for b in bands), max(b.last_second for b in bands)
+    gapless = sum(b.last_second - b.first_second + 1 for b in bands) == last - first + 1
+    if gapless and isinstance(rows.schema["utc_timestamp"].dataType, IntegralType):
+        # One range test at the scan, instead of working out every row's band twice.
+        return with_band(rows.where(second_of_day(tz).between(first, last)), bands, tz)
     return with_band(rows, bands, tz).where(F.col("band_no").isNotNull())
 
 

@@ -11,9 +11,12 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-BROADCAST_ROWS = 500_000
-HEAVY_ROWS = 50_000
-PROBE_FRACTION = 0.01
+# Session settings, and their defaults.
+BROADCAST_ROWS = ("spark.odflow.broadcastRows", "500000")
+HEAVY_DEVICE_ROWS = ("spark.odflow.heavyDeviceRows", "50000")
+
+# How many pings of a barely heavy device the probe expects to see.
+PROBE_HITS = 500
 # A device that is not among this many busiest ones holds too small a share to stall a stage.
 MOST_HEAVY_DEVICES = 1000
 JOIN_SALTS = 256
@@ -32,19 +35,21 @@ class DeviceLoad:
         return F.when(caid.isNull(), None in self.heavy).otherwise(caid.isin(named))
 
 
-def measure_load(pings: DataFrame, heavy_rows: int = HEAVY_ROWS) -> DeviceLoad:
-    """Find the devices, the null id included, with about `heavy_rows` pings or more.
+def measure_load(pings: DataFrame) -> DeviceLoad:
+    """Find the devices, the null id included, with about `HEAVY_DEVICE_ROWS` pings or more.
 
     This runs one small job over two columns. An estimate is enough, because a device is
     processed exactly whether or not it is found.
     """
+    heavy_rows = int(pings.sparkSession.conf.get(*HEAVY_DEVICE_ROWS))
+    fraction = min(1.0, PROBE_HITS / heavy_rows)
     caid, time = F.col("caid"), F.col("utc_timestamp")
     busiest = (
         pings.select(caid, time)
-        .sample(fraction=PROBE_FRACTION, seed=0)
+        .sample(fraction=fraction, seed=0)
         .groupingSets([[caid], [caid, time]], caid, time)
         .agg(F.count("*").alias("n"), (F.grouping(time) == 0).alias("one_second"))
-        .where(F.col("n") >= heavy_rows * PROBE_FRACTION)
+        .where(F.col("n") >= heavy_rows * fraction)
         .orderBy(F.desc("n"))
         .take(MOST_HEAVY_DEVICES)
     )
@@ -77,7 +82,7 @@ def broadcast_if_small(rows: DataFrame, count: int | None = None) -> DataFrame:
     in which adaptive execution splits the hot keys.
     """
     count = rows.count() if count is None else count
-    return F.broadcast(rows) if count <= BROADCAST_ROWS else rows
+    return F.broadcast(rows) if count <= int(rows.sparkSession.conf.get(*BROADCAST_ROWS)) else rows
 
 
 def spread(rows: DataFrame, *keys: str) -> DataFrame:

@@ -49,12 +49,17 @@ class Tally:
 
     def band_summary(self, bands: Bands = BANDS) -> DataFrame:
         """total_caid, n_moves and n_edges of every band, empty or not, of a scope with devices."""
-        keys = [*self.scope, "band_no"]
-        sizes = self.counts().groupBy(*keys).agg(
-            F.sum("n_moves").alias("n_moves"), F.count("*").alias("n_edges")
+        slices = self.rows.withColumnRenamed("band_no", "of_edge").select("*", every_band(bands))
+        return (
+            slices.where(F.col("of_edge").isNull() | (F.col("of_edge") == F.col("band_no")))
+            .groupBy(*self.scope, "band_no")
+            .agg(
+                F.sum("total_caid").alias("total_caid"),
+                F.sum("n_moves").alias("n_moves"),
+                F.count("of_edge").alias("n_edges"),
+            )
+            .where(F.col("total_caid") > 0)
         )
-        slices = self.totals().select(*self.scope, every_band(bands), "total_caid")
-        return slices.join(sizes, keys, "left").fillna(0, ["n_moves", "n_edges"])
 
     def computed(self) -> Tally:
         """The same tally, checkpointed for use in several Spark jobs."""

@@ -12,6 +12,7 @@ from odflow.operators.endpoints import count_endpoint_flows, municipal_endpoints
 from odflow.operators.pings import (
     SLICE,
     assign_band,
+    drop_unlocated,
     municipal_tracks,
     with_band,
     zone_tracks,
@@ -77,19 +78,15 @@ def network_summary(
 
 def municipal_presence(pings: DataFrame) -> DataFrame:
     """Devices seen in each municipality per slice, and those that neither began nor ended there."""
-    devices = (
-        assign_band(municipal_tracks(pings))
-        .where(F.col("zone").isNotNull())
-        .groupBy("caid", *SLICE)
-        .agg(
-            F.array(F.min(sighting())["zone"], F.max(sighting())["zone"]).alias("ends"),
-            # At most one element per municipality, however busy the device.
-            F.collect_set("zone").alias("visited"),
-        )
-    )
-    passing = ~F.array_contains("ends", F.col("municipality"))
+    device = Window.partitionBy("caid", *SLICE)
+    first, last = F.col("first"), F.col("last")
+    passing = F.col("passing")
+    # The window holds a row per municipality, however busy the device.
     return (
-        devices.withColumn("municipality", F.explode("visited"))
+        assign_band(municipal_tracks(drop_unlocated(pings)))
+        .groupBy("caid", *SLICE, F.col("zone").alias("municipality"))
+        .agg(F.min(sighting()).alias("first"), F.max(sighting()).alias("last"))
+        .withColumn("passing", (first > F.min(first).over(device)) & (last < F.max(last).over(device)))
         .groupBy(*SLICE, "municipality")
         .agg(
             F.count("caid").alias("n_devices"),

@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from odflow.functions.clock import BANDS, MATRIX_BANDS, MORNING_PEAK, UTC, Bands, ClockRange
-from odflow.functions.keys import municipality_key, municipality_key_unpadded
+from odflow.functions.keys import unpadded_key
 from odflow.operators.endpoints import count_endpoint_flows, device_endpoints
 from odflow.operators.matrix import densify_matrix, observed_zones, sparse_rows
 from odflow.operators.pings import (
@@ -30,7 +30,6 @@ from odflow.operators.pings import (
     filter_zones,
     label_bands,
     municipal_tracks,
-    project_pings,
     with_band,
     zone_tracks,
 )
@@ -43,9 +42,12 @@ def endpoint_rows(
     pings: DataFrame, bands: Bands = MATRIX_BANDS, tz: str = UTC, pad_state: bool = True
 ) -> DataFrame:
     """The endpoint matrices in sparse form, with a row for every municipality seen in a slice."""
-    key = municipality_key() if pad_state else municipality_key_unpadded()
-    banded = assign_band(project_pings(drop_unlocated(pings), key), bands, tz)
-    return sparse_rows(observed_zones(banded), count_endpoint_flows(device_endpoints(banded)))
+    banded = assign_band(municipal_tracks(drop_unlocated(pings)), bands, tz)
+    zones, flows = observed_zones(banded), count_endpoint_flows(device_endpoints(banded))
+    if not pad_state:
+        zones = zones.withColumn("zone", unpadded_key("zone"))
+        flows = flows.withColumns({end: unpadded_key(end) for end in ("source", "target")})
+    return sparse_rows(zones, flows)
 
 
 def endpoint_od_matrix(

@@ -149,10 +149,14 @@ FILTER_TIME_WINDOW = f"{BASICS} SELECT {_PING}, cvegeo FROM p WHERE sec BETWEEN
 
 FILTER_ZONES = f"{BASICS} SELECT {_PING}, cvegeo AS zone FROM listed"
 
-FIRST_PING = f"""{ASSIGN_BAND}
+_ONE_PING = f"""{BASICS}
+SELECT date, lower(band) AS band, caid, utc_timestamp, mun AS zone
+FROM banded JOIN bands USING (band_no)"""
+
+FIRST_PING = f"""{_ONE_PING}
 QUALIFY row_number() OVER (PARTITION BY date, band_no, caid ORDER BY utc_timestamp, mun) = 1"""
 
-LAST_PING = f"""{ASSIGN_BAND}
+LAST_PING = f"""{_ONE_PING}
 QUALIFY row_number() OVER (
     PARTITION BY date, band_no, caid ORDER BY utc_timestamp DESC, mun DESC) = 1"""
 

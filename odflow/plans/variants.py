@@ -8,13 +8,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from odflow.functions.clock import DAY, HOUR, calendar_date, ceil_time, midnight, second_of_day
-from odflow.operators.pings import (
-    drop_anonymous,
-    filter_zones,
-    municipal_tracks,
-    tag_areas,
-    zone_tracks,
-)
+from odflow.operators.endpoints import device_endpoints
+from odflow.operators.pings import filter_zones, municipal_tracks, tag_areas, zone_tracks
 from odflow.operators.skew import measure_load
 from odflow.operators.tally import Tally, tally
 from odflow.operators.transitions import DWELL_SECONDS, is_last_ping, is_move, next_ping
@@ -83,24 +78,14 @@ def overnight_moves(pings: DataFrame, dwell: int = DWELL_SECONDS) -> DataFrame:
 
     Daily networks lose these moves. Pings filed under another day than their own are ignored.
     """
-    ping = F.struct("utc_timestamp", F.col("zone").isNull().alias("unlocated"), "zone")
-    days = (
-        municipal_tracks(drop_anonymous(pings))
-        .where(second_of_day().between(0, DAY - 1))
-        .groupBy("caid", "date")
-        .agg(F.min(ping).alias("first"), F.max(ping).alias("last"))
-    )
-    following = F.lead(F.struct("date", "first")).over(Window.partitionBy("caid").orderBy("date"))
+    tracks = municipal_tracks(pings).where(second_of_day().between(0, DAY - 1))
+    days = Window.partitionBy("caid").orderBy("date")
     return (
-        days.withColumn("next", following)
+        device_endpoints(tracks, ["date"])
+        .withColumn("next", F.lead(F.struct("date", "first_time", "source")).over(days))
         .where(F.col("next.date") == F.date_add("date", 1))
-        .select(
-            "date",
-            "last.utc_timestamp",
-            F.col("last.zone").alias("source"),
-            F.col("next.first.utc_timestamp").alias("target_time"),
-            F.col("next.first.zone").alias("target"),
-        )
+        .select("date", "last_time", "target", "next.first_time", "next.source")
+        .toDF("date", "utc_timestamp", "source", "target_time", "target")
         .where(is_move(dwell))
         .groupBy("date", "source", "target")
         .agg(F.count("*").alias("n_devices"))

@@ -1,4 +1,8 @@
-"""Writing pings into `year=YYYY/month=MM/day=DD` folders."""
+"""Writing pings into `year=YYYY/month=MM/day=DD` folders.
+
+Pings come roughly in time order, so each task holds few days and writes its own files for them.
+No shuffle is needed, and a large day is never left to one task.
+"""
 
 from __future__ import annotations
 
@@ -16,9 +20,7 @@ def _day_writer(pings: DataFrame) -> DataFrameWriter:
         name: F.lpad(F.col(name).cast("string"), digits, "0")
         for name, digits in _FOLDER_DIGITS.items()
     }
-    # Rebalancing gives a small day one file and spreads a large day over many tasks.
-    balanced = pings.withColumns(padded).hint("rebalance", *DAY_COLUMNS)
-    return balanced.write.partitionBy(*DAY_COLUMNS)
+    return pings.withColumns(padded).write.partitionBy(*DAY_COLUMNS)
 
 
 def replace_days(pings: DataFrame, root: str) -> None:

@@ -1,6 +1,6 @@
 """Structured Streaming jobs that keep results current as ping files arrive.
 
-Pings come hours or days late and in any order, so no job drops a row as late unless told to. After
+Pings come hours or days late and in any order, so no job ever drops a row as late. After
 every batch the stored result equals that of the batch job over all pings so far. Each job keeps
 its checkpoint and its tables in one `store` folder, and picks up there after a stop.
 """

@@ -8,6 +8,7 @@ counts. All other devices' pings are neither shuffled nor sorted again.
 
 from __future__ import annotations
 
+import datetime as dt
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -45,19 +46,27 @@ def _summed(rows: DataFrame, counts: Sequence[str], sign: str = "1") -> DataFram
     return sums.where(" or ".join(f"{n} != 0" for n in counts))
 
 
+def _apply_difference(
+    both: DataFrame, counts: Sequence[str], store: str, batch_id: int
+) -> tuple[DataFrame, list[dt.date]]:
+    """Log the difference that the batch makes; give the new counts of the days that changed."""
+    difference = _summed(both, counts, "sign").hint("rebalance", "date")
+    changes = BatchLog(f"{store}/changes", difference, batch_id)
+    return _summed(changes.read(changes.touched_days), counts), changes.touched_days
+
+
 def start_municipal_network(
     pings: DataFrame, store: str, every: str | None = None, dwell: int = DWELL_SECONDS
 ) -> StreamingQuery:
     """Keep the banded network of municipal moves per million devices current."""
-    counts = ["n_moves", "total_caid"]
 
     def update(tracks: DataFrame, batch_id: int) -> None:
         log = BatchLog(f"{store}/tracks", tracks, batch_id)
         load = measure_load(log.read(log.touched_days))
         both = band_tally(_before_and_after(log, batch_id), load, dwell, scope=["date", "sign"])
-        changes = BatchLog(f"{store}/changes", _summed(both.rows, counts, "sign"), batch_id)
-        current = Tally(_summed(changes.read(changes.touched_days), counts), ("date",), ("band_no",))
-        replace_result_days(label_bands(current.network()), f"{store}/network", changes.touched_days)
+        current, days = _apply_difference(both.rows, ["n_moves", "total_caid"], store, batch_id)
+        network = Tally(current, ("date",), ("band_no",)).network()
+        replace_result_days(label_bands(network), f"{store}/network", days)
 
     return start_batches(municipal_tracks(with_date(pings)), store, update, every)
 
@@ -75,9 +84,8 @@ def start_endpoint_flows(pings: DataFrame, store: str, every: str | None = None)
     def update(batch: DataFrame, batch_id: int) -> None:
         log = BatchLog(f"{store}/endpoints", municipal_endpoints(batch), batch_id)
         both = count_endpoint_flows(merge_endpoints(_before_and_after(log, batch_id), keys), keys)
-        changes = BatchLog(f"{store}/changes", _summed(both, ["peso"], "sign"), batch_id)
-        current = _summed(changes.read(changes.touched_days), ["peso"])
-        replace_result_days(current, f"{store}/flows", changes.touched_days)
+        current, days = _apply_difference(both, ["peso"], store, batch_id)
+        replace_result_days(current, f"{store}/flows", days)
 
     needed = with_date(pings).select("date", "caid", "utc_timestamp", "cve_ent", "cve_mun")
     return start_batches(needed, store, update, every)

@@ -1,8 +1,9 @@
 """Live, exact counts of distinct devices, and alerts on them.
 
-The stream's state lets each device through once per place and period, so a batch only has to add
-its newcomers to the stored counts. That state grows for as long as any ping may still arrive.
-Giving `lateness`, such as "4 days", lets Spark forget older periods and drop their pings.
+A device must count once per place and period, however late or often its pings come. Without a
+watermark, Spark's streaming deduplication would hold every such triple as state for ever. These
+jobs log them in Parquet instead, as bit masks of consecutive periods, and read back only the days
+a batch touches. The bits that a batch sets for the first time are added to the stored counts.
 """
 
 from __future__ import annotations
@@ -13,26 +14,45 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from odflow.functions.clock import DAY, HOUR, MINUTE, calendar_date, epoch_to_timestamp, floor_time
+from odflow.functions.clock import DAY, HOUR, MINUTE, calendar_date, floor_time
 from odflow.functions.keys import municipality_key
 from odflow.operators.pings import drop_anonymous, drop_unlocated, tag_areas
 from odflow.streaming.runner import start_batches
 from odflow.streaming.tables import BatchLog, read_result, replace_result_days
 
 ONE_DAY = dt.timedelta(days=1)
+PERIODS_PER_MASK = 48
 
 
-def _newcomers(sightings: DataFrame, place: str, period: str, lateness: str | None) -> DataFrame:
-    sightings = sightings.select(place, period, "caid")
-    if lateness:
-        timed = sightings.withColumn("event_time", epoch_to_timestamp(period))
-        sightings = timed.withWatermark("event_time", lateness)
-    return sightings.dropDuplicates()
+def _count_newcomers(sightings: DataFrame, step: int, store: str, batch_id: int) -> BatchLog:
+    """Log how many devices are new to each place and period, which starts a multiple of `step`.
 
-
-def _count(newcomers: DataFrame, place: str, period: str) -> DataFrame:
-    counts = newcomers.groupBy(place, period).agg(F.count("*").alias("n_devices"))
-    return counts.withColumn("date", calendar_date(F.col(period)))
+    The columns of `sightings` are the place, the period's start and caid.
+    """
+    place, period, _ = sightings.columns
+    first = floor_time(F.col(period), PERIODS_PER_MASK * step)
+    keys = ["date", place, "first", "caid"]
+    masks = (
+        sightings.withColumns({"first": first, "date": calendar_date(first)})
+        .groupBy(*keys)
+        .agg(F.expr(f"bit_or(shiftleft(1L, int(({period} - first) div {step}))) as mask"))
+    )
+    seen = BatchLog(f"{store}/seen", masks, batch_id)
+    entries = seen.read(seen.touched_days)
+    batch = entries.where(F.col("batch") == batch_id)
+    earlier = entries.where(F.col("batch") < batch_id).join(batch, keys, "left_semi")
+    known = earlier.groupBy(*keys).agg(F.bit_or("mask").alias("known"))
+    counts = (
+        batch.join(known, keys, "left")
+        .groupBy(place, "first", F.expr("mask & ~coalesce(known, 0)").alias("new"))
+        .count()
+        .withColumn("bit", F.explode(F.sequence(F.lit(0), F.lit(PERIODS_PER_MASK - 1))))
+        .where("getbit(new, bit) = 1")
+        .groupBy(place, (F.col("first") + F.col("bit") * step).alias(period))
+        .agg(F.sum("count").alias("n_devices"))
+        .withColumn("date", calendar_date(F.col(period)))
+    )
+    return BatchLog(f"{store}/counts", counts.hint("rebalance", "date"), batch_id)
 
 
 def _total(counts: DataFrame, *keys: str) -> DataFrame:
@@ -47,21 +67,19 @@ def start_area_presence(
     zone_list: DataFrame,
     length: int = HOUR,
     slide: int = 15 * MINUTE,
-    lateness: str | None = None,
 ) -> StreamingQuery:
     """Count the devices in each study area in windows of `length` that start every `slide`."""
     if not 0 < slide <= length:
         raise ValueError("windows must advance, and by no more than their length")
     time = F.col("utc_timestamp")
     starts = F.sequence(floor_time(time - length, slide) + slide, time, F.lit(slide))
-    windows = tag_areas(drop_anonymous(pings), zone_list).withColumn(
-        "window_start", F.explode(starts)
-    )
+    tagged = tag_areas(drop_anonymous(pings), zone_list)
+    sightings = tagged.select("area", F.explode(starts).alias("window_start"), "caid")
 
-    def add(newcomers: DataFrame, batch_id: int) -> None:
-        BatchLog(f"{store}/counts", _count(newcomers, "area", "window_start"), batch_id)
+    def update(batch: DataFrame, batch_id: int) -> None:
+        _count_newcomers(batch, slide, store, batch_id)
 
-    return start_batches(_newcomers(windows, "area", "window_start", lateness), store, add, every)
+    return start_batches(sightings, store, update, every)
 
 
 def area_presence(spark: SparkSession, store: str) -> DataFrame:
@@ -83,31 +101,26 @@ def find_surges(hours: DataFrame, factor: float = 2, least: int = 3) -> DataFram
 
 
 def start_surge_alerts(
-    pings: DataFrame,
-    store: str,
-    every: str | None = None,
-    *,
-    factor: float = 2,
-    least: int = 3,
-    lateness: str | None = None,
+    pings: DataFrame, store: str, every: str | None = None, *, factor: float = 2, least: int = 3
 ) -> StreamingQuery:
     """Keep a table of the municipalities and hours that `find_surges` flags.
 
     A late ping also revises the next day, whose alerts it can withdraw.
     """
-    keys = ["municipality", "hour_start"]
-    sightings = drop_anonymous(drop_unlocated(pings)).withColumns(
-        {"municipality": municipality_key(), "hour_start": floor_time(F.col("utc_timestamp"), HOUR)}
+    sightings = drop_anonymous(drop_unlocated(pings)).select(
+        municipality_key().alias("municipality"),
+        floor_time(F.col("utc_timestamp"), HOUR).alias("hour_start"),
+        "caid",
     )
 
-    def update(newcomers: DataFrame, batch_id: int) -> None:
-        log = BatchLog(f"{store}/counts", _count(newcomers, *keys), batch_id)
-        revised = {day + step * ONE_DAY for day in log.touched_days for step in (0, 1)}
-        hours = _total(log.read(revised | {day - ONE_DAY for day in revised}), "date", *keys)
-        alerts = find_surges(hours, factor, least).where(F.col("date").isin(revised))
-        replace_result_days(alerts, f"{store}/alerts", revised)
+    def update(batch: DataFrame, batch_id: int) -> None:
+        counts = _count_newcomers(batch, HOUR, store, batch_id)
+        revised = {day + step * ONE_DAY for day in counts.touched_days for step in (0, 1)}
+        compared = counts.read(revised | {day - ONE_DAY for day in revised})
+        alerts = find_surges(_total(compared, "date", "municipality", "hour_start"), factor, least)
+        replace_result_days(alerts.where(F.col("date").isin(revised)), f"{store}/alerts", revised)
 
-    return start_batches(_newcomers(sightings, *keys, lateness), store, update, every)
+    return start_batches(sightings, store, update, every)
 
 
 def surge_alerts(spark: SparkSession, store: str) -> DataFrame:

@@ -11,9 +11,6 @@ from pyspark.sql.streaming import StreamingQuery
 from odflow.sources.tables import PING_SCHEMA
 from odflow.workspace import scratch_folder
 
-STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
-ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-
 
 def arriving_pings(spark: SparkSession, inbox: str, files_per_batch: int | None = None) -> DataFrame:
     """The Parquet files that appear in `inbox`, as a stream."""
@@ -29,19 +26,11 @@ def start_batches(
     """Call `handle` on each batch, `every` so often; if None, on what has arrived, then stop.
 
     Spark repeats a batch that was cut short, with the same rows and id, so `handle` must give the
-    same outcome when it runs twice. State is kept in RocksDB, off the heap, unless the session
-    names another store.
+    same outcome when it runs twice.
     """
-    settings = stream.sparkSession.conf
-    chosen = settings.get(STATE_STORE, None)
     trigger = {"processingTime": every} if every else {"availableNow": True}
     writer = stream.writeStream.foreachBatch(handle).trigger(**trigger)
-    settings.set(STATE_STORE, chosen or ROCKSDB)
-    try:
-        return writer.start(checkpointLocation=f"{store}/checkpoint")
-    finally:
-        if chosen is None:
-            settings.unset(STATE_STORE)
+    return writer.start(checkpointLocation=f"{store}/checkpoint")
 
 
 def replay(

@@ -17,7 +17,7 @@ from odflow.sources.tables import small_table
 
 
 def _replace_partitions(rows: DataFrame, path: str, *partition: str) -> None:
-    writer = rows.hint("rebalance", "date").write.option("partitionOverwriteMode", "dynamic")
+    writer = rows.write.option("partitionOverwriteMode", "dynamic")
     writer.parquet(path, mode="overwrite", partitionBy=list(partition))
 
 
@@ -47,7 +47,8 @@ def replace_result_days(rows: DataFrame, path: str, days: Iterable[dt.date]) ->
     """Make `rows` the content of `days`, including those days for which no row is left."""
     # Spark only replaces the partitions it writes to, so every day gets one row of nulls.
     markers = small_table(rows.sparkSession, [(day,) for day in days], "date date").coalesce(1)
-    _replace_partitions(rows.unionByName(markers, allowMissingColumns=True), path, "date")
+    marked = rows.unionByName(markers, allowMissingColumns=True)
+    _replace_partitions(marked.hint("rebalance", "date"), path, "date")
 
 
 def read_result(spark: SparkSession, path: str, schema: str) -> DataFrame:

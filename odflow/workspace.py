@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 import tempfile
 import uuid
 from collections.abc import Callable, Iterator
@@ -12,6 +13,8 @@ from pyspark.sql import DataFrame, SparkSession
 from odflow.filesystem import Folder
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
+FEWEST_TASK_ROWS = 20_000
+MOST_TASK_ROWS = 2_000_000
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -59,3 +62,28 @@ def step_tables(spark: SparkSession) -> Iterator[Callable[[DataFrame], DataFrame
             return spark.read.schema(rows.schema).parquet(path)
 
         yield store
+
+
+@contextmanager
+def static_plans(spark: SparkSession, n_rows: int) -> Iterator[None]:
+    """Within the block, plan the session's queries once, with tasks sized for `n_rows`.
+
+    A loop over a table of known size gains nothing from adaptive execution, which would plan a
+    long chain of steps anew after each of them.
+    """
+    cores = min(math.ceil(n_rows / FEWEST_TASK_ROWS), spark.sparkContext.defaultParallelism)
+    settings = {
+        "spark.sql.adaptive.enabled": "false",
+        "spark.sql.shuffle.partitions": str(max(1, cores, math.ceil(n_rows / MOST_TASK_ROWS))),
+        # Lets steps of the same shape share their compiled code.
+        "spark.sql.codegen.useIdInClassName": "false",
+        "spark.sql.constraintPropagation.enabled": "false",
+    }
+    before = {name: spark.conf.get(name) for name in settings}
+    try:
+        for name, value in settings.items():
+            spark.conf.set(name, value)
+        yield
+    finally:
+        for name, value in before.items():
+            spark.conf.set(name, value)

@@ -24,6 +24,9 @@ class Folder:
         self._settings = spark._jsparkSession.sessionState().newHadoopConf()
         self._storage = self._new_path(self.path).getFileSystem(self._settings)
         self._is_local = self._storage.getUri().getScheme() == "file"
+        if self._is_local:
+            # Otherwise every renamed file would bring a hidden checksum file along.
+            self._storage = self._storage.getRawFileSystem()
 
     def __truediv__(self, name: str) -> str:
         return f"{self.path}/{name}"

@@ -10,6 +10,7 @@ import datetime as dt
 import re
 from collections.abc import Sequence
 from dataclasses import dataclass, replace
+from zoneinfo import ZoneInfo, ZoneInfoNotFoundError
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -84,6 +85,14 @@ def parse_window(text: str) -> ClockRange:
 MORNING_PEAK = parse_window("06:00-10:00")
 
 
+def time_zone(name: str) -> ZoneInfo:
+    """The zone with an IANA name such as `America/Mexico_City`; any other name is an error."""
+    try:
+        return ZoneInfo(name)
+    except ZoneInfoNotFoundError:
+        raise ValueError(f"{name!r} is not a known time zone") from None
+
+
 def epoch_to_timestamp(seconds: Column | str) -> Column:
     """Epoch seconds as an instant."""
     return F.timestamp_seconds(seconds)
@@ -107,7 +116,9 @@ def midnight(date: Column | str = "date") -> Column:
 def _wall_clock(time: Column, tz: str) -> Column:
     """Seconds from 1970-01-01 00:00:00 to what a clock in `tz` shows at `time`."""
     held = F.least(F.greatest(time, F.lit(EARLIEST_TIME)), F.lit(LATEST_TIME))
-    return held if tz == UTC else F.unix_seconds(F.from_utc_timestamp(epoch_to_timestamp(held), tz))
+    if tz == UTC:
+        return held
+    return F.unix_seconds(F.from_utc_timestamp(epoch_to_timestamp(held), time_zone(tz).key))
 
 
 def calendar_date(time: Column, tz: str = UTC) -> Column:

@@ -8,7 +8,6 @@ from __future__ import annotations
 
 import datetime as dt
 from collections.abc import Sequence
-from zoneinfo import ZoneInfo
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -22,6 +21,7 @@ from odflow.functions.clock import (
     band_labels,
     band_number,
     second_of_day,
+    time_zone,
 )
 from odflow.functions.keys import code_number, municipality_key
 from odflow.operators.skew import broadcast_if_small
@@ -81,7 +81,8 @@ def filter_time_window(
     if days:
 
         def instants(day: dt.date, second: int) -> list[int]:
-            clock = dt.datetime.combine(day, dt.time(), ZoneInfo(tz)) + dt.timedelta(seconds=second)
+            start = dt.datetime.combine(day, dt.time(), time_zone(tz))
+            clock = start + dt.timedelta(seconds=second)
             # A clock time has two readings when daylight saving starts or ends.
             return [int(clock.replace(fold=fold).timestamp()) for fold in (0, 1)]
 

@@ -10,6 +10,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from odflow.filesystem import Folder
+
 DAY_COLUMNS = ("year", "month", "day")
 
 PING_SCHEMA = (
@@ -48,3 +50,11 @@ def small_table(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> D
     struct = StructType.fromDDL(schema)
     records = [dict(zip(struct.names, row, strict=True)) for row in rows]
     return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(struct)), struct)
+
+
+def read_if_present(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    """A Parquet table with the columns of `schema`; it has no rows until it is first written."""
+    empty = small_table(spark, [], schema)
+    if not Folder(spark, path).exists():
+        return empty
+    return spark.read.schema(schema).parquet(path).select(empty.columns)

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from odflow.sinks.archive import append_new_pings
-from odflow.sources.tables import PING_SCHEMA, with_date
+from odflow.sources.tables import PING_SCHEMA, read_if_present, with_date
 from odflow.streaming.runner import start_batches
 
 
@@ -30,7 +30,7 @@ def start_landing(pings: DataFrame, store: str, every: str | None = None) -> Str
 
 def landed_days(spark: SparkSession, store: str) -> DataFrame:
     """Rows, devices and the span of times of each date landed so far."""
-    landed = with_date(spark.read.schema(PING_SCHEMA).parquet(landed_archive(store)))
+    landed = with_date(read_if_present(spark, landed_archive(store), PING_SCHEMA))
     return landed.groupBy("date").agg(
         F.count("*").alias("n_rows"),
         F.count_distinct("caid").alias("n_devices"),

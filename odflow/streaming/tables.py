@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from odflow.filesystem import Folder
-from odflow.sources.tables import small_table
+from odflow.sources.tables import read_if_present, small_table
 
 
 def _replace_partitions(rows: DataFrame, path: str, *partition: str) -> None:
@@ -53,7 +53,4 @@ def replace_result_days(rows: DataFrame, path: str, days: Iterable[dt.date]) ->
 
 def read_result(spark: SparkSession, path: str, schema: str) -> DataFrame:
     """The current rows of a table; none if no batch has written it yet."""
-    empty = small_table(spark, [], schema)
-    if not Folder(spark, path).exists():
-        return empty
-    return spark.read.schema(schema).parquet(path).select(empty.columns).dropna()
+    return read_if_present(spark, path, schema).dropna()

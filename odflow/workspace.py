@@ -28,8 +28,8 @@ def shared_folder(spark: SparkSession) -> str:
     if not folder:
         if context.master.split("[")[0] != "local":
             raise RuntimeError(f"set {SHARED_FOLDER_SETTING} to a folder all executors can reach")
-        folder = tempfile.mkdtemp(prefix="odflow-")
-        spark.conf.set(SHARED_FOLDER_SETTING, folder)
+        context.setCheckpointDir(tempfile.mkdtemp(prefix="odflow-"))
+        folder = context.getCheckpointDir()
     return folder.rstrip("/")
 
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import tempfile
 from pathlib import Path
 from types import SimpleNamespace
 
@@ -25,12 +26,25 @@ def test_a_cluster_must_name_its_shared_folder(master):
         shared_folder(SimpleNamespace(sparkContext=context, conf={}))
 
 
-def test_step_tables_are_removed_and_nothing_else_is(spark, settings, tmp_path):
-    (tmp_path / "someone else's").write_text("kept")
-    with settings({"spark.checkpoint.dir": str(tmp_path)}), step_tables(spark) as store:
+def test_a_local_session_without_the_setting_gets_one_temporary_folder(tmp_path, monkeypatch):
+    monkeypatch.setattr(tempfile, "tempdir", str(tmp_path))
+    chosen = [None]
+    context = SimpleNamespace(
+        master="local[2]", getCheckpointDir=lambda: chosen[-1], setCheckpointDir=chosen.append
+    )
+    session = SimpleNamespace(sparkContext=context, conf={})
+    assert shared_folder(session) == shared_folder(session) == str(*tmp_path.iterdir())
+
+
+def test_step_tables_are_removed_and_nothing_else_is(spark):
+    shared = Path(shared_folder(spark))
+    (shared / "someone else's").write_text("kept")
+    before = set(shared.iterdir())
+    with step_tables(spark) as store:
         assert store(spark.range(5)).count() == 5
-        assert list(tmp_path.rglob("*.parquet"))
-    assert list(tmp_path.iterdir()) == [Path(tmp_path, "someone else's")]
+        [own] = set(shared.iterdir()) - before
+        assert list(own.rglob("*.parquet"))
+    assert set(shared.iterdir()) == before
 
 
 def test_static_planning_ends_with_its_block_even_after_an_error(spark):

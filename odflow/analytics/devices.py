@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from odflow.functions.draws import uniform_draw
+from odflow.functions.fingerprints import DEVICE, with_device
 from odflow.operators.pings import drop_anonymous, located_device_tracks, municipal_tracks
 from odflow.operators.quantiles import exact_percentiles
 
@@ -23,22 +24,21 @@ def device_activity_screen(pings: DataFrame, factor: int = 20) -> DataFrame:
         F.count("*").alias("n_dates"),
         F.max("n").alias("max_daily_pings"),
     )
-    located = located_device_tracks(pings)
-    reach = located.groupBy("caid").agg(F.count_distinct("zone").alias("n_municipalities"))
-    # Comparing keys as numbers keeps this, the largest aggregation, in a hash table.
-    place = F.col("zone").try_cast("int")
+    located = with_device(located_device_tracks(pings))
+    reach = located.groupBy(*DEVICE).agg(F.count_distinct("zone").alias("n_municipalities"))
     conflicts = (
-        located.groupBy("caid", "utc_timestamp")
-        .agg((F.min(place) != F.max(place)).alias("conflict"))
+        located.groupBy(*DEVICE, "utc_timestamp")
+        .agg((F.min("zone") != F.max("zone")).alias("conflict"))
         .where("conflict")
-        .groupBy("caid")
+        .groupBy(*DEVICE)
         .agg(F.count("*").alias("n_conflicts"))
     )
     # N pings allow at most sqrt(2N) different daily counts, which is all this median sorts.
     median = exact_percentiles(days, [], F.col("n"), {"median": 50}).select("median").scalar()
     return (
-        activity.join(reach, "caid", "left")
-        .join(conflicts, "caid", "left")
+        with_device(activity)
+        .join(reach, list(DEVICE), "left")
+        .join(conflicts, list(DEVICE), "left")
         .fillna(0, ["n_municipalities", "n_conflicts"])
         .select("caid", "n_pings", "n_dates", "n_municipalities", "n_conflicts", "max_daily_pings")
         .withColumn("suspect", F.col("max_daily_pings") > factor * median)
@@ -47,8 +47,8 @@ def device_activity_screen(pings: DataFrame, factor: int = 20) -> DataFrame:
 
 def panel_retention(pings: DataFrame) -> DataFrame:
     """For the devices first seen on each date: how many are active, or still to be seen, later."""
-    devices = drop_anonymous(pings).select("caid", "date").distinct()
-    device = Window.partitionBy("caid")
+    devices = with_device(drop_anonymous(pings)).select(*DEVICE, "date").distinct()
+    device = Window.partitionBy(*DEVICE)
     seen = (
         devices.withColumn("cohort_date", F.min("date").over(device))
         .withColumn("is_last", F.col("date") == F.max("date").over(device))

@@ -6,10 +6,9 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from odflow.functions.draws import uniform_draw
+from odflow.functions.fingerprints import DEVICE, with_device
 from odflow.operators.gram import column_products
-from odflow.operators.pings import drop_anonymous, located_device_tracks
-from odflow.operators.skew import measure_load
-from odflow.operators.trajectories import with_next
+from odflow.operators.pings import drop_anonymous, located_device_tracks, spell_zones
 from odflow.operators.transitions import count_transitions, gap
 from odflow.workspace import checkpoint
 
@@ -27,7 +26,8 @@ def rolling_devices(pings: DataFrame, days: int = 7) -> DataFrame:
         .agg(F.hll_sketch_agg(F.xxhash64("caid"), REGISTER_BITS).alias("sketch"))
     )
     return (
-        daily.withColumn("age", F.explode(F.sequence(F.lit(0), F.lit(days - 1))))
+        spell_zones(daily, ["municipality"])
+        .withColumn("age", F.explode(F.sequence(F.lit(0), F.lit(days - 1))))
         .groupBy(F.date_add("date", F.col("age")).alias("date"), "municipality")
         .agg(
             F.hll_sketch_estimate(F.hll_union_agg("sketch")).alias("approx_devices"),
@@ -40,8 +40,11 @@ def rolling_devices(pings: DataFrame, days: int = 7) -> DataFrame:
 
 def gap_quantiles(pings: DataFrame) -> DataFrame:
     """Each day's estimated median, 90th and 99th percentile of the time between two pings."""
-    following = {"utc_timestamp": "target_time"}
-    gaps = with_next(drop_anonymous(pings), ["date"], following, measure_load(pings), gap() > 0)
+    # Even the busiest device has only one row per second in this window.
+    seconds = with_device(drop_anonymous(pings)).select(*DEVICE, "date", "utc_timestamp").distinct()
+    trajectory = Window.partitionBy(*DEVICE, "date").orderBy("utc_timestamp")
+    gaps = seconds.withColumn("target_time", F.lead("utc_timestamp").over(trajectory))
+    gaps = gaps.dropna(subset="target_time")
     levels = {"p50": 0.5, "p90": 0.9, "p99": 0.99}
     quantiles = F.percentile_approx(gap(), list(levels.values()), QUANTILE_ACCURACY)
     return gaps.groupBy("date").agg(
@@ -81,4 +84,4 @@ def visitor_overlap(pings: DataFrame, at_least: float = 0.125, k: int = 4096) ->
     common = F.least(F.col("shared") / F.least("rate_a", "rate_b"), "size_a", "size_b")
     overlap = common / (F.col("size_a") + F.col("size_b") - common)
     overlaps = pairs.select("a", "b", overlap).toDF("mun_a", "mun_b", "approx_overlap")
-    return overlaps.where(F.col("approx_overlap") >= at_least)
+    return spell_zones(overlaps.where(F.col("approx_overlap") >= at_least), ["mun_a", "mun_b"])

@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from odflow.functions.clock import BANDS, second_of_day, week_start
+from odflow.functions.fingerprints import DEVICE
 from odflow.functions.geo import great_circle_km
 from odflow.functions.keys import municipality_of, state_of
 from odflow.operators.pings import SLICE
@@ -15,6 +16,7 @@ from odflow.operators.quantiles import exact_percentiles
 from odflow.operators.transitions import band_by_departure, count_transitions, gap
 from odflow.sources.zone_list import area_zones
 
+ENDS = ("source", "target")
 LENGTH_CLASSES_KM = (0, 1, 2, 5, 10, 20, 50, 100)
 UNKNOWN_LENGTH = -1
 MORNING, EVENING = BANDS[1], BANDS[4]
@@ -22,16 +24,15 @@ MORNING, EVENING = BANDS[1], BANDS[4]
 
 def weekly_od_rollup(zone_moves: DataFrame) -> DataFrame:
     """Weekly moves and exact distinct devices between zones, municipalities and states."""
-    levels = [
-        F.struct(
-            F.lit(level).alias("level"), key("source").alias("source"), key("target").alias("target")
-        )
-        for level, key in (("zone", F.col), ("municipality", municipality_of), ("state", state_of))
-    ]
+    key_of = {"zone": F.col, "municipality": municipality_of, "state": state_of}
+    levels = (
+        F.struct(F.lit(level).alias("level"), *(key(end).alias(end) for end in ENDS))
+        for level, key in key_of.items()
+    )
     return (
-        zone_moves.select(week_start().alias("week_start"), "caid", F.inline(F.array(*levels)))
+        zone_moves.select(week_start().alias("week_start"), *DEVICE, F.inline(F.array(*levels)))
         .groupBy("week_start", "level", "source", "target")
-        .agg(F.count("*").alias("n_moves"), F.count_distinct("caid").alias("n_devices"))
+        .agg(F.count("*").alias("n_moves"), F.count_distinct(*DEVICE).alias("n_devices"))
     )
 
 
@@ -39,7 +40,7 @@ def cordon_flows(zone_moves: DataFrame, zone_list: DataFrame) -> DataFrame:
     """Moves within, into and out of each study area per date and band."""
     areas = area_zones(zone_list).groupBy("cvegeo").agg(F.collect_list("area").alias("areas"))
     edges = count_transitions(band_by_departure(zone_moves), SLICE)
-    for end in ("source", "target"):
+    for end in ENDS:
         edges = edges.join(areas.toDF(end, f"{end}_areas"), end, "left")
         edges = edges.withColumn(f"{end}_areas", F.coalesce(f"{end}_areas", F.array()))
     leaves = F.array_contains("source_areas", F.col("area"))
@@ -64,7 +65,7 @@ def municipal_flow_balance(endpoint_flows: DataFrame) -> DataFrame:
 
     `containment` is the share of the devices that start there which also end there.
     """
-    starts, ends = (F.col(end) == F.col("municipality") for end in ("source", "target"))
+    starts, ends = (F.col(end) == F.col("municipality") for end in ENDS)
     either_end = F.explode(F.array_distinct(F.array("source", "target")))
     return (
         endpoint_flows.withColumn("municipality", either_end)
@@ -134,7 +135,7 @@ def move_length_distribution(
     """
     edges = count_transitions(zone_moves, ["date"])
     centres = census_zones.select("cvegeo", "latitude", "longitude")
-    for end in ("source", "target"):
+    for end in ENDS:
         edges = edges.join(centres.toDF(end, f"{end}_lat", f"{end}_lon"), end, "left")
     km = F.col("km")
     length_class = F.greatest(F.lit(UNKNOWN_LENGTH), *(F.when(km >= low, low) for low in classes))

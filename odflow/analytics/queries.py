@@ -16,17 +16,13 @@ from odflow.analytics import (
     stays,
     trends,
 )
-from odflow.operators.endpoints import count_endpoint_flows, municipal_endpoints
+from odflow.operators.endpoints import endpoint_flows
 from odflow.operators.transitions import municipal_moves, zone_moves
 from odflow.plans.networks import daily_municipal_tally, municipal_tally
 from odflow.sources.tables import read_pings, read_table
 from odflow.workspace import scratch_folder
 
 
-def _endpoint_flows(spark: SparkSession, tables: str) -> DataFrame:
-    return count_endpoint_flows(municipal_endpoints(read_pings(spark, tables)))
-
-
 def municipality_key_crosswalk(spark: SparkSession, tables: str) -> DataFrame:
     """The unpadded keys of older matrix files with their current keys and names."""
     municipalities = read_table(spark, tables, "municipalities")
@@ -46,7 +42,7 @@ def cordon_flows(spark: SparkSession, tables: str) -> DataFrame:
 
 def municipal_flow_balance(spark: SparkSession, tables: str) -> DataFrame:
     """Inflow, outflow, net gain and self-containment of each municipality."""
-    return flows.municipal_flow_balance(_endpoint_flows(spark, tables))
+    return flows.municipal_flow_balance(endpoint_flows(read_pings(spark, tables)))
 
 
 def top_destinations(spark: SparkSession, tables: str) -> DataFrame:
@@ -196,7 +192,7 @@ def approx_visitor_overlap(spark: SparkSession, tables: str) -> DataFrame:
 
 def suppressed_od_release(spark: SparkSession, tables: str) -> DataFrame:
     """The endpoint matrices with every cell of under five devices pooled or withheld."""
-    return releases.suppress_small_cells(_endpoint_flows(spark, tables))
+    return releases.suppress_small_cells(endpoint_flows(read_pings(spark, tables)))
 
 
 def private_od_release(spark: SparkSession, tables: str) -> DataFrame:

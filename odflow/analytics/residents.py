@@ -21,17 +21,19 @@ from odflow.functions.clock import (
     second_of_day,
     week_start,
 )
+from odflow.functions.fingerprints import DEVICE, with_device
 from odflow.functions.keys import municipality_of
 from odflow.operators.gram import column_products
 from odflow.operators.pings import (
     drop_anonymous,
     located_device_tracks,
     municipal_tracks,
+    spell_zones,
     zone_tracks,
 )
 from odflow.operators.skew import DeviceLoad, join_by_device, measure_load
 from odflow.operators.tally import attach_device_total, tally
-from odflow.operators.transitions import DWELL_SECONDS, is_last_ping, is_move, next_ping
+from odflow.operators.transitions import DWELL_SECONDS, is_last_ping, is_move, moves_and_last_pings
 
 OFFICE_HOURS = ClockRange("office hours", "10:00:01", "17:00:00")
 
@@ -43,19 +45,20 @@ def at_night() -> Column:
 
 
 def _most_frequent(among: Column | None = None) -> Column:
-    """Aggregate: the `zone` with the greatest `n_dates`."""
+    """Aggregate: a struct with the `zone` that has the greatest `n_dates`."""
     rank = F.struct((-F.col("n_dates")).alias("order"), "zone")
-    return F.min(rank if among is None else F.when(among, rank))["zone"]
+    return F.min(rank if among is None else F.when(among, rank))
 
 
 def _dates_seen(tracks: DataFrame, keys: Sequence[str]) -> DataFrame:
-    return tracks.groupBy("caid", *keys, "zone").agg(F.count_distinct("date").alias("n_dates"))
+    places = with_device(tracks).groupBy(*DEVICE, *keys, "zone")
+    return spell_zones(places.agg(F.count_distinct("date").alias("n_dates")), ["zone"])
 
 
 def homes(tracks: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
-    """The `home` of each device, per `keys`, from tracks that have a device and a zone."""
+    """The `home` of each device fingerprint, per `keys`, from tracks with a device and a zone."""
     nights = _dates_seen(tracks.where(at_night()), keys)
-    return nights.groupBy("caid", *keys).agg(_most_frequent().alias("home"))
+    return nights.groupBy(*DEVICE, *keys).agg(_most_frequent()["zone"].alias("home"))
 
 
 def home_municipalities(pings: DataFrame) -> DataFrame:
@@ -81,8 +84,11 @@ def commuting_matrix(pings: DataFrame) -> DataFrame:
     share = F.col("n_devices") / F.sum("n_devices").over(Window.partitionBy("home"))
     return (
         _dates_seen(tracks, ["night"])
-        .groupBy("caid")
-        .agg(_most_frequent(night).alias("home"), _most_frequent(~night).alias("workplace"))
+        .groupBy(*DEVICE)
+        .agg(
+            _most_frequent(night)["zone"].alias("home"),
+            _most_frequent(~night)["zone"].alias("workplace"),
+        )
         .dropna()
         .groupBy("home", "workplace")
         .agg(F.count("*").alias("n_devices"))
@@ -93,7 +99,7 @@ def commuting_matrix(pings: DataFrame) -> DataFrame:
 def home_relocations(pings: DataFrame) -> DataFrame:
     """Devices whose home municipality differs from that of the week before."""
     tracks = located_device_tracks(pings).withColumn("week_start", week_start())
-    weeks = Window.partitionBy("caid").orderBy("week_start")
+    weeks = Window.partitionBy(*DEVICE).orderBy("week_start")
     adjacent = F.datediff("week_start", F.lag("week_start").over(weeks)) == 7
     return (
         homes(tracks, ["week_start"])
@@ -106,35 +112,38 @@ def home_relocations(pings: DataFrame) -> DataFrame:
 
 def stay_at_home_share(pings: DataFrame) -> DataFrame:
     """Per date and municipality, the share of resident devices seen only in their home zone."""
-    tracks = zone_tracks(drop_anonymous(pings))
-    only_zone = F.when(F.min("zone") == F.max("zone"), F.min("zone"))
-    days = tracks.groupBy("caid", "date").agg(only_zone.alias("only_zone"))
+    # From here on a device has one row per date and zone, however often it pings.
+    visits = (
+        with_device(zone_tracks(drop_anonymous(pings)))
+        .groupBy(*DEVICE, "date", "zone")
+        .agg(F.max(at_night()).alias("night"))
+        .repartition(*DEVICE)
+    )
+    nights = F.count_if("night").over(Window.partitionBy(*DEVICE, "zone"))
+    home = _most_frequent(F.col("night")).over(Window.partitionBy(*DEVICE))
     return (
-        days.join(homes(tracks), "caid")
+        visits.withColumn("n_dates", nights)
+        .withColumn("home", home["zone"])
+        .dropna(subset="home")
+        .groupBy(*DEVICE, "date", "home")
+        .agg(F.every(F.col("zone") == F.col("home")).alias("at_home"))
         .groupBy("date", municipality_of("home").alias("municipality"))
-        .agg(
-            F.count("*").alias("n_devices"),
-            F.count_if(F.col("only_zone") == F.col("home")).alias("n_at_home"),
-        )
+        .agg(F.count("*").alias("n_devices"), F.count_if("at_home").alias("n_at_home"))
         .withColumn("share", F.col("n_at_home") / F.col("n_devices"))
     )
 
 
 def population_expanded_flows(
-    pings: DataFrame,
-    municipalities: DataFrame,
-    dwell: int = DWELL_SECONDS,
-    load: DeviceLoad | None = None,
+    pings: DataFrame, municipalities: DataFrame, dwell: int = DWELL_SECONDS
 ) -> DataFrame:
     """Daily municipal moves in `persons`.
 
     The devices of a home municipality that are active on a date share its population between
     them. Devices whose home has no known population are left out.
     """
-    load, scope = load or measure_load(pings), ["date", "home"]
-    tracks = municipal_tracks(drop_anonymous(pings))
-    transitions = next_ping(tracks, keep=is_move(dwell) | is_last_ping(), load=load)
-    by_home = join_by_device(transitions, home_municipalities(pings), load)
+    scope = ["date", "home"]
+    transitions = moves_and_last_pings(municipal_tracks(drop_anonymous(pings)), dwell=dwell)
+    by_home = transitions.join(home_municipalities(pings), list(DEVICE))
     counts = tally(by_home, scope, is_move(dwell), is_last_ping())
     populations = municipalities.select(F.col("cve_mun_full").alias("home"), "population").dropna()
     persons = F.col("n_moves") * (F.col("population") / F.col("total_caid"))
@@ -153,7 +162,8 @@ def colocation_matrix(pings: DataFrame, load: DeviceLoad | None = None) -> DataF
     m * n encounters between them, and n * (n - 1) / 2 among the latter.
     """
     hour = floor_time(F.col("utc_timestamp"), HOUR).alias("hour")
-    visits = zone_tracks(drop_anonymous(pings)).select("caid", "zone", hour).distinct()
+    tracks = with_device(zone_tracks(drop_anonymous(pings)))
+    visits = tracks.select(*DEVICE, "zone", hour).distinct()
     n = F.col("count")
     slots = (
         join_by_device(visits, home_municipalities(pings), load or measure_load(pings))

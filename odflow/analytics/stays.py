@@ -6,8 +6,9 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from odflow.functions.clock import HOUR, calendar_date, ceil_time
+from odflow.functions.fingerprints import DEVICE, with_device
 from odflow.operators.endpoints import sighted_in, sighting
-from odflow.operators.pings import drop_anonymous, located_device_tracks, zone_tracks
+from odflow.operators.pings import drop_anonymous, located_device_tracks, spell_zones, zone_tracks
 from odflow.operators.skew import DeviceLoad, measure_load
 from odflow.operators.trajectories import with_next, zone_runs
 from odflow.operators.transitions import DWELL_SECONDS, changes_zone, next_ping
@@ -35,13 +36,16 @@ def stay_to_stay_trips(
     load: DeviceLoad | None = None,
 ) -> DataFrame:
     """Trips from one stay to the next, per UTC date of departure, skipping zones passed through."""
-    load = load or measure_load(pings)
-    stays = stay_episodes(pings, longer_than, max_gap, load).withColumnRenamed("cvegeo", "source")
-    following = {"start_time": "arrival", "end_time": "next_end", "source": "target"}
+    tracks = with_device(zone_tracks(drop_anonymous(pings))).drop("caid")
+    stays = zone_runs(tracks, max_gap, longer_than, load or measure_load(pings))
+    # Stays take time and do not overlap, so the busiest device has no more of them than any other.
+    in_order = Window.partitionBy(*DEVICE).orderBy("start_time", "end_time", "source")
+    following = {"arrival": F.lead("start_time"), "target": F.lead("source")}
     seconds = F.col("arrival") - F.col("end_time")
-    is_trip = changes_zone() & (seconds <= max_gap)
     return (
-        with_next(stays, [], following, DeviceLoad(load.heavy), is_trip)
+        stays.withColumnRenamed("zone", "source")
+        .withColumns({name: value.over(in_order) for name, value in following.items()})
+        .where(changes_zone() & (seconds <= max_gap))
         .groupBy(calendar_date(F.col("end_time")).alias("date"), "source", "target")
         .agg(F.count("*").alias("n_trips"), F.avg(seconds).alias("mean_seconds"))
     )
@@ -57,7 +61,7 @@ def frequent_routes(
     routes = with_next(legs, ["date"], following, DeviceLoad(load.heavy), F.col("end").isNotNull())
     return (
         routes.groupBy("source", "via", F.col("end").alias("target"))
-        .agg(F.count("*").alias("n_occurrences"), F.count_distinct("caid").alias("n_devices"))
+        .agg(F.count("*").alias("n_occurrences"), F.count_distinct(*DEVICE).alias("n_devices"))
         .where(F.col("n_devices") >= min_devices)
     )
 
@@ -66,15 +70,16 @@ def hourly_occupancy(pings: DataFrame, valid_hours: int = 4) -> DataFrame:
     """Devices in each municipality at every full hour, by a last ping under `valid_hours` old."""
     # Only a device's last ping before each full hour matters, which bounds its window below.
     latest = (
-        located_device_tracks(pings)
-        .groupBy("caid", ceil_time(F.col("utc_timestamp"), HOUR).alias("known_from"))
+        with_device(located_device_tracks(pings))
+        .groupBy(*DEVICE, ceil_time(F.col("utc_timestamp"), HOUR).alias("known_from"))
         .agg(sighted_in(F.max(sighting())).alias("municipality"))
     )
-    replaced = F.lead("known_from").over(Window.partitionBy("caid").orderBy("known_from"))
+    replaced = F.lead("known_from").over(Window.partitionBy(*DEVICE).orderBy("known_from"))
     expired = F.col("known_from") + valid_hours * HOUR
-    return (
+    occupancy = (
         latest.withColumn("known_until", F.least(replaced, expired) - HOUR)
         .withColumn("hour_time", F.explode(F.sequence("known_from", "known_until", F.lit(HOUR))))
         .groupBy("hour_time", "municipality")
         .agg(F.count("*").alias("n_devices"))
     )
+    return spell_zones(occupancy, ["municipality"])

@@ -1,4 +1,8 @@
-"""Keys of municipalities and states."""
+"""Keys of municipalities and states.
+
+A municipality's key is text, `02004`. While there is still a row per ping it is held as a number,
+2004, which sorts the same way and is far cheaper to build, group and shuffle.
+"""
 
 from __future__ import annotations
 
@@ -7,27 +11,28 @@ from pyspark.sql import functions as F
 
 STATE_DIGITS = 2
 MUNICIPALITY_DIGITS = 3
+KEY_DIGITS = STATE_DIGITS + MUNICIPALITY_DIGITS
 
 
-def code_number(code: Column | str) -> Column:
-    """A state or municipality code as a number. Text that is not one counts as a missing code."""
-    return (F.col(code) if isinstance(code, str) else code).try_cast("int")
+def _number(code: str) -> Column:
+    return F.col(code).try_cast("int")
 
 
-def _padded(code: Column | str, digits: int) -> Column:
-    return F.lpad(code_number(code).cast("string"), digits, "0")
+def is_located(state: str = "cve_ent", code: str = "cve_mun") -> Column:
+    """Whether both codes are given, as numbers or as text, and fit their digits of the key."""
+    state_fits = _number(state).between(0, 10**STATE_DIGITS - 1)
+    return state_fits & _number(code).between(0, 10**MUNICIPALITY_DIGITS - 1)
 
 
-def municipality_key(state: Column | str = "cve_ent", code: Column | str = "cve_mun") -> Column:
-    """The five-character key: (2, 4) gives `02004`. Null if either code is."""
-    return F.concat(_padded(state, STATE_DIGITS), _padded(code, MUNICIPALITY_DIGITS))
+def municipality_number(state: str = "cve_ent", code: str = "cve_mun") -> Column:
+    """The key as a number: (2, 4) gives 2004. Null unless the ping `is_located`."""
+    number = _number(state) * 10**MUNICIPALITY_DIGITS + _number(code)
+    return F.when(is_located(state, code), number)
 
 
-def municipality_key_unpadded(
-    state: Column | str = "cve_ent", code: Column | str = "cve_mun"
-) -> Column:
-    """The key of older matrix files, whose state is not padded: (2, 4) gives `2004`."""
-    return unpadded_key(municipality_key(state, code))
+def padded_key(number: Column) -> Column:
+    """The five-character key of a municipality given as a number."""
+    return F.lpad(number.cast("string"), KEY_DIGITS, "0")
 
 
 def unpadded_key(key: Column | str) -> Column:
@@ -35,14 +40,19 @@ def unpadded_key(key: Column | str) -> Column:
     return F.regexp_replace(key, "^0", "")
 
 
-def padded_key(key: Column | str) -> Column:
-    """The five-character form of a municipality key given as a number or without its padding."""
-    return _padded(key, STATE_DIGITS + MUNICIPALITY_DIGITS)
+def municipality_key(state: str = "cve_ent", code: str = "cve_mun") -> Column:
+    """The five-character key: (2, 4) gives `02004`. Null if either code is."""
+    return padded_key(municipality_number(state, code))
+
+
+def municipality_key_unpadded(state: str = "cve_ent", code: str = "cve_mun") -> Column:
+    """The key of older matrix files, whose state is not padded: (2, 4) gives `2004`."""
+    return unpadded_key(municipality_key(state, code))
 
 
 def municipality_of(zone: Column | str) -> Column:
     """The municipality key that a census zone's key starts with."""
-    return F.substring(zone, 1, STATE_DIGITS + MUNICIPALITY_DIGITS)
+    return F.substring(zone, 1, KEY_DIGITS)
 
 
 def state_of(zone: Column | str) -> Column:

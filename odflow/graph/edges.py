@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import math
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
@@ -17,16 +16,13 @@ def largest_graph(edges: DataFrame, keys: Sequence[str]) -> int:
     return edges.groupBy(*keys).count().agg(F.max("count")).first()[0] or 0
 
 
-def blocks_needed(edges: DataFrame, keys: Sequence[str], block_edges: int) -> int:
-    return max(1, math.ceil(largest_graph(edges, keys) / block_edges))
-
-
 def nodes_of(edges: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
     """Each `node` at either end of an edge, once per `keys`."""
     return edges.select(*keys, F.explode(F.array("source", "target")).alias("node")).distinct()
 
 
 def reversed_edges(edges: DataFrame) -> DataFrame:
+    """Every edge pointing the other way."""
     return edges.withColumns({"source": F.col("target"), "target": F.col("source")})
 
 

@@ -1,8 +1,9 @@
 """How far something could spread in a day along moves taken in time order.
 
-Each day's moves are dealt into blocks of bounded size, and a task follows the chains that stay
-within its block. Chains across blocks are then found by joining the zones reached to the moves
-that leave them, until no arrival gets any earlier.
+A move that arrives later than its target is known to be reachable cannot be on an earliest chain.
+Joins extend the known arrivals by one move at a time and discard such moves, which on a busy day
+is nearly all of them. Once no day has more than a block of moves left, one pass in time order per
+day finishes the chains, however long they are.
 """
 
 from __future__ import annotations
@@ -11,13 +12,12 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from odflow.graph.edges import BLOCK_EDGES, blocks_needed
+from odflow.graph.edges import BLOCK_EDGES, largest_graph
 from odflow.graph.kernels import earliest_arrivals
-from odflow.graph.propagation import settle
-from odflow.workspace import checkpoint
+from odflow.operators.skew import broadcast_if_small, spread
+from odflow.workspace import checkpoint, step_tables
 
 _MOVE = ["source", "target", "utc_timestamp", "target_time"]
-_ARRIVALS = "date date, cvegeo string, origin string, arrival_time bigint"
 
 
 def temporal_reach(moves: DataFrame, block_edges: int = BLOCK_EDGES) -> DataFrame:
@@ -28,23 +28,40 @@ def temporal_reach(moves: DataFrame, block_edges: int = BLOCK_EDGES) -> DataFram
     moves = checkpoint(moves.select("date", *_MOVE))
     busiest = F.min(F.struct(-F.col("count"), "source"))["source"]
     origins = moves.groupBy("date", "source").count().groupBy("date").agg(busiest.alias("origin"))
-    n_blocks = blocks_needed(moves, ["date"], block_edges)
+    size = largest_graph(moves, ["date"])
     # There is one origin per day.
-    moves = moves.join(F.broadcast(checkpoint(origins)), "date")
+    moves = moves.join(F.broadcast(origins), "date").where("target != origin")
+    if size <= block_edges:
+        return _scan_days(moves)
 
-    def scan(key: tuple, block: pd.DataFrame) -> pd.DataFrame:
-        date, origin, _ = key
-        in_order = block.sort_values("utc_timestamp")[_MOVE].itertuples(index=False)
+    with step_tables(moves.sparkSession) as store:
+        reached = store(_arrivals(moves.where("source = origin")))
+        while size > block_edges:
+            known = broadcast_if_small(reached.drop("origin"))
+            moves = store(
+                moves.join(known.toDF("date", "target", "reached"), ["date", "target"], "left")
+                .where("reached is null or target_time <= reached")
+                .drop("reached")
+            )
+            leaving = moves.join(known.toDF("date", "source", "ready"), ["date", "source"], "left")
+            further = store(_arrivals(leaving.where("source = origin or utc_timestamp >= ready")))
+            if further.subtract(reached).isEmpty():
+                return checkpoint(reached)
+            reached, size = further, largest_graph(moves, ["date"])
+        return checkpoint(_scan_days(moves))
+
+
+def _arrivals(taken: DataFrame) -> DataFrame:
+    zones = taken.groupBy("date", F.col("target").alias("cvegeo"), "origin")
+    return zones.agg(F.min("target_time").alias("arrival_time"))
+
+
+def _scan_days(moves: DataFrame) -> DataFrame:
+    def scan(key: tuple, day: pd.DataFrame) -> pd.DataFrame:
+        date, origin = key
+        in_order = day.sort_values("utc_timestamp")[_MOVE].itertuples(index=False)
         reached = earliest_arrivals(origin, in_order)
         return pd.DataFrame([(date, zone, origin, time) for zone, time in reached.items()])
 
-    def travel_on(reached: DataFrame) -> DataFrame:
-        leaving = moves.join(reached.drop("origin").toDF("date", "source", "ready"), ["date", "source"])
-        taken = leaving.where("utc_timestamp >= ready and target != origin")
-        return taken.withColumnsRenamed({"target": "cvegeo", "target_time": "arrival_time"})
-
-    blocks = moves.withColumn("block", F.pmod(F.xxhash64(*_MOVE), F.lit(n_blocks)))
-    reached = blocks.groupBy("date", "origin", "block").applyInPandas(scan, _ARRIVALS)
-    if n_blocks == 1:
-        return reached
-    return settle(reached, ["date", "cvegeo", "origin"], "arrival_time", travel_on)
+    schema = "date date, cvegeo string, origin string, arrival_time bigint"
+    return spread(moves, "date").groupBy("date", "origin").applyInPandas(scan, schema)

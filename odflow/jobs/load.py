@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from odflow.functions.clock import DAY, UTC, calendar_date, second_of_day
+from odflow.functions.fingerprints import row_fingerprint
 from odflow.functions.keys import municipality_key
 from odflow.functions.naming import FileKind
 from odflow.operators.pings import date_spine
@@ -15,7 +16,7 @@ from odflow.sinks.archive import replace_days
 from odflow.sources.archive import days_of, scan_days, stored_days
 from odflow.sources.published import read_published
 from odflow.sources.tables import DAY_COLUMNS, table_path, with_date
-from odflow.workspace import scratch_folder
+from odflow.workspace import checkpoint, scratch_folder
 
 REQUIRED_COLUMNS = ("caid", "utc_timestamp", "cve_ent", "cve_mun", "cvegeo")
 
@@ -49,18 +50,19 @@ def daily_defects(pings: DataFrame) -> DataFrame:
         "n_other_day": ~second.between(0, DAY - 1),
         "n_midnight": second == 0,
     }
-    copies = F.col("_copies")
-    days = (
-        pings.groupBy(*(f"`{name}`" for name in pings.columns))
-        .agg(F.count("*").alias("_copies"))
+    flags = (found.alias(name) for name, found in defects.items())
+    copies = F.col("count")
+    days = checkpoint(
+        pings.groupBy(*row_fingerprint(pings.schema), "date", *flags)
+        .count()
         .groupBy("date")
         .agg(
             F.sum(copies).alias("n_rows"),
             F.sum(copies - 1).alias("n_repeats"),
-            *(F.sum(F.when(found, copies)).alias(name) for name, found in defects.items()),
+            *(F.sum(F.when(F.col(name), copies)).alias(name) for name in defects),
         )
     )
-    return date_spine(pings).select("date").join(days, "date", "left").fillna(0)
+    return date_spine(days).select("date").join(days, "date", "left").fillna(0)
 
 
 def copy_to_archive(spark: SparkSession, tables: str) -> str:

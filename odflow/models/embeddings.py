@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from odflow.functions.arrays import array_sum
+from odflow.functions.fingerprints import DEVICE
 from odflow.graph.edges import both_ways
 from odflow.operators.pings import drop_anonymous, zone_tracks
 from odflow.operators.skew import DeviceLoad, measure_load
@@ -35,10 +36,10 @@ def zone_contexts(pings: DataFrame) -> DataFrame:
     following = {"utc_timestamp": "next_time", "source": "via", "target": "beyond"}
     nearby = (
         with_next(legs, ["date"], following, DeviceLoad(load.heavy))
-        .select("caid", "source", F.explode(F.array("target", "beyond")).alias("target"))
+        .select(*DEVICE, "source", F.explode(F.array("target", "beyond")).alias("target"))
         .where(changes_zone())
     )
-    return both_ways(nearby).groupBy("source", "target").agg(F.count_distinct("caid").alias("n"))
+    return both_ways(nearby).groupBy("source", "target").agg(F.count_distinct(*DEVICE).alias("n"))
 
 
 def _dot(a: Column | str, b: Column | str) -> Column:

@@ -8,12 +8,12 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from odflow.functions.clock import every_band, is_weekend
-from odflow.operators.pings import SLICE, drop_anonymous
-from odflow.operators.skew import join_by_device, measure_load
+from odflow.operators.pings import SLICE, drop_anonymous, municipal_tracks
 from odflow.operators.tally import Tally
-from odflow.operators.transitions import DWELL_SECONDS, municipal_moves
+from odflow.operators.transitions import DWELL_SECONDS, is_move, next_ping
 from odflow.workspace import checkpoint
 
+MOVE = ("date", "caid", "utc_timestamp", "source", "target")
 HELD_OUT_DAYS = 7
 # A move from A to B counts this much as evidence that the device also goes from B to A.
 RETURN_WEIGHT = 0.5
@@ -36,10 +36,9 @@ def predict_next_municipality(
     repeat and reverse their own trips. A device that is new to the source gets the crowd's choice
     there, and an unknown source the commonest target overall.
     """
-    load = measure_load(pings)
     held_out = F.datediff(pings.agg(F.max("date")).scalar(), "date") < held_out_days
-    moves = municipal_moves(drop_anonymous(pings), dwell, load).drop("target_time")
-    moves = checkpoint(moves.withColumn("held_out", held_out))
+    moves = next_ping(municipal_tracks(drop_anonymous(pings)), keep=is_move(dwell))
+    moves = checkpoint(moves.select(*MOVE, held_out.alias("held_out")))
 
     onward = F.struct("source", "target", F.lit(1.0).alias("weight"))
     back = F.struct(
@@ -61,9 +60,10 @@ def predict_next_municipality(
     overall = _likeliest(crowd.groupBy("target").agg(weight), [], F.col("weight"), "overall")
     predicted = F.coalesce("by_device", "by_source", overall.scalar(), "source")
     return (
-        join_by_device(moves.where("held_out"), by_device, load, ["caid", "source"], "left")
+        moves.where("held_out")
+        .join(by_device, ["caid", "source"], "left")
         .join(by_source, "source", "left")
-        .select("date", "caid", "utc_timestamp", "source", "target", predicted.alias("predicted"))
+        .select(*MOVE, predicted.alias("predicted"))
     )
 
 

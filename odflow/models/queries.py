@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from odflow.models import embeddings, forecasts, gravity, zones
 from odflow.models.balancing import balance_matrices
 from odflow.models.decomposition import decompose_matrices
-from odflow.operators.endpoints import count_endpoint_flows, municipal_endpoints
+from odflow.operators.endpoints import endpoint_flows
 from odflow.operators.transitions import municipal_moves
 from odflow.plans.networks import municipal_tally
 from odflow.sources.tables import read_pings, read_table
@@ -16,14 +16,13 @@ from odflow.workspace import scratch_folder
 
 def od_matrix_balancing(spark: SparkSession, tables: str) -> DataFrame:
     """Each band's endpoint matrix, scaled towards the census populations."""
-    flows = count_endpoint_flows(municipal_endpoints(read_pings(spark, tables)), ["band_no"])
+    flows = endpoint_flows(read_pings(spark, tables), ["band_no"])
     return balance_matrices(flows, read_table(spark, tables, "municipalities"))
 
 
 def od_matrix_decomposition(spark: SparkSession, tables: str) -> DataFrame:
     """Write the three main flow patterns to the workspace, and show when each is active."""
-    flows = count_endpoint_flows(municipal_endpoints(read_pings(spark, tables)))
-    decomposition = decompose_matrices(flows)
+    decomposition = decompose_matrices(endpoint_flows(read_pings(spark, tables)))
     decomposition.patterns.write.parquet(scratch_folder(spark, "flow-patterns"))
     return decomposition.loadings
 

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from odflow.functions.arrays import array_sum
 from odflow.functions.clock import BANDS, is_weekend
+from odflow.functions.fingerprints import DEVICE, with_device
 from odflow.operators.pings import SLICE, assign_band, drop_anonymous, with_band, zone_tracks
 from odflow.workspace import checkpoint
 
@@ -18,10 +19,11 @@ N_PERIODS = 2 * (len(BANDS) + 1)
 
 def zone_rhythms(pings: DataFrame) -> DataFrame:
     """Each zone's `n_visits` (distinct devices per date and band) and their `profile` by band."""
-    visits = assign_band(zone_tracks(drop_anonymous(pings))).select("caid", "zone", *SLICE)
+    tracks = with_device(assign_band(zone_tracks(drop_anonymous(pings))))
     shares = (F.count_if(F.col("band_no") == i + 1) / F.count("*") for i in range(len(BANDS)))
     return (
-        visits.distinct()
+        tracks.select(*DEVICE, "zone", *SLICE)
+        .distinct()
         .groupBy(F.col("zone").alias("cvegeo"))
         .agg(F.count("*").alias("n_visits"), F.array(*shares).alias("profile"))
     )
@@ -46,8 +48,8 @@ def classify_land_use(pings: DataFrame, census_zones: DataFrame) -> DataFrame:
     period = F.coalesce("band_no", F.lit(0)) * 2 + is_weekend().cast("int")
     visits = F.array(*(F.count_if(F.col("period") == p) for p in range(N_PERIODS)))
     zones = checkpoint(
-        with_band(zone_tracks(pings))
-        .groupBy("caid", "zone", "date", period.alias("period"))
+        with_device(with_band(zone_tracks(pings)))
+        .groupBy(*DEVICE, "zone", "date", period.alias("period"))
         .count()
         .groupBy(F.col("zone").alias("cvegeo"))
         .agg(F.sum("count").alias("n_pings"), visits.alias("visits"))

@@ -1,7 +1,7 @@
-"""The municipality in which each device was first and last seen in a slice.
+"""Where and when each device was first and last seen in some period.
 
-Pings are ordered by time, then municipality. The ends are found by aggregation instead of ranking,
-so a busy device is reduced to one row per input task before anything is shuffled.
+Pings are ordered by time, then zone. The ends are found by aggregation instead of ranking, so a
+busy device is reduced to one row per period and input task before anything is shuffled.
 """
 
 from __future__ import annotations
@@ -11,35 +11,65 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from odflow.functions.keys import padded_key
-from odflow.operators.pings import SLICE, assign_band, drop_anonymous, located_device_tracks
-
-# A sighting has 17 bits for the five-digit key and 45, a million years either way, for the time.
-_KEY_RANGE = 2**17
+from odflow.functions.fingerprints import DEVICE, with_device
+from odflow.operators.pings import (
+    SLICE,
+    assign_band,
+    drop_anonymous,
+    is_integral,
+    located_device_tracks,
+    spell_zones,
+)
+
+# A sighting has 17 bits for the municipality and 45, a million years either way, for the time.
+_NUMBER_RANGE = 2**17
 _TIME_RANGE = 2**45
-_UNLOCATED = _KEY_RANGE - 1
+_UNLOCATED = _NUMBER_RANGE - 1
+
+Pick = Callable[[Column | str], Column]
 
 
 def sighting(time: str = "utc_timestamp", zone: str = "zone") -> Column:
-    """A time and a municipality as one number that sorts in trajectory order, unlocated last.
+    """A time and a municipality number as one number that sorts like the pings, unlocated last.
 
     Spark finds the least number of a group in a hash table, but sorts all rows to find the least
-    struct, which takes twice as long.
+    struct.
     """
-    key = F.coalesce(F.col(zone).cast("int"), F.lit(_UNLOCATED))
-    return F.col(time).cast("long") % _TIME_RANGE * _KEY_RANGE + key
+    number = F.coalesce(zone, F.lit(_UNLOCATED))
+    return F.col(time).cast("long") % _TIME_RANGE * _NUMBER_RANGE + number
 
 
 def sighted_in(chosen: Column) -> Column:
-    """The municipality of a `sighting`."""
-    key = F.pmod(chosen, F.lit(_KEY_RANGE))
-    return F.when(key != _UNLOCATED, padded_key(key))
+    """The municipality number of a `sighting`."""
+    return F.nullif(F.pmod(chosen, F.lit(_NUMBER_RANGE)).cast("int"), F.lit(_UNLOCATED))
+
+
+def _end(pick: Pick, rows: DataFrame, time: str, zone: str) -> tuple[Column, Column]:
+    """Aggregates: the `time` and `zone` of the first (`F.min`) or last (`F.max`) of `rows`."""
+    if is_integral(rows, time) and is_integral(rows, zone):
+        return pick(time).alias(time), sighted_in(pick(sighting(time, zone))).alias(zone)
+    ping = pick(F.struct(time, F.col(zone).isNull(), zone))
+    return ping[time].alias(time), ping[zone].alias(zone)
+
+
+def trajectory_ends(tracks: DataFrame, groups: Sequence[Column | str]) -> DataFrame:
+    """Per `groups`: the first and last zone (source, target), first_time, last_time and n_pings."""
+    zone, time = F.col("zone"), F.col("utc_timestamp")
+    alone = {"source": zone, "target": zone, "first_time": time, "last_time": time}
+    return merge_ends(tracks.withColumns({**alone, "n_pings": F.lit(1)}), groups)
+
 
+def merge_ends(ends: DataFrame, groups: Sequence[Column | str]) -> DataFrame:
+    """Combine the `trajectory_ends` of parts of a trajectory into those of the whole."""
+    first_time, source = _end(F.min, ends, "first_time", "source")
+    last_time, target = _end(F.max, ends, "last_time", "target")
+    n_pings = F.sum("n_pings").alias("n_pings")
+    return ends.groupBy(*groups).agg(source, target, first_time, last_time, n_pings)
 
-def _one_ping(banded: DataFrame, pick: Callable[..., Column]) -> DataFrame:
-    return banded.groupBy(*SLICE, "caid").agg(
-        pick("utc_timestamp").alias("utc_timestamp"), sighted_in(pick(sighting())).alias("zone")
-    )
+
+def _one_ping(banded: DataFrame, pick: Pick) -> DataFrame:
+    pings = banded.groupBy(*SLICE, "caid").agg(*_end(pick, banded, "utc_timestamp", "zone"))
+    return spell_zones(pings, ["zone"])
 
 
 def first_ping(banded: DataFrame) -> DataFrame:
@@ -53,28 +83,20 @@ def last_ping(banded: DataFrame) -> DataFrame:
 
 
 def device_endpoints(tracks: DataFrame, keys: Sequence[str] = SLICE) -> DataFrame:
-    """Per `keys` and identified device: source, target, first_time, last_time and n_pings."""
-    zone, time = F.col("zone"), F.col("utc_timestamp")
-    alone = {"source": zone, "target": zone, "first_time": time, "last_time": time}
-    return merge_endpoints(drop_anonymous(tracks).withColumns({**alone, "n_pings": F.lit(1)}), keys)
+    """The `trajectory_ends` of each identified device, by its `caid`, per `keys`."""
+    return spell_zones(trajectory_ends(drop_anonymous(tracks), [*keys, "caid"]))
 
 
-def merge_endpoints(endpoints: DataFrame, keys: Sequence[str] = SLICE) -> DataFrame:
-    """Combine endpoints taken from parts of a trajectory into those of the whole."""
-    return endpoints.groupBy(*keys, "caid").agg(
-        sighted_in(F.min(sighting("first_time", "source"))).alias("source"),
-        sighted_in(F.max(sighting("last_time", "target"))).alias("target"),
-        F.min("first_time").alias("first_time"),
-        F.max("last_time").alias("last_time"),
-        F.sum("n_pings").alias("n_pings"),
-    )
+def fingerprinted_ends(tracks: DataFrame, keys: Sequence[str] = SLICE) -> DataFrame:
+    """A cheaper `device_endpoints` for results that name no device; zones stay as in `tracks`."""
+    return trajectory_ends(with_device(drop_anonymous(tracks)), [*DEVICE, *keys])
 
 
-def count_endpoint_flows(endpoints: DataFrame, keys: Sequence[str] = SLICE) -> DataFrame:
+def count_endpoint_flows(ends: DataFrame, keys: Sequence[str] = SLICE) -> DataFrame:
     """`peso`, the number of devices, per `keys`, source and target."""
-    return endpoints.groupBy(*keys, "source", "target").agg(F.count("*").alias("peso"))
+    return spell_zones(ends.groupBy(*keys, "source", "target").agg(F.count("*").alias("peso")))
 
 
-def municipal_endpoints(pings: DataFrame) -> DataFrame:
-    """Each device's first and last municipality per date and standard band."""
-    return device_endpoints(assign_band(located_device_tracks(pings)))
+def endpoint_flows(pings: DataFrame, keys: Sequence[str] = SLICE) -> DataFrame:
+    """Devices by first and last municipality in each date and standard band, summed per `keys`."""
+    return count_endpoint_flows(fingerprinted_ends(assign_band(located_device_tracks(pings))), keys)

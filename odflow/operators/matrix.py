@@ -13,13 +13,13 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from odflow.functions.arrays import zero_filled
-from odflow.operators.pings import SLICE
+from odflow.operators.pings import SLICE, spell_zones
 from odflow.operators.skew import spread
 
 
 def observed_zones(banded: DataFrame) -> DataFrame:
     """The zones of any ping in each slice, including those only passed through."""
-    return banded.select(*SLICE, "zone").distinct()
+    return spell_zones(banded.select(*SLICE, "zone").distinct(), ["zone"])
 
 
 def sparse_rows(zones: DataFrame, flows: DataFrame, keys: Sequence[str] = SLICE) -> DataFrame:

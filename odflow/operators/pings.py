@@ -1,7 +1,7 @@
 """Projections and filters of pings.
 
 Most operators work on *tracks*: pings narrowed to date, caid, utc_timestamp and `zone`, where the
-zone is either a census zone or a municipality.
+zone is either the key of a census zone or the number of a municipality.
 """
 
 from __future__ import annotations
@@ -23,7 +23,7 @@ from odflow.functions.clock import (
     second_of_day,
     time_zone,
 )
-from odflow.functions.keys import code_number, municipality_key
+from odflow.functions.keys import is_located, municipality_number, padded_key
 from odflow.operators.skew import broadcast_if_small
 from odflow.sources.zone_list import area_zones, filled_entries
 
@@ -37,7 +37,7 @@ def project_pings(pings: DataFrame, zone: Column, keys: Sequence[str] = ("date",
 
 def drop_unlocated(pings: DataFrame) -> DataFrame:
     """Drop the pings that lack a state or a municipality code."""
-    return pings.where(code_number("cve_ent").isNotNull() & code_number("cve_mun").isNotNull())
+    return pings.where(is_located())
 
 
 def drop_anonymous(rows: DataFrame) -> DataFrame:
@@ -47,7 +47,7 @@ def drop_anonymous(rows: DataFrame) -> DataFrame:
 
 def municipal_tracks(pings: DataFrame) -> DataFrame:
     """Tracks by municipality. An unlocated ping stays, with a null zone that breaks the chain."""
-    return project_pings(pings, municipality_key())
+    return project_pings(pings, municipality_number())
 
 
 def located_device_tracks(pings: DataFrame) -> DataFrame:
@@ -60,6 +60,17 @@ def zone_tracks(pings: DataFrame, keys: Sequence[str] = ("date",)) -> DataFrame:
     return project_pings(pings.where(F.col("cvegeo").isNotNull()), F.col("cvegeo"), keys)
 
 
+def is_integral(rows: DataFrame, column: str) -> bool:
+    """Whether `column` holds whole numbers."""
+    return isinstance(rows.schema[column].dataType, IntegralType)
+
+
+def spell_zones(rows: DataFrame, columns: Sequence[str] = ("source", "target")) -> DataFrame:
+    """Turn the municipality numbers in `columns` into keys. Keys are left as they are."""
+    numbers = [name for name in columns if is_integral(rows, name)]
+    return rows.withColumns({name: padded_key(F.col(name)) for name in numbers})
+
+
 def filter_zones(pings: DataFrame, zone_list: DataFrame) -> DataFrame:
     """Keep the pings whose `cvegeo` is in the list."""
     zones = filled_entries(zone_list).select("cvegeo")
@@ -101,7 +112,7 @@ def assign_band(rows: DataFrame, bands: Bands = BANDS, tz: str = UTC) -> DataFra
     """Add `band_no` and keep the rows that have one."""
     first, last = min(b.first_second for b in bands), max(b.last_second for b in bands)
     gapless = sum(b.last_second - b.first_second + 1 for b in bands) == last - first + 1
-    if gapless and isinstance(rows.schema["utc_timestamp"].dataType, IntegralType):
+    if gapless and is_integral(rows, "utc_timestamp"):
         # One range test at the scan, instead of working out every row's band twice.
         return with_band(rows.where(second_of_day(tz).between(first, last)), bands, tz)
     return with_band(rows, bands, tz).where(F.col("band_no").isNotNull())

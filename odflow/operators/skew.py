@@ -11,6 +11,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from odflow.functions.fingerprints import DEVICE, device_number, has_device
+
 # Session settings, and their defaults.
 BROADCAST_ROWS = ("spark.odflow.broadcastRows", "500000")
 HEAVY_DEVICE_ROWS = ("spark.odflow.heavyDeviceRows", "50000")
@@ -30,9 +32,9 @@ class DeviceLoad:
     has_bursts: bool = False
 
     def is_heavy(self) -> Column:
-        caid = F.col("caid")
-        named = [device for device in self.heavy if device is not None]
-        return F.when(caid.isNull(), None in self.heavy).otherwise(caid.isin(named))
+        """Whether a row that went through `with_device` belongs to a heavy device."""
+        named = [device_number(F.lit(caid)) for caid in self.heavy if caid is not None]
+        return F.when(has_device(), F.col("device").isin(named)).otherwise(None in self.heavy)
 
 
 def measure_load(pings: DataFrame) -> DeviceLoad:
@@ -60,19 +62,15 @@ def measure_load(pings: DataFrame) -> DeviceLoad:
 
 
 def join_by_device(
-    rows: DataFrame,
-    per_device: DataFrame,
-    load: DeviceLoad,
-    on: Sequence[str] = ("caid",),
-    how: str = "inner",
+    rows: DataFrame, per_device: DataFrame, load: DeviceLoad, how: str = "inner"
 ) -> DataFrame:
-    """Join `rows` to a table that is unique on `on`, salting only the heavy devices."""
+    """Join `rows` to a table with one row per device fingerprint, salting only heavy devices."""
     if not load.heavy:
-        return rows.join(per_device, list(on), how)
+        return rows.join(per_device, list(DEVICE), how)
     salts = F.when(load.is_heavy(), JOIN_SALTS).otherwise(1)
     salted = rows.withColumn("_salt", F.pmod(F.hash(*rows.columns), salts))
     repeated = per_device.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
-    return salted.join(repeated, [*on, "_salt"], how).drop("_salt")
+    return salted.join(repeated, [*DEVICE, "_salt"], how).drop("_salt")
 
 
 def broadcast_if_small(rows: DataFrame, count: int | None = None) -> DataFrame:

@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from odflow.functions.clock import BANDS, Bands, every_band
+from odflow.functions.fingerprints import has_device
 from odflow.functions.weights import per_million_weight
 from odflow.workspace import checkpoint
 
@@ -77,7 +78,7 @@ def tally(
     is_edge = ~last_in_scope
     edge = [F.when(is_edge, F.col(name)).alias(name) for name in (*cuts, "source", "target")]
     rows = (
-        transitions.where(F.when(last_in_scope, F.col("caid").isNotNull()).otherwise(counted))
+        transitions.where(F.when(last_in_scope, has_device()).otherwise(counted))
         .select(*scope, *edge, is_edge.alias("is_edge"))
         .groupBy(*scope, *cuts, "source", "target")
         .agg(
@@ -85,6 +86,9 @@ def tally(
             F.count_if(~F.col("is_edge")).alias("total_caid"),
         )
     )
+    # A join on the scope would add these filters to one user of the tally but not to another.
+    for name in scope:
+        rows = rows.where(F.col(name).isNotNull())
     return Tally(rows, tuple(scope), tuple(cuts))
 
 

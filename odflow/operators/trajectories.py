@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from odflow.functions.clock import MINUTE, floor_time
+from odflow.functions.fingerprints import DEVICE, with_device
 from odflow.operators.skew import DeviceLoad, spread
 
 SEGMENT_SECONDS = MINUTE
@@ -42,14 +43,16 @@ def with_next(
 
     `following` maps the columns that order a trajectory, time first and nulls last, to the names
     under which the next row's values appear; on a last row those are null. `keep` filters the
-    result, early enough that discarded rows are not shuffled a second time.
+    result, early enough that discarded rows are not shuffled a second time. Devices are told apart
+    by their fingerprint, so `caid` is only shuffled if something downstream reads it.
     """
-    device = ["caid", *keys]
+    device = [*DEVICE, *keys]
     time, next_time = next(iter(following.items()))
     order = [F.asc_nulls_last(column) for column in following]
-    columns = [*keys, "caid", *following, *following.values()]
+    given = [*keys, "caid", *DEVICE, *following]
+    columns = [*given, *following.values()]
     keep = F.lit(True) if keep is None else keep
-    rows = rows.select(*keys, "caid", *following)
+    rows = with_device(rows).select(given)
 
     if load.has_bursts:
         folded = rows.groupBy(*rows.columns).agg(F.count("*").alias("_copies"))
@@ -92,11 +95,13 @@ def zone_runs(tracks: DataFrame, max_gap: int, longer_than: int, load: DeviceLoa
     """Each device's unbroken runs of pings in one zone that last over `longer_than` seconds.
 
     A run ends where the zone changes or the gap exceeds `max_gap`. `tracks` has no null zones.
-    Columns: caid, zone, start_time, end_time and n_times, the run's distinct seconds.
+    Columns: the device's fingerprint and its caid if `tracks` has one, zone, start_time, end_time
+    and n_times, the run's distinct seconds.
     """
     time = F.col("utc_timestamp")
-    pings = tracks.select(
-        "caid",
+    device = [*DEVICE, "caid"] if "caid" in tracks.columns else DEVICE
+    pings = with_device(tracks).select(
+        *device,
         "zone",
         time.alias("start_time"),
         time.alias("end_time"),
@@ -106,17 +111,19 @@ def zone_runs(tracks: DataFrame, max_gap: int, longer_than: int, load: DeviceLoa
     if load.has_bursts:
         pings = pings.distinct()
     long_enough = F.col("end_time") - F.col("start_time") > longer_than
-    runs = _join_pieces(pings, F.col("_segment"), max_gap, across_seams=False)
+    runs = _join_pieces(pings, device, F.col("_segment"), max_gap, across_seams=False)
     if load.heavy:
         on_seam = F.col("_segment").isNotNull() & F.col("_outermost")
-        part = F.when(~on_seam, F.col("_segment"))
-        runs = _join_pieces(runs.where(on_seam | long_enough), part, max_gap, across_seams=True)
-    return runs.where(long_enough).select("caid", "zone", "start_time", "end_time", "n_times")
+        pieces, part = runs.where(on_seam | long_enough), F.when(~on_seam, F.col("_segment"))
+        runs = _join_pieces(pieces, device, part, max_gap, across_seams=True)
+    return runs.where(long_enough).select(*device, "zone", "start_time", "end_time", "n_times")
 
 
-def _join_pieces(pieces: DataFrame, part: Column, max_gap: int, across_seams: bool) -> DataFrame:
+def _join_pieces(
+    pieces: DataFrame, device: Sequence[str], part: Column, max_gap: int, across_seams: bool
+) -> DataFrame:
     """Merge the neighbouring pieces of a run within each `part` of a trajectory."""
-    pieces, group = _grouped(pieces, ["caid"], part)
+    pieces, group = _grouped(pieces, DEVICE, part)
     order = Window.partitionBy(*group).orderBy("start_time", "zone")
     gap = F.col("start_time") - F.lag("end_time").over(order)
     continues = (F.lag("zone").over(order) == F.col("zone")) & (gap <= max_gap)
@@ -132,7 +139,7 @@ def _join_pieces(pieces: DataFrame, part: Column, max_gap: int, across_seams: bo
     return (
         pieces.withColumns(marks)
         .withColumn("_run", F.sum("_starts_run").over(so_far))
-        .groupBy(*group, "_run", "zone")
+        .groupBy("_hash", "_part", *device, "_run", "zone")
         .agg(
             F.min("start_time").alias("start_time"),
             F.max("end_time").alias("end_time"),

@@ -10,11 +10,19 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from odflow.functions.clock import BANDS, UTC, Bands
-from odflow.operators.pings import assign_band, municipal_tracks, zone_tracks
+from odflow.functions.clock import BANDS, UTC, Bands, ceil_time
+from odflow.functions.fingerprints import DEVICE, with_device
+from odflow.operators.endpoints import trajectory_ends
+from odflow.operators.pings import (
+    assign_band,
+    is_integral,
+    municipal_tracks,
+    spell_zones,
+    zone_tracks,
+)
 from odflow.operators.skew import DeviceLoad, measure_load
 from odflow.operators.trajectories import with_next
 
@@ -32,13 +40,20 @@ def changes_zone() -> Column:
 
 
 def is_move(dwell: int | Column = DWELL_SECONDS) -> Column:
+    """Whether a transition changes zone and takes strictly longer than `dwell` seconds."""
     return changes_zone() & (gap() > dwell)
 
 
 def is_last_ping() -> Column:
+    """Whether a transition stands for the ping that ends its trajectory."""
     return F.col("target_time").isNull()
 
 
+def is_last_before(step: int) -> Column:
+    """Whether a ping is its trajectory's last up to some multiple of `step` seconds."""
+    return is_last_ping() | (ceil_time(F.col("utc_timestamp"), step) < F.col("target_time"))
+
+
 def next_ping(
     tracks: DataFrame,
     keys: Sequence[str] = ("date",),
@@ -49,13 +64,51 @@ def next_ping(
 
     Pass a filter as `keep` rather than applying it afterwards: heavy devices then cost less.
     """
-    return with_next(
-        tracks.withColumnRenamed("zone", "source"),
-        keys,
-        {"utc_timestamp": "target_time", "source": "target"},
-        load or measure_load(tracks),
-        keep,
+    following = {"utc_timestamp": "target_time", "source": "target"}
+    pings = tracks.withColumnRenamed("zone", "source")
+    return spell_zones(with_next(pings, keys, following, load or measure_load(tracks), keep))
+
+
+def stretch_ends(tracks: DataFrame, keys: Sequence[str], dwell: int) -> DataFrame:
+    """Each device's first and last ping per `stretch` of time too short to hold a move.
+
+    Pings within one stretch are at most `dwell` seconds apart, so only its two ends can take part
+    in a move. At the standard threshold that leaves any device 288 rows a day, even an id shared
+    by a third of all pings, and the tasks that read the pings do most of the reducing.
+    """
+    if dwell < 0:
+        raise ValueError("pings can only be reduced to stretches for a dwell of 0 or more")
+    time = F.col("utc_timestamp")
+    stretch = ceil_time(time, dwell) if dwell else time
+    stretches = with_device(tracks).withColumn("stretch", stretch)
+    return trajectory_ends(stretches, [*DEVICE, *keys, "stretch"])
+
+
+def link_stretches(ends: DataFrame, keys: Sequence[str], dwell: int) -> DataFrame:
+    """The moves from one of the `stretch_ends` to the next, and each trajectory's last ping."""
+    trajectory = Window.partitionBy(*DEVICE, *keys).orderBy("first_time")
+    arrival = [F.lead(name).over(trajectory) for name in ("first_time", "source")]
+    transitions = ends.select(*keys, *DEVICE, "last_time", "target", *arrival).toDF(
+        *keys, *DEVICE, "utc_timestamp", "source", "target_time", "target"
     )
+    return spell_zones(transitions.where(is_move(dwell) | is_last_ping()))
+
+
+def moves_and_last_pings(
+    tracks: DataFrame,
+    keys: Sequence[str] = ("date",),
+    dwell: int = DWELL_SECONDS,
+    load: DeviceLoad | None = None,
+) -> DataFrame:
+    """The transitions that networks count: the moves, and the last ping of each trajectory.
+
+    Municipal tracks are reduced to `stretch_ends` in hash tables, which takes a single scan and
+    needs no `load`. Spark could only do that to census zones by sorting, so for those it is cheaper
+    to walk every ping. Devices are known by their fingerprint only.
+    """
+    if is_integral(tracks, "zone") and dwell >= 0:
+        return link_stretches(stretch_ends(tracks, keys, dwell), keys, dwell)
+    return next_ping(tracks, keys, is_move(dwell) | is_last_ping(), load).drop("caid")
 
 
 def dwell_seconds(transitions: DataFrame) -> DataFrame:
@@ -83,13 +136,11 @@ def count_transitions(moves: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
     return moves.groupBy(*keys, "source", "target").agg(F.count("*").alias("n_moves"))
 
 
-def municipal_moves(
-    pings: DataFrame, dwell: int = DWELL_SECONDS, load: DeviceLoad | None = None
-) -> DataFrame:
+def municipal_moves(pings: DataFrame, dwell: int = DWELL_SECONDS) -> DataFrame:
     """Every move between municipalities."""
-    return next_ping(municipal_tracks(pings), keep=is_move(dwell), load=load)
+    return moves_and_last_pings(municipal_tracks(pings), dwell=dwell).where(~is_last_ping())
 
 
 def zone_moves(pings: DataFrame, dwell: int = DWELL_SECONDS) -> DataFrame:
     """Every move between census zones."""
-    return next_ping(zone_tracks(pings), keep=is_move(dwell), load=measure_load(pings))
+    return next_ping(zone_tracks(pings), keep=is_move(dwell), load=measure_load(pings)).drop("caid")

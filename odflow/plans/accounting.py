@@ -8,12 +8,14 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from odflow.functions.clock import MORNING_PEAK, ClockRange, second_of_day
-from odflow.operators.endpoints import count_endpoint_flows, municipal_endpoints, sighting
+from odflow.functions.fingerprints import DEVICE, has_device, with_device
+from odflow.operators.endpoints import endpoint_flows, sighting
 from odflow.operators.pings import (
     SLICE,
     assign_band,
     drop_unlocated,
     municipal_tracks,
+    spell_zones,
     with_band,
     zone_tracks,
 )
@@ -78,21 +80,22 @@ def network_summary(
 
 def municipal_presence(pings: DataFrame) -> DataFrame:
     """Devices seen in each municipality per slice, and those that neither began nor ended there."""
-    device = Window.partitionBy("caid", *SLICE)
-    first, last = F.col("first"), F.col("last")
-    passing = F.col("passing")
+    tracks = with_device(assign_band(municipal_tracks(drop_unlocated(pings))))
     # The window holds a row per municipality, however busy the device.
-    return (
-        assign_band(municipal_tracks(drop_unlocated(pings)))
-        .groupBy("caid", *SLICE, F.col("zone").alias("municipality"))
+    device = Window.partitionBy(*DEVICE, *SLICE)
+    first, last = F.col("first"), F.col("last")
+    passing = (first > F.min(first).over(device)) & (last < F.max(last).over(device))
+    presence = (
+        tracks.groupBy(*DEVICE, *SLICE, F.col("zone").alias("municipality"))
         .agg(F.min(sighting()).alias("first"), F.max(sighting()).alias("last"))
-        .withColumn("passing", (first > F.min(first).over(device)) & (last < F.max(last).over(device)))
+        .withColumn("passing", passing)
         .groupBy(*SLICE, "municipality")
         .agg(
-            F.count("caid").alias("n_devices"),
-            F.count(F.when(passing, F.col("caid"))).alias("n_passing"),
+            F.count_if(has_device()).alias("n_devices"),
+            F.count_if(has_device() & F.col("passing")).alias("n_passing"),
         )
     )
+    return spell_zones(presence, ["municipality"])
 
 
 def transition_funnel(pings: DataFrame, dwell: int = DWELL_SECONDS) -> DataFrame:
@@ -118,26 +121,24 @@ def transition_funnel(pings: DataFrame, dwell: int = DWELL_SECONDS) -> DataFrame
 
 def dwell_threshold_sweep(pings: DataFrame, dwells: Sequence[int] = DWELL_CHOICES) -> DataFrame:
     """Moves, edges and moving devices of each day's municipal network at each dwell threshold."""
-    # An edge or a device survives a threshold exactly if its longest gap does.
-    no_edge, no_device = F.lit(None).alias("edge"), F.lit(None).alias("caid")
-    edge = F.struct("source", "target").alias("edge")
-    items = F.array(F.struct(edge, no_device), F.struct(no_edge, "caid"))
     dwells = sorted(set(dwells))
-    above = F.array(
-        *(F.struct(F.lit(d).alias("dwell"), F.count_if(F.col("gap") > d).alias("n")) for d in dwells)
+    moves = municipal_moves(pings, dwells[0]).withColumn("gap", gap())
+    date, edge = F.col("date"), [F.col("source"), F.col("target")]
+    device = [F.col(name) for name in DEVICE]
+    above = (
+        F.struct(F.lit(dwell).alias("dwell"), F.count_if(F.col("gap") > dwell).alias("n"))
+        for dwell in dwells
     )
-    is_edge, survives = F.col("edge").isNotNull(), F.col("n") > 0
+    is_edge, survives = F.col("source").isNotNull(), F.col("n") > 0
     sizes = (
-        municipal_moves(pings, dwells[0])
-        .select("date", gap().alias("gap"), F.inline(items))
-        .groupBy("date", "edge", "caid")
-        .agg(above.alias("above"))
-        .select("date", "edge", "caid", F.inline("above"))
+        moves.groupingSets([[date, *edge], [date, *device]], date, *edge, *device)
+        .agg(F.array(*above).alias("above"))
+        .select("date", "source", "device", F.inline("above"))
         .groupBy("date", "dwell")
         .agg(
             F.sum(F.when(is_edge, F.col("n"))).alias("n_moves"),
             F.count_if(is_edge & survives).alias("n_edges"),
-            F.count_if(F.col("caid").isNotNull() & survives).alias("n_movers"),
+            F.count_if(has_device() & survives).alias("n_movers"),
         )
     )
     grid = pings.select("date").distinct().withColumn("dwell", F.explode(F.lit(dwells)))
@@ -147,5 +148,5 @@ def dwell_threshold_sweep(pings: DataFrame, dwells: Sequence[int] = DWELL_CHOICE
 def od_method_comparison(pings: DataFrame, dwell: int = DWELL_SECONDS) -> DataFrame:
     """Ping-to-ping moves beside first-to-last-ping devices, for each edge either method finds."""
     moves = count_transitions(band_by_departure(municipal_moves(pings, dwell)), SLICE)
-    devices = count_endpoint_flows(municipal_endpoints(pings).where(changes_zone()))
+    devices = endpoint_flows(pings).where(changes_zone())
     return moves.join(devices, [*SLICE, "source", "target"], "full").fillna(0)

@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from odflow.functions.clock import BANDS, MATRIX_BANDS, MORNING_PEAK, UTC, Bands, ClockRange
 from odflow.functions.keys import unpadded_key
-from odflow.operators.endpoints import count_endpoint_flows, device_endpoints
+from odflow.operators.endpoints import count_endpoint_flows, fingerprinted_ends
 from odflow.operators.matrix import densify_matrix, observed_zones, sparse_rows
 from odflow.operators.pings import (
     assign_band,
@@ -33,9 +33,9 @@ from odflow.operators.pings import (
     with_band,
     zone_tracks,
 )
-from odflow.operators.skew import DeviceLoad, measure_load
+from odflow.operators.skew import measure_load
 from odflow.operators.tally import Tally, tally
-from odflow.operators.transitions import DWELL_SECONDS, is_last_ping, is_move, next_ping
+from odflow.operators.transitions import DWELL_SECONDS, is_last_ping, is_move, moves_and_last_pings
 
 
 def endpoint_rows(
@@ -43,7 +43,7 @@ def endpoint_rows(
 ) -> DataFrame:
     """The endpoint matrices in sparse form, with a row for every municipality seen in a slice."""
     banded = assign_band(municipal_tracks(drop_unlocated(pings)), bands, tz)
-    zones, flows = observed_zones(banded), count_endpoint_flows(device_endpoints(banded))
+    zones, flows = observed_zones(banded), count_endpoint_flows(fingerprinted_ends(banded))
     if not pad_state:
         zones = zones.withColumn("zone", unpadded_key("zone"))
         flows = flows.withColumns({end: unpadded_key(end) for end in ("source", "target")})
@@ -61,16 +61,10 @@ def endpoint_od_matrix(
     return label_bands(densify_matrix(endpoint_rows(pings, bands, tz, pad_state)), bands)
 
 
-def band_tally(
-    tracks: DataFrame,
-    load: DeviceLoad,
-    dwell: int = DWELL_SECONDS,
-    bands: Bands = BANDS,
-    tz: str = UTC,
-    scope: Sequence[str] = ("date",),
+def tally_by_band(
+    transitions: DataFrame, scope: Sequence[str], bands: Bands = BANDS, tz: str = UTC
 ) -> Tally:
-    """Moves by departure band, and the devices of each whole day, whether in a band or not."""
-    transitions = next_ping(tracks, scope, is_move(dwell) | is_last_ping(), load)
+    """Count moves by their departure band, and last pings, in a band or not, as devices."""
     counted = F.col("band_no").isNotNull()
     return tally(with_band(transitions, bands, tz), scope, counted, is_last_ping(), ["band_no"])
 
@@ -79,12 +73,13 @@ def municipal_tally(
     pings: DataFrame, dwell: int = DWELL_SECONDS, bands: Bands = BANDS, tz: str = UTC
 ) -> Tally:
     """The counts behind `municipal_band_od_network`."""
-    return band_tally(municipal_tracks(pings), measure_load(pings), dwell, bands, tz)
+    transitions = moves_and_last_pings(municipal_tracks(pings), dwell=dwell)
+    return tally_by_band(transitions, ["date"], bands, tz)
 
 
 def daily_municipal_tally(pings: DataFrame, dwell: int = DWELL_SECONDS) -> Tally:
     """Municipal moves and devices per date, whatever their time of day."""
-    transitions = next_ping(municipal_tracks(pings), keep=is_move(dwell) | is_last_ping())
+    transitions = moves_and_last_pings(municipal_tracks(pings), dwell=dwell)
     return tally(transitions, ["date"], is_move(dwell), is_last_ping())
 
 
@@ -107,7 +102,8 @@ def zone_tally(
 ) -> Tally:
     """The counts behind `zone_band_od_network`."""
     tracks = zone_tracks(filter_zones(pings, zone_list))
-    return band_tally(tracks, measure_load(pings), dwell, bands, tz)
+    transitions = moves_and_last_pings(tracks, dwell=dwell, load=measure_load(pings))
+    return tally_by_band(transitions, ["date"], bands, tz)
 
 
 def zone_band_od_network(

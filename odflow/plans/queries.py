@@ -4,7 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from odflow.operators.endpoints import municipal_endpoints
+from odflow.operators import endpoints
+from odflow.operators.pings import assign_band, located_device_tracks
 from odflow.plans import accounting, requests, variants
 from odflow.sources.tables import read_pings, read_table
 
@@ -39,7 +40,7 @@ def window_request_check(spark: SparkSession, tables: str) -> DataFrame:
 
 def device_endpoints(spark: SparkSession, tables: str) -> DataFrame:
     """Each device's first and last municipality per date and band."""
-    return municipal_endpoints(read_pings(spark, tables))
+    return endpoints.device_endpoints(assign_band(located_device_tracks(read_pings(spark, tables))))
 
 
 def device_transitions(spark: SparkSession, tables: str) -> DataFrame:

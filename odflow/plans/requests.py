@@ -14,8 +14,8 @@ from odflow.functions.naming import WINDOW_FILES, output_name
 from odflow.operators.pings import drop_anonymous, tag_areas, zone_tracks
 from odflow.operators.skew import broadcast_if_small, measure_load
 from odflow.operators.tally import Tally, daily_devices
-from odflow.operators.transitions import is_move, next_ping
-from odflow.plans.variants import may_end_window, window_tally
+from odflow.operators.transitions import is_last_before, is_move, next_ping
+from odflow.plans.variants import window_tally
 from odflow.sources.zone_list import area_zones
 from odflow.workspace import checkpoint
 
@@ -55,9 +55,19 @@ def parse_requests(requests: DataFrame, zone_list: DataFrame) -> DataFrame:
 
 
 def valid_requests(parsed: DataFrame) -> DataFrame:
+    """The parsed requests that pass every check."""
     return parsed.where(F.col("problem").isNull())
 
 
+def _requested_pings(pings: DataFrame, valid: DataFrame) -> tuple[DataFrame, int]:
+    """The pings of the dates asked for, and the number of requests.
+
+    The dates become a constant filter, so that no other day's folder is opened.
+    """
+    dates, n_requests = valid.agg(F.collect_set("date"), F.count("*")).first()
+    return pings.where(F.col("date").isin(dates)), n_requests
+
+
 def _within(rows: DataFrame, windows: DataFrame, n_windows: int) -> DataFrame:
     """Repeat each row for the `windows` of its area and date that hold its time."""
     matched = rows.join(broadcast_if_small(windows, n_windows), ["area", "date"])
@@ -67,14 +77,15 @@ def _within(rows: DataFrame, windows: DataFrame, n_windows: int) -> DataFrame:
 def window_devices(pings: DataFrame, zone_list: DataFrame, parsed: DataFrame) -> DataFrame:
     """`total_caid` of each distinct window that a valid request asks for, if it has devices."""
     valid = valid_requests(parsed)
-    tagged = tag_areas(drop_anonymous(pings), zone_list)
-    return daily_devices(_within(tagged, valid.select(*WINDOW).distinct(), valid.count()), WINDOW)
+    pings, n_valid = _requested_pings(drop_anonymous(pings), valid)
+    windows = valid.select(*WINDOW).distinct()
+    return daily_devices(_within(tag_areas(pings, zone_list), windows, n_valid), WINDOW)
 
 
 def request_tally(pings: DataFrame, zone_list: DataFrame, parsed: DataFrame) -> Tally:
     """The counts of each distinct valid request, from one sort of the pings per area and date."""
     valid = valid_requests(parsed)
-    n_valid = valid.count()
+    pings, n_valid = _requested_pings(pings, valid)
     spans = valid.groupBy("area", "date").agg(
         F.min("window_start").alias("window_start"),
         F.max("window_end").alias("window_end"),
@@ -82,7 +93,7 @@ def request_tally(pings: DataFrame, zone_list: DataFrame, parsed: DataFrame) ->
     )
     keys = ["area", "date", "least_dwell"]
     tracks = zone_tracks(_within(tag_areas(pings, zone_list), spans, n_valid), keys)
-    keep = is_move(F.col("least_dwell")) | may_end_window(MINUTE)
+    keep = is_move(F.col("least_dwell")) | is_last_before(MINUTE)
     transitions = next_ping(tracks, keys, keep, measure_load(pings))
     matched = _within(transitions, valid.select(*NETWORK).distinct(), n_valid)
     return window_tally(matched, NETWORK, F.col("dwell"))

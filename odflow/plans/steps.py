@@ -7,8 +7,9 @@ from pyspark.sql import functions as F
 
 from odflow.functions import clock, keys, naming, weights
 from odflow.functions.clock import BANDS, MATRIX_BANDS, MORNING_PEAK
+from odflow.functions.fingerprints import DEVICE
 from odflow.operators import endpoints, matrix, pings, tally, transitions
-from odflow.operators.pings import SLICE, label_bands
+from odflow.operators.pings import SLICE, label_bands, spell_zones
 from odflow.plans.networks import endpoint_rows, municipal_tally
 from odflow.sources.tables import read_pings, read_table
 
@@ -17,8 +18,16 @@ def _with_column(spark: SparkSession, tables: str, *columns: Column | str) -> Da
     return read_pings(spark, tables).select("date", "caid", "utc_timestamp", *columns)
 
 
+def _tracks(spark: SparkSession, tables: str) -> DataFrame:
+    return pings.municipal_tracks(read_pings(spark, tables))
+
+
+def _located(spark: SparkSession, tables: str) -> DataFrame:
+    return pings.municipal_tracks(pings.drop_unlocated(read_pings(spark, tables)))
+
+
 def _banded(spark: SparkSession, tables: str) -> DataFrame:
-    return pings.assign_band(drop_unlocated(spark, tables))
+    return pings.assign_band(_located(spark, tables))
 
 
 def municipality_key(spark: SparkSession, tables: str) -> DataFrame:
@@ -40,17 +49,17 @@ def epoch_to_timestamp(spark: SparkSession, tables: str) -> DataFrame:
 
 def project_pings(spark: SparkSession, tables: str) -> DataFrame:
     """The pings narrowed to date, device, time and municipality."""
-    return pings.municipal_tracks(read_pings(spark, tables))
+    return spell_zones(_tracks(spark, tables), ["zone"])
 
 
 def drop_unlocated(spark: SparkSession, tables: str) -> DataFrame:
     """The pings that have a municipality."""
-    return pings.municipal_tracks(pings.drop_unlocated(read_pings(spark, tables)))
+    return spell_zones(_located(spark, tables), ["zone"])
 
 
 def assign_band(spark: SparkSession, tables: str) -> DataFrame:
     """The located pings that fall in a band, with that band."""
-    return label_bands(_banded(spark, tables), MATRIX_BANDS)
+    return label_bands(spell_zones(_banded(spark, tables), ["zone"]), MATRIX_BANDS)
 
 
 def filter_time_window(spark: SparkSession, tables: str) -> DataFrame:
@@ -81,7 +90,7 @@ def observed_zones(spark: SparkSession, tables: str) -> DataFrame:
 
 def count_endpoint_flows(spark: SparkSession, tables: str) -> DataFrame:
     """The non-zero cells of the endpoint matrices."""
-    flows = endpoints.count_endpoint_flows(endpoints.device_endpoints(_banded(spark, tables)))
+    flows = endpoints.count_endpoint_flows(endpoints.fingerprinted_ends(_banded(spark, tables)))
     return label_bands(flows, MATRIX_BANDS)
 
 
@@ -99,7 +108,7 @@ def densify_matrix(spark: SparkSession, tables: str) -> DataFrame:
 
 def next_ping(spark: SparkSession, tables: str) -> DataFrame:
     """Each ping with the municipality and time of its device's next ping that day."""
-    return transitions.next_ping(project_pings(spark, tables))
+    return transitions.next_ping(_tracks(spark, tables)).drop(*DEVICE)
 
 
 def dwell_seconds(spark: SparkSession, tables: str) -> DataFrame:
@@ -114,14 +123,13 @@ def filter_moves(spark: SparkSession, tables: str) -> DataFrame:
 
 def filter_dwell(spark: SparkSession, tables: str) -> DataFrame:
     """The changes of municipality that take longer than the dwell threshold."""
-    changes = transitions.next_ping(project_pings(spark, tables), keep=transitions.changes_zone())
-    return transitions.filter_dwell(transitions.dwell_seconds(changes))
+    changes = transitions.next_ping(_tracks(spark, tables), keep=transitions.changes_zone())
+    return transitions.filter_dwell(transitions.dwell_seconds(changes.drop(*DEVICE)))
 
 
 def band_by_departure(spark: SparkSession, tables: str) -> DataFrame:
     """The municipal moves with the band they leave in."""
-    moves = transitions.municipal_moves(read_pings(spark, tables))
-    return label_bands(transitions.band_by_departure(transitions.dwell_seconds(moves)))
+    return label_bands(transitions.band_by_departure(filter_dwell(spark, tables)))
 
 
 def count_transitions(spark: SparkSession, tables: str) -> DataFrame:

@@ -7,13 +7,21 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from odflow.functions.clock import DAY, HOUR, calendar_date, ceil_time, midnight, second_of_day
-from odflow.operators.endpoints import device_endpoints
+from odflow.functions.clock import DAY, HOUR, calendar_date, midnight, second_of_day
+from odflow.functions.fingerprints import DEVICE
+from odflow.operators.endpoints import count_endpoint_flows, fingerprinted_ends
 from odflow.operators.pings import filter_zones, municipal_tracks, tag_areas, zone_tracks
 from odflow.operators.skew import measure_load
 from odflow.operators.tally import Tally, tally
-from odflow.operators.transitions import DWELL_SECONDS, is_last_ping, is_move, next_ping
-from odflow.plans.networks import band_tally, municipal_tally
+from odflow.operators.transitions import (
+    DWELL_SECONDS,
+    is_last_before,
+    is_last_ping,
+    is_move,
+    moves_and_last_pings,
+    next_ping,
+)
+from odflow.plans.networks import municipal_tally, tally_by_band
 
 LOCAL_TIME_ZONE = "America/Mexico_City"
 
@@ -24,7 +32,8 @@ def study_area_networks(
     """The banded zone network of every study area, each with its own zones and device total."""
     scope = ["area", "date"]
     tracks = zone_tracks(tag_areas(pings, zone_list), scope)
-    return band_tally(tracks, measure_load(pings), dwell, scope=scope).network()
+    transitions = moves_and_last_pings(tracks, scope, dwell, measure_load(pings))
+    return tally_by_band(transitions, scope).network()
 
 
 def local_day_network(
@@ -35,11 +44,6 @@ def local_day_network(
     return municipal_tally(refiled, dwell, tz=tz).network()
 
 
-def may_end_window(step: int) -> Column:
-    """Whether a ping can be its device's last in a window that ends on a multiple of `step`."""
-    return is_last_ping() | (ceil_time(F.col("utc_timestamp"), step) < F.col("target_time"))
-
-
 def window_tally(transitions: DataFrame, scope: Sequence[str], dwell: int | Column) -> Tally:
     """Tally transitions that were matched to the windows they leave in, given as `window_end`.
 
@@ -60,13 +64,12 @@ def sliding_window_networks(
         raise ValueError(f"a window lasts from 1 to {last_hour} hours")
     second = second_of_day()
     tracks = zone_tracks(filter_zones(pings, zone_list)).where(second.between(0, last_hour * HOUR))
-    keep = is_move(dwell) | may_end_window(HOUR)
     starts = F.sequence(
         F.greatest(F.ceil(second / HOUR) - hours, F.lit(0)).cast("int"),
         F.least(F.floor(second / HOUR), F.lit(last_hour - hours)).cast("int"),
     )
     matched = (
-        next_ping(tracks, keep=keep, load=measure_load(pings))
+        next_ping(tracks, keep=is_move(dwell) | is_last_before(HOUR), load=measure_load(pings))
         .withColumn("start_hour", F.explode(starts))
         .withColumn("window_end", midnight() + (F.col("start_hour") + hours) * HOUR)
     )
@@ -79,14 +82,13 @@ def overnight_moves(pings: DataFrame, dwell: int = DWELL_SECONDS) -> DataFrame:
     Daily networks lose these moves. Pings filed under another day than their own are ignored.
     """
     tracks = municipal_tracks(pings).where(second_of_day().between(0, DAY - 1))
-    days = Window.partitionBy("caid").orderBy("date")
-    return (
-        device_endpoints(tracks, ["date"])
+    days = Window.partitionBy(*DEVICE).orderBy("date")
+    moves = (
+        fingerprinted_ends(tracks, ["date"])
         .withColumn("next", F.lead(F.struct("date", "first_time", "source")).over(days))
         .where(F.col("next.date") == F.date_add("date", 1))
         .select("date", "last_time", "target", "next.first_time", "next.source")
         .toDF("date", "utc_timestamp", "source", "target_time", "target")
         .where(is_move(dwell))
-        .groupBy("date", "source", "target")
-        .agg(F.count("*").alias("n_devices"))
     )
+    return count_endpoint_flows(moves, ["date"]).withColumnRenamed("peso", "n_devices")

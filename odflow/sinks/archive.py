@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, DataFrameWriter
 from pyspark.sql import functions as F
 
+from odflow.functions.fingerprints import ROW, row_fingerprint
 from odflow.sources.archive import available_days, scan_days
 from odflow.sources.tables import DAY_COLUMNS, partition_date
 
@@ -36,14 +37,17 @@ def append_pings(pings: DataFrame, root: str) -> None:
 def append_new_pings(pings: DataFrame, root: str) -> None:
     """Add each distinct row of `pings` that the archive lacks. Doing so twice adds nothing.
 
-    The archive is its own record of what has been seen, and only the days and the stretch of
-    time that `pings` covers are read from it.
+    The archive is its own record of what has been seen. Only the days and the stretch of time that
+    `pings` covers are read from it, and only the fingerprints of those rows are shuffled.
     """
     spark, time = pings.sparkSession, F.col("utc_timestamp")
     days, first, last = pings.agg(F.collect_set(partition_date()), F.min(time), F.max(time)).first()
-    new = pings.distinct()
+    identity = row_fingerprint(pings.schema)
+    seen = pings.select(*identity, F.struct("*").alias("ping"))
     if found := available_days(spark, root, days):
         stored = scan_days(spark, root, found, schema=pings.schema).where(time.between(first, last))
-        same = [new[name].eqNullSafe(stored[name]) for name in pings.columns]
-        new = new.join(stored, same, "left_anti")
-    append_pings(new, root)
+        seen = seen.unionByName(stored.select(*identity), allowMissingColumns=True)
+    copies = seen.groupBy(*ROW).agg(
+        F.any_value("ping").alias("ping"), F.every(F.col("ping").isNotNull()).alias("is_new")
+    )
+    append_pings(copies.where("is_new").select("ping.*"), root)

@@ -15,12 +15,24 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from odflow.operators.endpoints import count_endpoint_flows, merge_endpoints, municipal_endpoints
-from odflow.operators.pings import SLICE, label_bands, municipal_tracks
-from odflow.operators.skew import measure_load
+from odflow.functions.fingerprints import DEVICE
+from odflow.operators.endpoints import count_endpoint_flows, fingerprinted_ends, merge_ends
+from odflow.operators.pings import (
+    SLICE,
+    assign_band,
+    label_bands,
+    located_device_tracks,
+    municipal_tracks,
+)
 from odflow.operators.tally import Tally
-from odflow.operators.transitions import DWELL_SECONDS
-from odflow.plans.networks import band_tally
+from odflow.operators.transitions import (
+    DWELL_SECONDS,
+    is_last_ping,
+    is_move,
+    link_stretches,
+    stretch_ends,
+)
+from odflow.plans.networks import tally_by_band
 from odflow.sources.tables import with_date
 from odflow.streaming.runner import start_batches
 from odflow.streaming.tables import BatchLog, read_result, replace_result_days
@@ -33,11 +45,12 @@ def _before_and_after(log: BatchLog, batch_id: int) -> DataFrame:
     entries = log.read(log.touched_days)
     is_new = F.col("batch") == batch_id
     if batch_id > 0:
-        changed = entries.where(is_new).select("date", "caid").distinct().toDF("day", "device")
-        same = (F.col("date") == F.col("day")) & F.col("caid").eqNullSafe(F.col("device"))
-        entries = entries.join(changed, same, "left_semi")
+        # Half a fingerprint will do: a device taken along needlessly makes no difference.
+        changed = entries.where(is_new).select("date", "device_check").distinct()
+        entries = entries.join(changed, changed.columns, "left_semi")
     signs = F.when(is_new, F.lit([1])).otherwise(F.lit([-1, 1]))
-    return entries.withColumn("sign", F.explode(signs))
+    # A log has few entries per device and day, so one shuffle by those serves all later steps.
+    return entries.repartition("date", "device_check").withColumn("sign", F.explode(signs))
 
 
 def _summed(rows: DataFrame, counts: Sequence[str], sign: str = "1") -> DataFrame:
@@ -59,11 +72,12 @@ def start_municipal_network(
     pings: DataFrame, store: str, every: str | None = None, dwell: int = DWELL_SECONDS
 ) -> StreamingQuery:
     """Keep the banded network of municipal moves per million devices current."""
+    scope = ["date", "sign"]
 
     def update(tracks: DataFrame, batch_id: int) -> None:
-        log = BatchLog(f"{store}/tracks", tracks, batch_id)
-        load = measure_load(log.read(log.touched_days))
-        both = band_tally(_before_and_after(log, batch_id), load, dwell, scope=["date", "sign"])
+        log = BatchLog(f"{store}/stretches", stretch_ends(tracks, ["date"], dwell), batch_id)
+        ends = merge_ends(_before_and_after(log, batch_id), [*DEVICE, *scope, "stretch"])
+        both = tally_by_band(link_stretches(ends, scope, is_move(dwell) | is_last_ping()), scope)
         current, days = _apply_difference(both.rows, ["n_moves", "total_caid"], store, batch_id)
         network = Tally(current, ("date",), ("band_no",)).network()
         replace_result_days(label_bands(network), f"{store}/network", days)
@@ -81,14 +95,14 @@ def start_endpoint_flows(pings: DataFrame, store: str, every: str | None = None)
     """Keep the devices by first and last municipality current, logging only each batch's ends."""
     keys = [*SLICE, "sign"]
 
-    def update(batch: DataFrame, batch_id: int) -> None:
-        log = BatchLog(f"{store}/endpoints", municipal_endpoints(batch), batch_id)
-        both = count_endpoint_flows(merge_endpoints(_before_and_after(log, batch_id), keys), keys)
+    def update(tracks: DataFrame, batch_id: int) -> None:
+        log = BatchLog(f"{store}/endpoints", fingerprinted_ends(tracks), batch_id)
+        ends = merge_ends(_before_and_after(log, batch_id), [*DEVICE, *keys])
+        both = count_endpoint_flows(ends, keys)
         current, days = _apply_difference(both, ["peso"], store, batch_id)
         replace_result_days(current, f"{store}/flows", days)
 
-    needed = with_date(pings).select("date", "caid", "utc_timestamp", "cve_ent", "cve_mun")
-    return start_batches(needed, store, update, every)
+    return start_batches(assign_band(located_device_tracks(with_date(pings))), store, update, every)
 
 
 def endpoint_flows(spark: SparkSession, store: str) -> DataFrame:

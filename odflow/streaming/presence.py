@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from odflow.functions.clock import DAY, HOUR, MINUTE, calendar_date, floor_time
+from odflow.functions.fingerprints import DEVICE, with_device
 from odflow.functions.keys import municipality_key
 from odflow.operators.pings import drop_anonymous, drop_unlocated, tag_areas
 from odflow.streaming.runner import start_batches
@@ -31,9 +32,10 @@ def _count_newcomers(sightings: DataFrame, step: int, store: str, batch_id: int)
     """
     place, period, _ = sightings.columns
     first = floor_time(F.col(period), PERIODS_PER_MASK * step)
-    keys = ["date", place, "first", "caid"]
+    keys = ["date", place, "first", *DEVICE]
     masks = (
-        sightings.withColumns({"first": first, "date": calendar_date(first)})
+        with_device(sightings)
+        .withColumns({"first": first, "date": calendar_date(first)})
         .groupBy(*keys)
         .agg(F.expr(f"bit_or(shiftleft(1L, int(({period} - first) div {step}))) as mask"))
     )

@@ -15,15 +15,15 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from odflow.functions.clock import DAY, calendar_date, floor_time, second_of_day
-from odflow.operators.endpoints import device_endpoints, merge_endpoints
-from odflow.operators.pings import located_device_tracks
+from odflow.operators.endpoints import merge_ends, trajectory_ends
+from odflow.operators.pings import located_device_tracks, spell_zones
 from odflow.streaming.runner import start_batches
 from odflow.streaming.tables import BatchLog, read_result, replace_result_days
 
 SESSION_GAP = 1800
 
 _DAY_SESSIONS = (
-    "date date, caid string, source string, target string, "
+    "date date, caid string, source int, target int, "
     "first_time bigint, last_time bigint, n_pings bigint"
 )
 
@@ -35,7 +35,7 @@ def join_fragments(fragments: DataFrame, keys: Sequence[str], gap: int) -> DataF
     continues = F.col("first_time") - F.max("last_time").over(earlier) <= gap
     starts = fragments.withColumn("starts", F.when(continues, 0).otherwise(1))
     numbered = starts.withColumn("session", F.sum("starts").over(in_order))
-    return merge_endpoints(numbered, [*keys, "session"]).drop("session")
+    return merge_ends(numbered, [*keys, "caid", "session"]).drop("session")
 
 
 def start_device_sessions(
@@ -47,7 +47,7 @@ def start_device_sessions(
 
     def update(batch: DataFrame, batch_id: int) -> None:
         stretches = batch.withColumn("stretch", floor_time(time, gap))
-        fragments = device_endpoints(stretches, ["date", "stretch"]).drop("stretch")
+        fragments = trajectory_ends(stretches, ["date", "caid", "stretch"]).drop("stretch")
         log = BatchLog(f"{store}/fragments", fragments, batch_id)
         sessions = join_fragments(log.read(log.touched_days), ["date"], gap)
         replace_result_days(sessions, f"{store}/sessions", log.touched_days)
@@ -62,7 +62,8 @@ def device_sessions(spark: SparkSession, store: str, gap: int = SESSION_GAP) ->
         second_of_day(time="last_time") >= DAY - gap
     )
     joined = join_fragments(daily.where(near_midnight), [], gap)
-    return joined.unionByName(daily.where(~near_midnight).drop("date")).select(
+    sessions = joined.unionByName(daily.where(~near_midnight).drop("date"))
+    return spell_zones(sessions).select(
         "caid",
         F.col("first_time").alias("start_time"),
         F.col("last_time").alias("end_time"),

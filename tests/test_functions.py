@@ -1,4 +1,4 @@
-"""Clocks, names, distances and draws."""
+"""Keys, fingerprints, clocks, names, distances and draws."""
 
 from __future__ import annotations
 
@@ -10,7 +10,9 @@ from pyspark.sql import functions as F
 
 from odflow.functions import clock, naming
 from odflow.functions.draws import secret_draw, uniform_draw
+from odflow.functions.fingerprints import DEVICE, row_fingerprint, with_device
 from odflow.functions.geo import great_circle_km
+from odflow.functions.keys import municipality_key, municipality_key_unpadded
 from odflow.operators.pings import assign_band
 from odflow.sources.tables import small_table
 from tests.building import DAY, epoch
@@ -21,6 +23,40 @@ def values(spark, *columns) -> tuple:
     return tuple(spark.range(1).select(*columns).first())
 
 
+@pytest.mark.parametrize(
+    ("state", "code", "keys"),
+    [
+        ("2", "4", ("02004", "2004")),
+        ("32", "999", ("32999", "32999")),
+        ("02", "004", ("02004", "2004")),
+        *((*codes, (None, None)) for codes in [(None, "4"), ("2", "x"), ("2", "1004"), ("-1", "4")]),
+    ],
+)
+def test_municipality_keys_need_two_codes_that_fit(spark, state, code, keys):
+    pings = small_table(spark, [(state, code)], "cve_ent string, cve_mun string")
+    assert rows_of(pings.select(municipality_key(), municipality_key_unpadded())) == [keys]
+
+
+def test_device_fingerprints_tell_a_million_ids_apart(spark):
+    devices = with_device(spark.range(1_000_000).selectExpr("lpad(hex(id), 64, '0') as caid"))
+    assert tuple(devices.agg(*map(F.count_distinct, DEVICE)).first()) == (1_000_000, 1_000_000)
+
+
+def test_row_fingerprints_see_where_the_nulls_are(spark):
+    rows = [
+        ("a", None, None),
+        (None, "a", None),
+        ("a", "", None),
+        ("", "a", None),
+        (None, None, []),
+        (None, None, [None]),
+        (None, None, [None, 1]),
+        (None, None, [1, None]),
+    ]
+    table = small_table(spark, rows * 2, "`odd.name` string, other string, numbers array<int>")
+    assert table.select(*row_fingerprint(table.schema)).distinct().count() == len(rows)
+
+
 @pytest.mark.parametrize("text", ["10:00-06:00", "06:00", "6-10", "18:00-24:00", "06:60-09:00", ""])
 def test_bad_windows_are_rejected(text):
     with pytest.raises(ValueError):

@@ -13,7 +13,7 @@ from odflow.graph.sql import ZONE_MOVES
 from odflow.models import embeddings, forecasts, queries, sql, zones
 from odflow.models.decomposition import decompose_matrices
 from odflow.models.gravity import gravity_model
-from odflow.operators.endpoints import count_endpoint_flows, municipal_endpoints
+from odflow.operators.endpoints import endpoint_flows
 from odflow.operators.transitions import municipal_moves
 from odflow.plans.networks import municipal_tally
 from odflow.sources.tables import read_pings, read_table, small_table
@@ -60,7 +60,7 @@ def test_decomposition_of_the_sample_tables(spark, tables):
 
 @pytest.mark.parametrize("dense_slices", [1000, 0], ids=["dense", "iterative"])
 def test_both_solvers_give_loadings_and_patterns(spark, awkward, dense_slices):
-    flows = count_endpoint_flows(municipal_endpoints(read_pings(spark, awkward)))
+    flows = endpoint_flows(read_pings(spark, awkward))
     result = decompose_matrices(flows, dense_slices=dense_slices)
     assert_matches_direct_decomposition(awkward, result.loadings, result.patterns)
 

@@ -9,11 +9,12 @@ from itertools import combinations_with_replacement, groupby, zip_longest
 import pytest
 from pyspark.sql import functions as F
 
+from odflow.functions.fingerprints import DEVICE, with_device
 from odflow.operators.gram import column_products
 from odflow.operators.quantiles import exact_percentiles
 from odflow.operators.skew import DeviceLoad, join_by_device, measure_load
 from odflow.operators.trajectories import COPIES_PER_BLOCK, zone_runs
-from odflow.operators.transitions import is_move, next_ping
+from odflow.operators.transitions import is_move, moves_and_last_pings, next_ping, stretch_ends
 from odflow.sources.tables import small_table
 from tests.comparing import assert_same_rows, rows_of
 
@@ -44,18 +45,49 @@ def trajectories(rows: list[tuple]) -> list[list[tuple]]:
     return [list(pings) for _, pings in groupby(ordered, key=lambda row: row[0])]
 
 
-@each_load
-def test_every_ping_is_paired_with_the_next(spark, load):
-    rows = random_tracks(["x", "y", "z", None])
-    pairs = [
+def paired(rows: list[tuple]) -> list[tuple]:
+    return [
         (*this, *following[1:])
         for pings in trajectories(rows)
         for this, following in zip_longest(pings, pings[1:], fillvalue=(None,) * 3)
     ]
-    tracks = small_table(spark, rows, TRACKS)
-    assert Counter(rows_of(next_ping(tracks, [], load=load))) == Counter(pairs)
-    moves = [p for p in pairs if p[2] and p[4] and p[2] != p[4] and p[3] - p[1] > 10]
-    assert Counter(rows_of(next_ping(tracks, [], is_move(10), load))) == Counter(moves)
+
+
+def moves_among(pairs: list[tuple], dwell: int) -> list[tuple]:
+    return [p for p in pairs if p[2] and p[4] and p[2] != p[4] and p[3] - p[1] > dwell]
+
+
+def transitions_of(frame) -> Counter:
+    return Counter(rows_of(frame.drop(*DEVICE)))
+
+
+@each_load
+def test_every_ping_is_paired_with_the_next(spark, load):
+    rows = random_tracks(["x", "y", "z", None])
+    tracks, pairs = small_table(spark, rows, TRACKS), paired(rows)
+    assert transitions_of(next_ping(tracks, [], load=load)) == Counter(pairs)
+    moves = next_ping(tracks, [], is_move(10), load)
+    assert transitions_of(moves) == Counter(moves_among(pairs, 10))
+
+
+@pytest.mark.parametrize("dwell", [-1, 0, 1, 7, 59, 60, 149, 300, 699])
+@pytest.mark.parametrize("zone_type", ["string", "int"])
+def test_reducing_pings_to_stretches_loses_no_move(spark, dwell, zone_type):
+    rows = random_tracks(["02004", "09003", "32999", None])
+    tracks = small_table(spark, rows, TRACKS).withColumn("zone", F.col("zone").cast(zone_type))
+    pairs = paired(rows)
+    expected = moves_among(pairs, dwell) + [pair for pair in pairs if pair[3] is None]
+    found = moves_and_last_pings(tracks.withColumn("name", F.col("caid")), ["name"], dwell)
+    assert transitions_of(found) == Counter(expected)
+
+
+@pytest.mark.parametrize("dwell", [0, 20])
+def test_times_may_have_fractions_of_a_second(spark, dwell):
+    rows = [(caid, time / 4, zone) for caid, time, zone in random_tracks(["02004", "09003"])]
+    tracks = small_table(spark, rows, TRACKS.replace("bigint", "double"))
+    numbered = tracks.withColumns({"zone": F.col("zone").cast("int"), "name": F.col("caid")})
+    moves = moves_and_last_pings(numbered, ["name"], dwell).dropna(subset="target")
+    assert transitions_of(moves) == Counter(moves_among(paired(rows), dwell))
 
 
 @each_load
@@ -68,7 +100,7 @@ def test_runs_continue_across_segments(spark, load, max_gap, longer_than):
                 runs.append((caid, zone, set()))
             runs[-1][2].add(time)
     expected = [(*who, min(times), max(times), len(times)) for *who, times in runs]
-    found = zone_runs(small_table(spark, rows, TRACKS), max_gap, longer_than, load)
+    found = zone_runs(small_table(spark, rows, TRACKS), max_gap, longer_than, load).drop(*DEVICE)
     assert Counter(rows_of(found)) == Counter(r for r in expected if r[3] - r[2] > longer_than)
 
 
@@ -96,12 +128,19 @@ def test_a_third_of_the_rows_is_not_left_to_one_task(spark, settings, hot_time):
     assert max(sizes) <= (sum(sizes) / 5 if hot_time == "id" else COPIES_PER_BLOCK + 4)
 
 
+@pytest.mark.parametrize(("hot_time", "n_rows"), [("1 + id % 86400", 288), ("7", 1)])
+def test_a_third_of_the_rows_shrinks_to_a_row_per_stretch(spark, hot_time, n_rows):
+    hot = stretch_ends(crowd(spark, hot_time), ["caid"], 300).where("caid = 'hot'")
+    assert tuple(hot.agg(F.count("*"), F.sum("n_pings")).first()) == (n_rows, COPIES_PER_BLOCK + 5)
+
+
 @pytest.mark.parametrize("how", ["inner", "left"])
 def test_salting_changes_no_join(spark, how):
     tracks = small_table(spark, random_tracks(["x", "y"]), TRACKS)
     homes = small_table(spark, [("a", 1), ("b", 2)], "caid string, home int")
-    salted = join_by_device(tracks, homes, DeviceLoad(("a", "c", None)), how=how)
-    assert_same_rows(salted, tracks.join(homes, "caid", how))
+    per_device, load = with_device(homes).drop("caid"), DeviceLoad(("a", "c", None))
+    salted = join_by_device(with_device(tracks), per_device, load, how)
+    assert_same_rows(salted.drop(*DEVICE), tracks.join(homes, "caid", how))
 
 
 def test_percentiles_are_observed_values(spark):

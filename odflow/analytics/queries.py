@@ -12,6 +12,7 @@ from odflow.analytics import (
     geotag,
     positions,
     releases,
+    reliability,
     residents,
     stays,
     trends,
@@ -19,7 +20,7 @@ from odflow.analytics import (
 from odflow.operators.endpoints import endpoint_flows
 from odflow.operators.transitions import municipal_moves, zone_moves
 from odflow.plans.networks import daily_municipal_tally, municipal_tally
-from odflow.sources.tables import read_pings, read_table
+from odflow.sources.tables import read_pings, read_table, with_date
 from odflow.workspace import scratch_folder
 
 
@@ -91,6 +92,22 @@ def device_activity_screen(spark: SparkSession, tables: str) -> DataFrame:
     return devices.device_activity_screen(read_pings(spark, tables))
 
 
+def screened_municipal_network(spark: SparkSession, tables: str) -> DataFrame:
+    """The municipal network without the missing, shared and runaway device ids."""
+    return reliability.screened_municipal_network(read_pings(spark, tables))
+
+
+def edge_weight_errors(spark: SparkSession, tables: str) -> DataFrame:
+    """The standard error of each municipal edge's weight, and how few devices it rests on."""
+    return reliability.edge_weight_errors(read_pings(spark, tables))
+
+
+def late_ping_impact(spark: SparkSession, tables: str) -> DataFrame:
+    """How much the late pings would change the municipal network of each day they touch."""
+    late = with_date(read_table(spark, tables, "late_pings"))
+    return reliability.late_ping_impact(read_pings(spark, tables), late)
+
+
 def panel_retention(spark: SparkSession, tables: str) -> DataFrame:
     """How long the devices first seen on each date remain in the panel."""
     return devices.panel_retention(read_pings(spark, tables))

@@ -1,6 +1,6 @@
 """The analyses in plain SQL for DuckDB, to test the Spark jobs against."""
 
-from odflow.operators.sql import BASICS, km_between, usual_place
+from odflow.operators.sql import BASICS, BASICS_WITH_LATE_PINGS, km_between, network_of, usual_place
 
 MUNICIPALITY_KEY_CROSSWALK = f"""{BASICS}
 SELECT cve_ent, cve_mun, mun AS cve_mun_full, cve_ent || mun[3:] AS legacy_key, nom_mun,
@@ -310,6 +310,34 @@ APPROX_HEAVY_CORRIDORS = f"""{BASICS}
 SELECT source, target, count(*) AS approx_moves FROM municipal_moves
 GROUP BY ALL HAVING count(*) >= 0.002 * (SELECT count(*) FROM municipal_moves)"""
 
+SCREENED_MUNICIPAL_NETWORK = f"""{BASICS},
+trusted AS (FROM p SEMI JOIN (FROM ({DEVICE_ACTIVITY_SCREEN}) WHERE NOT suspect) USING (caid))
+SELECT date, band_no, source, target, w FROM {network_of("trusted", "mun")}"""
+
+EDGE_WEIGHT_ERRORS = f"""{BASICS},
+own AS (SELECT date, band_no, source, target, caid, count(*) AS n FROM municipal_moves GROUP BY ALL)
+SELECT date, band_no, source, target, w, sqrt(sum(n * n)) * 1e6 / max(total_caid) AS standard_error,
+    count(caid) AS n_movers, max(n) / sum(n) AS top_share
+FROM municipal_network JOIN own USING (date, band_no, source, target) GROUP BY ALL"""
+
+_CELLS = """
+SELECT date, band_no, source, target, count(*) AS moves, 0 AS devices
+FROM municipal_moves WHERE band_no IS NOT NULL GROUP BY ALL
+UNION ALL SELECT date, 0, '', '', 0, total_caid FROM totals WHERE total_caid > 0"""
+
+LATE_PING_IMPACT = f"""
+SELECT date,
+    coalesce(sum(a.devices), 0)::BIGINT AS devices_before,
+    coalesce(sum(b.devices), 0)::BIGINT AS devices_after,
+    coalesce(sum(a.moves), 0)::BIGINT AS moves_before,
+    coalesce(sum(b.moves), 0)::BIGINT AS moves_after,
+    count(*) FILTER (a.moves IS NULL AND b.moves > 0) AS n_added,
+    count(*) FILTER (b.moves IS NULL) AS n_removed,
+    count(*) FILTER (a.moves <> b.moves) AS n_changed
+FROM ({BASICS} {_CELLS}) a
+FULL JOIN ({BASICS_WITH_LATE_PINGS} {_CELLS}) b USING (date, band_no, source, target)
+WHERE date IN (SELECT make_date(year, month, day) FROM late_pings) GROUP BY date"""
+
 # The true values that the estimates are measured against.
 
 EXACT_ROLLING_DEVICES = f"""{BASICS},

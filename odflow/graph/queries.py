@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from odflow.graph import communities, paths, reach, regions, structure
+from odflow.graph.backbone import backbone
 from odflow.graph.components import components
 from odflow.graph.pagerank import pagerank
 from odflow.operators.transitions import (
@@ -29,6 +30,11 @@ def zone_pagerank(spark: SparkSession, tables: str) -> DataFrame:
     return pagerank(edges).withColumnsRenamed(_AS_ZONES)
 
 
+def zone_network_backbone(spark: SparkSession, tables: str) -> DataFrame:
+    """The edges of the zone network that carry far more than their ends' other edges."""
+    return backbone(count_transitions(zone_moves(read_pings(spark, tables))))
+
+
 def daily_zone_components(spark: SparkSession, tables: str) -> DataFrame:
     """The unconnected pieces of each day's zone network."""
     moves = zone_moves(read_pings(spark, tables))

@@ -30,6 +30,14 @@ SELECT date, count(*) AS n_zones,
     3 * coalesce(n, 0) / nullif(sum(k * (k - 1) / 2), 0) AS transitivity
 FROM degrees LEFT JOIN triangles USING (date) GROUP BY date, n"""
 
+ZONE_NETWORK_BACKBONE = f"""{BASICS}
+SELECT *, least(
+    pow(1 - n_moves / sum(n_moves) OVER leaving, count(*) OVER leaving - 1),
+    pow(1 - n_moves / sum(n_moves) OVER arriving, count(*) OVER arriving - 1)) AS p_value
+FROM (SELECT source, target, count(*) AS n_moves FROM zone_moves GROUP BY ALL)
+WINDOW leaving AS (PARTITION BY source), arriving AS (PARTITION BY target)
+QUALIFY p_value < 0.2"""
+
 DAILY_ZONE_COMPONENTS = f"""{BASICS},
 neighbours AS (
     SELECT date, source, target FROM zone_moves UNION SELECT date, target, source FROM zone_moves

@@ -1,6 +1,6 @@
 """What the jobs publish and report, in plain SQL for DuckDB, to test them against."""
 
-from odflow.operators.sql import BASICS, network_of
+from odflow.operators.sql import BASICS, BASICS_WITH_LATE_PINGS, network_of
 from odflow.plans.sql import DENSIFY_MATRIX, REQUESTED_PINGS
 
 ENDPOINT_OD_MATRIX = DENSIFY_MATRIX
@@ -27,9 +27,7 @@ SELECT date, band,
     count(w) AS n_edges
 FROM (SELECT * FROM active, bands) LEFT JOIN municipal_network USING (date, band_no) GROUP BY ALL"""
 
-_ALL_PINGS = "FROM (FROM pings UNION ALL BY NAME FROM late_pings)"
-
-LATE_DAY_RERUN = f"""{BASICS.replace("FROM pings", _ALL_PINGS)}
+LATE_DAY_RERUN = f"""{BASICS_WITH_LATE_PINGS}
 SELECT date, band, source, target, w,
     date IN (SELECT make_date(year, month, day) FROM late_pings) AS rerun
 FROM municipal_network JOIN bands USING (band_no)"""

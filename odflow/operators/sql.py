@@ -100,3 +100,7 @@ matrix AS (
     JOIN (SELECT date, band_no, mun AS target FROM observed) USING (date, band_no)
     LEFT JOIN flows USING (date, band_no, source, target)
 )"""
+
+BASICS_WITH_LATE_PINGS = BASICS.replace(
+    "FROM pings", "FROM (FROM pings UNION ALL BY NAME FROM late_pings)"
+)

@@ -41,13 +41,16 @@ def append_new_pings(pings: DataFrame, root: str) -> None:
     `pings` covers are read from it, and only the fingerprints of those rows are shuffled.
     """
     spark, time = pings.sparkSession, F.col("utc_timestamp")
-    days, first, last = pings.agg(F.collect_set(partition_date()), F.min(time), F.max(time)).first()
-    identity = row_fingerprint(pings.schema)
+    identity = [time, *row_fingerprint(pings.schema)]
     seen = pings.select(*identity, F.struct("*").alias("ping"))
-    if found := available_days(spark, root, days):
-        stored = scan_days(spark, root, found, schema=pings.schema).where(time.between(first, last))
-        seen = seen.unionByName(stored.select(*identity), allowMissingColumns=True)
-    copies = seen.groupBy(*ROW).agg(
+    days = pings.groupBy(partition_date()).agg(F.min(time), F.max(time)).collect()
+    if found := available_days(spark, root, (day for day, _, _ in days)):
+        times = [end for day, *ends in days if day in found for end in ends]
+        stored = scan_days(spark, root, found, schema=pings.schema)
+        stored = stored.where(time.between(min(times), max(times))).select(identity)
+        seen = seen.unionByName(stored, allowMissingColumns=True)
+    # With the time in front, the rows come out in time order and their files compress well.
+    copies = seen.groupBy(time, *ROW).agg(
         F.any_value("ping").alias("ping"), F.every(F.col("ping").isNotNull()).alias("is_new")
     )
     append_pings(copies.where("is_new").select("ping.*"), root)

@@ -25,13 +25,7 @@ from odflow.operators.pings import (
     municipal_tracks,
 )
 from odflow.operators.tally import Tally
-from odflow.operators.transitions import (
-    DWELL_SECONDS,
-    is_last_ping,
-    is_move,
-    link_stretches,
-    stretch_ends,
-)
+from odflow.operators.transitions import DWELL_SECONDS, link_stretches, stretch_ends
 from odflow.plans.networks import tally_by_band
 from odflow.sources.tables import with_date
 from odflow.streaming.runner import start_batches
@@ -77,7 +71,7 @@ def start_municipal_network(
     def update(tracks: DataFrame, batch_id: int) -> None:
         log = BatchLog(f"{store}/stretches", stretch_ends(tracks, ["date"], dwell), batch_id)
         ends = merge_ends(_before_and_after(log, batch_id), [*DEVICE, *scope, "stretch"])
-        both = tally_by_band(link_stretches(ends, scope, is_move(dwell) | is_last_ping()), scope)
+        both = tally_by_band(link_stretches(ends, scope, dwell), scope)
         current, days = _apply_difference(both.rows, ["n_moves", "total_caid"], store, batch_id)
         network = Tally(current, ("date",), ("band_no",)).network()
         replace_result_days(label_bands(network), f"{store}/network", days)

@@ -8,11 +8,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from odflow.sources.tables import PING_SCHEMA
+from odflow.functions.clock import DAY, midnight
+from odflow.sources.tables import PING_SCHEMA, partition_date
 from odflow.workspace import scratch_folder
 
 
-def arriving_pings(spark: SparkSession, inbox: str, files_per_batch: int | None = None) -> DataFrame:
+def arriving_pings(
+    spark: SparkSession, inbox: str, files_per_batch: int | None = None
+) -> DataFrame:
     """The Parquet files that appear in `inbox`, as a stream."""
     reader = spark.readStream.schema(PING_SCHEMA)
     if files_per_batch:
@@ -33,19 +36,18 @@ def start_batches(
     return writer.start(checkpointLocation=f"{store}/checkpoint")
 
 
-def replay(
-    pings: DataFrame, start: Callable[[DataFrame, str], StreamingQuery], deliveries: int = 2
-) -> str:
-    """Rehearse a streaming job on stored pings, and return its store in the workspace.
+def replay(pings: DataFrame, start: Callable[[DataFrame, str], StreamingQuery]) -> str:
+    """Run a streaming job over stored pings, and return its store in the workspace.
 
-    The pings arrive scattered over `deliveries`, out of time order, and the job is stopped and
-    restarted between them.
+    The pings arrive unchanged, by their own clocks. Halfway through their span, in the middle of a
+    day, the job is stopped and has to pick up from its checkpoint.
     """
     spark = pings.sparkSession
     folder = scratch_folder(spark, "replay")
     inbox, store = f"{folder}/inbox", f"{folder}/store"
-    for delivery in range(deliveries):
-        due = F.pmod(F.xxhash64("utc_timestamp"), F.lit(deliveries)) == delivery
-        pings.where(due).write.parquet(inbox, mode="append")
+    middle_day = pings.agg(F.avg(midnight(partition_date()))).first()[0] or 0
+    before_stop = F.col("utc_timestamp") < int(middle_day // DAY * DAY + DAY // 2)
+    for delivery in (before_stop, ~before_stop):
+        pings.where(delivery).write.parquet(inbox, mode="append")
         start(arriving_pings(spark, inbox), store).awaitTermination()
     return store

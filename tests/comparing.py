@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import importlib
 from pathlib import Path
 
 import duckdb
@@ -10,9 +11,17 @@ import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
+from odflow.catalogue import Query
+
 TABLES = ("pings", "late_pings", "zone_list", "window_requests", "census_zones", "municipalities")
 
 
+def definition(query: Query) -> str | None:
+    """The SQL of the same name in the query's package, if there is any."""
+    package = query.__module__.rpartition(".")[0]
+    return getattr(importlib.import_module(f"{package}.sql"), query.__name__.upper(), None)
+
+
 def run_sql(tables: str, sql: str) -> pa.Table:
     with duckdb.connect() as database:
         database.execute("SET TimeZone = 'UTC'")

@@ -2,12 +2,10 @@
 
 from __future__ import annotations
 
-import importlib
-
 import pytest
 
 from odflow.catalogue import all_queries
-from tests.comparing import assert_same_rows, run_sql
+from tests.comparing import assert_same_rows, definition, run_sql
 
 QUERIES = all_queries()
 
@@ -18,25 +16,19 @@ AS_IF_HUGE = {
     "spark.sql.autoBroadcastJoinThreshold": "-1",
 }
 
-
-def definition(name: str) -> str | None:
-    package = QUERIES[name].__module__.rpartition(".")[0]
-    return getattr(importlib.import_module(f"{package}.sql"), name.upper(), None)
-
-
-DEFINED = [name for name in QUERIES if definition(name)]
+DEFINED = [name for name in QUERIES if definition(QUERIES[name])]
 
 
 @pytest.mark.parametrize("name", DEFINED)
 def test_on_the_sample_tables(spark, tables, name):
-    expected = run_sql(tables, definition(name))
+    expected = run_sql(tables, definition(QUERIES[name]))
     assert expected.num_rows > 0
     assert_same_rows(QUERIES[name](spark, tables), expected)
 
 
 @pytest.mark.parametrize("name", DEFINED)
 def test_on_awkward_rows_with_split_devices_and_no_broadcasts(spark, settings, awkward, name):
-    expected = run_sql(awkward, definition(name))
+    expected = run_sql(awkward, definition(QUERIES[name]))
     assert expected.num_rows > 0
     with settings(AS_IF_HUGE):
         assert_same_rows(QUERIES[name](spark, awkward), expected)

@@ -68,7 +68,9 @@ def _grid_index(boxes: DataFrame, size: float) -> DataFrame:
     )
 
 
-def locate(points: DataFrame, zones: DataFrame, broadcast_edges: int = BROADCAST_EDGES) -> DataFrame:
+def locate(
+    points: DataFrame, zones: DataFrame, broadcast_edges: int = BROADCAST_EDGES
+) -> DataFrame:
     """Set `cvegeo` to the zone that encloses each position: the smallest key, or null if none.
 
     Longitude and latitude are taken as plane coordinates. Rings may be concave and may run in

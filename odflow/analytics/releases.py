@@ -56,6 +56,7 @@ class PrivacyBudget:
 
     @property
     def noise_sd(self) -> float:
+        """The standard deviation of the noise added to each count."""
         ratio = math.exp(-self.epsilon)
         return math.sqrt(2 * ratio) / (1 - ratio)
 

@@ -43,6 +43,7 @@ Outcome = Sequence[publish.DayReport] | DataFrame | None
 
 
 def option(*flags: str, **settings) -> Option:
+    """An argument, as for `add_argument`, that several commands can share."""
     return lambda parser: parser.add_argument(*flags, **settings)
 
 
@@ -164,6 +165,7 @@ def import_published(spark: SparkSession, args: Namespace) -> Outcome:
     INPUT,
     option("--store", required=True, help="folder for the job's checkpoint and tables"),
     option("--every", help="interval such as '5 minutes'; without it, catch up and stop"),
+    option("--files-per-batch", type=int, help="most files to take in one batch"),
     option("--zone-list", help="Parquet table of cvegeo and area, for area-presence"),
 )
 def stream(spark: SparkSession, args: Namespace) -> Outcome:
@@ -173,7 +175,8 @@ def stream(spark: SparkSession, args: Namespace) -> Outcome:
         if not args.zone_list:
             raise ValueError("area-presence needs --zone-list")
         start = partial(start, zone_list=spark.read.parquet(args.zone_list))
-    start(arriving_pings(spark, args.input), args.store, args.every).awaitTermination()
+    pings = arriving_pings(spark, args.input, args.files_per_batch)
+    start(pings, args.store, args.every).awaitTermination()
 
 
 @command(
@@ -191,6 +194,7 @@ def query(spark: SparkSession, args: Namespace) -> Outcome:
 
 
 def build_parser() -> argparse.ArgumentParser:
+    """The parser of every command."""
     parser = argparse.ArgumentParser(prog="odflow", description=__doc__)
     commands = parser.add_subparsers(required=True, metavar="command")
     commands.add_parser("list", help="List the ready-made queries.").set_defaults(run=None)

@@ -35,8 +35,13 @@ class Folder:
         return self._new_path(self / name)
 
     def exists(self, name: str = "") -> bool:
+        """Whether `name`, or else the folder itself, exists."""
         return self._storage.exists(self._locate(name))
 
+    def create(self, name: str = "") -> None:
+        """Make the subfolder `name`, or else the folder itself, unless it exists."""
+        self._storage.mkdirs(self._locate(name))
+
     def _matches(self, pattern: str):
         literal = re.sub(r"([\\*?\[\]{}])", r"\\\1", self.path)
         return self._storage.globStatus(self._new_path(f"{literal}/{pattern}")) or []
@@ -94,7 +99,7 @@ class Folder:
     def staging(self) -> Iterator[str]:
         """The name of a new subfolder, hidden from readers and removed again on exit."""
         name = f"_staging-{uuid.uuid4().hex}"
-        self._storage.mkdirs(self._locate(name))
+        self.create(name)
         try:
             yield name
         finally:

@@ -21,4 +21,5 @@ def lower_median(values: Column) -> Column:
 
 
 def array_sum(values: Column, result_type: str = "double") -> Column:
+    """The sum of the elements; 0 for an empty array."""
     return F.aggregate(values, F.lit(0).cast(result_type), lambda total, value: total + value)

@@ -49,13 +49,16 @@ class ClockRange:
 
     @property
     def first_second(self) -> int:
+        """The start, in seconds since 00:00:00."""
         return _seconds(self.start)
 
     @property
     def last_second(self) -> int:
+        """The end, in seconds since 00:00:00."""
         return _seconds(self.end)
 
     def contains(self, second: Column) -> Column:
+        """Whether a second of the day lies in the range."""
         return second.between(self.first_second, self.last_second)
 
 

@@ -20,6 +20,7 @@ class FileKind:
 
     @property
     def columns(self) -> list[str]:
+        """The header of the files."""
         return ["source", "target", self.value]
 
     @property
@@ -29,6 +30,7 @@ class FileKind:
 
     @property
     def fields(self) -> list[str]:
+        """The fields of the template, in order."""
         return [field for _, field in self.parts if field]
 
 

@@ -19,7 +19,6 @@ from odflow.functions.draws import uniform_draw
 from odflow.functions.keys import municipality_of
 from odflow.graph.edges import BLOCK_EDGES, both_ways
 from odflow.graph.kernels import move_nodes
-from odflow.operators.skew import spread
 from odflow.workspace import checkpoint, step_tables
 
 # Blocks smaller than this are not worth a task of their own.
@@ -113,7 +112,8 @@ def _local_moves(
 ) -> DataFrame:
     """New `labels` after a `moving` share of the nodes has looked for better communities."""
     cores = graph.sparkSession.sparkContext.defaultParallelism
-    n_blocks = max(math.ceil(n_links / limit), min(cores, n_links // FEWEST_BLOCK_LINKS))
+    block_links = min(limit, max(FEWEST_BLOCK_LINKS, math.ceil(n_links / cores)))
+    n_lanes = math.ceil(n_links / block_links)
 
     def move(block: pd.DataFrame) -> pd.DataFrame:
         block = block.sort_values(["source", "target"])
@@ -125,22 +125,25 @@ def _local_moves(
         community = dict(zip(block["target"], block["community"]))
         size = dict(zip(block["community"], block["size"]))
         move_nodes(neighbours, dict(zip(own["source"], own["strength"])), community, size, volume)
-        chosen = own["source"].map(community)
-        return pd.DataFrame({"node": own["source"], "strength": own["strength"], "community": chosen})
+        nodes = own[["source", "strength"]].rename(columns={"source": "node"})
+        return nodes.assign(community=nodes["node"].map(community))
 
     size = F.sum("strength").over(Window.partitionBy("community")).alias("size")
     links = (
         graph.join(labels.select(F.col("node").alias("target"), "community", size), "target")
-        .join(_blocks(graph, n_blocks, limit, seed), "source")
+        .join(_blocks(graph, n_lanes, block_links, seed), "source")
         .withColumn("moves", uniform_draw(F.lit(seed), F.col("source")) < moving)
     )
-    schema = "node string, strength bigint, community string"
-    return spread(links, "block").groupBy("block").applyInPandas(move, schema)
-
-
-def _blocks(graph: DataFrame, n_blocks: int, limit: int, seed: int) -> DataFrame:
-    """A `block` for each source. A municipality's nodes stay together up to `limit` links."""
-    municipality = municipality_of("source")
-    piece = F.floor(F.sum("count").over(Window.partitionBy(municipality).orderBy("source")) / limit)
-    block = F.pmod(F.xxhash64(F.lit(seed), municipality, piece), F.lit(n_blocks))
-    return graph.groupBy("source").count().select("source", block.alias("block"))
+    # With several partitions per block, few tasks get more than one.
+    blocks = links.repartition(4 * n_lanes, "lane", "piece").groupBy("lane", "piece")
+    return blocks.applyInPandas(move, "node string, strength bigint, community string")
+
+
+def _blocks(graph: DataFrame, n_lanes: int, block_links: int, seed: int) -> DataFrame:
+    """Deal whole municipalities into lanes at random, and cut each into pieces of `block_links`."""
+    draw = F.xxhash64(F.lit(seed), municipality_of("source"))
+    lane = F.pmod(draw, F.lit(n_lanes))
+    before = F.sum("count").over(Window.partitionBy(lane).orderBy(draw, "source")) - F.col("count")
+    piece = F.floor(before / block_links)
+    degrees = graph.groupBy("source").count()
+    return degrees.select("source", lane.alias("lane"), piece.alias("piece"))

@@ -61,8 +61,11 @@ def _merge_in_passes(
                 merged = _merge_by_labels(edges, keys, strong)
             merged = store(merged)
             renamed = merged.select(*keys, "node", "group").toDF(*keys, "group", "merged")
-            groups = groups.join(renamed, [*keys, "group"], "left")
-            groups = store(groups.select(*keys, "node", F.coalesce("merged", "group").alias("group")))
+            groups = store(
+                groups.join(renamed, [*keys, "group"], "left")
+                .withColumn("group", F.coalesce("merged", "group"))
+                .drop("merged")
+            )
             edges = store(_contract(edges, merged, keys))
             size_before, size = size, largest_graph(edges, keys)
         return checkpoint(groups)
@@ -91,7 +94,8 @@ def _merge_in_blocks(
     merged = edges.withColumn("block", block).groupBy(*keys, "block").applyInPandas(merge, schema)
     if n_blocks == 1:
         return merged.withColumn("family", F.col("group"))
-    return merged.groupBy(*keys, "node").agg(F.min("group").alias("group"), F.lit(0).alias("family"))
+    agreed = merged.groupBy(*keys, "node").agg(F.min("group").alias("group"))
+    return agreed.withColumn("family", F.lit(0))
 
 
 def _merge_by_labels(edges: DataFrame, keys: Sequence[str], strong: bool) -> DataFrame:

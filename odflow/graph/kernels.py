@@ -29,14 +29,16 @@ def _finish_order(start: int, neighbours: list[list[int]], seen: list[bool]) ->
 
 
 def component_roots(n: int, sources: np.ndarray, targets: np.ndarray, strong: bool) -> np.ndarray:
-    """For nodes 0 to n - 1, the least node of their component (Kosaraju's two searches)."""
+    """For nodes 0 to n - 1, the least node of their component (Kosaraju's method if `strong`)."""
     forward = [[] for _ in range(n)]
     backward = [[] for _ in range(n)] if strong else forward
     for source, target in zip(sources.tolist(), targets.tolist()):
         forward[source].append(target)
         backward[target].append(source)
-    seen = [False] * n
-    order = [node for start in range(n) for node in _finish_order(start, forward, seen)]
+    order = range(n)
+    if strong:
+        seen = [False] * n
+        order = [node for start in order for node in _finish_order(start, forward, seen)]
     roots, seen = np.arange(n), [False] * n
     for start in reversed(order):
         if members := _finish_order(start, backward, seen):

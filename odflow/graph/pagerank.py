@@ -15,7 +15,6 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from odflow.graph.edges import nodes_of
-from odflow.operators.skew import broadcast_if_small
 from odflow.workspace import checkpoint, static_plans
 
 STEPS_PER_BATCH = 8
@@ -30,18 +29,18 @@ def pagerank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-9) -
         raise ValueError("damping must be at least 0 and below 1")
     share = F.col("n_moves") / F.sum("n_moves").over(Window.partitionBy("source"))
     edges = checkpoint(edges.select("source", "target", (damping * share).alias("share")))
-    scores = checkpoint(nodes_of(edges).withColumn("x0", F.lit(1.0)))
-    n_nodes = scores.count()
     # A link without a share from each node to itself carries its earlier iterates along.
-    links = edges.union(scores.select("node", "node", F.lit(None))).repartition("target")
-    if n_nodes == 0:
+    links = checkpoint(edges.union(nodes_of(edges).select("node", "node", F.lit(None))))
+    scores = links.where("share is null").select("source", F.lit(1.0)).toDF("node", "x0")
+    n_links = links.count()
+    if n_links == 0:
         return scores.toDF("node", "score")
 
     last, least_change = F.col(f"x{STEPS_PER_BATCH}"), math.inf
-    with static_plans(edges.sparkSession, edges.count()):
+    with static_plans(links.sparkSession, n_links):
         while True:
             for step in range(STEPS_PER_BATCH):
-                scores = _step(links, broadcast_if_small(scores, n_nodes), step)
+                scores = _step(links, scores, step)
             scores = checkpoint(scores)
             products, total_change, worst_change, total = _measure(scores)
             if worst_change <= tolerance:
@@ -57,7 +56,7 @@ def _step(links: DataFrame, scores: DataFrame, step: int) -> DataFrame:
     earlier = [f"sum(if(share is null, x{i}, 0)) as x{i}" for i in range(step + 1)]
     following = f"1 + sum(coalesce(share, 0) * x{step}) as x{step + 1}"
     return (
-        links.join(scores, F.col("source") == F.col("node"))
+        links.join(scores.hint("shuffle_hash"), F.col("source") == F.col("node"))
         .groupBy(F.col("target").alias("node"))
         .agg(*map(F.expr, [*earlier, following]))
     )
@@ -69,15 +68,16 @@ def _change(step: int) -> str:
 
 def _measure(scores: DataFrame) -> tuple[np.ndarray, float, float, float]:
     """Dot products of a batch's changes, the last change's sum and worst case, and the total."""
-    steps, last = range(STEPS_PER_BATCH), STEPS_PER_BATCH - 1
-    products = ", ".join(f"sum({_change(i)} * {_change(j)})" for i in steps for j in steps)
-    flat, *figures = scores.selectExpr(
-        f"array({products})",
+    last, upper = STEPS_PER_BATCH - 1, np.triu_indices(STEPS_PER_BATCH)
+    *dots, total_change, worst_change, total = scores.selectExpr(
+        *(f"sum({_change(i)} * {_change(j)})" for i, j in zip(*upper)),
         f"sum(abs{_change(last)})",
         f"max(abs{_change(last)} / greatest(x{last + 1}, 1))",
         f"sum(x{last + 1})",
     ).first()
-    return np.reshape(flat, (STEPS_PER_BATCH, STEPS_PER_BATCH)), *figures
+    products = np.zeros((STEPS_PER_BATCH, STEPS_PER_BATCH))
+    products[upper] = products.T[upper] = dots
+    return products, total_change, worst_change, total
 
 
 def _extrapolate(products: np.ndarray) -> Column:

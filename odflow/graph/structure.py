@@ -11,11 +11,9 @@ from odflow.workspace import checkpoint
 def daily_network_structure(moves: DataFrame) -> DataFrame:
     """Zones, edges, reciprocal edges, triangles and transitivity of each date with a move."""
     forward = F.col("source") < F.col("target")
-    links = checkpoint(
-        moves.groupBy(
-            "date", F.least("source", "target").alias("a"), F.greatest("source", "target").alias("b")
-        ).agg((F.max(forward) & ~F.min(forward)).alias("mutual"))
-    )
+    ends = F.least("source", "target").alias("a"), F.greatest("source", "target").alias("b")
+    mutual = F.some(forward) & F.some(~forward)
+    links = checkpoint(moves.groupBy("date", *ends).agg(mutual.alias("mutual")))
     degrees = checkpoint(
         links.withColumn("zone", F.explode(F.array("a", "b")))
         .groupBy("date", "zone")

@@ -33,9 +33,13 @@ class _Ledger:
         self._archive, self._output = Folder(spark, dataset), Folder(spark, output)
         self._settings = sorted(settings.items())
 
-    def _fingerprint(self, day: dt.date, names: Iterable[str | None]) -> str:
+    def input_version(self, day: dt.date) -> tuple | None:
+        """The present state of the day's folder in the archive."""
+        return self._archive.version(day_folder(day))
+
+    def _fingerprint(self, input_version: tuple | None, names: Iterable[str | None]) -> str:
         files = [(name, self._output.version(name)) for name in sorted(filter(None, names))]
-        state = (self._settings, self._archive.version(day_folder(day)), files)
+        state = (self._settings, input_version, files)
         return hashlib.sha256(repr(state).encode()).hexdigest()
 
     def valid_entries(self) -> list[tuple]:
@@ -47,15 +51,17 @@ class _Ledger:
         entries = sorted(set(stored.collect()), key=lambda entry: entry[:2])
         for (day, fingerprint), group in groupby(entries, key=lambda entry: entry[:2]):
             files = list(group)
-            if fingerprint == self._fingerprint(day, (file.file_name for file in files)):
+            names = (file.file_name for file in files)
+            if fingerprint == self._fingerprint(self.input_version(day), names):
                 valid += files
         return valid
 
-    def record(self, reports: Iterable[DayReport]) -> list[tuple]:
-        """Add the reported days, and return their entries."""
+    def record(self, reports: Iterable[DayReport], inputs: dict) -> list[tuple]:
+        """Add the reported days, made from the versions in `inputs`, and return their entries."""
         entries = []
         for report in reports:
-            fingerprint = self._fingerprint(report.date, (file.name for file in report.files))
+            names = (file.name for file in report.files)
+            fingerprint = self._fingerprint(inputs[report.date], names)
             files = [(file.band, file.name, file.n_rows) for file in report.files]
             entries += [(report.date, fingerprint, *file) for file in files or [(None,) * 3]]
         table = small_table(self._spark, entries, LEDGER_SCHEMA)
@@ -87,6 +93,8 @@ def export_municipal_networks(
     pending = [day for day in stored_days(spark, dataset) if day not in finished][:stop_after]
     for start in range(0, len(pending), days_per_step):
         step = pending[start : start + days_per_step]
+        # Taken first, so that pings which land during the step leave their day unfinished.
+        inputs = {day: ledger.input_version(day) for day in step}
         reports = publish_municipal_networks(spark, dataset, step, output, **settings)
-        entries += ledger.record(reports)
+        entries += ledger.record(reports, inputs)
     return small_table(spark, entries, LEDGER_SCHEMA).dropna().drop("fingerprint")

@@ -12,9 +12,11 @@ from pyspark.sql import functions as F
 
 from odflow.jobs.load import prepare_pings
 from odflow.jobs.publish import DayReport, publish_municipal_networks
+from odflow.operators.skew import broadcast_if_small
 from odflow.sinks.archive import append_new_pings, append_pings, replace_days
 from odflow.sources.archive import available_days, days_of, scan_days
 from odflow.sources.tables import DAY_COLUMNS
+from odflow.workspace import checkpoint
 
 IDENTITY = ("caid", "utc_timestamp", *DAY_COLUMNS)
 # Of several deliveries of one ping, the greatest by these columns wins; null is smallest.
@@ -49,8 +51,8 @@ def merge_deliveries(stored: DataFrame, deliveries: DataFrame) -> DataFrame:
         delivered = F.col("delivered_at").isNotNull()
         deliveries = deliveries.unionByName(stored.where(delivered), allowMissingColumns=True)
         stored = stored.where(~delivered)
-    winners = newest_versions(deliveries)
-    kept = stored.join(winners, list(IDENTITY), "left_anti")
+    winners = checkpoint(newest_versions(deliveries))
+    kept = stored.join(broadcast_if_small(winners.select(*IDENTITY)), list(IDENTITY), "left_anti")
     return kept.unionByName(winners, allowMissingColumns=True)
 
 

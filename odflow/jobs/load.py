@@ -7,6 +7,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from odflow.filesystem import Folder
 from odflow.functions.clock import DAY, UTC, calendar_date, second_of_day
 from odflow.functions.fingerprints import row_fingerprint
 from odflow.functions.keys import municipality_key
@@ -76,9 +77,11 @@ def copy_to_archive(spark: SparkSession, tables: str) -> str:
 def open_archive(spark: SparkSession, tables: str) -> tuple[str, list[dt.date]]:
     """The root and days of the `pings` table as an archive: itself, if it lies in day folders."""
     root = table_path(tables, "pings")
-    if not stored_days(spark, root):
+    days = stored_days(spark, root)
+    if not days or len(days) != len(Folder(spark, root).glob("year=*/month=*/day=*")):
         root = copy_to_archive(spark, tables)
-    return root, stored_days(spark, root)
+        days = stored_days(spark, root)
+    return root, days
 
 
 def import_published(spark: SparkSession, folder: str, kind: FileKind, table: str) -> DataFrame:

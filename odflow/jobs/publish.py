@@ -60,10 +60,12 @@ class DayReport:
 
     @property
     def n_rows(self) -> int:
+        """The data lines of all the day's files."""
         return sum(file.n_rows for file in self.files)
 
     @property
     def n_counted(self) -> int:
+        """The devices or moves that all the day's files count."""
         return sum(file.n_counted for file in self.files)
 
 

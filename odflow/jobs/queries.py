@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from odflow.analytics.audits import audit_zone_list
+from odflow.filesystem import Folder
 from odflow.functions.clock import MORNING_PEAK, date_range
 from odflow.functions.naming import (
     MATRIX_FILES,
@@ -43,6 +44,12 @@ log = logging.getLogger(__name__)
 NATIONAL_TAG = "nacional"
 
 
+def _new_output(spark: SparkSession) -> str:
+    output = Folder(spark, scratch_folder(spark, "published"))
+    output.create()
+    return output.path
+
+
 def _zone_csv(spark: SparkSession, tables: str) -> str:
     path = scratch_folder(spark, "zone-list")
     csv_files.write_zone_csv(read_table(spark, tables, "zone_list"), path)
@@ -57,7 +64,7 @@ def _published(
     spark: SparkSession, tables: str, job: Callable, kind: FileKind, **options
 ) -> DataFrame:
     dataset, days = open_archive(spark, tables)
-    output = scratch_folder(spark, "published")
+    output = _new_output(spark)
     for report in job(spark, dataset, days and date_range(days[0], days[-1]), output, **options):
         if report.status != publish.OK:
             log.warning("%s has no files: %s", report.date, report.status)
@@ -89,7 +96,7 @@ def municipal_band_od_network(spark: SparkSession, tables: str) -> DataFrame:
 def endpoint_od_backfill(spark: SparkSession, tables: str) -> DataFrame:
     """Backfill the endpoint matrices over the whole span of the pings, and report each day."""
     dataset, days = open_archive(spark, tables)
-    span, output = days and date_range(days[0], days[-1]), scratch_folder(spark, "published")
+    span, output = days and date_range(days[0], days[-1]), _new_output(spark)
     reports = publish.backfill_endpoint_matrices(spark, dataset, span, output)
     return small_table(
         spark,
@@ -101,14 +108,14 @@ def endpoint_od_backfill(spark: SparkSession, tables: str) -> DataFrame:
 def network_export_resume(spark: SparkSession, tables: str) -> DataFrame:
     """Export half of the municipal networks, stop, resume, and give the final manifest."""
     dataset, days = open_archive(spark, tables)
-    output = scratch_folder(spark, "published")
+    output = _new_output(spark)
     export_municipal_networks(spark, dataset, output, tag=NATIONAL_TAG, stop_after=len(days) // 2)
     return export_municipal_networks(spark, dataset, output, tag=NATIONAL_TAG)
 
 
 def late_day_rerun(spark: SparkSession, tables: str) -> DataFrame:
     """Publish the municipal networks, then take in the late pings by rerunning their days."""
-    dataset, output = copy_to_archive(spark, tables), scratch_folder(spark, "published")
+    dataset, output = copy_to_archive(spark, tables), _new_output(spark)
     publish.publish_municipal_networks(spark, dataset, archive.stored_days(spark, dataset), output)
     late = read_table(spark, tables, "late_pings").select(*REQUIRED_COLUMNS, *DAY_COLUMNS)
     rerun = [report.date for report in rerun_late_days(late, dataset, output)]
@@ -155,18 +162,22 @@ def load_zone_list(spark: SparkSession, tables: str) -> DataFrame:
     return zones.join(counts, "cvegeo", "left").fillna(0)
 
 
+def _together(spark: SparkSession, tables: str, scans: list[DataFrame]) -> DataFrame:
+    parts = scans or [read_pings(spark, tables).limit(0)]
+    return reduce(DataFrame.union, (part.select("date", *REQUIRED_COLUMNS) for part in parts))
+
+
 def scan_day(spark: SparkSession, tables: str) -> DataFrame:
     """The pings as read one day folder at a time."""
     dataset, days = open_archive(spark, tables)
-    scans = [archive.scan_day(spark, dataset, day) for day in days]
-    return reduce(DataFrame.unionByName, (scan.select("date", *REQUIRED_COLUMNS) for scan in scans))
+    return _together(spark, tables, [archive.scan_day(spark, dataset, day) for day in days])
 
 
 def scan_date_range(spark: SparkSession, tables: str) -> DataFrame:
     """The pings as read from their whole range of day folders at once, past any missing day."""
     dataset, days = open_archive(spark, tables)
-    pings = archive.scan_date_range(spark, dataset, days[0], days[-1], skip_missing=True)
-    return pings.select("date", *REQUIRED_COLUMNS)
+    scans = days and [archive.scan_date_range(spark, dataset, days[0], days[-1], skip_missing=True)]
+    return _together(spark, tables, scans)
 
 
 def _active_days(counts: Tally) -> list:
@@ -181,7 +192,7 @@ def _with_line_counts(manifest: DataFrame, output: str, kind: FileKind) -> DataF
 
 def write_matrix_csv(spark: SparkSession, tables: str) -> DataFrame:
     """Write the endpoint matrices, and list the files with the lines that read back."""
-    pings, output = read_pings(spark, tables), scratch_folder(spark, "published")
+    pings, output = read_pings(spark, tables), _new_output(spark)
     matrix = densify_matrix(endpoint_rows(pings))
     manifest = csv_files.write_matrix_csv(matrix, archive.days_of(pings), output)
     return _with_line_counts(manifest, output, MATRIX_FILES)
@@ -190,7 +201,7 @@ def write_matrix_csv(spark: SparkSession, tables: str) -> DataFrame:
 def write_band_csv(spark: SparkSession, tables: str) -> DataFrame:
     """Write the municipal networks, and list the files with the lines that read back."""
     counts = municipal_tally(read_pings(spark, tables)).computed()
-    output = scratch_folder(spark, "published")
+    output = _new_output(spark)
     manifest = csv_files.write_band_csv(
         counts.network(), _active_days(counts), output, MUNICIPAL_FILES, NATIONAL_TAG
     )
@@ -200,7 +211,7 @@ def write_band_csv(spark: SparkSession, tables: str) -> DataFrame:
 def write_window_csv(spark: SparkSession, tables: str) -> DataFrame:
     """Write the 06:00-10:00 zone networks, and list the files with the lines that read back."""
     pings = filter_time_window(read_pings(spark, tables), MORNING_PEAK)
-    zones, output = read_table(spark, tables, "zone_list"), scratch_folder(spark, "published")
+    zones, output = read_table(spark, tables, "zone_list"), _new_output(spark)
     counts = zone_tally(pings, zones, bands=[MORNING_PEAK]).computed()
     manifest = csv_files.write_window_csv(
         counts.network(), _active_days(counts), output, MORNING_PEAK

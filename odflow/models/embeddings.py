@@ -39,7 +39,10 @@ def zone_contexts(pings: DataFrame) -> DataFrame:
         .select(*DEVICE, "source", F.explode(F.array("target", "beyond")).alias("target"))
         .where(changes_zone())
     )
-    return both_ways(nearby).groupBy("source", "target").agg(F.count_distinct(*DEVICE).alias("n"))
+    pairs = nearby.groupBy(
+        F.least("source", "target").alias("source"), F.greatest("source", "target").alias("target")
+    )
+    return both_ways(pairs.agg(F.count_distinct(*DEVICE).alias("n")))
 
 
 def _dot(a: Column | str, b: Column | str) -> Column:

@@ -8,9 +8,8 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from odflow.functions.arrays import zero_filled
 from odflow.functions.geo import great_circle_km
-from odflow.operators.matrix import sparse_rows
+from odflow.operators.matrix import fill_rows, sparse_rows
 from odflow.operators.skew import broadcast_if_small, spread
 from odflow.operators.transitions import count_transitions
 from odflow.sources.tables import small_table
@@ -31,11 +30,9 @@ def gravity_observations(moves: DataFrame, municipalities: DataFrame) -> DataFra
         F.col("cve_mun_full").alias("zone"), F.ln("population"), "latitude", "longitude"
     )
     flows = count_transitions(moves).withColumnRenamed("n_moves", "peso")
-    cells = (
-        spread(sparse_rows(places.select("zone"), flows, keys=[]), "source")
-        .withColumn("targets", places.agg(F.collect_list("zone")).scalar())
-        .select("source", F.inline(zero_filled(F.col("cells"), F.col("targets"), "target", "peso")))
-    )
+    rows = spread(sparse_rows(places.select("zone"), flows, keys=[]), "source")
+    every_place = places.agg(F.collect_list("zone")).scalar()
+    cells = fill_rows(rows.withColumn("targets", every_place), keys=[])
     places = broadcast_if_small(places)
     for end in ("source", "target"):
         cells = cells.join(places.toDF(end, f"{end}_mass", f"{end}_lat", f"{end}_lon"), end)

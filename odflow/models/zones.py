@@ -32,7 +32,7 @@ def zone_rhythms(pings: DataFrame) -> DataFrame:
 def zone_rhythm_clusters(pings: DataFrame, k: int = 6, seed: int = 0) -> DataFrame:
     """Group zones into `k` clusters of like profile, by k-means weighted with their visits."""
     zones = checkpoint(zone_rhythms(pings).withColumn("features", array_to_vector("profile")))
-    if zones.isEmpty():
+    if zones.select("profile").distinct().count() < 2:
         return zones.select("cvegeo", "n_visits", F.lit(0).alias("cluster"))
     kmeans = KMeans(k=k, weightCol="n_visits", predictionCol="cluster", maxIter=100, seed=seed)
     return kmeans.fit(zones).transform(zones).select("cvegeo", "n_visits", "cluster")

@@ -12,7 +12,6 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from odflow.functions.arrays import zero_filled
 from odflow.operators.pings import SLICE, spell_zones
 from odflow.operators.skew import spread
 
@@ -34,10 +33,8 @@ def sparse_rows(zones: DataFrame, flows: DataFrame, keys: Sequence[str] = SLICE)
 
 
 def _with_targets(sources: DataFrame) -> DataFrame:
-    targets = F.collect_list("source").over(Window.partitionBy(*SLICE))
-    return spread(sources, *SLICE).sortWithinPartitions(*SLICE, "source").withColumn(
-        "targets", targets
-    )
+    in_order = spread(sources, *SLICE).sortWithinPartitions(*SLICE, "source")
+    return in_order.withColumn("targets", F.collect_list("source").over(Window.partitionBy(*SLICE)))
 
 
 def zone_pairs(zones: DataFrame) -> DataFrame:
@@ -46,7 +43,14 @@ def zone_pairs(zones: DataFrame) -> DataFrame:
     return sources.select(*SLICE, "source", F.explode("targets").alias("target"))
 
 
+def fill_rows(rows: DataFrame, keys: Sequence[str] = SLICE) -> DataFrame:
+    """Expand `sparse_rows` to a source, target and peso for each element of their `targets`."""
+    filled = F.col("cells.target")
+    targets = F.concat(filled, F.array_except("targets", filled)).alias("target")
+    cells = F.arrays_zip(targets, F.col("cells.peso").alias("peso"))
+    return rows.select(*keys, "source", F.inline(cells)).fillna(0, "peso")
+
+
 def densify_matrix(rows: DataFrame) -> DataFrame:
-    """Expand `sparse_rows` to source, target and peso of every cell."""
-    cells = zero_filled(F.col("cells"), F.col("targets"), "target", "peso")
-    return _with_targets(rows).select(*SLICE, "source", F.inline(cells))
+    """Expand `sparse_rows` to every cell of each slice's square matrix."""
+    return fill_rows(_with_targets(rows))

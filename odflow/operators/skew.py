@@ -5,7 +5,6 @@ Nothing here changes a result. It only decides how the rows are dealt out to tas
 
 from __future__ import annotations
 
-from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame

@@ -40,7 +40,8 @@ parsed AS (
     SELECT *,
         CASE WHEN regexp_full_match(run_date, '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}')
             AND run_date >= '0001' THEN try_cast(run_date AS DATE) END AS date,
-        regexp_full_match(time_window, '([01][0-9]|2[0-3]):[0-5][0-9]-([01][0-9]|2[0-3]):[0-5][0-9]')
+        regexp_full_match(time_window,
+            '([01][0-9]|2[0-3]):[0-5][0-9]-([01][0-9]|2[0-3]):[0-5][0-9]')
             AND time_window[:5] <= time_window[7:] AS good_window,
         epoch(try_cast(time_window[:5] AS TIME)) AS first_sec,
         epoch(try_cast(time_window[7:] AS TIME)) AS last_sec

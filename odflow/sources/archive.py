@@ -20,12 +20,13 @@ DAY_FOLDER = "year=%Y/month=%m/day=%d"
 
 
 def day_folder(day: dt.date) -> str:
+    """The folder of `day`, relative to the root of an archive."""
     return day.strftime(DAY_FOLDER)
 
 
 def stored_days(spark: SparkSession, root: str) -> list[dt.date]:
-    """Every date that has a folder in the archive."""
-    folders = Folder(spark, root).glob("year=*/month=*/day=*")
+    """Every date that has a zero-padded folder in the archive."""
+    folders = Folder(spark, root).glob("year=[0-9]???/month=[01][0-9]/day=[0-3][0-9]")
     return [dt.datetime.strptime(name, DAY_FOLDER).date() for name in folders]
 
 

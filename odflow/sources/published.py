@@ -36,4 +36,5 @@ def read_published(spark: SparkSession, folder: str, kind: FileKind) -> DataFram
         .csv(folder)
         .select(file, *kind.columns)
     )
-    return lines.join(broadcast_if_small(files), "file").select(*fields, *kind.columns)
+    files = broadcast_if_small(files, len(files.inputFiles()))
+    return lines.join(files, "file").select(*fields, *kind.columns)

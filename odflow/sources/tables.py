@@ -22,6 +22,7 @@ PING_SCHEMA = (
 
 
 def table_path(tables: str, name: str) -> str:
+    """Where the table `name` lies in the folder `tables`."""
     return f"{tables}/{name}.parquet"
 
 

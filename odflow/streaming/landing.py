@@ -25,7 +25,7 @@ def start_landing(pings: DataFrame, store: str, every: str | None = None) -> Str
     def land(batch: DataFrame, _batch_id: int) -> None:
         append_new_pings(batch, landed_archive(store))
 
-    return start_batches(pings, store, land, every)
+    return start_batches(pings, store, "landing", land, every)
 
 
 def landed_days(spark: SparkSession, store: str) -> DataFrame:

@@ -76,7 +76,8 @@ def start_municipal_network(
         network = Tally(current, ("date",), ("band_no",)).network()
         replace_result_days(label_bands(network), f"{store}/network", days)
 
-    return start_batches(municipal_tracks(with_date(pings)), store, update, every)
+    job = f"municipal-network,dwell={dwell}"
+    return start_batches(municipal_tracks(with_date(pings)), store, job, update, every)
 
 
 def municipal_network(spark: SparkSession, store: str) -> DataFrame:
@@ -96,7 +97,8 @@ def start_endpoint_flows(pings: DataFrame, store: str, every: str | None = None)
         current, days = _apply_difference(both, ["peso"], store, batch_id)
         replace_result_days(current, f"{store}/flows", days)
 
-    return start_batches(assign_band(located_device_tracks(with_date(pings))), store, update, every)
+    banded = assign_band(located_device_tracks(with_date(pings)))
+    return start_batches(banded, store, "endpoint-flows", update, every)
 
 
 def endpoint_flows(spark: SparkSession, store: str) -> DataFrame:

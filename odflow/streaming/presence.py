@@ -81,7 +81,8 @@ def start_area_presence(
     def update(batch: DataFrame, batch_id: int) -> None:
         _count_newcomers(batch, slide, store, batch_id)
 
-    return start_batches(sightings, store, update, every)
+    job = f"area-presence,length={length},slide={slide}"
+    return start_batches(sightings, store, job, update, every)
 
 
 def area_presence(spark: SparkSession, store: str) -> DataFrame:
@@ -122,7 +123,8 @@ def start_surge_alerts(
         alerts = find_surges(_total(compared, "date", "municipality", "hour_start"), factor, least)
         replace_result_days(alerts.where(F.col("date").isin(revised)), f"{store}/alerts", revised)
 
-    return start_batches(sightings, store, update, every)
+    job = f"surge-alerts,factor={factor:g},least={least}"
+    return start_batches(sightings, store, job, update, every)
 
 
 def surge_alerts(spark: SparkSession, store: str) -> DataFrame:

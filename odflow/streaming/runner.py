@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from odflow.filesystem import Folder
 from odflow.functions.clock import DAY, midnight
 from odflow.sources.tables import PING_SCHEMA, partition_date
 from odflow.workspace import scratch_folder
@@ -23,14 +24,28 @@ def arriving_pings(
     return reader.parquet(inbox)
 
 
+def _claim(store: Folder, job: str) -> None:
+    """Mark a new store as that of `job`, and refuse a store that another has marked."""
+    marks = store.glob("job=*")
+    if marks and marks != [f"job={job}"]:
+        raise ValueError(f"{store.path} was started with {marks[0]}; give {job} a store of its own")
+    store.create(f"job={job}")
+
+
 def start_batches(
-    stream: DataFrame, store: str, handle: Callable[[DataFrame, int], None], every: str | None
+    stream: DataFrame,
+    store: str,
+    job: str,
+    handle: Callable[[DataFrame, int], None],
+    every: str | None,
 ) -> StreamingQuery:
     """Call `handle` on each batch, `every` so often; if None, on what has arrived, then stop.
 
     Spark repeats a batch that was cut short, with the same rows and id, so `handle` must give the
-    same outcome when it runs twice.
+    same outcome when it runs twice. `job` names the job and every setting that its stored tables
+    depend on: resuming with other settings would mix counts that do not belong together.
     """
+    _claim(Folder(stream.sparkSession, store), job)
     trigger = {"processingTime": every} if every else {"availableNow": True}
     writer = stream.writeStream.foreachBatch(handle).trigger(**trigger)
     return writer.start(checkpointLocation=f"{store}/checkpoint")

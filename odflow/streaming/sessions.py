@@ -52,7 +52,7 @@ def start_device_sessions(
         sessions = join_fragments(log.read(log.touched_days), ["date"], gap)
         replace_result_days(sessions, f"{store}/sessions", log.touched_days)
 
-    return start_batches(tracks, store, update, every)
+    return start_batches(tracks, store, f"device-sessions,gap={gap}", update, every)
 
 
 def device_sessions(spark: SparkSession, store: str, gap: int = SESSION_GAP) -> DataFrame:

@@ -133,23 +133,21 @@ def awkward_tables(seed: int = 7) -> dict[str, list]:
     edges = [0, 1, 21600, 21601, 36000, 36001, 50400, 61200, 75600, 75601, 82800, 86399, 86400, -1]
 
     def random_ping(caid: str | None, day: dt.date, haunts: list[str]) -> dict:
-        second = rng.choices(
-            [rng.choice(edges), 300 * rng.randrange(288), rng.randrange(21500, 22400), -1_700_000_000],
-            [15, 55, 29, 1],
-        )[0]
+        seconds = [rng.choice(edges), 300 * rng.randrange(288), rng.randrange(21500, 22400)]
+        second = rng.choices([*seconds, -1_700_000_000], [15, 55, 29, 1])[0]
         zone = rng.choice(haunts)
         near = [degrees + rng.uniform(-0.03, 0.03) for degrees in centres[zone]]
         position = rng.choices([near, (0, 0), (95, 1), (float("nan"), 1)], [94, 2, 2, 2])[0]
         row = ping(caid, zone, second, day, **dict(zip(_POSITION, position)), source_info="kit")
         row["cvegeo"] = rng.choices([zone, rng.choice(zones), ""], [95, 4, 1])[0]
-        lost = [name for name in ("cve_ent", "cve_mun", "cvegeo", "latitude") if rng.random() < 0.05]
-        return {**row, **dict.fromkeys(lost)}
+        fragile = ("cve_ent", "cve_mun", "cvegeo", "latitude")
+        return {**row, **{name: None for name in fragile if rng.random() < 0.05}}
 
     pings = [random_ping("shared", day, zones) for day in days for _ in range(70)]
     for caid in [None, *(f"device {n}" for n in range(24))]:
         haunts = rng.sample(zones[:9], 2) + [rng.choice(zones)]
-        active = rng.sample(days, rng.randint(1, len(days)))
-        pings += [random_ping(caid, day, haunts) for day in active for _ in range(rng.randint(1, 14))]
+        for day in rng.sample(days, rng.randint(1, len(days))):
+            pings += [random_ping(caid, day, haunts) for _ in range(rng.randint(1, 14))]
     pings += [random_ping(None, dt.date(2021, 1, 5), zones) for _ in range(12)]
     pings += rng.sample(pings, 60) + [ping("shared", zones[4], "08:00", days[2])] * 150
     rng.shuffle(pings)

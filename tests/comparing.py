@@ -34,15 +34,15 @@ def sql_frame(tables: str, sql: str) -> pd.DataFrame:
     return run_sql(tables, sql).to_pandas()
 
 
-def _in_order(table: pa.Table) -> pa.Table:
+def _in_order(rows: DataFrame | pa.Table) -> pa.Table:
+    table = rows.toArrow() if isinstance(rows, DataFrame) else rows
     exact_first = sorted(table.schema, key=lambda field: pa.types.is_floating(field.type))
     return table.sort_by([(field.name, "ascending") for field in exact_first])
 
 
-def assert_same_rows(actual: DataFrame, expected: DataFrame | pa.Table) -> None:
+def assert_same_rows(actual: DataFrame | pa.Table, expected: DataFrame | pa.Table) -> None:
     """Same columns, types and rows; doubles may differ by rounding."""
-    found = _in_order(actual.toArrow())
-    wanted = _in_order(expected.toArrow() if isinstance(expected, DataFrame) else expected)
+    found, wanted = _in_order(actual), _in_order(expected)
     assert found.column_names == wanted.column_names
     assert found.schema.types == wanted.schema.types
     assert found.num_rows == wanted.num_rows
@@ -51,7 +51,7 @@ def assert_same_rows(actual: DataFrame, expected: DataFrame | pa.Table) -> None:
             assert found[name].is_null().equals(wanted[name].is_null()), name
             np.testing.assert_allclose(found[name], wanted[name], 1e-9, 1e-9, err_msg=name)
         elif not found[name].equals(wanted[name]):
-            row = next(i for i, pair in enumerate(zip(found[name], wanted[name])) if pair[0] != pair[1])
+            row = next(i for i, (a, b) in enumerate(zip(found[name], wanted[name])) if a != b)
             assert found.slice(row, 1).to_pylist() == wanted.slice(row, 1).to_pylist()
 
 

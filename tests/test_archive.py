@@ -11,7 +11,18 @@ from pyspark.sql import functions as F
 from odflow.jobs.late import upsert_late_pings
 from odflow.jobs.load import load_pings, open_archive
 from odflow.sources.archive import scan_date_range, stored_days
-from tests.building import DAY, GOLDEN_ROWS, NEXT_DAY, A, B, C, delivered, frame, ping, write_archive
+from tests.building import (
+    DAY,
+    GOLDEN_ROWS,
+    NEXT_DAY,
+    A,
+    B,
+    C,
+    delivered,
+    frame,
+    ping,
+    write_archive,
+)
 from tests.comparing import assert_same_rows, rows_of
 
 
@@ -63,6 +74,15 @@ def test_a_table_that_lies_in_day_folders_is_read_in_place(spark, tmp_path):
     assert open_archive(spark, str(tmp_path)) == (root, [DAY, NEXT_DAY])
 
 
+def test_a_table_in_unpadded_folders_is_refiled_so_that_no_day_is_missed(spark, tmp_path):
+    days = [dt.date(2021, 11, 5), dt.date(2021, 11, 15)]
+    pings = frame(spark, "pings", [ping("d", A, 0, day) for day in days])
+    pings.write.partitionBy("year", "month", "day").parquet(str(tmp_path / "pings.parquet"))
+    root, found = open_archive(spark, str(tmp_path))
+    assert found == days
+    assert scan_date_range(spark, root, *days, skip_missing=True).count() == 2
+
+
 @pytest.mark.parametrize("order", [(0, 1), (1, 0, 1, 0)])
 def test_the_newest_delivery_wins_in_any_order_and_however_often(spark, tmp_path, order):
     stored = [ping("fixed", A, "07:00"), ping("kept", A, "07:00")] * 2
@@ -70,11 +90,12 @@ def test_the_newest_delivery_wins_in_any_order_and_however_often(spark, tmp_path
     untouched = listing(Path(root), NEXT_DAY)
     deliveries = [
         [delivered(ping("fixed", C, "07:00"), 1), delivered(ping(None, C, "07:00"), 1)],
-        [delivered(ping(caid, zone, "07:00"), 2) for caid in ("fixed", "new") for zone in (None, B)],
+        [delivered(ping(who, zone, "07:00"), 2) for who in ("fixed", "new") for zone in (None, B)],
     ]
     quarantine = str(tmp_path / "quarantine")
     for number in order:
-        assert upsert_late_pings(frame(spark, "late_pings", deliveries[number]), root, quarantine) == [DAY]
+        late = frame(spark, "late_pings", deliveries[number])
+        assert upsert_late_pings(late, root, quarantine) == [DAY]
     assert rows_of(spark.read.parquet(root), "caid", "cvegeo") == [
         ("fixed", B),
         ("kept", A),

@@ -4,9 +4,11 @@ from __future__ import annotations
 
 import datetime as dt
 import math
+from functools import reduce
 
 import numpy as np
 import pytest
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from odflow.analytics import devices, estimates, queries, releases, sql
@@ -67,8 +69,8 @@ def test_overlaps_of_small_municipalities_are_exact(spark, folder):
 
 def test_overlaps_of_municipalities_beyond_the_sketch_size_are_close(spark):
     ranges = {1: (0, 90_000), 2: (30_000, 120_000), 3: (0, 20_000), 4: (118_000, 200_000)}
-    parts = [generated_pings(spark, b - a, f"id + {a}", str(town)) for town, (a, b) in ranges.items()]
-    overlaps = rows_of(estimates.visitor_overlap(parts[0].union(parts[1]).union(parts[2]).union(parts[3])))
+    towns = (generated_pings(spark, b - a, f"id + {a}", str(n)) for n, (a, b) in ranges.items())
+    overlaps = rows_of(estimates.visitor_overlap(reduce(DataFrame.union, towns)))
     assert overlaps == [
         ("01001", "01002", pytest.approx(1 / 2, abs=0.03)),
         ("01001", "01003", pytest.approx(2 / 9, abs=0.03)),
@@ -82,7 +84,8 @@ def test_the_sample_is_a_tenth_of_the_devices_with_all_their_pings(spark, large_
     assert abs(chosen.count() - n_devices / 10) <= math.sqrt(n_devices)
     theirs = pings.join(chosen, "caid", "left_semi")
     assert_same_rows(spark.read.parquet(table), theirs)
-    assert rows_of(chosen) == rows_of(theirs.groupBy("caid").agg(F.count("*"), F.countDistinct("date")))
+    activity = theirs.groupBy("caid").agg(F.count("*"), F.count_distinct("date"))
+    assert rows_of(chosen) == rows_of(activity)
     assert_same_rows(queries.device_panel_sample(spark, large_tables), chosen)
 
 
@@ -95,7 +98,7 @@ def test_the_sample_follows_the_same_devices_whatever_else_is_in_the_table(spark
 
 def test_a_device_contributes_one_cell_a_day_on_a_limited_number_of_days(spark):
     days = [DAY + dt.timedelta(n) for n in range(9)]
-    rows = [ping("d", zone, hour * 3600, day) for day in days for hour, zone in enumerate([A, B] * 5)]
+    rows = [ping("d", (A, B)[hour % 2], hour * 3600, day) for day in days for hour in range(10)]
     cells = rows_of(releases.bounded_contributions(pings_of(spark, rows), 4, SECRET))
     assert len({cell[0] for cell in cells}) == len(cells) == 4
     assert {cell[1:] for cell in cells} == {("d", "09002", "09003")}

@@ -29,7 +29,10 @@ def values(spark, *columns) -> tuple:
         ("2", "4", ("02004", "2004")),
         ("32", "999", ("32999", "32999")),
         ("02", "004", ("02004", "2004")),
-        *((*codes, (None, None)) for codes in [(None, "4"), ("2", "x"), ("2", "1004"), ("-1", "4")]),
+        (None, "4", (None, None)),
+        ("2", "x", (None, None)),
+        ("2", "1004", (None, None)),
+        ("-1", "4", (None, None)),
     ],
 )
 def test_municipality_keys_need_two_codes_that_fit(spark, state, code, keys):
@@ -104,7 +107,13 @@ def test_a_broken_clock_still_has_a_calendar_date(spark):
     ("kind", "part", "tag", "name", "tag_read"),
     [
         (naming.MATRIX_FILES, "mañana", "x", "red_municipal_mañana_2021_01_15.csv", None),
-        (naming.WINDOW_FILES, "06:00-10:00", " a-b:c ", "a_b_c_od_cvegeo_2021_01_15_06_00_10_00.csv", "a_b_c"),
+        (
+            naming.WINDOW_FILES,
+            "06:00-10:00",
+            " a-b:c ",
+            "a_b_c_od_cvegeo_2021_01_15_06_00_10_00.csv",
+            "a_b_c",
+        ),
         (naming.ZONE_FILES, "Mañana", "a-b", "a-b_od_cvegeo_2021_01_15_Mañana.csv", "a-b"),
         (naming.ZONE_FILES, "Noche", " \t", "od_cvegeo_2021_01_15_Noche.csv", None),
         (naming.MUNICIPAL_FILES, "Tarde", None, "od_municipio_all_2021_01_15_Tarde.csv", None),

@@ -116,7 +116,8 @@ def all_pairs(links: list[tuple]) -> tuple[list[tuple], dict[str, float]]:
     passing = {}
     for via, name in enumerate(nodes):
         on_the_way = (seconds[:, [via]] + seconds[via] == seconds) & (routes > 0)
-        passing[name] = (np.outer(routes[:, via], routes[via])[on_the_way] / routes[on_the_way]).sum()
+        through = np.outer(routes[:, via], routes[via])
+        passing[name] = (through[on_the_way] / routes[on_the_way]).sum()
     found = [(nodes[a], nodes[b], *divmod(int(cost[a, b]), n)) for a, b in np.argwhere(routes)]
     return found, passing
 
@@ -138,8 +139,9 @@ def test_paths_and_betweenness_with_many_ties(spark, broadcast_nodes):
     assert dict(rows_of(paths.betweenness(links, broadcast_nodes))) == pytest.approx(passing)
 
 
-def test_chains_of_moves_are_followed_across_blocks(spark, awkward):
-    reach = temporal_reach(zone_moves(read_pings(spark, awkward)), block_edges=10)
+@pytest.mark.parametrize("block_edges", [10, 60], ids=["joins alone", "joins, then a scan"])
+def test_chains_are_followed_through_more_moves_than_a_block_holds(spark, awkward, block_edges):
+    reach = temporal_reach(zone_moves(read_pings(spark, awkward)), block_edges)
     assert_same_rows(reach, run_sql(awkward, sql.TEMPORAL_REACH))
 
 

@@ -119,7 +119,8 @@ def test_without_training_days_a_device_is_predicted_to_stay(golden):
 @pytest.mark.parametrize("folder", ["tables", "awkward"])
 def test_rhythm_clusters_are_tight_and_settled(spark, request, folder):
     folder = request.getfixturevalue(folder)
-    visits = sql_frame(folder, sql.ZONE_VISITS).pivot_table("n_visits", "cvegeo", "band_no").fillna(0)
+    counts = sql_frame(folder, sql.ZONE_VISITS)
+    visits = counts.pivot_table("n_visits", "cvegeo", "band_no").fillna(0)
     found = queries.zone_rhythm_clusters(spark, folder).toPandas().sort_values("cvegeo")
     weights = visits.sum(axis=1).to_numpy()
     assert list(zip(found.cvegeo, found.n_visits)) == list(zip(visits.index, weights))
@@ -134,6 +135,11 @@ def test_rhythm_clusters_are_tight_and_settled(spark, request, folder):
     assert weights @ own <= 0.5 * weights @ overall
 
 
+def test_zones_with_one_and_the_same_rhythm_form_one_cluster(spark):
+    pings = pings_of(spark, [ping("d", A, "07:00"), ping("d", B, "08:00")])
+    assert rows_of(zones.zone_rhythm_clusters(pings)) == [(A, 1, 0), (B, 1, 0)]
+
+
 def test_land_use_is_predicted_better_than_by_the_commonest_label(spark, large_tables):
     result = queries.land_use_classifier(spark, large_tables)
     assert_same_rows(result.drop("predicted"), run_sql(large_tables, sql.ZONES_WITH_PINGS))
@@ -156,7 +162,8 @@ def test_a_zones_own_label_has_no_say_in_its_prediction(spark, awkward):
 
 def test_the_only_labelled_zone_has_nothing_to_learn_from(spark):
     catalogue = frame(spark, "census_zones", [(A, 1, "leisure"), (B, 1, None)])
-    result = zones.classify_land_use(pings_of(spark, [ping(None, A, 0), ping("d", B, 9)]), catalogue)
+    pings = pings_of(spark, [ping(None, A, 0), ping("d", B, 9)])
+    result = zones.classify_land_use(pings, catalogue)
     assert rows_of(result) == [(A, 1, "leisure", None), (B, 1, None, "leisure")]
 
 
@@ -177,4 +184,5 @@ def test_embeddings_foresee_which_zones_get_linked_later(spark, large_tables):
 
     zone = table.cvegeo[table.n_contexts.idxmax()]
     nearest = (vectors @ vectors.loc[zone]).drop(zone).nlargest(3)
-    assert [row.cvegeo for row in embeddings.similar_zones(learnt, zone, 3).collect()] == list(nearest.index)
+    similar = embeddings.similar_zones(learnt, zone, 3).collect()
+    assert [row.cvegeo for row in similar] == list(nearest.index)

@@ -89,13 +89,14 @@ def test_pings_of_one_second_are_ordered_by_zone(spark, order):
 def test_bands_follow_the_given_time_zone_within_the_partition_date(spark):
     morning = [ping("early", A, "13:00"), ping("early", B, "14:00")]
     evening_before = [ping("late", A, "02:00"), ping("late", B, "03:00")]
-    network = networks.municipal_band_od_network(pings_of(spark, morning + evening_before), tz=MEXICO)
+    pings = pings_of(spark, morning + evening_before)
+    network = networks.municipal_band_od_network(pings, tz=MEXICO)
     assert rows_of(network) == weighted(2, ("Mañana", "09002", "09003", 1))
 
 
 def test_local_bands_follow_the_clocks_when_daylight_saving_starts(spark):
     day = dt.date(2021, 4, 4)
-    rows = [ping("d", zone, clock, day) for zone, clock in [(A, "11:00"), (B, "11:30"), (C, "13:00")]]
+    rows = [ping("d", *seen, day) for seen in [(A, "11:00"), (B, "11:30"), (C, "13:00")]]
     network = variants.local_day_network(pings_of(spark, rows))
     assert rows_of(network, "date", "band_no", "source") == [(day, 1, "09002"), (day, 2, "09003")]
 

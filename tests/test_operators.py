@@ -154,10 +154,8 @@ def test_percentiles_are_observed_values(spark):
 @pytest.mark.parametrize("diagonal", [True, False])
 def test_column_products_are_exact_beyond_the_precision_of_doubles(spark, diagonal):
     rng = random.Random(5)
-    matrix = [
-        {column: rng.choice([1, 3, 200_000_001]) for column in rng.sample("abcdef", rng.randint(1, 4))}
-        for _ in range(60)
-    ]
+    filled = (rng.sample("abcdef", rng.randint(1, 4)) for _ in range(60))
+    matrix = [{column: rng.choice([1, 3, 200_000_001]) for column in row} for row in filled]
     dots, shared = Counter(), Counter()
     for row in matrix:
         for a, b in combinations_with_replacement(sorted(row), 2):

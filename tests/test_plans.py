@@ -72,5 +72,6 @@ def test_a_window_run_opens_one_folder_and_pushes_its_times_into_parquet(spark,
 @pytest.mark.parametrize(("limit", "join"), [("5000", "BroadcastHashJoin"), ("9", "SortMergeJoin")])
 def test_a_zone_list_is_broadcast_only_while_small(spark, settings, tables, limit, join):
     pings, zone_list = read_pings(spark, tables), read_table(spark, tables, "zone_list")
-    with settings({"spark.odflow.broadcastRows": limit, "spark.sql.autoBroadcastJoinThreshold": -1}):
+    limits = {"spark.odflow.broadcastRows": limit, "spark.sql.autoBroadcastJoinThreshold": -1}
+    with settings(limits):
         assert join in final_plan(filter_zones(pings.select("cvegeo"), zone_list))

@@ -19,8 +19,21 @@ from odflow.jobs.requests import serve_requests
 from odflow.plans.networks import municipal_band_od_network
 from odflow.sinks.csv_files import write_band_csv
 from odflow.sources.published import read_published
+from odflow.sources.tables import with_date
 from odflow.sources.zone_list import load_zone_list
-from tests.building import DAY, GOLDEN_ROWS, LISTED, NEXT_DAY, A, B, C, U, frame, ping, write_archive
+from tests.building import (
+    DAY,
+    GOLDEN_ROWS,
+    LISTED,
+    NEXT_DAY,
+    A,
+    B,
+    C,
+    U,
+    frame,
+    ping,
+    write_archive,
+)
 from tests.comparing import assert_same_rows, rows_of
 
 HEADER = "source,target,w\n"
@@ -101,7 +114,8 @@ def test_a_window_in_local_time(spark, dataset, output, zone_csv):
 def test_zone_networks_skip_days_without_listed_devices(spark, dataset, output, zone_csv):
     write_archive(Path(dataset), [ping("away", U, "07:00", NEXT_DAY), ping(None, A, 5, NEXT_DAY)])
     days = date_range(DAY, THIRD_DAY)
-    reports = publish.publish_zone_networks(spark, dataset, days, output, zone_csv=zone_csv, tag="x")
+    options = {"zone_csv": zone_csv, "tag": "x"}
+    reports = publish.publish_zone_networks(spark, dataset, days, output, **options)
     assert statuses(reports) == ["ok", "no_devices", "missing"]
     bands = ["Madrugada", "Mañana", "MedioDia", "Tarde", "Noche", "MediaNoche"]
     assert set(files(output)) == {f"x_od_cvegeo_2021_01_15_{band}.csv" for band in bands}
@@ -147,7 +161,9 @@ def test_a_backfill_carries_on_past_an_unreadable_day(spark, dataset, output, tm
     assert files(output) == files(alone)
 
 
-def test_an_export_cut_short_resumes_to_the_same_files(spark, dataset, output, tmp_path, monkeypatch):
+def test_an_export_cut_short_resumes_to_the_same_files(
+    spark, dataset, output, tmp_path, monkeypatch
+):
     unbroken = str(tmp_path / "unbroken")
     manifest = export_municipal_networks(spark, dataset, unbroken)
     move = Folder.move
@@ -169,7 +185,8 @@ def test_an_export_cut_short_resumes_to_the_same_files(spark, dataset, output, t
 
 def test_an_export_redoes_only_the_days_that_are_out_of_date(spark, dataset, output):
     def edges(**options) -> int:
-        return sum(f.n_edges for f in export_municipal_networks(spark, dataset, output, **options).collect())
+        manifest = export_municipal_networks(spark, dataset, output, **options)
+        return sum(file.n_edges for file in manifest.collect())
 
     assert edges() == 6
     first_day = versions(output, DAY)
@@ -181,6 +198,28 @@ def test_an_export_redoes_only_the_days_that_are_out_of_date(spark, dataset, out
     assert read_published(spark, output, MUNICIPAL_FILES).count() == 7
 
 
+def test_pings_that_land_during_an_export_are_in_the_next_one(spark, dataset, output, monkeypatch):
+    def publish_then_land(*arguments, **options):
+        reports = publish.publish_municipal_networks(*arguments, **options)
+        write_archive(Path(dataset), [ping("d", A, 9, NEXT_DAY), ping("d", B, 999, NEXT_DAY)])
+        return reports
+
+    with monkeypatch.context() as patch:
+        patch.setattr("odflow.jobs.export.publish_municipal_networks", publish_then_land)
+        export_municipal_networks(spark, dataset, output)
+    export_municipal_networks(spark, dataset, output)
+    assert read_published(spark, output, MUNICIPAL_FILES).count() == 7
+
+
+def test_requests_open_only_the_days_they_ask_for(spark, dataset, output):
+    # Deliberately corrupt, so that reading this day would fail.
+    Path(dataset, "year=2021/month=01/day=16/torn.parquet").write_bytes(b"not Parquet at all")
+    queue = frame(spark, "window_requests", [(1, "2021-01-15", "06:00-10:00", "valle", 300)])
+    zone_list = frame(spark, "zone_list", [(zone, "valle") for zone in LISTED])
+    served = serve_requests(queue, zone_list, with_date(spark.read.parquet(dataset)), output)
+    assert served.edges.count() == 3
+
+
 def test_requests_that_share_a_name_get_files_of_their_own(spark, golden, output):
     zone_list = frame(spark, "zone_list", [(zone, "valle") for zone in LISTED])
     queue = [

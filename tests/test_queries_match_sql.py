@@ -2,12 +2,17 @@
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
+import pyarrow as pa
 import pytest
 
 from odflow.catalogue import all_queries
+from tests.building import awkward_tables, write_tables
 from tests.comparing import assert_same_rows, definition, run_sql
 
 QUERIES = all_queries()
+DEFINED = [name for name, query in QUERIES.items() if definition(query)]
 
 # Small enough that the awkward tables take the routes meant for very large and skewed data.
 AS_IF_HUGE = {
@@ -16,19 +21,44 @@ AS_IF_HUGE = {
     "spark.sql.autoBroadcastJoinThreshold": "-1",
 }
 
-DEFINED = [name for name in QUERIES if definition(QUERIES[name])]
 
+@pytest.fixture(scope="module")
+def folders(tables, awkward, tmp_path_factory) -> dict[str, str]:
+    catalogues = {**awkward_tables(), "pings": [], "late_pings": []}
+    empty = write_tables(tmp_path_factory.mktemp("empty"), **catalogues)
+    return {"sample": tables, "awkward": awkward, "empty": empty}
 
-@pytest.mark.parametrize("name", DEFINED)
-def test_on_the_sample_tables(spark, tables, name):
-    expected = run_sql(tables, definition(QUERIES[name]))
-    assert expected.num_rows > 0
-    assert_same_rows(QUERIES[name](spark, tables), expected)
 
+@pytest.fixture(scope="module")
+def outcomes(spark, request, folders):
+    """The selected queries, started ahead in sessions of their own, as one leaves cores idle."""
+
+    def run(name: str, case: str) -> pa.Table:
+        session = spark.newSession()
+        for setting in AS_IF_HUGE.items() if case == "awkward" else ():
+            session.conf.set(*setting)
+        return QUERIES[name](session, folders[case]).toArrow()
 
+    selected = [item for item in request.session.items if item.module is request.module]
+    cases = [(item.callspec.params["name"], item.callspec.params["case"]) for item in selected]
+    pool = ThreadPoolExecutor(max_workers=6)
+    yield {case: pool.submit(run, *case) for case in cases}
+    pool.shutdown(cancel_futures=True)
+
+
+@pytest.mark.parametrize("case", ["sample", "awkward"])
 @pytest.mark.parametrize("name", DEFINED)
-def test_on_awkward_rows_with_split_devices_and_no_broadcasts(spark, settings, awkward, name):
-    expected = run_sql(awkward, definition(QUERIES[name]))
+def test_the_rows_are_those_of_the_definition(outcomes, folders, name, case):
+    expected = run_sql(folders[case], definition(QUERIES[name]))
     assert expected.num_rows > 0
-    with settings(AS_IF_HUGE):
-        assert_same_rows(QUERIES[name](spark, awkward), expected)
+    assert_same_rows(outcomes[name, case].result(), expected)
+
+
+@pytest.mark.parametrize("case", ["empty"])
+@pytest.mark.parametrize("name", QUERIES)
+def test_every_query_copes_without_pings(outcomes, folders, name, case):
+    found = outcomes[name, case].result()
+    if name in DEFINED:
+        assert_same_rows(found, run_sql(folders[case], definition(QUERIES[name])))
+    else:
+        assert found.drop_null().num_rows == 0

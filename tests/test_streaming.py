@@ -32,13 +32,14 @@ def deliver(spark, awkward, tmp_path):
     inbox, store = tmp_path / "inbox", str(tmp_path / "store")
     inbox.mkdir()
 
-    def run(job: str, *files: list[dict]):
+    def run(job: str, *files: list[dict], **options):
         start, read = JOBS[job]
         if job == "area_presence":
             start = partial(start, zone_list=read_table(spark, awkward, "zone_list"))
         for rows in files:
             pq.write_table(arrow_table("pings", rows), inbox / f"{uuid.uuid4().hex}.parquet")
-        start(arriving_pings(spark, str(inbox), files_per_batch=1), store).awaitTermination()
+        pings = arriving_pings(spark, str(inbox), files_per_batch=1)
+        start(pings, store, **options).awaitTermination()
         return read(spark, store)
 
     return run
@@ -69,6 +70,14 @@ def test_nothing_in_gives_nothing_out(deliver, job):
     assert deliver(job, []).isEmpty()
 
 
+def test_a_store_is_not_resumed_by_another_job_or_with_other_settings(deliver):
+    deliver("municipal_network")
+    with pytest.raises(ValueError, match="dwell=300"):
+        deliver("municipal_network", dwell=600)
+    with pytest.raises(ValueError, match="municipal-network"):
+        deliver("endpoint_flows")
+
+
 def test_late_pings_split_reweigh_and_undo_moves(deliver):
     def network(*rows: dict) -> list[tuple]:
         return rows_of(deliver("municipal_network", list(rows)), "source", "target", "w")
@@ -91,7 +100,8 @@ def test_a_late_ping_bridges_two_sessions_across_midnight(deliver):
     apart = [ping("d", A, "23:30"), ping("d", C, "00:30", NEXT_DAY)]
     assert deliver("device_sessions", apart).count() == 2
     bridged = deliver("device_sessions", [ping("d", B, "00:00", NEXT_DAY)])
-    assert rows_of(bridged) == [("d", epoch("23:30"), epoch("00:30", NEXT_DAY), "09002", "15033", 3)]
+    times = epoch("23:30"), epoch("00:30", NEXT_DAY)
+    assert rows_of(bridged) == [("d", *times, "09002", "15033", 3)]
 
 
 def test_a_late_ping_for_the_day_before_withdraws_an_alert(deliver):

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from odflow.functions.clock import HOUR, MINUTE, floor_time, week_start
+from odflow.functions.clock import HOUR, week_start
 from odflow.functions.fingerprints import with_device
 from odflow.functions.geo import great_circle_km, has_position
 from odflow.operators.pings import drop_anonymous
@@ -57,8 +57,7 @@ def remove_position_spikes(pings: DataFrame, table: str, **limits) -> DataFrame:
 def radius_of_gyration(pings: DataFrame, load: DeviceLoad | None = None) -> DataFrame:
     """Per device and week, the root mean squared distance of its distinct fixes from their mean."""
     load, week = load or measure_load(pings), ["caid", "week_start"]
-    minute = floor_time(F.col("utc_timestamp"), MINUTE)
-    part = F.coalesce(F.when(load.is_heavy(), minute), F.lit(0))
+    part = F.coalesce(load.segment(), F.lit(0))
     fixes = (
         with_device(drop_anonymous(pings))
         .where(has_position())

@@ -6,12 +6,12 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from odflow.functions.clock import HOUR, calendar_date, ceil_time
-from odflow.functions.fingerprints import DEVICE, with_device
+from odflow.functions.fingerprints import DEVICE, with_device, without_caid
 from odflow.operators.endpoints import sighted_in, sighting
 from odflow.operators.pings import drop_anonymous, located_device_tracks, spell_zones, zone_tracks
 from odflow.operators.skew import DeviceLoad, measure_load
-from odflow.operators.trajectories import with_next, zone_runs
-from odflow.operators.transitions import DWELL_SECONDS, changes_zone, next_ping
+from odflow.operators.trajectories import zone_runs
+from odflow.operators.transitions import DWELL_SECONDS, changes_zone, consecutive_visits
 
 # After this long without a ping, nothing is assumed about where a device was.
 LONGEST_SILENCE = 12 * HOUR
@@ -36,7 +36,7 @@ def stay_to_stay_trips(
     load: DeviceLoad | None = None,
 ) -> DataFrame:
     """Trips from one stay to the next, per UTC date of departure, skipping zones passed through."""
-    tracks = with_device(zone_tracks(drop_anonymous(pings))).drop("caid")
+    tracks = without_caid(zone_tracks(drop_anonymous(pings)))
     stays = zone_runs(tracks, max_gap, longer_than, load or measure_load(pings))
     # Stays take time and do not overlap, so the busiest device has no more of them than any other.
     in_order = Window.partitionBy(*DEVICE).orderBy("start_time", "end_time", "source")
@@ -55,12 +55,10 @@ def frequent_routes(
     pings: DataFrame, min_devices: int = 2, load: DeviceLoad | None = None
 ) -> DataFrame:
     """Sequences of three municipalities that at least `min_devices` devices follow within a day."""
-    load = load or measure_load(pings)
-    legs = next_ping(located_device_tracks(pings), keep=changes_zone(), load=load)
-    following = {"utc_timestamp": "next_time", "source": "via", "target": "end"}
-    routes = with_next(legs, ["date"], following, DeviceLoad(load.heavy), F.col("end").isNotNull())
     return (
-        routes.groupBy("source", "via", F.col("end").alias("target"))
+        consecutive_visits(located_device_tracks(pings), load or measure_load(pings))
+        .dropna(subset="target")
+        .groupBy("source", "via", "target")
         .agg(F.count("*").alias("n_occurrences"), F.count_distinct(*DEVICE).alias("n_devices"))
         .where(F.col("n_devices") >= min_devices)
     )

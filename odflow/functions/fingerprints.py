@@ -34,6 +34,11 @@ def with_device(rows: DataFrame) -> DataFrame:
     return rows.withColumns(dict(zip(DEVICE, (F.when(caid.isNotNull(), number), check))))
 
 
+def without_caid(rows: DataFrame) -> DataFrame:
+    """Replace `caid` by its fingerprint."""
+    return with_device(rows).drop("caid")
+
+
 def has_device() -> Column:
     """Whether a row that went through `with_device` had a device id."""
     return F.col("device").isNotNull()

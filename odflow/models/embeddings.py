@@ -15,9 +15,8 @@ from odflow.functions.arrays import array_sum
 from odflow.functions.fingerprints import DEVICE
 from odflow.graph.edges import both_ways
 from odflow.operators.pings import drop_anonymous, zone_tracks
-from odflow.operators.skew import DeviceLoad, measure_load
-from odflow.operators.trajectories import with_next
-from odflow.operators.transitions import changes_zone, next_ping
+from odflow.operators.skew import measure_load
+from odflow.operators.transitions import changes_zone, consecutive_visits
 from odflow.workspace import checkpoint
 
 ID_BUCKETS = 64
@@ -31,12 +30,9 @@ def zone_contexts(pings: DataFrame) -> DataFrame:
 
     Devices are counted rather than occurrences, so that one shared id cannot shape the vectors.
     """
-    load = measure_load(pings)
-    legs = next_ping(zone_tracks(drop_anonymous(pings)), keep=changes_zone(), load=load)
-    following = {"utc_timestamp": "next_time", "source": "via", "target": "beyond"}
     nearby = (
-        with_next(legs, ["date"], following, DeviceLoad(load.heavy))
-        .select(*DEVICE, "source", F.explode(F.array("target", "beyond")).alias("target"))
+        consecutive_visits(zone_tracks(drop_anonymous(pings)), measure_load(pings))
+        .select(*DEVICE, "source", F.explode(F.array("via", "target")).alias("target"))
         .where(changes_zone())
     )
     pairs = nearby.groupBy(

@@ -10,6 +10,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from odflow.functions.clock import MINUTE, floor_time
 from odflow.functions.fingerprints import DEVICE, device_number, has_device
 
 # Session settings, and their defaults.
@@ -20,12 +21,14 @@ HEAVY_DEVICE_ROWS = ("spark.odflow.heavyDeviceRows", "50000")
 PROBE_HITS = 500
 # A device that is not among this many busiest ones holds too small a share to stall a stage.
 MOST_HEAVY_DEVICES = 1000
+# One minute of a heavy device is a burst if it holds this share of all pings.
+BURST_SHARE = 1e-4
 JOIN_SALTS = 256
 
 
 @dataclass(frozen=True)
 class DeviceLoad:
-    """Which device ids are too busy for one task, and whether a single second of one is."""
+    """Which device ids are too busy for one task, and whether a single minute of one is."""
 
     heavy: tuple = ()
     has_bursts: bool = False
@@ -35,6 +38,10 @@ class DeviceLoad:
         named = [device_number(F.lit(caid)) for caid in self.heavy if caid is not None]
         return F.when(has_device(), F.col("device").isin(named)).otherwise(None in self.heavy)
 
+    def segment(self, time: str = "utc_timestamp") -> Column:
+        """The minute by which a heavy device's rows are dealt out; null for any other device."""
+        return F.when(self.is_heavy(), floor_time(F.col(time), MINUTE))
+
 
 def measure_load(pings: DataFrame) -> DeviceLoad:
     """Find the devices, the null id included, with about `HEAVY_DEVICE_ROWS` pings or more.
@@ -44,19 +51,19 @@ def measure_load(pings: DataFrame) -> DeviceLoad:
     """
     heavy_rows = int(pings.sparkSession.conf.get(*HEAVY_DEVICE_ROWS))
     fraction = min(1.0, PROBE_HITS / heavy_rows)
-    caid, time = F.col("caid"), F.col("utc_timestamp")
     busiest = (
-        pings.select(caid, time)
+        pings.select("caid", floor_time(F.col("utc_timestamp"), MINUTE).alias("minute"))
         .sample(fraction=fraction, seed=0)
-        .groupingSets([[caid], [caid, time]], caid, time)
-        .agg(F.count("*").alias("n"), (F.grouping(time) == 0).alias("one_second"))
+        .rollup("caid", "minute")
+        .agg(F.count("*").alias("n"), F.grouping("caid").alias("is_total"))
         .where(F.col("n") >= heavy_rows * fraction)
         .orderBy(F.desc("n"))
         .take(MOST_HEAVY_DEVICES)
     )
+    minutes = [row.n for row in busiest if row.minute is not None]
     return DeviceLoad(
-        heavy=tuple(dict.fromkeys(row.caid for row in busiest)),
-        has_bursts=any(row.one_second for row in busiest),
+        heavy=tuple(dict.fromkeys(row.caid for row in busiest if not row.is_total)),
+        has_bursts=any(n >= BURST_SHARE * busiest[0].n for n in minutes),
     )
 
 

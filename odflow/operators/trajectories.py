@@ -3,7 +3,8 @@
 An ordinary device is one window partition. A heavy one, such as a placeholder id shared by many
 handsets, is cut into one-minute segments that are sorted in parallel. Only the first and last
 row of each segment then meet in a second, small window that closes the seams. The result is the
-same as that of one window per device.
+same as that of one window per device. If even one minute is too much for a task, as when a ping
+was resent millions of times, equal rows are folded into one first.
 """
 
 from __future__ import annotations
@@ -13,16 +14,15 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from odflow.functions.clock import MINUTE, floor_time
 from odflow.functions.fingerprints import DEVICE, with_device
 from odflow.operators.skew import DeviceLoad, spread
 
-SEGMENT_SECONDS = MINUTE
 COPIES_PER_BLOCK = 100_000
 
 
-def _segment(time: str, load: DeviceLoad) -> Column:
-    return F.when(load.is_heavy(), floor_time(F.col(time), SEGMENT_SECONDS))
+def _identity(rows: DataFrame) -> list[str]:
+    """The columns that say whose row it is: the fingerprint, and `caid` if `rows` still has it."""
+    return ["caid", *DEVICE] if "caid" in rows.columns else list(DEVICE)
 
 
 def _grouped(rows: DataFrame, device: Sequence[str], part: Column) -> tuple[DataFrame, list[str]]:
@@ -39,7 +39,7 @@ def with_next(
     load: DeviceLoad,
     keep: Column | None = None,
 ) -> DataFrame:
-    """Give each row the values of the next row with the same `keys` and `caid`.
+    """Give each row the values of the next row with the same `keys` and device.
 
     `following` maps the columns that order a trajectory, time first and nulls last, to the names
     under which the next row's values appear; on a last row those are null. `keep` filters the
@@ -49,7 +49,7 @@ def with_next(
     device = [*DEVICE, *keys]
     time, next_time = next(iter(following.items()))
     order = [F.asc_nulls_last(column) for column in following]
-    given = [*keys, "caid", *DEVICE, *following]
+    given = [*keys, *_identity(rows), *following]
     columns = [*given, *following.values()]
     keep = F.lit(True) if keep is None else keep
     rows = with_device(rows).select(given)
@@ -65,7 +65,7 @@ def with_next(
         leads = {new: F.lead(old).over(whole) for old, new in following.items()}
         return rows.withColumns(leads).where(keep)
 
-    rows, group = _grouped(rows, device, _segment(time, load))
+    rows, group = _grouped(rows, device, load.segment(time))
     segment = Window.partitionBy(*group).orderBy(*order)
     leads = {new: F.lead(old).over(segment) for old, new in following.items()}
     is_last = F.col(next_time).isNull()
@@ -99,14 +99,14 @@ def zone_runs(tracks: DataFrame, max_gap: int, longer_than: int, load: DeviceLoa
     and n_times, the run's distinct seconds.
     """
     time = F.col("utc_timestamp")
-    device = [*DEVICE, "caid"] if "caid" in tracks.columns else DEVICE
+    device = _identity(tracks)
     pings = with_device(tracks).select(
         *device,
         "zone",
         time.alias("start_time"),
         time.alias("end_time"),
         F.lit(1).alias("n_times"),
-        _segment("utc_timestamp", load).alias("_segment"),
+        load.segment().alias("_segment"),
     )
     if load.has_bursts:
         pings = pings.distinct()

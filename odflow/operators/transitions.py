@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from odflow.functions.clock import BANDS, UTC, Bands, ceil_time
-from odflow.functions.fingerprints import DEVICE, with_device
+from odflow.functions.fingerprints import DEVICE, with_device, without_caid
 from odflow.operators.endpoints import trajectory_ends
 from odflow.operators.pings import (
     assign_band,
@@ -108,7 +108,8 @@ def moves_and_last_pings(
     """
     if is_integral(tracks, "zone") and dwell >= 0:
         return link_stretches(stretch_ends(tracks, keys, dwell), keys, dwell)
-    return next_ping(tracks, keys, is_move(dwell) | is_last_ping(), load).drop("caid")
+    keep = is_move(dwell) | is_last_ping()
+    return next_ping(without_caid(tracks), keys, keep, load or measure_load(tracks))
 
 
 def dwell_seconds(transitions: DataFrame) -> DataFrame:
@@ -143,4 +144,18 @@ def municipal_moves(pings: DataFrame, dwell: int = DWELL_SECONDS) -> DataFrame:
 
 def zone_moves(pings: DataFrame, dwell: int = DWELL_SECONDS) -> DataFrame:
     """Every move between census zones."""
-    return next_ping(zone_tracks(pings), keep=is_move(dwell), load=measure_load(pings)).drop("caid")
+    tracks = without_caid(zone_tracks(pings))
+    return next_ping(tracks, keep=is_move(dwell), load=measure_load(pings))
+
+
+def consecutive_visits(tracks: DataFrame, load: DeviceLoad) -> DataFrame:
+    """Each visit that a device leaves on a day (`source`) with the next two (`via`, `target`).
+
+    A visit is a run of pings in one zone, however short. `target` is null on a day's last leg.
+    """
+    legs = next_ping(without_caid(tracks), keep=changes_zone(), load=load)
+    following = {"utc_timestamp": "next_time", "source": "next_source", "via": "target"}
+    # No two legs are equal, so there are no bursts left to fold.
+    load = DeviceLoad(load.heavy)
+    visits = with_next(legs.withColumnRenamed("target", "via"), ["date"], following, load)
+    return visits.select(*DEVICE, "source", "via", "target")

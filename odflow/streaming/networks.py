@@ -8,7 +8,6 @@ counts. All other devices' pings are neither shuffled nor sorted again.
 
 from __future__ import annotations
 
-import datetime as dt
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -29,14 +28,27 @@ from odflow.operators.transitions import DWELL_SECONDS, link_stretches, stretch_
 from odflow.plans.networks import tally_by_band
 from odflow.sources.tables import with_date
 from odflow.streaming.runner import start_batches
-from odflow.streaming.tables import BatchLog, read_result, replace_result_days
+from odflow.streaming.tables import (
+    DEVICE_SCHEMA,
+    ENDS_SCHEMA,
+    BatchLog,
+    read_result,
+    replace_result_days,
+)
 
 CELL = (*SLICE, "source", "target")
 
+_CELL_SCHEMA = "date date, band_no int, source string, target string"
+_STRETCHES = f"date date, {DEVICE_SCHEMA}, stretch bigint, {ENDS_SCHEMA}"
+_TALLIES = f"{_CELL_SCHEMA}, n_moves bigint, total_caid bigint"
+_NETWORK = "date date, band string, source string, target string, w double"
+_ENDPOINTS = f"date date, band_no int, {DEVICE_SCHEMA}, {ENDS_SCHEMA}"
+_FLOWS = f"{_CELL_SCHEMA}, peso bigint"
+
 
-def _before_and_after(log: BatchLog, batch_id: int) -> DataFrame:
-    """The days of the batch's devices twice: without the batch (`sign` -1) and with it (1)."""
-    entries = log.read(log.touched_days)
+def _before_and_after(log: BatchLog, rows: DataFrame, batch_id: int) -> DataFrame:
+    """Log a batch, and give the days of its devices without it (`sign` -1) and with it (1)."""
+    entries = log.read(log.append(rows, batch_id))
     is_new = F.col("batch") == batch_id
     if batch_id > 0:
         # Half a fingerprint will do: a device taken along needlessly makes no difference.
@@ -53,28 +65,26 @@ def _summed(rows: DataFrame, counts: Sequence[str], sign: str = "1") -> DataFram
     return sums.where(" or ".join(f"{n} != 0" for n in counts))
 
 
-def _apply_difference(
-    both: DataFrame, counts: Sequence[str], store: str, batch_id: int
-) -> tuple[DataFrame, list[dt.date]]:
-    """Log the difference that the batch makes; give the new counts of the days that changed."""
-    difference = _summed(both, counts, "sign").hint("rebalance", "date")
-    changes = BatchLog(f"{store}/changes", difference, batch_id)
-    return _summed(changes.read(changes.touched_days), counts), changes.touched_days
+def _difference(both: DataFrame, counts: Sequence[str]) -> DataFrame:
+    """What a batch adds to or takes from the `counts` of each cell."""
+    return _summed(both, counts, "sign").hint("rebalance", "date")
 
 
 def start_municipal_network(
     pings: DataFrame, store: str, every: str | None = None, dwell: int = DWELL_SECONDS
 ) -> StreamingQuery:
     """Keep the banded network of municipal moves per million devices current."""
-    scope = ["date", "sign"]
+    seen = BatchLog(pings.sparkSession, f"{store}/stretches", _STRETCHES)
+    changes = BatchLog(pings.sparkSession, f"{store}/changes", _TALLIES)
+    scope, counts = ["date", "sign"], ["n_moves", "total_caid"]
 
     def update(tracks: DataFrame, batch_id: int) -> None:
-        log = BatchLog(f"{store}/stretches", stretch_ends(tracks, ["date"], dwell), batch_id)
-        ends = merge_ends(_before_and_after(log, batch_id), [*DEVICE, *scope, "stretch"])
+        entries = _before_and_after(seen, stretch_ends(tracks, ["date"], dwell), batch_id)
+        ends = merge_ends(entries, [*DEVICE, *scope, "stretch"])
         both = tally_by_band(link_stretches(ends, scope, dwell), scope)
-        current, days = _apply_difference(both.rows, ["n_moves", "total_caid"], store, batch_id)
-        network = Tally(current, ("date",), ("band_no",)).network()
-        replace_result_days(label_bands(network), f"{store}/network", days)
+        days = changes.append(_difference(both.rows, counts), batch_id)
+        current = Tally(_summed(changes.read(days), counts), ("date",), ("band_no",))
+        replace_result_days(label_bands(current.network()), f"{store}/network", days)
 
     job = f"municipal-network,dwell={dwell}"
     return start_batches(municipal_tracks(with_date(pings)), store, job, update, every)
@@ -82,20 +92,20 @@ def start_municipal_network(
 
 def municipal_network(spark: SparkSession, store: str) -> DataFrame:
     """The network that `start_municipal_network` has stored."""
-    schema = "date date, band string, source string, target string, w double"
-    return read_result(spark, f"{store}/network", schema)
+    return read_result(spark, f"{store}/network", _NETWORK)
 
 
 def start_endpoint_flows(pings: DataFrame, store: str, every: str | None = None) -> StreamingQuery:
     """Keep the devices by first and last municipality current, logging only each batch's ends."""
-    keys = [*SLICE, "sign"]
+    seen = BatchLog(pings.sparkSession, f"{store}/endpoints", _ENDPOINTS)
+    changes = BatchLog(pings.sparkSession, f"{store}/changes", _FLOWS)
+    keys, counts = [*SLICE, "sign"], ["peso"]
 
     def update(tracks: DataFrame, batch_id: int) -> None:
-        log = BatchLog(f"{store}/endpoints", fingerprinted_ends(tracks), batch_id)
-        ends = merge_ends(_before_and_after(log, batch_id), [*DEVICE, *keys])
-        both = count_endpoint_flows(ends, keys)
-        current, days = _apply_difference(both, ["peso"], store, batch_id)
-        replace_result_days(current, f"{store}/flows", days)
+        entries = _before_and_after(seen, fingerprinted_ends(tracks), batch_id)
+        both = count_endpoint_flows(merge_ends(entries, [*DEVICE, *keys]), keys)
+        days = changes.append(_difference(both, counts), batch_id)
+        replace_result_days(_summed(changes.read(days), counts), f"{store}/flows", days)
 
     banded = assign_band(located_device_tracks(with_date(pings)))
     return start_batches(banded, store, "endpoint-flows", update, every)
@@ -103,5 +113,4 @@ def start_endpoint_flows(pings: DataFrame, store: str, every: str | None = None)
 
 def endpoint_flows(spark: SparkSession, store: str) -> DataFrame:
     """The flows that `start_endpoint_flows` has stored."""
-    schema = "date date, band_no int, source string, target string, peso bigint"
-    return read_result(spark, f"{store}/flows", schema)
+    return read_result(spark, f"{store}/flows", _FLOWS)

@@ -9,6 +9,7 @@ a batch touches. The bits that a batch sets for the first time are added to the
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,46 +20,51 @@ from odflow.functions.fingerprints import DEVICE, with_device
 from odflow.functions.keys import municipality_key
 from odflow.operators.pings import drop_anonymous, drop_unlocated, tag_areas
 from odflow.streaming.runner import start_batches
-from odflow.streaming.tables import BatchLog, read_result, replace_result_days
+from odflow.streaming.tables import DEVICE_SCHEMA, BatchLog, read_result, replace_result_days
 
 ONE_DAY = dt.timedelta(days=1)
 PERIODS_PER_MASK = 48
 
 
-def _count_newcomers(sightings: DataFrame, step: int, store: str, batch_id: int) -> BatchLog:
-    """Log how many devices are new to each place and period, which starts a multiple of `step`.
-
-    The columns of `sightings` are the place, the period's start and caid.
-    """
-    place, period, _ = sightings.columns
-    first = floor_time(F.col(period), PERIODS_PER_MASK * step)
-    keys = ["date", place, "first", *DEVICE]
-    masks = (
-        with_device(sightings)
-        .withColumns({"first": first, "date": calendar_date(first)})
-        .groupBy(*keys)
-        .agg(F.expr(f"bit_or(shiftleft(1L, int(({period} - first) div {step}))) as mask"))
-    )
-    seen = BatchLog(f"{store}/seen", masks, batch_id)
-    entries = seen.read(seen.touched_days)
-    batch = entries.where(F.col("batch") == batch_id)
-    earlier = entries.where(F.col("batch") < batch_id).join(batch, keys, "left_semi")
-    known = earlier.groupBy(*keys).agg(F.bit_or("mask").alias("known"))
-    counts = (
-        batch.join(known, keys, "left")
-        .groupBy(place, "first", F.expr("mask & ~coalesce(known, 0)").alias("new"))
-        .count()
-        .withColumn("bit", F.explode(F.sequence(F.lit(0), F.lit(PERIODS_PER_MASK - 1))))
-        .where("getbit(new, bit) = 1")
-        .groupBy(place, (F.col("first") + F.col("bit") * step).alias(period))
-        .agg(F.sum("count").alias("n_devices"))
-        .withColumn("date", calendar_date(F.col(period)))
-    )
-    return BatchLog(f"{store}/counts", counts.hint("rebalance", "date"), batch_id)
-
-
-def _total(counts: DataFrame, *keys: str) -> DataFrame:
-    return counts.groupBy(*keys).agg(F.sum("n_devices").alias("n_devices"))
+class _DeviceCounts:
+    """The stored number of distinct devices per `place` and period, known by its `start`."""
+
+    def __init__(self, spark: SparkSession, store: str) -> None:
+        masks = f"date date, place string, first bigint, {DEVICE_SCHEMA}, mask bigint"
+        counts = "date date, place string, start bigint, n_devices bigint"
+        self._seen = BatchLog(spark, f"{store}/seen", masks)
+        self._newcomers = BatchLog(spark, f"{store}/counts", counts)
+
+    def add(self, sightings: DataFrame, step: int, batch_id: int) -> list[dt.date]:
+        """Count in a batch of place, start (a multiple of `step`) and caid; the days it changed."""
+        first = floor_time(F.col("start"), PERIODS_PER_MASK * step)
+        keys = ["date", "place", "first", *DEVICE]
+        masks = (
+            with_device(sightings)
+            .withColumns({"first": first, "date": calendar_date(first)})
+            .groupBy(*keys)
+            .agg(F.expr(f"bit_or(shiftleft(1L, int((start - first) div {step}))) as mask"))
+        )
+        entries = self._seen.read(self._seen.append(masks, batch_id))
+        batch = entries.where(F.col("batch") == batch_id)
+        earlier = entries.where(F.col("batch") < batch_id).join(batch, keys, "left_semi")
+        known = earlier.groupBy(*keys).agg(F.bit_or("mask").alias("known"))
+        newcomers = (
+            batch.join(known, keys, "left")
+            .groupBy("place", "first", F.expr("mask & ~coalesce(known, 0)").alias("new"))
+            .count()
+            .withColumn("bit", F.explode(F.sequence(F.lit(0), F.lit(PERIODS_PER_MASK - 1))))
+            .where("getbit(new, bit) = 1")
+            .groupBy("place", (F.col("first") + F.col("bit") * step).alias("start"))
+            .agg(F.sum("count").alias("n_devices"))
+            .withColumn("date", calendar_date(F.col("start")))
+        )
+        return self._newcomers.append(newcomers.hint("rebalance", "date"), batch_id)
+
+    def read(self, days: Iterable[dt.date] | None = None) -> DataFrame:
+        """place, start and n_devices of the periods that start on `days`, or of all periods."""
+        entries = self._newcomers.read_all() if days is None else self._newcomers.read(days)
+        return entries.groupBy("place", "start").agg(F.sum("n_devices").alias("n_devices"))
 
 
 def start_area_presence(
@@ -76,10 +82,11 @@ def start_area_presence(
     time = F.col("utc_timestamp")
     starts = F.sequence(floor_time(time - length, slide) + slide, time, F.lit(slide))
     tagged = tag_areas(drop_anonymous(pings), zone_list)
-    sightings = tagged.select("area", F.explode(starts).alias("window_start"), "caid")
+    sightings = tagged.select("area", F.explode(starts), "caid").toDF("place", "start", "caid")
+    counts = _DeviceCounts(pings.sparkSession, store)
 
     def update(batch: DataFrame, batch_id: int) -> None:
-        _count_newcomers(batch, slide, store, batch_id)
+        counts.add(batch, slide, batch_id)
 
     job = f"area-presence,length={length},slide={slide}"
     return start_batches(sightings, store, job, update, every)
@@ -87,8 +94,7 @@ def start_area_presence(
 
 def area_presence(spark: SparkSession, store: str) -> DataFrame:
     """The counts that `start_area_presence` has stored."""
-    schema = "area string, window_start bigint, n_devices bigint"
-    return _total(read_result(spark, f"{store}/counts", schema), "area", "window_start")
+    return _DeviceCounts(spark, store).read().toDF("area", "window_start", "n_devices")
 
 
 def find_surges(hours: DataFrame, factor: float = 2, least: int = 3) -> DataFrame:
@@ -111,17 +117,22 @@ def start_surge_alerts(
     A late ping also revises the next day, whose alerts it can withdraw.
     """
     sightings = drop_anonymous(drop_unlocated(pings)).select(
-        municipality_key().alias("municipality"),
-        floor_time(F.col("utc_timestamp"), HOUR).alias("hour_start"),
+        municipality_key().alias("place"),
+        floor_time(F.col("utc_timestamp"), HOUR).alias("start"),
         "caid",
     )
+    counts = _DeviceCounts(pings.sparkSession, store)
 
     def update(batch: DataFrame, batch_id: int) -> None:
-        counts = _count_newcomers(batch, HOUR, store, batch_id)
-        revised = {day + step * ONE_DAY for day in counts.touched_days for step in (0, 1)}
-        compared = counts.read(revised | {day - ONE_DAY for day in revised})
-        alerts = find_surges(_total(compared, "date", "municipality", "hour_start"), factor, least)
-        replace_result_days(alerts.where(F.col("date").isin(revised)), f"{store}/alerts", revised)
+        changed = counts.add(batch, HOUR, batch_id)
+        revised = {*changed, *(day + ONE_DAY for day in changed)}
+        hours = counts.read(revised | {day - ONE_DAY for day in revised})
+        alerts = (
+            find_surges(hours.toDF("municipality", "hour_start", "n_devices"), factor, least)
+            .withColumn("date", calendar_date(F.col("hour_start")))
+            .where(F.col("date").isin(revised))
+        )
+        replace_result_days(alerts, f"{store}/alerts", revised)
 
     job = f"surge-alerts,factor={factor:g},least={least}"
     return start_batches(sightings, store, job, update, every)

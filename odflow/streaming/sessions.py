@@ -1,9 +1,9 @@
 """Sessions of device activity, kept current as pings arrive.
 
 Spark's session windows either drop late rows or rewrite every session on every batch. This job
-instead reduces a batch to fragments, one per device and stretch of `gap` seconds, and rebuilds the
-sessions of the UTC days they touch. A device has only so many fragments a day, however often it
-pings. Sessions that cross midnight are joined up when they are read.
+instead reduces a batch to fragments, one per device and stretch of `gap` seconds, and merges them
+into the stored sessions of just those devices and UTC days. A device has only so many sessions a
+day, however often it pings. Sessions that cross midnight are joined up when they are read.
 """
 
 from __future__ import annotations
@@ -14,19 +14,14 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from odflow.functions.clock import DAY, calendar_date, floor_time, second_of_day
+from odflow.functions.clock import calendar_date, floor_time
 from odflow.operators.endpoints import merge_ends, trajectory_ends
 from odflow.operators.pings import located_device_tracks, spell_zones
 from odflow.streaming.runner import start_batches
-from odflow.streaming.tables import BatchLog, read_result, replace_result_days
+from odflow.streaming.tables import ENDS_SCHEMA, BatchLog
 
 SESSION_GAP = 1800
 
-_DAY_SESSIONS = (
-    "date date, caid string, source int, target int, "
-    "first_time bigint, last_time bigint, n_pings bigint"
-)
-
 
 def join_fragments(fragments: DataFrame, keys: Sequence[str], gap: int) -> DataFrame:
     """Merge each device's fragments that overlap or lie at most `gap` seconds apart."""
@@ -38,32 +33,39 @@ def join_fragments(fragments: DataFrame, keys: Sequence[str], gap: int) -> DataF
     return merge_ends(numbered, [*keys, "caid", "session"]).drop("session")
 
 
+def _session_log(spark: SparkSession, store: str) -> BatchLog:
+    return BatchLog(spark, f"{store}/sessions", f"date date, caid string, {ENDS_SCHEMA}")
+
+
+def _current(entries: DataFrame) -> DataFrame:
+    """The sessions of each device and day as the last batch that touched them left them."""
+    latest = F.col("batch") == F.max("batch").over(Window.partitionBy("caid", "date"))
+    return entries.withColumn("latest", latest).where("latest").drop("batch", "latest")
+
+
 def start_device_sessions(
     pings: DataFrame, store: str, every: str | None = None, gap: int = SESSION_GAP
 ) -> StreamingQuery:
     """Keep each device's sessions current. A new one starts after over `gap` silent seconds."""
-    time = F.col("utc_timestamp")
+    time, log = F.col("utc_timestamp"), _session_log(pings.sparkSession, store)
     tracks = located_device_tracks(pings.withColumn("date", calendar_date(time)))
 
     def update(batch: DataFrame, batch_id: int) -> None:
         stretches = batch.withColumn("stretch", floor_time(time, gap))
         fragments = trajectory_ends(stretches, ["date", "caid", "stretch"]).drop("stretch")
-        log = BatchLog(f"{store}/fragments", fragments, batch_id)
-        sessions = join_fragments(log.read(log.touched_days), ["date"], gap)
-        replace_result_days(sessions, f"{store}/sessions", log.touched_days)
+        days = [row.date for row in batch.select("date").distinct().collect()]
+        touched = batch.select("caid", "date").distinct()
+        earlier = log.read(days).where(F.col("batch") < batch_id)
+        known = _current(earlier.join(touched, touched.columns, "left_semi"))
+        log.append(join_fragments(fragments.unionByName(known), ["date"], gap), batch_id)
 
     return start_batches(tracks, store, f"device-sessions,gap={gap}", update, every)
 
 
 def device_sessions(spark: SparkSession, store: str, gap: int = SESSION_GAP) -> DataFrame:
     """All sessions so far, open ones included, for the `gap` that the job was started with."""
-    daily = read_result(spark, f"{store}/sessions", _DAY_SESSIONS)
-    near_midnight = (second_of_day(time="first_time") < gap) | (
-        second_of_day(time="last_time") >= DAY - gap
-    )
-    joined = join_fragments(daily.where(near_midnight), [], gap)
-    sessions = joined.unionByName(daily.where(~near_midnight).drop("date"))
-    return spell_zones(sessions).select(
+    daily = _current(_session_log(spark, store).read_all().repartition("caid"))
+    return spell_zones(join_fragments(daily, [], gap)).select(
         "caid",
         F.col("first_time").alias("start_time"),
         F.col("last_time").alias("end_time"),

@@ -15,6 +15,10 @@ from pyspark.sql import functions as F
 from odflow.filesystem import Folder
 from odflow.sources.tables import read_if_present, small_table
 
+# How the logs hold the ends of a part of a trajectory, with municipalities as numbers.
+ENDS_SCHEMA = "source int, target int, first_time bigint, last_time bigint, n_pings bigint"
+DEVICE_SCHEMA = "device bigint, device_check bigint"
+
 
 def _replace_partitions(rows: DataFrame, path: str, *partition: str) -> None:
     writer = rows.write.option("partitionOverwriteMode", "dynamic")
@@ -22,26 +26,31 @@ def _replace_partitions(rows: DataFrame, path: str, *partition: str) -> None:
 
 
 class BatchLog:
-    """A log, opened by adding one batch's `rows` to it."""
+    """A log at `path` whose entries have the columns of `schema`, a `date` among them."""
+
+    def __init__(self, spark: SparkSession, path: str, schema: str) -> None:
+        self._spark, self._folder = spark, Folder(spark, path)
+        self._schema = f"{schema}, batch bigint"
 
-    def __init__(self, path: str, rows: DataFrame, batch_id: int) -> None:
-        self._entries = rows.withColumn("batch", F.lit(batch_id).cast("long"))
-        self._folder = Folder(rows.sparkSession, path)
-        _replace_partitions(self._entries, path, "date", "batch")
+    def append(self, rows: DataFrame, batch_id: int) -> list[dt.date]:
+        """Add the entries of one batch, and return the days they belong to."""
+        entries = rows.withColumn("batch", F.lit(batch_id))
+        _replace_partitions(entries, self._folder.path, "date", "batch")
         written = self._folder.glob(f"date=*/batch={batch_id}")
-        self.touched_days = [
-            dt.date.fromisoformat(name.partition("/")[0].removeprefix("date=")) for name in written
-        ]
+        return [dt.date.fromisoformat(name.split("/")[0].removeprefix("date=")) for name in written]
 
     def read(self, days: Iterable[dt.date]) -> DataFrame:
         """The entries of all batches so far for `days`, with their `batch`."""
-        spark, schema = self._entries.sparkSession, self._entries.schema
         names = [name for day in days if self._folder.exists(name := f"date={day}")]
-        reader = spark.read.schema(schema).option("basePath", self._folder.path)
         if not names:
-            return self._entries.limit(0)
+            return small_table(self._spark, [], self._schema)
+        reader = self._spark.read.schema(self._schema).option("basePath", self._folder.path)
         return reader.parquet(*(self._folder / name for name in names))
 
+    def read_all(self) -> DataFrame:
+        """The entries of all batches and days, with their `batch`."""
+        return read_if_present(self._spark, self._folder.path, self._schema)
+
 
 def replace_result_days(rows: DataFrame, path: str, days: Iterable[dt.date]) -> None:
     """Make `rows` the content of `days`, including those days for which no row is left."""

@@ -119,6 +119,12 @@ def test_heavy_devices_and_bursts_are_found(spark):
     assert measure_load(crowd(spark, "7")).has_bursts
 
 
+def test_busy_minutes_are_no_bursts_in_a_table_that_dwarfs_them(spark, settings):
+    steady = spark.range(4_000_000).selectExpr("'hot' as caid", "id div 2 as utc_timestamp")
+    with settings({"spark.odflow.heavyDeviceRows": "100"}):
+        assert measure_load(steady) == DeviceLoad(("hot",), has_bursts=False)
+
+
 @pytest.mark.parametrize("hot_time", ["id", "7"], ids=["one device", "copies of one ping"])
 def test_a_third_of_the_rows_is_not_left_to_one_task(spark, settings, hot_time):
     with settings({"spark.sql.adaptive.enabled": "false", "spark.sql.shuffle.partitions": "24"}):

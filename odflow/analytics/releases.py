@@ -11,8 +11,11 @@ from pyspark.sql import functions as F
 
 from odflow.functions.clock import DAY, second_of_day
 from odflow.functions.draws import secret_draw
-from odflow.operators.endpoints import count_endpoint_flows, device_endpoints
-from odflow.operators.pings import SLICE, located_device_tracks
+from odflow.functions.fingerprints import DEVICE
+from odflow.operators.endpoints import count_endpoint_flows, fingerprinted_ends
+from odflow.operators.pings import SLICE, located_device_tracks, spell_zones
+from odflow.sources.tables import small_table
+from odflow.workspace import checkpoint
 
 POOL = "other"
 
@@ -35,10 +38,11 @@ def suppress_small_cells(flows: DataFrame, least: int = 5) -> DataFrame:
 
 @dataclass(frozen=True)
 class PrivacyBudget:
-    """A differential-privacy guarantee of (`epsilon`, `delta`) for each day of each device.
+    """A differential-privacy budget of (`epsilon`, `delta`) per day that a device contributes.
 
     A device counts on at most `max_days` days of a release, so its whole history is protected by
-    `max_days` times that budget.
+    `max_days` times that budget. Half of `epsilon` goes into choosing the corridors to publish and
+    half into their daily counts.
     """
 
     epsilon: float = 1.0
@@ -49,25 +53,37 @@ class PrivacyBudget:
         if self.epsilon <= 0 or not 0 < self.delta < 0.5 or self.max_days < 1:
             raise ValueError("a budget needs epsilon > 0, 0 < delta < 0.5 and max_days >= 1")
 
+    @property
+    def decay(self) -> float:
+        """How much less likely each further step of noise away from zero is."""
+        return math.exp(-self.epsilon / 2)
+
     @property
     def threshold(self) -> int:
-        """The least noisy count that a cell of one device reaches with probability <= delta."""
-        return 1 + math.ceil(-math.log(self.delta * (1 + math.exp(-self.epsilon))) / self.epsilon)
+        """The least noisy count that one lone device reaches with probability <= delta."""
+        return 1 + math.ceil(math.log(self.delta * (1 + self.decay), self.decay))
 
     @property
     def noise_sd(self) -> float:
         """The standard deviation of the noise added to each count."""
-        ratio = math.exp(-self.epsilon)
-        return math.sqrt(2 * ratio) / (1 - ratio)
+        return math.sqrt(2 * self.decay) / (1 - self.decay)
+
+    def noise(self, secret: str, *cell: str) -> Column:
+        """Two-sided geometric noise that is fixed by `secret` and the columns of a `cell`."""
+        up, down = (
+            F.floor(F.log(self.decay, secret_draw(secret, F.lit(side), *map(F.col, cell))))
+            for side in ("up", "down")
+        )
+        return up - down
 
 
 def bounded_contributions(pings: DataFrame, max_days: int, secret: str) -> DataFrame:
     """One cell per device and day, from first to last municipality, on `max_days` random days."""
     tracks = located_device_tracks(pings).where(second_of_day().between(0, DAY - 1))
-    draw = secret_draw(secret, F.lit("day"), F.col("caid"), F.col("date"))
-    turn = F.row_number().over(Window.partitionBy("caid").orderBy(draw, "date"))
-    days = device_endpoints(tracks, ["date"]).select("date", "caid", "source", "target")
-    return days.withColumn("turn", turn).where(F.col("turn") <= max_days).drop("turn")
+    draw = secret_draw(secret, F.lit("day"), F.col("device"), F.col("date"))
+    turn = F.row_number().over(Window.partitionBy(*DEVICE).orderBy(draw, "date"))
+    days = fingerprinted_ends(tracks, ["date"]).select("date", *DEVICE, "source", "target")
+    return spell_zones(days.withColumn("turn", turn).where(F.col("turn") <= max_days).drop("turn"))
 
 
 def private_od_release(
@@ -75,20 +91,35 @@ def private_od_release(
 ) -> DataFrame:
     """Differentially private daily matrices: date, source, target, `noisy_devices`, `noise_sd`.
 
-    Each count gets two-sided geometric noise and is released only if it then reaches the budget's
-    threshold, so that the mere presence of a cell gives nobody away. The noise is derived from
-    `secret`, fresh for every release unless given, so a retried task cannot leak a second draw.
-    The secret shows in Spark's plans and event logs: guard those like the pings themselves.
+    The mere presence of a cell could give somebody away. A corridor is therefore only published if
+    the noisy number of devices that use it in the whole period reaches the budget's threshold, and
+    then on every date, used or not. All other corridors are pooled as `other`. The span of dates is
+    taken to be public. A count that the noise makes negative is shown as 0.
+
+    The noise is derived from `secret`, fresh for every release unless given, so a retried task
+    cannot leak a second draw. The secret shows in Spark's plans and event logs: guard those like
+    the pings themselves.
     """
     secret = secret or secrets.token_hex(32)
-    cell = ["date", "source", "target"]
-
-    def geometric(side: str) -> Column:
-        return F.floor(-F.ln(secret_draw(secret, F.lit(side), *map(F.col, cell))) / budget.epsilon)
-
-    noisy = F.col("peso") + geometric("up") - geometric("down")
+    ends, cell = ["source", "target"], ["date", "source", "target"]
+    days = checkpoint(bounded_contributions(pings, budget.max_days, secret))
+    users = days.groupBy(*ends).agg(F.count_distinct(*DEVICE).alias("n"))
+    chosen = users.where(F.col("n") + budget.noise(secret, *ends) >= budget.threshold)
+
+    flows = (
+        count_endpoint_flows(days, ["date"])
+        .join(chosen, ends, "left")
+        .withColumns({end: F.when(F.col("n").isNull(), POOL).otherwise(F.col(end)) for end in ends})
+        .groupBy(*cell)
+        .agg(F.sum("peso").alias("peso"))
+    )
+    pool = small_table(pings.sparkSession, [(POOL, POOL)], "source string, target string")
+    noisy = F.greatest(F.coalesce("peso", F.lit(0)) + budget.noise(secret, *cell), F.lit(0))
     return (
-        count_endpoint_flows(bounded_contributions(pings, budget.max_days, secret), ["date"])
+        chosen.select(*ends)
+        .union(pool)
+        .withColumn("dates", pings.agg(F.sequence(F.min("date"), F.max("date"))).scalar())
+        .withColumn("date", F.explode("dates"))
+        .join(flows, cell, "left")
         .select(*cell, noisy.alias("noisy_devices"), F.lit(budget.noise_sd).alias("noise_sd"))
-        .where(F.col("noisy_devices") >= budget.threshold)
     )

@@ -15,6 +15,10 @@ from odflow.workspace import checkpoint
 
 # A period is a band, or the time outside all bands, on a weekday or a weekend day.
 N_PERIODS = 2 * (len(BANDS) + 1)
+# The same people come back to a zone, so its visits never count as more than this many.
+MOST_EVIDENCE = 25
+# Sums of multiples of this are exact in doubles.
+EVIDENCE_STEP = 2**-10
 
 
 def zone_rhythms(pings: DataFrame) -> DataFrame:
@@ -43,16 +47,22 @@ def classify_land_use(pings: DataFrame, census_zones: DataFrame) -> DataFrame:
 
     The model is multinomial naive Bayes over a zone's visits per period. It consists of sums, so
     a labelled zone is judged exactly as if it had not been labelled, by taking its own visits out
-    of its class. Agreement with the known labels is therefore an honest measure of accuracy.
+    of its class. Agreement with the known labels is therefore an honest measure of accuracy. The
+    visits of a busy zone are scaled down, so that no single zone defines its class.
     """
     period = F.coalesce("band_no", F.lit(0)) * 2 + is_weekend().cast("int")
     visits = F.array(*(F.count_if(F.col("period") == p) for p in range(N_PERIODS)))
+    scale = MOST_EVIDENCE / (MOST_EVIDENCE + F.col("n_visits"))
+    evidence = F.transform("visits", lambda n: F.rint(n * scale / EVIDENCE_STEP) * EVIDENCE_STEP)
     zones = checkpoint(
         with_device(with_band(zone_tracks(pings)))
         .groupBy(*DEVICE, "zone", "date", period.alias("period"))
         .count()
         .groupBy(F.col("zone").alias("cvegeo"))
-        .agg(F.sum("count").alias("n_pings"), visits.alias("visits"))
+        .agg(
+            F.sum("count").alias("n_pings"), F.count("*").alias("n_visits"), visits.alias("visits")
+        )
+        .withColumn("visits", evidence)
         .join(census_zones.select("cvegeo", "land_use"), "cvegeo")
     )
     class_visits = F.array(*(F.sum(F.col("visits")[p]) for p in range(N_PERIODS)))

@@ -99,15 +99,22 @@ def test_the_sample_follows_the_same_devices_whatever_else_is_in_the_table(spark
 def test_a_device_contributes_one_cell_a_day_on_a_limited_number_of_days(spark):
     days = [DAY + dt.timedelta(n) for n in range(9)]
     rows = [ping("d", (A, B)[hour % 2], hour * 3600, day) for day in days for hour in range(10)]
-    cells = rows_of(releases.bounded_contributions(pings_of(spark, rows), 4, SECRET))
+    kept = releases.bounded_contributions(pings_of(spark, rows), 4, SECRET)
+    cells = rows_of(kept, "date", "source", "target")
     assert len({cell[0] for cell in cells}) == len(cells) == 4
-    assert {cell[1:] for cell in cells} == {("d", "09002", "09003")}
+    assert {cell[1:] for cell in cells} == {("09002", "09003")}
+
+
+def corridors(pings: DataFrame, budget: releases.PrivacyBudget) -> DataFrame:
+    release = releases.private_od_release(pings, budget, SECRET)
+    return release.where(F.col("source") != releases.POOL)
 
 
 def test_release_noise_has_the_distribution_that_the_guarantee_needs(spark):
-    budget = releases.PrivacyBudget(epsilon=1.0)
+    # The counts get half of this budget.
+    budget = releases.PrivacyBudget(epsilon=2.0)
     pings = generated_pings(spark, 200_000, "id", "id % 5000")
-    noise = releases.private_od_release(pings, budget, SECRET).toPandas().noisy_devices - 40
+    noise = corridors(pings, budget).toPandas().noisy_devices - 40
     assert len(noise) == 5000
     assert noise.std() == pytest.approx(budget.noise_sd, rel=0.05)
     shares = noise.value_counts(normalize=True)
@@ -117,9 +124,19 @@ def test_release_noise_has_the_distribution_that_the_guarantee_needs(spark):
 
 def test_a_lone_device_shows_no_more_often_than_delta_allows(spark):
     pings = generated_pings(spark, 20_000, "id", "id")
-    lax = releases.private_od_release(pings, releases.PrivacyBudget(delta=0.05), SECRET)
-    assert 0 < lax.count() <= 0.05 * 20_000
-    assert releases.private_od_release(pings, releases.PrivacyBudget(delta=1e-9), SECRET).isEmpty()
+    assert 0 < corridors(pings, releases.PrivacyBudget(delta=0.05)).count() <= 0.05 * 20_000
+    assert corridors(pings, releases.PrivacyBudget(delta=1e-9)).isEmpty()
+
+
+def test_a_corridor_shows_on_every_date_and_one_devices_daily_habit_on_none(spark):
+    crowd_on_first_day = generated_pings(spark, 500, "id", "1")
+    habit = generated_pings(spark, 60, "'regular'", "2", day="id")
+    budget = releases.PrivacyBudget(max_days=60)
+    release = releases.private_od_release(crowd_on_first_day.union(habit), budget, SECRET)
+    assert rows_of(release.groupBy("source").count()) == [("01001", 60), ("other", 60)]
+    assert release.toPandas().noisy_devices.agg(["min", "max"]).tolist() == pytest.approx(
+        [0, 500], rel=0.05
+    )
 
 
 def test_noise_repeats_within_a_release_but_not_between_releases(spark, large_tables):

@@ -9,6 +9,8 @@ from odflow.functions.draws import uniform_draw
 from odflow.functions.fingerprints import DEVICE, with_device
 from odflow.operators.pings import drop_anonymous, located_device_tracks, municipal_tracks
 from odflow.operators.quantiles import exact_percentiles
+from odflow.sources.tables import with_date
+from odflow.workspace import checkpoint
 
 
 def device_activity_screen(pings: DataFrame, factor: int = 20) -> DataFrame:
@@ -46,33 +48,34 @@ def device_activity_screen(pings: DataFrame, factor: int = 20) -> DataFrame:
 
 
 def panel_retention(pings: DataFrame) -> DataFrame:
-    """For the devices first seen on each date: how many are active, or still to be seen, later."""
-    devices = with_device(drop_anonymous(pings)).select(*DEVICE, "date").distinct()
+    """For the devices first seen on each date: how many are active, or still to be seen, later.
+
+    A cohort has a row for every day up to the last date of the pings, with or without activity.
+    """
     device = Window.partitionBy(*DEVICE)
-    seen = (
-        devices.withColumn("cohort_date", F.min("date").over(device))
+    seen = checkpoint(
+        with_device(drop_anonymous(pings))
+        .select(*DEVICE, "date")
+        .distinct()
+        .withColumn("cohort_date", F.min("date").over(device))
         .withColumn("is_last", F.col("date") == F.max("date").over(device))
-        .groupBy("cohort_date", F.datediff("date", "cohort_date").alias("seen_after"))
-        .agg(F.count("*").alias("n_seen"), F.count_if("is_last").alias("n_last"))
+        .groupBy("cohort_date", F.datediff("date", "cohort_date").alias("days_since"))
+        .agg(F.count("*").alias("n_active"), F.count_if("is_last").alias("n_leaving"))
+    )
+    calendar = (
+        seen.where("days_since = 0")
+        .withColumn("horizon", F.datediff(pings.agg(F.max("date")).scalar(), "cohort_date"))
+        .select("cohort_date", F.explode(F.sequence(F.lit(0), "horizon")).alias("days_since"))
     )
-    cohort = Window.partitionBy("cohort_date").orderBy("seen_after")
-    horizon = F.datediff("last_date", "cohort_date") + 1
-    # Each row also stands for the days up to the next row, on which nobody was seen.
-    covered = F.sequence("seen_after", F.coalesce(F.lead("seen_after").over(cohort), horizon) - 1)
-    on_the_day = F.col("days_since") == F.col("seen_after")
-    gone = F.col("n_gone") - F.when(on_the_day, F.col("n_last")).otherwise(0)
+    cohort = Window.partitionBy("cohort_date")
     return (
-        seen.withColumn("last_date", pings.agg(F.max("date")).scalar())
-        .withColumn("cohort_size", F.first("n_seen").over(cohort))
-        .withColumn("n_gone", F.sum("n_last").over(cohort))
-        .withColumn("covered", covered)
-        .withColumn("days_since", F.explode("covered"))
+        calendar.join(seen, calendar.columns, "left")
+        .fillna(0)
         .select(
-            "cohort_date",
-            "days_since",
-            "cohort_size",
-            F.when(on_the_day, F.col("n_seen")).otherwise(0).alias("n_active"),
-            (F.col("cohort_size") - gone).alias("n_remaining"),
+            *calendar.columns,
+            F.sum("n_leaving").over(cohort).alias("cohort_size"),
+            "n_active",
+            F.sum("n_leaving").over(cohort.orderBy(F.desc("days_since"))).alias("n_remaining"),
         )
     )
 
@@ -89,7 +92,7 @@ def sample_devices(pings: DataFrame, share: float = 0.1, seed: str = "panel") ->
 def write_device_sample(pings: DataFrame, table: str, share: float = 0.1) -> DataFrame:
     """Write `sample_devices` as a new table, and return each chosen device's pings and dates."""
     sample_devices(pings, share).write.parquet(table)
-    sample = pings.sparkSession.read.schema(pings.schema).parquet(table)
+    sample = with_date(pings.sparkSession.read.schema(pings.schema).parquet(table))
     return sample.groupBy("caid").agg(
         F.count("*").alias("n_pings"), F.count_distinct("date").alias("n_dates")
     )

@@ -115,7 +115,8 @@ def panel_retention(spark: SparkSession, tables: str) -> DataFrame:
 
 def device_panel_sample(spark: SparkSession, tables: str) -> DataFrame:
     """Write a repeatable tenth of the devices to the workspace, and list them."""
-    return devices.write_device_sample(read_pings(spark, tables), scratch_folder(spark, "sample"))
+    sample = scratch_folder(spark, "sample")
+    return devices.write_device_sample(read_table(spark, tables, "pings"), sample)
 
 
 def position_spike_filter(spark: SparkSession, tables: str) -> DataFrame:

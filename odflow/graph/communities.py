@@ -116,17 +116,7 @@ def _local_moves(
     n_lanes = math.ceil(n_links / block_links)
 
     def move(block: pd.DataFrame) -> pd.DataFrame:
-        block = block.sort_values(["source", "target"])
-        own = block[block["source"] == block["target"]]
-        links = block[(block["source"] != block["target"]) & block["moves"]]
-        neighbours = {}
-        for source, *link in zip(links["source"], links["target"], links["weight"]):
-            neighbours.setdefault(source, []).append(link)
-        community = dict(zip(block["target"], block["community"]))
-        size = dict(zip(block["community"], block["size"]))
-        move_nodes(neighbours, dict(zip(own["source"], own["strength"])), community, size, volume)
-        nodes = own[["source", "strength"]].rename(columns={"source": "node"})
-        return nodes.assign(community=nodes["node"].map(community))
+        return move_nodes(block, volume)
 
     size = F.sum("strength").over(Window.partitionBy("community")).alias("size")
     links = (

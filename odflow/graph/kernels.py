@@ -3,10 +3,10 @@
 from __future__ import annotations
 
 import sys
-from collections import Counter
 from collections.abc import Iterable
 
 import numpy as np
+import pandas as pd
 from pyspark import cloudpickle
 
 # These functions travel with their tasks, so executors need not have the package installed.
@@ -88,21 +88,35 @@ def earliest_arrivals(origin: str, moves: Iterable[tuple[str, str, int, int]]) -
     return reached
 
 
-def move_nodes(
-    neighbours: dict, strength: dict, community: dict, size: dict, volume: int, sweeps: int = 10
-) -> None:
-    """Move each node of `neighbours` in turn to the community that gains the most modularity.
+def move_nodes(links: pd.DataFrame, volume: int, sweeps: int = 10) -> pd.DataFrame:
+    """Move each source in turn, weakest first, to the community that gains the most modularity.
 
-    `community` and the communities' total strengths in `size` are updated in place.
+    A link has a source, target and weight, the target's `community` with its total strength `size`,
+    and whether the source `moves`. A source's link to itself holds its `strength`. The result has
+    each source as a `node` with its strength and new community.
     """
+    links = links.sort_values(["source", "target"], ignore_index=True)
+    target, _ = pd.factorize(links["target"])
+    held, names = pd.factorize(links["community"], sort=True)
+    community, size = np.zeros(target.max() + 1, int), np.zeros(len(names))
+    community[target], size[held] = held, links["size"]
+    is_own = links["source"] == links["target"]
+    weight, rows_of = links["weight"].mask(is_own, 0).to_numpy(), links.groupby("source").indices
+    nodes = links[is_own].sort_values(["strength", "source"])
+    movers = [
+        (target[own.Index], own.strength, rows_of[own.source])
+        for own in nodes[nodes["moves"]].itertuples()
+    ]
     for _ in range(sweeps):
-        before = dict(community)
-        for node in sorted(neighbours, key=lambda node: (strength[node], node)):
-            pull = Counter({community[node]: 0})
-            for other, weight in neighbours[node]:
-                pull[community[other]] += weight
-            size[community[node]] -= strength[node]
-            community[node] = max(pull, key=lambda c: pull[c] * volume - strength[node] * size[c])
-            size[community[node]] += strength[node]
-        if community == before:
-            return
+        before = community.copy()
+        for node, strength, rows in movers:
+            size[community[node]] -= strength
+            options, option_of_link = np.unique(community[target[rows]], return_inverse=True)
+            gains = np.bincount(option_of_link, weight[rows]) * volume - strength * size[options]
+            if gains.max() > gains[options.searchsorted(community[node])]:
+                community[node] = options[gains.argmax()]
+            size[community[node]] += strength
+        if np.array_equal(community, before):
+            break
+    chosen = names[community[target[nodes.index]]]
+    return nodes[["strength"]].assign(node=nodes["source"], community=chosen)

@@ -14,6 +14,7 @@ from odflow.operators.transitions import DWELL_SECONDS, is_move, next_ping
 from odflow.workspace import checkpoint
 
 MOVE = ("date", "caid", "utc_timestamp", "source", "target")
+DAY_TYPE_AND_BAND = ["weekend", "band_no"]
 HELD_OUT_DAYS = 7
 # A move from A to B counts this much as evidence that the device also goes from B to A.
 RETURN_WEIGHT = 0.5
@@ -27,6 +28,17 @@ def _likeliest(options: DataFrame, keys: Sequence[str], score: Column, name: str
     return options.groupBy(*keys).agg(F.min(F.struct(-score, "target"))["target"].alias(name))
 
 
+def _evidence(moves: DataFrame) -> DataFrame:
+    """Each move, and more weakly its way back, as a `weight` on a device's source and target."""
+    onward = F.struct("source", "target", F.lit(1.0).alias("weight"))
+    back = F.struct(
+        F.col("target").alias("source"),
+        F.col("source").alias("target"),
+        F.lit(RETURN_WEIGHT).alias("weight"),
+    )
+    return moves.select("caid", F.inline(F.array(onward, back)))
+
+
 def predict_next_municipality(
     pings: DataFrame, held_out_days: int = HELD_OUT_DAYS, dwell: int = DWELL_SECONDS
 ) -> DataFrame:
@@ -40,14 +52,7 @@ def predict_next_municipality(
     moves = next_ping(municipal_tracks(drop_anonymous(pings)), keep=is_move(dwell))
     moves = checkpoint(moves.select(*MOVE, held_out.alias("held_out")))
 
-    onward = F.struct("source", "target", F.lit(1.0).alias("weight"))
-    back = F.struct(
-        F.col("target").alias("source"),
-        F.col("source").alias("target"),
-        F.lit(RETURN_WEIGHT).alias("weight"),
-    )
-    weight = F.sum("weight").alias("weight")
-    evidence = moves.where("not held_out").select("caid", F.inline(F.array(onward, back)))
+    evidence, weight = _evidence(moves.where("not held_out")), F.sum("weight").alias("weight")
     habits = evidence.groupBy("caid", "source", "target").agg(weight)
     share = F.col("weight") / F.sum("weight").over(Window.partitionBy("source"))
     crowd = checkpoint(evidence.groupBy("source", "target").agg(weight).withColumn("share", share))
@@ -67,6 +72,25 @@ def predict_next_municipality(
     )
 
 
+def _national_history(days: DataFrame, training: DataFrame) -> DataFrame:
+    """Each held-out date and band, with all the training departures in that band.
+
+    `national` counts those on the `n_days` days of the same type, `any_day` those on `all_days`.
+    """
+    n_days = days.where("not held_out").groupBy("weekend").agg(F.count("*").alias("n_days"))
+    national = training.groupBy(*DAY_TYPE_AND_BAND).agg(F.sum("actual").alias("national"))
+    any_day = training.groupBy("band_no").agg(F.sum("actual").alias("any_day"))
+    return (
+        days.where("held_out")
+        .select("date", "weekend", every_band())
+        .join(n_days, "weekend", "left")
+        .join(national, DAY_TYPE_AND_BAND, "left")
+        .join(any_day, "band_no", "left")
+        .withColumn("all_days", n_days.agg(F.sum("n_days")).scalar())
+        .fillna(0)
+    )
+
+
 def forecast_departures(counts: Tally, held_out_days: int = HELD_OUT_DAYS) -> DataFrame:
     """The `actual` and `forecast` departures of each source per band of the held-out days.
 
@@ -82,20 +106,9 @@ def forecast_departures(counts: Tally, held_out_days: int = HELD_OUT_DAYS) -> Da
     departures = counts.counts().groupBy(*SLICE, "source").agg(F.sum("n_moves").alias("actual"))
     training = departures.join(days.where("not held_out"), "date")
 
-    n, kind = F.sum("actual"), ["weekend", "band_no"]
-    n_days = days.where("not held_out").groupBy("weekend").agg(F.count("*").alias("n_days"))
-    national = training.groupBy(*kind).agg(n.alias("national"))
-    any_day = training.groupBy("band_no").agg(n.alias("any_day"))
-    slices = (
-        days.where("held_out")
-        .select("date", "weekend", every_band())
-        .join(n_days, "weekend", "left")
-        .join(national, kind, "left")
-        .join(any_day, "band_no", "left")
-        .withColumn("all_days", n_days.agg(F.sum("n_days")).scalar())
-        .fillna(0)
-    )
-    sources = training.groupBy("source").agg(n.alias("total"))
+    slices = _national_history(days, training)
+    own = training.groupBy("source", *DAY_TYPE_AND_BAND).agg(F.sum("actual").alias("own"))
+    sources = own.groupBy("source").agg(F.sum("own").alias("total"))
     share = F.col("total") / sources.agg(F.sum("total")).scalar()
     expected = F.col("share") * F.col("national")
     correction = (F.col("own") + RHYTHM_WEIGHT) / (expected + RHYTHM_WEIGHT)
@@ -106,7 +119,7 @@ def forecast_departures(counts: Tally, held_out_days: int = HELD_OUT_DAYS) -> Da
         sources.withColumn("share", share)
         .withColumn("slices", slices.agg(F.collect_list(F.struct(*slices.columns))).scalar())
         .select("source", "share", F.inline("slices"))
-        .join(training.groupBy("source", *kind).agg(n.alias("own")), ["source", *kind], "left")
+        .join(own, ["source", *DAY_TYPE_AND_BAND], "left")
         .join(departures, [*SLICE, "source"], "left")
         .fillna(0, ["own", "actual"])
         .select(*SLICE, "source", "actual", forecast.alias("forecast"))

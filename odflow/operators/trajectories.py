@@ -26,10 +26,11 @@ def _identity(rows: DataFrame) -> list[str]:
 
 
 def _grouped(rows: DataFrame, device: Sequence[str], part: Column) -> tuple[DataFrame, list[str]]:
-    """`rows` with the columns that identify a part of a trajectory, and their names."""
+    """`rows` dealt out by `part` of a trajectory, and the columns that identify such a part."""
+    group = ["_part", *device]
+    dealt = rows.withColumn("_part", part).repartition(*group)
     # Spark's sort compares a prefix of the first column; a hash there settles most comparisons.
-    columns = {"_hash": F.xxhash64(*device, part), "_part": part}
-    return rows.withColumns(columns), [*columns, *device]
+    return dealt.withColumn("_hash", F.xxhash64(*group)), ["_hash", *group]
 
 
 def with_next(

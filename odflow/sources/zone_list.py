@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -35,10 +36,13 @@ def area_zones(zone_list: DataFrame) -> DataFrame:
 def read_zone_entries(spark: SparkSession, path: str) -> DataFrame:
     """The `cvegeo` of every filled entry of a zone CSV, repeats included.
 
-    Keys are read as text, so leading zeros survive. A file without a `CVEGEO` column, or without
-    any key, raises `ValueError`: it would silently empty every network.
+    Keys are read as text, so leading zeros survive. A missing file raises `ValueError`, and so does
+    one without a `CVEGEO` column or without any key: it would silently empty every network.
     """
-    table = spark.read.options(**CSV_DIALECT).csv(path)
+    try:
+        table = spark.read.options(**CSV_DIALECT).csv(path)
+    except AnalysisException as error:
+        raise ValueError(f"the zone list {path} cannot be read: {error.getCondition()}") from error
     if ZONE_HEADER not in table.columns:
         raise ValueError(f"the zone list {path} has no {ZONE_HEADER} column")
     entries = filled_entries(table.select(F.col(ZONE_HEADER).alias("cvegeo")))

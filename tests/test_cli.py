@@ -52,6 +52,7 @@ def test_publishing_commands(run, tmp_path, capsys, line, n_files, example):
         ("window-network -d 2021-01-15 -t 10:00-06:00 -l @/zones.csv -w 300", 2),
         ("municipal-network -d 2021-01-16 -D 2021-01-15 -w 300", 2),
         ("municipal-network -d 2021-01-15 -w 300 --tz Mars/Olympus", 2),
+        ("zone-network -d 2021-01-15 -l @/absent.csv -w 300", 2),
         ("endpoint-matrix -d 2021-02-30", 2),
         ("endpoint-matrix -d 2021-03-01", 1),
     ],

@@ -16,6 +16,7 @@ from odflow.functions.fingerprints import DEVICE, device_number, has_device
 # Session settings, and their defaults.
 BROADCAST_ROWS = ("spark.odflow.broadcastRows", "500000")
 HEAVY_DEVICE_ROWS = ("spark.odflow.heavyDeviceRows", "50000")
+KNOWN_HEAVY_DEVICES = ("spark.odflow.heavyDevices", None)
 
 # How many pings of a barely heavy device the probe expects to see.
 PROBE_HITS = 500
@@ -46,9 +47,12 @@ class DeviceLoad:
 def measure_load(pings: DataFrame) -> DeviceLoad:
     """Find the devices, the null id included, with about `HEAVY_DEVICE_ROWS` pings or more.
 
-    This runs one small job over two columns. An estimate is enough, because a device is
-    processed exactly whether or not it is found.
+    This scans two columns and counts a sample of them. An estimate is enough, because a device is
+    processed exactly whether or not it is found. Listing the ids in `KNOWN_HEAVY_DEVICES`, with
+    commas between them, saves the scan for a feed that is known to have no bursts.
     """
+    if (known := pings.sparkSession.conf.get(*KNOWN_HEAVY_DEVICES)) is not None:
+        return DeviceLoad((None, *filter(None, map(str.strip, known.split(",")))))
     heavy_rows = int(pings.sparkSession.conf.get(*HEAVY_DEVICE_ROWS))
     fraction = min(1.0, PROBE_HITS / heavy_rows)
     busiest = (

@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from odflow.functions.fingerprints import DEVICE, with_device
@@ -47,39 +47,54 @@ def with_next(
     result, early enough that discarded rows are not shuffled a second time. Devices are told apart
     by their fingerprint, so `caid` is only shuffled if something downstream reads it.
     """
-    device = [*DEVICE, *keys]
-    time, next_time = next(iter(following.items()))
-    order = [F.asc_nulls_last(column) for column in following]
-    given = [*keys, *_identity(rows), *following]
-    columns = [*given, *following.values()]
     keep = F.lit(True) if keep is None else keep
-    rows = with_device(rows).select(given)
-
+    rows = with_device(rows).select(*keys, *_identity(rows), *following)
     if load.has_bursts:
-        folded = rows.groupBy(*rows.columns).agg(F.count("*").alias("_copies"))
-        distinct = with_next(folded, keys, following, DeviceLoad(load.heavy), keep)
-        followed_by_copy = folded.withColumns({new: F.col(old) for old, new in following.items()})
-        return distinct.union(_further_copies(followed_by_copy.where(keep)).select(columns))
+        paired = _pair_folded(rows, [*DEVICE, *keys], following, load, keep)
+    elif load.heavy:
+        paired = _pair_in_segments(rows, [*DEVICE, *keys], following, load, keep)
+    else:
+        whole = Window.partitionBy(*DEVICE, *keys).orderBy(*map(F.asc_nulls_last, following))
+        paired = rows.withColumns(_leads(following, whole)).where(keep)
+    return paired.select(*rows.columns, *following.values())
+
 
-    if not load.heavy:
-        whole = Window.partitionBy(*device).orderBy(*order)
-        leads = {new: F.lead(old).over(whole) for old, new in following.items()}
-        return rows.withColumns(leads).where(keep)
+def _leads(following: Mapping[str, str], window: WindowSpec) -> dict[str, Column]:
+    return {new: F.lead(old).over(window) for old, new in following.items()}
 
+
+def _pair_in_segments(
+    rows: DataFrame, device: list[str], following: Mapping[str, str], load: DeviceLoad, keep: Column
+) -> DataFrame:
+    """Pair rows within each segment, then give a segment's last row the next segment's first."""
+    time, next_time = next(iter(following.items()))
+    order = [F.asc_nulls_last(column) for column in following]
     rows, group = _grouped(rows, device, load.segment(time))
     segment = Window.partitionBy(*group).orderBy(*order)
-    leads = {new: F.lead(old).over(segment) for old, new in following.items()}
+    is_first = F.lag(time).over(segment).isNull()
+    rows = rows.withColumns({**_leads(following, segment), "_first": is_first})
+
     is_last = F.col(next_time).isNull()
     on_seam = F.col("_part").isNotNull() & (F.col("_first") | is_last)
-    rows = rows.withColumns({**leads, "_first": F.lag(time).over(segment).isNull()})
-
+    # A device's seam rows meet under a null part. All other rows keep theirs and pass through.
     rows, group = _grouped(rows.where(on_seam | keep), device, F.when(~on_seam, F.col("_part")))
     seams = Window.partitionBy(*group).orderBy(*order, is_last)
     closed = {
-        new: F.when(is_last, F.lead(old).over(seams)).otherwise(F.col(new))
-        for old, new in following.items()
+        name: F.when(is_last, across).otherwise(F.col(name))
+        for name, across in _leads(following, seams).items()
     }
-    return rows.withColumns(closed).where(keep).select(columns)
+    return rows.withColumns(closed).where(keep)
+
+
+def _pair_folded(
+    rows: DataFrame, device: list[str], following: Mapping[str, str], load: DeviceLoad, keep: Column
+) -> DataFrame:
+    """Pair one of each set of equal rows. All its other copies are followed by a copy."""
+    folded = rows.groupBy(*rows.columns).agg(F.count("*").alias("_copies"))
+    distinct = _pair_in_segments(folded.drop("_copies"), device, following, load, keep)
+    followed_by_copy = folded.withColumns({new: F.col(old) for old, new in following.items()})
+    copies = _further_copies(followed_by_copy.where(keep))
+    return distinct.unionByName(copies, allowMissingColumns=True)
 
 
 def _further_copies(folded: DataFrame) -> DataFrame:

@@ -73,8 +73,8 @@ def stretch_ends(tracks: DataFrame, keys: Sequence[str], dwell: int) -> DataFram
     """Each device's first and last ping per `stretch` of time too short to hold a move.
 
     Pings within one stretch are at most `dwell` seconds apart, so only its two ends can take part
-    in a move. At the standard threshold that leaves any device 288 rows a day, even an id shared
-    by a third of all pings, and the tasks that read the pings do most of the reducing.
+    in a move. At the standard threshold that leaves any device one row per five minutes, even an id
+    shared by a third of all pings, and the tasks that read the pings do most of the reducing.
     """
     if dwell < 0:
         raise ValueError("pings can only be reduced to stretches for a dwell of 0 or more")

@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+import re
 import shlex
+from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
 
+from odflow.catalogue import all_queries
 from odflow.cli import main
 from tests.building import GOLDEN_ROWS, LISTED, B, arrow_table, delivered, ping, write_archive
 
@@ -84,3 +87,9 @@ def test_streams_requests_and_queries(spark, run, tmp_path, awkward, capsys):
     shown = capsys.readouterr().out
     assert all(text in shown for text in ("bad_window", "2020-12-30", "zone_pagerank"))
     assert run(f"query no_such_thing --tables {awkward}") == 2
+
+
+def test_the_guide_describes_every_query():
+    guide = Path(__file__).parents[1].joinpath("QUERIES.md").read_text("utf-8")
+    described = dict(re.findall(r"^\| `(\w+)` \| (.+?) \|", guide, re.MULTILINE))
+    assert described == {name: query.__doc__ for name, query in all_queries().items()}

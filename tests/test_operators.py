@@ -119,6 +119,12 @@ def test_heavy_devices_and_bursts_are_found(spark):
     assert measure_load(crowd(spark, "7")).has_bursts
 
 
+def test_naming_the_heavy_devices_saves_the_scan(spark, settings):
+    unreadable = crowd(spark, "bigint(raise_error('scanned'))")
+    with settings({"spark.odflow.heavyDevices": "hot, warm"}):
+        assert measure_load(unreadable) == DeviceLoad((None, "hot", "warm"))
+
+
 def test_busy_minutes_are_no_bursts_in_a_table_that_dwarfs_them(spark, settings):
     steady = spark.range(4_000_000).selectExpr("'hot' as caid", "id div 2 as utc_timestamp")
     with settings({"spark.odflow.heavyDeviceRows": "100"}):

@@ -105,17 +105,23 @@ def filter_time_window(
 
 def with_band(rows: DataFrame, bands: Bands = BANDS, tz: str = UTC) -> DataFrame:
     """Add `band_no`, the band of `utc_timestamp` on the row's date; null if it is in none."""
-    return rows.withColumn("band_no", band_number(second_of_day(tz), bands))
+    # As a column of its own, the clock is read once rather than once per end of each band.
+    clocked = rows.withColumn("_second", second_of_day(tz))
+    return clocked.withColumn("band_no", band_number(F.col("_second"), bands)).drop("_second")
 
 
-def assign_band(rows: DataFrame, bands: Bands = BANDS, tz: str = UTC) -> DataFrame:
-    """Add `band_no` and keep the rows that have one."""
+def in_some_band(rows: DataFrame, bands: Bands = BANDS, tz: str = UTC) -> Column:
+    """Whether a row of `rows` has a band: one range test if no time falls between two bands."""
     first, last = min(b.first_second for b in bands), max(b.last_second for b in bands)
     gapless = sum(b.last_second - b.first_second + 1 for b in bands) == last - first + 1
     if gapless and is_integral(rows, "utc_timestamp"):
-        # One range test at the scan, instead of working out every row's band twice.
-        return with_band(rows.where(second_of_day(tz).between(first, last)), bands, tz)
-    return with_band(rows, bands, tz).where(F.col("band_no").isNotNull())
+        return second_of_day(tz).between(first, last)
+    return band_number(second_of_day(tz), bands).isNotNull()
+
+
+def assign_band(rows: DataFrame, bands: Bands = BANDS, tz: str = UTC) -> DataFrame:
+    """Add `band_no` and keep the rows that have one."""
+    return with_band(rows.where(in_some_band(rows, bands, tz)), bands, tz)
 
 
 def label_bands(rows: DataFrame, bands: Bands = BANDS) -> DataFrame:

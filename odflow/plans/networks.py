@@ -17,7 +17,6 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from odflow.functions.clock import BANDS, MATRIX_BANDS, MORNING_PEAK, UTC, Bands, ClockRange
 from odflow.functions.keys import unpadded_key
@@ -28,6 +27,7 @@ from odflow.operators.pings import (
     drop_unlocated,
     filter_time_window,
     filter_zones,
+    in_some_band,
     label_bands,
     municipal_tracks,
     with_band,
@@ -65,7 +65,7 @@ def tally_by_band(
     transitions: DataFrame, scope: Sequence[str], bands: Bands = BANDS, tz: str = UTC
 ) -> Tally:
     """Count moves by their departure band, and last pings, in a band or not, as devices."""
-    counted = F.col("band_no").isNotNull()
+    counted = in_some_band(transitions, bands, tz)
     return tally(with_band(transitions, bands, tz), scope, counted, is_last_ping(), ["band_no"])
 
 

@@ -9,6 +9,7 @@ from odflow.functions.draws import uniform_draw
 from odflow.functions.fingerprints import DEVICE, with_device
 from odflow.operators.pings import drop_anonymous, located_device_tracks, municipal_tracks
 from odflow.operators.quantiles import exact_percentiles
+from odflow.sinks.archive import create_archive
 from odflow.sources.tables import with_date
 from odflow.workspace import checkpoint
 
@@ -89,10 +90,12 @@ def sample_devices(pings: DataFrame, share: float = 0.1, seed: str = "panel") ->
     return drop_anonymous(pings).where(uniform_draw(F.lit(seed), F.col("caid")) < share)
 
 
-def write_device_sample(pings: DataFrame, table: str, share: float = 0.1) -> DataFrame:
-    """Write `sample_devices` as a new table, and return each chosen device's pings and dates."""
-    sample_devices(pings, share).write.parquet(table)
-    sample = with_date(pings.sparkSession.read.schema(pings.schema).parquet(table))
+def write_device_sample(pings: DataFrame, root: str, share: float = 0.1) -> DataFrame:
+    """Write `sample_devices` as a new archive, and return each chosen device's pings and dates."""
+    if not 0 < share <= 1:
+        raise ValueError("the share of devices must be above 0 and at most 1")
+    create_archive(sample_devices(pings, share), root)
+    sample = with_date(pings.sparkSession.read.schema(pings.schema).parquet(root))
     return sample.groupBy("caid").agg(
         F.count("*").alias("n_pings"), F.count_distinct("date").alias("n_dates")
     )

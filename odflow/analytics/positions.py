@@ -11,6 +11,7 @@ from odflow.functions.geo import great_circle_km, has_position
 from odflow.operators.pings import drop_anonymous
 from odflow.operators.skew import DeviceLoad, broadcast_if_small, measure_load
 from odflow.operators.trajectories import with_next
+from odflow.sinks.archive import create_archive
 from odflow.workspace import checkpoint
 
 FIX = ("caid", "utc_timestamp", "latitude", "longitude")
@@ -46,11 +47,11 @@ def position_spikes(
     )
 
 
-def remove_position_spikes(pings: DataFrame, table: str, **limits) -> DataFrame:
-    """Write all pings but the `position_spikes` as a new table, and return the spikes."""
+def remove_position_spikes(pings: DataFrame, root: str, **limits) -> DataFrame:
+    """Write all pings but the `position_spikes` as a new archive, and return the spikes."""
     spikes = checkpoint(position_spikes(pings, **limits))
     cleaned = pings.join(broadcast_if_small(spikes.select(*FIX)), list(FIX), "left_anti")
-    cleaned.select(pings.columns).write.parquet(table)
+    create_archive(cleaned.select(pings.columns), root)
     return spikes
 
 

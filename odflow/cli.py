@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import argparse
+import logging
 import sys
 from argparse import Namespace
 from collections.abc import Callable, Sequence
@@ -10,11 +11,14 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
+from odflow.analytics.devices import write_device_sample
+from odflow.analytics.positions import remove_position_spikes
 from odflow.catalogue import all_queries
 from odflow.functions import naming
 from odflow.functions.clock import UTC, date_range, parse_window
 from odflow.jobs import export, late, load, publish, requests
 from odflow.session import build_session
+from odflow.sources.archive import scan_date_range
 from odflow.sources.tables import read_pings, read_table
 from odflow.streaming import landing, networks, presence, sessions
 from odflow.streaming.runner import arriving_pings
@@ -77,6 +81,11 @@ def _days(args: Namespace) -> tuple:
     return args.dataset, date_range(args.date, args.date_end), args.output
 
 
+def _stored_pings(spark: SparkSession, args: Namespace) -> DataFrame:
+    pings = scan_date_range(spark, args.dataset, args.date, args.date_end, skip_missing=True)
+    return pings.drop("date")
+
+
 def _network(args: Namespace) -> dict:
     return {"dwell": args.dwell, "tag": args.suffix, "tz": args.tz}
 
@@ -153,6 +162,20 @@ def upsert_late(spark: SparkSession, args: Namespace) -> Outcome:
     return [publish.DayReport(day, publish.OK) for day in days]
 
 
+@command(DATE, DATE_END, DATASET, OUTPUT)
+def remove_spikes(spark: SparkSession, args: Namespace) -> Outcome:
+    """Copy days into a new archive, without the fixes that jump at impossible speed."""
+    spikes = remove_position_spikes(_stored_pings(spark, args), args.output)
+    return spikes.selectExpr("count(*) as n_spikes", "count(distinct caid) as n_devices")
+
+
+@command(DATE, DATE_END, DATASET, OUTPUT, option("--share", type=float, default=0.1))
+def sample_devices(spark: SparkSession, args: Namespace) -> Outcome:
+    """Copy all pings of a repeatable share of the devices into a new archive, for trial runs."""
+    chosen = write_device_sample(_stored_pings(spark, args), args.output, args.share)
+    return chosen.selectExpr("count(*) as n_devices", "sum(n_pings) as n_pings")
+
+
 @command(INPUT, OUTPUT, option("--kind", required=True, choices=FILE_KINDS))
 def import_published(spark: SparkSession, args: Namespace) -> Outcome:
     """Gather a folder of published CSV files in one Parquet table."""
@@ -224,11 +247,13 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
         for name, function in all_queries().items():
             print(f"{name:30}{function.__doc__}")
         return 0
+    logging.basicConfig(format="odflow: %(message)s")
+    logging.getLogger("odflow").setLevel(logging.INFO)
     try:
         outcome = args.run(spark or build_session(), args)
-    except ValueError as error:
+    except (FileNotFoundError, ValueError) as error:
         print(f"odflow: {error}", file=sys.stderr)
-        return BAD_ARGUMENTS
+        return BAD_ARGUMENTS if isinstance(error, ValueError) else FAILED_DAYS
     if isinstance(outcome, DataFrame):
         outcome.show(SHOWN_ROWS, truncate=False)
         return 0

@@ -24,6 +24,11 @@ def _day_writer(pings: DataFrame) -> DataFrameWriter:
     return pings.withColumns(padded).write.partitionBy(*DAY_COLUMNS)
 
 
+def create_archive(pings: DataFrame, root: str) -> None:
+    """Write `pings` as a new archive. `root` must not exist yet."""
+    _day_writer(pings).parquet(root)
+
+
 def replace_days(pings: DataFrame, root: str) -> None:
     """Make `pings` the whole content of the days they belong to. Other days are left alone."""
     _day_writer(pings).mode("overwrite").option("partitionOverwriteMode", "dynamic").parquet(root)

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 import math
 import tempfile
 import uuid
@@ -12,6 +13,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from odflow.filesystem import Folder
 
+log = logging.getLogger(__name__)
+
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 FEWEST_TASK_ROWS = 20_000
 MOST_TASK_ROWS = 2_000_000
@@ -34,8 +37,10 @@ def shared_folder(spark: SparkSession) -> str:
 
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
-    """A path in the shared folder that no other run uses."""
-    return f"{shared_folder(spark)}/{purpose}-{uuid.uuid4().hex}"
+    """A path in the shared folder that no other run uses. It is logged, so it can be found."""
+    path = f"{shared_folder(spark)}/{purpose}-{uuid.uuid4().hex}"
+    log.info("writing to %s", path)
+    return path
 
 
 def checkpoint(rows: DataFrame) -> DataFrame:

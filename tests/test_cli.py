@@ -11,6 +11,8 @@ import pytest
 
 from odflow.catalogue import all_queries
 from odflow.cli import main
+from odflow.functions.naming import MUNICIPAL_FILES
+from odflow.sources.published import read_published
 from tests.building import GOLDEN_ROWS, LISTED, B, arrow_table, delivered, ping, write_archive
 
 
@@ -58,6 +60,8 @@ def test_publishing_commands(run, tmp_path, capsys, line, n_files, example):
         ("zone-network -d 2021-01-15 -l @/absent.csv -w 300", 2),
         ("endpoint-matrix -d 2021-02-30", 2),
         ("endpoint-matrix -d 2021-03-01", 1),
+        ("remove-spikes -d 2021-03-01", 1),
+        ("sample-devices -d 2021-01-15 --share 10", 2),
     ],
 )
 def test_a_run_that_cannot_publish_says_so_in_its_status(run, tmp_path, line, status):
@@ -76,6 +80,14 @@ def test_from_raw_pings_through_late_ones_to_an_imported_table(spark, run, tmp_p
     assert spark.read.parquet(str(tmp_path / "table")).count() == 7
 
 
+# One of the day's six edges comes from the pings without an id, which are in no sample.
+@pytest.mark.parametrize(("copy", "edges"), [("remove-spikes", 6), ("sample-devices --share 1", 5)])
+def test_a_cleaned_or_sampled_archive_can_be_published(spark, run, tmp_path, copy, edges):
+    assert run(f"{copy} -d 2021-01-14 -D 2021-01-16 -db @/archive -o @/copy") == 0
+    assert run("municipal-network -d 2021-01-15 -w 300 -db @/copy -o @/out") == 0
+    assert read_published(spark, str(tmp_path / "out"), MUNICIPAL_FILES).count() == edges
+
+
 def test_streams_requests_and_queries(spark, run, tmp_path, awkward, capsys):
     (tmp_path / "inbox").mkdir()
     pq.write_table(arrow_table("pings", GOLDEN_ROWS * 2), tmp_path / "inbox/first.parquet")

@@ -83,7 +83,7 @@ def test_the_sample_is_a_tenth_of_the_devices_with_all_their_pings(spark, large_
     n_devices = pings.select("caid").dropna().distinct().count()
     assert abs(chosen.count() - n_devices / 10) <= math.sqrt(n_devices)
     theirs = pings.join(chosen, "caid", "left_semi")
-    assert_same_rows(spark.read.parquet(table), theirs)
+    assert_same_rows(spark.read.parquet(table).select(theirs.columns), theirs)
     activity = theirs.groupBy("caid").agg(F.count("*"), F.count_distinct("date"))
     assert rows_of(chosen) == rows_of(activity)
     assert_same_rows(queries.device_panel_sample(spark, large_tables), chosen)

@@ -26,7 +26,13 @@ from odflow.operators.tally import Tally
 from odflow.operators.transitions import DWELL_SECONDS
 from odflow.plans.networks import endpoint_rows, municipal_tally, zone_tally
 from odflow.sinks.csv_files import empty_existing, file_manifest, write_band_csv, write_matrix_csv
-from odflow.sources.archive import available_days, days_of, scan_days
+from odflow.sources.archive import (
+    MissingColumnsError,
+    available_days,
+    days_of,
+    require_columns,
+    scan_days,
+)
 from odflow.sources.zone_list import read_zone_entries
 from odflow.workspace import checkpoint
 
@@ -37,6 +43,10 @@ MISSING = "missing"
 NO_DEVICES = "no_devices"
 FAILED = "failed"
 
+# A day that counts nothing is checked for these columns before it is published as empty.
+_MUNICIPAL_COLUMNS = ("caid", "utc_timestamp", "cve_ent", "cve_mun")
+_ZONE_COLUMNS = ("caid", "utc_timestamp", "cvegeo")
+
 
 @dataclass(frozen=True)
 class PublishedFile:
@@ -99,6 +109,8 @@ def publish_endpoint_matrices(
         devices = array_sum(F.col("cells.peso"), "long")
         slices = rows.groupBy(*SLICE).agg(F.count("*"), F.sum(devices)).collect()
         sizes = {(day, band): (zones * zones, peso) for day, band, zones, peso in slices}
+        counted = {day for day, _, _, peso in slices if peso}
+        require_columns(spark, dataset, set(found) - counted, _MUNICIPAL_COLUMNS)
         manifest = write_matrix_csv(densify_matrix(rows), days_of(pings), output, bands)
         files = _files_by_day(manifest, sizes)
     return [DayReport(day, OK if day in files else MISSING, files.get(day, ())) for day in days]
@@ -124,7 +136,7 @@ def isolate_failures(
     """
     try:
         return publish(days)
-    except (PySparkException, Py4JJavaError, OSError) as error:
+    except (PySparkException, Py4JJavaError, OSError, MissingColumnsError) as error:
         if len(days) > 1:
             half = len(days) // 2
             return isolate_failures(publish, days[:half]) + isolate_failures(publish, days[half:])
@@ -150,6 +162,9 @@ def _publish_networks(
         slices = counts.band_summary(bands).collect()
         sizes = {(row.date, row.band_no): (row.n_edges, row.n_moves) for row in slices}
         totals = {row.date: row.total_caid for row in slices}
+        counted = {row.date for row in slices if row.n_moves}
+        columns = _MUNICIPAL_COLUMNS if kind == MUNICIPAL_FILES else _ZONE_COLUMNS
+        require_columns(spark, dataset, set(found) - counted, columns)
         manifest = write_band_csv(counts.network(), totals, output, kind, tag, bands)
         for day, files in _files_by_day(manifest, sizes).items():
             reports[day] = DayReport(day, OK, files, totals[day])

@@ -18,6 +18,13 @@ from odflow.sources.tables import partition_date, with_date
 
 DAY_FOLDER = "year=%Y/month=%m/day=%d"
 
+# Whatever the session says: skipping a file would pass a part of a day off as the whole.
+_EVERY_FILE = {"ignoreCorruptFiles": False, "ignoreMissingFiles": False}
+
+
+class MissingColumnsError(ValueError):
+    """The files of a day lack columns that a job reads."""
+
 
 def day_folder(day: dt.date) -> str:
     """The folder of `day`, relative to the root of an archive."""
@@ -50,12 +57,24 @@ def scan_days(
     merge_schema: bool = False,
 ) -> DataFrame:
     """The pings of `days`, which must all be available, with their partition `date`."""
-    reader = spark.read.options(basePath=root, mergeSchema=merge_schema)
+    reader = spark.read.options(basePath=root, mergeSchema=merge_schema, **_EVERY_FILE)
     if schema:
         reader = reader.schema(schema)
     return with_date(reader.parquet(*(f"{root}/{day_folder(day)}" for day in days)))
 
 
+def require_columns(
+    spark: SparkSession, root: str, days: Iterable[dt.date], columns: Sequence[str]
+) -> None:
+    """Raise `MissingColumnsError` if the files of one of `days` lack any of `columns`.
+
+    Read together with other days, such a day would just seem to have nulls there.
+    """
+    for day in days:
+        if missing := sorted(set(columns) - set(scan_days(spark, root, [day]).columns)):
+            raise MissingColumnsError(f"the pings of {day} lack the columns {', '.join(missing)}")
+
+
 def scan_date_range(
     spark: SparkSession,
     root: str,

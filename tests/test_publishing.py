@@ -6,6 +6,7 @@ import datetime as dt
 from pathlib import Path
 from types import SimpleNamespace
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
@@ -162,11 +163,12 @@ def test_a_tag_cannot_lead_out_of_the_folder(spark, dataset, output):
         publish.publish_municipal_networks(spark, dataset, [DAY], output, tag="../up")
 
 
-def test_a_backfill_carries_on_past_an_unreadable_day(spark, dataset, output, tmp_path):
+def test_a_backfill_carries_on_past_an_unreadable_day(spark, settings, dataset, output, tmp_path):
     # Deliberately corrupt, beside a good file of the same day.
     Path(dataset, "year=2021/month=01/day=15/torn.parquet").write_bytes(b"not Parquet at all")
     days = date_range("2021-01-14", NEXT_DAY)
-    reports = publish.backfill_endpoint_matrices(spark, dataset, days, output)
+    with settings({"spark.sql.files.ignoreCorruptFiles": "true"}):
+        reports = publish.backfill_endpoint_matrices(spark, dataset, days, output)
     assert statuses(reports) == ["missing", "failed", "ok"]
     assert "torn.parquet" in reports[1].error
     alone = str(tmp_path / "alone")
@@ -174,6 +176,17 @@ def test_a_backfill_carries_on_past_an_unreadable_day(spark, dataset, output, tm
     assert files(output) == files(alone)
 
 
+@pytest.mark.parametrize("column", ["caid", "cve_mun"])
+def test_a_day_that_lacks_a_column_is_not_published_as_empty(spark, dataset, output, column):
+    file = Path(dataset, "year=2021/month=01/day=16/pings.parquet")
+    pq.write_table(pq.ParquetFile(file).read().drop_columns(column), file)
+    with pytest.raises(ValueError, match=column):
+        publish.publish_municipal_networks(spark, dataset, [DAY, NEXT_DAY], output)
+    reports = publish.backfill_endpoint_matrices(spark, dataset, [DAY, NEXT_DAY], output)
+    assert statuses(reports) == ["ok", "failed"]
+    assert len(files(output)) == 6
+
+
 def test_an_export_cut_short_resumes_to_the_same_files(
     spark, dataset, output, tmp_path, monkeypatch
 ):

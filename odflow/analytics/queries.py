@@ -102,6 +102,12 @@ def edge_weight_errors(spark: SparkSession, tables: str) -> DataFrame:
     return reliability.edge_weight_errors(read_pings(spark, tables))
 
 
+def ping_arrival_delays(spark: SparkSession, tables: str) -> DataFrame:
+    """How many days the pings of each date take to arrive, to choose when to publish."""
+    late = with_date(read_table(spark, tables, "late_pings"))
+    return reliability.arrival_delays(read_pings(spark, tables), late)
+
+
 def late_ping_impact(spark: SparkSession, tables: str) -> DataFrame:
     """How much the late pings would change the municipal network of each day they touch."""
     late = with_date(read_table(spark, tables, "late_pings"))

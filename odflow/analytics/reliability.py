@@ -2,10 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from odflow.analytics.devices import device_activity_screen
+from odflow.functions.clock import calendar_date
 from odflow.functions.fingerprints import DEVICE
 from odflow.functions.weights import per_million_weight
 from odflow.operators.pings import SLICE, drop_anonymous, municipal_tracks
@@ -53,6 +54,24 @@ def edge_weight_errors(pings: DataFrame, dwell: int = DWELL_SECONDS) -> DataFram
     )
 
 
+def arrival_delays(pings: DataFrame, late: DataFrame) -> DataFrame:
+    """How many pings of each UTC `clock_date` came `delay_days` later, and the share in by then.
+
+    This tells how long to wait before a day is published. A stored ping came on the day it is filed
+    under, a `late` one on the day of its delivery. A clock that runs ahead gives a negative delay.
+    """
+    delivered = late.select(calendar_date(F.unix_seconds("delivered_at")), "utc_timestamp")
+    arrivals = pings.select("date", "utc_timestamp").union(delivered)
+    day = Window.partitionBy("clock_date")
+    so_far = F.sum("n_pings").over(day.orderBy("delay_days")) / F.sum("n_pings").over(day)
+    return (
+        arrivals.withColumn("clock_date", calendar_date(F.col("utc_timestamp")))
+        .groupBy("clock_date", F.datediff("date", "clock_date").alias("delay_days"))
+        .agg(F.count("*").alias("n_pings"))
+        .withColumn("share_arrived", so_far)
+    )
+
+
 def late_ping_impact(pings: DataFrame, late: DataFrame, dwell: int = DWELL_SECONDS) -> DataFrame:
     """What adding `late` would do to the municipal network of each day it touches.
 

@@ -320,6 +320,20 @@ SELECT date, band_no, source, target, w, sqrt(sum(n * n)) * 1e6 / max(total_caid
     count(caid) AS n_movers, max(n) / sum(n) AS top_share
 FROM municipal_network JOIN own USING (date, band_no, source, target) GROUP BY ALL"""
 
+PING_ARRIVAL_DELAYS = """
+WITH arrivals AS (
+    SELECT make_date(year, month, day) AS came, utc_timestamp FROM pings
+    UNION ALL SELECT delivered_at::DATE, utc_timestamp FROM late_pings
+),
+delays AS (
+    SELECT to_timestamp(utc_timestamp)::DATE AS clock_date, (came - clock_date)::INT AS delay_days
+    FROM arrivals
+)
+SELECT DISTINCT clock_date, delay_days,
+    count(*) OVER (PARTITION BY clock_date, delay_days) AS n_pings,
+    cume_dist() OVER (PARTITION BY clock_date ORDER BY delay_days) AS share_arrived
+FROM delays"""
+
 _CELLS = """
 SELECT date, band_no, source, target, count(*) AS moves, 0 AS devices
 FROM municipal_moves WHERE band_no IS NOT NULL GROUP BY ALL

@@ -51,6 +51,17 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def checkpoint_and_release(rows: DataFrame) -> DataFrame:
+    """Checkpoint `rows`, and free the shuffle files behind them at once.
+
+    Spark would keep those until its next garbage collection, so that a job of several large phases
+    would need the disk of all of them together.
+    """
+    stored = checkpoint(rows)
+    rows.rdd.cleanShuffleDependencies(blocking=True)
+    return stored
+
+
 @contextmanager
 def step_tables(spark: SparkSession) -> Iterator[Callable[[DataFrame], DataFrame]]:
     """A function that cuts lineage by writing a table, which lasts until the block is left.

@@ -7,16 +7,22 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from odflow.llm.bpe_codec import decode, encode
 from odflow.llm.chat import format_chats
+from odflow.llm.decontamination import flag_contaminated
+from odflow.llm.jaccard_join import similarity_groups
+from odflow.llm.line_dedup import remove_repeated_lines
 from odflow.llm.quality import fit_quality, score_quality
 from odflow.llm.suffix_dedup import remove_repeated_passages
 from odflow.llm.token_counts import count_tokens
+from odflow.llm.toxicity import fit_toxicity, score_toxicity
 from odflow.llm.training import is_held_out
 from odflow.llm.vocabulary import WordVocabulary
 from odflow.sources.tables import read_table
 
 TOKENIZER_FILE = "word_bpe_49k.json"
 CONTEXT_TOKENS = 2048
+TOXIC_FROM = 0.5
 GOOD_FROM = 0.3
 
 
@@ -46,6 +52,13 @@ def suffix_array_dedup(spark: SparkSession, tables: str) -> DataFrame:
     )
 
 
+def toxicity(spark: SparkSession, tables: str) -> DataFrame:
+    """Each document's probability of being toxic, its toxic passages, and if it was held out."""
+    docs = read_table(spark, tables, "documents")
+    model = fit_toxicity(docs, training_labels(spark, tables))
+    return score_toxicity(docs, model).select(*_verdict(TOXIC_FROM), "passages")
+
+
 def quality_classifier(spark: SparkSession, tables: str) -> DataFrame:
     """Each document's probability of being good, and whether it was held out of training."""
     docs = read_table(spark, tables, "documents")
@@ -58,7 +71,35 @@ def chat_formatting(spark: SparkSession, tables: str) -> DataFrame:
     return format_chats(read_table(spark, tables, "conversations"))
 
 
+def line_dedup(spark: SparkSession, tables: str) -> DataFrame:
+    """Each document's text without the runs of lines that occur earlier, and how much went."""
+    return remove_repeated_lines(read_table(spark, tables, "documents").select("doc_id", "text"))
+
+
+def benchmark_decontamination(spark: SparkSession, tables: str) -> DataFrame:
+    """Each document with the benchmark items of which it holds 75% of the 5-word shingles."""
+    docs = read_table(spark, tables, "documents")
+    return flag_contaminated(docs, read_table(spark, tables, "benchmark"))
+
+
 def token_counts(spark: SparkSession, tables: str) -> DataFrame:
     """Each document's bytes and tokens, and whether it exceeds a context of 2,048 tokens."""
     counts = count_tokens(read_table(spark, tables, "documents"), standard_vocabulary())
     return counts.withColumn("over_limit", F.col("n_tokens") > CONTEXT_TOKENS)
+
+
+def ngram_jaccard_join(spark: SparkSession, tables: str) -> DataFrame:
+    """Each document's group of texts that chain by a 5-word Jaccard similarity of 0.75 or more."""
+    return similarity_groups(read_table(spark, tables, "documents")).drop("text_hash")
+
+
+def bpe_round_trip(spark: SparkSession, tables: str) -> DataFrame:
+    """Each document's number of tokens, and digests of its ids and of their decoded text."""
+    vocabulary = standard_vocabulary()
+    encoded = encode(read_table(spark, tables, "documents"), vocabulary)
+    return decode(encoded, vocabulary).select(
+        "doc_id",
+        F.size("ids").cast("long").alias("n_tokens"),
+        F.sha2(F.array_join(F.col("ids").cast("array<string>"), " "), 256).alias("ids_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
+    )

@@ -1,9 +1,9 @@
 """Deleting the later copies of runs of lines, found with a suffix array over line ids.
 
 A line that occurs once is in no repeated run, so only the *stretches* of lines that all recur are
-indexed, and equal stretches once. The suffixes that begin with the same long enough run form an
-interval of the array, which the longest common prefixes reveal. All but the earliest of them are
-copies, and copies that overlap make up a maximal run.
+indexed, and equal stretches once. The suffixes that begin with the same run form an interval of the
+array, which the longest common prefixes reveal. The deepest interval in which a suffix is not the
+earliest gives the maximal run that it is a later copy of.
 """
 
 from __future__ import annotations
@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from odflow.llm.documents import IDENTITY, identified, unused_name, whole_text
-from odflow.llm.suffix_array import SUFFIX, Store, lcp_intervals, suffix_array
+from odflow.llm.suffix_array import SUFFIX, Store, longest_earlier_matches, suffix_array
 from odflow.workspace import checkpoint_and_release, step_tables
 
 # The two halves of a line's 128-bit id, and of a stretch's.
@@ -62,7 +62,7 @@ def repeated_runs(docs: DataFrame, min_lines: int = 2, min_chars: int = 50) -> D
     A line is a copy if it lies in a run of at least `min_lines` lines and `min_chars` characters
     that also starts earlier: in a document with a smaller id, or further up in the same one. So the
     first occurrence of every line stays. `runs` are the maximal ranges of such lines, numbered from
-    0 with `end` excluded. `longest_run` is the most lines that repeat in one piece from such a line.
+    0 with `end` excluded. `longest_run` is the most lines that were copied from one place.
 
     Lines are compared without the spaces, tabs and carriage returns around them. Blank lines are
     passed over, and go only from the inside of a range. Rows that agree in id and text are one
@@ -74,13 +74,13 @@ def repeated_runs(docs: DataFrame, min_lines: int = 2, min_chars: int = 50) -> D
     with step_tables(docs.sparkSession) as store:
         lines = store(_stretches(_lines(docs), min_lines, min_chars))
         stretches = lines.where("position = 0").groupBy(*CONTENT)
-        originals = stretches.agg(F.min(_precedence()).alias("earliest"))
+        originals = stretches.agg(F.min(_precedence()).alias("earliest")).orderBy("earliest")
         originals = store(originals.withColumn("sequence", F.monotonically_increasing_id()))
         lines = lines.join(originals, list(CONTENT))
         is_original = _precedence() == F.col("earliest")
-        whole = lines.where(~is_original).withColumn("shared", F.col("n_lines"))
+        whole = lines.where(~is_original).withColumn("match", F.col("n_lines"))
         partial = _later_copies(store(lines.where(is_original)), min_lines, min_chars, store)
-        copies = [rows.select(*IDENTITY, "line", "ordinal", "shared") for rows in (whole, partial)]
+        copies = [rows.select(*IDENTITY, "line", "ordinal", "match") for rows in (whole, partial)]
         return checkpoint_and_release(_merge(copies[0].union(copies[1])))
 
 
@@ -90,13 +90,16 @@ def _precedence() -> Column:
 
 def _lines(docs: DataFrame) -> DataFrame:
     """Each document's lines that are not blank, by id, and their `ordinal` among those."""
-    exploded = F.posexplode(F.split("text", "\n")).alias("line", "raw")
-    lines = identified(docs).select(*IDENTITY, exploded)
-    trimmed = lines.withColumn("trimmed", F.btrim("raw", F.lit(PADDING))).where("trimmed != ''")
-    ids = [F.xxhash64(F.lit(seed), "trimmed").alias(name) for seed, name in enumerate(LINE_ID)]
-    narrow = trimmed.select(*IDENTITY, "line", F.length("trimmed").alias("n_chars"), *ids)
-    down = Window.partitionBy(*IDENTITY).orderBy("line")
-    return narrow.distinct().withColumn("ordinal", F.row_number().over(down))
+
+    def describe(raw: Column, number: Column) -> Column:
+        trimmed = F.btrim(raw, F.lit(PADDING))
+        ids = [F.xxhash64(F.lit(seed), trimmed).alias(name) for seed, name in enumerate(LINE_ID)]
+        return F.struct(number.alias("line"), F.length(trimmed).alias("n_chars"), *ids)
+
+    lines = F.filter(F.transform(F.split("text", "\n"), describe), lambda line: line["n_chars"] > 0)
+    narrow = identified(docs).select(*IDENTITY, lines.alias("lines")).distinct()
+    exploded = narrow.select(*IDENTITY, F.posexplode_outer("lines").alias("ordinal", "about"))
+    return exploded.dropna(subset="ordinal").select(*IDENTITY, "ordinal", "about.*")
 
 
 def _stretches(lines: DataFrame, min_lines: int, min_chars: int) -> DataFrame:
@@ -115,7 +118,7 @@ def _stretches(lines: DataFrame, min_lines: int, min_chars: int) -> DataFrame:
 
 
 def _later_copies(lines: DataFrame, min_lines: int, min_chars: int, store: Store) -> DataFrame:
-    """The lines of distinct stretches that repeat an earlier run, and how many they have `shared`."""
+    """The lines of distinct stretches that repeat an earlier run, each with its `match`."""
     entries = suffix_array(lines.select(*SUFFIX, F.struct(*LINE_ID).alias("symbol")), store)
     along = Window.partitionBy("sequence").orderBy("position")
     lines = lines.withColumn("chars_before", F.sum("n_chars").over(along) - F.col("n_chars"))
@@ -124,16 +127,9 @@ def _later_copies(lines: DataFrame, min_lines: int, min_chars: int, store: Store
     enough_chars = F.count("*").over(within.rangeBetween(0, max(min_chars, 1) - 1))
     fits = F.col("all_chars") - F.col("chars_before") >= min_chars
     depth = F.when(fits, F.greatest(enough_chars, F.lit(min_lines))).otherwise(F.col("n_lines") + 1)
-    following = entries.select((F.col("index") - 1).alias("index"), F.col("lcp").alias("next_lcp"))
-    entries = entries.join(following, "index", "left")
-    suffixes = store(lines.withColumn("depth", depth).join(entries, list(SUFFIX)))
-
-    suffixes = lcp_intervals(suffixes, F.col("depth"))
-    place = F.struct("earliest", "position")
-    firsts = suffixes.groupBy("interval").agg(F.min(place).alias("first"))
-    copy_end = F.when(place > F.col("first"), F.col("position") + F.col("depth"))
-    covered = suffixes.join(firsts, "interval").withColumn("end", F.max(copy_end).over(along))
-    return covered.where("position < end").withColumn("shared", F.greatest("lcp", "next_lcp"))
+    matched = lines.withColumn("depth", depth).join(longest_earlier_matches(entries), list(SUFFIX))
+    copy_end = F.when(F.col("match") >= F.col("depth"), F.col("position") + F.col("match"))
+    return matched.withColumn("end", F.max(copy_end).over(along)).where("position < end")
 
 
 def _merge(copies: DataFrame) -> DataFrame:
@@ -141,8 +137,8 @@ def _merge(copies: DataFrame) -> DataFrame:
     numbered = copies.withColumn("run", F.col("ordinal") - F.row_number().over(down))
     runs = numbered.groupBy(*IDENTITY, "run").agg(
         F.struct(F.min("line").alias("start"), (F.max("line") + 1).alias("end")).alias("span"),
-        F.max("shared").alias("shared"),
+        F.max("match").alias("match"),
     )
     return runs.groupBy(*IDENTITY).agg(
-        F.sort_array(F.collect_list("span")).alias("runs"), F.max("shared").alias("longest_run")
+        F.sort_array(F.collect_list("span")).alias("runs"), F.max("match").alias("longest_run")
     )

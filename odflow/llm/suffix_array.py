@@ -7,16 +7,21 @@ A sequence is given as rows: its `sequence` number, the `position` from 0, and a
 from __future__ import annotations
 
 from collections.abc import Callable
+from functools import reduce
 from itertools import accumulate
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from odflow.workspace import checkpoint
 
 SUFFIX = ("sequence", "position")
-# Consecutive entries of the array that one window covers.
+_ENTRY = ("index", *SUFFIX, "lcp", "next_lcp", "match")
+# Consecutive entries of the array that one task walks, and the blocks whose leftovers then meet.
 BLOCK_ENTRIES = 1 << 16
+MERGED_BLOCKS = 256
 # `monotonically_increasing_id` has the partition above this many bits of row number.
 ROW_NUMBER_BITS = 33
 
@@ -33,20 +38,53 @@ def suffix_array(symbols: DataFrame, store: Store) -> DataFrame:
     return store(_with_common_prefixes(entries, store))
 
 
-def lcp_intervals(entries: DataFrame, depth: Column) -> DataFrame:
-    """Add `interval`: the first index of the maximal range around an entry with `lcp >= depth`.
+def longest_earlier_matches(entries: DataFrame) -> DataFrame:
+    """Per `SUFFIX` of a suffix array: the `match`, its longest prefix that also starts earlier.
 
-    The depth may differ between suffixes, as long as those that agree up to it have the same.
+    That is the depth of the deepest LCP interval in which it is not the earliest suffix. Tasks walk
+    the intervals within blocks of the array. Only the earliest members of intervals that are open
+    at a block's edge go on, to meet those of the neighbouring blocks.
     """
-    opening = F.when(F.col("lcp") < depth, F.col("index"))
-    blocked = entries.withColumn("block", F.floor(F.col("index") / BLOCK_ENTRIES))
-    # An interval may span many blocks, so each block learns the last opening before it.
-    earlier = Window.orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
-    per_block = blocked.groupBy("block").agg(F.max(opening).alias("last"))
-    carried = per_block.select("block", F.max("last").over(earlier).alias("carried"))
-    own = F.max(opening).over(Window.partitionBy("block").orderBy("index"))
-    joined = blocked.withColumn("own", own).join(carried, "block")
-    return joined.withColumn("interval", F.coalesce("own", "carried")).drop("block", "own", "carried")
+    following = entries.select((F.col("index") - 1).alias("index"), F.col("lcp").alias("next_lcp"))
+    rows = entries.join(following, "index", "left").fillna(0).withColumn("match", F.lit(0))
+    rows = rows.select([F.col(name).cast("long") for name in _ENTRY])
+    schema = ", ".join([*(f"{name} long" for name in _ENTRY), "is_open boolean"])
+    n_entries, span, settled = entries.count(), BLOCK_ENTRIES, []
+    while True:
+        blocks = rows.withColumn("block", F.floor(F.col("index") / span)).groupBy("block")
+        rows = checkpoint(blocks.applyInArrow(_walk_intervals, schema))
+        if span >= n_entries:
+            return reduce(DataFrame.union, settled, rows).select(*SUFFIX, "match")
+        settled.append(rows.where("not is_open"))
+        rows, span = rows.where("is_open"), span * MERGED_BLOCKS
+
+
+def _walk_intervals(block: pa.Table) -> pa.Table:
+    block = block.sort_by("index")
+    index, sequence, position, lcp, next_lcp, match = (block[name].to_numpy() for name in _ENTRY)
+    # What neighbours have in common, from the block's left edge to its right one.
+    between = np.minimum(np.append(lcp, next_lcp[-1]), np.append(lcp[0], next_lcp))
+    turn = np.argsort(np.lexsort((position, sequence)))
+    left, right = _shared_with_earlier(turn, between), _shared_with_earlier(turn[::-1], between[::-1])
+    match = np.max([match, left, right[::-1]], axis=0)
+    to_left, to_right = np.minimum.accumulate(between), np.minimum.accumulate(between[::-1])[::-1]
+    is_open = (match < np.maximum(to_left[:-1], to_right[1:])) | (turn == 0)
+    gaps = np.minimum.reduceat(between, np.append(0, np.flatnonzero(is_open) + 1))
+    lcp, next_lcp = lcp.copy(), next_lcp.copy()
+    lcp[is_open], next_lcp[is_open] = gaps[:-1], gaps[1:]
+    return pa.table([index, sequence, position, lcp, next_lcp, match, is_open], [*_ENTRY, "is_open"])
+
+
+def _shared_with_earlier(turn: np.ndarray, between: np.ndarray) -> list[int]:
+    """Each entry's common prefix with the nearest one before it that has a smaller `turn`."""
+    # Ever later entries, each with the prefix that it shares with the one below it.
+    stack, found = [], []
+    for own, shared in zip(turn.tolist(), between.tolist()):
+        while stack and stack[-1][0] > own:
+            shared = min(shared, stack.pop()[1])
+        found.append(shared if stack else 0)
+        stack.append((own, shared))
+    return found
 
 
 def _along():

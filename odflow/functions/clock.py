@@ -20,9 +20,9 @@ MINUTE = 60
 HOUR = 3600
 DAY = 86400
 
-# 1900-01-01 and 9999-01-01. A broken device clock is held within them before it becomes a date.
-EARLIEST_TIME = -2_208_988_800
-LATEST_TIME = 253_370_764_800
+# 0001-01-03 and 9999-12-30: the times that have a calendar date in every time zone.
+EARLIEST_TIME = -62_135_424_000
+LATEST_TIME = 253_402_128_000
 
 _CLOCK_TIME = re.compile(r"([01]?[0-9]|2[0-3]):([0-5][0-9])(?::([0-5][0-9]))?")
 
@@ -118,20 +118,24 @@ def midnight(date: Column | str = "date") -> Column:
 
 def _wall_clock(time: Column, tz: str) -> Column:
     """Seconds from 1970-01-01 00:00:00 to what a clock in `tz` shows at `time`."""
-    held = F.least(F.greatest(time, F.lit(EARLIEST_TIME)), F.lit(LATEST_TIME))
     if tz == UTC:
-        return held
-    return F.unix_seconds(F.from_utc_timestamp(epoch_to_timestamp(held), time_zone(tz).key))
+        return time
+    # A time beyond the calendar has the offset from UTC of the calendar's nearest end.
+    held = F.least(F.greatest(time, F.lit(EARLIEST_TIME)), F.lit(LATEST_TIME))
+    shown = F.unix_seconds(F.from_utc_timestamp(epoch_to_timestamp(held), time_zone(tz).key))
+    return shown + (time - held)
 
 
 def calendar_date(time: Column, tz: str = UTC) -> Column:
-    """The date in `tz` at `time`."""
-    return F.date_from_unix_date(F.floor(_wall_clock(time, tz) / DAY).cast("int"))
+    """The date in `tz` at `time`. A time outside the years 1 to 9999 stops the job."""
+    date = F.date_from_unix_date(F.floor(_wall_clock(time, tz) / DAY).cast("int"))
+    refusal = F.raise_error(F.format_string("the time %s has no calendar date", time))
+    return F.when(~time.between(EARLIEST_TIME, LATEST_TIME), refusal).otherwise(date)
 
 
 def second_of_day(tz: str = UTC, time: str = "utc_timestamp", date: str = "date") -> Column:
     """Wall-clock seconds since 00:00:00 of `date`; outside 0-86399 for a time on another day."""
-    return (F.col(time) if tz == UTC else _wall_clock(F.col(time), tz)) - midnight(date)
+    return _wall_clock(F.col(time), tz) - midnight(date)
 
 
 def band_number(second: Column, bands: Bands = BANDS) -> Column:

@@ -19,15 +19,21 @@ def _number(code: str) -> Column:
 
 
 def is_located(state: str = "cve_ent", code: str = "cve_mun") -> Column:
-    """Whether both codes are given, as numbers or as text, and fit their digits of the key."""
-    state_fits = _number(state).between(0, 10**STATE_DIGITS - 1)
-    return state_fits & _number(code).between(0, 10**MUNICIPALITY_DIGITS - 1)
+    """Whether both codes are given."""
+    return F.col(state).isNotNull() & F.col(code).isNotNull()
 
 
 def municipality_number(state: str = "cve_ent", code: str = "cve_mun") -> Column:
-    """The key as a number: (2, 4) gives 2004. Null unless the ping `is_located`."""
+    """The key as a number: (2, 4) gives 2004. Null if either code is.
+
+    Codes may be numbers or text. One that does not fit its digits of the key stops the job, since
+    any key made from it would be that of another municipality.
+    """
+    fits = _number(state).between(0, 10**STATE_DIGITS - 1)
+    fits &= _number(code).between(0, 10**MUNICIPALITY_DIGITS - 1)
     number = _number(state) * 10**MUNICIPALITY_DIGITS + _number(code)
-    return F.when(is_located(state, code), number)
+    message = F.format_string("the codes %s and %s make no municipality key", state, code)
+    return F.when(fits, number).when(is_located(state, code), F.raise_error(message))
 
 
 def padded_key(number: Column) -> Column:
@@ -46,8 +52,9 @@ def municipality_key(state: str = "cve_ent", code: str = "cve_mun") -> Column:
 
 
 def municipality_key_unpadded(state: str = "cve_ent", code: str = "cve_mun") -> Column:
-    """The key of older matrix files, whose state is not padded: (2, 4) gives `2004`."""
-    return unpadded_key(municipality_key(state, code))
+    """The key of older matrix files, with the state as given: 2 gives `2004`, "02" `02004`."""
+    own_digits = F.right(municipality_key(state, code), F.lit(MUNICIPALITY_DIGITS))
+    return F.concat(F.col(state).cast("string"), own_digits)
 
 
 def municipality_of(zone: Column | str) -> Column:

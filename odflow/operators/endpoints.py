@@ -33,10 +33,12 @@ def sighting(time: str = "utc_timestamp", zone: str = "zone") -> Column:
     """A time and a municipality number as one number that sorts like the pings, unlocated last.
 
     Spark finds the least number of a group in a hash table, but sorts all rows to find the least
-    struct.
+    struct. A time over a million years from now does not fit, and stops the job.
     """
-    number = F.coalesce(zone, F.lit(_UNLOCATED))
-    return F.col(time).cast("long") % _TIME_RANGE * _NUMBER_RANGE + number
+    seconds, number = F.col(time).cast("long"), F.coalesce(zone, F.lit(_UNLOCATED))
+    refusal = F.raise_error(F.format_string("the time %s is not in epoch seconds", time))
+    fits = seconds.between(-_TIME_RANGE, _TIME_RANGE)
+    return F.when(~fits, refusal).otherwise(seconds * _NUMBER_RANGE + number)
 
 
 def sighted_in(chosen: Column) -> Column:

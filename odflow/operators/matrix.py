@@ -1,7 +1,7 @@
 """Full matrices, zero cells included.
 
 A slice with n municipalities has n * n cells, nearly all of them zero. Only the non-zero cells are
-ever shuffled: the zeros are generated last, in the task that writes or consumes the slice. The
+ever shuffled: the zeros are generated last, by the tasks that write or consume them. The
 arrays involved hold one element per municipality, whatever the number of pings.
 """
 
@@ -14,6 +14,10 @@ from pyspark.sql import functions as F
 
 from odflow.operators.pings import SLICE, spell_zones
 from odflow.operators.skew import spread
+from odflow.workspace import checkpoint
+
+# The rows of one matrix are dealt out to up to this many tasks.
+LANES = 64
 
 
 def observed_zones(banded: DataFrame) -> DataFrame:
@@ -33,8 +37,12 @@ def sparse_rows(zones: DataFrame, flows: DataFrame, keys: Sequence[str] = SLICE)
 
 
 def _with_targets(sources: DataFrame) -> DataFrame:
-    in_order = spread(sources, *SLICE).sortWithinPartitions(*SLICE, "source")
-    return in_order.withColumn("targets", F.collect_list("source").over(Window.partitionBy(*SLICE)))
+    """Deal the matrix rows out by source, and send each lane its slice's list of `targets`."""
+    slices = sources.groupBy(*SLICE).agg(F.collect_list("source").alias("targets"))
+    lanes = slices.withColumn("lane", F.explode(F.sequence(F.lit(0), F.lit(LANES - 1))))
+    dealt = sources.withColumn("lane", F.pmod(F.hash("source"), F.lit(LANES)))
+    keys = [*SLICE, "lane"]
+    return spread(dealt, *keys).join(spread(lanes, *keys), keys).drop("lane")
 
 
 def zone_pairs(zones: DataFrame) -> DataFrame:
@@ -52,5 +60,12 @@ def fill_rows(rows: DataFrame, keys: Sequence[str] = SLICE) -> DataFrame:
 
 
 def densify_matrix(rows: DataFrame) -> DataFrame:
-    """Expand `sparse_rows` to every cell of each slice's square matrix."""
-    return fill_rows(_with_targets(rows))
+    """Expand `sparse_rows` to every cell of each slice's square matrix, on many tasks per slice."""
+    return fill_rows(_with_targets(checkpoint(rows)))
+
+
+def densify_slices(rows: DataFrame) -> DataFrame:
+    """`densify_matrix` for a file per slice: the cells arise in the task that will write them."""
+    in_order = spread(rows, *SLICE).sortWithinPartitions(*SLICE, "source")
+    targets = F.collect_list("source").over(Window.partitionBy(*SLICE))
+    return fill_rows(in_order.withColumn("targets", targets))

@@ -8,6 +8,8 @@ from __future__ import annotations
 
 import datetime as dt
 from collections.abc import Sequence
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -23,7 +25,7 @@ from odflow.functions.clock import (
     second_of_day,
     time_zone,
 )
-from odflow.functions.keys import is_located, municipality_number, padded_key
+from odflow.functions.keys import STATE_DIGITS, is_located, municipality_number, padded_key
 from odflow.operators.skew import broadcast_if_small
 from odflow.sources.zone_list import area_zones, filled_entries
 
@@ -72,9 +74,18 @@ def spell_zones(rows: DataFrame, columns: Sequence[str] = ("source", "target"))
 
 
 def filter_zones(pings: DataFrame, zone_list: DataFrame) -> DataFrame:
-    """Keep the pings whose `cvegeo` is in the list."""
-    zones = filled_entries(zone_list).select("cvegeo")
-    return pings.join(broadcast_if_small(zones), "cvegeo", "left_semi")
+    """Keep the pings whose `cvegeo` is in the list.
+
+    The list's first and last key in each state also become a constant filter, by which Parquet
+    skips the row groups of other regions.
+    """
+    zones, key = filled_entries(zone_list).select("cvegeo"), F.col("cvegeo")
+    # Mistyped keys count as one more state, so there are 101 ranges at most.
+    states = zones.groupBy(F.regexp_extract(key, f"^[0-9]{{{STATE_DIGITS}}}", 0))
+    ranges = sorted(states.agg(F.min(key), F.max(key), F.count("*")).collect())
+    in_range = reduce(or_, (key.between(low, high) for _, low, high, _ in ranges), F.lit(False))
+    listed = broadcast_if_small(zones, sum(n_entries for *_, n_entries in ranges))
+    return pings.where(in_range).join(listed, "cvegeo", "left_semi")
 
 
 def tag_areas(pings: DataFrame, zone_list: DataFrame) -> DataFrame:

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from odflow.functions.clock import MINUTE, floor_time
 from odflow.functions.fingerprints import DEVICE, device_number, has_device
+from odflow.workspace import checkpoint
 
 # Session settings, and their defaults.
 BROADCAST_ROWS = ("spark.odflow.broadcastRows", "500000")
@@ -22,14 +23,14 @@ KNOWN_HEAVY_DEVICES = ("spark.odflow.heavyDevices", None)
 PROBE_HITS = 500
 # A device that is not among this many busiest ones holds too small a share to stall a stage.
 MOST_HEAVY_DEVICES = 1000
-# One minute of a heavy device is a burst if it holds this share of all pings.
+# One second of a heavy device is a burst if it holds this share of all pings.
 BURST_SHARE = 1e-4
 JOIN_SALTS = 256
 
 
 @dataclass(frozen=True)
 class DeviceLoad:
-    """Which device ids are too busy for one task, and whether a single minute of one is."""
+    """Which device ids are too busy for one task, and whether a single second of one is."""
 
     heavy: tuple = ()
     has_bursts: bool = False
@@ -49,25 +50,26 @@ def measure_load(pings: DataFrame) -> DeviceLoad:
 
     This scans two columns and counts a sample of them. An estimate is enough, because a device is
     processed exactly whether or not it is found. Listing the ids in `KNOWN_HEAVY_DEVICES`, with
-    commas between them, saves the scan for a feed that is known to have no bursts.
+    commas between them, saves the scan; they are then all taken to have bursts.
     """
     if (known := pings.sparkSession.conf.get(*KNOWN_HEAVY_DEVICES)) is not None:
-        return DeviceLoad((None, *filter(None, map(str.strip, known.split(",")))))
+        named = filter(None, map(str.strip, known.split(",")))
+        return DeviceLoad((None, *named), has_bursts=True)
     heavy_rows = int(pings.sparkSession.conf.get(*HEAVY_DEVICE_ROWS))
     fraction = min(1.0, PROBE_HITS / heavy_rows)
     busiest = (
-        pings.select("caid", floor_time(F.col("utc_timestamp"), MINUTE).alias("minute"))
+        pings.select("caid", F.floor("utc_timestamp").alias("second"))
         .sample(fraction=fraction, seed=0)
-        .rollup("caid", "minute")
+        .rollup("caid", "second")
         .agg(F.count("*").alias("n"), F.grouping("caid").alias("is_total"))
         .where(F.col("n") >= heavy_rows * fraction)
         .orderBy(F.desc("n"))
         .take(MOST_HEAVY_DEVICES)
     )
-    minutes = [row.n for row in busiest if row.minute is not None]
+    seconds = [row.n for row in busiest if row.second is not None]
     return DeviceLoad(
         heavy=tuple(dict.fromkeys(row.caid for row in busiest if not row.is_total)),
-        has_bursts=any(n >= BURST_SHARE * busiest[0].n for n in minutes),
+        has_bursts=any(n >= BURST_SHARE * busiest[0].n for n in seconds),
     )
 
 
@@ -93,6 +95,14 @@ def broadcast_if_small(rows: DataFrame, count: int | None = None) -> DataFrame:
     return F.broadcast(rows) if count <= int(rows.sparkSession.conf.get(*BROADCAST_ROWS)) else rows
 
 
+def join_summary(rows: DataFrame, summary: DataFrame, *keys: str, how: str = "inner") -> DataFrame:
+    """Join `rows` with an aggregate of them by `keys`, such that a hot key can be split.
+
+    Spark would reuse the aggregate's partitioning for the join, and then cannot split a partition.
+    """
+    return rows.join(checkpoint(summary), list(keys), how)
+
+
 def spread(rows: DataFrame, *keys: str) -> DataFrame:
     """Partition by `keys` over all cores, for small rows that are about to cause much work.
 

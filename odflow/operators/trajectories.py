@@ -3,8 +3,8 @@
 An ordinary device is one window partition. A heavy one, such as a placeholder id shared by many
 handsets, is cut into one-minute segments that are sorted in parallel. Only the first and last
 row of each segment then meet in a second, small window that closes the seams. The result is the
-same as that of one window per device. If even one minute is too much for a task, as when a ping
-was resent millions of times, equal rows are folded into one first.
+same as that of one window per device. If even one second is too much for a task, as when a ping
+was resent millions of times, the heavy devices' equal rows are folded into one first.
 """
 
 from __future__ import annotations
@@ -49,12 +49,15 @@ def with_next(
     """
     keep = F.lit(True) if keep is None else keep
     rows = with_device(rows).select(*keys, *_identity(rows), *following)
+    device = [*DEVICE, *keys]
+    whole = Window.partitionBy(*device).orderBy(*map(F.asc_nulls_last, following))
     if load.has_bursts:
-        paired = _pair_folded(rows, [*DEVICE, *keys], following, load, keep)
+        light = rows.where(~load.is_heavy()).withColumns(_leads(following, whole)).where(keep)
+        heavy = _pair_folded(rows.where(load.is_heavy()), device, following, load, keep)
+        paired = light.union(heavy.select(light.columns))
     elif load.heavy:
-        paired = _pair_in_segments(rows, [*DEVICE, *keys], following, load, keep)
+        paired = _pair_in_segments(rows, device, following, load, keep)
     else:
-        whole = Window.partitionBy(*DEVICE, *keys).orderBy(*map(F.asc_nulls_last, following))
         paired = rows.withColumns(_leads(following, whole)).where(keep)
     return paired.select(*rows.columns, *following.values())
 

@@ -8,6 +8,7 @@ zone, unknown zones last, so that row order never matters.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
@@ -84,32 +85,40 @@ def stretch_ends(tracks: DataFrame, keys: Sequence[str], dwell: int) -> DataFram
     return trajectory_ends(stretches, [*DEVICE, *keys, "stretch"])
 
 
-def link_stretches(ends: DataFrame, keys: Sequence[str], dwell: int) -> DataFrame:
-    """The moves from one of the `stretch_ends` to the next, and each trajectory's last ping."""
+def link_stretches(
+    ends: DataFrame, keys: Sequence[str], dwell: int, closing: Column | None = None
+) -> DataFrame:
+    """The moves from one of the `stretch_ends` to the next, and each trajectory's last ping.
+
+    `closing` selects other transitions to keep in place of the last pings.
+    """
     trajectory = Window.partitionBy(*DEVICE, *keys).orderBy("first_time")
     arrival = [F.lead(name).over(trajectory) for name in ("first_time", "source")]
     transitions = ends.select(*keys, *DEVICE, "last_time", "target", *arrival).toDF(
         *keys, *DEVICE, "utc_timestamp", "source", "target_time", "target"
     )
-    return spell_zones(transitions.where(is_move(dwell) | is_last_ping()))
+    closing = is_last_ping() if closing is None else closing
+    return spell_zones(transitions.where(is_move(dwell) | closing))
 
 
 def moves_and_last_pings(
     tracks: DataFrame,
     keys: Sequence[str] = ("date",),
     dwell: int = DWELL_SECONDS,
-    load: DeviceLoad | None = None,
+    every: int | None = None,
 ) -> DataFrame:
     """The transitions that networks count: the moves, and the last ping of each trajectory.
 
-    Municipal tracks are reduced to `stretch_ends` in hash tables, which takes a single scan and
-    needs no `load`. Spark could only do that to census zones by sorting, so for those it is cheaper
-    to walk every ping. Devices are known by their fingerprint only.
+    With `every`, a trajectory's last ping up to each multiple of so many seconds is kept as well.
+    Tracks are reduced to `stretch_ends`, so the plan is the same however busy a device is, and the
+    pings are scanned once. Only a negative `dwell` needs every ping walked. Devices are known by
+    their fingerprint only.
     """
-    if is_integral(tracks, "zone") and dwell >= 0:
-        return link_stretches(stretch_ends(tracks, keys, dwell), keys, dwell)
-    keep = is_move(dwell) | is_last_ping()
-    return next_ping(without_caid(tracks), keys, keep, load or measure_load(tracks))
+    closing = is_last_before(every) if every else is_last_ping()
+    if dwell < 0:
+        return next_ping(without_caid(tracks), keys, is_move(dwell) | closing, measure_load(tracks))
+    length = math.gcd(dwell, every) if dwell and every else dwell
+    return link_stretches(stretch_ends(tracks, keys, length), keys, dwell, closing)
 
 
 def dwell_seconds(transitions: DataFrame) -> DataFrame:
@@ -144,8 +153,7 @@ def municipal_moves(pings: DataFrame, dwell: int = DWELL_SECONDS) -> DataFrame:
 
 def zone_moves(pings: DataFrame, dwell: int = DWELL_SECONDS) -> DataFrame:
     """Every move between census zones."""
-    tracks = without_caid(zone_tracks(pings))
-    return next_ping(tracks, keep=is_move(dwell), load=measure_load(pings))
+    return moves_and_last_pings(zone_tracks(pings), dwell=dwell).where(~is_last_ping())
 
 
 def consecutive_visits(tracks: DataFrame, load: DeviceLoad) -> DataFrame:

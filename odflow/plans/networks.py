@@ -19,7 +19,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 
 from odflow.functions.clock import BANDS, MATRIX_BANDS, MORNING_PEAK, UTC, Bands, ClockRange
-from odflow.functions.keys import unpadded_key
+from odflow.functions.keys import municipality_key_unpadded, municipality_number, unpadded_key
 from odflow.operators.endpoints import count_endpoint_flows, fingerprinted_ends
 from odflow.operators.matrix import densify_matrix, observed_zones, sparse_rows
 from odflow.operators.pings import (
@@ -28,12 +28,13 @@ from odflow.operators.pings import (
     filter_time_window,
     filter_zones,
     in_some_band,
+    is_integral,
     label_bands,
     municipal_tracks,
+    project_pings,
     with_band,
     zone_tracks,
 )
-from odflow.operators.skew import measure_load
 from odflow.operators.tally import Tally, tally
 from odflow.operators.transitions import DWELL_SECONDS, is_last_ping, is_move, moves_and_last_pings
 
@@ -42,9 +43,13 @@ def endpoint_rows(
     pings: DataFrame, bands: Bands = MATRIX_BANDS, tz: str = UTC, pad_state: bool = True
 ) -> DataFrame:
     """The endpoint matrices in sparse form, with a row for every municipality seen in a slice."""
-    banded = assign_band(municipal_tracks(drop_unlocated(pings)), bands, tz)
+    located = drop_unlocated(pings)
+    # A state code that is text may have its leading zero already, which a number would forget.
+    as_given = not pad_state and not is_integral(pings, "cve_ent")
+    key = municipality_key_unpadded() if as_given else municipality_number()
+    banded = assign_band(project_pings(located, key), bands, tz)
     zones, flows = observed_zones(banded), count_endpoint_flows(fingerprinted_ends(banded))
-    if not pad_state:
+    if not pad_state and not as_given:
         zones = zones.withColumn("zone", unpadded_key("zone"))
         flows = flows.withColumns({end: unpadded_key(end) for end in ("source", "target")})
     return sparse_rows(zones, flows)
@@ -56,7 +61,7 @@ def endpoint_od_matrix(
     """Devices (`peso`) by first and last municipality, per date and band, zero cells included.
 
     A device with one ping, or one that came back, counts on the diagonal. `pad_state=False`
-    gives the keys of older files, in which a one-digit state has no leading zero.
+    gives the keys of older files, in which the state code is spelt as in the pings.
     """
     return label_bands(densify_matrix(endpoint_rows(pings, bands, tz, pad_state)), bands)
 
@@ -102,7 +107,7 @@ def zone_tally(
 ) -> Tally:
     """The counts behind `zone_band_od_network`."""
     tracks = zone_tracks(filter_zones(pings, zone_list))
-    transitions = moves_and_last_pings(tracks, dwell=dwell, load=measure_load(pings))
+    transitions = moves_and_last_pings(tracks, dwell=dwell)
     return tally_by_band(transitions, ["date"], bands, tz)
 
 

@@ -118,13 +118,13 @@ def dwell_seconds(spark: SparkSession, tables: str) -> DataFrame:
 
 def filter_moves(spark: SparkSession, tables: str) -> DataFrame:
     """The transitions between two known, different municipalities."""
-    return transitions.filter_moves(dwell_seconds(spark, tables))
+    changes = transitions.next_ping(_tracks(spark, tables), keep=transitions.changes_zone())
+    return transitions.filter_moves(transitions.dwell_seconds(changes.drop(*DEVICE)))
 
 
 def filter_dwell(spark: SparkSession, tables: str) -> DataFrame:
     """The changes of municipality that take longer than the dwell threshold."""
-    changes = transitions.next_ping(_tracks(spark, tables), keep=transitions.changes_zone())
-    return transitions.filter_dwell(transitions.dwell_seconds(changes.drop(*DEVICE)))
+    return transitions.filter_dwell(filter_moves(spark, tables))
 
 
 def band_by_departure(spark: SparkSession, tables: str) -> DataFrame:

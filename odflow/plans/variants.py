@@ -11,16 +11,8 @@ from odflow.functions.clock import DAY, HOUR, calendar_date, midnight, second_of
 from odflow.functions.fingerprints import DEVICE
 from odflow.operators.endpoints import count_endpoint_flows, fingerprinted_ends
 from odflow.operators.pings import filter_zones, municipal_tracks, tag_areas, zone_tracks
-from odflow.operators.skew import measure_load
 from odflow.operators.tally import Tally, tally
-from odflow.operators.transitions import (
-    DWELL_SECONDS,
-    is_last_before,
-    is_last_ping,
-    is_move,
-    moves_and_last_pings,
-    next_ping,
-)
+from odflow.operators.transitions import DWELL_SECONDS, is_last_ping, is_move, moves_and_last_pings
 from odflow.plans.networks import municipal_tally, tally_by_band
 
 LOCAL_TIME_ZONE = "America/Mexico_City"
@@ -32,7 +24,7 @@ def study_area_networks(
     """The banded zone network of every study area, each with its own zones and device total."""
     scope = ["area", "date"]
     tracks = zone_tracks(tag_areas(pings, zone_list), scope)
-    transitions = moves_and_last_pings(tracks, scope, dwell, measure_load(pings))
+    transitions = moves_and_last_pings(tracks, scope, dwell)
     return tally_by_band(transitions, scope).network()
 
 
@@ -69,7 +61,7 @@ def sliding_window_networks(
         F.least(F.floor(second / HOUR), F.lit(last_hour - hours)).cast("int"),
     )
     matched = (
-        next_ping(tracks, keep=is_move(dwell) | is_last_before(HOUR), load=measure_load(pings))
+        moves_and_last_pings(tracks, dwell=dwell, every=HOUR)
         .withColumn("start_hour", F.explode(starts))
         .withColumn("window_end", midnight() + (F.col("start_hour") + hours) * HOUR)
     )

@@ -76,6 +76,12 @@ def test_legacy_keys_leave_the_state_unpadded(golden):
     assert [rows_of(matrix.select(end).distinct()) for end in ("source", "target")] == [keys, keys]
 
 
+def test_legacy_keys_keep_a_state_that_is_text_as_it_is(golden):
+    as_text = golden.withColumn("cve_ent", F.lpad(F.col("cve_ent").cast("string"), 2, "0"))
+    legacy = networks.endpoint_od_matrix(as_text, pad_state=False)
+    assert_same_rows(legacy, networks.endpoint_od_matrix(golden))
+
+
 @pytest.mark.parametrize("order", [1, -1])
 def test_pings_of_one_second_are_ordered_by_zone(spark, order):
     rows = [ping("d", B, "07:00"), ping("d", A, "07:00"), ping("d", C, "08:00")]

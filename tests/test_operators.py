@@ -22,6 +22,7 @@ TRACKS = "caid string, utc_timestamp bigint, zone string"
 LOADS = {
     "no heavy device": DeviceLoad(),
     "some heavy devices": DeviceLoad(("a", None)),
+    "some heavy, with bursts": DeviceLoad(("a", None), has_bursts=True),
     "all heavy, with bursts": DeviceLoad(("a", "b", "c", None), has_bursts=True),
 }
 each_load = pytest.mark.parametrize("load", LOADS.values(), ids=LOADS)
@@ -122,7 +123,15 @@ def test_heavy_devices_and_bursts_are_found(spark):
 def test_naming_the_heavy_devices_saves_the_scan(spark, settings):
     unreadable = crowd(spark, "bigint(raise_error('scanned'))")
     with settings({"spark.odflow.heavyDevices": "hot, warm"}):
-        assert measure_load(unreadable) == DeviceLoad((None, "hot", "warm"))
+        assert measure_load(unreadable) == DeviceLoad((None, "hot", "warm"), has_bursts=True)
+
+
+def test_a_placeholder_spread_over_a_short_window_is_no_burst(spark, settings):
+    window = spark.range(2_000_000).selectExpr(
+        "if(id % 10 = 0, 'hot', string(id)) as caid", "id div 10 % 14400 as utc_timestamp"
+    )
+    with settings({"spark.odflow.heavyDeviceRows": "700"}):
+        assert measure_load(window) == DeviceLoad(("hot",), has_bursts=False)
 
 
 def test_busy_minutes_are_no_bursts_in_a_table_that_dwarfs_them(spark, settings):

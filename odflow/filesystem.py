@@ -6,18 +6,23 @@ Only metadata goes through here. Rows are always read and written by Spark's exe
 from __future__ import annotations
 
 import re
+import time
 import uuid
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
+# Files that a run replaces or withdraws are kept in this subfolder, which Spark's readers skip.
+SUPERSEDED = "_superseded"
+
 
 class Folder:
     """A folder, which need not exist yet. All names are relative to it."""
 
     def __init__(self, spark: SparkSession, path: str) -> None:
         self.path = str(path).rstrip("/")
+        self._adopted: set[str] = set()
         self._jvm = spark.sparkContext._jvm
         self._hadoop = self._jvm.org.apache.hadoop.fs
         self._new_path = self._hadoop.Path
@@ -34,6 +39,10 @@ class Folder:
     def _locate(self, name: str):
         return self._new_path(self / name)
 
+    def location(self) -> str:
+        """The folder's full address, which is the same however its path was written."""
+        return self._storage.makeQualified(self._locate("")).toString()
+
     def exists(self, name: str = "") -> bool:
         """Whether `name`, or else the folder itself, exists."""
         return self._storage.exists(self._locate(name))
@@ -89,6 +98,40 @@ class Folder:
             files = self._hadoop.FileContext.getFileContext(self._storage.getUri(), self._settings)
             files.rename(old, new, options)
 
+    def move_all(self, moves: Iterable[tuple[str, str]]) -> None:
+        """Make all the renames or none: if one fails, those before it are undone.
+
+        No new name may be taken at the time of its rename.
+        """
+        done = []
+        try:
+            for name, new_name in moves:
+                self.move(name, new_name)
+                done.append((name, new_name))
+        except BaseException:
+            for name, new_name in reversed(done):
+                self.move(new_name, name)
+            raise
+
+    def setting_aside(self, names: Iterable[str]) -> list[tuple[str, str]]:
+        """The renames that put those of `names` that are files into `SUPERSEDED`, to stay there."""
+        shelf = f"{SUPERSEDED}/{time.strftime('%Y%m%dT%H%M%S', time.gmtime())}-{uuid.uuid4().hex}"
+        files = (name for name in names if self._storage.isFile(self._locate(name)))
+        return [(name, f"{shelf}/{name}.old") for name in files]
+
+    def remove_written(self, name: str) -> None:
+        """Remove a subfolder that `adopt` made through this very object. Any other stays."""
+        if name in self._adopted:
+            self._adopted.remove(name)
+            self._storage.delete(self._locate(name), True)
+
+    def adopt(self, staged: str, name: str) -> None:
+        """Rename a subfolder of a `staging` folder to `name`, which must be free."""
+        if self.exists(name):
+            raise FileExistsError(self / name)
+        self.move(staged, name)
+        self._adopted.add(name)
+
     def _check_encodable(self, name: str) -> None:
         if self._is_local and not name.isascii():
             encoding = self._jvm.java.lang.System.getProperty("sun.jnu.encoding")

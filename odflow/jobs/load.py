@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import logging
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,12 +14,14 @@ from odflow.functions.fingerprints import row_fingerprint
 from odflow.functions.keys import municipality_key
 from odflow.functions.naming import FileKind
 from odflow.operators.pings import date_spine
-from odflow.sinks.archive import replace_days
+from odflow.sinks.archive import create_archive, replace_days
 from odflow.sources.archive import days_of, scan_days, stored_days
 from odflow.sources.published import read_published
 from odflow.sources.tables import DAY_COLUMNS, table_path, with_date
 from odflow.workspace import checkpoint, scratch_folder
 
+log = logging.getLogger(__name__)
+
 REQUIRED_COLUMNS = ("caid", "utc_timestamp", "cve_ent", "cve_mun", "cvegeo")
 
 
@@ -70,7 +73,7 @@ def copy_to_archive(spark: SparkSession, tables: str) -> str:
     """File the columns of the `pings` table that networks read in a new archive; its root."""
     root = scratch_folder(spark, "archive")
     pings = prepare_pings(spark.read.parquet(table_path(tables, "pings")))
-    replace_days(pings.select(*REQUIRED_COLUMNS, *DAY_COLUMNS), root)
+    create_archive(pings.select(*REQUIRED_COLUMNS, *DAY_COLUMNS), root)
     return root
 
 
@@ -79,6 +82,7 @@ def open_archive(spark: SparkSession, tables: str) -> tuple[str, list[dt.date]]:
     root = table_path(tables, "pings")
     days = stored_days(spark, root)
     if not days or len(days) != len(Folder(spark, root).glob("year=*/month=*/day=*")):
+        log.warning("%s is not all in zero-padded day folders, so it is copied into such", root)
         root = copy_to_archive(spark, tables)
         days = stored_days(spark, root)
     return root, days

@@ -19,13 +19,25 @@ from pyspark.sql import functions as F
 
 from odflow.functions.arrays import array_sum
 from odflow.functions.clock import BANDS, MATRIX_BANDS, UTC, Bands, ClockRange
-from odflow.functions.naming import MUNICIPAL_FILES, WINDOW_FILES, ZONE_FILES, FileKind
-from odflow.operators.matrix import densify_matrix
+from odflow.functions.naming import (
+    MATRIX_FILES,
+    MUNICIPAL_FILES,
+    WINDOW_FILES,
+    ZONE_FILES,
+    FileKind,
+)
+from odflow.operators.matrix import densify_slices
 from odflow.operators.pings import SLICE, filter_time_window
 from odflow.operators.tally import Tally
 from odflow.operators.transitions import DWELL_SECONDS
 from odflow.plans.networks import endpoint_rows, municipal_tally, zone_tally
-from odflow.sinks.csv_files import empty_existing, file_manifest, write_band_csv, write_matrix_csv
+from odflow.sinks.csv_files import (
+    file_manifest,
+    published_names,
+    withdraw,
+    write_band_csv,
+    write_matrix_csv,
+)
 from odflow.sources.archive import (
     MissingColumnsError,
     available_days,
@@ -60,13 +72,19 @@ class PublishedFile:
 
 @dataclass(frozen=True)
 class DayReport:
-    """What became of one requested day."""
+    """What became of one requested day.
+
+    A day without devices has the files of earlier runs `withdrawn`. A missing day may only be
+    unreachable, so its earlier files are left, and named in `remaining`.
+    """
 
     date: dt.date
     status: str
     files: tuple[PublishedFile, ...] = ()
     total_caid: int | None = None
     error: str | None = None
+    withdrawn: tuple[str, ...] = ()
+    remaining: tuple[str, ...] = ()
 
     @property
     def n_rows(self) -> int:
@@ -90,6 +108,13 @@ def _files_by_day(manifest: DataFrame, sizes: dict) -> dict[dt.date, tuple[Publi
     }
 
 
+def _missing_days(
+    spark: SparkSession, days: set[dt.date], output: str, kind: FileKind, bands: Bands, tag: str
+) -> dict[dt.date, DayReport]:
+    earlier = published_names(file_manifest(spark, days, kind, bands, tag), output) if days else {}
+    return {day: DayReport(day, MISSING, remaining=names) for day, names in earlier.items()}
+
+
 def publish_endpoint_matrices(
     spark: SparkSession,
     dataset: str,
@@ -102,18 +127,22 @@ def publish_endpoint_matrices(
 ) -> list[DayReport]:
     """Publish `red_municipal_<band>_<YYYY_MM_DD>.csv` for every band of each day with pings."""
     days = sorted(set(days))
-    files = {}
+    reports = {}
     if found := available_days(spark, dataset, days):
-        pings = scan_days(spark, dataset, found)
-        rows = checkpoint(endpoint_rows(pings, bands, tz, pad_state))
+        rows = checkpoint(endpoint_rows(scan_days(spark, dataset, found), bands, tz, pad_state))
         devices = array_sum(F.col("cells.peso"), "long")
         slices = rows.groupBy(*SLICE).agg(F.count("*"), F.sum(devices)).collect()
         sizes = {(day, band): (zones * zones, peso) for day, band, zones, peso in slices}
         counted = {day for day, _, _, peso in slices if peso}
         require_columns(spark, dataset, set(found) - counted, _MUNICIPAL_COLUMNS)
-        manifest = write_matrix_csv(densify_matrix(rows), days_of(pings), output, bands)
-        files = _files_by_day(manifest, sizes)
-    return [DayReport(day, OK if day in files else MISSING, files.get(day, ())) for day in days]
+        with_pings = {day for day, _ in sizes}
+        if doubtful := sorted(set(found) - with_pings):
+            with_pings.update(days_of(scan_days(spark, dataset, doubtful)))
+        manifest = write_matrix_csv(densify_slices(rows), with_pings, output, bands)
+        for day, files in _files_by_day(manifest, sizes).items():
+            reports[day] = DayReport(day, OK, files)
+    reports |= _missing_days(spark, set(days) - set(reports), output, MATRIX_FILES, bands, "")
+    return [reports[day] for day in days]
 
 
 def backfill_endpoint_matrices(
@@ -156,7 +185,7 @@ def _publish_networks(
     bands: Bands,
 ) -> list[DayReport]:
     days = sorted(set(days))
-    reports = {day: DayReport(day, MISSING) for day in days}
+    reports = {}
     if found := available_days(spark, dataset, days):
         counts = count(scan_days(spark, dataset, found)).computed()
         slices = counts.band_summary(bands).collect()
@@ -169,9 +198,12 @@ def _publish_networks(
         for day, files in _files_by_day(manifest, sizes).items():
             reports[day] = DayReport(day, OK, files, totals[day])
         if deserted := [day for day in found if day not in totals]:
-            empty_existing(file_manifest(spark, deserted, kind, bands, tag), kind, output)
-            reports.update({day: DayReport(day, NO_DEVICES, total_caid=0) for day in deserted})
-    return list(reports.values())
+            earlier = published_names(file_manifest(spark, deserted, kind, bands, tag), output)
+            for day, names in earlier.items():
+                withdraw(spark, output, names)
+                reports[day] = DayReport(day, NO_DEVICES, total_caid=0, withdrawn=names)
+    reports |= _missing_days(spark, set(days) - set(reports), output, kind, bands, tag)
+    return [reports[day] for day in days]
 
 
 def publish_municipal_networks(

@@ -8,7 +8,6 @@ from __future__ import annotations
 
 import logging
 from collections.abc import Callable
-from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -28,12 +27,12 @@ from odflow.jobs.export import export_municipal_networks
 from odflow.jobs.late import rerun_late_days, upsert_late_pings
 from odflow.jobs.load import REQUIRED_COLUMNS, copy_to_archive, load_pings, open_archive
 from odflow.jobs.requests import serve_requests
-from odflow.operators.matrix import densify_matrix
+from odflow.operators.matrix import densify_slices
 from odflow.operators.pings import filter_time_window, filter_zones
 from odflow.operators.tally import Tally
 from odflow.plans.networks import endpoint_rows, municipal_tally, zone_tally
 from odflow.sinks import csv_files
-from odflow.sinks.archive import replace_days
+from odflow.sinks.archive import create_archive
 from odflow.sources import archive, zone_list
 from odflow.sources.published import read_published
 from odflow.sources.tables import DAY_COLUMNS, read_pings, read_table, small_table, with_date
@@ -125,7 +124,7 @@ def late_day_rerun(spark: SparkSession, tables: str) -> DataFrame:
 def late_ping_upsert(spark: SparkSession, tables: str) -> DataFrame:
     """Store the pings by day and merge in the late deliveries, the newest version winning."""
     dataset, late = scratch_folder(spark, "archive"), read_table(spark, tables, "late_pings")
-    replace_days(read_table(spark, tables, "pings"), dataset)
+    create_archive(read_table(spark, tables, "pings"), dataset)
     upsert_late_pings(late, dataset, scratch_folder(spark, "quarantine"))
     merged = with_date(spark.read.schema(late.schema).parquet(dataset))
     return merged.select("date", *REQUIRED_COLUMNS, "delivered_at")
@@ -138,7 +137,7 @@ def window_request_networks(spark: SparkSession, tables: str) -> DataFrame:
     served = serve_requests(queue, zones, read_pings(spark, tables), output)
     for status, n in served.report.groupBy("status").count().collect():
         if status != publish.OK:
-            log.warning("%d requests were not served: %s", n, status)
+            log.warning("%d requests were not served as asked: %s", n, status)
     return served.edges
 
 
@@ -162,22 +161,24 @@ def load_zone_list(spark: SparkSession, tables: str) -> DataFrame:
     return zones.join(counts, "cvegeo", "left").fillna(0)
 
 
-def _together(spark: SparkSession, tables: str, scans: list[DataFrame]) -> DataFrame:
-    parts = scans or [read_pings(spark, tables).limit(0)]
-    return reduce(DataFrame.union, (part.select("date", *REQUIRED_COLUMNS) for part in parts))
+def _scanned(spark: SparkSession, tables: str, scan: Callable[[str, list], DataFrame]) -> DataFrame:
+    dataset, days = open_archive(spark, tables)
+    pings = scan(dataset, days) if days else read_pings(spark, tables)
+    return pings.select("date", *REQUIRED_COLUMNS)
 
 
 def scan_day(spark: SparkSession, tables: str) -> DataFrame:
-    """The pings as read one day folder at a time."""
-    dataset, days = open_archive(spark, tables)
-    return _together(spark, tables, [archive.scan_day(spark, dataset, day) for day in days])
+    """The pings as read by naming each day's folder, all in one scan."""
+    return _scanned(spark, tables, lambda root, days: archive.scan_days(spark, root, days))
 
 
 def scan_date_range(spark: SparkSession, tables: str) -> DataFrame:
     """The pings as read from their whole range of day folders at once, past any missing day."""
-    dataset, days = open_archive(spark, tables)
-    scans = days and [archive.scan_date_range(spark, dataset, days[0], days[-1], skip_missing=True)]
-    return _together(spark, tables, scans)
+
+    def scan(root: str, days: list) -> DataFrame:
+        return archive.scan_date_range(spark, root, days[0], days[-1], skip_missing=True)
+
+    return _scanned(spark, tables, scan)
 
 
 def _active_days(counts: Tally) -> list:
@@ -193,7 +194,7 @@ def _with_line_counts(manifest: DataFrame, output: str, kind: FileKind) -> DataF
 def write_matrix_csv(spark: SparkSession, tables: str) -> DataFrame:
     """Write the endpoint matrices, and list the files with the lines that read back."""
     pings, output = read_pings(spark, tables), _new_output(spark)
-    matrix = densify_matrix(endpoint_rows(pings))
+    matrix = densify_slices(endpoint_rows(pings))
     manifest = csv_files.write_matrix_csv(matrix, archive.days_of(pings), output)
     return _with_line_counts(manifest, output, MATRIX_FILES)
 

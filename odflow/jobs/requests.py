@@ -13,6 +13,7 @@ from odflow.sinks.csv_files import publish_slices
 from odflow.workspace import checkpoint
 
 LONGEST_FILE_NAME = 240
+SUFFIX_DROPPED = "suffix_dropped"
 
 
 @dataclass(frozen=True)
@@ -29,7 +30,8 @@ def serve_requests(
     """Write the network of every valid request with devices; the others are only reported.
 
     A file name shows neither area nor dwell, so different requests can share one. Each therefore
-    gets a folder of its own, `request_<id>`. A suffix that cannot be in a file name is left out.
+    gets a folder of its own, `request_<id>`. A request whose suffix cannot be in a file name, being
+    too long or holding a slash, is served without it and gets the status `suffix_dropped`.
     """
     parsed = parse_requests(requests, zone_list)
     counts = request_tally(pings, zone_list, parsed).computed()
@@ -37,7 +39,13 @@ def serve_requests(
     usable = ~name.rlike(r"[/\\\p{Cntrl}]") & (F.octet_length(name) <= LONGEST_FILE_NAME)
     path = F.concat(F.lit("request_"), "request_id", F.lit("/"), "file_name")
     tagged = parsed.withColumn("suffix", F.when(usable, F.col("suffix")))
-    report = checkpoint(request_status(tagged, counts.totals()).withColumn("file_name", path))
+    status = F.when((F.col("status") == "ok") & F.col("renamed"), SUFFIX_DROPPED)
+    report = checkpoint(
+        request_status(tagged, counts.totals())
+        .join(parsed.select("request_id", (~usable).alias("renamed")), "request_id")
+        .withColumns({"status": status.otherwise(F.col("status")), "file_name": path})
+        .drop("renamed")
+    )
     edges = request_networks(parsed, counts)
     publish_slices(edges, report.dropna(subset="file_name"), ["request_id"], WINDOW_FILES, output)
     return ServedRequests(report, edges)

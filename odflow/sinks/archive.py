@@ -6,9 +6,12 @@ No shuffle is needed, and a large day is never left to one task.
 
 from __future__ import annotations
 
+from itertools import groupby
+
 from pyspark.sql import DataFrame, DataFrameWriter
 from pyspark.sql import functions as F
 
+from odflow.filesystem import Folder
 from odflow.functions.fingerprints import ROW, row_fingerprint
 from odflow.sources.archive import available_days, scan_days
 from odflow.sources.tables import DAY_COLUMNS, partition_date
@@ -30,8 +33,18 @@ def create_archive(pings: DataFrame, root: str) -> None:
 
 
 def replace_days(pings: DataFrame, root: str) -> None:
-    """Make `pings` the whole content of the days they belong to. Other days are left alone."""
-    _day_writer(pings).mode("overwrite").option("partitionOverwriteMode", "dynamic").parquet(root)
+    """Make `pings` the whole content of the days they belong to. Other days are left alone.
+
+    No ping can be lost on the way. The new files are complete before any old one is touched, a
+    day's files are exchanged together or not at all, and the old ones are set aside, not deleted.
+    """
+    archive = Folder(pings.sparkSession, root)
+    with archive.staging() as staging:
+        _day_writer(pings).mode("append").parquet(archive / staging)
+        staged = archive.glob(f"{staging}/year=*/month=*/day=*/[^_.]*")
+        moves = [(name, name.removeprefix(f"{staging}/")) for name in staged]
+        for day, new in groupby(moves, key=lambda move: move[1].rpartition("/")[0]):
+            archive.move_all([*archive.setting_aside(archive.glob(f"{day}/*")), *new])
 
 
 def append_pings(pings: DataFrame, root: str) -> None:

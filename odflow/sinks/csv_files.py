@@ -1,8 +1,8 @@
 """Publishing networks as named CSV files, one per slice (a date and a band or window).
 
 Executors write all slices into a hidden staging folder, and only finished files are renamed into
-place. A reader never sees half a file, a failed run publishes nothing, and a rerun replaces its
-own files without touching any other. A slice is an aggregate with at most one line per pair of
+place, a day's files together or not at all. A reader never sees half a file, and a rerun replaces
+its own files without touching any other. A slice is an aggregate with at most one line per pair of
 zones, so the task that writes it does not grow with the pings.
 """
 
@@ -10,8 +10,9 @@ from __future__ import annotations
 
 import datetime as dt
 from collections.abc import Iterable, Sequence
+from itertools import groupby
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from odflow.filesystem import Folder
@@ -31,7 +32,8 @@ def publish_slices(
 ) -> None:
     """Write one file for each row of `manifest`, which has `keys` and a `file_name`.
 
-    Keys are dates or integers. A slice without edges gets a file with only the header.
+    Keys are dates or integers. A slice without edges gets a file with only the header. The files
+    that share the first key are committed together: if one of them cannot be, all stay as they were.
     """
     folder = Folder(edges.sparkSession, output)
     with folder.staging() as staging:
@@ -45,22 +47,33 @@ def publish_slices(
         )
         parts = folder.glob("/".join([staging, *(f"{key}=*" for key in keys), "part-*"]))
         written = {part.rpartition("/")[0]: part for part in parts}
-        for number, file in enumerate(manifest.toLocalIterator()):
-            part = written.get("/".join([staging, *(f"{key}={file[key]}" for key in keys)]))
-            if part is None:
-                part = f"{staging}/empty-{number}.tmp"
-                folder.write_text(part, _header(kind))
-            folder.move(part, file.file_name)
 
+        def staged(file: Row) -> str:
+            own = "/".join([staging, *(f"{key}={file[key]}" for key in keys)])
+            if own not in written:
+                written[own] = f"{own}/empty.tmp"
+                folder.write_text(written[own], _header(kind))
+            return written[own]
 
-def empty_existing(manifest: DataFrame, kind: FileKind, output: str) -> None:
-    """Cut those files of `manifest` that an earlier run published down to their header."""
+        in_order = sorted(manifest.select(*keys, "file_name").collect())
+        for _, files in groupby(in_order, key=lambda file: file[0]):
+            moves = [(staged(file), file.file_name) for file in files]
+            folder.move_all([*folder.setting_aside(name for _, name in moves), *moves])
+
+
+def published_names(manifest: DataFrame, output: str) -> dict[dt.date, tuple[str, ...]]:
+    """Per date of `manifest`, those of its file names that are in the folder."""
     folder = Folder(manifest.sparkSession, output)
-    with folder.staging() as staging:
-        for file in manifest.toLocalIterator():
-            if folder.exists(file.file_name):
-                folder.write_text(f"{staging}/empty.tmp", _header(kind))
-                folder.move(f"{staging}/empty.tmp", file.file_name)
+    return {
+        day: tuple(file.file_name for file in files if folder.exists(file.file_name))
+        for day, files in groupby(sorted(manifest.collect()), key=lambda file: file.date)
+    }
+
+
+def withdraw(spark: SparkSession, output: str, names: Iterable[str]) -> None:
+    """Take published files out of sight, all of them or none. They are set aside, not deleted."""
+    folder = Folder(spark, output)
+    folder.move_all(folder.setting_aside(names))
 
 
 def file_manifest(

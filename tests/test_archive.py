@@ -8,6 +8,7 @@ from pathlib import Path
 import pytest
 from pyspark.sql import functions as F
 
+from odflow.filesystem import Folder
 from odflow.jobs.late import upsert_late_pings
 from odflow.jobs.load import load_pings, open_archive
 from odflow.sources.archive import scan_date_range, stored_days
@@ -105,3 +106,22 @@ def test_the_newest_delivery_wins_in_any_order_and_however_often(spark, tmp_path
     ]
     assert rows_of(spark.read.parquet(quarantine), "caid", "cvegeo") == [(None, C)]
     assert listing(Path(root), NEXT_DAY) == untouched
+
+
+def test_an_upsert_whose_commit_fails_loses_no_ping(spark, tmp_path, monkeypatch):
+    root, move = write_archive(tmp_path / "archive", GOLDEN_ROWS), Folder.move
+    before = listing(Path(root), DAY)
+    late = frame(spark, "late_pings", [delivered(ping("new", A, "07:00"), 1)])
+
+    def move_all_but_new_files(folder, name, new_name):
+        if name.startswith("_staging"):
+            raise OSError("blocked")
+        move(folder, name, new_name)
+
+    with monkeypatch.context() as patch, pytest.raises(OSError, match="blocked"):
+        patch.setattr(Folder, "move", move_all_but_new_files)
+        upsert_late_pings(late, root, str(tmp_path / "quarantine"))
+    assert listing(Path(root), DAY) == before
+    upsert_late_pings(late, root, str(tmp_path / "quarantine"))
+    assert spark.read.parquet(root).count() == len(GOLDEN_ROWS) + 1
+    assert [path.name for path in Path(root).rglob("*.old")] == ["pings.parquet.old"]

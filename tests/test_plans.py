@@ -5,16 +5,18 @@ from __future__ import annotations
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
 from odflow.catalogue import all_queries
 from odflow.functions.clock import MORNING_PEAK
-from odflow.operators.matrix import densify_matrix
+from odflow.operators.matrix import densify_matrix, densify_slices, sparse_rows, zone_pairs
 from odflow.operators.pings import SLICE, filter_time_window, filter_zones
 from odflow.operators.skew import spread
+from odflow.operators.transitions import zone_moves
 from odflow.plans import networks
 from odflow.sources.archive import scan_day
 from odflow.sources.tables import read_pings, read_table
-from tests.building import DAY, GOLDEN_ROWS, epoch, write_archive
+from tests.building import DAY, GOLDEN_ROWS, A, B, epoch, write_archive, zones_of
 
 
 @pytest.fixture(autouse=True)
@@ -54,8 +56,8 @@ def test_results_used_twice_are_computed_once(spark, tables, name, scans):
     assert len(re.findall(r"FileScan.*/pings\.parquet", plan)) == scans
 
 
-def test_the_cells_of_a_full_matrix_are_never_shuffled(spark, tables):
-    matrix = densify_matrix(networks.endpoint_rows(read_pings(spark, tables)))
+def test_the_cells_of_a_published_matrix_are_never_shuffled(spark, tables):
+    matrix = densify_slices(networks.endpoint_rows(read_pings(spark, tables)))
     plan = final_plan(spread(matrix, *SLICE))
     assert "Exchange" not in plan[: plan.index("Generate")]
     assert not re.search("SortAggregate|Join|Cartesian", plan)
@@ -75,3 +77,54 @@ def test_a_zone_list_is_broadcast_only_while_small(spark, settings, tables, limi
     limits = {"spark.odflow.broadcastRows": limit, "spark.sql.autoBroadcastJoinThreshold": -1}
     with settings(limits):
         assert join in final_plan(filter_zones(pings.select("cvegeo"), zone_list))
+
+
+def test_the_zone_list_reaches_parquet(spark, tmp_path):
+    pings = scan_day(spark, write_archive(tmp_path, GOLDEN_ROWS), DAY)
+    pushed = re.search("PushedFilters: (.*)", final_plan(filter_zones(pings, zones_of(spark))))[1]
+    assert f"And(GreaterThanOrEqual(cvegeo,{A}),LessThanOrEqual(cvegeo,{B}))" in pushed
+
+
+def morning_pings(spark, caid: str):
+    return spark.range(100_000).selectExpr(
+        f"date'{DAY}' as date",
+        f"{caid} as caid",
+        f"{epoch('06:00')} + id div 7 as utc_timestamp",
+        f"if(id % 3 = 0, '{A}', '{B}') as cvegeo",
+    )
+
+
+def test_zone_moves_are_planned_without_a_look_at_the_pings(spark):
+    unreadable = morning_pings(spark, "string(raise_error('scanned'))")
+    zone_moves(unreadable)
+    networks.window_od_network(unreadable, zones_of(spark))
+    networks.zone_band_od_network(unreadable, zones_of(spark))
+
+
+def test_a_placeholder_with_a_tenth_of_a_window_adds_no_exchange(spark, settings):
+    def exchanges(caid: str) -> int:
+        network = networks.window_od_network(morning_pings(spark, caid), zones_of(spark))
+        return final_plan(network).count("Exchange")
+
+    with settings({"spark.odflow.heavyDeviceRows": "30"}):
+        assert exchanges("if(id % 10 = 0, 'hot', string(id % 5000))") == exchanges("string(id % 5000)")
+
+
+def test_the_cells_of_one_matrix_are_made_by_many_tasks(spark):
+    zones = spark.range(300).selectExpr(f"date'{DAY}' as date", "1 as band_no", "string(id) as zone")
+    flows = zones.selectExpr(*SLICE, "zone as source", "zone as target", "1L as peso")
+    for cells in (zone_pairs(zones), densify_matrix(sparse_rows(zones, flows))):
+        sizes = [n for _, n in cells.groupBy(F.spark_partition_id()).count().collect()]
+        assert sum(sizes) == 300 * 300
+        assert max(sizes) <= 3 * sum(sizes) / min(8, spark.sparkContext.defaultParallelism)
+
+
+def test_scanning_day_folders_is_one_scan_however_many_there_are(spark, tables):
+    assert final_plan(all_queries()["scan_day"](spark, tables)).count("FileScan") == 1
+
+
+def test_only_changes_of_zone_and_seams_are_shuffled_a_second_time(spark, settings, tables):
+    with settings({"spark.odflow.heavyDeviceRows": "1000"}):
+        plan = final_plan(all_queries()["filter_moves"](spark, tables))
+    between_shuffles = plan.split("Exchange")[1]
+    assert re.search(r"Filter .*NOT \(source#\d+ = target#\d+\)", between_shuffles)

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import itertools
 from pathlib import Path
 from types import SimpleNamespace
 
@@ -123,18 +124,74 @@ def test_zone_networks_skip_days_without_listed_devices(spark, dataset, output,
     assert set(files(output)) == {f"x_od_cvegeo_2021_01_15_{band}.csv" for band in bands}
 
 
-@pytest.mark.parametrize("caid", ["only one left", None])
-def test_a_rerun_leaves_no_old_edge_and_touches_no_other_day(spark, dataset, output, caid):
+@pytest.mark.parametrize(("caid", "n_files"), [("only one left", 6), (None, 0)])
+def test_a_rerun_leaves_no_old_edge_and_touches_no_other_day(spark, dataset, output, caid, n_files):
     publish.publish_municipal_networks(spark, dataset, [DAY, NEXT_DAY], output)
     assert list(files(output).values()).count(HEADER) == 3 + 6
     other_day = versions(output, NEXT_DAY)
     write_archive(Path(dataset), [ping(caid, A, "07:00")])
-    publish.publish_municipal_networks(spark, dataset, [DAY], output)
-    assert list(files(output).values()) == [HEADER] * 12
+    [report] = publish.publish_municipal_networks(spark, dataset, [DAY], output)
+    assert (len(report.files), len(report.withdrawn)) == (n_files, 6 - n_files)
+    assert list(files(output).values()) == [HEADER] * (6 + n_files)
     assert versions(output, NEXT_DAY) == other_day
     assert read_published(spark, output, MUNICIPAL_FILES).isEmpty()
 
 
+def test_an_export_withdraws_only_its_own_files_of_a_deserted_day(spark, dataset, output):
+    export_municipal_networks(spark, dataset, output)
+    foreign = Path(output, "theirs_od_municipio_all_2021_01_15_Tarde.csv")
+    foreign.write_text(HEADER)
+    write_archive(Path(dataset), [ping(None, A, "07:00")])
+    manifest = export_municipal_networks(spark, dataset, output)
+    assert set(files(output)) == {foreign.name, *(file.file_name for file in manifest.collect())}
+    assert len(list(Path(output).glob("_superseded/*/*.old"))) == manifest.count() == 6
+
+
+def test_a_day_whose_folder_has_gone_reports_the_files_that_remain(spark, dataset, output, tmp_path):
+    for job in (publish.publish_municipal_networks, publish.publish_endpoint_matrices):
+        [first] = job(spark, dataset, [DAY], output)
+        [again] = job(spark, str(tmp_path / "another archive"), [DAY], output)
+        assert (again.status, again.remaining) == ("missing", tuple(f.name for f in first.files))
+
+
+@pytest.mark.parametrize("published_before", [False, True])
+def test_a_day_whose_fourth_rename_fails_stays_as_it_was(
+    spark, dataset, output, monkeypatch, published_before
+):
+    if published_before:
+        publish.publish_endpoint_matrices(spark, dataset, [DAY], output)
+    before, move = files(output), Folder.move
+    write_archive(Path(dataset), [ping("only one left", A, "07:00")])
+
+    def move_unless_blocked(folder, name, new_name):
+        if name.startswith("_staging") and "tarde" in new_name:
+            raise OSError("blocked")
+        move(folder, name, new_name)
+
+    monkeypatch.setattr(Folder, "move", move_unless_blocked)
+    assert statuses(publish.backfill_endpoint_matrices(spark, dataset, [DAY], output)) == ["failed"]
+    assert files(output) == before
+
+
+@pytest.mark.parametrize("failing", range(4))
+def test_a_failure_at_any_rename_undoes_those_before_it(spark, tmp_path, monkeypatch, failing):
+    before = {f"{name}.csv": name for name in ("a", "b", "new a", "new b")}
+    for name, text in before.items():
+        (tmp_path / name).write_text(text)
+    folder, move, calls = Folder(spark, str(tmp_path)), Folder.move, itertools.count()
+
+    def move_or_fail(*arguments):
+        if next(calls) == failing:
+            raise OSError("blocked")
+        move(*arguments)
+
+    monkeypatch.setattr(Folder, "move", move_or_fail)
+    moves = [("new a.csv", "a.csv"), ("new b.csv", "b.csv")]
+    with pytest.raises(OSError, match="blocked"):
+        folder.move_all([*folder.setting_aside(["a.csv", "b.csv"]), *moves])
+    assert files(str(tmp_path)) == before
+
+
 def test_a_write_that_fails_leaves_the_published_files_as_they_were(spark, golden, output):
     network = municipal_band_od_network(golden)
     write_band_csv(network, [DAY], output, MUNICIPAL_FILES)
@@ -202,7 +259,7 @@ def test_an_export_cut_short_resumes_to_the_same_files(
     with monkeypatch.context() as patch, pytest.raises(KeyboardInterrupt):
         patch.setattr(Folder, "move", move_until_stopped)
         export_municipal_networks(spark, dataset, output, days_per_step=1)
-    assert len(files(output)) == 6 + 3
+    assert len(files(output)) == 6
     finished = versions(output, DAY)
     assert_same_rows(export_municipal_networks(spark, dataset, output), manifest)
     assert versions(output, DAY) == finished
@@ -257,7 +314,7 @@ def test_requests_that_share_a_name_get_files_of_their_own(spark, golden, output
     ]
     served = serve_requests(frame(spark, "window_requests", queue), zone_list, golden, output)
     verdicts = [status for _, status in rows_of(served.report, "request_id", "status")]
-    assert verdicts == ["ok", "ok", "ok", "bad_window", "no_devices"]
+    assert verdicts == ["ok", "ok", "suffix_dropped", "bad_window", "no_devices"]
     name = "od_cvegeo_2021_01_15_06_00_10_00.csv"
     network = f"{HEADER}{A},{B},500000.0\n{B},{A},250000.0\n{B},{C},500000.0\n"
     assert files(output) == {

@@ -18,11 +18,13 @@ from pyspark.sql import functions as F
 from odflow.functions.draws import uniform_draw
 from odflow.functions.keys import municipality_of
 from odflow.graph.edges import BLOCK_EDGES, both_ways
-from odflow.graph.kernels import move_nodes
+from odflow.graph.local_moves import move_nodes
 from odflow.workspace import checkpoint, step_tables
 
 # Blocks smaller than this are not worth a task of their own.
 FEWEST_BLOCK_LINKS = 2000
+# The blocks decide the grouping, so their number follows the graph alone and never the cluster.
+FEWEST_BLOCKS = 8
 
 
 def mobility_communities(
@@ -111,8 +113,7 @@ def _local_moves(
     limit: int,
 ) -> DataFrame:
     """New `labels` after a `moving` share of the nodes has looked for better communities."""
-    cores = graph.sparkSession.sparkContext.defaultParallelism
-    block_links = min(limit, max(FEWEST_BLOCK_LINKS, math.ceil(n_links / cores)))
+    block_links = min(limit, max(FEWEST_BLOCK_LINKS, math.ceil(n_links / FEWEST_BLOCKS)))
     n_lanes = math.ceil(n_links / block_links)
 
     def move(block: pd.DataFrame) -> pd.DataFrame:

@@ -1,122 +1,91 @@
-"""Connected and strongly connected components of many graphs at once.
-
-Edges are dealt into blocks of bounded size. What is connected within a block is connected in the
-whole graph, so tasks contract their blocks' components, and the smaller graph is dealt out again.
-Mobility networks collapse within a pass or two. Where blocks stop making progress, as on a long
-chain, a pass of label propagation over the whole graph takes their place.
-"""
+"""Connected and strongly connected components of many graphs at once, by joins alone."""
 
 from __future__ import annotations
 
-import math
+import itertools
 from collections.abc import Sequence
+from functools import reduce
 
-import pandas as pd
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from odflow.graph.edges import BLOCK_EDGES, both_ways, largest_graph, nodes_of, reversed_edges
-from odflow.graph.kernels import component_roots
+from odflow.graph.contraction import connected_groups
+from odflow.graph.edges import nodes_of, reversed_edges
 from odflow.graph.propagation import settle
-from odflow.workspace import checkpoint, step_tables
+from odflow.operators.skew import join_summary
+from odflow.workspace import checkpoint, step_tables, with_static_plans
 
-# Blocks are worth another pass while they leave less than this share of the edges.
-USEFUL_SHRINKAGE = 0.75
+# Times that nodes without a way in or out are peeled off before each search for cycles.
+TRIMS = 3
 
 
-def components(
-    edges: DataFrame, keys: Sequence[str], *, strong: bool, block_edges: int = BLOCK_EDGES
-) -> DataFrame:
+def components(edges: DataFrame, keys: Sequence[str], *, strong: bool) -> DataFrame:
     """Per graph (`keys`) and `node`: the least node of its `component`, and its size `n_nodes`.
 
     With `strong`, two nodes belong together if each can be reached from the other; otherwise, if
     any chain of edges joins them.
     """
-    edges = checkpoint(edges.select(*keys, "source", "target").distinct())
-    size = largest_graph(edges, keys)
-    if size <= block_edges:
-        groups = _merge_in_blocks(edges, keys, strong, n_blocks=1)
-    else:
-        groups = _merge_in_passes(edges, keys, strong, size, block_edges)
-    members = Window.partitionBy(*keys, "group")
-    return groups.select(
-        *keys,
-        "node",
-        F.min("node").over(members).alias("component"),
-        F.count("*").over(members).alias("n_nodes"),
+    find = _strong_groups if strong else connected_groups
+    edges = edges.select(*keys, "source", "target").distinct()
+    groups = with_static_plans(edges, lambda own: find(own, keys))
+    names = groups.groupBy(*keys, "group").agg(
+        F.min("node").alias("component"), F.count("*").alias("n_nodes")
     )
+    return join_summary(groups, names, *keys, "group").drop("group")
 
 
-def _merge_in_passes(
-    edges: DataFrame, keys: Sequence[str], strong: bool, size: int, block_edges: int
-) -> DataFrame:
-    groups = nodes_of(edges, keys).withColumn("group", F.col("node"))
-    size_before = math.inf
-    with step_tables(edges.sparkSession) as store:
-        while size:
-            n_blocks = math.ceil(size / block_edges)
-            if n_blocks == 1 or size < USEFUL_SHRINKAGE * size_before:
-                merged = _merge_in_blocks(edges, keys, strong, n_blocks)
-            else:
-                merged = _merge_by_labels(edges, keys, strong)
-            merged = store(merged)
-            renamed = merged.select(*keys, "node", "group").toDF(*keys, "group", "merged")
-            groups = store(
-                groups.join(renamed, [*keys, "group"], "left")
-                .withColumn("group", F.coalesce("merged", "group"))
-                .drop("merged")
-            )
-            edges = store(_contract(edges, merged, keys))
-            size_before, size = size, largest_graph(edges, keys)
-        return checkpoint(groups)
-
-
-def _contract(edges: DataFrame, merged: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The edges between groups that may still be in one component, which share a `family`."""
-    for end in ("source", "target"):
-        ends = merged.select(*keys, "node", "group", "family")
-        edges = edges.join(ends.toDF(*keys, end, f"{end}_group", f"{end}_family"), [*keys, end])
-    open_edges = edges.where("source_family = target_family and source_group != target_group")
-    contracted = open_edges.select(*keys, "source_group", "target_group").distinct()
-    return contracted.toDF(*keys, "source", "target")
-
-
-def _merge_in_blocks(
-    edges: DataFrame, keys: Sequence[str], strong: bool, n_blocks: int
-) -> DataFrame:
-    def merge(key: tuple, block: pd.DataFrame) -> pd.DataFrame:
-        codes, nodes = pd.factorize(pd.concat([block["source"], block["target"]]), sort=True)
-        roots = component_roots(len(nodes), codes[: len(block)], codes[len(block) :], strong)
-        return pd.DataFrame({**dict(zip(keys, key)), "node": nodes, "group": nodes[roots]})
-
-    schema = edges.select(*keys, "source", "target").toDF(*keys, "node", "group").schema
-    block = F.pmod(F.xxhash64("source", "target"), F.lit(n_blocks))
-    merged = edges.withColumn("block", block).groupBy(*keys, "block").applyInPandas(merge, schema)
-    if n_blocks == 1:
-        return merged.withColumn("family", F.col("group"))
-    agreed = merged.groupBy(*keys, "node").agg(F.min("group").alias("group"))
-    return agreed.withColumn("family", F.lit(0))
-
-
-def _merge_by_labels(edges: DataFrame, keys: Sequence[str], strong: bool) -> DataFrame:
+def _strong_groups(edges: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Label each node with the first node, in a random order, that reaches it and that it reaches.
 
     If both are the same node, it is in that node's component. Nodes whose labels differ cannot
-    share a component.
+    share a component, so the edges between them are dropped before the next pass.
     """
-    nodes = nodes_of(edges, keys).withColumn("label", F.struct(F.xxhash64("node"), "node"))
-
-    def least_reaching(links: DataFrame) -> DataFrame:
-        def step(labels: DataFrame) -> DataFrame:
-            offers = links.join(labels.withColumnRenamed("node", "source"), [*keys, "source"])
-            return offers.withColumnRenamed("target", "node")
-
-        return settle(nodes, [*keys, "node"], "label", step)
-
-    if strong:
-        back = least_reaching(reversed_edges(edges)).withColumnRenamed("label", "back")
-        labels = least_reaching(edges).join(back, [*keys, "node"])
-    else:
-        labels = least_reaching(both_ways(edges)).withColumn("back", F.col("label"))
-    group = F.when(F.col("label") == F.col("back"), F.col("label.node")).otherwise(F.col("node"))
-    return labels.withColumns({"group": group, "family": F.struct("label", "back")})
+    nodes = nodes_of(edges, keys)
+    found = [nodes.withColumn("group", F.col("node")).limit(0)]
+    with step_tables(edges.sparkSession) as store:
+        for number in itertools.count():
+            for _ in range(TRIMS):
+                edges = store(_trimmed(edges, keys))
+            if edges.isEmpty():
+                break
+            labels = store(_first_reaching(edges, keys, number))
+            is_done = F.col("ahead") == F.col("behind")
+            found.append(labels.where(is_done).select(*keys, "node", "ahead"))
+            edges = _within_families(edges, labels.where(~is_done), keys)
+        grouped = nodes.join(reduce(DataFrame.union, found), [*keys, "node"], "left")
+        return checkpoint(grouped.withColumn("group", F.coalesce("group", "node")))
+
+
+def _trimmed(edges: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The edges whose source can be entered and whose target can be left."""
+    turned = reversed_edges(edges)
+    for end in ("source", "target"):
+        edges = edges.join(turned.select(*keys, end).distinct(), [*keys, end], "left_semi")
+    return edges
+
+
+def _first_reaching(edges: DataFrame, keys: Sequence[str], seed: int) -> DataFrame:
+    """Per `node`, the first node `behind` it and `ahead` of it. Both searches share their passes."""
+    links = edges.withColumn("along", F.lit(True))
+    links = links.unionByName(reversed_edges(edges).withColumn("along", F.lit(False)))
+    keys_and_way = [*keys, "along"]
+    label = F.struct(F.xxhash64("node", F.lit(seed)), "node")
+
+    def step(labels: DataFrame) -> DataFrame:
+        offers = links.join(labels.withColumnRenamed("node", "source"), [*keys_and_way, "source"])
+        return offers.withColumnRenamed("target", "node")
+
+    start = nodes_of(links, keys_and_way).withColumn("label", label)
+    settled = settle(start, [*keys_and_way, "node"], "label", step)
+    return settled.groupBy(*keys, "node").agg(
+        F.min(F.when(F.col("along"), F.col("label.node"))).alias("behind"),
+        F.min(F.when(~F.col("along"), F.col("label.node"))).alias("ahead"),
+    )
+
+
+def _within_families(edges: DataFrame, labels: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The edges whose two ends have the same labels."""
+    sources, targets = (labels.withColumnRenamed("node", end) for end in ("source", "target"))
+    labelled = edges.join(sources, [*keys, "source"])
+    alike = labelled.join(targets, [*keys, "target", "ahead", "behind"], "left_semi")
+    return alike.select(*keys, "source", "target")

@@ -11,11 +11,6 @@ from pyspark.sql import functions as F
 BLOCK_EDGES = 250_000
 
 
-def largest_graph(edges: DataFrame, keys: Sequence[str]) -> int:
-    """The most edges that any one value of `keys` has."""
-    return edges.groupBy(*keys).count().agg(F.max("count")).first()[0] or 0
-
-
 def nodes_of(edges: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
     """Each `node` at either end of an edge, once per `keys`."""
     return edges.select(*keys, F.explode(F.array("source", "target")).alias("node")).distinct()

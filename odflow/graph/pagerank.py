@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from odflow.graph.edges import nodes_of
-from odflow.workspace import checkpoint, static_plans
+from odflow.workspace import checkpoint, with_static_plans
 
 STEPS_PER_BATCH = 8
 
@@ -30,25 +30,26 @@ def pagerank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-9) -
     share = F.col("n_moves") / F.sum("n_moves").over(Window.partitionBy("source"))
     edges = checkpoint(edges.select("source", "target", (damping * share).alias("share")))
     # A link without a share from each node to itself carries its earlier iterates along.
-    links = checkpoint(edges.union(nodes_of(edges).select("node", "node", F.lit(None))))
+    links = edges.union(nodes_of(edges).select("node", "node", F.lit(None)))
+    return with_static_plans(links, lambda own: _iterate(own, damping, tolerance))
+
+
+def _iterate(links: DataFrame, damping: float, tolerance: float) -> DataFrame:
     scores = links.where("share is null").select("source", F.lit(1.0)).toDF("node", "x0")
-    n_links = links.count()
-    if n_links == 0:
+    if links.isEmpty():
         return scores.toDF("node", "score")
-
     last, least_change = F.col(f"x{STEPS_PER_BATCH}"), math.inf
-    with static_plans(links.sparkSession, n_links):
-        while True:
-            for step in range(STEPS_PER_BATCH):
-                scores = _step(links, scores, step)
-            scores = checkpoint(scores)
-            products, total_change, worst_change, total = _measure(scores)
-            if worst_change <= tolerance:
-                return scores.select("node", (last / total).alias("score"))
-            # Plain steps always converge, so they take over when extrapolating has not helped.
-            guess = _extrapolate(products) if total_change < damping * least_change else last
-            least_change = min(least_change, total_change)
-            scores = scores.select("node", guess.alias("x0"))
+    while True:
+        for step in range(STEPS_PER_BATCH):
+            scores = _step(links, scores, step)
+        scores = checkpoint(scores)
+        products, total_change, worst_change, total = _measure(scores)
+        if worst_change <= tolerance:
+            return scores.select("node", (last / total).alias("score"))
+        # Plain steps always converge, so they take over when extrapolating has not helped.
+        guess = _extrapolate(products) if total_change < damping * least_change else last
+        least_change = min(least_change, total_change)
+        scores = scores.select("node", guess.alias("x0"))
 
 
 def _step(links: DataFrame, scores: DataFrame, step: int) -> DataFrame:

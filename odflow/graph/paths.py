@@ -1,91 +1,43 @@
 """Fastest paths between all municipalities, and the municipalities those paths depend on.
 
-Origins are independent, so they are spread over the cluster and each is searched against a
-broadcast table of link times. A network with too many nodes for that table is solved by joins.
+All origins are searched at once, by joins. Each pass extends only the paths that the pass before it
+improved, so neither the links nor any origin's search is ever held by one task.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
-
-import numpy as np
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from odflow.graph.edges import nodes_of, reversed_edges
-from odflow.graph.kernels import dependencies_of, fastest_from
 from odflow.graph.propagation import settle
 from odflow.operators.quantiles import exact_percentiles
 from odflow.operators.skew import spread
 from odflow.operators.transitions import gap
 from odflow.workspace import checkpoint
 
-# The table of link times has nodes * nodes doubles: at most 72 MB.
-BROADCAST_NODES = 3000
-
 
 def median_links(moves: DataFrame) -> DataFrame:
     """One link per edge, whose length in `seconds` is the lower median of its moves' gaps."""
     return exact_percentiles(moves, ["source", "target"], gap(), {"seconds": 50}).drop("n")
 
 
-def fastest_paths(links: DataFrame, broadcast_nodes: int = BROADCAST_NODES) -> DataFrame:
+def fastest_paths(links: DataFrame) -> DataFrame:
     """The least `seconds` from each source to each target it can reach, in the fewest `hops`."""
-    links = checkpoint(links)
-    nodes = checkpoint(nodes_of(links))
-    if nodes.count() > broadcast_nodes:
-        paths = _paths_by_joins(links, nodes).where("origin != node")
-        return paths.toDF("source", "target", "seconds", "hops")
+    links = checkpoint(spread(links, "target"))
+    paths = _all_paths(links, nodes_of(links)).where("origin != node")
+    return paths.toDF("source", "target", "seconds", "hops")
 
-    def search(names: pd.Index, times: np.ndarray, origin: int) -> pd.DataFrame:
-        seconds, hops, _ = fastest_from(times, origin)
-        found = hops > 0
-        lengths = {"seconds": seconds[found].astype("int64"), "hops": hops[found].astype("int32")}
-        return pd.DataFrame({"source": names[origin], "target": names[found], **lengths})
 
-    schema = "source string, target string, seconds bigint, hops int"
-    return _from_each_origin(links, nodes, search, schema)
-
-
-def betweenness(links: DataFrame, broadcast_nodes: int = BROADCAST_NODES) -> DataFrame:
+def betweenness(links: DataFrame) -> DataFrame:
     """Per `node`, the fastest paths between two others that pass it; tied paths share a count."""
-    links = checkpoint(links)
+    links = checkpoint(spread(links, "target"))
     nodes = checkpoint(nodes_of(links))
-
-    def search(names: pd.Index, times: np.ndarray, origin: int) -> pd.DataFrame:
-        passing = dependencies_of(times, origin)
-        return pd.DataFrame({"node": names[passing > 0], "passing": passing[passing > 0]})
-
-    if nodes.count() > broadcast_nodes:
-        shares = _dependencies_by_joins(links, nodes)
-    else:
-        shares = _from_each_origin(links, nodes, search, "node string, passing double")
-    everyone = shares.union(nodes.withColumn("passing", F.lit(0.0)))
+    everyone = _dependencies(links, nodes).union(nodes.withColumn("passing", F.lit(0.0)))
     return everyone.groupBy("node").agg(F.sum("passing").alias("betweenness"))
 
 
-def _from_each_origin(
-    links: DataFrame,
-    nodes: DataFrame,
-    search: Callable[[pd.Index, np.ndarray, int], pd.DataFrame],
-    schema: str,
-) -> DataFrame:
-    table = links.toArrow().to_pandas()
-    codes, names = pd.factorize(pd.concat([table["source"], table["target"]]), sort=True)
-    times = np.full((len(names), len(names)), np.inf)
-    times[codes[: len(table)], codes[len(table) :]] = table["seconds"]
-    network = links.sparkSession.sparkContext.broadcast((names, times))
-
-    def search_batches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        names, times = network.value
-        for batch in batches:
-            yield pd.concat(search(names, times, i) for i in names.get_indexer(batch["node"]))
-
-    return spread(nodes, "node").mapInPandas(search_batches, schema)
-
-
-def _paths_by_joins(links: DataFrame, nodes: DataFrame) -> DataFrame:
+def _all_paths(links: DataFrame, nodes: DataFrame) -> DataFrame:
     """origin, node, seconds and hops of every fastest path, the empty ones included."""
     nowhere = F.struct(F.lit(0).cast("long").alias("seconds"), F.lit(0).alias("hops"))
     longer = F.struct(
@@ -101,8 +53,9 @@ def _paths_by_joins(links: DataFrame, nodes: DataFrame) -> DataFrame:
     return settle(start, ["origin", "node"], "path", extend).select("origin", "node", "path.*")
 
 
-def _dependencies_by_joins(links: DataFrame, nodes: DataFrame) -> DataFrame:
-    times = _paths_by_joins(links, nodes).drop("hops")
+def _dependencies(links: DataFrame, nodes: DataFrame) -> DataFrame:
+    """Per origin and `node`, the summed share of its fastest routes `passing` there (Brandes)."""
+    times = _all_paths(links, nodes).drop("hops")
     on_fastest_path = checkpoint(
         links.join(times.toDF("origin", "source", "to_source"), "source")
         .join(times.toDF("origin", "target", "to_target"), ["origin", "target"])

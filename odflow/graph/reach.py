@@ -1,67 +1,37 @@
 """How far something could spread in a day along moves taken in time order.
 
-A move that arrives later than its target is known to be reachable cannot be on an earliest chain.
-Joins extend the known arrivals by one move at a time and discard such moves, which on a busy day
-is nearly all of them. Once no day has more than a block of moves left, one pass in time order per
-day finishes the chains, however long they are.
+The moves are stored once. Each pass joins them with just the zones whose arrival the pass before it
+improved, so the state has one row per day and zone however many moves there are.
 """
 
 from __future__ import annotations
 
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from odflow.graph.edges import BLOCK_EDGES, largest_graph
-from odflow.graph.kernels import earliest_arrivals
-from odflow.operators.skew import broadcast_if_small, spread
-from odflow.workspace import checkpoint, step_tables
+from odflow.graph.propagation import settle
+from odflow.workspace import checkpoint
 
-_MOVE = ["source", "target", "utc_timestamp", "target_time"]
+_REACHED = ["date", "cvegeo", "origin"]
 
 
-def temporal_reach(moves: DataFrame, block_edges: int = BLOCK_EDGES) -> DataFrame:
+def temporal_reach(moves: DataFrame) -> DataFrame:
     """The earliest `arrival_time` in each zone from the day's busiest source, its `origin`.
 
     A chain may change devices in a zone, but cannot leave before it has arrived.
     """
-    moves = checkpoint(moves.select("date", *_MOVE))
+    moves = checkpoint(moves.select("date", "source", "target", "utc_timestamp", "target_time"))
     busiest = F.min(F.struct(-F.col("count"), "source"))["source"]
-    origins = moves.groupBy("date", "source").count().groupBy("date").agg(busiest.alias("origin"))
-    size = largest_graph(moves, ["date"])
-    # There is one origin per day.
-    moves = moves.join(F.broadcast(origins), "date").where("target != origin")
-    if size <= block_edges:
-        return _scan_days(moves)
-
-    with step_tables(moves.sparkSession) as store:
-        reached = store(_arrivals(moves.where("source = origin")))
-        while size > block_edges:
-            known = broadcast_if_small(reached.drop("origin"))
-            moves = store(
-                moves.join(known.toDF("date", "target", "reached"), ["date", "target"], "left")
-                .where("reached is null or target_time <= reached")
-                .drop("reached")
-            )
-            leaving = moves.join(known.toDF("date", "source", "ready"), ["date", "source"], "left")
-            further = store(_arrivals(leaving.where("source = origin or utc_timestamp >= ready")))
-            if further.subtract(reached).isEmpty():
-                return checkpoint(reached)
-            reached, size = further, largest_graph(moves, ["date"])
-        return checkpoint(_scan_days(moves))
-
-
-def _arrivals(taken: DataFrame) -> DataFrame:
-    zones = taken.groupBy("date", F.col("target").alias("cvegeo"), "origin")
-    return zones.agg(F.min("target_time").alias("arrival_time"))
-
-
-def _scan_days(moves: DataFrame) -> DataFrame:
-    def scan(key: tuple, day: pd.DataFrame) -> pd.DataFrame:
-        date, origin = key
-        in_order = day.sort_values("utc_timestamp")[_MOVE].itertuples(index=False)
-        reached = earliest_arrivals(origin, in_order)
-        return pd.DataFrame([(date, zone, origin, time) for zone, time in reached.items()])
-
-    schema = "date date, cvegeo string, origin string, arrival_time bigint"
-    return spread(moves, "date").groupBy("date", "origin").applyInPandas(scan, schema)
+    sources = moves.groupBy("date", "source").agg(
+        F.count("*").alias("count"), F.min("utc_timestamp").alias("first_time")
+    )
+    origins = sources.groupBy("date").agg(
+        busiest.alias("cvegeo"), busiest.alias("origin"), F.min("first_time").alias("arrival_time")
+    )
+
+    def extend(reached: DataFrame) -> DataFrame:
+        leaving = moves.join(reached.withColumnRenamed("cvegeo", "source"), ["date", "source"])
+        taken = leaving.where("utc_timestamp >= arrival_time")
+        return taken.select("date", "target", "origin", "target_time").toDF(*_REACHED, "arrival_time")
+
+    return settle(origins, _REACHED, "arrival_time", extend).where("cvegeo != origin")

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from odflow.workspace import checkpoint, static_plans
+from odflow.workspace import checkpoint, with_static_plans
 
 PASSES_PER_CHECKPOINT = 5
 
@@ -20,16 +20,18 @@ def balance_matrices(flows: DataFrame, municipalities: DataFrame, passes: int =
     populations = municipalities.where("population > 0").select("cve_mun_full", "population")
     for end in ("source", "target"):
         flows = flows.join(populations.toDF(end, f"{end}_population"), end)
-    cells = checkpoint(flows.withColumn("balanced", F.col("peso").cast("double")))
     scalings = [
         F.col("balanced")
         * (F.col(f"{end}_population") / F.sum("balanced").over(Window.partitionBy("band_no", end)))
         for end in ("source", "target")
     ]
-    with static_plans(cells.sparkSession, cells.count()):
+
+    def fit(cells: DataFrame) -> DataFrame:
         for done in range(1, passes + 1):
             for scaled in scalings:
                 cells = cells.withColumn("balanced", scaled)
             if done % PASSES_PER_CHECKPOINT == 0:
                 cells = checkpoint(cells)
-    return cells.select("band_no", "source", "target", "peso", "balanced")
+        return cells.select("band_no", "source", "target", "peso", "balanced")
+
+    return with_static_plans(flows.withColumn("balanced", F.col("peso").cast("double")), fit)

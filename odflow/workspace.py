@@ -43,11 +43,14 @@ def scratch_folder(spark: SparkSession, purpose: str) -> str:
     return path
 
 
+def _use_shared_folder(spark: SparkSession) -> None:
+    if spark.sparkContext.getCheckpointDir() is None:
+        spark.sparkContext.setCheckpointDir(shared_folder(spark))
+
+
 def checkpoint(rows: DataFrame) -> DataFrame:
     """Compute `rows` once, into the shared folder, and cut their lineage."""
-    context = rows.sparkSession.sparkContext
-    if context.getCheckpointDir() is None:
-        context.setCheckpointDir(shared_folder(rows.sparkSession))
+    _use_shared_folder(rows.sparkSession)
     return rows.checkpoint()
 
 
@@ -80,29 +83,33 @@ def step_tables(spark: SparkSession) -> Iterator[Callable[[DataFrame], DataFrame
         yield store
 
 
-@contextmanager
-def static_plans(spark: SparkSession, n_rows: int) -> Iterator[None]:
-    """Within the block, plan the session's queries once, with tasks sized for `n_rows`.
+def with_static_plans(rows: DataFrame, loop: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """The checkpointed result of `loop(rows)`, whose queries are planned once and sized to `rows`.
 
-    A loop over a table of known size gains nothing from adaptive execution, which would plan a
-    long chain of steps anew after each of them.
+    A loop over a table of known size gains nothing from adaptive execution, which would plan a long
+    chain of steps anew after each of them. The loop gets a session of its own for that, and the
+    rows pass to and from it as tables, so the caller's settings are never touched.
     """
-    cores = min(math.ceil(n_rows / FEWEST_TASK_ROWS), spark.sparkContext.defaultParallelism)
-    settings = {
-        "spark.sql.adaptive.enabled": "false",
-        "spark.sql.shuffle.partitions": str(max(1, cores, math.ceil(n_rows / MOST_TASK_ROWS))),
-        # Lets steps of the same shape share their compiled code.
-        "spark.sql.codegen.useIdInClassName": "false",
-        "spark.sql.constraintPropagation.enabled": "false",
-    }
-    before = {name: spark.conf.get(name, None) for name in settings}
-    try:
+    spark = rows.sparkSession
+    shared = Folder(spark, shared_folder(spark))
+    with shared.staging() as staging:
+
+        def hand_over(table: DataFrame, session: SparkSession, name: str) -> DataFrame:
+            table.write.parquet(shared / f"{staging}/{name}")
+            return session.read.schema(table.schema).parquet(shared / f"{staging}/{name}")
+
+        own = spark.newSession()
+        rows = hand_over(rows, own, "input")
+        n_rows = rows.count()
+        cores = min(math.ceil(n_rows / FEWEST_TASK_ROWS), spark.sparkContext.defaultParallelism)
+        settings = {
+            "spark.sql.adaptive.enabled": "false",
+            "spark.sql.shuffle.partitions": str(max(1, cores, math.ceil(n_rows / MOST_TASK_ROWS))),
+            # Lets steps of the same shape share their compiled code.
+            "spark.sql.codegen.useIdInClassName": "false",
+            "spark.sql.constraintPropagation.enabled": "false",
+        }
         for name, value in settings.items():
-            spark.conf.set(name, value)
-        yield
-    finally:
-        for name, value in before.items():
-            if value is None:
-                spark.conf.unset(name)
-            else:
-                spark.conf.set(name, value)
+            own.conf.set(name, value)
+        _use_shared_folder(spark)
+        return checkpoint(hand_over(loop(checkpoint(rows)), spark, "result"))

@@ -9,6 +9,7 @@ from itertools import permutations
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark import SparkContext
 
 from odflow.graph import paths, queries, sql
 from odflow.graph.communities import mobility_communities
@@ -86,13 +87,13 @@ def test_strong_components_of_the_sample_tables(spark, tables):
 
 
 @pytest.mark.parametrize("strong", [True, False])
-def test_components_of_graphs_larger_than_a_block(spark, strong):
+def test_components_of_rings_chains_and_random_graphs(spark, strong):
     ring = [(f"r{i}", f"r{(i + 1) % 7}") for i in range(7)]
     chain = [(f"c{i}", f"c{i + 1}") for i in range(6)]
     graphs = [[*ring, *chain, ("r0", "x"), ("x", "y"), ("y", "x")], random_edges(12, 20, seed=1)]
     rows = [(key, *edge) for key, edges in enumerate(graphs) for edge in edges * 2]
     edges = small_table(spark, rows, f"key int, {EDGES}")
-    assert rows_of(components(edges, ["key"], strong=strong, block_edges=3)) == [
+    assert rows_of(components(edges, ["key"], strong=strong)) == [
         (key, *row) for key, graph in enumerate(graphs) for row in closed_components(graph, strong)
     ]
 
@@ -128,20 +129,18 @@ def test_paths_and_betweenness_of_the_sample_tables(spark, tables):
     assert dict(rows_of(queries.municipal_betweenness(spark, tables))) == pytest.approx(passing)
 
 
-@pytest.mark.parametrize("broadcast_nodes", [100, 0], ids=["broadcast", "joins"])
-def test_paths_and_betweenness_with_many_ties(spark, broadcast_nodes):
+def test_paths_and_betweenness_with_many_ties(spark):
     rng = random.Random(2)
     rows = [(*edge, rng.randint(1, 2)) for edge in random_edges(12, 30, seed=4)] + [("x", "y", 5)]
     links = small_table(spark, rows, f"{EDGES}, seconds bigint")
     fastest, passing = all_pairs(rows)
     assert any(share % 1 for share in passing.values())
-    assert rows_of(paths.fastest_paths(links, broadcast_nodes)) == fastest
-    assert dict(rows_of(paths.betweenness(links, broadcast_nodes))) == pytest.approx(passing)
+    assert rows_of(paths.fastest_paths(links)) == fastest
+    assert dict(rows_of(paths.betweenness(links))) == pytest.approx(passing)
 
 
-@pytest.mark.parametrize("block_edges", [10, 60], ids=["joins alone", "joins, then a scan"])
-def test_chains_are_followed_through_more_moves_than_a_block_holds(spark, awkward, block_edges):
-    reach = temporal_reach(zone_moves(read_pings(spark, awkward)), block_edges)
+def test_chains_are_followed_through_ties_and_repeats(spark, awkward):
+    reach = temporal_reach(zone_moves(read_pings(spark, awkward)))
     assert_same_rows(reach, run_sql(awkward, sql.TEMPORAL_REACH))
 
 
@@ -177,3 +176,11 @@ def test_planted_communities_are_found(spark, block_edges):
     found = mobility_communities(small_table(spark, moves, EDGES), block_edges=block_edges)
     labels = rows_of(found, "cvegeo", "community")
     assert labels == [(zone, zone[0] + "0") for zone in [*sum(cliques, []), "x0", "x1"]]
+
+
+def test_communities_do_not_depend_on_the_size_of_the_cluster(spark, tables, monkeypatch):
+    def found_with(cores: int) -> list[tuple]:
+        monkeypatch.setattr(SparkContext, "defaultParallelism", cores)
+        return rows_of(queries.mobility_communities(spark, tables))
+
+    assert found_with(2) == found_with(64)

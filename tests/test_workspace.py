@@ -8,7 +8,14 @@ from types import SimpleNamespace
 
 import pytest
 
-from odflow.workspace import checkpoint, scratch_folder, shared_folder, static_plans, step_tables
+from odflow.workspace import (
+    checkpoint,
+    checkpoint_and_release,
+    scratch_folder,
+    shared_folder,
+    step_tables,
+    with_static_plans,
+)
 
 
 def test_checkpoints_and_scratch_folders_lie_in_the_shared_folder(spark):
@@ -47,9 +54,19 @@ def test_step_tables_are_removed_and_nothing_else_is(spark):
     assert set(shared.iterdir()) == before
 
 
-def test_static_planning_ends_with_its_block_even_after_an_error(spark):
+def test_static_planning_never_touches_the_callers_session(spark):
     names = ["spark.sql.adaptive.enabled", "spark.sql.shuffle.partitions"]
-    with pytest.raises(ZeroDivisionError), static_plans(spark, 2_000_000_000):
-        assert [spark.conf.get(name) for name in names] == ["false", "1000"]
-        raise ZeroDivisionError
-    assert [spark.conf.get(name) for name in names] == ["true", "8"]
+
+    def loop(rows):
+        assert [rows.sparkSession.conf.get(name) for name in names] == ["false", "1"]
+        assert [spark.conf.get(name) for name in names] == ["true", "8"]
+        return rows.selectExpr("sum(id) as total")
+
+    result = with_static_plans(spark.range(5), loop)
+    assert result.sparkSession is spark
+    assert result.first().total == 10
+
+
+def test_rows_outlive_the_shuffle_files_they_were_made_from(spark):
+    counts = spark.range(100).selectExpr("id % 3 as key").groupBy("key").count()
+    assert sorted(checkpoint_and_release(counts).collect()) == [(0, 34), (1, 33), (2, 33)]

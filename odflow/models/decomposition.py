@@ -10,8 +10,7 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 import numpy as np
-from pyspark.mllib.linalg import Vectors
-from pyspark.mllib.linalg.distributed import RowMatrix
+import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -21,10 +20,14 @@ from odflow.operators.transitions import changes_zone
 from odflow.sources.tables import small_table
 from odflow.workspace import checkpoint
 
-# Nearly two years of six bands. Longer stacks go to MLlib's iterative solver.
+# Nearly two years of six bands. Longer stacks are solved iteratively.
 DENSE_SLICES = 4000
 # A singular value below this share of the largest is rounding error.
 NEGLIGIBLE = 1e-6
+# The iteration ends when its residuals are below this share of the largest squared value.
+RESIDUAL = 1e-11
+# Vectors per step beyond those wanted; they speed up the convergence of close values.
+SPARE_VECTORS = 9
 
 
 @dataclass(frozen=True)
@@ -70,11 +73,25 @@ def _by_dot_products(cells: DataFrame, n: int, k: int) -> tuple[np.ndarray, np.n
 
 
 def _by_lanczos(cells: DataFrame, n: int, k: int) -> tuple[np.ndarray, np.ndarray]:
-    entries = F.map_from_entries(F.collect_list(F.struct("slice", "peso"))).alias("entries")
-    edges = cells.groupBy("source", "target").agg(entries)
-    vectors = edges.rdd.map(lambda edge: Vectors.sparse(n, edge.entries)).cache()
-    try:
-        result = RowMatrix(vectors, numCols=n).computeSVD(k)
-        return result.s.toArray(), result.V.toArray()
-    finally:
-        vectors.unpersist()
+    """Block Lanczos: only vectors with one value per slice ever leave the executors."""
+    basis, images = np.zeros((n, 0)), np.zeros((n, 0))
+    block = np.random.default_rng(0).normal(size=(n, k + SPARE_VECTORS))
+    while True:
+        block = np.linalg.qr(np.hstack([basis, block]))[0][:, basis.shape[1] :]
+        basis, block = np.hstack([basis, block]), _times_dot_products(cells, block)
+        images = np.hstack([images, block])
+        squares, mixes = (part[..., ::-1][..., :k] for part in np.linalg.eigh(basis.T @ images))
+        residual = np.abs(images @ mixes - basis @ mixes * squares).max()
+        if basis.shape[1] == n or residual <= RESIDUAL * squares[0]:
+            return np.sqrt(squares.clip(0)), basis @ mixes
+
+
+def _times_dot_products(cells: DataFrame, block: np.ndarray) -> np.ndarray:
+    """The slices' matrix of dot products times `block`, without forming that matrix."""
+    names = [f"x{column}" for column in range(block.shape[1])]
+    table = pa.table([np.arange(len(block)), *block.T], ["slice", *names])
+    sums = [F.sum(F.col("peso") * F.col(name)).alias(name) for name in names]
+    by_slice = cells.join(F.broadcast(cells.sparkSession.createDataFrame(table)), "slice")
+    by_edge = cells.join(by_slice.groupBy("source", "target").agg(*sums), ["source", "target"])
+    product = by_edge.groupBy("slice").agg(*sums).toArrow().sort_by("slice")
+    return np.column_stack([product[name].to_numpy() for name in names])

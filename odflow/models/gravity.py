@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import itertools
+import logging
 
 import numpy as np
 from pyspark.sql import DataFrame
@@ -15,6 +16,8 @@ from odflow.operators.transitions import count_transitions
 from odflow.sources.tables import small_table
 from odflow.workspace import checkpoint
 
+log = logging.getLogger(__name__)
+
 TERMS = ("intercept", "source_population", "target_population", "distance")
 MOST_PASSES = 60
 TOLERANCE = 1e-7
@@ -41,26 +44,32 @@ def gravity_observations(moves: DataFrame, municipalities: DataFrame) -> DataFra
     return cells.where(km > 0).select("peso", *features).toDF("y", "x0", "x1", "x2", "x3")
 
 
-def gravity_model(moves: DataFrame, municipalities: DataFrame) -> DataFrame:
-    """The Poisson maximum-likelihood `estimate` of each `term`; null if there is no unique fit.
+def gravity_model(
+    moves: DataFrame, municipalities: DataFrame, most_passes: int = MOST_PASSES
+) -> DataFrame:
+    """The Poisson maximum-likelihood `estimate` of each `term`.
 
-    Expected moves are exp(a) * source population^b * target population^c * km^d.
+    Expected moves are exp(a) * source population^b * target population^c * km^d. The estimates are
+    null if there is no unique fit. They are NaN, and a warning is logged, if the search has not
+    converged after `most_passes`, as when the best fit lies at infinity.
     """
     observations = checkpoint(gravity_observations(moves, municipalities))
-    fit, n_pairs = _fit_poisson(observations), observations.count()
+    fit, n_pairs = _fit_poisson(observations, most_passes), observations.count()
     estimates = [None] * len(TERMS) if fit is None else fit.tolist()
     rows = [(term, estimate, n_pairs) for term, estimate in zip(TERMS, estimates)]
     return small_table(moves.sparkSession, rows, "term string, estimate double, n_pairs bigint")
 
 
-def _fit_poisson(observations: DataFrame) -> np.ndarray | None:
+def _fit_poisson(observations: DataFrame, most_passes: int) -> np.ndarray | None:
     """Newton's method, one aggregation per pass, halving any step that lowers the likelihood.
 
     MLlib's solver takes full steps only and diverges when a few flows dwarf the rest.
     """
     guess, _ = _weighted_fit(observations.withColumn("eta", F.expr("ln(y + 0.1)")), "mu * eta")
+    if guess is None:
+        return None
     accepted, best = guess, -np.inf
-    for _ in range(0 if guess is None else MOST_PASSES):
+    for _ in range(most_passes):
         eta = sum(value * F.col(f"x{i}") for i, value in enumerate(guess.tolist()))
         step, likelihood = _weighted_fit(observations.withColumn("eta", eta), "y - mu")
         if not likelihood >= best - 1e-12 * abs(best):
@@ -71,7 +80,8 @@ def _fit_poisson(observations: DataFrame) -> np.ndarray | None:
             return guess + step
         else:
             accepted, best, guess = guess, likelihood, guess + step
-    return None
+    log.warning("the gravity model has not converged after %d passes", most_passes)
+    return np.full(len(TERMS), np.nan)
 
 
 def _weighted_fit(observations: DataFrame, response: str) -> tuple[np.ndarray | None, float]:

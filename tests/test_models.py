@@ -40,6 +40,13 @@ def test_too_few_places_give_no_gravity_fit(spark, golden):
     assert set(rows_of(fit, "estimate", "n_pairs")) == {(None, 2)}
 
 
+def test_a_gravity_fit_that_has_not_converged_says_so(spark, awkward, caplog):
+    moves = municipal_moves(read_pings(spark, awkward))
+    fit = gravity_model(moves, read_table(spark, awkward, "municipalities"), most_passes=1)
+    assert fit.where("isnan(estimate)").count() == 4
+    assert "not converged" in caplog.text
+
+
 def assert_matches_direct_decomposition(folder: str, loadings, patterns=None) -> None:
     flows = sql_frame(folder, sql.ENDPOINT_FLOWS_BETWEEN)
     stack = flows.pivot_table("peso", ["date", "band_no"], ["source", "target"], fill_value=0)

@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from odflow.functions.clock import DAY, second_of_day
-from odflow.functions.draws import secret_draw
+from odflow.functions.draws import concealed, secret_draw
 from odflow.functions.fingerprints import DEVICE
 from odflow.operators.endpoints import count_endpoint_flows, fingerprinted_ends
 from odflow.operators.pings import SLICE, located_device_tracks, spell_zones
@@ -68,7 +68,7 @@ class PrivacyBudget:
         """The standard deviation of the noise added to each count."""
         return math.sqrt(2 * self.decay) / (1 - self.decay)
 
-    def noise(self, secret: str, *cell: str) -> Column:
+    def noise(self, secret: Column, *cell: str) -> Column:
         """Two-sided geometric noise that is fixed by `secret` and the columns of a `cell`."""
         up, down = (
             F.floor(F.log(self.decay, secret_draw(secret, F.lit(side), *map(F.col, cell))))
@@ -77,13 +77,14 @@ class PrivacyBudget:
         return up - down
 
 
-def bounded_contributions(pings: DataFrame, max_days: int, secret: str) -> DataFrame:
+def bounded_contributions(pings: DataFrame, max_days: int, secret: Column) -> DataFrame:
     """One cell per device and day, from first to last municipality, on `max_days` random days."""
     tracks = located_device_tracks(pings).where(second_of_day().between(0, DAY - 1))
     draw = secret_draw(secret, F.lit("day"), F.col("device"), F.col("date"))
-    turn = F.row_number().over(Window.partitionBy(*DEVICE).orderBy(draw, "date"))
-    days = fingerprinted_ends(tracks, ["date"]).select("date", *DEVICE, "source", "target")
-    return spell_zones(days.withColumn("turn", turn).where(F.col("turn") <= max_days).drop("turn"))
+    turn = F.row_number().over(Window.partitionBy(*DEVICE).orderBy("draw", "date"))
+    days = fingerprinted_ends(tracks, ["date"]).withColumn("draw", draw).withColumn("turn", turn)
+    kept = days.where(F.col("turn") <= max_days)
+    return spell_zones(kept.select("date", *DEVICE, "source", "target"))
 
 
 def private_od_release(
@@ -97,14 +98,13 @@ def private_od_release(
     taken to be public. A count that the noise makes negative is shown as 0.
 
     The noise is derived from `secret`, fresh for every release unless given, so a retried task
-    cannot leak a second draw. The secret shows in Spark's plans and event logs: guard those like
-    the pings themselves.
+    cannot leak a second draw. The secret shows neither in Spark's plans nor in its event logs.
     """
-    secret = secret or secrets.token_hex(32)
+    key = concealed(pings.sparkSession, secret or secrets.token_hex(32))
     ends, cell = ["source", "target"], ["date", "source", "target"]
-    days = checkpoint(bounded_contributions(pings, budget.max_days, secret))
+    days = checkpoint(bounded_contributions(pings, budget.max_days, key))
     users = days.groupBy(*ends).agg(F.count_distinct(*DEVICE).alias("n"))
-    chosen = users.where(F.col("n") + budget.noise(secret, *ends) >= budget.threshold)
+    chosen = users.where(F.col("n") + budget.noise(key, *ends) >= budget.threshold)
 
     flows = (
         count_endpoint_flows(days, ["date"])
@@ -114,7 +114,7 @@ def private_od_release(
         .agg(F.sum("peso").alias("peso"))
     )
     pool = small_table(pings.sparkSession, [(POOL, POOL)], "source string, target string")
-    noisy = F.greatest(F.coalesce("peso", F.lit(0)) + budget.noise(secret, *cell), F.lit(0))
+    noisy = F.greatest(F.coalesce("peso", F.lit(0)) + budget.noise(key, *cell), F.lit(0))
     return (
         chosen.select(*ends)
         .union(pool)

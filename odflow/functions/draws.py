@@ -5,9 +5,13 @@ Unlike `rand()`, they are the same when a lost task is run again or the input is
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+import hashlib
+
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
+from odflow.sources.tables import small_table
+
 _BITS = 52
 
 
@@ -16,7 +20,22 @@ def uniform_draw(*keys: Column) -> Column:
     return (F.shiftrightunsigned(F.xxhash64(*keys), 64 - _BITS) + 0.5) / 2**_BITS
 
 
-def secret_draw(secret: str, *keys: Column) -> Column:
-    """A draw from (0, 1) that cannot be predicted without knowing `secret`."""
-    digest = F.sha2(F.concat_ws("|", F.lit(secret), *(key.cast("string") for key in keys)), 256)
+def concealed(spark: SparkSession, secret: str) -> Column:
+    """`secret` as a value that is read from a table, so that no plan or event log shows it."""
+    if not secret:
+        raise ValueError("a secret cannot be empty")
+    key = hashlib.sha256(secret.encode()).hexdigest()
+    return small_table(spark, [(key,)], "key string").scalar()
+
+
+def keyed_digest(secret: Column, *keys: Column) -> Column:
+    """64 hex digits that cannot be worked out from the `keys` without the `concealed` secret."""
+    inner = F.sha2(F.concat_ws("|", secret, *(key.cast("string") for key in keys)), 256)
+    # Hashing twice keeps anyone from extending a known digest to that of a longer key.
+    return F.sha2(inner, 256)
+
+
+def secret_draw(secret: Column, *keys: Column) -> Column:
+    """A draw from (0, 1) that cannot be predicted without knowing the `concealed` secret."""
+    digest = keyed_digest(secret, *keys)
     return (F.conv(F.substring(digest, 1, _BITS // 4), 16, 10).cast("long") + 0.5) / 2**_BITS

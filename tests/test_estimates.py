@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from odflow.analytics import devices, estimates, queries, releases, sql
+from odflow.functions.draws import concealed
 from odflow.sources.tables import read_pings
 from tests.building import DAY, A, B, epoch, ping, pings_of
 from tests.comparing import assert_same_rows, rows_of, sql_frame
@@ -99,7 +100,7 @@ def test_the_sample_follows_the_same_devices_whatever_else_is_in_the_table(spark
 def test_a_device_contributes_one_cell_a_day_on_a_limited_number_of_days(spark):
     days = [DAY + dt.timedelta(n) for n in range(9)]
     rows = [ping("d", (A, B)[hour % 2], hour * 3600, day) for day in days for hour in range(10)]
-    kept = releases.bounded_contributions(pings_of(spark, rows), 4, SECRET)
+    kept = releases.bounded_contributions(pings_of(spark, rows), 4, concealed(spark, SECRET))
     cells = rows_of(kept, "date", "source", "target")
     assert len({cell[0] for cell in cells}) == len(cells) == 4
     assert {cell[1:] for cell in cells} == {("09002", "09003")}

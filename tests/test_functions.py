@@ -6,13 +6,15 @@ import datetime as dt
 import math
 
 import pytest
+from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from odflow.functions import clock, naming
-from odflow.functions.draws import secret_draw, uniform_draw
+from odflow.functions.draws import concealed, secret_draw, uniform_draw
 from odflow.functions.fingerprints import DEVICE, row_fingerprint, with_device
 from odflow.functions.geo import great_circle_km
 from odflow.functions.keys import municipality_key, municipality_key_unpadded
+from odflow.operators.endpoints import trajectory_ends
 from odflow.operators.pings import assign_band
 from odflow.sources.tables import small_table
 from tests.building import DAY, epoch
@@ -28,18 +30,23 @@ def values(spark, *columns) -> tuple:
     [
         ("2", "4", ("02004", "2004")),
         ("32", "999", ("32999", "32999")),
-        ("02", "004", ("02004", "2004")),
+        ("02", "004", ("02004", "02004")),
         (None, "4", (None, None)),
-        ("2", "x", (None, None)),
-        ("2", "1004", (None, None)),
-        ("-1", "4", (None, None)),
+        ("100", None, (None, None)),
     ],
 )
-def test_municipality_keys_need_two_codes_that_fit(spark, state, code, keys):
+def test_municipality_keys_need_two_codes(spark, state, code, keys):
     pings = small_table(spark, [(state, code)], "cve_ent string, cve_mun string")
     assert rows_of(pings.select(municipality_key(), municipality_key_unpadded())) == [keys]
 
 
+@pytest.mark.parametrize("codes", [("2", "x"), ("2", "1004"), ("-1", "4"), ("100", "4")])
+def test_codes_that_do_not_fit_a_key_are_refused(spark, codes):
+    pings = small_table(spark, [codes], "cve_ent string, cve_mun string")
+    with pytest.raises(PySparkException, match="make no municipality key"):
+        pings.select(municipality_key()).collect()
+
+
 def test_device_fingerprints_tell_a_million_ids_apart(spark):
     devices = with_device(spark.range(1_000_000).selectExpr("lpad(hex(id), 64, '0') as caid"))
     assert tuple(devices.agg(*map(F.count_distinct, DEVICE)).first()) == (1_000_000, 1_000_000)
@@ -98,9 +105,17 @@ def test_band_bounds_read_the_clocks_of_a_time_zone(spark):
     assert values(spark, *bounds) == (epoch("12:00:01"), epoch("16:00"))
 
 
-def test_a_broken_clock_still_has_a_calendar_date(spark):
-    dates = (clock.calendar_date(F.lit(time)) for time in (-1, 2**62))
-    assert values(spark, *dates) == (dt.date(1969, 12, 31), dt.date(9999, 1, 1))
+def test_a_broken_clock_has_its_exact_date_or_is_refused(spark):
+    dates = (clock.calendar_date(F.lit(time)) for time in (-1, -5_000_000_000))
+    assert values(spark, *dates) == (dt.date(1969, 12, 31), dt.date(1811, 7, 23))
+    with pytest.raises(PySparkException, match="no calendar date"):
+        values(spark, clock.calendar_date(F.lit(2**62)))
+
+
+def test_a_time_too_large_to_order_is_refused_rather_than_wrapped(spark):
+    tracks = small_table(spark, [(9, 1), (2**45 + 5, 2)], "utc_timestamp bigint, zone int")
+    with pytest.raises(PySparkException, match="not in epoch seconds"):
+        trajectory_ends(tracks, []).collect()
 
 
 @pytest.mark.parametrize(
@@ -137,7 +152,8 @@ def test_great_circle_distances(spark):
 
 
 def test_draws_are_evenly_spread(spark):
-    for draw in (uniform_draw(F.col("id")), secret_draw("made-up secret", F.col("id"))):
+    secret = concealed(spark, "made-up secret")
+    for draw in (uniform_draw(F.col("id")), secret_draw(secret, F.col("id"))):
         tenths = dict(rows_of(spark.range(20_000).groupBy(F.floor(draw * 10)).count()))
         assert list(tenths) == list(range(10))
         assert all(1800 < n < 2200 for n in tenths.values())

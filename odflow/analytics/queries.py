@@ -2,15 +2,20 @@
 
 from __future__ import annotations
 
+import secrets
+
 from pyspark.sql import DataFrame, SparkSession
 
 from odflow.analytics import (
     audits,
+    centres,
+    contacts,
     devices,
     estimates,
     flows,
     geotag,
     positions,
+    privacy,
     releases,
     reliability,
     residents,
@@ -20,7 +25,7 @@ from odflow.analytics import (
 from odflow.operators.endpoints import endpoint_flows
 from odflow.operators.transitions import municipal_moves, zone_moves
 from odflow.plans.networks import daily_municipal_tally, municipal_tally
-from odflow.sources.tables import read_pings, read_table, with_date
+from odflow.sources.tables import PING_SCHEMA, read_if_present, read_pings, read_table, with_date
 from odflow.workspace import scratch_folder
 
 
@@ -222,3 +227,35 @@ def suppressed_od_release(spark: SparkSession, tables: str) -> DataFrame:
 def private_od_release(spark: SparkSession, tables: str) -> DataFrame:
     """Differentially private daily municipal matrices, with fresh noise on every run."""
     return releases.private_od_release(read_pings(spark, tables))
+
+
+def pseudonymised_archive(spark: SparkSession, tables: str) -> DataFrame:
+    """Copy the pings with daily pseudonyms under a fresh secret, and read the copy back."""
+    output = scratch_folder(spark, "pseudonymised")
+    privacy.write_pseudonymised(read_pings(spark, tables), secrets.token_hex(32), output)
+    copy = with_date(read_if_present(spark, output, PING_SCHEMA))
+    unchanged = ("utc_timestamp", "cve_ent", "cve_mun", "cvegeo")
+    return copy.selectExpr("date", "caid as pseudonym", *unchanged)
+
+
+def reidentification_risk(spark: SparkSession, tables: str) -> DataFrame:
+    """How many devices their one to four most visited places single out."""
+    return privacy.reidentification_risk(read_pings(spark, tables))
+
+
+def proximity_contact_network(spark: SparkSession, tables: str) -> DataFrame:
+    """Store the pairs of devices within 100 metres and 300 seconds, and count each one's per day."""
+    table = scratch_folder(spark, "contacts")
+    return contacts.write_contact_network(read_pings(spark, tables), table)
+
+
+def zone_catchments(spark: SparkSession, tables: str) -> DataFrame:
+    """From how many home zones, and from how far, each census zone draws its visitors."""
+    census_zones = read_table(spark, tables, "census_zones")
+    return centres.zone_catchments(read_pings(spark, tables), census_zones)
+
+
+def activity_hotspots(spark: SparkSession, tables: str) -> DataFrame:
+    """Per band, how much more than elsewhere devices gather within 2 km of each census zone."""
+    census_zones = read_table(spark, tables, "census_zones")
+    return centres.activity_hotspots(read_pings(spark, tables), census_zones)

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from odflow.analytics.devices import device_activity_screen
 from odflow.functions.clock import calendar_date
-from odflow.functions.fingerprints import DEVICE
+from odflow.functions.fingerprints import DEVICE, has_device, row_fingerprint
 from odflow.functions.weights import per_million_weight
 from odflow.operators.pings import SLICE, drop_anonymous, municipal_tracks
 from odflow.operators.skew import broadcast_if_small
@@ -27,18 +27,24 @@ from odflow.workspace import checkpoint
 def edge_weight_errors(pings: DataFrame, dwell: int = DWELL_SECONDS) -> DataFrame:
     """Each edge of the municipal network with the `standard_error` of its weight `w`.
 
-    The panel is a sample of devices, not of moves, so ten moves by one device say less than one
-    move each by ten. `top_share` is the part of the edge that its busiest trajectory makes up;
-    the pings without an id are one such trajectory, but are not among the `n_movers`.
+    The panel is a sample of devices, not of moves, and `w` is a mean per device. Its error is
+    sqrt(Σn² - (Σn)² / N) / N, over the moves n of each of the day's N devices, movers or not.
+
+    The pings without an id are no sampled device. Their moves count in `w` as a fixed amount, but
+    neither in the error nor in `n_movers`. `top_share` is the part of the edge that its busiest
+    trajectory makes up, which may be theirs.
     """
     moves = band_by_departure(municipal_moves(pings, dwell))
     n, devices = F.col("n_moves"), F.col("total_caid")
+    sampled = F.when(has_device(), n).otherwise(0).cast("double")
+    scatter = F.greatest(F.col("squares") - F.col("sampled") ** 2 / devices, F.lit(0.0))
     edges = (
         count_transitions(moves, [*SLICE, *DEVICE])
         .groupBy(*SLICE, "source", "target")
         .agg(
             F.sum(n).alias("n_moves"),
-            F.sqrt(F.sum(n * n)).alias("spread"),
+            F.sum(sampled).alias("sampled"),
+            F.sum(sampled * sampled).alias("squares"),
             F.count("device").alias("n_movers"),
             (F.max(n) / F.sum(n)).alias("top_share"),
         )
@@ -48,7 +54,7 @@ def edge_weight_errors(pings: DataFrame, dwell: int = DWELL_SECONDS) -> DataFram
         "source",
         "target",
         per_million_weight(n, devices).alias("w"),
-        per_million_weight(F.col("spread"), devices).alias("standard_error"),
+        per_million_weight(F.sqrt(scatter), devices).alias("standard_error"),
         "n_movers",
         "top_share",
     )
@@ -59,9 +65,15 @@ def arrival_delays(pings: DataFrame, late: DataFrame) -> DataFrame:
 
     This tells how long to wait before a day is published. A stored ping came on the day it is filed
     under, a `late` one on the day of its delivery. A clock that runs ahead gives a negative delay.
+
+    A ping counts once, at its first arrival, however often it is resent or corrected. It is known
+    by its device and time, or without a device id by its time and area codes.
     """
-    delivered = late.select(calendar_date(F.unix_seconds("delivered_at")), "utc_timestamp")
-    arrivals = pings.select("date", "utc_timestamp").union(delivered)
+    place = F.when(F.col("caid").isNull(), F.struct("cve_ent", "cve_mun", "cvegeo"))
+    delivered = late.withColumn("date", calendar_date(F.unix_seconds("delivered_at")))
+    rows = pings.unionByName(delivered, allowMissingColumns=True).withColumn("place", place)
+    identity = row_fingerprint(rows.select("caid", "place").schema)
+    arrivals = rows.groupBy("utc_timestamp", *identity).agg(F.min("date").alias("date"))
     day = Window.partitionBy("clock_date")
     so_far = F.sum("n_pings").over(day.orderBy("delay_days")) / F.sum("n_pings").over(day)
     return (

@@ -316,14 +316,22 @@ SELECT date, band_no, source, target, w FROM {network_of("trusted", "mun")}"""
 
 EDGE_WEIGHT_ERRORS = f"""{BASICS},
 own AS (SELECT date, band_no, source, target, caid, count(*) AS n FROM municipal_moves GROUP BY ALL)
-SELECT date, band_no, source, target, w, sqrt(sum(n * n)) * 1e6 / max(total_caid) AS standard_error,
+SELECT date, band_no, source, target, w,
+    sqrt(sum(if(caid IS NULL, 0, n * n)) - sum(if(caid IS NULL, 0, n)) ** 2 / max(total_caid))
+        * 1e6 / max(total_caid) AS standard_error,
     count(caid) AS n_movers, max(n) / sum(n) AS top_share
 FROM municipal_network JOIN own USING (date, band_no, source, target) GROUP BY ALL"""
 
 PING_ARRIVAL_DELAYS = """
-WITH arrivals AS (
-    SELECT make_date(year, month, day) AS came, utc_timestamp FROM pings
-    UNION ALL SELECT delivered_at::DATE, utc_timestamp FROM late_pings
+WITH sent AS (
+    SELECT make_date(year, month, day) AS sent_on, * FROM pings
+    UNION ALL BY NAME SELECT delivered_at::DATE AS sent_on, * FROM late_pings
+),
+arrivals AS (
+    SELECT min(sent_on) AS came, utc_timestamp FROM sent WHERE caid IS NOT NULL
+    GROUP BY caid, utc_timestamp
+    UNION ALL SELECT min(sent_on), utc_timestamp FROM sent WHERE caid IS NULL
+    GROUP BY cve_ent, cve_mun, cvegeo, utc_timestamp
 ),
 delays AS (
     SELECT to_timestamp(utc_timestamp)::DATE AS clock_date, (came - clock_date)::INT AS delay_days
@@ -369,3 +377,73 @@ visitors AS (
 )
 SELECT a.mun AS mun_a, b.mun AS mun_b, count(*) / (a.n + b.n - count(*)) AS overlap
 FROM visitors a JOIN visitors b USING (caid) WHERE a.mun < b.mun GROUP BY a.mun, b.mun, a.n, b.n"""
+
+REIDENTIFICATION_RISK = f"""{BASICS},
+places AS (
+    SELECT level, caid, if(level = 'zone', cvegeo, mun) AS place, count(DISTINCT date) AS n_dates
+    FROM p, (VALUES ('zone'), ('municipality')) levels(level)
+    WHERE caid IS NOT NULL AND place IS NOT NULL GROUP BY ALL
+),
+usual AS (SELECT level, caid, list(place ORDER BY n_dates DESC, place) AS own FROM places GROUP BY ALL),
+crowds AS (
+    SELECT level, n::INT AS n_places, count(*) OVER (PARTITION BY level, n, own[:n]) AS crowd
+    FROM usual, range(1, 5) lengths(n)
+)
+SELECT level, n_places, count(*) AS n_devices, count(*) FILTER (crowd = 1) AS n_unique,
+    count(*) FILTER (crowd < 5) AS n_below_five,
+    list(crowd ORDER BY crowd)[(count(*) + 1) // 2] AS median_crowd
+FROM crowds GROUP BY ALL"""
+
+PROXIMITY_CONTACT_NETWORK = f"""{BASICS},
+kept AS (
+    FROM p WHERE caid IS NOT NULL AND latitude BETWEEN -90 AND 90
+        AND longitude BETWEEN -180 AND 180 AND (latitude <> 0 OR longitude <> 0)
+),
+met AS (
+    SELECT a.date, a.caid, count(DISTINCT b.caid) AS n, min(a.utc_timestamp) AS first_contact_time
+    FROM kept a JOIN kept b ON a.date = b.date
+    WHERE a.caid <> b.caid AND abs(a.utc_timestamp - b.utc_timestamp) <= 300
+        AND {km_between("a.latitude", "a.longitude", "b.latitude", "b.longitude")} <= 0.1
+    GROUP BY ALL
+)
+SELECT date, caid, coalesce(n, 0) AS n_contacts, first_contact_time
+FROM (SELECT DISTINCT date, caid FROM kept) LEFT JOIN met USING (date, caid)"""
+
+ZONE_CATCHMENTS = f"""{BASICS},
+kept AS (FROM p SEMI JOIN census_zones USING (cvegeo) WHERE caid IS NOT NULL),
+nights AS (FROM kept WHERE band_no IN (1, 6)),
+visitors AS (
+    SELECT z.cvegeo, place,
+        {km_between("z.latitude", "z.longitude", "h.latitude", "h.longitude")} AS km
+    FROM (SELECT DISTINCT caid, cvegeo FROM kept) JOIN {usual_place("nights", "cvegeo")} USING (caid)
+    JOIN census_zones z USING (cvegeo) JOIN census_zones h ON h.cvegeo = place
+    WHERE z.cvegeo <> place
+)
+SELECT cvegeo, count(*) AS n_visitors, count(DISTINCT place) AS n_home_zones,
+    list(km ORDER BY km)[(count(*) + 1) // 2] AS p50_km,
+    list(km ORDER BY km)[(9 * count(*) + 9) // 10] AS p90_km
+FROM visitors GROUP BY ALL"""
+
+ACTIVITY_HOTSPOTS = f"""{BASICS},
+seen AS (SELECT DISTINCT band_no, cvegeo, caid, date FROM p WHERE caid IS NOT NULL),
+visits AS (
+    SELECT band_no, cvegeo, count(caid) AS n_visits
+    FROM (SELECT band_no, cvegeo FROM bands, census_zones) LEFT JOIN seen USING (band_no, cvegeo)
+    GROUP BY ALL
+),
+neighbours AS (
+    SELECT a.cvegeo AS centre, b.cvegeo FROM census_zones a, census_zones b
+    WHERE {km_between("a.latitude", "a.longitude", "b.latitude", "b.longitude")} <= 2
+),
+around AS (
+    SELECT band_no, centre AS cvegeo, count(*) AS k, sum(n_visits)::BIGINT AS near_visits
+    FROM neighbours JOIN visits USING (cvegeo) GROUP BY ALL
+),
+sums AS (
+    SELECT band_no, count(*) AS n, sum(n_visits) AS t, sum(n_visits * n_visits) AS q
+    FROM visits GROUP BY ALL
+)
+SELECT band_no, cvegeo, n_visits, k AS n_near, near_visits,
+    if(k < n AND n * q > t * t,
+        (n * near_visits - k * t) / sqrt((n * q - t * t) * k * (n - k) / (n - 1)), NULL) AS z_score
+FROM visits JOIN around USING (band_no, cvegeo) JOIN sums USING (band_no)"""

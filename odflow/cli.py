@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 import argparse
+import csv
 import logging
+import os
 import sys
 from argparse import Namespace
 from collections.abc import Callable, Sequence
@@ -11,21 +13,24 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
+from odflow.analytics.contacts import write_contact_network
 from odflow.analytics.devices import write_device_sample
 from odflow.analytics.positions import remove_position_spikes
+from odflow.analytics.privacy import write_pseudonymised
 from odflow.catalogue import all_queries
+from odflow.filesystem import Folder
 from odflow.functions import naming
 from odflow.functions.clock import UTC, date_range, parse_window
 from odflow.jobs import export, late, load, publish, requests
 from odflow.session import build_session
 from odflow.sources.archive import scan_date_range
-from odflow.sources.tables import read_pings, read_table
+from odflow.sources.tables import read_pings, read_table, with_date
 from odflow.streaming import landing, networks, presence, sessions
 from odflow.streaming.runner import arriving_pings
 
 FAILED_DAYS = 1
 BAD_ARGUMENTS = 2
-SHOWN_ROWS = 200
+PREVIEW_ROWS = 200
 
 FILE_KINDS = {
     "matrix": naming.MATRIX_FILES,
@@ -176,6 +181,33 @@ def sample_devices(spark: SparkSession, args: Namespace) -> Outcome:
     return chosen.selectExpr("count(*) as n_devices", "sum(n_pings) as n_pings")
 
 
+@command(
+    *(DATE, DATE_END, DATASET, OUTPUT),
+    option("--secret-variable", default="ODFLOW_SECRET", help="environment variable with the secret"),
+)
+def pseudonymise(spark: SparkSession, args: Namespace) -> Outcome:
+    """Copy days into another archive, with ids that change daily and without positions."""
+    if Folder(spark, args.output).location() == Folder(spark, args.dataset).location():
+        raise ValueError("the copy cannot take the place of the original pings")
+    if not (secret := os.environ.get(args.secret_variable)):
+        raise ValueError(f"put the secret in the environment variable {args.secret_variable}")
+    write_pseudonymised(_stored_pings(spark, args), secret, args.output)
+    copy = scan_date_range(spark, args.output, args.date, args.date_end, skip_missing=True)
+    return copy.groupBy("date").count().orderBy("date")
+
+
+@command(
+    *(DATE, DATE_END, DATASET, OUTPUT),
+    option("--metres", type=float, default=100, help="greatest distance of a contact"),
+    option("--seconds", type=int, default=300, help="greatest time between its two pings"),
+)
+def contact_network(spark: SparkSession, args: Namespace) -> Outcome:
+    """Write a new table of the pairs of devices that were close to each other, per day."""
+    limits = {"metres": args.metres, "seconds": args.seconds}
+    devices = write_contact_network(with_date(_stored_pings(spark, args)), args.output, **limits)
+    return devices.selectExpr("count(*) as n_device_days", "sum(n_contacts) div 2 as n_pairs")
+
+
 @command(INPUT, OUTPUT, option("--kind", required=True, choices=FILE_KINDS))
 def import_published(spark: SparkSession, args: Namespace) -> Outcome:
     """Gather a folder of published CSV files in one Parquet table."""
@@ -213,7 +245,10 @@ def query(spark: SparkSession, args: Namespace) -> Outcome:
     if args.name not in queries:
         raise ValueError(f"there is no query {args.name!r}; `odflow list` shows them all")
     result = queries[args.name](spark, args.tables)
-    return result.write.parquet(args.output) if args.output else result
+    if args.output:
+        result.write.parquet(args.output)
+    else:
+        result.show(PREVIEW_ROWS, truncate=False)
 
 
 def build_parser() -> argparse.ArgumentParser:
@@ -236,10 +271,21 @@ def _report(days: Sequence[publish.DayReport]) -> int:
         print(*filter(None, [day.date, day.status, devices, day.error]), sep="  ")
         for file in day.files:
             print(f"    {file.name}  {file.n_rows} rows")
+        for name in day.withdrawn:
+            print(f"    {name}  withdrawn")
+        for name in day.remaining:
+            print(f"    {name}  remains from an earlier run")
     statuses = {day.status for day in days}
     return FAILED_DAYS if publish.FAILED in statuses or statuses == {publish.MISSING} else 0
 
 
+def _print_table(report: DataFrame) -> None:
+    """Print every row as tab-separated text, fetching one partition at a time."""
+    lines = csv.writer(sys.stdout, delimiter="\t", lineterminator="\n")
+    lines.writerow(report.columns)
+    lines.writerows(report.toLocalIterator())
+
+
 def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -> int:
     """Run one command. The status is 1 if a day failed or none was found, and 2 on bad input."""
     args = build_parser().parse_args(argv)
@@ -255,6 +301,6 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
         print(f"odflow: {error}", file=sys.stderr)
         return BAD_ARGUMENTS if isinstance(error, ValueError) else FAILED_DAYS
     if isinstance(outcome, DataFrame):
-        outcome.show(SHOWN_ROWS, truncate=False)
+        _print_table(outcome)
         return 0
     return _report(outcome or [])

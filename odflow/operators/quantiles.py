@@ -1,4 +1,4 @@
-"""Exact quantiles of whole numbers."""
+"""Exact quantiles of values that take few different numbers."""
 
 from __future__ import annotations
 
@@ -9,14 +9,19 @@ from pyspark.sql import functions as F
 
 
 def exact_percentiles(
-    rows: DataFrame, keys: Sequence[str], value: Column, percents: Mapping[str, int]
+    rows: DataFrame,
+    keys: Sequence[str],
+    value: Column,
+    percents: Mapping[str, int],
+    weight: Column | int = 1,
 ) -> DataFrame:
     """Per `keys`, the count `n` and for each percent p the sorted value number ceil(n * p / 100).
 
     The rows are first reduced to a histogram, so a group is only as large as its number of
-    distinct values, such as the seconds in a day, however many rows it has.
+    distinct values, such as the seconds in a day, however many rows it has. A row counts `weight`
+    times.
     """
-    histogram = rows.groupBy(*keys, value.alias("_value")).agg(F.count("*").alias("_n"))
+    histogram = rows.groupBy(*keys, value.alias("_value")).agg(F.sum(F.lit(weight)).alias("_n"))
     group = Window.partitionBy(*keys).orderBy("_value")
     everything = group.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     ranked = histogram.withColumns(

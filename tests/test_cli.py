@@ -13,7 +13,16 @@ from odflow.catalogue import all_queries
 from odflow.cli import main
 from odflow.functions.naming import MUNICIPAL_FILES
 from odflow.sources.published import read_published
-from tests.building import GOLDEN_ROWS, LISTED, B, arrow_table, delivered, ping, write_archive
+from tests.building import (
+    GOLDEN_ROWS,
+    LISTED,
+    B,
+    arrow_table,
+    delivered,
+    ping,
+    write_archive,
+    write_tables,
+)
 
 
 @pytest.fixture
@@ -101,6 +110,31 @@ def test_streams_requests_and_queries(spark, run, tmp_path, awkward, capsys):
     assert run(f"query no_such_thing --tables {awkward}") == 2
 
 
+def test_the_report_of_a_long_queue_is_complete(run, tmp_path, capsys):
+    queue = [(number, "2021-01-15", "no window", "valle", 300) for number in range(500)]
+    write_tables(tmp_path, window_requests=queue, pings=GOLDEN_ROWS)
+    assert run("serve-requests --tables @ -o @/served") == 0
+    assert capsys.readouterr().out.count("bad_window") == 500
+
+
+def test_a_pseudonymised_archive_gives_the_same_network(spark, run, tmp_path, monkeypatch):
+    assert run("pseudonymise -d 2021-01-15 -db @/archive -o @/copy") == 2
+    monkeypatch.setenv("ODFLOW_SECRET", "made up for the test")
+    assert run("pseudonymise -d 2021-01-15 -db @/archive -o @/copy/../archive/") == 2
+    assert run("pseudonymise -d 2021-01-15 -D 2021-01-16 -db @/archive -o @/copy") == 0
+    assert run("pseudonymise -d 2021-01-15 -db @/archive -o @/copy") == 0
+    assert spark.read.parquet(str(tmp_path / "copy")).count() == len(GOLDEN_ROWS)
+    for name in ("archive", "copy"):
+        assert run(f"municipal-network -d 2021-01-15 -w 300 -db @/{name} -o @/of-{name}") == 0
+    for file in (tmp_path / "of-archive").iterdir():
+        assert file.read_text() == (tmp_path / "of-copy" / file.name).read_text()
+
+
+def test_pings_without_positions_give_an_empty_contact_table(run, tmp_path):
+    assert run("contact-network -d 2021-01-15 -db @/archive -o @/contacts --metres 50") == 0
+    assert (tmp_path / "contacts/_SUCCESS").exists()
+
+
 def test_the_guide_describes_every_query():
     guide = Path(__file__).parents[1].joinpath("QUERIES.md").read_text("utf-8")
     described = dict(re.findall(r"^\| `(\w+)` \| (.+?) \|", guide, re.MULTILINE))

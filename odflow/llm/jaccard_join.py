@@ -27,7 +27,7 @@ from odflow.llm.documents import IDENTITY, identified, measure, without
 from odflow.llm.part_enum import PartEnum
 from odflow.llm.shards import BUNDLE_SCHEMA, Keyed, Records, Shards, hot_keys
 from odflow.llm.texts import Texts, lists, map_chunks
-from odflow.operators.skew import broadcast_if_small
+from odflow.operators.skew import broadcast_if_small, join_summary
 from odflow.workspace import checkpoint, checkpoint_and_release
 
 # A 128-bit digest of a shingle set.
@@ -72,19 +72,19 @@ def similarity_groups(
     shards = Shards.for_size(size.n_bytes, shard_bytes)
     near = _neighbourhoods(docs, scheme, shingle_words, shards, hot_documents)
     rows = checkpoint(_digests(docs, shingle_words))
-    originals = rows.groupBy(*DIGEST).agg(
-        F.min("node").alias("node"), F.min("doc_id").alias("first_id")
+    originals = checkpoint(
+        rows.groupBy(*DIGEST).agg(F.min("node").alias("node"), F.min("doc_id").alias("first_id"))
     )
     near = near.join(originals, "node", "left_semi")
     crowded = near.groupBy("hub").count().where("count > 1")
-    near = checkpoint(near.join(crowded, "hub", "left_semi"))
+    near = checkpoint(join_summary(near, crowded, "hub", how="left_semi"))
     sets = checkpoint_and_release(_sets(docs, near.select("node").distinct(), shingle_words))
     groups = _linked_groups(near, sets, scheme.threshold, block_shingles)
 
     grouped = originals.join(groups, "node", "left")
     grouped = grouped.withColumn("group", F.coalesce("group", "node"))
     least = grouped.groupBy("group").agg(F.min("first_id").alias("least_id"))
-    named = grouped.join(least, "group").select(*DIGEST, "least_id")
+    named = join_summary(grouped, least, "group").select(*DIGEST, "least_id")
     component = F.when(F.col("n_shingles") > 0, F.col("least_id")).otherwise(F.col("doc_id"))
     return rows.join(named, list(DIGEST)).select(
         *IDENTITY, "n_shingles", component.alias("component_id")
@@ -189,8 +189,8 @@ def _linked_groups(near: DataFrame, sets: DataFrame, threshold: Fraction, limit:
     return merged(groups, _closing_blocks(near.join(groups, "node"), weights, limit))
 
 
-def _block(n_blocks: str, draw: Column) -> Column:
-    return F.pmod(F.xxhash64("node", draw), F.col(n_blocks))
+def _block(n_blocks: str, *draw: Column) -> Column:
+    return F.pmod(F.xxhash64("node", *draw), F.col(n_blocks))
 
 
 def _opening_blocks(near: DataFrame, weights: DataFrame, limit: int) -> DataFrame:
@@ -201,9 +201,9 @@ def _opening_blocks(near: DataFrame, weights: DataFrame, limit: int) -> DataFram
     members = near.groupBy("node").agg(F.min("hub").alias("place")).join(weights, "node")
     sizes = members.groupBy("place").agg(F.ceil(F.sum("weight") / limit).alias("n_blocks"))
     draws = F.explode(F.sequence(F.lit(1), F.least("n_blocks", F.lit(2))))
-    dealt = members.join(sizes, "place").withColumn("first", draws)
-    second = _block("n_blocks", F.col("first"))
-    return dealt.select("node", F.col("node").alias("group"), "place", "first", second.alias("second"))
+    dealt = join_summary(members, sizes, "place").withColumn("first", draws)
+    second = _block("n_blocks", F.col("first")).alias("second")
+    return dealt.select("node", F.col("node").alias("group"), "place", "first", second)
 
 
 def _closing_blocks(near: DataFrame, weights: DataFrame, limit: int) -> DataFrame:
@@ -218,7 +218,7 @@ def _closing_blocks(near: DataFrame, weights: DataFrame, limit: int) -> DataFram
         .agg(F.max(F.struct("count", "group"))["group"].alias("place"), F.count("*").alias("n"))
         .where("n > 1")
     )
-    pooled = near.join(mixed, "hub").select("place", "node", "group").distinct()
+    pooled = join_summary(near, mixed, "hub").select("place", "node", "group").distinct()
     members = checkpoint(pooled.join(weights, "node"))
     is_outsider = F.col("group") != F.col("place")
     sizes = members.groupBy("place").agg(
@@ -226,9 +226,9 @@ def _closing_blocks(near: DataFrame, weights: DataFrame, limit: int) -> DataFram
         F.ceil(F.sum(F.when(~is_outsider, F.col("weight"))) / limit).alias("n_inner"),
     )
     # Outer blocks are numbered from 0 upwards, and inner ones from -1 downwards.
-    own = F.when(is_outsider, _block("n_outer", F.lit(0))).otherwise(-1 - _block("n_inner", F.lit(0)))
+    own = F.when(is_outsider, _block("n_outer")).otherwise(-1 - _block("n_inner"))
     lowest = F.when(is_outsider, -F.col("n_inner")).otherwise(0)
-    dealt = members.join(sizes, "place").withColumn("own", own)
+    dealt = join_summary(members, sizes, "place").withColumn("own", own)
     paired = dealt.withColumn("other", F.explode(F.sequence(lowest, F.col("n_outer") - 1)))
     return paired.where("own != other").select(
         "node",
@@ -259,7 +259,8 @@ def _intersections(shingles: np.ndarray, sizes: np.ndarray) -> np.ndarray:
     """How many shingles each two different sets have in common."""
     order = np.argsort(shingles)
     _, holders = groups_at(changes(shingles[order]))
-    row, column = owners(sizes)[order][np.repeat(holders > 1, holders)], owners(holders[holders > 1])
+    row = owners(sizes)[order][np.repeat(holders > 1, holders)]
+    column = owners(holders[holders > 1])
     common = np.zeros((len(sizes), len(sizes)), np.int64)
     for head, count in zip(*groups_at(changes(column // MATRIX_COLUMNS))):
         columns = column[head : head + count] % MATRIX_COLUMNS

@@ -6,9 +6,18 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from odflow.sinks.archive import append_new_pings
-from odflow.sources.tables import PING_SCHEMA, read_if_present, with_date
+from odflow.functions.clock import HOUR
+from odflow.functions.fingerprints import ROW, row_fingerprint
+from odflow.sinks.archive import append_new_pings, append_pings
+from odflow.sources.tables import PING_SCHEMA, partition_date, read_if_present, with_date
 from odflow.streaming.runner import start_batches
+from odflow.streaming.tables import BatchLog
+from odflow.workspace import step_tables
+
+_INDEX = ("date", "hour", *ROW)
+_INDEX_SCHEMA = "date date, hour bigint, row bigint, row_check bigint"
+# A batch whose clocks show more different hours than this is compared with its whole days.
+MOST_LISTED_HOURS = 2000
 
 
 def landed_archive(store: str) -> str:
@@ -19,15 +28,42 @@ def landed_archive(store: str) -> str:
 def start_landing(pings: DataFrame, store: str, every: str | None = None) -> StreamingQuery:
     """Add each distinct ping to the archive exactly once, however far apart its copies arrive.
 
-    Repeats are recognised against the archive itself, so the stream holds no state of its own.
+    Repeats are recognised in a narrow index of row fingerprints, of which a batch reads only the
+    days and the hours that it has pings for. The archive itself is read only after a crash.
     """
+    index = BatchLog(pings.sparkSession, f"{store}/index", _INDEX_SCHEMA, _in_hour_order)
 
-    def land(batch: DataFrame, _batch_id: int) -> None:
-        append_new_pings(batch, landed_archive(store))
+    def land(batch: DataFrame, batch_id: int) -> None:
+        # The index is written first, so a batch that it knows may be in the archive in part.
+        append = append_new_pings if index.days_of(batch_id) else append_pings
+        with step_tables(batch.sparkSession) as keep:
+            new = keep(_unseen(batch, index, batch_id))
+            index.append(_in_hour_order(new), batch_id)
+            append(new.select("ping.*"), landed_archive(store))
 
     return start_batches(pings, store, "landing", land, every)
 
 
+def _in_hour_order(entries: DataFrame) -> DataFrame:
+    dealt = entries.select(*_INDEX).hint("rebalance", "date", "hour")
+    return dealt.sortWithinPartitions("date", "hour")
+
+
+def _unseen(batch: DataFrame, index: BatchLog, batch_id: int) -> DataFrame:
+    """Each distinct `ping` that no earlier batch had, with its index entry."""
+    hour = F.floor(F.col("utc_timestamp") / HOUR).alias("hour")
+    entry = [partition_date().alias("date"), hour, *row_fingerprint(batch.schema)]
+    rows = batch.select(*entry, F.struct("*").alias("ping"))
+    some_hours = F.slice(F.collect_set("hour"), 1, MOST_LISTED_HOURS + 1)
+    days, hours = rows.agg(F.collect_set("date"), some_hours).first()
+    known = index.read(days).where(F.col("batch") < batch_id)
+    if 0 < len(hours) <= MOST_LISTED_HOURS:
+        known = known.where(f"hour in ({', '.join(map(str, hours))})")
+    new = rows.dropDuplicates(list(_INDEX)).join(known, list(_INDEX), "left_anti")
+    # In time order, the archive's files compress well and window jobs can skip row groups.
+    return new.sortWithinPartitions("ping.utc_timestamp")
+
+
 def landed_days(spark: SparkSession, store: str) -> DataFrame:
     """Rows, devices and the span of times of each date landed so far."""
     landed = with_date(read_if_present(spark, landed_archive(store), PING_SCHEMA))

@@ -26,13 +26,13 @@ from odflow.operators.pings import (
 from odflow.operators.tally import Tally
 from odflow.operators.transitions import DWELL_SECONDS, link_stretches, stretch_ends
 from odflow.plans.networks import tally_by_band
-from odflow.sources.tables import with_date
+from odflow.sources.tables import read_if_present, with_date
 from odflow.streaming.runner import start_batches
 from odflow.streaming.tables import (
     DEVICE_SCHEMA,
     ENDS_SCHEMA,
     BatchLog,
-    read_result,
+    by_date,
     replace_result_days,
 )
 
@@ -67,16 +67,25 @@ def _summed(rows: DataFrame, counts: Sequence[str], sign: str = "1") -> DataFram
 
 def _difference(both: DataFrame, counts: Sequence[str]) -> DataFrame:
     """What a batch adds to or takes from the `counts` of each cell."""
-    return _summed(both, counts, "sign").hint("rebalance", "date")
+    return by_date(_summed(both, counts, "sign"))
+
+
+def _ends_log(spark: SparkSession, path: str, schema: str, period: str) -> BatchLog:
+    groups = [*DEVICE, "date", period]
+    return BatchLog(spark, path, schema, lambda ends: by_date(merge_ends(ends, groups)))
+
+
+def _change_log(spark: SparkSession, path: str, schema: str, counts: Sequence[str]) -> BatchLog:
+    return BatchLog(spark, path, schema, lambda changes: by_date(_summed(changes, counts)))
 
 
 def start_municipal_network(
     pings: DataFrame, store: str, every: str | None = None, dwell: int = DWELL_SECONDS
 ) -> StreamingQuery:
     """Keep the banded network of municipal moves per million devices current."""
-    seen = BatchLog(pings.sparkSession, f"{store}/stretches", _STRETCHES)
-    changes = BatchLog(pings.sparkSession, f"{store}/changes", _TALLIES)
     scope, counts = ["date", "sign"], ["n_moves", "total_caid"]
+    seen = _ends_log(pings.sparkSession, f"{store}/stretches", _STRETCHES, "stretch")
+    changes = _change_log(pings.sparkSession, f"{store}/changes", _TALLIES, counts)
 
     def update(tracks: DataFrame, batch_id: int) -> None:
         entries = _before_and_after(seen, stretch_ends(tracks, ["date"], dwell), batch_id)
@@ -92,14 +101,14 @@ def start_municipal_network(
 
 def municipal_network(spark: SparkSession, store: str) -> DataFrame:
     """The network that `start_municipal_network` has stored."""
-    return read_result(spark, f"{store}/network", _NETWORK)
+    return read_if_present(spark, f"{store}/network", _NETWORK)
 
 
 def start_endpoint_flows(pings: DataFrame, store: str, every: str | None = None) -> StreamingQuery:
     """Keep the devices by first and last municipality current, logging only each batch's ends."""
-    seen = BatchLog(pings.sparkSession, f"{store}/endpoints", _ENDPOINTS)
-    changes = BatchLog(pings.sparkSession, f"{store}/changes", _FLOWS)
     keys, counts = [*SLICE, "sign"], ["peso"]
+    seen = _ends_log(pings.sparkSession, f"{store}/endpoints", _ENDPOINTS, "band_no")
+    changes = _change_log(pings.sparkSession, f"{store}/changes", _FLOWS, counts)
 
     def update(tracks: DataFrame, batch_id: int) -> None:
         entries = _before_and_after(seen, fingerprinted_ends(tracks), batch_id)
@@ -113,4 +122,4 @@ def start_endpoint_flows(pings: DataFrame, store: str, every: str | None = None)
 
 def endpoint_flows(spark: SparkSession, store: str) -> DataFrame:
     """The flows that `start_endpoint_flows` has stored."""
-    return read_result(spark, f"{store}/flows", _FLOWS)
+    return read_if_present(spark, f"{store}/flows", _FLOWS)

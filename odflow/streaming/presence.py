@@ -19,11 +19,22 @@ from odflow.functions.clock import DAY, HOUR, MINUTE, calendar_date, floor_time
 from odflow.functions.fingerprints import DEVICE, with_device
 from odflow.functions.keys import municipality_key
 from odflow.operators.pings import drop_anonymous, drop_unlocated, tag_areas
+from odflow.sources.tables import read_if_present
 from odflow.streaming.runner import start_batches
-from odflow.streaming.tables import DEVICE_SCHEMA, BatchLog, read_result, replace_result_days
+from odflow.streaming.tables import DEVICE_SCHEMA, BatchLog, by_date, replace_result_days
 
 ONE_DAY = dt.timedelta(days=1)
 PERIODS_PER_MASK = 48
+_MASK_KEYS = ("date", "place", "first", *DEVICE)
+
+
+def _merged_masks(entries: DataFrame) -> DataFrame:
+    return by_date(entries.groupBy(*_MASK_KEYS).agg(F.bit_or("mask").alias("mask")))
+
+
+def _summed_counts(entries: DataFrame) -> DataFrame:
+    periods = entries.groupBy("date", "place", "start")
+    return by_date(periods.agg(F.sum("n_devices").alias("n_devices")))
 
 
 class _DeviceCounts:
@@ -32,13 +43,13 @@ class _DeviceCounts:
     def __init__(self, spark: SparkSession, store: str) -> None:
         masks = f"date date, place string, first bigint, {DEVICE_SCHEMA}, mask bigint"
         counts = "date date, place string, start bigint, n_devices bigint"
-        self._seen = BatchLog(spark, f"{store}/seen", masks)
-        self._newcomers = BatchLog(spark, f"{store}/counts", counts)
+        self._seen = BatchLog(spark, f"{store}/seen", masks, _merged_masks)
+        self._newcomers = BatchLog(spark, f"{store}/counts", counts, _summed_counts)
 
     def add(self, sightings: DataFrame, step: int, batch_id: int) -> list[dt.date]:
         """Count in a batch of place, start (a multiple of `step`) and caid; the days it changed."""
         first = floor_time(F.col("start"), PERIODS_PER_MASK * step)
-        keys = ["date", "place", "first", *DEVICE]
+        keys = list(_MASK_KEYS)
         masks = (
             with_device(sightings)
             .withColumns({"first": first, "date": calendar_date(first)})
@@ -141,4 +152,4 @@ def start_surge_alerts(
 def surge_alerts(spark: SparkSession, store: str) -> DataFrame:
     """The alerts that `start_surge_alerts` has stored and that still hold."""
     schema = "municipality string, hour_start bigint, n_devices bigint, previous_devices bigint"
-    return read_result(spark, f"{store}/alerts", schema)
+    return read_if_present(spark, f"{store}/alerts", schema)

@@ -18,7 +18,7 @@ from odflow.functions.clock import calendar_date, floor_time
 from odflow.operators.endpoints import merge_ends, trajectory_ends
 from odflow.operators.pings import located_device_tracks, spell_zones
 from odflow.streaming.runner import start_batches
-from odflow.streaming.tables import ENDS_SCHEMA, BatchLog
+from odflow.streaming.tables import ENDS_SCHEMA, BatchLog, by_date
 
 SESSION_GAP = 1800
 
@@ -34,7 +34,8 @@ def join_fragments(fragments: DataFrame, keys: Sequence[str], gap: int) -> DataF
 
 
 def _session_log(spark: SparkSession, store: str) -> BatchLog:
-    return BatchLog(spark, f"{store}/sessions", f"date date, caid string, {ENDS_SCHEMA}")
+    schema = f"date date, caid string, {ENDS_SCHEMA}"
+    return BatchLog(spark, f"{store}/sessions", schema, lambda entries: by_date(_current(entries)))
 
 
 def _current(entries: DataFrame) -> DataFrame:

@@ -1,65 +1,123 @@
 """The two kinds of Parquet table that streaming jobs keep, both partitioned by date.
 
-A *log* gains a folder per date and batch. A *result* has whole dates replaced. Writing either again
-for the same batch changes nothing, and a batch only reads and writes the dates it touches.
+A *log* gains a part per date and batch, and a date's parts are merged into one whenever there are
+too many. A *result* has whole dates replaced. Writing either again for the same batch changes
+nothing, and a batch only reads and writes the dates it touches.
 """
 
 from __future__ import annotations
 
 import datetime as dt
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from odflow.filesystem import Folder
-from odflow.sources.tables import read_if_present, small_table
+from odflow.sources.tables import small_table
+from odflow.workspace import checkpoint
 
 # How the logs hold the ends of a part of a trajectory, with municipalities as numbers.
 ENDS_SCHEMA = "source int, target int, first_time bigint, last_time bigint, n_pings bigint"
 DEVICE_SCHEMA = "device bigint, device_check bigint"
+# The session setting for the number of parts at which a date is merged, and its default.
+LOG_PARTS = ("spark.odflow.logParts", "8")
 
 
-def _replace_partitions(rows: DataFrame, path: str, *partition: str) -> None:
-    writer = rows.write.option("partitionOverwriteMode", "dynamic")
-    writer.parquet(path, mode="overwrite", partitionBy=list(partition))
+class _Part(NamedTuple):
+    """A folder with a date's entries of the batches from `first` to `last`."""
+
+    date: dt.date
+    first: int
+    last: int
+
+    @classmethod
+    def parse(cls, name: str) -> _Part:
+        date, batches = (level.partition("=")[2] for level in name.split("/"))
+        return cls(dt.date.fromisoformat(date), *map(int, batches.split("to")))
+
+    @property
+    def name(self) -> str:
+        return f"date={self.date}/batches={self.first}to{self.last}"
 
 
 class BatchLog:
-    """A log at `path` whose entries have the columns of `schema`, a `date` among them."""
+    """A log at `path` whose entries have the columns of `schema`, a `date` among them.
+
+    `merge` reduces the entries of many batches to as few as mean the same. Parts appear by a single
+    rename, so they are complete or absent. Merged parts are removed by the run that wrote them;
+    those from before a restart stay behind and are never read again.
+    """
 
-    def __init__(self, spark: SparkSession, path: str, schema: str) -> None:
-        self._spark, self._folder = spark, Folder(spark, path)
-        self._schema = f"{schema}, batch bigint"
+    def __init__(
+        self, spark: SparkSession, path: str, schema: str, merge: Callable[[DataFrame], DataFrame]
+    ) -> None:
+        self._spark, self._folder, self._merge = spark, Folder(spark, path), merge
+        self._nothing = small_table(spark, [], f"{schema}, batch bigint")
+
+    def days_of(self, batch_id: int) -> list[dt.date]:
+        """The days that have entries of this batch, which must be the latest one."""
+        written = self._folder.glob(f"date=*/batches={batch_id}to{batch_id}")
+        return [_Part.parse(name).date for name in written]
 
     def append(self, rows: DataFrame, batch_id: int) -> list[dt.date]:
         """Add the entries of one batch, and return the days they belong to."""
-        entries = rows.withColumn("batch", F.lit(batch_id))
-        _replace_partitions(entries, self._folder.path, "date", "batch")
-        written = self._folder.glob(f"date=*/batch={batch_id}")
-        return [dt.date.fromisoformat(name.split("/")[0].removeprefix("date=")) for name in written]
+        self._write(rows, batch_id, batch_id)
+        days = self.days_of(batch_id)
+        self._compact(days, batch_id)
+        return days
 
     def read(self, days: Iterable[dt.date]) -> DataFrame:
-        """The entries of all batches so far for `days`, with their `batch`."""
-        names = [name for day in days if self._folder.exists(name := f"date={day}")]
-        if not names:
-            return small_table(self._spark, [], self._schema)
-        reader = self._spark.read.schema(self._schema).option("basePath", self._folder.path)
-        return reader.parquet(*(self._folder / name for name in names))
+        """The entries so far for `days`, with their `batch`; merged ones have an earlier one's."""
+        return self._read([part for day in days for part in self._current_parts(day)])
 
     def read_all(self) -> DataFrame:
-        """The entries of all batches and days, with their `batch`."""
-        return read_if_present(self._spark, self._folder.path, self._schema)
+        """The entries of all days."""
+        return self.read({_Part.parse(name).date for name in self._folder.glob("date=*/batches=*")})
+
+    def _current_parts(self, day: dt.date) -> list[_Part]:
+        parts = [_Part.parse(name) for name in self._folder.glob(f"date={day}/batches=*")]
+        merged_up_to = max((part.last for part in parts if part.first == 0), default=-1)
+        return [part for part in parts if part.first > merged_up_to or part[1:] == (0, merged_up_to)]
+
+    def _read(self, parts: list[_Part]) -> DataFrame:
+        if not parts:
+            return self._nothing
+        reader = self._spark.read.schema(self._nothing.schema).option("basePath", self._folder.path)
+        entries = reader.parquet(*(self._folder / part.name for part in parts))
+        return entries.select(self._nothing.columns)
+
+    def _write(self, rows: DataFrame, first: int, last: int) -> None:
+        entries = rows.withColumn("batch", F.lit(last).cast("long")).select(self._nothing.columns)
+        with self._folder.staging() as staging:
+            entries.write.parquet(self._folder / staging, mode="append", partitionBy="date")
+            for staged in self._folder.glob(f"{staging}/date=*"):
+                part = _Part(dt.date.fromisoformat(staged.rpartition("=")[2]), first, last)
+                if not self._folder.exists(part.name):
+                    self._folder.adopt(staged, part.name)
+
+    def _compact(self, days: Iterable[dt.date], batch_id: int) -> None:
+        """Merge the batches before `batch_id`. That one stays apart, as it may yet be repeated."""
+        limit = max(2, int(self._spark.conf.get(*LOG_PARTS)))
+        earlier = ([p for p in self._current_parts(day) if p.last < batch_id] for day in days)
+        if crowded := [part for parts in earlier if len(parts) >= limit for part in parts]:
+            self._write(self._merge(self._read(crowded)), 0, batch_id - 1)
+            for part in crowded:
+                self._folder.remove_written(part.name)
+
+
+def by_date(rows: DataFrame) -> DataFrame:
+    """The rows laid out for writing: as few files per date as its size allows."""
+    return rows.hint("rebalance", "date")
 
 
 def replace_result_days(rows: DataFrame, path: str, days: Iterable[dt.date]) -> None:
     """Make `rows` the content of `days`, including those days for which no row is left."""
-    # Spark only replaces the partitions it writes to, so every day gets one row of nulls.
-    markers = small_table(rows.sparkSession, [(day,) for day in days], "date date").coalesce(1)
-    marked = rows.unionByName(markers, allowMissingColumns=True)
-    _replace_partitions(marked.hint("rebalance", "date"), path, "date")
-
-
-def read_result(spark: SparkSession, path: str, schema: str) -> DataFrame:
-    """The current rows of a table; none if no batch has written it yet."""
-    return read_if_present(spark, path, schema).dropna()
+    rows, table = checkpoint(by_date(rows)), Folder(rows.sparkSession, path)
+    writer = rows.write.option("partitionOverwriteMode", "dynamic")
+    writer.parquet(path, mode="overwrite", partitionBy="date")
+    # Spark only replaces the partitions that it has rows for.
+    for day in set(days) - {row.date for row in rows.select("date").distinct().collect()}:
+        if table.exists(name := f"date={day}"):
+            rows.drop("date").limit(0).write.parquet(table / name, mode="overwrite")

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import uuid
 from functools import partial
 
@@ -10,9 +11,10 @@ import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql.streaming import DataStreamWriter
 
-from odflow.sources.tables import read_table
+from odflow.sources.tables import read_table, small_table
 from odflow.streaming import landing, networks, presence, sessions, sql
 from odflow.streaming.runner import arriving_pings
+from odflow.streaming.tables import BatchLog
 from tests.building import DAY, NEXT_DAY, A, B, C, arrow_table, awkward_tables, epoch, ping
 from tests.comparing import assert_same_rows, rows_of, run_sql
 
@@ -26,6 +28,13 @@ JOBS = {
 }
 
 
+@pytest.fixture(autouse=True)
+def early_compaction(settings):
+    """Logs are merged from the third batch on, so that crashes and restarts meet merged ones."""
+    with settings({"spark.odflow.logParts": "2"}):
+        yield
+
+
 @pytest.fixture
 def deliver(spark, awkward, tmp_path):
     """Put files in the inbox, let a job take them one at a time, and read its stored result."""
@@ -50,18 +59,18 @@ def test_a_batch_that_ran_but_was_not_committed_counts_once(deliver, awkward, mo
     rows = awkward_tables()["pings"]
     register = DataStreamWriter.foreachBatch
 
-    def crash_after_second_batch(writer, handle):
+    def crash_after_third_batch(writer, handle):
         def handle_and_crash(batch, batch_id):
             handle(batch, batch_id)
-            assert batch_id != 1, "power cut"
+            assert batch_id != 2, "power cut"
 
         return register(writer, handle_and_crash)
 
     with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="power cut"):
-        patch.setattr(DataStreamWriter, "foreachBatch", crash_after_second_batch)
-        deliver(job, rows[0::3], rows[1::3])
+        patch.setattr(DataStreamWriter, "foreachBatch", crash_after_third_batch)
+        deliver(job, rows[0::4], rows[1::4], rows[2::4])
     expected = run_sql(awkward, getattr(sql, f"STREAM_{job.upper()}"))
-    assert_same_rows(deliver(job, rows[2::3]), expected)
+    assert_same_rows(deliver(job, rows[3::4]), expected)
 
 
 @pytest.mark.parametrize("job", JOBS)
@@ -109,3 +118,39 @@ def test_a_late_ping_for_the_day_before_withdraws_an_alert(deliver):
     alerts = deliver("surge_alerts", [*crowd, ping("a", A, "08:59:59")])
     assert rows_of(alerts) == [("09002", epoch("08:00", NEXT_DAY), 3, 1)]
     assert deliver("surge_alerts", [ping("b", A, "08:00")]).isEmpty()
+
+
+def test_a_plain_read_of_a_stored_table_shows_only_its_rows(spark, deliver, tmp_path):
+    other_day = [ping("d", A, "07:00", NEXT_DAY), ping("d", B, "08:00", NEXT_DAY)]
+    deliver("municipal_network", [ping("d", A, "07:00"), ping("d", C, "09:00"), *other_day])
+    deliver("municipal_network", [ping("d", None, "08:00")])
+    stored = spark.read.parquet(str(tmp_path / "store/network"))
+    assert rows_of(stored, "date", "source", "target") == [(NEXT_DAY, "09002", "09003")]
+
+
+def test_landing_does_not_read_the_archive_again(deliver, spark, tmp_path, monkeypatch):
+    broken_clock = {**ping("d", A, 0), "utc_timestamp": 5}
+    deliver("ping_landing", [ping("d", A, "07:00"), broken_clock])
+    monkeypatch.delattr("odflow.sinks.archive.scan_days")
+    landed = deliver("ping_landing", [ping("d", A, "07:00"), broken_clock, ping("d", B, "09:00")])
+    assert rows_of(landed) == [(DAY, 3, 1, 5, epoch("09:00"))]
+
+
+def test_the_files_that_a_batch_reads_stay_few_over_fifty_batches(spark, settings, tmp_path):
+    def open_log() -> BatchLog:
+        def merge(entries):
+            return entries.groupBy("date").sum("n").toDF("date", "n")
+
+        return BatchLog(spark, str(tmp_path), "date date, n bigint", merge)
+
+    days, log, n_files = [dt.date(1970, 1, 1), DAY], open_log(), []
+    batch = small_table(spark, [(day, 1) for day in days], "date date, n bigint").coalesce(1)
+    with settings({"spark.odflow.logParts": "8"}):
+        for batch_id in range(50):
+            log = open_log() if batch_id == 3 else log
+            n_files.append(len(log.read(log.append(batch, batch_id)).inputFiles()))
+    assert max(n_files[25:]) == max(n_files[:10]) == 8 * len(days)
+    assert rows_of(log.read_all().groupBy("date").sum("n")) == [(day, 50) for day in days]
+    # The three parts from before the restart are not this run's to remove.
+    parts = {path.name.removeprefix("batches=") for path in (tmp_path / f"date={DAY}").iterdir()}
+    assert parts == {"0to0", "1to1", "2to2", "0to42", *(f"{n}to{n}" for n in range(43, 50))}

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from odflow.llm.arrays import changes, groups_at, mix, offsets_of
 from odflow.llm.texts import Texts, arrow_schema, map_chunks
 
-BUNDLE_SCHEMA = "address long, n_records long, n_fields int, fields binary, payload binary"
+BUNDLE_SCHEMA = "address long, n_records long, widths binary, fields binary, payload binary"
 # A bundle compresses well only if many records share it, so tasks bundle this much text at a time.
 BUNDLED_TEXT_BYTES = 1 << 21
 
@@ -102,7 +102,7 @@ def _bundler(width: int) -> Callable[[np.ndarray, Records], list]:
 
 
 def _bundle(shard: np.ndarray, records: Records, width: int) -> list:
-    codec = pa.Codec("zstd", 1)
+    codec = pa.Codec("zstd", 2)
     address = shard // width
     order = np.argsort(address.astype(np.min_scalar_type(address.max(initial=0))), kind="stable")
     heads, sizes = groups_at(changes(address[order]))
@@ -113,26 +113,33 @@ def _bundle(shard: np.ndarray, records: Records, width: int) -> list:
         columns.append(np.diff(offsets))
         parts = zip(offsets[heads], offsets[heads + sizes])
         payloads = [codec.compress(data[start:end], asbytes=True) for start, end in parts]
-    # Bytes of equal significance lie together, which turns small numbers into runs of zeros.
-    planes = np.concatenate([column.view(np.uint8).reshape(-1, 8).T.copy() for column in columns])
+    # A field takes only the bytes it needs, and bytes of equal significance lie together.
+    greatest = (int(column.view(np.uint64).max(initial=0)) for column in columns)
+    widths = bytes((value.bit_length() + 7) // 8 for value in greatest)
+    planes = np.empty((sum(widths), len(order)), np.uint8)
+    for plane, (field, significance) in zip(planes, _plane_layout(widths)):
+        plane[:] = columns[field].view(np.uint8)[significance::8]
     packed = [
-        codec.compress(planes[:, head : head + size].tobytes(), asbytes=True)
+        codec.compress(planes[:, head : head + size].ravel(), asbytes=True)
         for head, size in zip(heads, sizes)
     ]
-    return [address[order[heads]], sizes, [len(columns)] * len(heads), packed, payloads]
+    return [address[order[heads]], sizes, [widths] * len(heads), packed, payloads]
+
+
+def _plane_layout(widths: bytes) -> list[tuple[int, int]]:
+    return [(field, place) for field, width in enumerate(widths) for place in range(width)]
 
 
 def _unbundle(bundles: pa.Table) -> tuple[np.ndarray, Records]:
-    codec = pa.Codec("zstd")
+    codec, layouts = pa.Codec("zstd"), bundles["widths"].to_pylist()
     offsets = offsets_of(bundles["n_records"].to_numpy())
-    n_fields = bundles["n_fields"][0].as_py()
-    columns = np.empty((n_fields, offsets[-1]), np.int64)
-    column_bytes = columns.view(np.uint8).reshape(n_fields, -1, 8)
-    for packed, start, end in zip(bundles["fields"], offsets, offsets[1:]):
-        planes = codec.decompress(packed.as_buffer(), 8 * n_fields * (end - start))
-        planes = np.frombuffer(planes, np.uint8).reshape(n_fields, 8, -1)
-        for significance in range(8):
-            column_bytes[:, start:end, significance] = planes[:, significance]
+    columns = np.zeros((len(layouts[0]), offsets[-1]), np.int64)
+    column_bytes = columns.view(np.uint8).reshape(len(columns), -1, 8)
+    for packed, widths, start, end in zip(bundles["fields"], layouts, offsets, offsets[1:]):
+        planes = codec.decompress(packed.as_buffer(), sum(widths) * (end - start))
+        planes = np.frombuffer(planes, np.uint8).reshape(sum(widths), end - start)
+        for plane, (field, significance) in zip(planes, _plane_layout(widths)):
+            column_bytes[field, start:end, significance] = plane
     if bundles["payload"].null_count:
         return columns[0], Records(columns[1:])
     cuts = offsets_of(columns[-1])

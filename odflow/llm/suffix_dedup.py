@@ -9,6 +9,7 @@ bucket-pointer refinement. Hashes only say where bytes go: matches are decided o
 
 from __future__ import annotations
 
+from functools import reduce
 from typing import NamedTuple
 
 import numpy as np
@@ -42,7 +43,8 @@ ANCHOR_SHARE = 0.4
 ANCHOR_TAG_BITS = 24
 # Bytes that are hashed or sorted at a time; about what the processor's cache holds.
 SLAB_BYTES = 1 << 16
-SPAN_SCHEMA = "doc_id long, text_hash long, start long, end long"
+ENDS = ("start", "end")
+SPAN_SCHEMA = "doc_id long, text_hash long, start int, end int"
 RESULT_SCHEMA = "doc_id long, n_bytes long, spans array<struct<start:long,end:long>>, kept binary"
 
 
@@ -69,6 +71,7 @@ def remove_repeated_passages(
     docs: DataFrame,
     min_bytes: int = 50,
     *,
+    passes: int = 2,
     shard_bytes: int = 6 << 20,
     hot_segments: int = 10_000,
 ) -> DataFrame:
@@ -81,11 +84,13 @@ def remove_repeated_passages(
     Null and short texts lose nothing. Rows that share an id do not count against each other, and
     rows without an id neither lose bytes nor cost others any. An empty table gives no rows.
 
-    A task gets the segments of about `shard_bytes` of text. An anchor with over `hot_segments`
-    segments is spread over all tasks, window by window. Neither changes the result.
+    The anchors are worked off in `passes` scans, which divides the peak of shuffled bytes, about
+    twice the text, by as many. A task gets the segments of about `shard_bytes` of text. An anchor
+    with over `hot_segments` segments is spread over all tasks, window by window. None of these three
+    changes the result.
     """
-    if min_bytes < 1:
-        raise ValueError("min_bytes must be at least 1")
+    if min_bytes < 1 or passes < 1:
+        raise ValueError("min_bytes and passes must be at least 1")
     text = F.coalesce(F.col("text").cast("binary"), F.lit(b""))
     docs = docs.select(F.col("doc_id").cast("long"), text.alias("text"))
     size = measure(docs)
@@ -100,14 +105,21 @@ def remove_repeated_passages(
             hot_segments,
         )
     )
-    shards = Shards.for_size(size.n_bytes, shard_bytes)
-    bundles = shards.deal(ordered, lambda chunk: _deal_segments(chunk, min_bytes, hot))
-    spans = shards.apply(bundles, lambda records: _repeated_spans(records, min_bytes), SPAN_SCHEMA)
-    per_document = spans.groupBy(*IDENTITY).agg(
-        F.sort_array(F.collect_list(F.col("start").cast("int"))).alias("starts"),
-        F.sort_array(F.collect_list(F.col("end").cast("int"))).alias("ends"),
-    )
-    return map_chunks(attach(docs, checkpoint_and_release(per_document)), _cut, RESULT_SCHEMA)
+    shards = Shards.for_size(size.n_bytes // passes, shard_bytes)
+
+    def spans_of_pass(number: int) -> DataFrame:
+        def deal(chunk: pa.RecordBatch) -> Keyed:
+            return _keyed(_segments(chunk, min_bytes, number, passes), min_bytes, hot)
+
+        def search(records: Records) -> list:
+            return _repeated_spans(records, min_bytes)
+
+        spans = shards.apply(shards.deal(ordered, deal), search, SPAN_SCHEMA).groupBy(*IDENTITY)
+        return checkpoint_and_release(spans.agg(*(F.collect_list(end).alias(end) for end in ENDS)))
+
+    found = reduce(DataFrame.union, map(spans_of_pass, range(passes))).groupBy(*IDENTITY)
+    spans = found.agg(*(F.sort_array(F.flatten(F.collect_list(end))).alias(end) for end in ENDS))
+    return map_chunks(attach(docs, spans), _cut, RESULT_SCHEMA)
 
 
 def _least_grams(cells: np.ndarray, window: int) -> np.ndarray:
@@ -149,20 +161,24 @@ def _substrings(texts: Texts, starts: np.ndarray, sizes: np.ndarray) -> pa.Array
     return Texts(data, offsets).to_arrow()
 
 
-def _deal_segments(chunk: pa.RecordBatch, window: int, hot: HashLookup) -> Keyed:
+def _segments(chunk: pa.RecordBatch, window: int, number: int, passes: int) -> Segments:
+    """Those segments of some documents whose anchors belong to one of the passes."""
     texts = Texts.of(chunk["text"])
-    anchors, starts, ends = _anchored_ranges(texts, window)
+    found = _anchored_ranges(texts, window)
+    anchors, starts, ends = (column[found[0] % passes == number] for column in found)
     row = owners(np.diff(np.searchsorted(starts, texts.offsets)))
-    segments, copies = _fold_copies(
-        Segments(
-            anchors,
-            chunk["doc_id"].to_numpy()[row],
-            chunk["text_hash"].to_numpy()[row],
-            starts - texts.offsets[row],
-            np.zeros(len(row), np.int64),
-            _substrings(texts, starts, ends - starts),
-        )
+    return Segments(
+        anchors,
+        chunk["doc_id"].to_numpy()[row],
+        chunk["text_hash"].to_numpy()[row],
+        starts - texts.offsets[row],
+        np.zeros(len(row), np.int64),
+        _substrings(texts, starts, ends - starts),
     )
+
+
+def _keyed(segments: Segments, window: int, hot: HashLookup) -> Keyed:
+    segments, copies = _fold_copies(segments)
     crowded, _ = hot.matches(segments.anchor)
     calm = segments.take(np.delete(np.arange(len(segments.anchor)), crowded))
     parts = [calm, copies, *_fold_copies(_single_windows(segments.take(crowded), window))]
@@ -205,19 +221,26 @@ def _repeated_spans(records: Records, window: int) -> list[np.ndarray]:
     """The byte ranges in one shard that repeat an earlier document, as `SPAN_SCHEMA`."""
     segments = Segments(*records.fields, records.payload)
     known = segments.take(np.flatnonzero(segments.repeated_bytes))
-    spans = [(known.doc_id, known.text_hash, known.start, known.start + known.repeated_bytes)]
-
     members = np.flatnonzero(segments.repeated_bytes == 0)
     members = members[np.argsort(segments.anchor[members])]
-    _, counts = groups_at(changes(segments.anchor[members]))
-    # A segment that has its anchor to itself shares no window with another document.
-    shared = segments.take(members[np.repeat(counts > 1, counts)])
-    bounds = offsets_of(counts[counts > 1])
+    distinct, copies = _fold_copies(segments.take(members[_in_company(segments.anchor[members])]))
+    spans = [
+        (whole.doc_id, whole.text_hash, whole.start, whole.start + whole.repeated_bytes)
+        for whole in (known, copies)
+    ]
+    shared = distinct.take(_in_company(distinct.anchor))
+    bounds = offsets_of(groups_at(changes(shared.anchor))[1])
     for first, last in slabs(row_sums(shared.sizes(), bounds), SLAB_BYTES):
         spans.append(_later_windows(shared.take(np.arange(bounds[first], bounds[last])), window))
     return [np.concatenate(column) for column in zip(*spans)]
 
 
+def _in_company(anchors: np.ndarray) -> np.ndarray:
+    """Where the sorted anchors recur. A segment alone with its anchor has nothing to match."""
+    _, counts = groups_at(changes(anchors))
+    return np.flatnonzero(np.repeat(counts > 1, counts))
+
+
 def _later_windows(segments: Segments, window: int) -> tuple:
     texts = Texts.of(segments.content)
     suffixes, pointers = repeated_suffixes(texts, window)
@@ -236,8 +259,8 @@ def _later_windows(segments: Segments, window: int) -> tuple:
 def _cut(chunk: pa.RecordBatch) -> list:
     """Merge each document's overlapping spans and take them out, giving `RESULT_SCHEMA`."""
     texts = Texts.of(chunk["text"])
-    row = owners(chunk["starts"].value_lengths().fill_null(0).to_numpy())
-    starts, ends = (chunk[name].flatten().to_numpy() for name in ("starts", "ends"))
+    row = owners(chunk["start"].value_lengths().fill_null(0).to_numpy())
+    starts, ends = (chunk[name].flatten().to_numpy() for name in ENDS)
     # Starts and ends are sorted separately: a gap lies wherever a start exceeds the end before it.
     opens = changes(row)
     opens[1:] |= starts[1:] > ends[:-1]

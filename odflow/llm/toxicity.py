@@ -24,19 +24,22 @@ from odflow.llm.documents import identified, without
 from odflow.llm.segments import maximal_segments
 from odflow.llm.texts import Spans, Texts, lists, map_chunks
 from odflow.llm.training import chance, fit_logistic, labelled_texts
-from odflow.workspace import checkpoint
+from odflow.workspace import checkpoint, checkpoint_and_release
 
 # A word that is too rare to judge borrows the score of its first characters, written `stem*`.
 STEM_CHARS = 5
 STEM_MARK = "*"
 # The prior adds this many documents to each term's counts, shared as the classes share all counts.
 PRIOR_COUNT = 2.0
-# A term is evidence if its toxic count is this many standard deviations above chance, and if its
-# log-odds reach the second limit.
-LEAST_DEVIATIONS = 4.5
-LEAST_LOG_ODDS = 2.0
+# A term is evidence if its counts have this log-likelihood ratio against chance, which about one
+# unrelated term in 100,000 reaches, and if its log-odds reach the second limit.
+LEAST_SUPPORT = 9.0
+LEAST_LOG_ODDS = 2.3
 # A segment is a passage if clean text of its document's length holds fewer such ones than this.
 MOST_EXPECTED = 0.1
+# The law holds for long texts. Every text counts as this much longer, lest one doubtful word in a
+# very short one be a great surprise.
+EDGE_WORDS = 200
 FOLDS = 5
 CHUNK_BYTES = 1 << 20
 
@@ -109,7 +112,7 @@ class ExtremeValueLaw:
 
     def log_expected(self, scores: np.ndarray, n_words: np.ndarray) -> np.ndarray:
         """The log of the expected number of segments so high in clean text of this length."""
-        return np.log(self.rate * n_words) - self.decay * scores
+        return np.log(self.rate * (n_words + EDGE_WORDS)) - self.decay * scores
 
     def evidence(self, row: np.ndarray, scores: np.ndarray, n_words: np.ndarray) -> np.ndarray:
         """Per text, on a log scale: by how much its segments together exceed significance."""
@@ -186,8 +189,10 @@ def fit_toxicity(
     is not in, since the words of its own would look too telling. See `labelled_texts` for odd
     labels. Without usable labels the model scores everything 0.5.
     """
-    rows = labelled_texts(docs, labels, label, max_rows)
-    rows = rows.withColumn("fold", F.pmod(F.xxhash64("text"), F.lit(FOLDS)))
+    sampled = labelled_texts(docs, labels, label, max_rows)
+    # Copies count once, or every word of a much-copied toxic text would seem toxic.
+    rows = sampled.groupBy("text", "label").agg(F.min("doc_id").alias("doc_id"))
+    rows = checkpoint_and_release(rows.withColumn("fold", F.pmod(F.xxhash64("text"), F.lit(FOLDS))))
     counts = _count_terms(rows, max_terms)
     sample = _scan_out_of_fold(rows, [counts.lexicon(without_fold=fold) for fold in range(FOLDS)])
     toxic, n_words = sample["label"].to_numpy(), sample["n_words"].to_numpy()
@@ -217,18 +222,17 @@ class TermCounts:
         all_clean, all_toxic = self.totals[folds].sum(axis=0) + 1
         share = all_toxic / (all_toxic + all_clean)
         log_odds = np.log((toxic / share + PRIOR_COUNT) / (clean / (1 - share) + PRIOR_COUNT))
-        telling = _deviations(toxic, np.maximum(clean + toxic, 1), share) >= LEAST_DEVIATIONS
-        telling &= log_odds >= LEAST_LOG_ODDS
+        total = np.maximum(clean + toxic, 1)
+        support = sum(
+            count * np.log(np.maximum(count, 1) / (total * expected))
+            for count, expected in ((toxic, share), (clean, 1 - share))
+        )
+        telling = (support >= LEAST_SUPPORT) & (log_odds >= LEAST_LOG_ODDS)
         words = telling & ~pc.ends_with(self.terms, STEM_MARK).to_numpy(zero_copy_only=False)
         rest = (1 - toxic[words].sum() / all_toxic) / (1 - clean[words].sum() / all_clean)
         return Lexicon(self.terms.filter(telling), log_odds[telling], float(np.log(rest)))
 
 
-def _deviations(toxic, total, share: float):
-    """How far toxic counts, as a Spark column or a numpy array, lie above their expectation."""
-    return (toxic - total * share) / (total * share * (1 - share)) ** 0.5
-
-
 def _count_terms(rows: DataFrame, max_terms: int) -> TermCounts:
     cells = [f"{name}_{fold}" for fold in range(FOLDS) for name in ("clean", "toxic")]
 
@@ -254,8 +258,9 @@ def _count_terms(rows: DataFrame, max_terms: int) -> TermCounts:
     overall = counts.where("term = ''").select(cells).first() or [0] * len(cells)
     totals = np.reshape(overall, (FOLDS, 2))
     toxic, total = sum(map(F.col, cells[1::2])), sum(map(F.col, cells))
-    deviations = _deviations(toxic, total, float((totals[:, 1].sum() + 1) / (totals.sum() + 2)))
-    suspects = counts.where((F.col("term") != "") & (toxic > 1)).orderBy(deviations.desc(), "term")
+    share = float((totals[:, 1].sum() + 1) / (totals.sum() + 2))
+    excess = (toxic - share * total) / F.sqrt(total)
+    suspects = counts.where((F.col("term") != "") & (toxic > 1)).orderBy(excess.desc(), "term")
     table = suspects.limit(max_terms).toArrow()
     by_cell = np.column_stack([table[name].to_numpy() for name in cells])
     return TermCounts(table["term"].combine_chunks(), by_cell.reshape(-1, FOLDS, 2), totals)

@@ -12,7 +12,7 @@ from hypothesis import strategies as st
 
 from odflow.llm import queries
 from odflow.llm.segments import maximal_segments
-from odflow.llm.toxicity import drop_toxic, fit_toxicity, score_toxicity
+from odflow.llm.toxicity import EDGE_WORDS, drop_toxic, fit_toxicity, score_toxicity
 from odflow.sources.tables import read_table, small_table
 from tests.llm.building import ODD_ROWS, bag, documents, prose, words
 
@@ -64,7 +64,8 @@ def test_both_passages_of_a_very_long_text_are_found_to_the_character(spark, mod
 def test_the_same_passage_is_less_surprising_in_a_longer_text(spark, model):
     rows = [(n, f"{prose(random.Random(3), n - 3)} grobnik snarfel wazzock") for n in (20, 2000)]
     short, long = sorted(score_toxicity(documents(spark, rows), model).collect())
-    assert long.passages[0].e_value == pytest.approx(100 * short.passages[0].e_value)
+    longer = (2000 + EDGE_WORDS) / (20 + EDGE_WORDS)
+    assert long.passages[0].e_value == pytest.approx(longer * short.passages[0].e_value)
     assert short.score > long.score > 0.5
 
 
@@ -78,7 +79,8 @@ def test_odd_rows_are_clean_and_only_the_toxic_text_of_a_shared_id_goes(spark, m
 def test_labels_that_teach_nothing_give_every_text_one_score(spark, labels, score):
     docs = documents(spark, ODD_ROWS)
     scored = score_toxicity(docs, fit_toxicity(docs, small_table(spark, labels, LABELS)))
-    assert [row.score for row in scored.collect()] == pytest.approx([score] * len(ODD_ROWS), abs=1e-3)
+    scores = [row.score for row in scored.collect()]
+    assert scores == pytest.approx([score] * len(ODD_ROWS), abs=1e-3)
 
 
 def test_held_out_sample_documents(spark, large_tables):

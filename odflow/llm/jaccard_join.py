@@ -67,7 +67,8 @@ def similarity_groups(
     scheme = PartEnum(Fraction(threshold).limit_denominator(10**6))
     docs = identified(docs)
     size = measure(docs)
-    docs = docs.withColumn("node", F.col("doc_id") if size.has_unique_ids else F.xxhash64(*IDENTITY))
+    node = F.col("doc_id") if size.has_unique_ids else F.xxhash64(*IDENTITY)
+    docs = docs.withColumn("node", node)
 
     shards = Shards.for_size(size.n_bytes, shard_bytes)
     near = _neighbourhoods(docs, scheme, shingle_words, shards, hot_documents)

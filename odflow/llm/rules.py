@@ -103,7 +103,8 @@ def _tree_paths(
             gain, threshold, name = 0.0, 0.0, ""
             for candidate in names if len(path) < depth else ():
                 order = orders[candidate][rows[orders[candidate]]]
-                split = _best_split(statistics[candidate][order], residuals[order], variances[order])
+                values = statistics[candidate][order]
+                split = _best_split(values, residuals[order], variances[order])
                 gain, threshold, name = max((gain, threshold, name), (*split, candidate))
             if gain >= LEAST_GAIN:
                 for above in (False, True):

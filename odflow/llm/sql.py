@@ -1,4 +1,4 @@
-"""Corpus results in plain SQL for DuckDB, with no regard for scale, to test the Spark jobs against."""
+"""Corpus results in plain SQL for DuckDB, to test the Spark jobs against."""
 
 RENDERED_MAXIMAL_CONVERSATIONS = """
 WITH turns AS (
@@ -24,7 +24,8 @@ GROUP BY pieces"""
 def _shingles(table: str, key: str, words: str) -> str:
     """A subquery: the distinct 5-word shingles of each row."""
     return f"""(
-        SELECT DISTINCT {key}, concat_ws(' ', w[i], w[i + 1], w[i + 2], w[i + 3], w[i + 4]) AS shingle
+        SELECT DISTINCT {key},
+            concat_ws(' ', w[i], w[i + 1], w[i + 2], w[i + 3], w[i + 4]) AS shingle
         FROM (
             SELECT {key}, w, unnest(range(1, greatest(len(w) - 3, 2))) AS i
             FROM (SELECT {key}, {words} AS w FROM {table}) WHERE len(w) > 0

@@ -65,14 +65,15 @@ def _walk_intervals(block: pa.Table) -> pa.Table:
     # What neighbours have in common, from the block's left edge to its right one.
     between = np.minimum(np.append(lcp, next_lcp[-1]), np.append(lcp[0], next_lcp))
     turn = np.argsort(np.lexsort((position, sequence)))
-    left, right = _shared_with_earlier(turn, between), _shared_with_earlier(turn[::-1], between[::-1])
+    left, right = (_shared_with_earlier(turn[::way], between[::way]) for way in (1, -1))
     match = np.max([match, left, right[::-1]], axis=0)
     to_left, to_right = np.minimum.accumulate(between), np.minimum.accumulate(between[::-1])[::-1]
     is_open = (match < np.maximum(to_left[:-1], to_right[1:])) | (turn == 0)
     gaps = np.minimum.reduceat(between, np.append(0, np.flatnonzero(is_open) + 1))
     lcp, next_lcp = lcp.copy(), next_lcp.copy()
     lcp[is_open], next_lcp[is_open] = gaps[:-1], gaps[1:]
-    return pa.table([index, sequence, position, lcp, next_lcp, match, is_open], [*_ENTRY, "is_open"])
+    columns = [index, sequence, position, lcp, next_lcp, match, is_open]
+    return pa.table(columns, [*_ENTRY, "is_open"])
 
 
 def _shared_with_earlier(turn: np.ndarray, between: np.ndarray) -> list[int]:
@@ -143,7 +144,8 @@ def _with_common_prefixes(entries: DataFrame, store: Store) -> DataFrame:
     levels = F.coalesce(F.array_size(F.array_remove(equal_ranks, False)), F.lit(0))
     neighbours = entries.join(before, "index", "left").withColumn("levels", levels)
     alignment = F.struct("other_sequence", F.col("other_position") - F.col("position"))
-    continues = (F.lag("levels").over(_along()) > 0) & (F.lag(alignment).over(_along()) == alignment)
+    continues = F.lag(alignment).over(_along()) == alignment
+    continues &= F.lag("levels").over(_along()) > 0
     # Ranks that differ at depth 2^levels bound the common prefix below that.
     reach = F.least(F.expr("shiftleft(1L, levels) - 1"), "remaining", "other_remaining")
     pairs = store(
@@ -177,5 +179,6 @@ def _compare(pairs: DataFrame) -> DataFrame:
     ]
     read = steps.select("index", "step", F.inline(F.array(*sides)))
     found = read.join(pairs.select(*SUFFIX, "symbol"), list(SUFFIX))
-    compared = found.groupBy("index", "step").agg((F.min("symbol") < F.max("symbol")).alias("differs"))
+    differs = F.min("symbol") < F.max("symbol")
+    compared = found.groupBy("index", "step").agg(differs.alias("differs"))
     return compared.where("differs").groupBy("index").agg(F.min("step").alias("length"))

@@ -86,7 +86,7 @@ def remove_repeated_passages(
 
     The anchors are worked off in `passes` scans, which divides the peak of shuffled bytes, about
     twice the text, by as many. A task gets the segments of about `shard_bytes` of text. An anchor
-    with over `hot_segments` segments is spread over all tasks, window by window. None of these three
+    with over `hot_segments` segments is spread over all tasks, window by window. None of the three
     changes the result.
     """
     if min_bytes < 1 or passes < 1:

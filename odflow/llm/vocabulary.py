@@ -59,7 +59,7 @@ class WordVocabulary:
     def _check_supported(self, spec: dict) -> None:
         model, added = spec["model"], spec["added_tokens"]
         if model["type"] != "BPE" or any(map(model.get, UNSUPPORTED_MODEL_OPTIONS)):
-            raise ValueError(f"only BPE without {', '.join(UNSUPPORTED_MODEL_OPTIONS)} is supported")
+            raise ValueError(f"the model must be BPE without any of {UNSUPPORTED_MODEL_OPTIONS}")
         if any(token.get(option) for token in added for option in UNSUPPORTED_TOKEN_OPTIONS):
             raise ValueError("added tokens must be matched literally")
         apart, _ = self._pre_tokens(["one", "two"])

@@ -47,12 +47,14 @@ def with_clashing_columns(rows: DataFrame) -> DataFrame:
 
 def documents(spark: SparkSession, rows: list[tuple]) -> DataFrame:
     """`doc_id` and `text` in three partitions, beside columns with clashing names."""
-    return with_clashing_columns(small_table(spark, rows, "doc_id long, text string").repartition(3))
+    table = small_table(spark, rows, "doc_id long, text string")
+    return with_clashing_columns(table.repartition(3))
 
 
 def sample_rows(tables: str, name: str = "documents") -> list[tuple]:
     """The first two columns of a sample table."""
-    return list(zip(*(c.to_pylist() for c in pq.read_table(f"{tables}/{name}.parquet").columns[:2])))
+    columns = pq.read_table(f"{tables}/{name}.parquet").columns[:2]
+    return list(zip(*(column.to_pylist() for column in columns)))
 
 
 def frozen(value):

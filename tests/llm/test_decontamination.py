@@ -10,7 +10,15 @@ import pytest
 from odflow.llm import queries, sql
 from odflow.llm.decontamination import drop_contaminated, find_benchmark_items, flag_contaminated
 from odflow.sources.tables import small_table
-from tests.llm.building import ODD_ROWS, bag, documents, prose, sql_rows, with_clashing_columns, words
+from tests.llm.building import (
+    ODD_ROWS,
+    bag,
+    documents,
+    prose,
+    sql_rows,
+    with_clashing_columns,
+    words,
+)
 
 
 def benchmark(spark, rows: list[tuple]):
@@ -59,7 +67,8 @@ def test_odd_documents_and_odd_items(spark):
 
 
 def test_either_table_may_be_empty(spark):
-    assert drop_contaminated(documents(spark, ODD_ROWS), benchmark(spark, [])).count() == len(ODD_ROWS)
+    docs = documents(spark, ODD_ROWS)
+    assert bag(drop_contaminated(docs, benchmark(spark, []))) == bag(docs)
     assert flag_contaminated(documents(spark, []), benchmark(spark, [(1, "a b")])).collect() == []
 
 

@@ -44,7 +44,8 @@ def test_a_fingerprint_identifies_its_text_whatever_lies_beside_it(strings):
 def test_likeness_follows_the_share_of_common_text(spark):
     rng = random.Random(1)
     a, b, c, d = (prose(rng, 300) for _ in range(4))
-    pairs = [(a, a), (None, ""), (a + b + c, c + a + b), (a + b + c, a + b + d), (a, a.upper()), (a, "")]
+    pairs = [(a, a), (None, ""), (a + b + c, c + a + b), (a + b + c, a + b + d)]
+    pairs += [(a, a.upper()), (a, "")]
     rows = add_fingerprints(small_table(spark, pairs, "x string, y string"), {"x": "x", "y": "y"})
     found = [row[0] for row in rows.select(likeness("x", "y")).collect()]
     assert found[:2] == [1, 1]

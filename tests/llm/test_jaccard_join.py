@@ -16,7 +16,7 @@ from odflow.llm.part_enum import PartEnum
 from tests.llm.building import ODD_ROWS, bag, documents, prose, sql_rows, words
 
 
-@pytest.mark.parametrize("threshold", [Fraction(3, 4), Fraction(1, 2), Fraction(9, 10), Fraction(1)])
+@pytest.mark.parametrize("threshold", [*map(Fraction, ["3/4", "1/2", "9/10", "1"])], ids=str)
 @pytest.mark.parametrize(("parts", "omitted"), [(3, 1), (1, 0), (4, 2)])
 def test_pairs_right_at_the_threshold_share_a_prefix_signature(threshold, parts, omitted):
     rng, scheme, sets = np.random.default_rng(1), PartEnum(threshold, parts, omitted), []
@@ -66,7 +66,11 @@ def crowded_corpus() -> list[tuple]:
 
 @pytest.mark.parametrize(
     ("threshold", "options"),
-    [(0.75, {}), (0.75, {"hot_documents": 20, "shard_bytes": 9000, "block_shingles": 9000}), (0.5, {})],
+    [
+        (0.75, {}),
+        (0.75, {"hot_documents": 20, "shard_bytes": 9000, "block_shingles": 9000}),
+        (0.5, {}),
+    ],
     ids=["defaults", "hot signatures and small blocks", "lower threshold"],
 )
 def test_groups_are_those_of_all_pairs(spark, threshold, options):

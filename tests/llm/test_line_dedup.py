@@ -6,7 +6,6 @@ import random
 from os.path import commonprefix
 
 import pytest
-from pyspark.sql import functions as F
 
 from odflow.llm import queries, suffix_array
 from odflow.llm.line_dedup import remove_repeated_lines
@@ -61,7 +60,8 @@ def outcome(cleaned) -> dict:
 @pytest.mark.parametrize(("min_lines", "min_chars"), [(2, 12), (1, 0), (4, 0)])
 def test_texts_made_of_few_different_lines(spark, min_lines, min_chars):
     rng = random.Random(min_lines)
-    pool = ["}", "end", " end\r", "", " ", "a longer liné", "another long line", "so-so", "middling"]
+    pool = ["}", "end", " end\r", "", " "]
+    pool += ["a longer liné", "another long line", "so-so", "middling"]
     texts = [
         "\n".join(rng.choices([*pool, f"only in {n}"], k=rng.randint(1, 12))) for n in range(80)
     ]
@@ -74,7 +74,8 @@ def test_texts_made_of_few_different_lines(spark, min_lines, min_chars):
 def test_odd_and_very_long_rows(spark):
     notice = "This notice has three lines,\n\nand it is long enough\nto count as a run."
     long = "\n".join(f"line {number}" for number in range(100_000))
-    rows = [(5, notice), (5, notice), (None, f"no id\n{notice}"), (6, f"{long}\n{notice}"), (6, notice)]
+    rows = [(5, notice), (5, notice), (None, f"no id\n{notice}")]
+    rows += [(6, f"{long}\n{notice}"), (6, notice)]
     cleaned = remove_repeated_lines(documents(spark, rows + ODD_ROWS))
     changed = [(None, "no id", 4, 1, 3), (6, long, 4, 1, 3), (6, "", 4, 1, 3)]
     expected = [(*row, 0, 0, 0) for row in rows[:2] + ODD_ROWS] + changed
@@ -87,4 +88,5 @@ def test_an_empty_table_gives_no_rows(spark):
 
 
 def test_the_sample_documents(spark, tables):
-    assert outcome(queries.line_dedup(spark, tables)) == bag(brute_force(sample_rows(tables), 2, 50))
+    expected = brute_force(sample_rows(tables), 2, 50)
+    assert outcome(queries.line_dedup(spark, tables)) == bag(expected)

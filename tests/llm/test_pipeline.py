@@ -28,7 +28,8 @@ DROPPED = {
 
 
 def write_tables(folder, rows: list[tuple]) -> str:
-    ids, texts = (pa.array([row[n] for row in rows], kind) for n, kind in enumerate(["int64", "str"]))
+    ids = pa.array([doc_id for doc_id, _ in rows], pa.int64())
+    texts = pa.array([text for _, text in rows], pa.string())
     about = {name: pa.nulls(len(rows), pa.string()) for name in ("lang", "source")}
     n_chars = pa.array([text and len(text) or None for _, text in rows], "int64")
     tables = {

@@ -20,7 +20,8 @@ LABELS = "doc_id long, quality int"
 
 
 def test_statistics_of_a_small_text(spark):
-    [row] = text_statistics(documents(spark, [(1, "go go go go\n# 12 É.\n\ngo go go go")])).collect()
+    text = "go go go go\n# 12 É.\n\ngo go go go"
+    [row] = text_statistics(documents(spark, [(1, text)])).collect()
     shares_of_33_bytes = [16 / 33, 2 / 33, 2 / 33, 1 / 33, 1 / 33]
     assert list(row[1:]) == pytest.approx(
         [11, 2, 11 / 3, *shares_of_33_bytes, 2 / 11, 6 / 11, 7 / 11, 3 / 9, 1 / 3, 2 / 3]
@@ -44,7 +45,8 @@ def test_a_planted_conjunction_is_learnt_and_compiles_to_plain_spark(spark, caps
     labels = ((known["a"] > 0.4) & (known["b"] <= 0.7)).astype(int)
     model = fit_rules(known, labels, n_trees=20, depth=3, lasso=2)
     assert len(model.weights) <= 10
-    scored = spark.createDataFrame(pa.table(fresh)).repartition(2).withColumn("p", model.probability())
+    rows = spark.createDataFrame(pa.table(fresh)).repartition(2)
+    scored = rows.withColumn("p", model.probability())
     assert scored.where("(p > 0.5) != (a > 0.4 and b <= 0.7)").count() < 10
     scored.explain()
     assert "Python" not in capsys.readouterr().out
@@ -52,7 +54,8 @@ def test_a_planted_conjunction_is_learnt_and_compiles_to_plain_spark(spark, caps
 
 def test_training_takes_a_bounded_sample_of_the_usable_labels(spark):
     docs = documents(spark, [(n, str(n)) for n in range(50)] + [(1, "0 comes first")])
-    labels = small_table(spark, [(1, 1), (1, 1), (2, 0), (2, 1), (3, None), (4, 2), (None, 0)], LABELS)
+    given = [(1, 1), (1, 1), (2, 0), (2, 1), (3, None), (4, 2), (None, 0)]
+    labels = small_table(spark, given, LABELS)
     assert bag(labelled_texts(docs, labels, "quality", 10)) == bag([(1, 1, "0 comes first")])
     many = small_table(spark, [(n, n % 2) for n in range(50)], LABELS)
     chosen = bag(labelled_texts(docs, many, "quality", 10))
@@ -78,7 +81,8 @@ def test_odd_and_very_long_rows_all_get_a_score(spark, labels):
 
 def test_held_out_sample_documents(spark, large_tables):
     labels = read_table(spark, large_tables, "labels")
-    judged = queries.quality_classifier(spark, large_tables).join(labels, "doc_id").where("held_out")
+    scored = queries.quality_classifier(spark, large_tables)
+    judged = scored.join(labels, "doc_id").where("held_out")
     outcomes = bag(judged.select("quality", "predicted"))
     assert outcomes[0, 1] < 0.03 * outcomes[0, 0]
     assert outcomes[1, 0] < 0.01 * outcomes[1, 1]

@@ -48,7 +48,7 @@ def patchwork() -> list[tuple]:
     texts = ["".join(piece() for _ in range(rng.randint(1, 6))) for _ in range(80)]
     texts += [source[:300]] * 40 + ["ab" * 400, "ba" * 30, "a" * 49, "a" * 50, "a" * 3000]
     rng.shuffle(texts)
-    return [*enumerate(texts), *ODD_ROWS, (None, source), (3, source[500:900]), (3, source[500:900])]
+    return [*enumerate(texts), *ODD_ROWS, (None, source), *[(3, source[500:900])] * 2]
 
 
 @settings(deadline=None, database=None)
@@ -57,7 +57,7 @@ def test_refined_buckets_are_those_of_a_plain_sort(strings, depth):
     texts = Texts.of(pa.array(strings, pa.string()))
     suffixes, pointers = repeated_suffixes(texts, depth)
     found = ["".join(strings)[start : start + depth] for start in suffixes]
-    windows = Counter(text[at : at + depth] for text in strings for at in range(len(text) - depth + 1))
+    windows = Counter(s[at : at + depth] for s in strings for at in range(len(s) - depth + 1))
     assert found == sorted(window for window in windows.elements() if windows[window] > 1)
     assert len(set(zip(found, pointers))) == len(set(found)) == len(set(pointers))
 

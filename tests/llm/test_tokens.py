@@ -66,7 +66,7 @@ def test_counts_of_tricky_odd_and_very_long_rows(spark, library, vocabulary, row
 
 
 @pytest.mark.parametrize("common_words", [0, 200, 10**6], ids=["all rare", "mixed", "all common"])
-def test_round_trip_of_tricky_odd_and_very_long_rows(spark, library, vocabulary, rows, common_words):
+def test_round_trip_of_tricky_odd_and_long_rows(spark, library, vocabulary, rows, common_words):
     encoded = encode(documents(spark, rows), vocabulary, common_words=common_words)
     expected = [(doc_id, ids_of(library, text)) for doc_id, text in rows]
     decoded = [(*row, library.decode(row[1], skip_special_tokens=False)) for row in expected]
@@ -75,7 +75,8 @@ def test_round_trip_of_tricky_odd_and_very_long_rows(spark, library, vocabulary,
 
 def test_decoding_skips_null_and_unknown_ids_and_keeps_other_columns(spark, vocabulary):
     lists = [None, [], [None, 0, 10**6, 49407, -1]]
-    table = small_table(spark, [("x", ids, "y") for ids in lists], "row string, ids array<int>, id string")
+    schema = "row string, ids array<int>, id string"
+    table = small_table(spark, [("x", ids, "y") for ids in lists], schema)
     expected = [("x", ids, "y", text) for ids, text in zip(lists, ["", "", "! <|endoftext|>"])]
     assert bag(decode(table, vocabulary)) == bag(expected)
 

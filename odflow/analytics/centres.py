@@ -34,7 +34,8 @@ def zone_catchments(pings: DataFrame, census_zones: DataFrame) -> DataFrame:
     flows = visits.where("home != cvegeo").groupBy("cvegeo", "home").count()
 
     centres = broadcast_if_small(census_zones.select("cvegeo", "latitude", "longitude"))
-    located = flows.join(centres, "cvegeo").join(centres.toDF("home", "home_lat", "home_lon"), "home")
+    homes = centres.toDF("home", "home_lat", "home_lon")
+    located = flows.join(centres, "cvegeo").join(homes, "home")
     km = great_circle_km("latitude", "longitude", "home_lat", "home_lon")
     reach = exact_percentiles(located, ["cvegeo"], km, {"p50_km": 50, "p90_km": 90}, F.col("count"))
     totals = located.groupBy("cvegeo").agg(

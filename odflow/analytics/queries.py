@@ -244,7 +244,7 @@ def reidentification_risk(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def proximity_contact_network(spark: SparkSession, tables: str) -> DataFrame:
-    """Store the pairs of devices within 100 metres and 300 seconds, and count each one's per day."""
+    """Store the pairs of devices within 100 metres and 300 seconds, and count them per device."""
     table = scratch_folder(spark, "contacts")
     return contacts.write_contact_network(read_pings(spark, tables), table)
 

@@ -384,7 +384,9 @@ places AS (
     FROM p, (VALUES ('zone'), ('municipality')) levels(level)
     WHERE caid IS NOT NULL AND place IS NOT NULL GROUP BY ALL
 ),
-usual AS (SELECT level, caid, list(place ORDER BY n_dates DESC, place) AS own FROM places GROUP BY ALL),
+usual AS (
+    SELECT level, caid, list(place ORDER BY n_dates DESC, place) AS own FROM places GROUP BY ALL
+),
 crowds AS (
     SELECT level, n::INT AS n_places, count(*) OVER (PARTITION BY level, n, own[:n]) AS crowd
     FROM usual, range(1, 5) lengths(n)
@@ -415,7 +417,8 @@ nights AS (FROM kept WHERE band_no IN (1, 6)),
 visitors AS (
     SELECT z.cvegeo, place,
         {km_between("z.latitude", "z.longitude", "h.latitude", "h.longitude")} AS km
-    FROM (SELECT DISTINCT caid, cvegeo FROM kept) JOIN {usual_place("nights", "cvegeo")} USING (caid)
+    FROM (SELECT DISTINCT caid, cvegeo FROM kept)
+    JOIN {usual_place("nights", "cvegeo")} USING (caid)
     JOIN census_zones z USING (cvegeo) JOIN census_zones h ON h.cvegeo = place
     WHERE z.cvegeo <> place
 )

@@ -183,7 +183,7 @@ def sample_devices(spark: SparkSession, args: Namespace) -> Outcome:
 
 @command(
     *(DATE, DATE_END, DATASET, OUTPUT),
-    option("--secret-variable", default="ODFLOW_SECRET", help="environment variable with the secret"),
+    option("--secret-variable", default="ODFLOW_SECRET", help="environment variable to read"),
 )
 def pseudonymise(spark: SparkSession, args: Namespace) -> Outcome:
     """Copy days into another archive, with ids that change daily and without positions."""

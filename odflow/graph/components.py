@@ -65,7 +65,7 @@ def _trimmed(edges: DataFrame, keys: Sequence[str]) -> DataFrame:
 
 
 def _first_reaching(edges: DataFrame, keys: Sequence[str], seed: int) -> DataFrame:
-    """Per `node`, the first node `behind` it and `ahead` of it. Both searches share their passes."""
+    """Per `node`, the first node `behind` it and `ahead` of it, searched in the same passes."""
     links = edges.withColumn("along", F.lit(True))
     links = links.unionByName(reversed_edges(edges).withColumn("along", F.lit(False)))
     keys_and_way = [*keys, "along"]

@@ -32,6 +32,6 @@ def temporal_reach(moves: DataFrame) -> DataFrame:
     def extend(reached: DataFrame) -> DataFrame:
         leaving = moves.join(reached.withColumnRenamed("cvegeo", "source"), ["date", "source"])
         taken = leaving.where("utc_timestamp >= arrival_time")
-        return taken.select("date", "target", "origin", "target_time").toDF(*_REACHED, "arrival_time")
+        return taken.selectExpr("date", "target as cvegeo", "origin", "target_time as arrival_time")
 
     return settle(origins, _REACHED, "arrival_time", extend).where("cvegeo != origin")

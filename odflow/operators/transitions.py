@@ -17,13 +17,7 @@ from pyspark.sql import functions as F
 from odflow.functions.clock import BANDS, UTC, Bands, ceil_time
 from odflow.functions.fingerprints import DEVICE, with_device, without_caid
 from odflow.operators.endpoints import trajectory_ends
-from odflow.operators.pings import (
-    assign_band,
-    is_integral,
-    municipal_tracks,
-    spell_zones,
-    zone_tracks,
-)
+from odflow.operators.pings import assign_band, municipal_tracks, spell_zones, zone_tracks
 from odflow.operators.skew import DeviceLoad, measure_load
 from odflow.operators.trajectories import with_next
 

@@ -33,7 +33,7 @@ def publish_slices(
     """Write one file for each row of `manifest`, which has `keys` and a `file_name`.
 
     Keys are dates or integers. A slice without edges gets a file with only the header. The files
-    that share the first key are committed together: if one of them cannot be, all stay as they were.
+    that share the first key are committed together: if one cannot be, all stay as they were.
     """
     folder = Folder(edges.sparkSession, output)
     with folder.staging() as staging:

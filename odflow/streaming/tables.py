@@ -79,7 +79,8 @@ class BatchLog:
     def _current_parts(self, day: dt.date) -> list[_Part]:
         parts = [_Part.parse(name) for name in self._folder.glob(f"date={day}/batches=*")]
         merged_up_to = max((part.last for part in parts if part.first == 0), default=-1)
-        return [part for part in parts if part.first > merged_up_to or part[1:] == (0, merged_up_to)]
+        merged = _Part(day, 0, merged_up_to)
+        return [part for part in parts if part == merged or part.first > merged_up_to]
 
     def _read(self, parts: list[_Part]) -> DataFrame:
         if not parts:

@@ -107,11 +107,12 @@ def test_a_placeholder_with_a_tenth_of_a_window_adds_no_exchange(spark, settings
         return final_plan(network).count("Exchange")
 
     with settings({"spark.odflow.heavyDeviceRows": "30"}):
-        assert exchanges("if(id % 10 = 0, 'hot', string(id % 5000))") == exchanges("string(id % 5000)")
+        ordinary = "string(id % 5000)"
+        assert exchanges(f"if(id % 10 = 0, 'hot', {ordinary})") == exchanges(ordinary)
 
 
 def test_the_cells_of_one_matrix_are_made_by_many_tasks(spark):
-    zones = spark.range(300).selectExpr(f"date'{DAY}' as date", "1 as band_no", "string(id) as zone")
+    zones = spark.range(300).selectExpr(f"date'{DAY}' date", "1 band_no", "string(id) zone")
     flows = zones.selectExpr(*SLICE, "zone as source", "zone as target", "1L as peso")
     for cells in (zone_pairs(zones), densify_matrix(sparse_rows(zones, flows))):
         sizes = [n for _, n in cells.groupBy(F.spark_partition_id()).count().collect()]

@@ -20,7 +20,8 @@ def seen(caid: str | None, second: int, metres_north: float = 0, day=DAY) -> dic
 
 
 def test_contacts_include_both_limits_and_stay_within_a_date(spark, tmp_path):
-    rows = [seen("a", 10), seen("a", 20), seen("a", 290), seen("b", 320, 99.9), seen("far", 20, -101)]
+    rows = [*(seen("a", second) for second in (10, 20, 290)), seen("b", 320, 99.9)]
+    rows += [seen("far", 20, -101)]
     rows += [seen("slow", 621, 50), seen("tomorrow", -86_390, day=NEXT_DAY), seen(None, 10)]
     table = str(tmp_path / "contacts")
     devices = contacts.write_contact_network(pings_of(spark, rows * 2), table)
@@ -35,7 +36,8 @@ def test_contacts_include_both_limits_and_stay_within_a_date(spark, tmp_path):
 def test_crowds_at_a_pole_and_across_the_date_line_meet_as_all_pairs_do(spark, tmp_path):
     rng = random.Random(1)
     spots = [(90 - rng.uniform(0, 0.003), rng.uniform(-180, 180)) for _ in range(30)]
-    spots += [(rng.uniform(-0.002, 0.002), side * rng.uniform(179.998, 180)) for side in (1, -1) * 15]
+    for side in (1, -1) * 15:
+        spots.append((rng.uniform(-0.002, 0.002), side * rng.uniform(179.998, 180)))
     rows = [
         ping(f"d{device}", None, start + rng.randrange(500), latitude=lat, longitude=lon)
         for device in range(120)

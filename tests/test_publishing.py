@@ -147,7 +147,7 @@ def test_an_export_withdraws_only_its_own_files_of_a_deserted_day(spark, dataset
     assert len(list(Path(output).glob("_superseded/*/*.old"))) == manifest.count() == 6
 
 
-def test_a_day_whose_folder_has_gone_reports_the_files_that_remain(spark, dataset, output, tmp_path):
+def test_a_day_whose_folder_has_gone_reports_its_remaining_files(spark, dataset, output, tmp_path):
     for job in (publish.publish_municipal_networks, publish.publish_endpoint_matrices):
         [first] = job(spark, dataset, [DAY], output)
         [again] = job(spark, str(tmp_path / "another archive"), [DAY], output)

@@ -40,7 +40,8 @@ def test_a_ping_arrives_once_however_often_it_is_resent_or_corrected(spark):
     on_time = [ping(caid, A, "07:00", day) for caid in [*"abcdefg", None]]
     corrected, new = ping("a", B, "07:00", day), [ping(c, B, "07:00", day) for c in ("z", None)]
     late = [delivered(row, 1) for row in [*on_time, corrected, *new]] + [delivered(new[0], 3)]
-    delays = reliability.arrival_delays(pings_of(spark, on_time * 2), frame(spark, "late_pings", late))
+    stored = pings_of(spark, on_time * 2)
+    delays = reliability.arrival_delays(stored, frame(spark, "late_pings", late))
     assert rows_of(delays) == [(day, 0, 8, 0.8), (day, 5, 2, 1.0)]
 
 

@@ -46,13 +46,18 @@ def friday(spark):
 @pytest.fixture(scope="module")
 def towns(spark):
     sizes = {TOWN_A: 600, TOWN_B: 200, TOWN_C: 0}
-    return frame(spark, "municipalities", [(key, "n", "s", n, 1.0, 1.0) for key, n in sizes.items()])
+    rows = [(key, "name", "state", n, 1.0, 1.0) for key, n in sizes.items()]
+    return frame(spark, "municipalities", rows)
 
 
 def test_the_audit_shows_a_mistyped_key_as_empty(spark, friday):
     catalogue = frame(spark, "census_zones", [(A,), (B,)])
     audit = audits.audit_zone_list(zones_of(spark, [A, A, C, f" {B}", ""]), catalogue, friday)
-    assert rows_of(audit) == [(f" {B}", 1, False, 0, 0, 0), (A, 2, True, 8, 3, 1), (C, 1, False, 4, 2, 1)]
+    assert rows_of(audit) == [
+        (f" {B}", 1, False, 0, 0, 0),
+        (A, 2, True, 8, 3, 1),
+        (C, 1, False, 4, 2, 1),
+    ]
 
 
 def test_the_two_keys_differ_only_for_one_digit_states(friday, towns):
@@ -238,7 +243,7 @@ def test_the_backbone_keeps_the_edge_that_dominates_its_source(spark):
 
 
 def test_an_even_matrix_balances_to_the_product_of_the_populations(spark, towns):
-    rows = [(1, source, target, 5) for source in (TOWN_A, TOWN_B) for target in (TOWN_A, TOWN_B, TOWN_C)]
+    rows = [(1, start, end, 5) for start in (TOWN_A, TOWN_B) for end in (TOWN_A, TOWN_B, TOWN_C)]
     cells = small_table(spark, rows, "band_no int, source string, target string, peso bigint")
     balanced = [row[-1] for row in rows_of(balance_matrices(cells, towns))]
     assert balanced == approx([450, 150, 150, 50])

@@ -50,11 +50,12 @@ def gravity_model(
     """The Poisson maximum-likelihood `estimate` of each `term`.
 
     Expected moves are exp(a) * source population^b * target population^c * km^d. The estimates are
-    null if there is no unique fit. They are NaN, and a warning is logged, if the search has not
-    converged after `most_passes`, as when the best fit lies at infinity.
+    null if there are no moves or there is no unique fit. They are NaN, and a warning is logged, if
+    the search has not converged after `most_passes`.
     """
     observations = checkpoint(gravity_observations(moves, municipalities))
-    fit, n_pairs = _fit_poisson(observations, most_passes), observations.count()
+    n_pairs, n_moves = observations.agg(F.count("*"), F.sum("y")).first()
+    fit = _fit_poisson(observations, most_passes) if n_moves else None
     estimates = [None] * len(TERMS) if fit is None else fit.tolist()
     rows = [(term, estimate, n_pairs) for term, estimate in zip(TERMS, estimates)]
     return small_table(moves.sparkSession, rows, "term string, estimate double, n_pairs bigint")

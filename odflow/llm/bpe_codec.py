@@ -1,63 +1,54 @@
 """Encoding and decoding a corpus by joins, with every distinct word encoded exactly once.
 
-Spark splits the texts into words and builds a table of the distinct ones with their ids. The
-commonest words, which are also the hot keys, are joined by broadcast. Only the remaining
-occurrences are shuffled to their words and then put back by position. Decoding is a broadcast join
-with the vocabulary.
+The texts are split into words, and Spark builds a table of the distinct ones with their ids. The
+commonest words, which are also the hot keys, are broadcast and joined within each task. Only the
+remaining occurrences are shuffled to their words, and their ids are put back by position. Decoding
+joins the ids with the vocabulary's table of pieces, which is of fixed size and is broadcast too.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator, Sequence
-from itertools import pairwise
-
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import StructType
 
-from odflow.llm.arrays import offsets_of, owners, row_sums
-from odflow.llm.documents import IDENTITY, attach, identified
+from odflow.llm.arrays import offsets_of, row_sums
+from odflow.llm.documents import IDENTITY, attach, id_and_text, identified
 from odflow.llm.texts import lists, map_chunks
 from odflow.llm.vocabulary import WordVocabulary
-from odflow.workspace import checkpoint, checkpoint_and_release, step_tables
+from odflow.workspace import checkpoint_and_release, step_tables
 
-WHITE_SPACE = r"[\x20\x09-\x0D]+"
 # Longer words are never broadcast, so the number of words bounds the size of a broadcast.
-LONGEST_COMMON_WORD = 48
-PACKED_CHUNK_BYTES = 1 << 18
+LONGEST_COMMON_WORD = 32
+# Words are counted and looked up in this much text at a time.
+BATCH_BYTES = 16 << 20
 
 
-def encode(docs: DataFrame, vocabulary: WordVocabulary, *, common_words: int = 300_000) -> DataFrame:
+def encode(docs: DataFrame, vocabulary: WordVocabulary, *, common_words: int = 10**6) -> DataFrame:
     """Per row: `doc_id` and the token `ids` of its text, with no token added at either end.
 
     Null, empty and blank texts have no ids, and a special token's string in a text is that token.
     Every row gets the ids of its own text, even if its id is null or shared. An empty table gives
     no rows. At most `common_words` words are broadcast, which never changes the result.
     """
-    words = identified(docs).select(
-        *IDENTITY, F.posexplode(F.split("text", WHITE_SPACE)).alias("position", "word")
-    )
+    docs = identified(docs)
     with step_tables(docs.sparkSession) as store:
-        table = store(word_table(words, vocabulary))
+        table = store(word_table(docs, vocabulary))
         is_common = _is_common(table, common_words)
-        common = F.broadcast(checkpoint(table.where(is_common).select("word", "ids")))
-        found = words.join(common, "word", "left_anti").join(table.where(~is_common), "word")
+        common = table.where(is_common).select("word", "ids").toArrow().combine_chunks()
+        found = _rare_occurrences(docs, common["word"]).join(table.where(~is_common), "word")
         in_order = F.sort_array(F.collect_set(F.struct("position", "ids")))["ids"]
-        rare = checkpoint_and_release(found.groupBy(*IDENTITY).agg(in_order.alias("rare")))
-    schema = "doc_id long, text_hash long, n_codes long, packed binary"
-    outlines = _per_document(
-        words.join(common, "word", "left").drop("word"), _outline, StructType.fromDDL(schema)
-    )
+        rare = found.groupBy(*IDENTITY).agg(
+            F.flatten(in_order).alias("rare_ids"), F.transform(in_order, F.size).alias("rare_sizes")
+        )
+        rare = checkpoint_and_release(rare)
     return map_chunks(
-        attach(outlines, rare),
-        _fill_gaps,
+        attach(_compressed(docs), rare),
+        lambda chunk: _assemble(chunk, common),
         "doc_id long, ids array<int>",
-        by="packed",
-        chunk_bytes=PACKED_CHUNK_BYTES,
+        chunk_bytes=BATCH_BYTES // 4,
     )
 
 
@@ -67,32 +58,72 @@ def decode(rows: DataFrame, vocabulary: WordVocabulary) -> DataFrame:
     Special tokens are spelt out. Null and unknown ids are skipped, and a null or empty list gives
     an empty text. A column that is already named `decoded` is replaced.
     """
-    rows = rows.drop("decoded")
-    pieces = F.broadcast(rows.sparkSession.createDataFrame(vocabulary.pieces))
-    tokens = rows.select(F.struct("*").alias("row"))
-    tokens = tokens.select("row", F.posexplode_outer("row.ids").alias("position", "id"))
-    position = F.coalesce("position", F.lit(0))
-    spelt = tokens.join(pieces, "id", "left").select(
-        F.when(position == 0, F.col("row")).alias("row"), position.alias("position"), "piece"
-    )
+    rows, pieces = rows.drop("decoded"), vocabulary.pieces.combine_chunks().to_batches()[0]
+
+    def spell(chunk: pa.RecordBatch) -> list:
+        ids = chunk["ids"]
+        matches = pc.index_in(ids.flatten(), pieces["id"])
+        offsets = offsets_of(ids.value_lengths().fill_null(0).to_numpy())
+        matched = offsets_of(row_sums(np.asarray(matches.is_valid()), offsets))
+        spelt = lists(matched, pieces["piece"].take(matches.drop_null()))
+        return [*chunk.columns, pc.binary_join(spelt, " ")]
 
-    def join_pieces(batch: pa.RecordBatch, offsets: np.ndarray) -> list:
-        known = offsets_of(row_sums(np.asarray(batch["piece"].is_valid()), offsets))
-        texts = pc.binary_join(lists(known, batch["piece"].drop_null()), " ")
-        return [batch["row"].take(offsets[:-1]), texts]
+    return map_chunks(rows, spell, f"{rows.schema.toDDL()}, decoded string", by="ids")
 
-    schema = spelt.select("row", F.col("piece").alias("decoded")).schema
-    return _per_document(spelt, join_pieces, schema).select("row.*", "decoded")
 
+def word_table(docs: DataFrame, vocabulary: WordVocabulary) -> DataFrame:
+    """Each distinct `word` of the corpus with its `count` and its `ids`."""
 
-def word_table(words: DataFrame, vocabulary: WordVocabulary) -> DataFrame:
-    """Each distinct `word` with its `count` and its `ids`."""
+    def count(batch: pa.RecordBatch) -> list:
+        return pc.ascii_split_whitespace(batch["text"]).flatten().value_counts().flatten()
 
     def with_ids(chunk: pa.RecordBatch) -> list:
         return [*chunk.columns, vocabulary.encode(chunk["word"])]
 
-    schema = "word string, count long, ids array<int>"
-    return map_chunks(words.groupBy("word").count(), with_ids, schema, by="word")
+    schema = "word string, count long"
+    partial = map_chunks(id_and_text(docs), count, schema, chunk_bytes=BATCH_BYTES)
+    words = checkpoint_and_release(partial.groupBy("word").agg(F.sum("count").alias("count")))
+    return map_chunks(words, with_ids, f"{schema}, ids array<int>", by="word")
+
+
+def _rare_occurrences(docs: DataFrame, common: pa.ChunkedArray) -> DataFrame:
+    """Each `word` that is not `common`, with its document and its `position` there."""
+
+    def pick(batch: pa.RecordBatch) -> list:
+        split = pc.ascii_split_whitespace(batch["text"])
+        words, offsets = split.flatten(), split.offsets.to_numpy()
+        rare = np.flatnonzero(pc.invert(pc.is_in(words, common)))
+        row = np.searchsorted(offsets, rare, "right") - 1
+        return [*batch.select(IDENTITY).take(row).columns, rare - offsets[row], words.take(rare)]
+
+    schema = "doc_id long, text_hash long, position int, word string"
+    return map_chunks(docs, pick, schema, chunk_bytes=BATCH_BYTES)
+
+
+def _compressed(docs: DataFrame) -> DataFrame:
+    """The texts made small for their one shuffle, each with its `n_bytes` before."""
+
+    def compress(chunk: pa.RecordBatch) -> list:
+        codec = pa.Codec("zstd", 2)
+        packed = [codec.compress(text.as_buffer(), asbytes=True) for text in chunk["text"]]
+        return [*chunk.select(IDENTITY).columns, pc.binary_length(chunk["text"]), packed]
+
+    return map_chunks(docs, compress, "doc_id long, text_hash long, n_bytes long, text binary")
+
+
+def _assemble(chunk: pa.RecordBatch, common: pa.Table) -> list:
+    """Each document's ids: those of the `common` words, with its rare words' in between."""
+    codec = pa.Codec("zstd")
+    texts = [
+        codec.decompress(packed.as_buffer(), size, asbytes=True)
+        for packed, size in zip(chunk["text"], chunk["n_bytes"].to_numpy())
+    ]
+    split = pc.ascii_split_whitespace(pa.array(texts, pa.string()))
+    entry = np.array(pc.index_in(split.flatten(), common["word"]).fill_null(-1))
+    rare = lists(offsets_of(chunk["rare_sizes"].flatten().to_numpy()), chunk["rare_ids"].flatten())
+    entry[entry < 0] = len(common) + np.arange(len(rare))
+    ids = pa.concat_arrays([*common["ids"].cast(rare.type).chunks, rare]).take(entry)
+    return [chunk["doc_id"], lists(ids.offsets.take(split.offsets).to_numpy(), ids.flatten())]
 
 
 def _is_common(table: DataFrame, most: int) -> Column:
@@ -104,62 +135,3 @@ def _is_common(table: DataFrame, most: int) -> Column:
         if most < 0:
             return is_short & (level > too_rare)
     return is_short
-
-
-def _per_document(
-    parts: DataFrame, work: Callable[[pa.RecordBatch, np.ndarray], Sequence], schema: StructType
-) -> DataFrame:
-    """Undo a `posexplode`: give `work` the rows of whole documents, and where each one begins.
-
-    A broadcast join streams its input, so a document's rows are still together and in order, and
-    neither a sort nor a shuffle is needed. That is checked rather than assumed.
-    """
-    fields = to_arrow_schema(schema)
-
-    def finish(pending: list[pa.RecordBatch]) -> pa.RecordBatch:
-        batch = pa.concat_batches(pending)
-        positions = batch["position"].to_numpy()
-        if np.any((np.diff(positions, prepend=-1) != 1) & (positions != 0)):
-            raise RuntimeError("the rows of a document were reordered after it was split")
-        offsets = np.append(np.flatnonzero(positions == 0), len(batch))
-        return pa.record_batch(list(work(batch, offsets)), schema=fields)
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        pending = []
-        for batch in batches:
-            heads = np.flatnonzero(batch["position"].to_numpy() == 0)
-            if pending and len(heads):
-                yield finish([*pending, batch[: heads[-1]]])
-                pending, batch = [], batch[heads[-1] :]
-            pending.append(batch)
-        if pending:
-            yield finish(pending)
-
-    return parts.mapInArrow(run, schema)
-
-
-def _outline(words: pa.RecordBatch, offsets: np.ndarray) -> list:
-    """Each document's codes, compressed: an id plus one, or 0 for the gap of a rare word."""
-    ids = words["ids"].fill_null(pa.scalar([-1], words["ids"].type))
-    cuts = offsets_of(ids.value_lengths().to_numpy())[offsets]
-    planes = (ids.flatten().to_numpy() + 1).view(np.uint8).reshape(-1, 4).T
-    codec = pa.Codec("zstd", 1)
-    packed = [
-        codec.compress(planes[:, start:end].tobytes(), asbytes=True) for start, end in pairwise(cuts)
-    ]
-    return [*words.select(IDENTITY).take(offsets[:-1]).columns, np.diff(cuts), packed]
-
-
-def _fill_gaps(outlines: pa.RecordBatch) -> list:
-    codec, n_codes = pa.Codec("zstd"), outlines["n_codes"].to_numpy()
-    planes = [
-        np.frombuffer(codec.decompress(packed.as_buffer(), 4 * count), np.uint8).reshape(4, count)
-        for packed, count in zip(outlines["packed"], n_codes)
-    ]
-    codes = np.hstack(planes).T.copy().view(np.int32).ravel()
-    rare_words = outlines["rare"].flatten()
-    widths = np.ones(len(codes), np.int64)
-    widths[codes == 0] = rare_words.value_lengths().to_numpy()
-    ids = np.repeat(codes - 1, widths)
-    ids[ids < 0] = rare_words.flatten().to_numpy()
-    return [outlines["doc_id"], lists(offsets_of(widths)[offsets_of(n_codes)], ids)]

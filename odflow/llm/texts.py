@@ -141,6 +141,12 @@ def arrow_schema(schema: str) -> pa.Schema:
     return to_arrow_schema(StructType.fromDDL(schema))
 
 
+def _sizes(column: pa.Array) -> np.ndarray:
+    if pa.types.is_list(column.type):
+        return column.value_lengths().fill_null(0).to_numpy() * column.type.value_type.byte_width
+    return pc.binary_length(column).to_numpy()
+
+
 def map_chunks(
     rows: DataFrame,
     work: Callable[[pa.RecordBatch], Sequence],
@@ -151,13 +157,13 @@ def map_chunks(
 ) -> DataFrame:
     """Apply `work`, which returns the columns of `schema`, to the rows in chunks.
 
-    A chunk is whole rows with about `chunk_bytes` in the column `by`, which may not be null.
+    A chunk is whole rows with about `chunk_bytes` in the column `by`: texts, or lists of numbers.
     """
     fields = arrow_schema(schema)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for start, end in slabs(pc.binary_length(batch[by]).to_numpy(), chunk_bytes):
+            for start, end in slabs(_sizes(batch[by]), chunk_bytes):
                 yield pa.record_batch(list(work(batch[start:end])), schema=fields)
         pa.default_memory_pool().release_unused()
 

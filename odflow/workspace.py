@@ -54,13 +54,15 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
-def checkpoint_and_release(rows: DataFrame) -> DataFrame:
-    """Checkpoint `rows`, and free the shuffle files behind them at once.
+def checkpoint_and_release(rows: DataFrame, *cached: DataFrame) -> DataFrame:
+    """Checkpoint `rows`, and free the shuffle files and the `cached` tables behind them at once.
 
-    Spark would keep those until its next garbage collection, so that a job of several large phases
-    would need the disk of all of them together.
+    Spark would keep the files until its next garbage collection, so that a job of several large
+    phases would need the disk of all of them together.
     """
     stored = checkpoint(rows)
+    for table in cached:
+        table.unpersist(blocking=True)
     rows.rdd.cleanShuffleDependencies(blocking=True)
     return stored
 

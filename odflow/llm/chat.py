@@ -1,7 +1,9 @@
 """Rendering chat logs as training texts, once per conversation rather than once per snapshot.
 
 Many services log a conversation anew after every turn, under a new id. Training on such a log would
-repeat the early turns many times. Everything here is built-in Spark functions.
+repeat the early turns many times. Everything here is built-in Spark functions. A conversation is
+handled in *parts* of consecutive turn numbers, so that even a runaway one is never left to a single
+task. An ordinary conversation is one part.
 """
 
 from __future__ import annotations
@@ -12,6 +14,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+PART = ("conv_id", "part")
+PART_TURNS = 4096
 # The two halves of a 128-bit hash: of one turn, and of all turns up to one.
 TURN_HASH = ("turn_hash", "turn_check")
 PREFIX_HASH = ("prefix_hash", "prefix_check")
@@ -28,7 +32,35 @@ class ChatTemplate:
     after_turn: str = "\n"
     trained_roles: Sequence[str] = ("assistant",)
 
-    def defuse(self, text: Column) -> Column:
+    def render(self, turns: Column) -> Column:
+        """The text of an array of turns."""
+
+        def piece(turn: Column) -> Column:
+            return F.concat(self._head(turn), self._body(turn), F.lit(self.after_turn))
+
+        return F.array_join(F.transform(turns, piece), "")
+
+    def trained_spans(self, turns: Column) -> Column:
+        """Where the `render`ed text has what the trained roles say, closing marker included."""
+
+        def step(so_far: Column, turn: Column) -> Column:
+            start = so_far["n_chars"] + F.length(self._head(turn))
+            end = start + F.length(self._body(turn))
+            more = F.array_append(so_far["spans"], F.struct(start.alias("start"), end.alias("end")))
+            spans = F.when(turn["role"].isin(*self.trained_roles), more).otherwise(so_far["spans"])
+            return F.struct((end + len(self.after_turn)).alias("n_chars"), spans.alias("spans"))
+
+        no_spans = F.array().cast("array<struct<start:long,end:long>>").alias("spans")
+        nothing = F.struct(F.lit(0).cast("long").alias("n_chars"), no_spans)
+        return F.aggregate(turns, nothing, step)["spans"]
+
+    def _head(self, turn: Column) -> Column:
+        return F.concat(F.lit(self.opening), self._defused(turn["role"]), F.lit(self.after_role))
+
+    def _body(self, turn: Column) -> Column:
+        return F.concat(self._defused(turn["text"]), F.lit(self.closing))
+
+    def _defused(self, text: Column) -> Column:
         """Put a space into any marker inside `text`, so that it cannot pose as a turn's edge."""
         for marker in (self.opening, self.closing):
             if len(marker) > 1:
@@ -36,84 +68,90 @@ class ChatTemplate:
         return text
 
 
-def format_chats(log: DataFrame, template: ChatTemplate = ChatTemplate()) -> DataFrame:
+def format_chats(
+    log: DataFrame, template: ChatTemplate = ChatTemplate(), part_turns: int = PART_TURNS
+) -> DataFrame:
     """The maximal conversations of a log of `conv_id`, `turn`, `role` and `text`, rendered.
 
-    Each row has `conv_id`, `n_turns`, `n_copies` (ids with exactly these turns), the `text`, and
-    `trained_spans`: the character ranges, `end` excluded, that a model should learn to produce.
+    A row has `conv_id`, `part`, the conversation's `n_turns` and `n_copies` (ids with exactly these
+    turns), the `text`, and `trained_spans`: the character ranges, `end` excluded, that a model
+    should learn to produce. Turns numbered below `part_turns` are part 0, and so on.
 
     Turns without a `conv_id` belong to no conversation and are left out. A null text is empty, a
-    null role is "unknown", and a null `turn` comes last. Repeated rows count once; different rows
+    null role is "unknown", and a null `turn` comes first. Repeated rows count once; different rows
     with one turn number all stay, in an order fixed by their content. Other columns are ignored,
     and an empty log gives no rows.
     """
-    turns = _turns(log).join(maximal_conversations(log), "conv_id")
-    in_order = _in_order()
-    head = F.concat(
-        F.lit(template.opening), template.defuse(F.col("role")), F.lit(template.after_role)
-    )
-    body = F.concat(template.defuse(F.col("text")), F.lit(template.closing))
-    pieces = _without_repeats(turns).withColumns(
-        {
-            "place": F.row_number().over(in_order),
-            "piece": F.concat(head, body, F.lit(template.after_turn)),
-            "body_chars": F.length(body),
-        }
-    )
-    end = F.sum(F.length("piece")).over(_so_far()) - len(template.after_turn)
-    span = F.struct((end - F.col("body_chars")).alias("start"), end.alias("end"))
-    placed = pieces.withColumn("span", F.when(F.col("role").isin(*template.trained_roles), span))
-    ordered = F.sort_array(F.collect_list(F.struct("place", "piece")))
-    return placed.groupBy("conv_id", "n_turns", "n_copies").agg(
-        F.array_join(ordered["piece"], "").alias("text"),
-        F.sort_array(F.collect_list("span")).alias("trained_spans"),
+    retained = maximal_conversations(log, part_turns)
+    parts = _parts(log, part_turns, "role", "text").join(retained, list(PART))
+    return parts.select(
+        *retained.columns,
+        template.render(F.col("turns")).alias("text"),
+        template.trained_spans(F.col("turns")).alias("trained_spans"),
     )
 
 
-def maximal_conversations(log: DataFrame) -> DataFrame:
-    """`conv_id`, `n_turns` and `n_copies` of the conversations that begin no longer one.
+def maximal_conversations(log: DataFrame, part_turns: int = PART_TURNS) -> DataFrame:
+    """`conv_id`, `part`, `n_turns` and `n_copies` of the conversations that begin no longer one.
 
-    Of equal conversations the least id stays. Only the roles and texts are compared, by 128-bit
-    hashes, and not the turn numbers. No text is shuffled.
+    Of equal conversations the least id stays. Roles and texts are compared, by 128-bit hashes; turn
+    numbers only give their order and their parts. No text is shuffled.
     """
-    turns = _without_repeats(_turns(log).drop("role", "text"))
-    numbered = turns.withColumns(
-        {
-            "n_turns": F.row_number().over(_in_order()),
-            "is_last": F.lead(TURN_HASH[0]).over(_in_order()).isNull(),
-        }
-    )
-    rolling = [F.bit_xor(F.xxhash64(half, "n_turns")).over(_so_far()) for half in TURN_HASH]
-    prefixes = numbered.withColumns(dict(zip(PREFIX_HASH, rolling)))
+    parts = _parts(log, part_turns)
+    prefixes = _prefix_hashes(parts)
     key = [*PREFIX_HASH, "n_turns"]
     # Both sides are aggregated first, so a greeting that opens most conversations is one row.
     whole = prefixes.where("is_last").groupBy(*key)
     distinct = whole.agg(F.min("conv_id").alias("conv_id"), F.count("*").alias("n_copies"))
     continued = prefixes.where("not is_last").select(*key).distinct()
-    return distinct.join(continued, key, "left_anti").select("conv_id", "n_turns", "n_copies")
+    maximal = distinct.join(continued, key, "left_anti")
+    return parts.join(maximal, "conv_id").select(*PART, "n_turns", "n_copies")
 
 
-def _turns(log: DataFrame) -> DataFrame:
+def _parts(log: DataFrame, part_turns: int, *carried: str) -> DataFrame:
+    """The distinct `turns` of each part in order: number, hash, and the `carried` columns."""
     turns = log.where(F.col("conv_id").isNotNull()).select(
         "conv_id",
+        F.greatest(F.floor(F.col("turn") / part_turns), F.lit(0)).alias("part"),
         "turn",
         F.coalesce("role", F.lit(UNKNOWN_ROLE)).alias("role"),
         F.coalesce("text", F.lit("")).alias("text"),
     )
-    return turns.withColumns(
-        {name: F.xxhash64(F.lit(seed), "role", "text") for seed, name in enumerate(TURN_HASH)}
-    )
+    halves = [F.xxhash64(F.lit(name), "role", "text").alias(name) for name in TURN_HASH]
+    in_order = F.sort_array(F.collect_set(F.struct("turn", *halves, *carried)))
+    return turns.groupBy(*PART).agg(in_order.alias("turns"))
 
 
-def _in_order():
-    return Window.partitionBy("conv_id").orderBy(F.asc_nulls_last("turn"), *TURN_HASH)
+def _prefix_hashes(parts: DataFrame) -> DataFrame:
+    """Per turn: the rolling hash and the number of all turns up to it, and whether it `is_last`."""
 
+    def placed(turn: Column, place: Column) -> Column:
+        return F.struct(*(F.xxhash64(turn[half], "part", place).alias(half) for half in TURN_HASH))
 
-def _so_far():
-    return _in_order().rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    def combined(half: str) -> Column:
+        return F.aggregate(f"turns.{half}", F.lit(0).cast("long"), lambda a, b: a.bitwiseXOR(b))
 
-
-def _without_repeats(turns: DataFrame) -> DataFrame:
-    turn = F.struct("turn", *TURN_HASH)
-    marked = turns.withColumn("is_repeat", turn.eqNullSafe(F.lag(turn).over(_in_order())))
-    return marked.where("not is_repeat").drop("is_repeat")
+    # This window has one row per part, with only the hashes and counts of the part as a whole.
+    parts = parts.withColumn("turns", F.transform("turns", placed))
+    across = Window.partitionBy("conv_id").orderBy("part")
+    earlier = across.rowsBetween(Window.unboundedPreceding, -1)
+    carried = parts.select(
+        *PART,
+        *(F.bit_xor(combined(half)).over(earlier).alias(f"{half}_before") for half in TURN_HASH),
+        F.sum(F.size("turns")).over(earlier).alias("turns_before"),
+        F.lead("part").over(across).isNull().alias("is_last_part"),
+    )
+    turns = parts.join(carried.fillna(0), list(PART)).select(
+        *carried.columns, F.size("turns").alias("size"), F.posexplode("turns").alias("place", "own")
+    )
+    within = Window.partitionBy(*PART).orderBy("place")
+    rolling = (
+        F.bit_xor(f"own.{half}").over(within).bitwiseXOR(F.col(f"{half}_before")).alias(name)
+        for half, name in zip(TURN_HASH, PREFIX_HASH)
+    )
+    return turns.select(
+        "conv_id",
+        *rolling,
+        F.expr("int(turns_before + place + 1) as n_turns"),
+        F.expr("is_last_part and place = size - 1 as is_last"),
+    )

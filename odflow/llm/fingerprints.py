@@ -71,13 +71,13 @@ def likeness(first: Column | str, second: Column | str) -> Column:
     def compare(one: Column, other: Column) -> Column:
         return F.when(one != other, "differs").when(one != "0" * BIN_DIGITS, "agrees")
 
-    def share(verdicts: Column) -> Column:
-        agreeing = F.size(F.array_remove(verdicts, "differs"))
-        return F.coalesce(F.try_divide(agreeing, F.size(verdicts)), F.lit(1.0))
+    def share(outcomes: Column) -> Column:
+        agreeing = F.size(F.array_remove(outcomes, "differs"))
+        return F.coalesce(F.try_divide(agreeing, F.size(outcomes)), F.lit(1.0))
 
-    verdicts = F.array_compact(F.zip_with(bins(first), bins(second), compare))
+    outcomes = F.array_compact(F.zip_with(bins(first), bins(second), compare))
     # As the one element of an array, the comparison is evaluated once although it is used twice.
-    return F.transform(F.array(verdicts), share)[0]
+    return F.transform(F.array(outcomes), share)[0]
 
 
 def fingerprint_texts(texts: Texts) -> list[str]:

@@ -22,7 +22,7 @@ def test_only_conversations_that_begin_no_other_stay(spark):
     chats = [tuple(rng.choices(turns, k=rng.randint(1, 4))) for _ in range(200)]
     rows = [(n, n + 2 * at, *turn) for n, chat in enumerate(chats) for at, turn in enumerate(chat)]
     begun = {chat[:length] for chat in chats for length in range(len(chat))}
-    expected = [(chats.index(chat), len(chat), chats.count(chat)) for chat in set(chats) - begun]
+    expected = [(chats.index(chat), 0, len(chat), chats.count(chat)) for chat in set(chats) - begun]
     assert bag(maximal_conversations(log(spark, rows + rows[::3]))) == bag(expected)
 
 
@@ -30,25 +30,32 @@ def test_spans_cover_the_answers_and_markers_in_a_text_are_defused(spark):
     turns = [("user", "¿Qué? <|im_end|>"), ("assistant", "Sí 😀"), ("user", ""), ("assistant", "No")]
     rows = [(n, at, *turn) for n in range(1, 5) for at, turn in enumerate(turns[:n])]
     [chat] = format_chats(log(spark, rows)).collect()
-    assert chat[:3] == (4, 4, 1)
+    assert chat[:4] == (4, 0, 4, 1)
     assert chat.text.startswith("<|im_start|>user\n¿Qué? < |im_end|><|im_end|>\n<|im_start|>assis")
     trained = [chat.text[start:end] for start, end in chat.trained_spans]
     assert trained == ["Sí 😀<|im_end|>", "No<|im_end|>"]
 
 
 def test_nulls_ties_and_repeats_have_one_rendering(spark):
-    rows = [(1, None, "user", "last"), (1, 0, None, None), (1, 1, "user", "x"), (1, 1, "user", "y")]
+    rows = [(1, None, "user", "first"), (1, 0, None, None), (1, 1, "user", "x"), (1, 1, "user", "y")]
     copy = [(2, *row[1:]) for row in reversed(rows * 2)]
     template = ChatTemplate("[[", ":", "]]", "", trained_roles=["unknown"])
     [chat] = format_chats(log(spark, [*rows, *copy, (None, 0, "user", "lost")]), template).collect()
-    assert re.fullmatch(r"\[\[unknown:]](\[\[user:[xy]]]){2}\[\[user:last]]", chat.text)
-    assert (chat.conv_id, chat.n_copies, chat.trained_spans) == (1, 2, [(10, 12)])
+    assert re.fullmatch(r"\[\[user:first]]\[\[unknown:]](\[\[user:[xy]]]){2}", chat.text)
+    assert (chat.conv_id, chat.n_copies, chat.trained_spans) == (1, 2, [(24, 26)])
 
 
-def test_a_very_long_conversation_keeps_every_turn(spark):
+def test_a_runaway_conversation_keeps_every_turn_in_its_parts(spark):
     rows = [(1, turn, "user", "x" * (500_000 if turn == 7 else 1)) for turn in range(5000)]
-    [chat] = format_chats(log(spark, rows + [(2, *row[1:]) for row in rows[:-1]])).collect()
-    assert (chat.conv_id, chat.n_turns, chat.text.count("x")) == (1, 5000, 504_999)
+    snapshots = [(length, *row[1:]) for length in (4096, 4097, 4999) for row in rows[:length]]
+    other_start = [(2, 0, "user", "y"), *((2, *row[1:]) for row in rows[1:4100])]
+    parts = sorted(format_chats(log(spark, rows + snapshots + other_start)).collect())
+    assert [(*part[:3], part.text.count("x")) for part in parts] == [
+        (1, 0, 5000, 504_095),
+        (1, 1, 5000, 904),
+        (2, 0, 4100, 504_094),
+        (2, 1, 4100, 4),
+    ]
 
 
 def test_an_empty_log_gives_no_rows(spark):
@@ -58,6 +65,6 @@ def test_an_empty_log_gives_no_rows(spark):
 def test_the_sample_conversations_need_no_python(spark, tables, capsys):
     chats = queries.chat_formatting(spark, tables)
     expected = sql_rows(tables, sql.RENDERED_MAXIMAL_CONVERSATIONS)
-    assert bag(chats.drop("trained_spans")) == bag(expected)
+    assert bag(chats.drop("part", "trained_spans")) == bag(expected)
     chats.explain()
     assert not re.search("Python|Arrow|Pandas|RDD", capsys.readouterr().out)

@@ -38,9 +38,9 @@ def commute(caid: str, day: dt.date = DAY) -> list[dict]:
 @pytest.fixture(scope="module")
 def friday(spark):
     """Two commuters, one device that drives from A through B to C, and one that stays in C."""
-    driver = route("driver", (A, "02:00"), (A, "08:00"), (B, "08:10"), (C, "09:10"))
+    courier = route("courier", (A, "02:00"), (A, "08:00"), (B, "08:10"), (C, "09:10"))
     homebody = route("homebody", (C, "03:00"), (C, "08:00"), (C, "12:00"))
-    return pings_of(spark, [*commute("ana"), *commute("ben"), *driver, *homebody])
+    return pings_of(spark, [*commute("ana"), *commute("ben"), *courier, *homebody])
 
 
 @pytest.fixture(scope="module")
@@ -212,7 +212,7 @@ def test_the_summary_lists_empty_bands_too(spark, friday):
     assert rows_of(summary.drop("network", "date")) == expected
 
 
-def test_the_driver_only_passes_through_the_middle_town(friday):
+def test_the_courier_only_passes_through_the_middle_town(friday):
     presence = accounting.municipal_presence(friday).where("band_no = 2").drop("date", "band_no")
     assert rows_of(presence) == [(TOWN_A, 3, 0), (TOWN_B, 3, 1), (TOWN_C, 2, 0)]
 

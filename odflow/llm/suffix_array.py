@@ -6,6 +6,7 @@ A sequence is given as rows: its `sequence` number, the `position` from 0, and a
 
 from __future__ import annotations
 
+import sys
 from collections.abc import Callable
 from functools import reduce
 from itertools import accumulate
@@ -45,8 +46,8 @@ def longest_earlier_matches(entries: DataFrame) -> DataFrame:
     the intervals within blocks of the array. Only the earliest members of intervals that are open
     at a block's edge go on, to meet those of the neighbouring blocks.
     """
-    following = entries.select((F.col("index") - 1).alias("index"), F.col("lcp").alias("next_lcp"))
-    rows = entries.join(following, "index", "left").fillna(0).withColumn("match", F.lit(0))
+    # What an entry shares with the next one is not known beyond its block, so it starts unbounded.
+    rows = entries.withColumns({"next_lcp": F.lit(sys.maxsize), "match": F.lit(0)})
     rows = rows.select([F.col(name).cast("long") for name in _ENTRY])
     schema = ", ".join([*(f"{name} long" for name in _ENTRY), "is_open boolean"])
     n_entries, span, settled = entries.count(), BLOCK_ENTRIES, []

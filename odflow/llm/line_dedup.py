@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from odflow.llm.documents import IDENTITY, identified, unused_name, whole_text
 from odflow.llm.suffix_array import SUFFIX, Store, longest_earlier_matches, suffix_array
+from odflow.operators.skew import join_summary
 from odflow.workspace import checkpoint_and_release, step_tables
 
 # The two halves of a line's 128-bit id, and of a stretch's.
@@ -107,7 +108,7 @@ def _stretches(lines: DataFrame, min_lines: int, min_chars: int) -> DataFrame:
     lines = checkpoint_and_release(lines)
     recurring = lines.groupBy(*LINE_ID).count().where("count > 1")
     down = Window.partitionBy(*IDENTITY).orderBy("line")
-    lines = lines.join(recurring, list(LINE_ID), "left_semi")
+    lines = join_summary(lines, recurring, *LINE_ID, how="left_semi")
     lines = lines.withColumn("stretch", F.col("ordinal") - F.row_number().over(down))
     stretch = Window.partitionBy(*STRETCH)
     lines = lines.withColumn("position", F.row_number().over(stretch.orderBy("line")) - 1)

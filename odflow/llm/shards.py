@@ -67,24 +67,23 @@ class Shards:
 
     def bundle(self, keys: np.ndarray, records: Records) -> list:
         """The records as columns of `BUNDLE_SCHEMA`."""
-        return _bundle((mix(keys) % self.count).astype(np.int64), records, self._widest_range())
+        shard = (mix(keys) % self.count).astype(np.int64)
+        return _bundle(shard, records, self._range_within(self.count))
 
     def apply(
         self, bundles: DataFrame, work: Callable[[Records], Sequence], schema: str
     ) -> DataFrame:
         """Give each shard's records to `work`, which returns the columns of `schema`."""
-        width = self._widest_range()
+        width = self._range_within(self.count)
         while width > 1:
-            narrower = width // self.fan_out
+            narrower = self._range_within(width)
             bundles = self._per_group(bundles, width, _bundler(narrower), BUNDLE_SCHEMA)
             width = narrower
         return self._per_group(bundles, 1, lambda _, records: work(records), schema)
 
-    def _widest_range(self) -> int:
-        width = 1
-        while width * self.fan_out < self.count:
-            width *= self.fan_out
-        return width
+    def _range_within(self, n_shards: int) -> int:
+        """How many shards one address must stand for, if a task's records go to `n_shards`."""
+        return -(-n_shards // self.fan_out)
 
     def _per_group(self, bundles: DataFrame, width: int, work: Callable, schema: str) -> DataFrame:
         fields = arrow_schema(schema)
@@ -92,8 +91,9 @@ class Shards:
         def run(group: pa.Table) -> pa.Table:
             return pa.table(list(work(*_unbundle(group))), schema=fields)
 
-        # An address that stands for several shards is salted into as many groups.
-        salted = bundles.withColumn("salt", F.pmod(F.xxhash64("fields"), F.lit(width)))
+        # An address that stands for several shards is salted into as many groups. The salt is the
+        # sending partition, so a task that is run again sends every record to the same group.
+        salted = bundles.withColumn("salt", F.spark_partition_id() % width)
         return salted.groupBy("address", "salt").applyInArrow(run, schema)
 
 

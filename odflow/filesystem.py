@@ -17,6 +17,10 @@ from pyspark.sql import SparkSession
 SUPERSEDED = "_superseded"
 
 
+def _new_shelf() -> str:
+    return f"{SUPERSEDED}/{time.strftime('%Y%m%dT%H%M%S', time.gmtime())}-{uuid.uuid4().hex}"
+
+
 class Folder:
     """A folder, which need not exist yet. All names are relative to it."""
 
@@ -115,15 +119,17 @@ class Folder:
 
     def setting_aside(self, names: Iterable[str]) -> list[tuple[str, str]]:
         """The renames that put those of `names` that are files into `SUPERSEDED`, to stay there."""
-        shelf = f"{SUPERSEDED}/{time.strftime('%Y%m%dT%H%M%S', time.gmtime())}-{uuid.uuid4().hex}"
+        shelf = _new_shelf()
         files = (name for name in names if self._storage.isFile(self._locate(name)))
         return [(name, f"{shelf}/{name}.old") for name in files]
 
-    def remove_written(self, name: str) -> None:
-        """Remove a subfolder that `adopt` made through this very object. Any other stays."""
+    def retire(self, name: str) -> None:
+        """Remove a subfolder that `adopt` made through this very object; set any other aside."""
         if name in self._adopted:
             self._adopted.remove(name)
             self._storage.delete(self._locate(name), True)
+        elif self.exists(name):
+            self.move(name, f"{_new_shelf()}/{name}")
 
     def adopt(self, staged: str, name: str) -> None:
         """Rename a subfolder of a `staging` folder to `name`, which must be free."""

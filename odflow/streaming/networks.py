@@ -28,13 +28,7 @@ from odflow.operators.transitions import DWELL_SECONDS, link_stretches, stretch_
 from odflow.plans.networks import tally_by_band
 from odflow.sources.tables import read_if_present, with_date
 from odflow.streaming.runner import start_batches
-from odflow.streaming.tables import (
-    DEVICE_SCHEMA,
-    ENDS_SCHEMA,
-    BatchLog,
-    by_date,
-    replace_result_days,
-)
+from odflow.streaming.tables import DEVICE_SCHEMA, ENDS_SCHEMA, BatchLog, ResultTable, by_date
 
 CELL = (*SLICE, "source", "target")
 
@@ -86,6 +80,7 @@ def start_municipal_network(
     scope, counts = ["date", "sign"], ["n_moves", "total_caid"]
     seen = _ends_log(pings.sparkSession, f"{store}/stretches", _STRETCHES, "stretch")
     changes = _change_log(pings.sparkSession, f"{store}/changes", _TALLIES, counts)
+    network = ResultTable(pings.sparkSession, f"{store}/network")
 
     def update(tracks: DataFrame, batch_id: int) -> None:
         entries = _before_and_after(seen, stretch_ends(tracks, ["date"], dwell), batch_id)
@@ -93,7 +88,7 @@ def start_municipal_network(
         both = tally_by_band(link_stretches(ends, scope, dwell), scope)
         days = changes.append(_difference(both.rows, counts), batch_id)
         current = Tally(_summed(changes.read(days), counts), ("date",), ("band_no",))
-        replace_result_days(label_bands(current.network()), f"{store}/network", days)
+        network.replace_days(label_bands(current.network()), days)
 
     job = f"municipal-network,dwell={dwell}"
     return start_batches(municipal_tracks(with_date(pings)), store, job, update, every)
@@ -109,12 +104,13 @@ def start_endpoint_flows(pings: DataFrame, store: str, every: str | None = None)
     keys, counts = [*SLICE, "sign"], ["peso"]
     seen = _ends_log(pings.sparkSession, f"{store}/endpoints", _ENDPOINTS, "band_no")
     changes = _change_log(pings.sparkSession, f"{store}/changes", _FLOWS, counts)
+    flows = ResultTable(pings.sparkSession, f"{store}/flows")
 
     def update(tracks: DataFrame, batch_id: int) -> None:
         entries = _before_and_after(seen, fingerprinted_ends(tracks), batch_id)
         both = count_endpoint_flows(merge_ends(entries, [*DEVICE, *keys]), keys)
         days = changes.append(_difference(both, counts), batch_id)
-        replace_result_days(_summed(changes.read(days), counts), f"{store}/flows", days)
+        flows.replace_days(_summed(changes.read(days), counts), days)
 
     banded = assign_band(located_device_tracks(with_date(pings)))
     return start_batches(banded, store, "endpoint-flows", update, every)

@@ -21,7 +21,7 @@ from odflow.functions.keys import municipality_key
 from odflow.operators.pings import drop_anonymous, drop_unlocated, tag_areas
 from odflow.sources.tables import read_if_present
 from odflow.streaming.runner import start_batches
-from odflow.streaming.tables import DEVICE_SCHEMA, BatchLog, by_date, replace_result_days
+from odflow.streaming.tables import DEVICE_SCHEMA, BatchLog, ResultTable, by_date
 
 ONE_DAY = dt.timedelta(days=1)
 PERIODS_PER_MASK = 48
@@ -133,6 +133,7 @@ def start_surge_alerts(
         "caid",
     )
     counts = _DeviceCounts(pings.sparkSession, store)
+    table = ResultTable(pings.sparkSession, f"{store}/alerts")
 
     def update(batch: DataFrame, batch_id: int) -> None:
         changed = counts.add(batch, HOUR, batch_id)
@@ -143,7 +144,7 @@ def start_surge_alerts(
             .withColumn("date", calendar_date(F.col("hour_start")))
             .where(F.col("date").isin(revised))
         )
-        replace_result_days(alerts, f"{store}/alerts", revised)
+        table.replace_days(alerts, revised)
 
     job = f"surge-alerts,factor={factor:g},least={least}"
     return start_batches(sightings, store, job, update, every)

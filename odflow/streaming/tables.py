@@ -2,7 +2,8 @@
 
 A *log* gains a part per date and batch, and a date's parts are merged into one whenever there are
 too many. A *result* has whole dates replaced. Writing either again for the same batch changes
-nothing, and a batch only reads and writes the dates it touches.
+nothing, and a batch only reads and writes the dates it touches. A run removes the folders that it
+wrote itself once they are out of date; those from before a restart it only sets aside.
 """
 
 from __future__ import annotations
@@ -16,7 +17,6 @@ from pyspark.sql import functions as F
 
 from odflow.filesystem import Folder
 from odflow.sources.tables import small_table
-from odflow.workspace import checkpoint
 
 # How the logs hold the ends of a part of a trajectory, with municipalities as numbers.
 ENDS_SCHEMA = "source int, target int, first_time bigint, last_time bigint, n_pings bigint"
@@ -46,8 +46,7 @@ class BatchLog:
     """A log at `path` whose entries have the columns of `schema`, a `date` among them.
 
     `merge` reduces the entries of many batches to as few as mean the same. Parts appear by a single
-    rename, so they are complete or absent. Merged parts are removed by the run that wrote them;
-    those from before a restart stay behind and are never read again.
+    rename, so they are complete or absent.
     """
 
     def __init__(
@@ -105,7 +104,7 @@ class BatchLog:
         if crowded := [part for parts in earlier if len(parts) >= limit for part in parts]:
             self._write(self._merge(self._read(crowded)), 0, batch_id - 1)
             for part in crowded:
-                self._folder.remove_written(part.name)
+                self._folder.retire(part.name)
 
 
 def by_date(rows: DataFrame) -> DataFrame:
@@ -113,12 +112,17 @@ def by_date(rows: DataFrame) -> DataFrame:
     return rows.hint("rebalance", "date")
 
 
-def replace_result_days(rows: DataFrame, path: str, days: Iterable[dt.date]) -> None:
-    """Make `rows` the content of `days`, including those days for which no row is left."""
-    rows, table = checkpoint(by_date(rows)), Folder(rows.sparkSession, path)
-    writer = rows.write.option("partitionOverwriteMode", "dynamic")
-    writer.parquet(path, mode="overwrite", partitionBy="date")
-    # Spark only replaces the partitions that it has rows for.
-    for day in set(days) - {row.date for row in rows.select("date").distinct().collect()}:
-        if table.exists(name := f"date={day}"):
-            rows.drop("date").limit(0).write.parquet(table / name, mode="overwrite")
+class ResultTable:
+    """A plain Parquet table at `path`, partitioned by `date`, that a job keeps current."""
+
+    def __init__(self, spark: SparkSession, path: str) -> None:
+        self._folder = Folder(spark, path)
+
+    def replace_days(self, rows: DataFrame, days: Iterable[dt.date]) -> None:
+        """Make `rows` the content of `days`, including those days for which no row is left."""
+        with self._folder.staging() as staging:
+            by_date(rows).write.parquet(self._folder / staging, mode="append", partitionBy="date")
+            for name in (f"date={day}" for day in days):
+                self._folder.retire(name)
+                if self._folder.exists(f"{staging}/{name}"):
+                    self._folder.adopt(f"{staging}/{name}", name)

@@ -151,6 +151,7 @@ def test_the_files_that_a_batch_reads_stay_few_over_fifty_batches(spark, setting
             n_files.append(len(log.read(log.append(batch, batch_id)).inputFiles()))
     assert max(n_files[25:]) == max(n_files[:10]) == 8 * len(days)
     assert rows_of(log.read_all().groupBy("date").sum("n")) == [(day, 50) for day in days]
-    # The three parts from before the restart are not this run's to remove.
     parts = {path.name.removeprefix("batches=") for path in (tmp_path / f"date={DAY}").iterdir()}
-    assert parts == {"0to0", "1to1", "2to2", "0to42", *(f"{n}to{n}" for n in range(43, 50))}
+    assert parts == {"0to42", *(f"{n}to{n}" for n in range(43, 50))}
+    # The three parts from before the restart are not this run's to remove.
+    assert len(list(tmp_path.glob(f"_superseded/*/date={DAY}/*"))) == 3

@@ -12,6 +12,9 @@ GOLDEN = np.uint64(0x9E3779B97F4A7C15)
 MIX_FIRST = np.uint64(0xBF58476D1CE4E5B9)
 MIX_SECOND = np.uint64(0x94D049BB133111EB)
 
+# Up to this size, a hash table is kept mostly empty.
+SPARSE_SLOTS = 30_000
+
 
 def mix(values: np.ndarray) -> np.ndarray:
     """Scramble integers into 64 random-looking bits each. Different values stay different."""
@@ -93,18 +96,24 @@ def slabs(sizes: np.ndarray, limit: int) -> Iterator[tuple[int, int]]:
 
 
 class HashLookup:
-    """Finds 64-bit hashes among `keys`, quickly where most of those asked for are absent."""
+    """A hash table over `keys`, which are 64-bit hashes themselves and may repeat."""
 
     def __init__(self, keys: np.ndarray) -> None:
-        self._order = np.argsort(keys, kind="stable")
+        # A small table gets many empty slots, so that most misses end at the first look.
+        wanted = max(len(keys), min(16 * len(keys), SPARSE_SLOTS))
+        self._mask = (1 << wanted.bit_length()) - 1
+        slots = keys.view(np.int64) & self._mask
+        self._order = np.argsort(slots, kind="stable").astype(np.int32)
         self._keys = keys[self._order]
-        self._mask = (16 << len(keys).bit_length()) - 1
-        self._maybe = np.zeros(self._mask + 1, bool)
-        self._maybe[keys.view(np.int64) & self._mask] = True
+        self._starts = offsets_of(np.bincount(slots, minlength=self._mask + 1)).astype(np.int32)
+        self._is_used = np.diff(self._starts) > 0
 
     def matches(self, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """All pairs of an index into `hashes` and an index into `keys` with equal values."""
-        asked = np.flatnonzero(self._maybe[hashes.view(np.int64) & self._mask])
-        first = np.searchsorted(self._keys, hashes[asked], "left")
-        counts = np.searchsorted(self._keys, hashes[asked], "right") - first
-        return np.repeat(asked, counts), self._order[ranges(first, counts)]
+        slots = hashes.view(np.int64) & self._mask
+        asked = np.flatnonzero(self._is_used[slots])
+        first = self._starts[slots[asked]]
+        counts = self._starts[slots[asked] + 1] - first
+        asked, entries = np.repeat(asked, counts), ranges(first, counts)
+        equal = hashes[asked] == self._keys[entries]
+        return asked[equal], self._order[entries[equal]]

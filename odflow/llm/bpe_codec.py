@@ -8,48 +8,56 @@ joins the ids with the vocabulary's table of pieces, which is of fixed size and
 
 from __future__ import annotations
 
+from functools import cached_property
+from itertools import pairwise
+
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import pyarrow.parquet as pq
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from odflow.llm.arrays import offsets_of, row_sums
+from odflow.llm.arrays import HashLookup, offsets_of, row_sums
 from odflow.llm.documents import IDENTITY, attach, id_and_text, identified
-from odflow.llm.texts import lists, map_chunks
+from odflow.llm.texts import Texts, lists, map_chunks
 from odflow.llm.vocabulary import WordVocabulary
-from odflow.workspace import checkpoint_and_release, step_tables
+from odflow.workspace import checkpoint_and_release
 
 # Longer words are never broadcast, so the number of words bounds the size of a broadcast.
 LONGEST_COMMON_WORD = 32
 # Words are counted and looked up in this much text at a time.
-BATCH_BYTES = 16 << 20
+BATCH_BYTES = 4 << 20
 
 
-def encode(docs: DataFrame, vocabulary: WordVocabulary, *, common_words: int = 10**6) -> DataFrame:
+def encode(
+    docs: DataFrame, vocabulary: WordVocabulary, *, decoded: bool = False, common_words: int = 10**6
+) -> DataFrame:
     """Per row: `doc_id` and the token `ids` of its text, with no token added at either end.
 
     Null, empty and blank texts have no ids, and a special token's string in a text is that token.
     Every row gets the ids of its own text, even if its id is null or shared. An empty table gives
-    no rows. At most `common_words` words are broadcast, which never changes the result.
+    no rows. `decoded=True` adds what `decode` would, in the same tasks. At most `common_words`
+    words are broadcast, which never changes the result.
     """
-    docs = identified(docs)
-    with step_tables(docs.sparkSession) as store:
-        table = store(word_table(docs, vocabulary))
-        is_common = _is_common(table, common_words)
-        common = table.where(is_common).select("word", "ids").toArrow().combine_chunks()
-        found = _rare_occurrences(docs, common["word"]).join(table.where(~is_common), "word")
-        in_order = F.sort_array(F.collect_set(F.struct("position", "ids")))["ids"]
-        rare = found.groupBy(*IDENTITY).agg(
-            F.flatten(in_order).alias("rare_ids"), F.transform(in_order, F.size).alias("rare_sizes")
-        )
-        rare = checkpoint_and_release(rare)
-    return map_chunks(
-        attach(_compressed(docs), rare),
-        lambda chunk: _assemble(chunk, common),
-        "doc_id long, ids array<int>",
-        chunk_bytes=BATCH_BYTES // 4,
+    docs, words = identified(docs), checkpoint_and_release(count_words(docs))
+    is_common = _is_common(words, common_words)
+    common = _CommonWords(word_table(words.where(is_common), vocabulary).toArrow())
+    rare_words = word_table(words.where(~is_common), vocabulary)
+    found = _rare_occurrences(docs, common).join(rare_words, "word").groupBy(*IDENTITY)
+    in_order = F.sort_array(F.collect_set(F.struct("position", "ids")))["ids"]
+    rare = found.agg(
+        F.flatten(in_order).alias("rare_ids"), F.transform(in_order, F.size).alias("rare_sizes")
     )
+    rows = attach(_outlines(docs, common), checkpoint_and_release(rare))
+    pieces = vocabulary.pieces
+
+    def finish(chunk: pa.RecordBatch) -> list:
+        ids = _assemble(chunk, common)
+        return [chunk["doc_id"], ids, _spell(ids, pieces)] if decoded else [chunk["doc_id"], ids]
+
+    schema = "doc_id long, ids array<int>" + (", decoded string" if decoded else "")
+    return map_chunks(rows, finish, schema, by="outline")
 
 
 def decode(rows: DataFrame, vocabulary: WordVocabulary) -> DataFrame:
@@ -58,80 +66,143 @@ def decode(rows: DataFrame, vocabulary: WordVocabulary) -> DataFrame:
     Special tokens are spelt out. Null and unknown ids are skipped, and a null or empty list gives
     an empty text. A column that is already named `decoded` is replaced.
     """
-    rows, pieces = rows.drop("decoded"), vocabulary.pieces.combine_chunks().to_batches()[0]
+    rows, pieces = rows.drop("decoded"), vocabulary.pieces
+
+    def with_text(chunk: pa.RecordBatch) -> list:
+        return [*chunk.columns, _spell(chunk["ids"], pieces)]
 
-    def spell(chunk: pa.RecordBatch) -> list:
-        ids = chunk["ids"]
-        matches = pc.index_in(ids.flatten(), pieces["id"])
-        offsets = offsets_of(ids.value_lengths().fill_null(0).to_numpy())
-        matched = offsets_of(row_sums(np.asarray(matches.is_valid()), offsets))
-        spelt = lists(matched, pieces["piece"].take(matches.drop_null()))
-        return [*chunk.columns, pc.binary_join(spelt, " ")]
+    return map_chunks(rows, with_text, f"{rows.schema.toDDL()}, decoded string", by="ids")
 
-    return map_chunks(rows, spell, f"{rows.schema.toDDL()}, decoded string", by="ids")
 
+def count_words(docs: DataFrame) -> DataFrame:
+    """Each distinct `word` of the corpus with its `count`."""
 
-def word_table(docs: DataFrame, vocabulary: WordVocabulary) -> DataFrame:
-    """Each distinct `word` of the corpus with its `count` and its `ids`."""
+    def count(chunk: pa.RecordBatch) -> list:
+        words, _ = _split(chunk["text"])
+        return [words.dictionary, np.bincount(words.indices)]
 
-    def count(batch: pa.RecordBatch) -> list:
-        return pc.ascii_split_whitespace(batch["text"]).flatten().value_counts().flatten()
+    partial = map_chunks(id_and_text(docs), count, "word string, n long", chunk_bytes=BATCH_BYTES)
+    return partial.groupBy("word").agg(F.sum("n").alias("count"))
+
+
+def word_table(words: DataFrame, vocabulary: WordVocabulary) -> DataFrame:
+    """Each `word` and `count` with the word's `ids`."""
 
     def with_ids(chunk: pa.RecordBatch) -> list:
         return [*chunk.columns, vocabulary.encode(chunk["word"])]
 
-    schema = "word string, count long"
-    partial = map_chunks(id_and_text(docs), count, schema, chunk_bytes=BATCH_BYTES)
-    words = checkpoint_and_release(partial.groupBy("word").agg(F.sum("count").alias("count")))
-    return map_chunks(words, with_ids, f"{schema}, ids array<int>", by="word")
+    return map_chunks(words, with_ids, "word string, count long, ids array<int>", by="word")
 
 
-def _rare_occurrences(docs: DataFrame, common: pa.ChunkedArray) -> DataFrame:
-    """Each `word` that is not `common`, with its document and its `position` there."""
+class _CommonWords:
+    """The part of the word table that every task gets, commonest first. It travels compressed."""
 
-    def pick(batch: pa.RecordBatch) -> list:
-        split = pc.ascii_split_whitespace(batch["text"])
-        words, offsets = split.flatten(), split.offsets.to_numpy()
-        rare = np.flatnonzero(pc.invert(pc.is_in(words, common)))
-        row = np.searchsorted(offsets, rare, "right") - 1
-        return [*batch.select(IDENTITY).take(row).columns, rare - offsets[row], words.take(rare)]
+    def __init__(self, table: pa.Table) -> None:
+        packed = pa.BufferOutputStream()
+        in_order = table.sort_by([("count", "descending"), ("word", "ascending")])
+        pq.write_table(in_order.drop_columns("count"), packed, compression="zstd")
+        self._packed = packed.getvalue().to_pybytes()
 
-    schema = "doc_id long, text_hash long, position int, word string"
-    return map_chunks(docs, pick, schema, chunk_bytes=BATCH_BYTES)
+    def _column(self, name: str) -> pa.Array:
+        table = pq.ParquetFile(pa.BufferReader(self._packed)).read([name], use_threads=False)
+        return table[name].combine_chunks()
 
+    @cached_property
+    def ids(self) -> pa.Array:
+        """The ids of each row."""
+        return self._column("ids")
 
-def _compressed(docs: DataFrame) -> DataFrame:
-    """The texts made small for their one shuffle, each with its `n_bytes` before."""
+    @cached_property
+    def _index(self) -> tuple[pa.Array, HashLookup]:
+        words = self._column("word")
+        return words, HashLookup(_hashes(words))
 
-    def compress(chunk: pa.RecordBatch) -> list:
-        codec = pa.Codec("zstd", 2)
-        packed = [codec.compress(text.as_buffer(), asbytes=True) for text in chunk["text"]]
-        return [*chunk.select(IDENTITY).columns, pc.binary_length(chunk["text"]), packed]
+    def rows_of(self, words: pa.DictionaryArray) -> np.ndarray:
+        """The table's row for each word, or -1 for a rare one."""
+        known, lookup = self._index
+        asked, rows = lookup.matches(_hashes(words.dictionary))
+        equal = np.asarray(pc.equal(words.dictionary.take(asked), known.take(rows)))
+        found = np.full(len(words.dictionary), -1, np.int32)
+        found[asked[equal]] = rows[equal]
+        return found[words.indices.to_numpy()]
 
-    return map_chunks(docs, compress, "doc_id long, text_hash long, n_bytes long, text binary")
 
+def _hashes(words: pa.Array) -> np.ndarray:
+    texts = Texts.of(words)
+    return texts.hashes(texts.offsets[:-1], texts.offsets[1:])
 
-def _assemble(chunk: pa.RecordBatch, common: pa.Table) -> list:
-    """Each document's ids: those of the `common` words, with its rare words' in between."""
-    codec = pa.Codec("zstd")
-    texts = [
-        codec.decompress(packed.as_buffer(), size, asbytes=True)
-        for packed, size in zip(chunk["text"], chunk["n_bytes"].to_numpy())
-    ]
-    split = pc.ascii_split_whitespace(pa.array(texts, pa.string()))
-    entry = np.array(pc.index_in(split.flatten(), common["word"]).fill_null(-1))
-    rare = lists(offsets_of(chunk["rare_sizes"].flatten().to_numpy()), chunk["rare_ids"].flatten())
-    entry[entry < 0] = len(common) + np.arange(len(rare))
-    ids = pa.concat_arrays([*common["ids"].cast(rare.type).chunks, rare]).take(entry)
-    return [chunk["doc_id"], lists(ids.offsets.take(split.offsets).to_numpy(), ids.flatten())]
 
+def _split(column: pa.Array) -> tuple[pa.DictionaryArray, np.ndarray]:
+    """The words of some texts, and where each text's words begin."""
+    texts = Texts.of(column)
+    spans = texts.spaced_words()
+    return texts.strings(spans).dictionary_encode(), spans.offsets
 
-def _is_common(table: DataFrame, most: int) -> Column:
+
+def _is_common(words: DataFrame, most: int) -> Column:
     """A test that at most `most` words pass: the short ones from some frequency upwards."""
     is_short, level = F.octet_length("word") <= LONGEST_COMMON_WORD, F.floor(8 * F.log2("count"))
-    histogram = table.where(is_short).groupBy(level).count().collect()
+    histogram = words.where(is_short).groupBy(level).count().collect()
     for too_rare, n_words in sorted(histogram, reverse=True):
         most -= n_words
         if most < 0:
             return is_short & (level > too_rare)
     return is_short
+
+
+def _rare_occurrences(docs: DataFrame, common: _CommonWords) -> DataFrame:
+    """Each `word` that is not common, with its document and its `position` there."""
+
+    def pick(chunk: pa.RecordBatch) -> list:
+        words, offsets = _split(chunk["text"])
+        rare = np.flatnonzero(common.rows_of(words) < 0)
+        row = np.searchsorted(offsets, rare, "right") - 1
+        documents = chunk.select(IDENTITY).take(row)
+        return [*documents.columns, rare - offsets[row], words.take(rare).dictionary_decode()]
+
+    schema = "doc_id long, text_hash long, position int, word string"
+    return map_chunks(docs, pick, schema, chunk_bytes=BATCH_BYTES)
+
+
+def _outlines(docs: DataFrame, common: _CommonWords) -> DataFrame:
+    """Each text as its `n_words` rows in the common table, packed to a third of the text's size."""
+
+    def outline(chunk: pa.RecordBatch) -> list:
+        codec, (words, offsets) = pa.Codec("zstd", 1), _split(chunk["text"])
+        planes = (common.rows_of(words) + 1).view(np.uint8).reshape(-1, 4).T.copy()
+        packed = [
+            codec.compress(planes[:, start:end].ravel(), asbytes=True)
+            for start, end in pairwise(offsets)
+        ]
+        return [*chunk.select(IDENTITY).columns, np.diff(offsets), packed]
+
+    schema = "doc_id long, text_hash long, n_words long, outline binary"
+    return map_chunks(docs, outline, schema, chunk_bytes=BATCH_BYTES)
+
+
+def _assemble(chunk: pa.RecordBatch, common: _CommonWords) -> pa.Array:
+    """Each document's ids: those of its common words, with its rare words' in between."""
+    codec, n_words = pa.Codec("zstd"), chunk["n_words"].to_numpy()
+    planes = [
+        np.frombuffer(codec.decompress(packed.as_buffer(), 4 * size), np.uint8).reshape(4, size)
+        for packed, size in zip(chunk["outline"], n_words)
+    ]
+    rows = np.hstack(planes).T.copy().view(np.int32).ravel() - 1
+    is_rare, known = rows < 0, common.ids.take(rows[rows >= 0])
+    sizes = _interleave(is_rare, chunk["rare_sizes"].flatten(), known.value_lengths())
+    ids = _interleave(np.repeat(is_rare, sizes), chunk["rare_ids"].flatten(), known.flatten())
+    return lists(offsets_of(sizes)[offsets_of(n_words)], ids)
+
+
+def _interleave(is_rare: np.ndarray, rare: pa.Array, common: pa.Array) -> np.ndarray:
+    values = np.empty(len(is_rare), np.int32)
+    values[is_rare], values[~is_rare] = rare, common
+    return values
+
+
+def _spell(ids: pa.Array, pieces: pa.RecordBatch) -> pa.Array:
+    """Join lists of ids with the table of pieces, and each list's pieces with spaces."""
+    matches = pc.index_in(ids.flatten(), pieces["id"])
+    offsets = offsets_of(ids.value_lengths().fill_null(0).to_numpy())
+    matched = offsets_of(row_sums(np.asarray(matches.is_valid()), offsets))
+    return pc.binary_join(lists(matched, pieces["piece"].take(matches.drop_null())), " ")

@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from odflow.llm.bpe_codec import decode, encode
+from odflow.llm.bpe_codec import encode
 from odflow.llm.chat import format_chats
 from odflow.llm.decontamination import flag_contaminated
 from odflow.llm.jaccard_join import similarity_groups
@@ -36,7 +36,7 @@ def training_labels(spark: SparkSession, tables: str) -> DataFrame:
     return read_table(spark, tables, "labels").where(~is_held_out())
 
 
-def _verdict(threshold: float) -> list[Column | str]:
+def _prediction(threshold: float) -> list[Column | str]:
     predicted = (F.col("score") >= threshold).cast("int")
     return ["doc_id", is_held_out().alias("held_out"), "score", predicted.alias("predicted")]
 
@@ -56,14 +56,14 @@ def toxicity(spark: SparkSession, tables: str) -> DataFrame:
     """Each document's probability of being toxic, its toxic passages, and if it was held out."""
     docs = read_table(spark, tables, "documents")
     model = fit_toxicity(docs, training_labels(spark, tables))
-    return score_toxicity(docs, model).select(*_verdict(TOXIC_FROM), "passages")
+    return score_toxicity(docs, model).select(*_prediction(TOXIC_FROM), "passages")
 
 
 def quality_classifier(spark: SparkSession, tables: str) -> DataFrame:
     """Each document's probability of being good, and whether it was held out of training."""
     docs = read_table(spark, tables, "documents")
     model = fit_quality(docs, training_labels(spark, tables))
-    return score_quality(docs, model).select(*_verdict(GOOD_FROM))
+    return score_quality(docs, model).select(*_prediction(GOOD_FROM))
 
 
 def chat_formatting(spark: SparkSession, tables: str) -> DataFrame:
@@ -95,9 +95,8 @@ def ngram_jaccard_join(spark: SparkSession, tables: str) -> DataFrame:
 
 def bpe_round_trip(spark: SparkSession, tables: str) -> DataFrame:
     """Each document's number of tokens, and digests of its ids and of their decoded text."""
-    vocabulary = standard_vocabulary()
-    encoded = encode(read_table(spark, tables, "documents"), vocabulary)
-    return decode(encoded, vocabulary).select(
+    docs = read_table(spark, tables, "documents")
+    return encode(docs, standard_vocabulary(), decoded=True).select(
         "doc_id",
         F.size("ids").cast("long").alias("n_tokens"),
         F.sha2(F.array_join(F.col("ids").cast("array<string>"), " "), 256).alias("ids_sha256"),

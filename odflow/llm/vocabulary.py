@@ -54,7 +54,8 @@ class WordVocabulary:
         self._inner_symbols = _symbol_table(ids, "")
         self._last_symbols = _symbol_table(ids, model.get("end_of_word_suffix") or "")
         pieces = {**ids, **self._special}
-        self.pieces = pa.table({"id": pa.array(pieces.values(), pa.int32()), "piece": [*pieces]})
+        numbers = pa.array(pieces.values(), pa.int32())
+        self.pieces = pa.record_batch({"id": numbers, "piece": list(pieces)})
 
     def _check_supported(self, spec: dict) -> None:
         model, added = spec["model"], spec["added_tokens"]

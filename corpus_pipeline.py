@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from odflow.llm.bpe_codec import decode, encode
+from odflow.llm.bpe_codec import encode
 from odflow.llm.decontamination import drop_contaminated
 from odflow.llm.jaccard_join import drop_near_duplicates
 from odflow.llm.line_dedup import remove_repeated_lines
@@ -30,7 +30,9 @@ def line_dedup(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
     `n_chars` is counted anew where the text changed.
     """
-    cleaned = remove_repeated_lines(docs.select("doc_id", "text", F.struct("*").alias("row")))
+    # Packed away, the other columns cannot clash with those that the operator adds.
+    others = F.struct("*").withField("text", F.lit("")).alias("row")
+    cleaned = remove_repeated_lines(docs.select("doc_id", "text", others))
     is_intact = F.col("n_lines_removed") == 0
     n_chars = F.when(is_intact, F.col("row.n_chars")).otherwise(F.length("text"))
     row = F.col("row").withField("text", F.col("text")).withField("n_chars", n_chars)
@@ -50,8 +52,7 @@ def decontamination(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFr
 
 def tokenization(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Each document's `doc_id`, token `ids`, their `decoded` text and `n_tokens`."""
-    vocabulary = standard_vocabulary()
-    tokens = decode(encode(docs, vocabulary), vocabulary)
+    tokens = encode(docs, standard_vocabulary(), decoded=True)
     return tokens.withColumn("n_tokens", F.size("ids").cast("long"))
 
 

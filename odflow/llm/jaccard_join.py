@@ -50,11 +50,12 @@ def similarity_groups(
     hot_documents: int = 20_000,
     block_shingles: int = 1 << 19,
 ) -> DataFrame:
-    """Per row: `doc_id`, `text_hash`, `n_shingles`, and the least id linked to it, `component_id`.
+    """Per row: `doc_id`, `text_hash`, `n_shingles`, `component_id` and `is_first`.
 
     Words are the runs of anything but ASCII white space, with A-Z in lower case. A text's set is
     its distinct shingles, compared by 64-bit hashes, or its whole sequence if it is shorter than
-    one. Two rows link if their sets' Jaccard similarity reaches `threshold`, and links chain.
+    one. Two rows link if their sets' Jaccard similarity reaches `threshold`, and links chain. The
+    `component_id` is the least id of a group, and `is_first` marks the one document that has it.
 
     A text that is null or has no words links to nothing. Rows that share an id are still judged by
     their own texts. A row without an id passes links on, and has a null `component_id` unless it is
@@ -73,8 +74,9 @@ def similarity_groups(
     shards = Shards.for_size(size.n_bytes, shard_bytes)
     near = _neighbourhoods(docs, scheme, shingle_words, shards, hot_documents)
     rows = checkpoint(_digests(docs, shingle_words))
+    precedence = F.struct(F.col("doc_id").isNull().alias("lacks_id"), *IDENTITY)
     originals = checkpoint(
-        rows.groupBy(*DIGEST).agg(F.min("node").alias("node"), F.min("doc_id").alias("first_id"))
+        rows.groupBy(*DIGEST).agg(F.min("node").alias("node"), F.min(precedence).alias("first"))
     )
     near = near.join(originals, "node", "left_semi")
     crowded = near.groupBy("hub").count().where("count > 1")
@@ -84,21 +86,22 @@ def similarity_groups(
 
     grouped = originals.join(groups, "node", "left")
     grouped = grouped.withColumn("group", F.coalesce("group", "node"))
-    least = grouped.groupBy("group").agg(F.min("first_id").alias("least_id"))
-    named = join_summary(grouped, least, "group").select(*DIGEST, "least_id")
-    component = F.when(F.col("n_shingles") > 0, F.col("least_id")).otherwise(F.col("doc_id"))
-    return rows.join(named, list(DIGEST)).select(
-        *IDENTITY, "n_shingles", component.alias("component_id")
-    )
+    least = grouped.groupBy("group").agg(F.min("first").alias("least"))
+    named = join_summary(grouped, least, "group").select(*DIGEST, "least")
+    first = F.when(F.col("n_shingles") > 0, F.col("least")).otherwise(precedence)
+    found = {"component_id": first["doc_id"], "is_first": first == precedence}
+    return rows.join(named, list(DIGEST)).withColumns(found).select(*IDENTITY, "n_shingles", *found)
 
 
 def drop_near_duplicates(docs: DataFrame, threshold: float = 0.75, **options) -> DataFrame:
-    """The rows, with all their columns, that have the least id of their `similarity_groups` group.
+    """The first document of each of the `similarity_groups`, with all its columns.
 
-    Rows that share that id all stay, as do rows without an id that are linked to none with one.
+    Rows that agree in id and text are one document, and one of them stands for it.
     """
-    groups = similarity_groups(docs, threshold, **options)
-    return without(docs, checkpoint(groups.where("not doc_id <=> component_id")))
+    groups = checkpoint(similarity_groups(docs, threshold, **options))
+    kept = without(docs, groups.where("not is_first"))
+    has_repeats = not groups.groupBy(*IDENTITY).count().where("count > 1").isEmpty()
+    return kept.dropDuplicates(["doc_id", "text"]) if has_repeats else kept
 
 
 def _shingle_sets(chunk: pa.RecordBatch, width: int) -> tuple[np.ndarray, np.ndarray]:

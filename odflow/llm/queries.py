@@ -90,7 +90,7 @@ def token_counts(spark: SparkSession, tables: str) -> DataFrame:
 
 def ngram_jaccard_join(spark: SparkSession, tables: str) -> DataFrame:
     """Each document's group of texts that chain by a 5-word Jaccard similarity of 0.75 or more."""
-    return similarity_groups(read_table(spark, tables, "documents")).drop("text_hash")
+    return similarity_groups(read_table(spark, tables, "documents")).drop("text_hash", "is_first")
 
 
 def bpe_round_trip(spark: SparkSession, tables: str) -> DataFrame:

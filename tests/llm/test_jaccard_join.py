@@ -75,15 +75,15 @@ def crowded_corpus() -> list[tuple]:
 )
 def test_groups_are_those_of_all_pairs(spark, threshold, options):
     rows = crowded_corpus()
-    found = similarity_groups(documents(spark, rows), threshold, **options).drop("text_hash")
-    assert bag(found) == bag(brute_force(rows, threshold))
+    found = similarity_groups(documents(spark, rows), threshold, **options)
+    assert bag(found.drop("text_hash", "is_first")) == bag(brute_force(rows, threshold))
 
 
 def test_very_long_texts_are_compared_whole_and_one_of_a_group_stays(spark):
     rng = random.Random(3)
     start, end, other_end = (prose(rng, 60_000) for _ in range(3))
-    kept = [(1, f"{start} {end}"), (3, f"{start} {other_end}"), *ODD_ROWS]
-    docs = documents(spark, [*kept, (2, f"{start[40_000:]} {end}")])
+    kept = [(1, f"{start} {end}"), (3, f"{start} {other_end}"), *dict.fromkeys(ODD_ROWS)]
+    docs = documents(spark, [*kept, *ODD_ROWS, (2, f"{start[40_000:]} {end}")])
     assert bag(drop_near_duplicates(docs)) == bag(documents(spark, kept))
 
 

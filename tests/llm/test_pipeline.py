@@ -22,7 +22,7 @@ TRIMMED = (10, f"Its own líne\n{NOTICE}")
 DROPPED = {
     "toxicity": TOXIC,
     "line_dedup": [(11, f"{NOTICE}\n")],
-    "ngram_jaccard_join": [(12, f"{ARTICLE} and more")],
+    "ngram_jaccard_join": [(12, f"{ARTICLE} and more"), (9004, "the very same row twice over")],
     "benchmark_decontamination": [(13, f"{prose(RNG, 60_000)} {QUESTION}")],
 }
 
@@ -50,7 +50,7 @@ def test_each_stage_drops_its_own_cases_and_nothing_else(spark, tmp_path):
     *filters, (_, tokenize) = corpus_pipeline.STAGES
     for name, stage in filters:
         docs = checkpoint(stage(spark, docs, tables))
-        rows = [row for row in rows if row not in DROPPED[name]]
+        rows = list((bag(rows) - bag(DROPPED[name])).elements())
         assert docs.dtypes == columns
         assert bag(docs.select("doc_id")) == bag([row[:1] for row in rows]), name
     [trimmed] = bag(docs) - untouched

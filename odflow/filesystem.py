@@ -28,10 +28,9 @@ class Folder:
         self.path = str(path).rstrip("/")
         self._adopted: set[str] = set()
         self._jvm = spark.sparkContext._jvm
-        self._hadoop = self._jvm.org.apache.hadoop.fs
-        self._new_path = self._hadoop.Path
-        self._settings = spark._jsparkSession.sessionState().newHadoopConf()
-        self._storage = self._new_path(self.path).getFileSystem(self._settings)
+        self._new_path = self._jvm.org.apache.hadoop.fs.Path
+        settings = spark._jsparkSession.sessionState().newHadoopConf()
+        self._storage = self._new_path(self.path).getFileSystem(settings)
         self._is_local = self._storage.getUri().getScheme() == "file"
         if self._is_local:
             # Otherwise every renamed file would bring a hidden checksum file along.
@@ -87,26 +86,18 @@ class Folder:
             stream.close()
 
     def move(self, name: str, new_name: str) -> None:
-        """Rename a file, taking the place of any file that has the new name."""
+        """Rename a file or a subfolder. The new name must be free, so nothing is overwritten."""
         self._check_encodable(new_name)
-        old, new = self._locate(name), self._locate(new_name)
-        if self._storage.isDirectory(new):
-            raise IsADirectoryError(self / new_name)
+        new = self._locate(new_name)
+        if self._storage.exists(new):
+            raise FileExistsError(f"{self / new_name} is in the way")
         if "/" in new_name:
             self._storage.mkdirs(new.getParent())
-        if not self._storage.rename(old, new):
-            # HDFS and object stores rename onto an existing file only when told to.
-            mode = self._hadoop.Options.Rename
-            options = self._jvm.java.lang.reflect.Array.newInstance(mode.NONE.getClass(), 1)
-            options[0] = mode.OVERWRITE
-            files = self._hadoop.FileContext.getFileContext(self._storage.getUri(), self._settings)
-            files.rename(old, new, options)
+        if not self._storage.rename(self._locate(name), new):
+            raise OSError(f"{self / name} could not be renamed to {new_name}")
 
     def move_all(self, moves: Iterable[tuple[str, str]]) -> None:
-        """Make all the renames or none: if one fails, those before it are undone.
-
-        No new name may be taken at the time of its rename.
-        """
+        """Make all the renames or none: if one fails, those before it are undone."""
         done = []
         try:
             for name, new_name in moves:
@@ -132,9 +123,7 @@ class Folder:
             self.move(name, f"{_new_shelf()}/{name}")
 
     def adopt(self, staged: str, name: str) -> None:
-        """Rename a subfolder of a `staging` folder to `name`, which must be free."""
-        if self.exists(name):
-            raise FileExistsError(self / name)
+        """Rename a subfolder of a `staging` folder to `name`, and remember having made it."""
         self.move(staged, name)
         self._adopted.add(name)
 

@@ -203,16 +203,16 @@ def test_a_write_that_fails_leaves_the_published_files_as_they_were(spark, golde
     assert_same_rows(read_published(spark, output, MUNICIPAL_FILES).drop("tag"), network)
 
 
-def test_a_file_is_replaced_on_storage_that_will_not_rename_onto_it(spark, tmp_path):
+def test_a_rename_never_overwrites_and_never_fails_silently(spark, tmp_path):
     for name in ("old", "new"):
         (tmp_path / name).write_text(name)
     folder = Folder(spark, str(tmp_path))
-    local = folder._storage
-    folder._storage = SimpleNamespace(
-        rename=lambda *paths: False, isDirectory=local.isDirectory, getUri=local.getUri
-    )
-    folder.move("new", "old")
-    assert {path.name: path.read_text() for path in tmp_path.iterdir()} == {"old": "new"}
+    with pytest.raises(FileExistsError):
+        folder.move("new", "old")
+    folder._storage = SimpleNamespace(rename=lambda *paths: False, exists=folder._storage.exists)
+    with pytest.raises(OSError, match="could not be renamed"):
+        folder.move("new", "free")
+    assert [path.read_text() for path in sorted(tmp_path.iterdir())] == ["new", "old"]
 
 
 def test_a_tag_cannot_lead_out_of_the_folder(spark, dataset, output):

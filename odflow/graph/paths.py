@@ -23,7 +23,10 @@ def median_links(moves: DataFrame) -> DataFrame:
 
 
 def fastest_paths(links: DataFrame) -> DataFrame:
-    """The least `seconds` from each source to each target it can reach, in the fewest `hops`."""
+    """The least `seconds` from each source to each target it can reach, in the fewest `hops`.
+
+    Links last a positive, whole number of `seconds`.
+    """
     links = checkpoint(spread(links, "target"))
     paths = _all_paths(links, nodes_of(links)).where("origin != node")
     return paths.toDF("source", "target", "seconds", "hops")
@@ -39,18 +42,18 @@ def betweenness(links: DataFrame) -> DataFrame:
 
 def _all_paths(links: DataFrame, nodes: DataFrame) -> DataFrame:
     """origin, node, seconds and hops of every fastest path, the empty ones included."""
-    nowhere = F.struct(F.lit(0).cast("long").alias("seconds"), F.lit(0).alias("hops"))
-    longer = F.struct(
-        (F.col("path.seconds") + F.col("seconds")).alias("seconds"),
-        (F.col("path.hops") + 1).alias("hops"),
-    )
+    # One number orders paths by seconds, then hops. Its minimum needs no sort, as a struct's would.
+    scale = nodes.count()
+    longer = F.col("cost") + F.col("seconds") * scale + 1
 
     def extend(paths: DataFrame) -> DataFrame:
         joined = paths.join(links, F.col("node") == F.col("source"))
-        return joined.select("origin", F.col("target").alias("node"), longer.alias("path"))
+        return joined.select("origin", F.col("target").alias("node"), longer.alias("cost"))
 
-    start = nodes.select(F.col("node").alias("origin"), "node", nowhere.alias("path"))
-    return settle(start, ["origin", "node"], "path", extend).select("origin", "node", "path.*")
+    start = nodes.selectExpr("node as origin", "node", "0L as cost")
+    return settle(start, ["origin", "node"], "cost", extend).selectExpr(
+        "origin", "node", f"cost div {scale} as seconds", f"int(cost % {scale}) as hops"
+    )
 
 
 def _dependencies(links: DataFrame, nodes: DataFrame) -> DataFrame:

@@ -99,6 +99,8 @@ def with_static_plans(rows: DataFrame, loop: Callable[[DataFrame], DataFrame]) -
             return session.read.schema(table.schema).parquet(shared / f"{staging}/{name}")
 
         own = spark.newSession()
+        for name, value in spark.conf.getAll.items() - own.conf.getAll.items():
+            own.conf.set(name, value)
         rows = hand_over(rows, own, "input")
         n_rows = rows.count()
         cores = min(math.ceil(n_rows / FEWEST_TASK_ROWS), spark.sparkContext.defaultParallelism)

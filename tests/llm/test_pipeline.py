@@ -15,7 +15,8 @@ from tests.llm.building import ODD_ROWS, bag, prose, with_clashing_columns
 
 RNG = random.Random(1)
 QUESTION, ARTICLE, NOTICE = prose(RNG, 20), prose(RNG, 200), f"{prose(RNG, 9)}\n{prose(RNG, 9)}"
-CLEAN = [(n, prose(RNG, 50)) for n in range(100, 300)] + [(1, ARTICLE), (2, NOTICE), *ODD_ROWS]
+CLEAN = [(n, prose(RNG, 50)) for n in range(100, 300)]
+CLEAN += [(1, ARTICLE), (2, NOTICE), *dict.fromkeys(ODD_ROWS)]
 # The two last words are made-up insults.
 TOXIC = [(n, f"{prose(RNG, 50)} grobnik snarfel") for n in range(300, 340)]
 TRIMMED = (10, f"Its own líne\n{NOTICE}")

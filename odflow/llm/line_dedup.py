@@ -121,6 +121,7 @@ def _stretches(lines: DataFrame, min_lines: int, min_chars: int) -> DataFrame:
 def _later_copies(lines: DataFrame, min_lines: int, min_chars: int, store: Store) -> DataFrame:
     """The lines of distinct stretches that repeat an earlier run, each with its `match`."""
     entries = suffix_array(lines.select(*SUFFIX, F.struct(*LINE_ID).alias("symbol")), store)
+    matches = longest_earlier_matches(entries, lines.count())
     along = Window.partitionBy("sequence").orderBy("position")
     lines = lines.withColumn("chars_before", F.sum("n_chars").over(along) - F.col("n_chars"))
     # The shortest run from each line that is long enough; it may not fit in the stretch.
@@ -128,7 +129,7 @@ def _later_copies(lines: DataFrame, min_lines: int, min_chars: int, store: Store
     enough_chars = F.count("*").over(within.rangeBetween(0, max(min_chars, 1) - 1))
     fits = F.col("all_chars") - F.col("chars_before") >= min_chars
     depth = F.when(fits, F.greatest(enough_chars, F.lit(min_lines))).otherwise(F.col("n_lines") + 1)
-    matched = lines.withColumn("depth", depth).join(longest_earlier_matches(entries), list(SUFFIX))
+    matched = lines.withColumn("depth", depth).join(matches, list(SUFFIX))
     copy_end = F.when(F.col("match") >= F.col("depth"), F.col("position") + F.col("match"))
     return matched.withColumn("end", F.max(copy_end).over(along)).where("position < end")
 

@@ -36,10 +36,10 @@ def suffix_array(symbols: DataFrame, store: Store) -> DataFrame:
     """
     ranked = _rank_by_doubling(symbols, store)
     entries = _numbered(ranked, F.element_at("ranks", -1), *SUFFIX)
-    return store(_with_common_prefixes(entries, store))
+    return _with_common_prefixes(entries, store)
 
 
-def longest_earlier_matches(entries: DataFrame) -> DataFrame:
+def longest_earlier_matches(entries: DataFrame, n_entries: int) -> DataFrame:
     """Per `SUFFIX` of a suffix array: the `match`, its longest prefix that also starts earlier.
 
     That is the depth of the deepest LCP interval in which it is not the earliest suffix. Tasks walk
@@ -50,7 +50,7 @@ def longest_earlier_matches(entries: DataFrame) -> DataFrame:
     rows = entries.withColumns({"next_lcp": F.lit(sys.maxsize), "match": F.lit(0)})
     rows = rows.select([F.col(name).cast("long") for name in _ENTRY])
     schema = ", ".join([*(f"{name} long" for name in _ENTRY), "is_open boolean"])
-    n_entries, span, settled = entries.count(), BLOCK_ENTRIES, []
+    span, settled = BLOCK_ENTRIES, []
     while True:
         blocks = rows.withColumn("block", F.floor(F.col("index") / span)).groupBy("block")
         rows = checkpoint(blocks.applyInArrow(_walk_intervals, schema))
@@ -109,15 +109,19 @@ def _rank_by_doubling(symbols: DataFrame, store: Store) -> DataFrame:
         keys = suffixes.groupBy("front", "back").agg(
             ((F.count("*") > 1) & (F.max("remaining") > depth)).alias("is_tied")
         )
-        in_order = keys.orderBy("front", "back")
-        names = store(in_order.withColumn("rank", F.monotonically_increasing_id()))
-        ranked = suffixes.join(names.drop("is_tied"), ["front", "back"]).select(
-            *SUFFIX, "remaining", F.array_append("ranks", F.col("rank")).alias("ranks"), "rank"
+        names = keys.orderBy("front", "back").withColumn("rank", F.monotonically_increasing_id())
+        suffixes = store(
+            suffixes.join(names, ["front", "back"]).select(
+                *SUFFIX,
+                "remaining",
+                F.array_append("ranks", F.col("rank")).alias("ranks"),
+                F.col("rank").alias("front"),
+                F.lead("rank", depth, -1).over(_along()).alias("back"),
+                F.col("is_tied").alias("was_tied"),
+            )
         )
-        if names.where("is_tied").isEmpty():
-            return ranked.drop("rank")
-        later = F.lead("rank", depth, -1).over(_along())
-        suffixes = store(ranked.withColumn("back", later).withColumnRenamed("rank", "front"))
+        if suffixes.where("was_tied").isEmpty():
+            return suffixes.select(*SUFFIX, "remaining", "ranks")
         depth *= 2
 
 

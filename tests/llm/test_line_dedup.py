@@ -30,7 +30,7 @@ def test_the_array_its_common_prefixes_and_the_earlier_matches(spark, monkeypatc
     with step_tables(spark) as store:
         symbols = small_table(spark, rows, "sequence long, position int, symbol string")
         entries = suffix_array.suffix_array(symbols, store)
-        matches = suffix_array.longest_earlier_matches(entries)
+        matches = suffix_array.longest_earlier_matches(entries, len(rows))
         assert bag(entries.join(matches, ["sequence", "position"])) == bag(expected)
 
 

@@ -26,8 +26,10 @@ from odflow.workspace import checkpoint_and_release
 
 # Longer words are never broadcast, so the number of words bounds the size of a broadcast.
 LONGEST_COMMON_WORD = 32
-# Words are counted and looked up in this much text at a time.
-BATCH_BYTES = 4 << 20
+# Words are counted in this much text at a time, and looked up in that much.
+COUNTED_BYTES, LOOKED_UP_BYTES = 4 << 20, 1 << 20
+# Common words that are hashed at a time.
+SLAB_WORDS = 1 << 16
 
 
 def encode(
@@ -81,7 +83,7 @@ def count_words(docs: DataFrame) -> DataFrame:
         words, _ = _split(chunk["text"])
         return [words.dictionary, np.bincount(words.indices)]
 
-    partial = map_chunks(id_and_text(docs), count, "word string, n long", chunk_bytes=BATCH_BYTES)
+    partial = map_chunks(id_and_text(docs), count, "word string, n long", chunk_bytes=COUNTED_BYTES)
     return partial.groupBy("word").agg(F.sum("n").alias("count"))
 
 
@@ -115,7 +117,10 @@ class _CommonWords:
     @cached_property
     def _index(self) -> tuple[pa.Array, HashLookup]:
         words = self._column("word")
-        return words, HashLookup(_hashes(words))
+        parts = (words[at : at + SLAB_WORDS] for at in range(0, len(words) + 1, SLAB_WORDS))
+        lookup = HashLookup(np.concatenate(list(map(_hashes, parts))))
+        pa.default_memory_pool().release_unused()
+        return words, lookup
 
     def rows_of(self, words: pa.DictionaryArray) -> np.ndarray:
         """The table's row for each word, or -1 for a rare one."""
@@ -161,7 +166,7 @@ def _rare_occurrences(docs: DataFrame, common: _CommonWords) -> DataFrame:
         return [*documents.columns, rare - offsets[row], words.take(rare).dictionary_decode()]
 
     schema = "doc_id long, text_hash long, position int, word string"
-    return map_chunks(docs, pick, schema, chunk_bytes=BATCH_BYTES)
+    return map_chunks(docs, pick, schema, chunk_bytes=LOOKED_UP_BYTES)
 
 
 def _outlines(docs: DataFrame, common: _CommonWords) -> DataFrame:
@@ -177,7 +182,7 @@ def _outlines(docs: DataFrame, common: _CommonWords) -> DataFrame:
         return [*chunk.select(IDENTITY).columns, np.diff(offsets), packed]
 
     schema = "doc_id long, text_hash long, n_words long, outline binary"
-    return map_chunks(docs, outline, schema, chunk_bytes=BATCH_BYTES)
+    return map_chunks(docs, outline, schema, chunk_bytes=LOOKED_UP_BYTES)
 
 
 def _assemble(chunk: pa.RecordBatch, common: _CommonWords) -> pa.Array:

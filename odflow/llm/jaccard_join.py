@@ -46,6 +46,7 @@ def similarity_groups(
     threshold: float = 0.75,
     *,
     shingle_words: int = 5,
+    count_links: bool = False,
     shard_bytes: int = 6 << 20,
     hot_documents: int = 20_000,
     block_shingles: int = 1 << 19,
@@ -61,6 +62,10 @@ def similarity_groups(
     their own texts. A row without an id passes links on, and has a null `component_id` unless it is
     linked to one with an id. An empty table gives no rows.
 
+    `count_links=True` adds `n_links`, the exact number of other rows that a row links to directly.
+    Copies are counted without being compared, but all different sets of a group must meet. Tasks
+    stay bounded and list no pairs, yet that work is quadratic in the largest group.
+
     `shard_bytes`, `hot_documents` and `block_shingles` size the tasks and never change the result.
     """
     if not 0 < threshold <= 1:
@@ -76,7 +81,11 @@ def similarity_groups(
     rows = checkpoint(_digests(docs, shingle_words))
     precedence = F.struct(F.col("doc_id").isNull().alias("lacks_id"), *IDENTITY)
     originals = checkpoint(
-        rows.groupBy(*DIGEST).agg(F.min("node").alias("node"), F.min(precedence).alias("first"))
+        rows.groupBy(*DIGEST).agg(
+            F.min("node").alias("node"),
+            F.min(precedence).alias("first"),
+            F.count("*").alias("n_copies"),
+        )
     )
     near = near.join(originals, "node", "left_semi")
     crowded = near.groupBy("hub").count().where("count > 1")
@@ -87,9 +96,14 @@ def similarity_groups(
     grouped = originals.join(groups, "node", "left")
     grouped = grouped.withColumn("group", F.coalesce("group", "node"))
     least = grouped.groupBy("group").agg(F.min("first").alias("least"))
-    named = join_summary(grouped, least, "group").select(*DIGEST, "least")
+    named = join_summary(grouped, least, "group")
     first = F.when(F.col("n_shingles") > 0, F.col("least")).otherwise(precedence)
     found = {"component_id": first["doc_id"], "is_first": first == precedence}
+    if count_links:
+        members = groups.join(originals.select("node", "n_copies"), "node")
+        partners = _count_partners(members, sets, scheme.threshold, block_shingles)
+        named = named.join(partners, "node", "left").fillna(0, "n_partners")
+        found["n_links"] = F.expr("if(n_shingles > 0, n_partners + n_copies - 1, 0)")
     return rows.join(named, list(DIGEST)).withColumns(found).select(*IDENTITY, "n_shingles", *found)
 
 
@@ -243,13 +257,44 @@ def _closing_blocks(near: DataFrame, weights: DataFrame, limit: int) -> DataFram
     )
 
 
-def _spanning_links(block: pa.Table, threshold: Fraction) -> pa.Table:
-    """Links from each group in a block to the least one that similar sets connect it with."""
+def _count_partners(
+    members: DataFrame, sets: DataFrame, threshold: Fraction, limit: int
+) -> DataFrame:
+    """Per `node` of a `group` of several: `n_partners`, the copies of all other similar sets."""
+
+    def count(block: pa.Table) -> pa.Table:
+        # A node is in one task per block of its group, and there counts only that block's sets.
+        faces = block["other"].to_numpy()[:, None] == block["own"].to_numpy()
+        np.fill_diagonal(faces, False)
+        counts = (_are_similar(block, threshold) & faces) @ block["n_copies"].to_numpy()
+        return pa.table({"node": block["node"], "n": counts})
+
+    members = checkpoint(members.join(sets.select("node", "weight"), "node"))
+    sizes = members.groupBy("group").agg(
+        F.ceil(F.sum("weight") / limit).alias("n_blocks"), F.count("*").alias("n_sets")
+    )
+    dealt = join_summary(members, sizes.where("n_sets > 1"), "group").join(sets, "node")
+    others = F.explode(F.sequence(F.lit(0), F.col("n_blocks") - 1)).alias("other")
+    own = _block("n_blocks").alias("own")
+    paired = dealt.select("node", "group", "n_copies", "shingles", own, others).withColumns(
+        {"first": F.least("own", "other"), "second": F.greatest("own", "other")}
+    )
+    counted = paired.groupBy("group", "first", "second").applyInArrow(count, "node long, n long")
+    return counted.groupBy("node").agg(F.sum("n").alias("n_partners"))
+
+
+def _are_similar(block: pa.Table, threshold: Fraction) -> np.ndarray:
+    """Whether each two different sets of a block reach the threshold."""
     sets = block["shingles"].combine_chunks()
     sizes = sets.value_lengths().to_numpy().astype(np.int64)
     common = _intersections(sets.flatten().to_numpy(), sizes)
     union = sizes[:, None] + sizes - common
-    one, other = np.nonzero(threshold.denominator * common >= threshold.numerator * union)
+    return threshold.denominator * common >= threshold.numerator * union
+
+
+def _spanning_links(block: pa.Table, threshold: Fraction) -> pa.Table:
+    """Links from each group in a block to the least one that similar sets connect it with."""
+    one, other = np.nonzero(_are_similar(block, threshold))
     names, member_of = np.unique(block["group"].to_numpy(), return_inverse=True)
     least, one, other = np.arange(len(names)), member_of[one], member_of[other]
     while np.any(least[one] != least[other]):

@@ -33,11 +33,12 @@ def test_pairs_right_at_the_threshold_share_a_prefix_signature(threshold, parts,
     assert all(one & other for one, other in zip(prefixes[::2], prefixes[1::2]))
 
 
-def brute_force(rows: list[tuple], threshold: float) -> list[tuple]:
-    def shingles(text: str | None) -> set[tuple]:
-        found = (text or "").encode().lower().split()
-        return {tuple(found[at : at + 5]) for at in range(max(len(found) - 4, 1)) if found}
+def shingles(text: str | None) -> set[tuple]:
+    found = (text or "").encode().lower().split()
+    return {tuple(found[at : at + 5]) for at in range(max(len(found) - 4, 1)) if found}
+
 
+def brute_force(rows: list[tuple], threshold: float) -> list[tuple]:
     sets = [shingles(text) for _, text in rows]
     groups = [{n} for n in range(len(rows))]
     for a, b in combinations(range(len(rows)), 2):
@@ -79,6 +80,18 @@ def test_groups_are_those_of_all_pairs(spark, threshold, options):
     assert bag(found.drop("text_hash", "is_first")) == bag(brute_force(rows, threshold))
 
 
+def test_link_counts_are_those_of_all_pairs(spark):
+    rows = crowded_corpus()
+    sets = [shingles(text) for _, text in rows]
+
+    def n_links(own: set) -> int:
+        return sum(4 * len(own & other) >= 3 * len(own | other) for other in sets) - 1 if own else 0
+
+    expected = [(doc_id, n_links(own)) for (doc_id, _), own in zip(rows, sets)]
+    found = similarity_groups(documents(spark, rows), count_links=True, block_shingles=9000)
+    assert bag(found.select("doc_id", "n_links")) == bag(expected)
+
+
 def test_very_long_texts_are_compared_whole_and_one_of_a_group_stays(spark):
     rng = random.Random(3)
     start, end, other_end = (prose(rng, 60_000) for _ in range(3))
@@ -87,8 +100,9 @@ def test_very_long_texts_are_compared_whole_and_one_of_a_group_stays(spark):
     assert bag(drop_near_duplicates(docs)) == bag(documents(spark, kept))
 
 
-def test_an_empty_table_gives_no_rows(spark):
-    assert similarity_groups(documents(spark, [])).collect() == []
+@pytest.mark.parametrize("count_links", [False, True])
+def test_an_empty_table_gives_no_rows(spark, count_links):
+    assert similarity_groups(documents(spark, []), count_links=count_links).collect() == []
 
 
 def test_the_sample_documents(spark, tables):

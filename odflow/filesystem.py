@@ -10,6 +10,7 @@ import time
 import uuid
 from collections.abc import Iterable, Iterator
 from contextlib import contextmanager
+from functools import cached_property
 
 from pyspark.sql import SparkSession
 
@@ -28,7 +29,7 @@ class Folder:
         self.path = str(path).rstrip("/")
         self._adopted: set[str] = set()
         self._jvm = spark.sparkContext._jvm
-        self._new_path = self._jvm.org.apache.hadoop.fs.Path
+        self._new_path = getattr(self._jvm, "org.apache.hadoop.fs.Path")
         settings = spark._jsparkSession.sessionState().newHadoopConf()
         self._storage = self._new_path(self.path).getFileSystem(settings)
         self._is_local = self._storage.getUri().getScheme() == "file"
@@ -127,11 +128,13 @@ class Folder:
         self.move(staged, name)
         self._adopted.add(name)
 
+    @cached_property
+    def _local_encoding(self) -> str:
+        return self._jvm.java.lang.System.getProperty("sun.jnu.encoding").upper()
+
     def _check_encodable(self, name: str) -> None:
-        if self._is_local and not name.isascii():
-            encoding = self._jvm.java.lang.System.getProperty("sun.jnu.encoding")
-            if encoding.upper() != "UTF-8":
-                raise RuntimeError(f"writing {name!r} needs a UTF-8 locale, such as C.UTF-8")
+        if self._is_local and not name.isascii() and self._local_encoding != "UTF-8":
+            raise RuntimeError(f"writing {name!r} needs a UTF-8 locale, such as C.UTF-8")
 
     @contextmanager
     def staging(self) -> Iterator[str]:

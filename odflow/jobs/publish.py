@@ -26,7 +26,6 @@ from odflow.functions.naming import (
     ZONE_FILES,
     FileKind,
 )
-from odflow.operators.matrix import densify_slices
 from odflow.operators.pings import SLICE, filter_time_window
 from odflow.operators.tally import Tally
 from odflow.operators.transitions import DWELL_SECONDS
@@ -138,7 +137,7 @@ def publish_endpoint_matrices(
         with_pings = {day for day, _ in sizes}
         if doubtful := sorted(set(found) - with_pings):
             with_pings.update(days_of(scan_days(spark, dataset, doubtful)))
-        manifest = write_matrix_csv(densify_slices(rows), with_pings, output, bands)
+        manifest = write_matrix_csv(rows, with_pings, output, bands)
         for day, files in _files_by_day(manifest, sizes).items():
             reports[day] = DayReport(day, OK, files)
     reports |= _missing_days(spark, set(days) - set(reports), output, MATRIX_FILES, bands, "")

@@ -27,7 +27,6 @@ from odflow.jobs.export import export_municipal_networks
 from odflow.jobs.late import rerun_late_days, upsert_late_pings
 from odflow.jobs.load import REQUIRED_COLUMNS, copy_to_archive, load_pings, open_archive
 from odflow.jobs.requests import serve_requests
-from odflow.operators.matrix import densify_slices
 from odflow.operators.pings import filter_time_window, filter_zones
 from odflow.operators.tally import Tally
 from odflow.plans.networks import endpoint_rows, municipal_tally, zone_tally
@@ -194,8 +193,7 @@ def _with_line_counts(manifest: DataFrame, output: str, kind: FileKind) -> DataF
 def write_matrix_csv(spark: SparkSession, tables: str) -> DataFrame:
     """Write the endpoint matrices, and list the files with the lines that read back."""
     pings, output = read_pings(spark, tables), _new_output(spark)
-    matrix = densify_slices(endpoint_rows(pings))
-    manifest = csv_files.write_matrix_csv(matrix, archive.days_of(pings), output)
+    manifest = csv_files.write_matrix_csv(endpoint_rows(pings), archive.days_of(pings), output)
     return _with_line_counts(manifest, output, MATRIX_FILES)
 
 

@@ -7,6 +7,7 @@ arrays involved hold one element per municipality, whatever the number of pings.
 
 from __future__ import annotations
 
+import datetime as dt
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, Window
@@ -64,8 +65,20 @@ def densify_matrix(rows: DataFrame) -> DataFrame:
     return fill_rows(_with_targets(checkpoint(rows)))
 
 
-def densify_slices(rows: DataFrame) -> DataFrame:
-    """`densify_matrix` for a file per slice: the cells arise in the task that will write them."""
-    in_order = spread(rows, *SLICE).sortWithinPartitions(*SLICE, "source")
-    targets = F.collect_list("source").over(Window.partitionBy(*SLICE))
+def deal_slices(rows: DataFrame, days: Sequence[dt.date], n_bands: int) -> DataFrame:
+    """Number the slices of `days` in `slice_no`, and deal them out whole to the cores in turn.
+
+    Unlike with hashing, no two share a task while a core is free. They go band by band, so that
+    every task gets its share of the busy bands.
+    """
+    epoch_days = F.lit([(day - dt.date(1970, 1, 1)).days for day in days]).cast("array<int>")
+    number = F.col("band_no") * len(days) + F.array_position(epoch_days, F.unix_date("date"))
+    n_tasks = min(max(1, len(days) * n_bands), rows.sparkSession.sparkContext.defaultParallelism)
+    return rows.withColumn("slice_no", number.cast("int")).repartitionById(n_tasks, "slice_no")
+
+
+def densify_slices(dealt: DataFrame) -> DataFrame:
+    """`densify_matrix` after `deal_slices`: the cells arise in the task that will write them."""
+    in_order = dealt.sortWithinPartitions(*SLICE, "slice_no", "source")
+    targets = F.collect_list("source").over(Window.partitionBy(*SLICE, "slice_no"))
     return fill_rows(in_order.withColumn("targets", targets))

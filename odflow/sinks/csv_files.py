@@ -16,8 +16,10 @@ from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from odflow.filesystem import Folder
-from odflow.functions.clock import BANDS, MATRIX_BANDS, Bands, ClockRange, band_labels, every_band
+from odflow.functions.clock import BANDS, MATRIX_BANDS, Bands, ClockRange, band_labels
 from odflow.functions.naming import MATRIX_FILES, WINDOW_FILES, FileKind, output_name
+from odflow.operators.matrix import deal_slices, densify_slices
+from odflow.operators.pings import SLICE
 from odflow.operators.skew import spread
 from odflow.sources.tables import small_table
 from odflow.sources.zone_list import CSV_DIALECT, ZONE_HEADER
@@ -35,10 +37,17 @@ def publish_slices(
     Keys are dates or integers. A slice without edges gets a file with only the header. The files
     that share the first key are committed together: if one cannot be, all stay as they were.
     """
+    _publish_dealt(spread(edges, *keys), manifest, keys, kind, output)
+
+
+def _publish_dealt(
+    edges: DataFrame, manifest: DataFrame, keys: Sequence[str], kind: FileKind, output: str
+) -> None:
+    """`publish_slices` of edges that have each slice within one partition."""
     folder = Folder(edges.sparkSession, output)
     with folder.staging() as staging:
         (
-            spread(edges.select(*keys, *kind.columns), *keys)
+            edges.select(*keys, *kind.columns)
             .sortWithinPartitions(*keys, "source", "target")
             .write.partitionBy(*keys)
             # Leftovers of a killed run must not pass for CSV files.
@@ -82,13 +91,10 @@ def file_manifest(
     """The files that `days` get: date, band_no, band and file_name."""
     if "/" in tag or (":" in tag and kind != WINDOW_FILES):
         raise ValueError(f"the tag {tag!r} cannot be part of a file name")
-    return (
-        small_table(spark, [(day,) for day in sorted(days)], "date date")
-        .coalesce(1)
-        .select("date", every_band(bands))
-        .withColumn("band", F.element_at(band_labels(bands), F.col("band_no")))
-        .withColumn("file_name", output_name(kind, F.col("date"), F.col("band"), F.lit(tag)))
-    )
+    slices = [(day, n, band.label) for day in sorted(days) for n, band in enumerate(bands, 1)]
+    table = small_table(spark, slices, "date date, band_no int, band string")
+    name = output_name(kind, F.col("date"), F.col("band"), F.lit(tag))
+    return table.withColumn("file_name", name)
 
 
 def write_band_csv(
@@ -102,11 +108,15 @@ def write_band_csv(
     """Publish a file for each of `days` and each band, and return their manifest.
 
     `edges` has date, source, target, the value column, and either `band_no` or a `band` label.
+    A matrix may also come as its `sparse_rows`, so that its zeros are never shuffled.
     """
     if "band_no" not in edges.columns:
         edges = edges.withColumn("band_no", F.array_position(band_labels(bands), F.col("band")))
+    days = sorted(days)
     manifest = file_manifest(edges.sparkSession, days, kind, bands, tag)
-    publish_slices(edges, manifest, ["date", "band_no"], kind, output)
+    dealt = deal_slices(edges, days, len(bands))
+    lines = densify_slices(dealt) if "cells" in edges.columns else dealt
+    _publish_dealt(lines, manifest, SLICE, kind, output)
     return manifest
 
 

@@ -8,14 +8,19 @@ import pytest
 from pyspark.sql import functions as F
 
 from odflow.catalogue import all_queries
-from odflow.functions.clock import MORNING_PEAK
-from odflow.operators.matrix import densify_matrix, densify_slices, sparse_rows, zone_pairs
+from odflow.functions.clock import MORNING_PEAK, date_range
+from odflow.operators.matrix import (
+    deal_slices,
+    densify_matrix,
+    densify_slices,
+    sparse_rows,
+    zone_pairs,
+)
 from odflow.operators.pings import SLICE, filter_time_window, filter_zones
-from odflow.operators.skew import spread
 from odflow.operators.transitions import zone_moves
 from odflow.plans import networks
 from odflow.sources.archive import scan_day
-from odflow.sources.tables import read_pings, read_table
+from odflow.sources.tables import read_pings, read_table, small_table
 from tests.building import DAY, GOLDEN_ROWS, A, B, epoch, write_archive, zones_of
 
 
@@ -57,12 +62,25 @@ def test_results_used_twice_are_computed_once(spark, tables, name, scans):
 
 
 def test_the_cells_of_a_published_matrix_are_never_shuffled(spark, tables):
-    matrix = densify_slices(networks.endpoint_rows(read_pings(spark, tables)))
-    plan = final_plan(spread(matrix, *SLICE))
+    rows = networks.endpoint_rows(read_pings(spark, tables))
+    plan = final_plan(densify_slices(deal_slices(rows, date_range("2021-01-01", "2021-01-28"), 6)))
+    assert "Exchange shufflepartitionidpassthrough" in re.search("Exchange .*", plan)[0]
     assert "Exchange" not in plan[: plan.index("Generate")]
     assert not re.search("SortAggregate|Join|Cartesian", plan)
 
 
+@pytest.mark.parametrize("n_days", [1, 4, 28])
+def test_published_slices_are_dealt_out_whole_and_evenly(spark, n_days):
+    days = date_range("2021-01-01", "2021-12-31")[::8][:n_days]
+    slices = [(day, band_no) for day in days for band_no in range(1, 7)]
+    dealt = deal_slices(small_table(spark, slices * 3, "date date, band_no int"), days, 6)
+    placed = dealt.withColumn("task", F.spark_partition_id()).distinct()
+    sizes = [n for _, n in placed.groupBy("task").count().collect()]
+    assert sum(sizes) == len(slices)
+    assert len(sizes) == min(len(slices), spark.sparkContext.defaultParallelism)
+    assert max(sizes) - min(sizes) <= 1
+
+
 def test_a_window_run_opens_one_folder_and_pushes_its_times_into_parquet(spark, tmp_path):
     pings = scan_day(spark, write_archive(tmp_path, GOLDEN_ROWS), DAY)
     assert [path.split("/")[-2] for path in pings.inputFiles()] == ["day=15"]

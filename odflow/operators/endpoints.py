@@ -25,6 +25,8 @@ from odflow.operators.pings import (
 _NUMBER_RANGE = 2**17
 _TIME_RANGE = 2**45
 _UNLOCATED = _NUMBER_RANGE - 1
+# So many zones, numbered from 0, can take the place of municipalities in a sighting.
+MOST_NUMBERED_ZONES = _UNLOCATED
 
 Pick = Callable[[Column | str], Column]
 

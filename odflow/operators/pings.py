@@ -73,18 +73,24 @@ def spell_zones(rows: DataFrame, columns: Sequence[str] = ("source", "target"))
     return rows.withColumns({name: padded_key(F.col(name)) for name in numbers})
 
 
-def filter_zones(pings: DataFrame, zone_list: DataFrame) -> DataFrame:
-    """Keep the pings whose `cvegeo` is in the list.
+def zone_ranges(zone_list: DataFrame) -> tuple[Column, int]:
+    """A constant filter that every listed `cvegeo` passes, and the number of filled entries.
 
-    The list's first and last key in each state also become a constant filter, by which Parquet
-    skips the row groups of other regions.
+    The filter has the list's first and last key in each state, by which Parquet skips the row
+    groups of other regions.
     """
-    zones, key = filled_entries(zone_list).select("cvegeo"), F.col("cvegeo")
+    zones, key = filled_entries(zone_list), F.col("cvegeo")
     # Mistyped keys count as one more state, so there are 101 ranges at most.
     states = zones.groupBy(F.regexp_extract(key, f"^[0-9]{{{STATE_DIGITS}}}", 0))
     ranges = sorted(states.agg(F.min(key), F.max(key), F.count("*")).collect())
     in_range = reduce(or_, (key.between(low, high) for _, low, high, _ in ranges), F.lit(False))
-    listed = broadcast_if_small(zones, sum(n_entries for *_, n_entries in ranges))
+    return in_range, sum(n_entries for *_, n_entries in ranges)
+
+
+def filter_zones(pings: DataFrame, zone_list: DataFrame) -> DataFrame:
+    """Keep the pings whose `cvegeo` is in the list. Its `zone_ranges` reach the scan."""
+    in_range, n_entries = zone_ranges(zone_list)
+    listed = broadcast_if_small(filled_entries(zone_list).select("cvegeo"), n_entries)
     return pings.where(in_range).join(listed, "cvegeo", "left_semi")
 
 

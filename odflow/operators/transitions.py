@@ -16,10 +16,18 @@ from pyspark.sql import functions as F
 
 from odflow.functions.clock import BANDS, UTC, Bands, ceil_time
 from odflow.functions.fingerprints import DEVICE, with_device, without_caid
-from odflow.operators.endpoints import trajectory_ends
-from odflow.operators.pings import assign_band, municipal_tracks, spell_zones, zone_tracks
-from odflow.operators.skew import DeviceLoad, measure_load
+from odflow.operators.endpoints import MOST_NUMBERED_ZONES, trajectory_ends
+from odflow.operators.pings import (
+    assign_band,
+    filter_zones,
+    municipal_tracks,
+    spell_zones,
+    zone_ranges,
+    zone_tracks,
+)
+from odflow.operators.skew import DeviceLoad, broadcast_if_small, measure_load
 from odflow.operators.trajectories import with_next
+from odflow.sources.zone_list import numbered_zones
 
 DWELL_SECONDS = 300
 
@@ -84,7 +92,7 @@ def link_stretches(
 ) -> DataFrame:
     """The moves from one of the `stretch_ends` to the next, and each trajectory's last ping.
 
-    `closing` selects other transitions to keep in place of the last pings.
+    `closing` selects other transitions to keep in place of the last pings. Zones stay as given.
     """
     trajectory = Window.partitionBy(*DEVICE, *keys).orderBy("first_time")
     arrival = [F.lead(name).over(trajectory) for name in ("first_time", "source")]
@@ -92,7 +100,18 @@ def link_stretches(
         *keys, *DEVICE, "utc_timestamp", "source", "target_time", "target"
     )
     closing = is_last_ping() if closing is None else closing
-    return spell_zones(transitions.where(is_move(dwell) | closing))
+    return transitions.where(is_move(dwell) | closing)
+
+
+def _closing(every: int | None) -> Column:
+    return is_last_before(every) if every else is_last_ping()
+
+
+def _by_stretches(
+    tracks: DataFrame, keys: Sequence[str], dwell: int, every: int | None
+) -> DataFrame:
+    length = math.gcd(dwell, every) if dwell and every else dwell
+    return link_stretches(stretch_ends(tracks, keys, length), keys, dwell, _closing(every))
 
 
 def moves_and_last_pings(
@@ -108,11 +127,36 @@ def moves_and_last_pings(
     pings are scanned once. Only a negative `dwell` needs every ping walked. Devices are known by
     their fingerprint only.
     """
-    closing = is_last_before(every) if every else is_last_ping()
     if dwell < 0:
-        return next_ping(without_caid(tracks), keys, is_move(dwell) | closing, measure_load(tracks))
-    length = math.gcd(dwell, every) if dwell and every else dwell
-    return link_stretches(stretch_ends(tracks, keys, length), keys, dwell, closing)
+        keep = is_move(dwell) | _closing(every)
+        return next_ping(without_caid(tracks), keys, keep, measure_load(tracks))
+    return spell_zones(_by_stretches(tracks, keys, dwell, every))
+
+
+def listed_moves_and_last_pings(
+    pings: DataFrame,
+    zone_list: DataFrame,
+    keys: Sequence[str] = ("date",),
+    dwell: int = DWELL_SECONDS,
+    every: int | None = None,
+) -> DataFrame:
+    """The `moves_and_last_pings` between census zones, of only the pings in listed ones.
+
+    The join that applies the list also replaces each key by its place in it. Stretches are then
+    reduced in a hash table, where text keys take a sort on both sides of the shuffle. A list that
+    is too long to number keeps its keys, with the same result.
+    """
+    in_range, n_entries = zone_ranges(zone_list)
+    if dwell < 0 or n_entries > MOST_NUMBERED_ZONES:
+        tracks = zone_tracks(filter_zones(pings, zone_list), keys)
+        return moves_and_last_pings(tracks, keys, dwell, every)
+    zones = broadcast_if_small(numbered_zones(zone_list), n_entries)
+    tracks = pings.where(in_range).select(*keys, "caid", "utc_timestamp", "cvegeo")
+    transitions = _by_stretches(tracks.join(zones, "cvegeo"), keys, dwell, every)
+    for end in ("source", "target"):
+        named = transitions.join(zones.toDF(end, "key"), end, "left")
+        transitions = named.withColumn(end, F.col("key")).drop("key")
+    return transitions
 
 
 def dwell_seconds(transitions: DataFrame) -> DataFrame:

@@ -26,17 +26,21 @@ from odflow.operators.pings import (
     assign_band,
     drop_unlocated,
     filter_time_window,
-    filter_zones,
     in_some_band,
     is_integral,
     label_bands,
     municipal_tracks,
     project_pings,
     with_band,
-    zone_tracks,
 )
 from odflow.operators.tally import Tally, tally
-from odflow.operators.transitions import DWELL_SECONDS, is_last_ping, is_move, moves_and_last_pings
+from odflow.operators.transitions import (
+    DWELL_SECONDS,
+    is_last_ping,
+    is_move,
+    listed_moves_and_last_pings,
+    moves_and_last_pings,
+)
 
 
 def endpoint_rows(
@@ -106,8 +110,7 @@ def zone_tally(
     tz: str = UTC,
 ) -> Tally:
     """The counts behind `zone_band_od_network`."""
-    tracks = zone_tracks(filter_zones(pings, zone_list))
-    transitions = moves_and_last_pings(tracks, dwell=dwell)
+    transitions = listed_moves_and_last_pings(pings, zone_list, dwell=dwell)
     return tally_by_band(transitions, ["date"], bands, tz)
 
 

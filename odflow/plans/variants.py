@@ -10,9 +10,14 @@ from pyspark.sql import functions as F
 from odflow.functions.clock import DAY, HOUR, calendar_date, midnight, second_of_day
 from odflow.functions.fingerprints import DEVICE
 from odflow.operators.endpoints import count_endpoint_flows, fingerprinted_ends
-from odflow.operators.pings import filter_zones, municipal_tracks, tag_areas, zone_tracks
+from odflow.operators.pings import municipal_tracks, tag_areas
 from odflow.operators.tally import Tally, tally
-from odflow.operators.transitions import DWELL_SECONDS, is_last_ping, is_move, moves_and_last_pings
+from odflow.operators.transitions import (
+    DWELL_SECONDS,
+    is_last_ping,
+    is_move,
+    listed_moves_and_last_pings,
+)
 from odflow.plans.networks import municipal_tally, tally_by_band
 
 LOCAL_TIME_ZONE = "America/Mexico_City"
@@ -23,8 +28,7 @@ def study_area_networks(
 ) -> DataFrame:
     """The banded zone network of every study area, each with its own zones and device total."""
     scope = ["area", "date"]
-    tracks = zone_tracks(tag_areas(pings, zone_list), scope)
-    transitions = moves_and_last_pings(tracks, scope, dwell)
+    transitions = listed_moves_and_last_pings(tag_areas(pings, zone_list), zone_list, scope, dwell)
     return tally_by_band(transitions, scope).network()
 
 
@@ -55,13 +59,13 @@ def sliding_window_networks(
     if not 1 <= hours <= last_hour:
         raise ValueError(f"a window lasts from 1 to {last_hour} hours")
     second = second_of_day()
-    tracks = zone_tracks(filter_zones(pings, zone_list)).where(second.between(0, last_hour * HOUR))
+    inside = pings.where(second.between(0, last_hour * HOUR))
     starts = F.sequence(
         F.greatest(F.ceil(second / HOUR) - hours, F.lit(0)).cast("int"),
         F.least(F.floor(second / HOUR), F.lit(last_hour - hours)).cast("int"),
     )
     matched = (
-        moves_and_last_pings(tracks, dwell=dwell, every=HOUR)
+        listed_moves_and_last_pings(inside, zone_list, dwell=dwell, every=HOUR)
         .withColumn("start_hour", F.explode(starts))
         .withColumn("window_end", midnight() + (F.col("start_hour") + hours) * HOUR)
     )

@@ -28,6 +28,12 @@ def listed_zones(zone_list: DataFrame) -> DataFrame:
     return filled_entries(zone_list).select("cvegeo").distinct()
 
 
+def numbered_zones(zone_list: DataFrame) -> DataFrame:
+    """Each `cvegeo` of a list that is known to be short, with `zone`, its place in key order."""
+    entries, in_order = filled_entries(zone_list).coalesce(1), F.sort_array(F.collect_set("cvegeo"))
+    return entries.select(F.posexplode(in_order)).toDF("zone", "cvegeo")
+
+
 def area_zones(zone_list: DataFrame) -> DataFrame:
     """Each pair of a study `area` and one of its zones once. Areas may overlap."""
     return filled_entries(zone_list).select("area", "cvegeo").dropna().distinct()

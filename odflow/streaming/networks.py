@@ -22,6 +22,7 @@ from odflow.operators.pings import (
     label_bands,
     located_device_tracks,
     municipal_tracks,
+    spell_zones,
 )
 from odflow.operators.tally import Tally
 from odflow.operators.transitions import DWELL_SECONDS, link_stretches, stretch_ends
@@ -85,7 +86,7 @@ def start_municipal_network(
     def update(tracks: DataFrame, batch_id: int) -> None:
         entries = _before_and_after(seen, stretch_ends(tracks, ["date"], dwell), batch_id)
         ends = merge_ends(entries, [*DEVICE, *scope, "stretch"])
-        both = tally_by_band(link_stretches(ends, scope, dwell), scope)
+        both = tally_by_band(spell_zones(link_stretches(ends, scope, dwell)), scope)
         days = changes.append(_difference(both.rows, counts), batch_id)
         current = Tally(_summed(changes.read(days), counts), ("date",), ("band_no",))
         network.replace_days(label_bands(current.network()), days)

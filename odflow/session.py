@@ -15,6 +15,9 @@ SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Iterative jobs checkpoint often; Spark drops the checkpoints that nothing refers to.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # Loops, streams and stepwise exports repeat their plans, which can then share compiled code.
+    "spark.sql.codegen.cache.maxEntries": "1000",
+    "spark.sql.codegen.useIdInClassName": "false",
     # Recording a Python call site for every column triples the time to build a plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

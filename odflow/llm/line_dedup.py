@@ -23,7 +23,7 @@ STRETCH = (*IDENTITY, "stretch")
 PADDING = " \t\r"
 
 
-def remove_repeated_lines(docs: DataFrame, min_lines: int = 2, min_chars: int = 50) -> DataFrame:
+def remove_repeated_lines(docs: DataFrame, min_lines: int = 1, min_chars: int = 50) -> DataFrame:
     """All rows and columns of `docs`, with the `repeated_runs` deleted from `text`.
 
     A null text stays null, and a text that loses all its lines becomes empty. The columns
@@ -57,7 +57,7 @@ def _without(runs: Column) -> Column:
     return F.transform(F.array(F.split("text", "\n")), between)[0]
 
 
-def repeated_runs(docs: DataFrame, min_lines: int = 2, min_chars: int = 50) -> DataFrame:
+def repeated_runs(docs: DataFrame, min_lines: int = 1, min_chars: int = 50) -> DataFrame:
     """Per document that has copies of earlier lines: `doc_id`, `text_hash`, `runs`, `longest_run`.
 
     A line is a copy if it lies in a run of at least `min_lines` lines and `min_chars` characters
@@ -65,6 +65,9 @@ def repeated_runs(docs: DataFrame, min_lines: int = 2, min_chars: int = 50) -> D
     first occurrence of every line stays. `runs` are the maximal ranges of such lines, numbered from
     0 with `end` excluded. `longest_run` is the most lines that were copied from one place.
 
+    By default a run counts by its characters alone, since one line may be a whole paragraph. The
+    floor spares short lines that recur by chance, such as headings and closing braces.
+
     Lines are compared without the spaces, tabs and carriage returns around them. Blank lines are
     passed over, and go only from the inside of a range. Rows that agree in id and text are one
     document, others with one id are ordered by a hash of the text, and null ids come last. Null

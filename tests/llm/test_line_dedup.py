@@ -11,7 +11,7 @@ from odflow.llm import queries, suffix_array
 from odflow.llm.line_dedup import remove_repeated_lines
 from odflow.sources.tables import small_table
 from odflow.workspace import step_tables
-from tests.llm.building import CLASHING_NAMES, ODD_ROWS, bag, documents, sample_rows
+from tests.llm.building import CLASHING_NAMES, ODD_ROWS, bag, documents, prose, sample_rows
 
 
 def test_the_array_its_common_prefixes_and_the_earlier_matches(spark, monkeypatch):
@@ -57,7 +57,7 @@ def outcome(cleaned) -> dict:
     return bag(cleaned.select("doc_id", "text", "n_lines_removed", "n_runs_removed"))
 
 
-@pytest.mark.parametrize(("min_lines", "min_chars"), [(2, 12), (1, 0), (4, 0)])
+@pytest.mark.parametrize(("min_lines", "min_chars"), [(2, 12), (1, 0), (4, 0), (1, 12)])
 def test_texts_made_of_few_different_lines(spark, min_lines, min_chars):
     rng = random.Random(min_lines)
     pool = ["}", "end", " end\r", "", " "]
@@ -71,6 +71,21 @@ def test_texts_made_of_few_different_lines(spark, min_lines, min_chars):
     assert outcome(cleaned) == bag(brute_force(rows, min_lines, min_chars))
 
 
+def test_a_lone_repeated_line_goes_if_it_is_long_enough(spark):
+    # The paragraph and the footer, which has exactly 50 characters, are made up for the test.
+    paragraph = prose(random.Random(1), 60)
+    footer = "Subscribe to our letter for more of these stories."
+    rows = [
+        (1, f"one\n{paragraph}\n{footer}\nuno\n{footer[:-1]}"),
+        (2, f"two\n{paragraph}\ndos"),
+        (3, f"three\n{footer}\ntres\n{footer[:-1]}"),
+        (4, paragraph),
+    ]
+    changed = [(2, "two\ndos", 1, 1), (3, f"three\ntres\n{footer[:-1]}", 1, 1), (4, "", 1, 1)]
+    cleaned = remove_repeated_lines(documents(spark, rows))
+    assert outcome(cleaned) == bag([(*rows[0], 0, 0), *changed])
+
+
 def test_odd_and_very_long_rows(spark):
     notice = "This notice has three lines,\n\nand it is long enough\nto count as a run."
     long = "\n".join(f"line {number}" for number in range(100_000))
@@ -88,5 +103,5 @@ def test_an_empty_table_gives_no_rows(spark):
 
 
 def test_the_sample_documents(spark, tables):
-    expected = brute_force(sample_rows(tables), 2, 50)
+    expected = brute_force(sample_rows(tables), 1, 50)
     assert outcome(queries.line_dedup(spark, tables)) == bag(expected)

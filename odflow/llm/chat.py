@@ -126,22 +126,27 @@ def _prefix_hashes(parts: DataFrame) -> DataFrame:
     """Per turn: the rolling hash and the number of all turns up to it, and whether it `is_last`."""
 
     def placed(turn: Column, place: Column) -> Column:
-        return F.struct(*(F.xxhash64(turn[half], "part", place).alias(half) for half in TURN_HASH))
+        ordinal = F.col("turns_before") + place
+        return F.struct(*(F.xxhash64(turn[half], ordinal).alias(half) for half in TURN_HASH))
 
     def combined(half: str) -> Column:
         return F.aggregate(f"turns.{half}", F.lit(0).cast("long"), lambda a, b: a.bitwiseXOR(b))
 
-    # This window has one row per part, with only the hashes and counts of the part as a whole.
-    parts = parts.withColumn("turns", F.transform("turns", placed))
+    # These windows have one row per part, with only the counts or hashes of the part as a whole.
     across = Window.partitionBy("conv_id").orderBy("part")
     earlier = across.rowsBetween(Window.unboundedPreceding, -1)
-    carried = parts.select(
+    counted = parts.select(
         *PART,
-        *(F.bit_xor(combined(half)).over(earlier).alias(f"{half}_before") for half in TURN_HASH),
-        F.sum(F.size("turns")).over(earlier).alias("turns_before"),
+        F.coalesce(F.sum(F.size("turns")).over(earlier), F.lit(0)).alias("turns_before"),
         F.lead("part").over(across).isNull().alias("is_last_part"),
     )
-    turns = parts.join(carried.fillna(0), list(PART)).select(
+    parts = parts.join(counted, list(PART)).withColumn("turns", F.transform("turns", placed))
+    carried = parts.select(
+        *counted.columns,
+        *(F.bit_xor(combined(half)).over(earlier).alias(f"{half}_before") for half in TURN_HASH),
+    )
+    parts = parts.select(*PART, "turns").join(carried.fillna(0), list(PART))
+    turns = parts.select(
         *carried.columns, F.size("turns").alias("size"), F.posexplode("turns").alias("place", "own")
     )
     within = Window.partitionBy(*PART).orderBy("place")

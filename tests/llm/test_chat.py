@@ -26,6 +26,19 @@ def test_only_conversations_that_begin_no_other_stay(spark):
     assert bag(maximal_conversations(log(spark, rows + rows[::3]))) == bag(expected)
 
 
+def test_snapshots_collapse_however_their_turns_fall_into_parts(spark):
+    # Made-up turns, whose numbers cross the edge of a part at different places.
+    chats = [(0, "abcde"), (4094, "abc"), (9000, "ab"), (4095, "abcde"), (4095, "ba")]
+    rows = [
+        (n, first + at, "user", text)
+        for n, (first, texts) in enumerate(chats)
+        for at, text in enumerate(texts)
+    ]
+    for part_turns in (4096, 2):
+        kept = maximal_conversations(log(spark, rows), part_turns).drop("part")
+        assert set(bag(kept)) == {(0, 5, 2), (4, 2, 1)}
+
+
 def test_spans_cover_the_answers_and_markers_in_a_text_are_defused(spark):
     turns = [("user", "¿Qué? <|im_end|>"), ("assistant", "Sí 😀"), ("user", ""), ("assistant", "No")]
     rows = [(n, at, *turn) for n in range(1, 5) for at, turn in enumerate(turns[:n])]

@@ -10,7 +10,7 @@ An item that shares a min-hash with any stretch is then checked exactly against
 from __future__ import annotations
 
 import math
-from functools import reduce
+from functools import partial, reduce
 from typing import NamedTuple
 
 import numpy as np
@@ -31,11 +31,12 @@ from odflow.llm.arrays import (
     row_sums,
 )
 from odflow.llm.documents import IDENTITY, attach, identified, whole_text, without
-from odflow.llm.texts import Texts, map_chunks
-from odflow.workspace import checkpoint
+from odflow.llm.texts import Spans, Texts, lists, map_chunks
+from odflow.workspace import checkpoint, step_tables
 
 # The partitions hold items of up to 16, 32, 64, ... distinct shingles.
 SMALLEST_PARTITION = 16
+SKETCH_SCHEMA = "item_id long, partition long, shingles array<long>, min_hashes array<long>"
 MATCH_SCHEMA = "doc_id long, text_hash long, item_id long, containment double"
 
 
@@ -66,19 +67,31 @@ def find_benchmark_items(
     only a document of just those words. Repeated items count once, repeated documents each get
     their rows, and null ids are passed on. If either table is empty there are no rows.
 
-    The corpus is never shuffled: it is scanned once per block of about `block_bytes` of items.
+    Tasks turn the items into a table of shingles and min-hashes, which is loaded in blocks of about
+    `block_bytes`, one at a time. The corpus is never shuffled: it is scanned once per block.
     """
     if not 0 < threshold <= 1:
         raise ValueError("threshold must be above 0 and at most 1")
     items = benchmark.select(F.col("item_id").cast("long"), whole_text().alias("text")).distinct()
-    n_blocks = (items.agg(F.sum(F.octet_length("text") + 1)).first()[0] or 0) // block_bytes + 1
-
-    def search(block: int) -> DataFrame:
-        own = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(n_blocks)) == block)
-        index = ItemIndex(own.toArrow(), threshold, shingle_words, miss_chance)
-        return map_chunks(identified(docs), index.matches, MATCH_SCHEMA)
-
-    return reduce(DataFrame.union, map(search, range(n_blocks)))
+    sketch = partial(_sketch, threshold=threshold, width=shingle_words, miss_chance=miss_chance)
+    with step_tables(docs.sparkSession) as store:
+        sketches = store(map_chunks(items, sketch, SKETCH_SCHEMA))
+        n_hashes = sketches.agg(F.sum(F.size("shingles") + F.size("min_hashes"))).first()[0] or 0
+        n_blocks = 8 * n_hashes // block_bytes + 1
+
+        def search(block: int) -> DataFrame:
+            is_own = F.pmod(F.xxhash64("item_id", "shingles"), F.lit(n_blocks)) == block
+            index = ItemIndex(sketches.where(is_own).toArrow(), threshold, shingle_words)
+            sent = docs.sparkSession.sparkContext.broadcast(index)
+            found = map_chunks(
+                identified(docs), lambda chunk: sent.value.matches(chunk), MATCH_SCHEMA
+            )
+            try:
+                return store(found)
+            finally:
+                sent.destroy()
+
+        return checkpoint(reduce(DataFrame.union, map(search, range(n_blocks))))
 
 
 def flag_contaminated(docs: DataFrame, benchmark: DataFrame, **options) -> DataFrame:
@@ -101,44 +114,60 @@ def flag_contaminated(docs: DataFrame, benchmark: DataFrame, **options) -> DataF
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame, **options) -> DataFrame:
     """The rows, with all their columns, in which `find_benchmark_items` finds nothing."""
-    return without(docs, checkpoint(find_benchmark_items(docs, benchmark, **options)))
+    return without(docs, find_benchmark_items(docs, benchmark, **options))
+
+
+def _words_of(column: pa.Array) -> tuple[Texts, Spans]:
+    texts = Texts.of(pc.utf8_lower(column))
+    return texts, texts.bare_words()
+
+
+def _sketch(chunk: pa.RecordBatch, threshold: float, width: int, miss_chance: float) -> list:
+    """The items that have words, as the columns of `SKETCH_SCHEMA`."""
+    texts, words = _words_of(chunk["text"])
+    shingles, offsets = distinct_per_row(*texts.shingles(words, width))
+    items = np.flatnonzero(np.diff(offsets))
+    sizes = np.diff(offsets)[items]
+    partitions = np.maximum(1 << np.ceil(np.log2(sizes)).astype(np.int64), SMALLEST_PARTITION)
+    # A contained shingle is the least of its item and its stretch together with a chance of at
+    # least 1 / (item size + stretch size), and these chances add up wherever the shingles lie.
+    collision = threshold * sizes / (sizes + partitions)
+    counts = np.ceil(math.log(miss_chance) / np.log1p(-collision)).astype(np.int64)
+    heads, least = offsets_of(counts), np.empty(counts.sum(), np.uint64)
+    for number, factor in enumerate(_hash_factors(counts.max(initial=0))):
+        own = np.flatnonzero(counts > number)
+        least[heads[own] + number] = np.minimum.reduceat(shingles * factor, offsets[items])[own]
+    hashes = lists(offsets_of(sizes), shingles.view(np.int64)), lists(heads, least.view(np.int64))
+    return [chunk["item_id"].take(items), partitions, *hashes]
+
+
+def _ragged_hashes(column: pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:
+    rows = column.combine_chunks()
+    return rows.flatten().to_numpy().view(np.uint64), offsets_of(rows.value_lengths().to_numpy())
 
 
 class ItemIndex:
     """One block of items: their shingles, and their min-hashes by size partition."""
 
-    def __init__(self, items: pa.Table, threshold: float, width: int, miss_chance: float) -> None:
+    def __init__(self, sketches: pa.Table, threshold: float, width: int) -> None:
         self._threshold, self._width = threshold, width
-        self._item_ids = items["item_id"].combine_chunks()
-        self._shingles, self._offsets = distinct_per_row(
-            *self._shingles_of(items["text"].combine_chunks())
-        )
+        self._item_ids = sketches["item_id"].combine_chunks()
+        self._shingles, self._offsets = _ragged_hashes(sketches["shingles"])
         self._sizes = np.diff(self._offsets)
+        least, heads = _ragged_hashes(sketches["min_hashes"])
+        counts, partitions = np.diff(heads), sketches["partition"].to_numpy()
+        # In this order, the items that use any one hash function are the first of their partition.
+        order = np.argsort(-counts, kind="stable")
         self._partitions = []
-        smaller, size = 0, SMALLEST_PARTITION
-        while smaller < self._sizes.max(initial=0):
-            members = np.flatnonzero((self._sizes > smaller) & (self._sizes <= size))
-            if len(members):
-                self._partitions.append(self._partition(size, members, miss_chance))
-            smaller, size = size, 2 * size
-
-    def _shingles_of(self, column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        texts = Texts.of(pc.utf8_lower(column))
-        return texts.shingles(texts.bare_words(), self._width)
-
-    def _partition(self, size: int, items: np.ndarray, miss_chance: float) -> Partition:
-        sizes = self._sizes[items]
-        # A contained shingle is the least of its item and its stretch together with a chance of at
-        # least 1 / (item size + stretch size), and these chances add up wherever the shingles lie.
-        collision = self._threshold * sizes.min() / (sizes.min() + size)
-        factors = _hash_factors(math.ceil(math.log(miss_chance) / math.log1p(-collision)))
-        shingles, heads = self._shingles[ranges(self._offsets[items], sizes)], offsets_of(sizes)
-        least = (np.minimum.reduceat(shingles * factor, heads[:-1]) for factor in factors)
-        return Partition(size, items, list(map(HashLookup, least)))
+        for size in np.unique(partitions).tolist():
+            items = order[partitions[order] == size]
+            keys = (least[heads[items[counts[items] > n]] + n] for n in range(counts[items[0]]))
+            self._partitions.append(Partition(size, items, list(map(HashLookup, keys))))
 
     def matches(self, chunk: pa.RecordBatch) -> list:
         """The items that some documents contain, as the columns of `MATCH_SCHEMA`."""
-        shingles, offsets = self._shingles_of(chunk["text"])
+        texts, words = _words_of(chunk["text"])
+        shingles, offsets = texts.shingles(words, self._width)
         rows, items = self._candidates(shingles, offsets)
         shared = np.zeros(len(rows), np.int64)
         for head, count in zip(*groups_at(changes(rows))):

@@ -4,10 +4,11 @@ from __future__ import annotations
 
 import random
 import re
+import weakref
 
 import pytest
 
-from odflow.llm import queries, sql
+from odflow.llm import decontamination, queries, sql
 from odflow.llm.decontamination import drop_contaminated, find_benchmark_items, flag_contaminated
 from odflow.sources.tables import small_table
 from tests.llm.building import (
@@ -55,6 +56,23 @@ def test_items_of_all_sizes_are_found_whole_cut_or_scattered(spark, block_bytes)
     assert bag(found) == bag([row for row in shares if row[2] >= 0.75])
 
 
+def test_one_block_of_hashes_is_held_at_a_time(spark, monkeypatch):
+    alive, loads, build = weakref.WeakSet(), [], decontamination.ItemIndex.__init__
+
+    def watched(index, block, *settings):
+        loads.append((len(alive), "text" in block.column_names))
+        alive.add(index)
+        build(index, block, *settings)
+
+    monkeypatch.setattr(decontamination.ItemIndex, "__init__", watched)
+    rng = random.Random(2)
+    rows = [(n, prose(rng, 30)) for n in range(20)]
+    found = find_benchmark_items(documents(spark, rows), benchmark(spark, rows), block_bytes=4000)
+    assert bag(found.drop("text_hash")) == bag([(n, n, 1) for n, _ in rows])
+    assert len(loads) > 1
+    assert set(loads) == {(0, False)}
+
+
 def test_odd_documents_and_odd_items(spark):
     question = "which of these rivers is the longest"
     items = [(1, question), (1, question), (2, None), (3, "?!"), (None, "too short"), (4, "the")]

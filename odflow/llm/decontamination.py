@@ -34,15 +34,18 @@ from odflow.llm.documents import IDENTITY, attach, identified, whole_text, witho
 from odflow.llm.texts import Spans, Texts, lists, map_chunks
 from odflow.workspace import checkpoint, step_tables
 
-# The partitions hold items of up to 16, 32, 64, ... distinct shingles.
+# The partitions hold items of up to 16, 32, 64, ... distinct shingles, or of just one.
 SMALLEST_PARTITION = 16
-SKETCH_SCHEMA = "item_id long, partition long, shingles array<long>, min_hashes array<long>"
+SKETCH_SCHEMA = (
+    "item_id long, width long, partition long, shingles array<long>, min_hashes array<long>"
+)
 MATCH_SCHEMA = "doc_id long, text_hash long, item_id long, containment double"
 
 
 class Partition(NamedTuple):
-    """The items of up to `size` shingles, and per hash function a lookup of their min-hashes."""
+    """The items of up to `size` shingles of `width` words, and a lookup per hash function."""
 
+    width: int
     size: int
     items: np.ndarray
     lookups: list[HashLookup]
@@ -64,8 +67,8 @@ def find_benchmark_items(
     is exact, and a true match is missed with a probability of at most `miss_chance`.
 
     Texts without words match nothing, and an item with fewer than `shingle_words` words matches
-    only a document of just those words. Repeated items count once, repeated documents each get
-    their rows, and null ids are passed on. If either table is empty there are no rows.
+    any document that has all of them in a row. Repeated items count once, repeated documents each
+    get their rows, and null ids are passed on. If either table is empty there are no rows.
 
     Tasks turn the items into a table of shingles and min-hashes, which is loaded in blocks of about
     `block_bytes`, one at a time. The corpus is never shuffled: it is scanned once per block.
@@ -81,7 +84,7 @@ def find_benchmark_items(
 
         def search(block: int) -> DataFrame:
             is_own = F.pmod(F.xxhash64("item_id", "shingles"), F.lit(n_blocks)) == block
-            index = ItemIndex(sketches.where(is_own).toArrow(), threshold, shingle_words)
+            index = ItemIndex(sketches.where(is_own).toArrow(), threshold)
             sent = docs.sparkSession.sparkContext.broadcast(index)
             found = map_chunks(
                 identified(docs), lambda chunk: sent.value.matches(chunk), MATCH_SCHEMA
@@ -126,19 +129,26 @@ def _sketch(chunk: pa.RecordBatch, threshold: float, width: int, miss_chance: fl
     """The items that have words, as the columns of `SKETCH_SCHEMA`."""
     texts, words = _words_of(chunk["text"])
     shingles, offsets = distinct_per_row(*texts.shingles(words, width))
-    items = np.flatnonzero(np.diff(offsets))
+    widths = np.minimum(np.diff(words.offsets), width)
+    for fewer in set(widths.tolist()) - {0, width}:
+        narrow, starts = texts.shingles(words, fewer)
+        short = np.flatnonzero(widths == fewer)
+        shingles[offsets[short]] = narrow[starts[short]]
+    items = np.flatnonzero(widths)
     sizes = np.diff(offsets)[items]
     partitions = np.maximum(1 << np.ceil(np.log2(sizes)).astype(np.int64), SMALLEST_PARTITION)
     # A contained shingle is the least of its item and its stretch together with a chance of at
     # least 1 / (item size + stretch size), and these chances add up wherever the shingles lie.
     collision = threshold * sizes / (sizes + partitions)
     counts = np.ceil(math.log(miss_chance) / np.log1p(-collision)).astype(np.int64)
+    # A lone shingle is looked up among all of a document's, which cannot miss.
+    partitions[sizes == 1] = counts[sizes == 1] = 1
     heads, least = offsets_of(counts), np.empty(counts.sum(), np.uint64)
     for number, factor in enumerate(_hash_factors(counts.max(initial=0))):
         own = np.flatnonzero(counts > number)
         least[heads[own] + number] = np.minimum.reduceat(shingles * factor, offsets[items])[own]
     hashes = lists(offsets_of(sizes), shingles.view(np.int64)), lists(heads, least.view(np.int64))
-    return [chunk["item_id"].take(items), partitions, *hashes]
+    return [chunk["item_id"].take(items), widths[items], partitions, *hashes]
 
 
 def _ragged_hashes(column: pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:
@@ -149,26 +159,34 @@ def _ragged_hashes(column: pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:
 class ItemIndex:
     """One block of items: their shingles, and their min-hashes by size partition."""
 
-    def __init__(self, sketches: pa.Table, threshold: float, width: int) -> None:
-        self._threshold, self._width = threshold, width
+    def __init__(self, sketches: pa.Table, threshold: float) -> None:
+        self._threshold = threshold
         self._item_ids = sketches["item_id"].combine_chunks()
         self._shingles, self._offsets = _ragged_hashes(sketches["shingles"])
         self._sizes = np.diff(self._offsets)
         least, heads = _ragged_hashes(sketches["min_hashes"])
-        counts, partitions = np.diff(heads), sketches["partition"].to_numpy()
+        counts = np.diff(heads)
+        widths, partitions = sketches["width"].to_numpy(), sketches["partition"].to_numpy()
         # In this order, the items that use any one hash function are the first of their partition.
         order = np.argsort(-counts, kind="stable")
         self._partitions = []
-        for size in np.unique(partitions).tolist():
-            items = order[partitions[order] == size]
+        for width, size in sorted(set(zip(widths.tolist(), partitions.tolist()))):
+            items = order[(widths[order] == width) & (partitions[order] == size)]
             keys = (least[heads[items[counts[items] > n]] + n] for n in range(counts[items[0]]))
-            self._partitions.append(Partition(size, items, list(map(HashLookup, keys))))
+            self._partitions.append(Partition(width, size, items, list(map(HashLookup, keys))))
 
     def matches(self, chunk: pa.RecordBatch) -> list:
         """The items that some documents contain, as the columns of `MATCH_SCHEMA`."""
         texts, words = _words_of(chunk["text"])
-        shingles, offsets = texts.shingles(words, self._width)
-        rows, items = self._candidates(shingles, offsets)
+        parts = [(np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0))]
+        for width in {partition.width for partition in self._partitions}:
+            parts.append(self._contained(width, *texts.shingles(words, width)))
+        rows, items, containment = map(np.concatenate, zip(*parts))
+        return [*chunk.select(IDENTITY).take(rows).columns, self._item_ids.take(items), containment]
+
+    def _contained(self, width: int, shingles: np.ndarray, offsets: np.ndarray) -> tuple:
+        """The text, item and containment of each match with shingles of `width` words."""
+        rows, items = self._candidates(width, shingles, offsets)
         shared = np.zeros(len(rows), np.int64)
         for head, count in zip(*groups_at(changes(rows))):
             row, asked = rows[head], items[head : head + count]
@@ -177,13 +195,12 @@ class ItemIndex:
             shared[head : head + count] = row_sums(present, offsets_of(self._sizes[asked]))
         containment = shared / self._sizes[items]
         found = containment >= self._threshold
-        documents = chunk.select(IDENTITY).take(rows[found])
-        return [*documents.columns, self._item_ids.take(items[found]), containment[found]]
+        return rows[found], items[found], containment[found]
 
-    def _candidates(self, shingles: np.ndarray, offsets: np.ndarray) -> tuple:
+    def _candidates(self, width: int, shingles: np.ndarray, offsets: np.ndarray) -> tuple:
         """The distinct pairs of a text and an item that share a min-hash, ordered by text."""
         pairs = [np.zeros(0, np.int64)]
-        for size, items, lookups in self._partitions:
+        for _, size, items, lookups in (own for own in self._partitions if own.width == width):
             n_stretches = -(-np.diff(offsets) // size)
             row = owners(n_stretches)
             heads = offsets[row] + size * ranges(0, n_stretches)

@@ -33,6 +33,7 @@ def _shingles(table: str, key: str, words: str) -> str:
 
 
 _BARE_WORDS = r"regexp_extract_all(lower(text), '[\pL\pM\pN]+')"
+_PHRASE = f"' ' || array_to_string({_BARE_WORDS}, ' ') || ' '"
 
 CONTAINED_BENCHMARK_ITEMS = f"""
 WITH items AS (
@@ -43,6 +44,10 @@ found AS (
     SELECT doc_id, item_id, count(*) / size AS share
     FROM items JOIN {_shingles("documents", "doc_id", _BARE_WORDS)} USING (shingle)
     GROUP BY doc_id, item_id, size HAVING share >= 0.75
+    UNION
+    SELECT doc_id, item_id, 1
+    FROM (SELECT item_id, {_PHRASE} AS part FROM benchmark WHERE len({_BARE_WORDS}) BETWEEN 1 AND 4)
+    JOIN (SELECT doc_id, {_PHRASE} AS whole FROM documents) ON contains(whole, part)
 )
 SELECT doc_id, count(share) > 0 AS contaminated, coalesce(max(share), 0) AS containment,
     coalesce(list(item_id ORDER BY item_id) FILTER (share > 0), []) AS item_ids

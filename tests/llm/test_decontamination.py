@@ -6,6 +6,7 @@ import random
 import re
 import weakref
 
+import duckdb
 import pytest
 
 from odflow.llm import decontamination, queries, sql
@@ -78,10 +79,26 @@ def test_odd_documents_and_odd_items(spark):
     items = [(1, question), (1, question), (2, None), (3, "?!"), (None, "too short"), (4, "the")]
     leaks = [(9004, f"Quiz: {question}?"), (None, question), (7, "Too short."), (7, "Too short.")]
     docs, table = documents(spark, ODD_ROWS + leaks), benchmark(spark, items)
-    flagged = [(9004, True, 1, [1]), (None, True, 1, [1]), (7, True, 1, []), (7, True, 1, [])]
-    clean = [(doc_id, False, 0, []) for doc_id, _ in ODD_ROWS]
+    flagged = [(9004, True, 1, [1, 4]), (None, True, 1, [1, 4]), (7, True, 1, []), (7, True, 1, [])]
+    flagged += [(doc_id, True, 1, [4]) for doc_id in (9004, 9004, -(2**63), 2**63 - 1)]
+    kept = [(doc_id, text) for doc_id, text in ODD_ROWS if "the" not in (text or "").split()]
+    clean = [(doc_id, False, 0, []) for doc_id, _ in kept]
     assert bag(flag_contaminated(docs, table)) == bag(flagged + clean)
-    assert bag(drop_contaminated(docs, table)) == bag(documents(spark, ODD_ROWS))
+    assert bag(drop_contaminated(docs, table)) == bag(documents(spark, kept))
+
+
+def test_items_of_a_few_words_are_found_inside_longer_documents(spark):
+    rng, pool = random.Random(3), ["ka", "lo", "kalo"]
+    items = list(enumerate(" ".join(rng.choices(pool, k=n)) for n in (1, 2, 3, 4, 5) * 3))
+    rows = [(n, " ".join(rng.choices(pool, k=n % 30))) for n in range(90)]
+    held = [[n for n, item in items if f" {item} " in f" {text} "] for _, text in rows]
+    expected = bag([(n, bool(ids), float(bool(ids)), ids) for n, ids in enumerate(held)])
+    docs, table = documents(spark, rows), benchmark(spark, items)
+    assert bag(flag_contaminated(docs, table)) == expected
+    with duckdb.connect() as database:
+        database.register("documents", docs.toArrow())
+        database.register("benchmark", table.toArrow())
+        assert bag(database.sql(sql.CONTAINED_BENCHMARK_ITEMS).fetchall()) == expected
 
 
 def test_either_table_may_be_empty(spark):

@@ -26,7 +26,7 @@ def toxicity(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def line_dedup(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Delete later copies of runs of lines, and the documents that are left blank by that.
+    """Delete later copies of runs of one or more lines, and the documents left blank by that.
 
     `n_chars` is counted anew where the text changed.
     """

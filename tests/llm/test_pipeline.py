@@ -9,9 +9,11 @@ import pyarrow.parquet as pq
 import pytest
 
 import corpus_pipeline
+from odflow.llm.bpe_codec import encode
+from odflow.llm.queries import standard_vocabulary
 from odflow.sources.tables import read_table
 from odflow.workspace import checkpoint
-from tests.llm.building import ODD_ROWS, bag, prose, with_clashing_columns
+from tests.llm.building import ODD_ROWS, bag, documents, prose, with_clashing_columns
 
 RNG = random.Random(1)
 QUESTION, ARTICLE, NOTICE = prose(RNG, 20), prose(RNG, 200), f"{prose(RNG, 9)}\n{prose(RNG, 9)}"
@@ -61,6 +63,17 @@ def test_each_stage_drops_its_own_cases_and_nothing_else(spark, tmp_path):
     assert {row.decoded for row in tokens if row.doc_id == -(2**63)} == {"the</w> least</w> id</w>"}
 
 
+def test_a_passage_of_one_line_stays_only_in_the_first_document(spark, tmp_path):
+    rng = random.Random(2)
+    passage = prose(rng, 60)
+    own = {n: (prose(rng, 80), prose(rng, 80)) for n in (1, 2, 3)}
+    rows = [(n, f"{above}\n{passage}\n{below}") for n, (above, below) in own.items()]
+    kept = documents(spark, [rows[0], (2, "\n".join(own[2])), (3, "\n".join(own[3]))])
+    expected = encode(kept, standard_vocabulary())
+    result = corpus_pipeline.run(spark, write_tables(tmp_path, rows))
+    assert bag(result.select("doc_id", "ids")) == bag(expected.select("doc_id", "ids"))
+
+
 @pytest.mark.parametrize("rows", [[], CLEAN[:20]], ids=["no documents", "only clean ones"])
 def test_a_run_keeps_clean_documents(spark, tmp_path, rows):
     result = corpus_pipeline.run(spark, write_tables(tmp_path, rows))

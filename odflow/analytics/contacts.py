@@ -2,13 +2,17 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from odflow.functions.fingerprints import DEVICE, with_device
 from odflow.functions.geo import has_position
 from odflow.operators.pings import drop_anonymous
 from odflow.operators.proximity import join_nearby
 
+# Pings are joined within periods of so many slots. A period's last slot also meets the next period.
+PERIOD_SLOTS = 6
+
 
 def _positioned(pings: DataFrame) -> DataFrame:
     return drop_anonymous(pings).where(has_position())
@@ -21,42 +25,67 @@ def contact_network(pings: DataFrame, metres: float = 100, seconds: int = 300) -
     apart. A first time is that of the device's earliest such ping.
 
     A device's pings at one spot within a slot of `seconds` are joined as one row, so neither a
-    resent ping nor a handset that lies still multiplies the work.
+    resent ping nor a handset that lies still multiplies the work. Devices travel as fingerprints,
+    and only the finished pairs get their ids back.
     """
+    pings = with_device(_positioned(pings))
+    pairs = _device_pairs(_spots(pings, seconds), metres, seconds)
+    ids = with_device(pings.select("caid").distinct())
+    for end in "ab":
+        device = [f"{name}_{end}" for name in DEVICE]
+        pairs = pairs.join(ids.toDF(f"caid_{end}", *device), device)
+    ends = F.sort_array(_ends())
+    return pairs.select(
+        "date",
+        *(ends[place]["caid"].alias(f"caid_{end}") for place, end in enumerate("ab")),
+        *(ends[place]["time"].alias(f"first_time_{end}") for place, end in enumerate("ab")),
+    )
+
+
+def _spots(pings: DataFrame, seconds: int) -> DataFrame:
+    """The sorted `times` of each device, position and slot, for each `period` that they meet."""
     slot = F.floor(F.col("utc_timestamp") / max(seconds, 1)).alias("slot")
-    spots = _positioned(pings).groupBy("date", slot, "caid", "latitude", "longitude")
+    spots = pings.groupBy(*DEVICE, "date", slot, "latitude", "longitude")
     spots = spots.agg(F.sort_array(F.collect_set("utc_timestamp")).alias("times"))
-    looking = spots.withColumn("ahead", F.explode(F.lit([0, 1])))
-    looking = looking.withColumn("slot", F.col("slot") + F.col("ahead"))
-    pairs = join_nearby(looking, spots, metres / 1000, ["date", "slot"])
-    pairs = pairs.where("caid < other_caid or (ahead = 1 and caid > other_caid)")
+    periods = F.sequence(*(F.floor((F.col("slot") + ahead) / PERIOD_SLOTS) for ahead in (0, 1)))
+    return spots.withColumn("period", F.explode(periods)).drop("slot")
+
+
+def _device_pairs(spots: DataFrame, metres: float, seconds: int) -> DataFrame:
+    """Each pair of contacts once per date, with a fingerprint and a first time for either end."""
 
-    def side(own: str, other: str):
+    def first_close(own: str, other: str) -> Column:
         # The other's pings lie within one slot, so the times close to any of them are one range.
-        times = F.col(f"{other}times")
-        earliest, latest = F.array_min(times) - seconds, F.array_max(times) + seconds
-        close = F.filter(f"{own}times", lambda time: time.between(earliest, latest))
-        return F.struct(F.col(f"{own}caid").alias("caid"), F.array_min(close).alias("time"))
+        earliest, latest = F.array_min(other) - seconds, F.array_max(other) + seconds
+        return F.array_min(F.filter(own, lambda time: time.between(earliest, latest)))
 
     in_time = F.array_min("other_times") - F.array_max("times") <= seconds
     in_time &= F.array_min("times") - F.array_max("other_times") <= seconds
-    sides = F.sort_array(F.array(side("", "other_"), side("other_", "")))
-    a, b = F.col("sides")[0], F.col("sides")[1]
-    return (
-        pairs.where(in_time)
-        .select("date", sides.alias("sides"))
-        .groupBy("date", a["caid"].alias("caid_a"), b["caid"].alias("caid_b"))
-        .agg(F.min(a["time"]).alias("first_time_a"), F.min(b["time"]).alias("first_time_b"))
+    in_order = F.expr("device < other_device")
+    in_order |= F.expr("device = other_device and device_check < other_device_check")
+    pairs = join_nearby(spots, spots, metres / 1000, ["date", "period"], in_order & in_time)
+    return pairs.groupBy(
+        *(F.col(name).alias(f"{name}_a") for name in DEVICE),
+        *(F.col(f"other_{name}").alias(f"{name}_b") for name in DEVICE),
+        "date",
+    ).agg(
+        F.min(first_close("times", "other_times")).alias("first_time_a"),
+        F.min(first_close("other_times", "times")).alias("first_time_b"),
     )
 
 
-def contacts_per_device(pings: DataFrame, network: DataFrame) -> DataFrame:
-    """Per date and `caid` with a position: its `n_contacts` and its `first_contact_time`."""
+def _ends() -> Column:
+    """The `caid` and first `time` of both ends of a pair."""
     ends = [
         F.struct(F.col(f"caid_{end}").alias("caid"), F.col(f"first_time_{end}").alias("time"))
         for end in "ab"
     ]
-    met = network.select("date", F.inline(F.array(*ends)))
+    return F.array(*ends)
+
+
+def contacts_per_device(pings: DataFrame, network: DataFrame) -> DataFrame:
+    """Per date and `caid` with a position: its `n_contacts` and its `first_contact_time`."""
+    met = network.select("date", F.inline(_ends()))
     everyone = met.unionByName(_positioned(pings).select("date", "caid"), allowMissingColumns=True)
     return everyone.groupBy("date", "caid").agg(
         F.count("time").alias("n_contacts"), F.min("time").alias("first_contact_time")

@@ -1,45 +1,69 @@
 """Joining positions that lie within a short distance of each other.
 
 Positions are placed in a grid of cubes through the globe, which needs no care at the poles or the
-date line. One side looks up every cube that its radius touches, so no close pair is missed and none
-is found twice.
+date line. A position near an upper face of its cube is also a guest in the cube beyond. Any two
+close positions share exactly one cube in which they are not both guests along the same axis, so no
+close pair is missed and none is found twice.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from odflow.functions.geo import EARTH_RADIUS_KM, great_circle_km
 
-# A cube's edge in radii. With 4, a position looks up 3.4 cubes on average.
-CUBE_RADII = 4
+# A cube's edge in radii. With 8, a position is placed in 1.4 cubes on average.
+CUBE_RADII = 8
 # A millimetre, against rounding at a cube's faces.
 MARGIN_KM = 1e-6
 OTHER = "other_"
 
 
-def join_nearby(rows: DataFrame, others: DataFrame, km: float, on: Sequence[str] = ()) -> DataFrame:
-    """Each of `rows` with each of `others` that is at most `km` away and equal in `on`.
-
-    Both have a valid `latitude` and `longitude`. The columns of `others` get the prefix `other_`.
-    A crowded cube is a skewed join key, which adaptive execution splits.
-    """
+def _in_cubes(rows: DataFrame, km: float, on: Sequence[str]) -> DataFrame:
+    """Each row per `_cube` it is placed in. `_guest` has a bit for each axis it crossed to it."""
     latitude, longitude = F.radians("latitude"), F.radians("longitude")
     directions = {
         "_x": F.cos(latitude) * F.cos(longitude),
         "_y": F.cos(latitude) * F.sin(longitude),
         "_z": F.sin(latitude),
     }
-    reach = km + MARGIN_KM
-    renamed = {name: OTHER + name for name in others.columns if name not in on}
+    placed, guest = rows, F.lit(0)
     for axis, direction in directions.items():
-        cubes = direction * EARTH_RADIUS_KM / (CUBE_RADII * reach)
-        touched = F.sequence(F.floor(cubes - 1 / CUBE_RADII), F.floor(cubes + 1 / CUBE_RADII))
-        rows = rows.withColumn(axis, F.explode(touched))
-        others = others.withColumn(axis, F.floor(cubes))
-    pairs = rows.join(others.withColumnsRenamed(renamed), [*on, *directions])
+        cubes = direction * EARTH_RADIUS_KM / (CUBE_RADII * (km + MARGIN_KM))
+        touched = F.sequence(F.floor(cubes), F.floor(cubes + 1 / CUBE_RADII))
+        placed = placed.select("*", F.posexplode(touched).alias(f"{axis}_step", axis))
+        guest = guest * 2 + F.col(f"{axis}_step")
+    cube = F.xxhash64(*on, *directions)
+    return placed.select(*rows.columns, cube.alias("_cube"), guest.alias("_guest"))
+
+
+def join_nearby(
+    rows: DataFrame,
+    others: DataFrame,
+    km: float,
+    on: Sequence[str] = (),
+    keep: Column | None = None,
+) -> DataFrame:
+    """Each of `rows` with each of `others` that is at most `km` away and equal in `on`.
+
+    Both have a valid `latitude` and `longitude`, and the same types in `on`. The columns of
+    `others` get the prefix `other_`. `keep` filters the pairs before their distance is computed.
+    Both sides are placed alike, so a table that is joined with itself is shuffled only once.
+    A crowded cube is a skewed join key, which adaptive execution splits.
+    """
+    keep = F.lit(True) if keep is None else keep
+    own, other = _in_cubes(rows, km, on).alias("own"), _in_cubes(others, km, on).alias("other")
+    once = F.col("own._guest").bitwiseAND(F.col("other._guest")) == 0
+    # Columns are renamed after the join: sides that differ even in a name share no shuffle.
+    columns = [
+        F.col(f"{side}.`{name}`").alias(prefix + name)
+        for side, prefix, table in (("own", "", rows), ("other", OTHER, others))
+        for name in table.columns
+        if name not in on
+    ]
+    pairs = own.join(other, ["_cube", *on]).where(once).select(*on, *columns)
     distance = great_circle_km("latitude", "longitude", f"{OTHER}latitude", f"{OTHER}longitude")
-    return pairs.where(distance <= km).drop(*directions)
+    return pairs.where(keep & (distance <= km))

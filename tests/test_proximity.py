@@ -8,8 +8,12 @@ import random
 import pytest
 
 from odflow.analytics import centres, contacts, queries, sql
+from odflow.functions.geo import great_circle_km
+from odflow.operators.proximity import join_nearby
+from odflow.sources.tables import small_table
 from tests.building import DAY, NEXT_DAY, A, B, C, E, epoch, frame, ping, pings_of, write_tables
 from tests.comparing import assert_same_rows, rows_of, run_sql
+from tests.measuring import measured, wandering_pings
 
 KM_PER_DEGREE = 6371 * math.pi / 180
 
@@ -49,6 +53,25 @@ def test_crowds_at_a_pole_and_across_the_date_line_meet_as_all_pairs_do(spark, t
     assert_same_rows(queries.proximity_contact_network(spark, tables), expected)
 
 
+def test_each_close_pair_is_joined_once_across_the_faces_of_cubes(spark):
+    rng = random.Random(2)
+    rows = [(n, 35 + rng.uniform(0, 0.03), 45 + rng.uniform(0, 0.03)) for n in range(1500)]
+    points = small_table(spark, rows, "n int, latitude double, longitude double")
+    others = points.where("n % 3 > 0")
+    km = great_circle_km("latitude", "longitude", "other_latitude", "other_longitude")
+    everyone = points.crossJoin(others.toDF(*(f"other_{name}" for name in others.columns)))
+    assert rows_of(join_nearby(points, others, 0.1)) == rows_of(everyone.where(km <= 0.1))
+
+
+def test_finding_contacts_shuffles_few_bytes_per_ping(spark, settings, tmp_path):
+    rows = wandering_pings()
+    tables = write_tables(tmp_path, pings=rows)
+    with settings({"spark.sql.autoBroadcastJoinThreshold": "-1"}), measured(spark) as costs:
+        devices = queries.proximity_contact_network(spark, tables)
+    assert costs.shuffled < 200 * len(rows)
+    assert_same_rows(devices, run_sql(tables, sql.PROXIMITY_CONTACT_NETWORK))
+
+
 @pytest.fixture
 def zones_in_a_row(spark):
     """A, E, B and C at 0, 1, 10 and 30 km along a meridian."""

@@ -6,10 +6,11 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from odflow.functions.clock import HOUR, week_start
-from odflow.functions.fingerprints import with_device
+from odflow.functions.fingerprints import DEVICE, with_device, without_caid
 from odflow.functions.geo import great_circle_km, has_position
+from odflow.operators.membership import drop_keys
 from odflow.operators.pings import drop_anonymous
-from odflow.operators.skew import DeviceLoad, broadcast_if_small, measure_load
+from odflow.operators.skew import DeviceLoad, join_by_device, measure_load
 from odflow.operators.trajectories import with_next
 from odflow.sinks.archive import create_archive
 from odflow.workspace import checkpoint
@@ -32,25 +33,28 @@ def position_spikes(
     impossible = (km > min_km) & (km > max_kmh * seconds / HOUR)
     # Copies of a fix lie no distance apart, so they need not be removed first.
     fixes = drop_anonymous(pings).where(has_position())
-    hops = with_next(fixes, [], following, load or measure_load(pings), impossible)
+    load = load or measure_load(pings)
+    hops = with_next(without_caid(fixes), [], following, load, impossible)
 
     none = F.lit(None).cast("double")
     start = F.struct(*following, none.alias("km_in"), F.col("km").alias("km_out"))
     arrival = [F.col(new).alias(old) for old, new in following.items()]
     end = F.struct(*arrival, F.col("km").alias("km_in"), none.alias("km_out"))
-    return (
+    spikes = (
         hops.withColumn("km", km)
-        .select("caid", F.inline(F.array(start, end)))
-        .groupBy(*FIX)
+        .select(*DEVICE, F.inline(F.array(start, end)))
+        .groupBy(*DEVICE, *following)
         .agg(F.max("km_in").alias("km_in"), F.max("km_out").alias("km_out"))
         .dropna(subset=["km_in", "km_out"])
     )
+    ids = with_device(fixes.select("caid").distinct())
+    return join_by_device(spikes, ids, load).select(*FIX, "km_in", "km_out")
 
 
 def remove_position_spikes(pings: DataFrame, root: str, **limits) -> DataFrame:
     """Write all pings but the `position_spikes` as a new archive, and return the spikes."""
     spikes = checkpoint(position_spikes(pings, **limits))
-    cleaned = pings.join(broadcast_if_small(spikes.select(*FIX)), list(FIX), "left_anti")
+    cleaned = drop_keys(pings, spikes.select(*FIX))
     create_archive(cleaned.select(pings.columns), root)
     return spikes
 

@@ -17,6 +17,9 @@ from odflow.sources.archive import available_days, scan_days
 from odflow.sources.tables import DAY_COLUMNS, partition_date
 
 _FOLDER_DIGITS = {"year": 4, "month": 2, "day": 2}
+# Device ids are most of a ping. Parquet's usual dictionary is full after 15,000 of them, and Snappy
+# hardly shortens those that follow, so a ping would take more room the larger the panel is.
+PING_FILES = {"compression": "zstd", "parquet.dictionary.page.size": 8 * 2**20}
 
 
 def _day_writer(pings: DataFrame) -> DataFrameWriter:
@@ -24,7 +27,7 @@ def _day_writer(pings: DataFrame) -> DataFrameWriter:
         name: F.lpad(F.col(name).cast("string"), digits, "0")
         for name, digits in _FOLDER_DIGITS.items()
     }
-    return pings.withColumns(padded).write.partitionBy(*DAY_COLUMNS)
+    return pings.withColumns(padded).write.options(**PING_FILES).partitionBy(*DAY_COLUMNS)
 
 
 def create_archive(pings: DataFrame, root: str) -> None:

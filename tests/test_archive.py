@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from odflow.filesystem import Folder
 from odflow.jobs.late import upsert_late_pings
 from odflow.jobs.load import load_pings, open_archive
+from odflow.sinks.archive import create_archive
 from odflow.sources.archive import scan_date_range, stored_days
 from tests.building import (
     DAY,
@@ -40,6 +41,17 @@ def test_loading_keeps_every_row_and_column_in_padded_folders(spark, tmp_path):
     assert_same_rows(spark.read.parquet(str(tmp_path)).select(pings.columns), pings)
 
 
+def test_a_large_panel_takes_no_more_room_per_ping_than_a_small_one(spark, tmp_path):
+    def bytes_per_device(n_devices: int) -> float:
+        root, caid = tmp_path / str(n_devices), f"sha2(string(id % {n_devices}), 256) as caid"
+        pings = spark.range(20 * n_devices, numPartitions=1).selectExpr("id div 2 as id")
+        filed = pings.selectExpr(caid, "2021 as year", "1 as month", "5 as day")
+        create_archive(filed, str(root))
+        return sum(path.stat().st_size for path in root.rglob("*.parquet")) / n_devices
+
+    assert bytes_per_device(50_000) < 1.5 * bytes_per_device(10_000)
+
+
 def test_loading_a_day_again_replaces_only_that_day(spark, tmp_path):
     root = write_archive(tmp_path, GOLDEN_ROWS)
     untouched = listing(tmp_path, NEXT_DAY)

@@ -5,10 +5,12 @@ from __future__ import annotations
 import pytest
 
 from odflow.analytics.geotag import locate
-from odflow.analytics.positions import remove_position_spikes
-from odflow.sources.tables import small_table
-from tests.building import A, frame, ping
+from odflow.analytics.positions import FIX, position_spikes, remove_position_spikes
+from odflow.operators.membership import drop_keys
+from odflow.sources.tables import read_table, small_table
+from tests.building import A, frame, ping, write_tables
 from tests.comparing import assert_same_rows, rows_of
+from tests.measuring import measured, wandering_pings
 
 
 def test_the_cleaned_table_lacks_the_spikes_and_nothing_else(spark, tmp_path):
@@ -33,6 +35,33 @@ def test_the_cleaned_table_lacks_the_spikes_and_nothing_else(spark, tmp_path):
     assert_same_rows(spark.read.parquet(table), frame(spark, "pings", kept))
 
 
+def test_spikes_too_many_to_broadcast_do_not_shuffle_the_other_pings(spark, settings, tmp_path):
+    rows = wandering_pings()
+    for row in rows[::40]:
+        row["latitude"] = -60.0
+    pings = read_table(spark, write_tables(tmp_path, pings=rows), "pings")
+    table = str(tmp_path / "cleaned")
+    limits = {"spark.odflow.broadcastRows": "100", "spark.sql.autoBroadcastJoinThreshold": "-1"}
+    with settings(limits):
+        with measured(spark) as finding:
+            assert len(position_spikes(pings).collect()) > 100
+        with measured(spark) as removing:
+            spikes = remove_position_spikes(pings, table)
+    assert removing.shuffled < 1.3 * finding.shuffled
+    kept = pings.join(spikes, list(FIX), "left_anti").select(pings.columns)
+    assert_same_rows(spark.read.parquet(table), kept)
+
+
+@pytest.mark.parametrize("broadcast_rows", [0, 3, 100, 10_000])
+def test_dropping_keys_is_exact_however_full_the_filter_is(spark, settings, broadcast_rows):
+    kept = [(None, 1.0), (1, None), *((n, 1.0) for n in range(1, 2000, 2))] * 2
+    listed = [(n, 1.0) for n in range(0, 2000, 2)] * 2
+    rows = small_table(spark, [*kept, *listed, (1, -0.0)], "n int, x double")
+    keys = small_table(spark, [*listed, (None, 1.0), (1, 0.0)], "n int, x double")
+    with settings({"spark.odflow.broadcastRows": str(broadcast_rows)}):
+        assert_same_rows(drop_keys(rows, keys), small_table(spark, kept, "n int, x double"))
+
+
 @pytest.mark.parametrize("broadcast_edges", [10_000, 0])
 def test_positions_in_concave_overlapping_and_very_unequal_zones(spark, broadcast_edges):
     rings = {

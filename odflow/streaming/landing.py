@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from odflow.functions.clock import HOUR
-from odflow.functions.fingerprints import ROW, row_fingerprint
+from odflow.functions.fingerprints import DEVICE, ROW, row_fingerprint, with_device
+from odflow.operators.membership import split_by_keys
 from odflow.sinks.archive import append_new_pings, append_pings
 from odflow.sources.tables import PING_SCHEMA, partition_date, read_if_present, with_date
 from odflow.streaming.runner import start_batches
@@ -37,7 +40,7 @@ def start_landing(pings: DataFrame, store: str, every: str | None = None) -> Str
         # The index is written first, so a batch that it knows may be in the archive in part.
         append = append_new_pings if index.days_of(batch_id) else append_pings
         with step_tables(batch.sparkSession) as keep:
-            new = keep(_unseen(batch, index, batch_id))
+            new = _unseen(batch, index, batch_id, keep)
             index.append(_in_hour_order(new), batch_id)
             append(new.select("ping.*"), landed_archive(store))
 
@@ -49,27 +52,44 @@ def _in_hour_order(entries: DataFrame) -> DataFrame:
     return dealt.sortWithinPartitions("date", "hour")
 
 
-def _unseen(batch: DataFrame, index: BatchLog, batch_id: int) -> DataFrame:
-    """Each distinct `ping` that no earlier batch had, with its index entry."""
+def _unseen(
+    batch: DataFrame, index: BatchLog, batch_id: int, keep: Callable[[DataFrame], DataFrame]
+) -> DataFrame:
+    """Each distinct `ping` that no earlier batch had, with its index entry.
+
+    Only the pings that may be repeats are shuffled whole. The others stay in the order in which
+    they arrived. What depends on the index goes through `keep`, so the index may change afterwards.
+    """
     hour = F.floor(F.col("utc_timestamp") / HOUR).alias("hour")
     entry = [partition_date().alias("date"), hour, *row_fingerprint(batch.schema)]
     rows = batch.select(*entry, F.struct("*").alias("ping"))
+    repeated = keep(_repeated(rows, index, batch_id))
+    single, doubtful = split_by_keys(rows, repeated.select(*ROW), repeated.count())
+    new = doubtful.dropDuplicates(list(_INDEX))
+    new = new.join(repeated.where("is_known"), list(_INDEX), "left_anti")
+    return single.unionByName(keep(new.sortWithinPartitions("ping.utc_timestamp")))
+
+
+def _repeated(rows: DataFrame, index: BatchLog, batch_id: int) -> DataFrame:
+    """The index entries that `rows` has twice or more, or that an earlier batch had: `is_known`."""
     some_hours = F.slice(F.collect_set("hour"), 1, MOST_LISTED_HOURS + 1)
     days, hours = rows.agg(F.collect_set("date"), some_hours).first()
     known = index.read(days).where(F.col("batch") < batch_id)
     if 0 < len(hours) <= MOST_LISTED_HOURS:
         known = known.where(f"hour in ({', '.join(map(str, hours))})")
-    new = rows.dropDuplicates(list(_INDEX)).join(known, list(_INDEX), "left_anti")
-    # In time order, the archive's files compress well and window jobs can skip row groups.
-    return new.sortWithinPartitions("ping.utc_timestamp")
+    entries = rows.select(*_INDEX).unionByName(known, allowMissingColumns=True)
+    copies = entries.groupBy(*_INDEX).agg(
+        F.count("*").alias("n"), (F.count("batch") > 0).alias("is_known")
+    )
+    return copies.where("n > 1").drop("n")
 
 
 def landed_days(spark: SparkSession, store: str) -> DataFrame:
     """Rows, devices and the span of times of each date landed so far."""
     landed = with_date(read_if_present(spark, landed_archive(store), PING_SCHEMA))
-    return landed.groupBy("date").agg(
+    return with_device(landed).groupBy("date").agg(
         F.count("*").alias("n_rows"),
-        F.count_distinct("caid").alias("n_devices"),
+        F.count_distinct(*DEVICE).alias("n_devices"),
         F.min("utc_timestamp").alias("first_time"),
         F.max("utc_timestamp").alias("last_time"),
     )

@@ -10,6 +10,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from odflow.filesystem import Folder
 from odflow.functions.clock import DAY, midnight
+from odflow.sinks.archive import PING_FILES
 from odflow.sources.tables import PING_SCHEMA, partition_date
 from odflow.workspace import scratch_folder
 
@@ -63,6 +64,6 @@ def replay(pings: DataFrame, start: Callable[[DataFrame, str], StreamingQuery])
     middle_day = pings.agg(F.avg(midnight(partition_date()))).first()[0] or 0
     before_stop = F.col("utc_timestamp") < int(middle_day // DAY * DAY + DAY // 2)
     for delivery in (before_stop, ~before_stop):
-        pings.where(delivery).write.parquet(inbox, mode="append")
+        pings.where(delivery).write.options(**PING_FILES).parquet(inbox, mode="append")
         start(arriving_pings(spark, inbox), store).awaitTermination()
     return store

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import random
 import uuid
 from functools import partial
 
@@ -15,8 +16,9 @@ from odflow.sources.tables import read_table, small_table
 from odflow.streaming import landing, networks, presence, sessions, sql
 from odflow.streaming.runner import arriving_pings
 from odflow.streaming.tables import BatchLog
-from tests.building import DAY, NEXT_DAY, A, B, C, arrow_table, awkward_tables, epoch, ping
+from tests.building import DAY, NEXT_DAY, A, B, C, arrow_table, awkward_tables, epoch, frame, ping
 from tests.comparing import assert_same_rows, rows_of, run_sql
+from tests.measuring import measured, wandering_pings
 
 JOBS = {
     "ping_landing": (landing.start_landing, landing.landed_days),
@@ -136,6 +138,17 @@ def test_landing_does_not_read_the_archive_again(deliver, spark, tmp_path, monke
     assert rows_of(landed) == [(DAY, 3, 1, 5, epoch("09:00"))]
 
 
+def test_landing_shuffles_only_repeats_with_all_their_columns(deliver, spark, tmp_path):
+    # The traces are made up, and random so that they do not compress.
+    rng = random.Random(0)
+    rows = [{**row, "source_info": rng.randbytes(500).hex()} for row in wandering_pings(50)]
+    with measured(spark) as costs:
+        deliver("ping_landing", rows[:3000] + rows[:40], rows[2960:] + rows[2980:3020])
+    assert costs.shuffled < 300 * len(rows)
+    landed = spark.read.parquet(landing.landed_archive(str(tmp_path / "store")))
+    assert_same_rows(landed, frame(spark, "pings", rows))
+
+
 def test_the_files_that_a_batch_reads_stay_few_over_fifty_batches(spark, settings, tmp_path):
     def open_log() -> BatchLog:
         def merge(entries):

@@ -10,10 +10,11 @@ from pyspark.sql import functions as F
 
 from odflow.filesystem import Folder
 from odflow.functions.clock import DAY, UTC, calendar_date, second_of_day
-from odflow.functions.fingerprints import row_fingerprint
+from odflow.functions.fingerprints import ROW, row_fingerprint
 from odflow.functions.keys import municipality_key
 from odflow.functions.naming import FileKind
 from odflow.operators.pings import date_spine
+from odflow.operators.skew import deal_by_count
 from odflow.sinks.archive import create_archive, replace_days
 from odflow.sources.archive import days_of, scan_days, stored_days
 from odflow.sources.published import read_published
@@ -55,9 +56,11 @@ def daily_defects(pings: DataFrame) -> DataFrame:
         "n_midnight": second == 0,
     }
     flags = (found.alias(name) for name, found in defects.items())
-    copies = F.col("count")
+    rows, copies = pings.select(*row_fingerprint(pings.schema), "date", *flags), F.col("count")
+    # Nearly all rows differ, so a task that counted before the shuffle would hold its whole input.
     days = checkpoint(
-        pings.groupBy(*row_fingerprint(pings.schema), "date", *flags)
+        deal_by_count(rows, pings.count(), *ROW)
+        .groupBy(*rows.columns)
         .count()
         .groupBy("date")
         .agg(

@@ -5,6 +5,7 @@ Nothing here changes a result. It only decides how the rows are dealt out to tas
 
 from __future__ import annotations
 
+import math
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -18,6 +19,7 @@ from odflow.workspace import checkpoint
 BROADCAST_ROWS = ("spark.odflow.broadcastRows", "500000")
 HEAVY_DEVICE_ROWS = ("spark.odflow.heavyDeviceRows", "50000")
 KNOWN_HEAVY_DEVICES = ("spark.odflow.heavyDevices", None)
+TASK_ROWS = ("spark.odflow.taskRows", "250000")
 
 # How many pings of a barely heavy device the probe expects to see.
 PROBE_HITS = 500
@@ -109,3 +111,14 @@ def spread(rows: DataFrame, *keys: str) -> DataFrame:
     Adaptive execution goes by bytes and would gather such rows into one task.
     """
     return rows.repartition(rows.sparkSession.sparkContext.defaultParallelism, *keys)
+
+
+def deal_by_count(rows: DataFrame, count: int, *keys: str) -> DataFrame:
+    """Partition up to `count` rows by `keys`, about `TASK_ROWS` to a task however many there are.
+
+    Adaptive execution goes by compressed bytes, which say little about the room that sorting takes,
+    and never makes more tasks than the session has shuffle partitions.
+    """
+    spark = rows.sparkSession
+    tasks = math.ceil(count / int(spark.conf.get(*TASK_ROWS)))
+    return rows.repartition(max(tasks, spark.sparkContext.defaultParallelism), *keys)

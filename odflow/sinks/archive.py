@@ -1,14 +1,15 @@
 """Writing pings into `year=YYYY/month=MM/day=DD` folders.
 
 Pings come roughly in time order, so each task holds few days and writes its own files for them.
-No shuffle is needed, and a large day is never left to one task.
+No shuffle is needed, and a large day is never left to one task. A task keeps a file open for each
+of its days, so it need not hold its rows to sort them by day either.
 """
 
 from __future__ import annotations
 
 from itertools import groupby
 
-from pyspark.sql import DataFrame, DataFrameWriter
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from odflow.filesystem import Folder
@@ -20,19 +21,33 @@ _FOLDER_DIGITS = {"year": 4, "month": 2, "day": 2}
 # Device ids are most of a ping. Parquet's usual dictionary is full after 15,000 of them, and Snappy
 # hardly shortens those that follow, so a ping would take more room the larger the panel is.
 PING_FILES = {"compression": "zstd", "parquet.dictionary.page.size": 8 * 2**20}
+# The session setting for the files that a task keeps open, and its value here unless it is set.
+# A task with still more days sorts the rest of its rows, on disk if need be.
+OPEN_FILES = ("spark.sql.maxConcurrentOutputFileWriters", "40")
+# The most that an open file buffers.
+ROW_GROUP_BYTES = 32 * 2**20
 
 
-def _day_writer(pings: DataFrame) -> DataFrameWriter:
+def _write_days(pings: DataFrame, root: str, mode: str) -> None:
     padded = {
         name: F.lpad(F.col(name).cast("string"), digits, "0")
         for name, digits in _FOLDER_DIGITS.items()
     }
-    return pings.withColumns(padded).write.options(**PING_FILES).partitionBy(*DAY_COLUMNS)
+    writer = pings.withColumns(padded).write.options(**PING_FILES).partitionBy(*DAY_COLUMNS)
+    conf, (setting, default) = pings.sparkSession.conf, OPEN_FILES
+    # Spark has no option of a single write for this.
+    if is_unset := conf.get(setting, None) is None:
+        conf.set(setting, default)
+    try:
+        writer.option("parquet.block.size", ROW_GROUP_BYTES).parquet(root, mode)
+    finally:
+        if is_unset:
+            conf.unset(setting)
 
 
 def create_archive(pings: DataFrame, root: str) -> None:
     """Write `pings` as a new archive. `root` must not exist yet."""
-    _day_writer(pings).parquet(root)
+    _write_days(pings, root, "error")
 
 
 def replace_days(pings: DataFrame, root: str) -> None:
@@ -43,7 +58,7 @@ def replace_days(pings: DataFrame, root: str) -> None:
     """
     archive = Folder(pings.sparkSession, root)
     with archive.staging() as staging:
-        _day_writer(pings).mode("append").parquet(archive / staging)
+        _write_days(pings, archive / staging, "append")
         staged = archive.glob(f"{staging}/year=*/month=*/day=*/[^_.]*")
         moves = [(name, name.removeprefix(f"{staging}/")) for name in staged]
         for day, new in groupby(moves, key=lambda move: move[1].rpartition("/")[0]):
@@ -52,7 +67,7 @@ def replace_days(pings: DataFrame, root: str) -> None:
 
 def append_pings(pings: DataFrame, root: str) -> None:
     """Add `pings` to the days they belong to."""
-    _day_writer(pings).mode("append").parquet(root)
+    _write_days(pings, root, "append")
 
 
 def append_new_pings(pings: DataFrame, root: str) -> None:

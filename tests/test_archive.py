@@ -6,12 +6,13 @@ import datetime as dt
 from pathlib import Path
 
 import pytest
+from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
 from odflow.filesystem import Folder
 from odflow.jobs.late import upsert_late_pings
 from odflow.jobs.load import load_pings, open_archive
-from odflow.sinks.archive import create_archive
+from odflow.sinks.archive import OPEN_FILES, create_archive
 from odflow.sources.archive import scan_date_range, stored_days
 from tests.building import (
     DAY,
@@ -26,6 +27,7 @@ from tests.building import (
     write_archive,
 )
 from tests.comparing import assert_same_rows, rows_of
+from tests.measuring import measured
 
 
 def listing(root: Path, day: dt.date) -> dict[Path, int]:
@@ -52,6 +54,28 @@ def test_a_large_panel_takes_no_more_room_per_ping_than_a_small_one(spark, tmp_p
     assert bytes_per_device(50_000) < 1.5 * bytes_per_device(10_000)
 
 
+def test_loading_holds_no_rows_to_sort_them_by_day(spark, tmp_path):
+    pings = frame(spark, "pings", GOLDEN_ROWS).coalesce(1)
+    with measured(spark) as costs:
+        load_pings(pings, str(tmp_path))
+    assert costs.task_memory > costs.writer_memory == 0
+    assert_same_rows(spark.read.parquet(str(tmp_path)), pings)
+
+
+def test_more_days_than_open_files_are_filed_and_settings_stay(spark, settings, tmp_path):
+    setting, most = OPEN_FILES
+    rows = [ping("d", A, 0, DAY + dt.timedelta(n)) for n in range(int(most) + 5)] * 2
+    pings, root = frame(spark, "pings", rows).coalesce(1), str(tmp_path / "archive")
+    create_archive(pings, root)
+    assert_same_rows(spark.read.parquet(root), pings)
+    with pytest.raises(AnalysisException, match="already exists"):
+        create_archive(pings, root)
+    assert spark.conf.get(setting, None) is None
+    with settings({setting: "2"}):
+        create_archive(pings.limit(3), str(tmp_path / "other"))
+        assert spark.conf.get(setting) == "2"
+
+
 def test_loading_a_day_again_replaces_only_that_day(spark, tmp_path):
     root = write_archive(tmp_path, GOLDEN_ROWS)
     untouched = listing(tmp_path, NEXT_DAY)

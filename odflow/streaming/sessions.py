@@ -17,6 +17,7 @@ from pyspark.sql.streaming import StreamingQuery
 from odflow.functions.clock import calendar_date, floor_time
 from odflow.operators.endpoints import merge_ends, trajectory_ends
 from odflow.operators.pings import located_device_tracks, spell_zones
+from odflow.operators.skew import deal_by_count
 from odflow.streaming.runner import start_batches
 from odflow.streaming.tables import ENDS_SCHEMA, BatchLog, by_date
 
@@ -54,18 +55,21 @@ def start_device_sessions(
     def update(batch: DataFrame, batch_id: int) -> None:
         stretches = batch.withColumn("stretch", floor_time(time, gap))
         fragments = trajectory_ends(stretches, ["date", "caid", "stretch"]).drop("stretch")
-        days = [row.date for row in batch.select("date").distinct().collect()]
+        days = dict(batch.groupBy("date").count().collect())
         touched = batch.select("caid", "date").distinct()
         earlier = log.read(days).where(F.col("batch") < batch_id)
         known = _current(earlier.join(touched, touched.columns, "left_semi"))
-        log.append(join_fragments(fragments.unionByName(known), ["date"], gap), batch_id)
+        at_most = sum(days.values()) + earlier.count()
+        pieces = deal_by_count(fragments.unionByName(known), at_most, "caid", "date")
+        log.append(join_fragments(pieces, ["date"], gap), batch_id)
 
     return start_batches(tracks, store, f"device-sessions,gap={gap}", update, every)
 
 
 def device_sessions(spark: SparkSession, store: str, gap: int = SESSION_GAP) -> DataFrame:
     """All sessions so far, open ones included, for the `gap` that the job was started with."""
-    daily = _current(_session_log(spark, store).read_all().repartition("caid"))
+    entries = _session_log(spark, store).read_all()
+    daily = _current(deal_by_count(entries, entries.count(), "caid"))
     return spell_zones(join_fragments(daily, [], gap)).select(
         "caid",
         F.col("first_time").alias("start_time"),

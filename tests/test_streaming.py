@@ -10,6 +10,7 @@ from functools import partial
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from odflow.sources.tables import read_table, small_table
@@ -115,6 +116,16 @@ def test_a_late_ping_bridges_two_sessions_across_midnight(deliver):
     assert rows_of(bridged) == [("d", *times, "09002", "15033", 3)]
 
 
+def test_sessions_are_merged_by_as_many_tasks_as_their_number_needs(deliver, settings, tmp_path):
+    rows = [ping(f"d{device}", A, hour * 3600) for device in range(600) for hour in (1, 5)]
+    with settings({"spark.odflow.taskRows": "50"}):
+        sizes = deliver("device_sessions", rows).groupBy(F.spark_partition_id()).count().collect()
+    assert sum(size["count"] for size in sizes) == len(rows)
+    assert max(size["count"] for size in sizes) <= 100
+    files = (tmp_path / "store/sessions").rglob("*.parquet")
+    assert max(pq.read_metadata(path).num_rows for path in files) <= 100
+
+
 def test_a_late_ping_for_the_day_before_withdraws_an_alert(deliver):
     crowd = [ping(caid, A, "08:15", NEXT_DAY) for caid in "abc"]
     alerts = deliver("surge_alerts", [*crowd, ping("a", A, "08:59:59")])

@@ -24,6 +24,9 @@ from odflow.workspace import checkpoint, scratch_folder
 log = logging.getLogger(__name__)
 
 REQUIRED_COLUMNS = ("caid", "utc_timestamp", "cve_ent", "cve_mun", "cvegeo")
+# These columns alone compress so well that a reading task, which Spark sizes by bytes, would get
+# over ten million pings. It also gets 32 files at most, so small files bound its rows.
+COPY_FILE_ROWS = 100_000
 
 
 def prepare_pings(pings: DataFrame, tz: str = UTC) -> DataFrame:
@@ -76,7 +79,7 @@ def copy_to_archive(spark: SparkSession, tables: str) -> str:
     """File the columns of the `pings` table that networks read in a new archive; its root."""
     root = scratch_folder(spark, "archive")
     pings = prepare_pings(spark.read.parquet(table_path(tables, "pings")))
-    create_archive(pings.select(*REQUIRED_COLUMNS, *DAY_COLUMNS), root)
+    create_archive(pings.select(*REQUIRED_COLUMNS, *DAY_COLUMNS), root, COPY_FILE_ROWS)
     return root
 
 

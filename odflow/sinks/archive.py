@@ -28,12 +28,14 @@ OPEN_FILES = ("spark.sql.maxConcurrentOutputFileWriters", "40")
 ROW_GROUP_BYTES = 32 * 2**20
 
 
-def _write_days(pings: DataFrame, root: str, mode: str) -> None:
+def _write_days(pings: DataFrame, root: str, mode: str, file_rows: int | None = None) -> None:
     padded = {
         name: F.lpad(F.col(name).cast("string"), digits, "0")
         for name, digits in _FOLDER_DIGITS.items()
     }
     writer = pings.withColumns(padded).write.options(**PING_FILES).partitionBy(*DAY_COLUMNS)
+    if file_rows:
+        writer = writer.option("maxRecordsPerFile", file_rows)
     conf, (setting, default) = pings.sparkSession.conf, OPEN_FILES
     # Spark has no option of a single write for this.
     if is_unset := conf.get(setting, None) is None:
@@ -45,9 +47,9 @@ def _write_days(pings: DataFrame, root: str, mode: str) -> None:
             conf.unset(setting)
 
 
-def create_archive(pings: DataFrame, root: str) -> None:
-    """Write `pings` as a new archive. `root` must not exist yet."""
-    _write_days(pings, root, "error")
+def create_archive(pings: DataFrame, root: str, file_rows: int | None = None) -> None:
+    """Write `pings` as a new archive, at most `file_rows` to a file. `root` must not exist yet."""
+    _write_days(pings, root, "error", file_rows)
 
 
 def replace_days(pings: DataFrame, root: str) -> None:

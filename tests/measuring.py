@@ -7,7 +7,7 @@ import random
 import tempfile
 from collections.abc import Iterator
 from contextlib import contextmanager
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 from pathlib import Path
 
 from pyspark.sql import SparkSession
@@ -22,6 +22,7 @@ class Costs:
     shuffled: int = 0
     task_memory: int = 0
     writer_memory: int = 0
+    memory_by_rows_written: dict[int, int] = field(default_factory=dict)
 
 
 @contextmanager
@@ -47,7 +48,8 @@ def measured(spark: SparkSession) -> Iterator[Costs]:
     for task in filter(None, (event.get("Task Metrics") for event in events)):
         costs.shuffled += task["Shuffle Write Metrics"]["Shuffle Bytes Written"]
         costs.task_memory = max(costs.task_memory, task["Peak Execution Memory"])
-        if task["Output Metrics"]["Records Written"]:
+        if written := task["Output Metrics"]["Records Written"]:
+            costs.memory_by_rows_written[written] = task["Peak Execution Memory"]
             costs.writer_memory = max(costs.writer_memory, task["Peak Execution Memory"])
 
 

@@ -16,6 +16,7 @@ from tests.measuring import measured, wandering_pings
 FILING_QUERIES = [
     "network_export_resume",
     "scan_date_range",
+    "scan_day",
 ]
 
 

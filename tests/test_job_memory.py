@@ -19,6 +19,7 @@ FILING_QUERIES = [
     "scan_day",
     "window_od_network",
     "zone_band_od_network",
+    "late_day_rerun",
 ]
 
 

@@ -21,6 +21,7 @@ FILING_QUERIES = [
     "zone_band_od_network",
     "late_day_rerun",
     "municipal_band_od_network",
+    "late_ping_upsert",
 ]
 
 

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from odflow.functions.geo import EARTH_RADIUS_KM, great_circle_km
 
-# A cube's edge in radii. With 8, a position is placed in 1.4 cubes on average.
+# A cube's edge in radii. With 8, a position is placed in 1.3 cubes on average.
 CUBE_RADII = 8
 # A millimetre, against rounding at a cube's faces.
 MARGIN_KM = 1e-6
@@ -30,10 +30,13 @@ def _in_cubes(rows: DataFrame, km: float, on: Sequence[str]) -> DataFrame:
         "_y": F.cos(latitude) * F.sin(longitude),
         "_z": F.sin(latitude),
     }
-    placed, guest = rows, F.lit(0)
+    placed, guest, edge = rows, F.lit(0), CUBE_RADII * (km + MARGIN_KM)
     for axis, direction in directions.items():
-        cubes = direction * EARTH_RADIUS_KM / (CUBE_RADII * (km + MARGIN_KM))
-        touched = F.sequence(F.floor(cubes), F.floor(cubes + 1 / CUBE_RADII))
+        cubes = direction * EARTH_RADIUS_KM / edge
+        # A step on the globe advances along an axis only as far as the ground slopes or curves.
+        slope = F.sqrt(1 - direction * direction) + km / EARTH_RADIUS_KM
+        reach = km * F.least(slope, F.lit(1.0)) + MARGIN_KM
+        touched = F.sequence(F.floor(cubes), F.floor(cubes + reach / edge))
         placed = placed.select("*", F.posexplode(touched).alias(f"{axis}_step", axis))
         guest = guest * 2 + F.col(f"{axis}_step")
     cube = F.xxhash64(*on, *directions)

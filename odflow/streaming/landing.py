@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -18,7 +16,9 @@ from odflow.streaming.tables import BatchLog
 from odflow.workspace import step_tables
 
 _INDEX = ("date", "hour", *ROW)
-_INDEX_SCHEMA = "date date, hour bigint, row bigint, row_check bigint"
+_INDEX_SCHEMA = (
+    "date date, hour bigint, row bigint, row_check bigint, is_repeated boolean, is_known boolean"
+)
 # A batch whose clocks show more different hours than this is compared with its whole days.
 MOST_LISTED_HOURS = 2000
 
@@ -34,54 +34,72 @@ def start_landing(pings: DataFrame, store: str, every: str | None = None) -> Str
     Repeats are recognised in a narrow index of row fingerprints, of which a batch reads only the
     days and the hours that it has pings for. The archive itself is read only after a crash.
     """
-    index = BatchLog(pings.sparkSession, f"{store}/index", _INDEX_SCHEMA, _in_hour_order)
+    index = BatchLog(pings.sparkSession, f"{store}/index", _INDEX_SCHEMA, _merged)
 
     def land(batch: DataFrame, batch_id: int) -> None:
         # The index is written first, so a batch that it knows may be in the archive in part.
         append = append_new_pings if index.days_of(batch_id) else append_pings
+        hour = F.floor(F.col("utc_timestamp") / HOUR).alias("hour")
+        entry = [partition_date().alias("date"), hour, *row_fingerprint(batch.schema)]
+        rows = batch.select(*entry, F.struct("*").alias("ping"))
+        days = index.append(_in_hour_order(_repeated(rows, index, batch_id)), batch_id)
+        entries = index.read(days).where(F.col("batch") == batch_id)
         with step_tables(batch.sparkSession) as keep:
-            new = _unseen(batch, index, batch_id, keep)
-            index.append(_in_hour_order(new), batch_id)
-            append(new.select("ping.*"), landed_archive(store))
+            repeated = keep(entries.where("is_repeated").select(*_INDEX, "is_known"))
+            append(_unseen(rows, repeated).select("ping.*"), landed_archive(store))
 
     return start_batches(pings, store, "landing", land, every)
 
 
 def _in_hour_order(entries: DataFrame) -> DataFrame:
-    dealt = entries.select(*_INDEX).hint("rebalance", "date", "hour")
-    return dealt.sortWithinPartitions("date", "hour")
+    """`entries` laid out so that Parquet can skip to an hour, or to the repeats of a day."""
+    dealt = entries.withColumn("part", F.when(F.col("is_repeated"), None).otherwise(F.col("hour")))
+    dealt = dealt.hint("rebalance", "date", "part").drop("part")
+    return dealt.sortWithinPartitions("date", "is_repeated", "hour")
+
+
+def _merged(entries: DataFrame) -> DataFrame:
+    """The first entry of each ping, without the marks that only its own batch needed."""
+    first = entries.where("is_known is not true")
+    return _in_hour_order(first.withColumn("is_repeated", F.lit(False)))
 
 
-def _unseen(
-    batch: DataFrame, index: BatchLog, batch_id: int, keep: Callable[[DataFrame], DataFrame]
-) -> DataFrame:
-    """Each distinct `ping` that no earlier batch had, with its index entry.
+def _unseen(rows: DataFrame, repeated: DataFrame) -> DataFrame:
+    """Each distinct `ping` of `rows` that no earlier batch had, given their `repeated` entries.
 
     Only the pings that may be repeats are shuffled whole. The others stay in the order in which
-    they arrived. What depends on the index goes through `keep`, so the index may change afterwards.
+    they arrived.
     """
-    hour = F.floor(F.col("utc_timestamp") / HOUR).alias("hour")
-    entry = [partition_date().alias("date"), hour, *row_fingerprint(batch.schema)]
-    rows = batch.select(*entry, F.struct("*").alias("ping"))
-    repeated = keep(_repeated(rows, index, batch_id))
     single, doubtful = split_by_keys(rows, repeated.select(*ROW), repeated.count())
     new = doubtful.dropDuplicates(list(_INDEX))
     new = new.join(repeated.where("is_known"), list(_INDEX), "left_anti")
-    return single.unionByName(keep(new.sortWithinPartitions("ping.utc_timestamp")))
+    return single.unionByName(new.sortWithinPartitions("ping.utc_timestamp"))
 
 
 def _repeated(rows: DataFrame, index: BatchLog, batch_id: int) -> DataFrame:
-    """The index entries that `rows` has twice or more, or that an earlier batch had: `is_known`."""
+    """Each index entry of `rows` once, with the repeats marked.
+
+    An entry `is_known` if an earlier batch had it. It `is_repeated` if it is known or if `rows` has
+    it twice or more.
+    """
+    entries = rows.select(*_INDEX, F.lit(False).alias("is_known"))
+    if batch_id > 0:
+        entries = entries.unionByName(_known(rows, index, batch_id))
+    copies = entries.groupBy(*_INDEX).agg(
+        F.count_if(~F.col("is_known")).alias("n"), F.max("is_known").alias("is_known")
+    )
+    is_repeated = (F.col("n") > 1) | F.col("is_known")
+    return copies.where("n > 0").select(*_INDEX, is_repeated.alias("is_repeated"), "is_known")
+
+
+def _known(rows: DataFrame, index: BatchLog, batch_id: int) -> DataFrame:
+    """The entries of earlier batches for the days and hours that `rows` has pings for."""
     some_hours = F.slice(F.collect_set("hour"), 1, MOST_LISTED_HOURS + 1)
     days, hours = rows.agg(F.collect_set("date"), some_hours).first()
     known = index.read(days).where(F.col("batch") < batch_id)
     if 0 < len(hours) <= MOST_LISTED_HOURS:
         known = known.where(f"hour in ({', '.join(map(str, hours))})")
-    entries = rows.select(*_INDEX).unionByName(known, allowMissingColumns=True)
-    copies = entries.groupBy(*_INDEX).agg(
-        F.count("*").alias("n"), (F.count("batch") > 0).alias("is_known")
-    )
-    return copies.where("n > 1").drop("n")
+    return known.select(*_INDEX, F.lit(True).alias("is_known"))
 
 
 def landed_days(spark: SparkSession, store: str) -> DataFrame:

@@ -17,8 +17,9 @@ from tests.building import DAY, LISTED, NEXT_DAY, ping
 
 @dataclass
 class Costs:
-    """Bytes shuffled by all tasks, and the most bytes held by any task and by one that writes."""
+    """Rows read and bytes shuffled in all; the most bytes held by a task and by one that writes."""
 
+    rows_read: int = 0
     shuffled: int = 0
     task_memory: int = 0
     writer_memory: int = 0
@@ -46,6 +47,7 @@ def measured(spark: SparkSession) -> Iterator[Costs]:
             log.stop()
         events = map(json.loads, Path(folder, "events").read_text().splitlines())
     for task in filter(None, (event.get("Task Metrics") for event in events)):
+        costs.rows_read += task["Input Metrics"]["Records Read"]
         costs.shuffled += task["Shuffle Write Metrics"]["Shuffle Bytes Written"]
         costs.task_memory = max(costs.task_memory, task["Peak Execution Memory"])
         if written := task["Output Metrics"]["Records Written"]:

@@ -160,6 +160,36 @@ def test_landing_shuffles_only_repeats_with_all_their_columns(deliver, spark, tm
     assert_same_rows(landed, frame(spark, "pings", rows))
 
 
+def test_landing_does_not_read_a_batch_again_to_index_it(deliver, spark):
+    rows = wandering_pings(50)
+    # After the first batch, one more scan finds the hours to look up.
+    for batch, scans in ((rows[:2500], 3), (rows[2500:], 4)):
+        with measured(spark) as costs:
+            deliver("ping_landing", batch * 4)
+        assert costs.rows_read < (scans + 1) * len(batch) * 4
+
+
+def test_landing_keeps_one_copy_of_odd_rows_as_its_index_is_merged(deliver, spark, tmp_path):
+    odd = [ping(None, None, 0), ping("", None, 0), ping(None, A, 0), ping("d", None, 0)]
+    odd += [{**ping("d", A, 0), "utc_timestamp": -5}]
+    others = [ping("d", B, second) for second in range(3)]
+    deliver("ping_landing", odd[:3] * 2)
+    deliver("ping_landing", odd + others[:1], [], others[:2] * 2, odd * 2 + others)
+    landed = spark.read.parquet(landing.landed_archive(str(tmp_path / "store")))
+    assert_same_rows(landed, frame(spark, "pings", odd + others))
+
+
+def test_landing_resumes_from_an_index_that_has_only_fingerprints(deliver, tmp_path):
+    rows = [ping("d", A, second) for second in range(4)]
+    deliver("ping_landing", rows[:2] * 2)
+    for path in (tmp_path / "store/index").rglob("*.parquet"):
+        entries = pq.ParquetFile(path).read(["hour", "row", "row_check", "batch"])
+        pq.write_table(entries, path)
+        path.with_name(f".{path.name}.crc").unlink(missing_ok=True)
+    deliver("ping_landing", rows[2:3], rows[3:])
+    assert rows_of(deliver("ping_landing", rows)) == [(DAY, 4, 1, epoch(0), epoch(3))]
+
+
 def test_the_files_that_a_batch_reads_stay_few_over_fifty_batches(spark, settings, tmp_path):
     def open_log() -> BatchLog:
         def merge(entries):

@@ -19,6 +19,8 @@ from odflow.operators.skew import BROADCAST_ROWS
 _WORDS = tuple(f"_word_{n}" for n in range(8))
 # With so many keys to a block, about one unlisted key in a hundred passes.
 KEYS_PER_BLOCK = 48
+# The column that tells the rows that pass the filter from those that fail it.
+DOUBTFUL = "_doubtful"
 
 
 def _bits(hashed: Column) -> dict[str, Column]:
@@ -30,11 +32,11 @@ def _bits(hashed: Column) -> dict[str, Column]:
     }
 
 
-def split_by_keys(rows: DataFrame, keys: DataFrame, n_keys: int) -> tuple[DataFrame, DataFrame]:
-    """The `rows` that are certainly not among the `n_keys` rows of `keys`, and all the others.
+def split_by_keys(rows: DataFrame, keys: DataFrame, n_keys: int) -> DataFrame:
+    """`rows` with `DOUBTFUL`, which is false for those certainly not among the `n_keys` `keys`.
 
     `rows` has the columns of `keys`, with the same types. The filter has `BROADCAST_ROWS` blocks at
-    most. A list that overfills them only sends more rows to the second part.
+    most. A list that overfills them only makes more rows doubtful.
     """
     most = int(rows.sparkSession.conf.get(*BROADCAST_ROWS))
     hashed = F.col("_key_hash")
@@ -51,7 +53,7 @@ def split_by_keys(rows: DataFrame, keys: DataFrame, n_keys: int) -> tuple[DataFr
     passes = F.coalesce(all_set, F.lit(False))
     probed = placed(rows).join(F.broadcast(blocks), "_block", "left")
     columns = [f"`{name}`" for name in rows.columns]
-    return probed.where(~passes).select(columns), probed.where(passes).select(columns)
+    return probed.select(*columns, passes.alias(DOUBTFUL))
 
 
 def drop_keys(rows: DataFrame, keys: DataFrame) -> DataFrame:
@@ -59,5 +61,6 @@ def drop_keys(rows: DataFrame, keys: DataFrame) -> DataFrame:
     n_keys = keys.count()
     if n_keys <= int(rows.sparkSession.conf.get(*BROADCAST_ROWS)):
         return rows.join(F.broadcast(keys), keys.columns, "left_anti")
-    unlisted, doubtful = split_by_keys(rows, keys, n_keys)
-    return doubtful.join(keys, keys.columns, "left_anti").unionByName(unlisted)
+    split = split_by_keys(rows, keys, n_keys)
+    cleared = split.where(DOUBTFUL).join(keys, keys.columns, "left_anti")
+    return cleared.unionByName(split.where(~F.col(DOUBTFUL))).drop(DOUBTFUL)

@@ -7,6 +7,8 @@ of its days, so it need not hold its rows to sort them by day either.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
 from itertools import groupby
 
 from pyspark.sql import DataFrame
@@ -28,18 +30,22 @@ OPEN_FILES = ("spark.sql.maxConcurrentOutputFileWriters", "40")
 ROW_GROUP_BYTES = 32 * 2**20
 
 
-def _write_days(pings: DataFrame, root: str, mode: str, file_rows: int | None = None) -> None:
+def _write_days(
+    pings: DataFrame, root: str, mode: str, file_rows: int | None = None, mark: str | None = None
+) -> None:
+    """With `mark`, a boolean column, each of its two values gets day folders of its own."""
     padded = {
         name: F.lpad(F.col(name).cast("string"), digits, "0")
         for name, digits in _FOLDER_DIGITS.items()
     }
-    writer = pings.withColumns(padded).write.options(**PING_FILES).partitionBy(*DAY_COLUMNS)
+    levels, files_per_day = ((mark, *DAY_COLUMNS), 2) if mark else (DAY_COLUMNS, 1)
+    writer = pings.withColumns(padded).write.options(**PING_FILES).partitionBy(*levels)
     if file_rows:
         writer = writer.option("maxRecordsPerFile", file_rows)
     conf, (setting, default) = pings.sparkSession.conf, OPEN_FILES
     # Spark has no option of a single write for this.
     if is_unset := conf.get(setting, None) is None:
-        conf.set(setting, default)
+        conf.set(setting, int(default) * files_per_day)
     try:
         writer.option("parquet.block.size", ROW_GROUP_BYTES).parquet(root, mode)
     finally:
@@ -72,6 +78,24 @@ def append_pings(pings: DataFrame, root: str) -> None:
     _write_days(pings, root, "append")
 
 
+@contextmanager
+def append_unmarked(pings: DataFrame, mark: str, root: str) -> Iterator[DataFrame]:
+    """Add the `pings` whose boolean `mark` is false, and give the others as a temporary table.
+
+    One write parts the two, where a filter for each would read `pings` twice. The mark is never
+    null, and is in neither output.
+    """
+    spark, schema = pings.sparkSession, pings.drop(mark).schema
+    archive = Folder(spark, root)
+    with archive.staging() as staging:
+        _write_days(pings, archive / staging, "append", mark=mark)
+        unmarked, marked = f"{staging}/{mark}=false/", f"{staging}/{mark}=true"
+        files = archive.glob(f"{unmarked}year=*/month=*/day=*/[^_.]*")
+        archive.move_all((name, name.removeprefix(unmarked)) for name in files)
+        archive.create(marked)
+        yield spark.read.schema(schema).parquet(archive / marked)
+
+
 def append_new_pings(pings: DataFrame, root: str) -> None:
     """Add each distinct row of `pings` that the archive lacks. Doing so twice adds nothing.
 

@@ -8,8 +8,8 @@ from pyspark.sql.streaming import StreamingQuery
 
 from odflow.functions.clock import HOUR
 from odflow.functions.fingerprints import DEVICE, ROW, row_fingerprint, with_device
-from odflow.operators.membership import split_by_keys
-from odflow.sinks.archive import append_new_pings, append_pings
+from odflow.operators.membership import DOUBTFUL, split_by_keys
+from odflow.sinks.archive import append_new_pings, append_pings, append_unmarked
 from odflow.sources.tables import PING_SCHEMA, partition_date, read_if_present, with_date
 from odflow.streaming.runner import start_batches
 from odflow.streaming.tables import BatchLog
@@ -35,10 +35,11 @@ def start_landing(pings: DataFrame, store: str, every: str | None = None) -> Str
     days and the hours that it has pings for. The archive itself is read only after a crash.
     """
     index = BatchLog(pings.sparkSession, f"{store}/index", _INDEX_SCHEMA, _merged)
+    archive = landed_archive(store)
 
     def land(batch: DataFrame, batch_id: int) -> None:
         # The index is written first, so a batch that it knows may be in the archive in part.
-        append = append_new_pings if index.days_of(batch_id) else append_pings
+        is_resumed = bool(index.days_of(batch_id))
         hour = F.floor(F.col("utc_timestamp") / HOUR).alias("hour")
         entry = [partition_date().alias("date"), hour, *row_fingerprint(batch.schema)]
         rows = batch.select(*entry, F.struct("*").alias("ping"))
@@ -46,7 +47,16 @@ def start_landing(pings: DataFrame, store: str, every: str | None = None) -> Str
         entries = index.read(days).where(F.col("batch") == batch_id)
         with step_tables(batch.sparkSession) as keep:
             repeated = keep(entries.where("is_repeated").select(*_INDEX, "is_known"))
-            append(_unseen(rows, repeated).select("ping.*"), landed_archive(store))
+            split = split_by_keys(rows, repeated.select(*ROW), repeated.count())
+            if is_resumed:
+                single = split.where(~F.col(DOUBTFUL)).select("ping.*")
+                new = _unseen(split.where(DOUBTFUL), repeated)
+                append_new_pings(single.unionByName(new), archive)
+                return
+            # Only the pings that may be repeats are held back and shuffled whole.
+            with append_unmarked(split.select("ping.*", DOUBTFUL), DOUBTFUL, archive) as held:
+                doubtful = held.select(*entry, F.struct("*").alias("ping"))
+                append_pings(_unseen(doubtful, repeated), archive)
 
     return start_batches(pings, store, "landing", land, every)
 
@@ -65,15 +75,10 @@ def _merged(entries: DataFrame) -> DataFrame:
 
 
 def _unseen(rows: DataFrame, repeated: DataFrame) -> DataFrame:
-    """Each distinct `ping` of `rows` that no earlier batch had, given their `repeated` entries.
-
-    Only the pings that may be repeats are shuffled whole. The others stay in the order in which
-    they arrived.
-    """
-    single, doubtful = split_by_keys(rows, repeated.select(*ROW), repeated.count())
-    new = doubtful.dropDuplicates(list(_INDEX))
+    """Each distinct `ping` of `rows` that no earlier batch had, given their `repeated` entries."""
+    new = rows.dropDuplicates(list(_INDEX))
     new = new.join(repeated.where("is_known"), list(_INDEX), "left_anti")
-    return single.unionByName(new.sortWithinPartitions("ping.utc_timestamp"))
+    return new.select("ping.*").sortWithinPartitions("utc_timestamp")
 
 
 def _repeated(rows: DataFrame, index: BatchLog, batch_id: int) -> DataFrame:

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from odflow.filesystem import Folder
 from odflow.jobs.late import upsert_late_pings
 from odflow.jobs.load import load_pings, open_archive
-from odflow.sinks.archive import OPEN_FILES, create_archive
+from odflow.sinks.archive import OPEN_FILES, append_unmarked, create_archive
 from odflow.sources.archive import scan_date_range, stored_days
 from tests.building import (
     DAY,
@@ -76,6 +76,16 @@ def test_more_days_than_open_files_are_filed_and_settings_stay(spark, settings,
         assert spark.conf.get(setting) == "2"
 
 
+def test_a_month_of_marked_and_unmarked_pings_is_parted_without_a_sort(spark, tmp_path):
+    days = [dt.date(2021, 1, day) for day in range(1, 32)]
+    pings = frame(spark, "pings", [ping(caid, A, 0, day) for day in days for caid in ("d", None)])
+    marked = pings.coalesce(1).withColumn("held", F.col("caid").isNull())
+    with measured(spark) as costs, append_unmarked(marked, "held", str(tmp_path)) as held:
+        assert_same_rows(held, pings.where("caid is null"))
+    assert costs.writer_memory == 0
+    assert_same_rows(spark.read.parquet(str(tmp_path)), pings.where("caid = 'd'"))
+
+
 def test_loading_a_day_again_replaces_only_that_day(spark, tmp_path):
     root = write_archive(tmp_path, GOLDEN_ROWS)
     untouched = listing(tmp_path, NEXT_DAY)

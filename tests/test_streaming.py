@@ -169,6 +169,40 @@ def test_landing_does_not_read_a_batch_again_to_index_it(deliver, spark):
         assert costs.rows_read < (scans + 1) * len(batch) * 4
 
 
+def test_landing_writes_single_and_repeated_pings_from_one_scan(deliver, spark):
+    rows = wandering_pings(50)
+    with measured(spark) as costs:
+        deliver("ping_landing", rows + rows[:50])
+    # The batch is read to index it and to write it, and its index entries to list the repeats.
+    assert costs.rows_read < 3 * len(rows)
+
+
+def test_landing_holds_back_odd_repeats_unchanged(deliver, spark, tmp_path):
+    odd = [ping(None, None, 0), ping("", "09002", 0, source_info=""), ping("d", A, -86_400)]
+    odd += [ping("d", A, 0, latitude=float("inf")), ping("d", A, 0, horizontal_accuracy=5e-324)]
+    odd += [ping("d", A, 0, dt.date(999, 2, 3))]
+    deliver("ping_landing", odd[:3] + odd[3:] * 2)
+    deliver("ping_landing", odd * 2)
+    archive = tmp_path / "store/pings"
+    assert_same_rows(spark.read.parquet(str(archive)), frame(spark, "pings", odd))
+    assert {path.name for path in archive.iterdir() if path.is_dir()} == {"year=0999", "year=2021"}
+
+
+def test_landing_resumes_between_its_single_and_its_repeated_pings(
+    deliver, spark, tmp_path, monkeypatch
+):
+    def crash(*_):
+        raise OSError("power cut")
+
+    rows = [ping("d", A, second) for second in range(6)]
+    deliver("ping_landing", rows[:2])
+    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="power cut"):
+        patch.setattr(landing, "append_pings", crash)
+        deliver("ping_landing", rows[1:] + rows[4:])
+    deliver("ping_landing")
+    assert_same_rows(spark.read.parquet(str(tmp_path / "store/pings")), frame(spark, "pings", rows))
+
+
 def test_landing_keeps_one_copy_of_odd_rows_as_its_index_is_merged(deliver, spark, tmp_path):
     odd = [ping(None, None, 0), ping("", None, 0), ping(None, A, 0), ping("d", None, 0)]
     odd += [{**ping("d", A, 0), "utc_timestamp": -5}]

@@ -9,6 +9,7 @@ from odflow.functions.fingerprints import DEVICE, with_device
 from odflow.functions.geo import has_position
 from odflow.operators.pings import drop_anonymous
 from odflow.operators.proximity import join_nearby
+from odflow.workspace import checkpoint_and_release
 
 # Pings are joined within periods of so many slots. A period's last slot also meets the next period.
 PERIOD_SLOTS = 6
@@ -18,7 +19,13 @@ def _positioned(pings: DataFrame) -> DataFrame:
     return drop_anonymous(pings).where(has_position())
 
 
-def contact_network(pings: DataFrame, metres: float = 100, seconds: int = 300) -> DataFrame:
+def _sightings(pings: DataFrame) -> DataFrame:
+    return _positioned(pings).select("date", "caid")
+
+
+def contact_network(
+    pings: DataFrame, metres: float = 100, seconds: int = 300, seen: DataFrame | None = None
+) -> DataFrame:
     """Each pair of contacts once per date: `caid_a` < `caid_b`, `first_time_a` and `first_time_b`.
 
     Two devices are contacts if two of their pings of that date are at most `metres` and `seconds`
@@ -26,11 +33,14 @@ def contact_network(pings: DataFrame, metres: float = 100, seconds: int = 300) -
 
     A device's pings at one spot within a slot of `seconds` are joined as one row, so neither a
     resent ping nor a handset that lies still multiplies the work. Devices travel as fingerprints,
-    and only the finished pairs get their ids back.
+    and only the finished pairs get their ids back. `seen`, a table of each `date` and `caid` with
+    a position, saves reading the pings again for those.
     """
-    pings = with_device(_positioned(pings))
-    pairs = _device_pairs(_spots(pings, seconds), metres, seconds)
-    ids = with_device(pings.select("caid").distinct())
+    spots = _spots(with_device(_positioned(pings)), seconds)
+    # The shuffled spots take most of the disk, and are not needed to name the pairs.
+    pairs = checkpoint_and_release(_device_pairs(spots, metres, seconds))
+    seen = _sightings(pings) if seen is None else seen
+    ids = with_device(seen.select("caid").distinct())
     for end in "ab":
         device = [f"{name}_{end}" for name in DEVICE]
         pairs = pairs.join(ids.toDF(f"caid_{end}", *device), device)
@@ -83,10 +93,16 @@ def _ends() -> Column:
     return F.array(*ends)
 
 
-def contacts_per_device(pings: DataFrame, network: DataFrame) -> DataFrame:
-    """Per date and `caid` with a position: its `n_contacts` and its `first_contact_time`."""
+def contacts_per_device(
+    pings: DataFrame, network: DataFrame, seen: DataFrame | None = None
+) -> DataFrame:
+    """Per date and `caid` with a position: its `n_contacts` and its `first_contact_time`.
+
+    `seen`, a table of those dates and ids, saves reading the pings.
+    """
+    seen = _sightings(pings) if seen is None else seen
     met = network.select("date", F.inline(_ends()))
-    everyone = met.unionByName(_positioned(pings).select("date", "caid"), allowMissingColumns=True)
+    everyone = met.unionByName(seen, allowMissingColumns=True)
     return everyone.groupBy("date", "caid").agg(
         F.count("time").alias("n_contacts"), F.min("time").alias("first_contact_time")
     )
@@ -94,6 +110,8 @@ def contacts_per_device(pings: DataFrame, network: DataFrame) -> DataFrame:
 
 def write_contact_network(pings: DataFrame, table: str, **limits) -> DataFrame:
     """Write the `contact_network` as a new table by date, and give its `contacts_per_device`."""
-    network = contact_network(pings, **limits)
+    seen = checkpoint_and_release(_sightings(pings).distinct())
+    network = contact_network(pings, seen=seen, **limits)
     network.hint("rebalance", "date").write.parquet(table, partitionBy="date")
-    return contacts_per_device(pings, pings.sparkSession.read.schema(network.schema).parquet(table))
+    written = pings.sparkSession.read.schema(network.schema).parquet(table)
+    return contacts_per_device(pings, written, seen)

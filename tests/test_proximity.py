@@ -72,6 +72,23 @@ def test_finding_contacts_shuffles_few_bytes_per_ping(spark, settings, tmp_path)
     assert_same_rows(devices, run_sql(tables, sql.PROXIMITY_CONTACT_NETWORK))
 
 
+def test_one_scan_names_the_contacts_and_lists_the_devices_without_any(spark, tmp_path):
+    rows = wandering_pings(50)
+    tables = write_tables(tmp_path, pings=rows)
+    with measured(spark) as costs:
+        queries.proximity_contact_network(spark, tables).collect()
+    assert costs.rows_read < 2.5 * len(rows)
+
+
+def test_odd_ids_and_positions_count_alike_with_and_without_a_written_network(spark, tmp_path):
+    unplaced = [ping("a", A, 0, NEXT_DAY), ping("lost", A, 0, latitude=0.0, longitude=0.0)]
+    pings = pings_of(spark, [seen("", 0), seen("a", 5), seen(None, 5), *unplaced] * 2)
+    expected = [(DAY, "", 1, epoch(0)), (DAY, "a", 1, epoch(5))]
+    assert rows_of(contacts.write_contact_network(pings, str(tmp_path / "all"))) == expected
+    assert rows_of(contacts.contacts_per_device(pings, contacts.contact_network(pings))) == expected
+    assert contacts.write_contact_network(pings_of(spark, unplaced), f"{tmp_path}/none").isEmpty()
+
+
 @pytest.fixture
 def zones_in_a_row(spark):
     """A, E, B and C at 0, 1, 10 and 30 km along a meridian."""

position_spike_filter: name the spikes from the scan that writes the pings

Symptom: The pings were read four times, and five times once the spikes were too many to broadcast. One whole scan only gave the spikes their ids.
Evidence: On 4 million pings the scan for ids read 4,000,000 rows and shuffled 17 MB, although the write that follows meets the id of every spike.
Fix: Spikes keep their device's fingerprint until the write, which holds back the pings that may be spikes. Only those are read again, to add the innocent ones and to supply the ids. An existing output folder now raises FileExistsError before any work.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 779 -> 572 s, shuffle 2.17 -> 2.08 GB, spill 0.00 -> 0.00 GB, read 4.70 -> 2.71 GB, longest task 18 -> 18 s, peak JVM execution memory of a task 235 -> 235 MB; at 6 GB of input CPU 3047 -> 2834 s, shuffle 13.06 -> 12.36 GB, spill 0.00 -> 0.00 GB, read 28.19 -> 16.23 GB, longest task 15 -> 21 s, peak JVM execution memory of a task 638 -> 638 MB; with hot keys, at 1 GB of input CPU 844 -> 814 s, shuffle 3.40 -> 3.41 GB, spill 0.00 -> 0.00 GB, read 4.49 -> 2.71 GB, longest task 16 -> 23 s, peak JVM execution memory of a task 336 -> 268 MB.

@@ -5,14 +5,15 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from odflow.filesystem import Folder
 from odflow.functions.clock import HOUR, week_start
 from odflow.functions.fingerprints import DEVICE, with_device, without_caid
 from odflow.functions.geo import great_circle_km, has_position
-from odflow.operators.membership import drop_keys
+from odflow.operators.membership import DOUBTFUL, drop_keys, split_by_keys
 from odflow.operators.pings import drop_anonymous
 from odflow.operators.skew import DeviceLoad, join_by_device, measure_load
 from odflow.operators.trajectories import with_next
-from odflow.sinks.archive import create_archive
+from odflow.sinks.archive import append_pings, append_unmarked
 from odflow.workspace import checkpoint
 
 FIX = ("caid", "utc_timestamp", "latitude", "longitude")
@@ -20,12 +21,17 @@ SMALLEST_RADIUS_KM = 0.001
 
 
 def position_spikes(
-    pings: DataFrame, max_kmh: float = 300.0, min_km: float = 1.0, load: DeviceLoad | None = None
+    pings: DataFrame,
+    max_kmh: float = 300.0,
+    min_km: float = 1.0,
+    load: DeviceLoad | None = None,
+    named: bool = True,
 ) -> DataFrame:
     """The fixes that a device both reaches and leaves faster than `max_kmh`.
 
     Hops of up to `min_km` are positioning noise and never count. Each fix is judged once against
-    its original neighbours. Columns: the fix, km_in and km_out.
+    its original neighbours. Columns: the fix, km_in and km_out. Unless `named`, a fix has the
+    fingerprint of its device in place of `caid`, which saves a scan for the ids.
     """
     following = {name: f"next_{name}" for name in FIX[1:]}
     km = great_circle_km("latitude", "longitude", "next_latitude", "next_longitude")
@@ -47,16 +53,36 @@ def position_spikes(
         .agg(F.max("km_in").alias("km_in"), F.max("km_out").alias("km_out"))
         .dropna(subset=["km_in", "km_out"])
     )
-    ids = with_device(fixes.select("caid").distinct())
-    return join_by_device(spikes, ids, load).select(*FIX, "km_in", "km_out")
+    return _with_ids(spikes, fixes.select("caid").distinct(), load) if named else spikes
 
 
-def remove_position_spikes(pings: DataFrame, root: str, **limits) -> DataFrame:
-    """Write all pings but the `position_spikes` as a new archive, and return the spikes."""
-    spikes = checkpoint(position_spikes(pings, **limits))
-    cleaned = drop_keys(pings, spikes.select(*FIX))
-    create_archive(cleaned.select(pings.columns), root)
-    return spikes
+def _with_ids(spikes: DataFrame, ids: DataFrame, load: DeviceLoad) -> DataFrame:
+    return join_by_device(spikes, with_device(ids), load).select(*FIX, "km_in", "km_out")
+
+
+def _by_fix(pings: DataFrame) -> DataFrame:
+    """Each whole `ping` beside its fix and the fingerprint of its device."""
+    return with_device(pings.select(*FIX, F.struct("*").alias("ping")))
+
+
+def remove_position_spikes(
+    pings: DataFrame, root: str, load: DeviceLoad | None = None, **limits
+) -> DataFrame:
+    """Write all pings but the `position_spikes` as a new archive, and return the spikes.
+
+    The write holds back the pings that may be spikes. Only those are read again, to add the ones
+    that are not and to give the spikes their ids.
+    """
+    if Folder(pings.sparkSession, root).exists():
+        raise FileExistsError(f"{root} exists already")
+    load = load or measure_load(pings)
+    spikes = checkpoint(position_spikes(pings, load=load, named=False, **limits))
+    keys, n_keys = spikes.select(*DEVICE, *FIX[1:]), spikes.count()
+    split = split_by_keys(_by_fix(pings), keys, n_keys)
+    with append_unmarked(split.select("ping.*", DOUBTFUL), DOUBTFUL, root) as held:
+        cleared = drop_keys(_by_fix(held), keys, n_keys, all_doubtful=True)
+        append_pings(cleared.select("ping.*"), root)
+        return _with_ids(spikes, checkpoint(held.select("caid").distinct()), load)
 
 
 def radius_of_gyration(pings: DataFrame, load: DeviceLoad | None = None) -> DataFrame:

@@ -56,11 +56,19 @@ def split_by_keys(rows: DataFrame, keys: DataFrame, n_keys: int) -> DataFrame:
     return probed.select(*columns, passes.alias(DOUBTFUL))
 
 
-def drop_keys(rows: DataFrame, keys: DataFrame) -> DataFrame:
-    """The `rows` that match no row of `keys`, a stored table of some of their columns."""
-    n_keys = keys.count()
+def drop_keys(
+    rows: DataFrame, keys: DataFrame, n_keys: int | None = None, all_doubtful: bool = False
+) -> DataFrame:
+    """The `rows` that match no row of `keys`, a stored table of some of their columns.
+
+    The keys are counted unless `n_keys` is known. Rows that are `all_doubtful` have passed the
+    filter already, so it is not built again.
+    """
+    n_keys = keys.count() if n_keys is None else n_keys
     if n_keys <= int(rows.sparkSession.conf.get(*BROADCAST_ROWS)):
         return rows.join(F.broadcast(keys), keys.columns, "left_anti")
+    if all_doubtful:
+        return rows.join(keys, keys.columns, "left_anti")
     split = split_by_keys(rows, keys, n_keys)
     cleared = split.where(DOUBTFUL).join(keys, keys.columns, "left_anti")
     return cleared.unionByName(split.where(~F.col(DOUBTFUL))).drop(DOUBTFUL)

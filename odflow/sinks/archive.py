@@ -33,7 +33,6 @@ ROW_GROUP_BYTES = 32 * 2**20
 def _write_days(
     pings: DataFrame, root: str, mode: str, file_rows: int | None = None, mark: str | None = None
 ) -> None:
-    """With `mark`, a boolean column, each of its two values gets day folders of its own."""
     padded = {
         name: F.lpad(F.col(name).cast("string"), digits, "0")
         for name, digits in _FOLDER_DIGITS.items()
@@ -53,9 +52,14 @@ def _write_days(
             conf.unset(setting)
 
 
-def create_archive(pings: DataFrame, root: str, file_rows: int | None = None) -> None:
-    """Write `pings` as a new archive, at most `file_rows` to a file. `root` must not exist yet."""
-    _write_days(pings, root, "error", file_rows)
+def create_archive(
+    pings: DataFrame, root: str, file_rows: int | None = None, mark: str | None = None
+) -> None:
+    """Write `pings` as a new archive, at most `file_rows` to a file. `root` must not exist yet.
+
+    With `mark`, a boolean column, each of its two values gets day folders of its own.
+    """
+    _write_days(pings, root, "error", file_rows, mark)
 
 
 def replace_days(pings: DataFrame, root: str) -> None:
@@ -88,8 +92,9 @@ def append_unmarked(pings: DataFrame, mark: str, root: str) -> Iterator[DataFram
     spark, schema = pings.sparkSession, pings.drop(mark).schema
     archive = Folder(spark, root)
     with archive.staging() as staging:
-        _write_days(pings, archive / staging, "append", mark=mark)
-        unmarked, marked = f"{staging}/{mark}=false/", f"{staging}/{mark}=true"
+        parted = f"{staging}/pings"
+        create_archive(pings, archive / parted, mark=mark)
+        unmarked, marked = f"{parted}/{mark}=false/", f"{parted}/{mark}=true"
         files = archive.glob(f"{unmarked}year=*/month=*/day=*/[^_.]*")
         archive.move_all((name, name.removeprefix(unmarked)) for name in files)
         archive.create(marked)

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import pytest
+from pyspark.sql import functions as F
 
 from odflow.analytics.geotag import locate
 from odflow.analytics.positions import FIX, position_spikes, remove_position_spikes
@@ -52,6 +53,49 @@ def test_spikes_too_many_to_broadcast_do_not_shuffle_the_other_pings(spark, sett
     assert_same_rows(spark.read.parquet(table), kept)
 
 
+@pytest.mark.parametrize("broadcast_rows", [20, 10_000])
+def test_one_scan_writes_the_cleaned_table_and_names_the_spikes(
+    spark, settings, tmp_path, broadcast_rows
+):
+    rows = wandering_pings(50)
+    for row in rows[::40]:
+        row["latitude"] = -60.0
+    pings = read_table(spark, write_tables(tmp_path, pings=rows), "pings")
+    with settings({"spark.odflow.broadcastRows": str(broadcast_rows)}), measured(spark) as costs:
+        spikes = remove_position_spikes(pings, str(tmp_path / "cleaned")).toArrow()
+    # The other two scans find the heavy devices and the spikes.
+    assert costs.rows_read < 3.5 * len(rows)
+    assert_same_rows(spikes, position_spikes(pings))
+
+
+@pytest.mark.parametrize("broadcast_rows", [0, 10_000])
+def test_odd_pings_and_further_columns_survive_being_held_back(
+    spark, settings, tmp_path, broadcast_rows
+):
+    def fix(caid: str | None, minute: int, latitude: float | None) -> dict:
+        return ping(caid, None, 60 * minute, latitude=latitude, longitude=5.0)
+
+    # With no room for the filter, hundreds of spikes make nearly every ping doubtful.
+    zigzag = [fix("", minute, 10.0 * (minute % 2)) for minute in range(600)]
+    kept = [zigzag[0], zigzag[-1], fix(None, 1, 10.0), fix("", 1, None), fix("d", 1, 10.0)] * 2
+    pings, expected = (
+        frame(spark, "pings", rows).withColumn("device", F.lit("handset"))
+        for rows in ([*kept, *zigzag[1:-1], zigzag[1], fix("", 2, -0.0)], kept)
+    )
+    with settings({"spark.odflow.broadcastRows": str(broadcast_rows)}):
+        spikes = remove_position_spikes(pings, str(tmp_path / "cleaned"))
+    assert rows_of(spikes, *FIX) == [tuple(row[name] for name in FIX) for row in zigzag[1:-1]]
+    assert_same_rows(spark.read.parquet(str(tmp_path / "cleaned")).select(pings.columns), expected)
+
+
+def test_no_pings_give_no_spikes_and_an_archive_is_never_added_to(spark, tmp_path):
+    table = str(tmp_path / "cleaned")
+    assert remove_position_spikes(frame(spark, "pings", []), table).isEmpty()
+    with pytest.raises(FileExistsError):
+        remove_position_spikes(frame(spark, "pings", [ping("d", A, 0)]), table)
+    assert not list(tmp_path.rglob("*.parquet"))
+
+
 @pytest.mark.parametrize("broadcast_rows", [0, 3, 100, 10_000])
 def test_dropping_keys_is_exact_however_full_the_filter_is(spark, settings, broadcast_rows):
     kept = [(None, 1.0), (1, None), *((n, 1.0) for n in range(1, 2000, 2))] * 2
